@@ -80,13 +80,13 @@ def first_href(test: LinkTest) -> Column:
     return F.get(links_passing(test), 0)["href"]
 
 
-def link_addresses(base: Column) -> Column:
+def link_addresses(base: Column | str) -> Column:
     """The distinct addresses that the ``links`` of the page at ``base`` resolve to."""
     addresses = F.transform(F.array_distinct("links.href"), lambda href: resolve(base, href))
     return F.array_distinct(F.array_compact(addresses))
 
 
-def as_postings(links: Column | str, base: Column, rule: LinkRule) -> Column:
+def as_postings(links: Column | str, base: Column | str, rule: LinkRule) -> Column:
     """Resolve links against ``base``, leaving out those that cannot be resolved."""
     postings = F.transform(
         links,
@@ -99,7 +99,7 @@ def as_postings(links: Column | str, base: Column, rule: LinkRule) -> Column:
     return F.filter(postings, lambda posting: posting["job_url"].isNotNull())
 
 
-def postings_on_page(base: Column, rule: LinkRule = MAIN_LINKS) -> Column:
+def postings_on_page(base: Column | str, rule: LinkRule = MAIN_LINKS) -> Column:
     """The postings among the ``links`` of the page at ``base``, repeats included."""
     return as_postings(links_passing(job_link(rule)), base, rule)
 

@@ -20,6 +20,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
 _NAME_END = r"(?=[\s/>])"
@@ -71,9 +72,17 @@ class _Element:
     end: int | None = None
 
 
-def page_text(html: str) -> str:
-    """The spaced text of the whole page."""
-    return " ".join(_outline(html)[0] if _TEMPLATE.search(html) else _pieces(html))
+class _Outline(NamedTuple):
+    """A page's pieces, the innermost element around each, and all elements, in document order."""
+
+    pieces: list[str]
+    owners: list[_Element | None]
+    elements: list[_Element]
+
+
+def page_text(html: str, separator: str = " ") -> str:
+    """The pieces of the whole page, joined."""
+    return separator.join(_outline(html).pieces if _TEMPLATE.search(html) else _pieces(html))
 
 
 def heading(html: str) -> str | None:
@@ -92,11 +101,29 @@ def links(html: str) -> list[tuple[int, str, str, str]]:
 
 def leading_boxes(html: str, count: int) -> list[str]:
     """The tight texts of the first ``count`` ``li`` or ``div`` elements, nested ones included."""
-    pieces, elements = _outline(html)
+    pieces, _, elements = _outline(html)
     boxes = [element for element in elements if element.name in ("li", "div")]
     return ["".join(pieces[box.start : box.end]) for box in boxes[:count]]
 
 
+def text_blocks(html: str, depth: int) -> list[tuple[str, str, str | None, int]]:
+    """Each piece with its place in the layout.
+
+    That is the names of the ``depth`` innermost elements around it, the href of a link among them,
+    and the number of pieces up to the end of the second innermost.
+    """
+    pieces, owners, _ = _outline(html)
+    blocks = []
+    for piece, owner in zip(pieces, owners, strict=True):
+        around = [owner] if owner else []
+        while around and around[-1].parent and len(around) < depth:
+            around.append(around[-1].parent)
+        href = next((_attribute(e.attributes, "href") for e in around if e.name == "a"), None)
+        end = around[1].end if len(around) > 1 else None
+        blocks.append((piece, "/".join(e.name for e in reversed(around)), href, end or len(pieces)))
+    return blocks
+
+
 def json_records(html: str) -> list[str]:
     """Each object in the page's valid JSON-LD scripts, as JSON text of its own."""
     records = []
@@ -122,13 +149,12 @@ def _elements_named(html: str, name: str) -> list[tuple[str, list[str]]]:
         matches = [match for match in _NEXT_ELEMENT[name].findall(html) if match[0]]
         if all([end_tag for _, _, _, end_tag in matches]):
             return [(attributes, _pieces(content)) for _, attributes, content, _ in matches]
-    pieces, elements = _outline(html)
+    pieces, _, elements = _outline(html)
     return [(e.attributes, pieces[e.start : e.end]) for e in elements if e.name == name]
 
 
-def _outline(html: str) -> tuple[list[str], list[_Element]]:
-    """The page's pieces and its elements, both in document order."""
-    pieces, elements, stack = [], [], [None]
+def _outline(html: str) -> _Outline:
+    pieces, owners, elements, stack = [], [], [], [None]
     open_depths = defaultdict(list)
 
     def close_from(depth):
@@ -144,6 +170,7 @@ def _outline(html: str) -> tuple[list[str], list[_Element]]:
     for text, tag, attributes in zip(tokens[::3], tokens[1::3], tokens[2::3], strict=True):
         if text and not open_depths["template"] and (piece := _decode(text).strip()):
             pieces.append(piece)
+            owners.append(stack[-1])
         if tag is None or (name := tag.lower()) in _VOID:
             continue
         if name[0] == "/":
@@ -156,7 +183,7 @@ def _outline(html: str) -> tuple[list[str], list[_Element]]:
         depths.append(len(stack))
         stack.append(_Element(name, attributes, stack[-1], len(pieces)))
         elements.append(stack[-1])
-    return pieces, elements
+    return _Outline(pieces, owners, elements)
 
 
 def _pieces(html: str) -> list[str]:

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hiretrace.functions.text import SPACE, WORD_CHAR, any_of
+from hiretrace.functions.text import SPACE, WORD_CHAR, any_of, empty_to_null, strip
 from hiretrace.rules import NOT_MENTIONED, TITLE_LOCATIONS
 
 # What is trimmed from a title once its location is cut out: space, hyphen, en dash and comma.
 _TITLE_SEPARATORS = " -–,"
+_LOCATION_LABELS = ("Location", "Locations", "Job location", "Standort", "Lieu", "Ubicación", "勤務地")
 # The years that count as a date token when they stand alone.
 _TOKEN_YEARS = ("2024", "2025")
 _MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
@@ -55,6 +56,12 @@ def title_and_location(link_text: str = "link_text") -> tuple[Column, Column]:
     )
 
 
+def labelled_location(page_lines: Column | str) -> Column:
+    """What follows a page's first label such as 'Location:', up to the end of its field."""
+    pattern = rf"(?imu)^(?:{any_of(_LOCATION_LABELS)}){SPACE}*[:：]{SPACE}*([^\n·•|]+)"
+    return empty_to_null(strip(F.regexp_extract(page_lines, pattern, 1)))
+
+
 def date_token(text: Column | str) -> Column:
     """The leftmost 'Posted' with the word after it, or a recent year on its own, as written."""
     year = rf"(?:{any_of(_TOKEN_YEARS)})(?<!{WORD_CHAR}\d{{4}})(?!{WORD_CHAR})"

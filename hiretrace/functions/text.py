@@ -48,3 +48,12 @@ def contains_any(text: Column, phrases: Sequence[str]) -> Column:
 def matches_of(text: Column | str, pattern: str) -> Column:
     """Every match of the pattern, from left to right."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
+def word_runs(words: Column | str, longest: int) -> Column:
+    """Every run of up to ``longest`` neighbouring words: its ``phrase``, start ``at`` and ``size``."""
+    runs = f"""words -> flatten(transform(words, (word, at) -> transform(
+        sequence(1, least({longest}, size(words) - at)),
+        size -> struct(array_join(slice(words, at + 1, size), ' ') AS phrase, at AS at, size AS size)
+    )))"""
+    return F.get(F.call_function("transform", F.array(words), F.expr(runs)), 0)

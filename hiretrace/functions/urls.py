@@ -7,12 +7,54 @@ from pyspark.sql import functions as F
 
 from hiretrace.functions.text import SPACE, empty_to_null
 
-_SCHEME = "[A-Za-z][A-Za-z0-9+.-]*+"
-_ORIGIN = f"{_SCHEME}://[^/?#]*+"
-# Scheme, authority, path, query and fragment (RFC 3986, appendix B), each with its delimiter.
-# A lone '?' or '#' is matched outside the groups, which drops it.
-_COMPONENTS = rf"(?s)^({_SCHEME}:)?(//[^/?#]*+)?([^?#]*+)(?:(\?[^#]++)|\?)?(?:(#.++)|#)?"
-_UNMATCHED_BRACKET = r"^[^\[\]]*+(?:\[[^\]]*+|\][^\[]*+)\z"
+_SCHEME = "[A-Za-z][A-Za-z0-9+.-]*+:"
+_AUTHORITY = "//[^/?#]*+"
+_ORIGIN = _SCHEME + _AUTHORITY
+_UP_TO_AUTHORITY = f"^(?:{_SCHEME})?+"
+_UP_TO_PATH = f"{_UP_TO_AUTHORITY}(?:{_AUTHORITY})?+"
+_UNMATCHED_BRACKET = rf"{_UP_TO_AUTHORITY}//[^/?#\[\]]*+(?:\[[^/?#\]]*+|\][^/?#\[]*+)(?![\[\]])"
+
+# The steps of resolving `href` against `base` (RFC 3986, section 5.2), from the last to the first.
+_WITHOUT_DOT_SEGMENTS = r"""
+    aggregate(split({path}, '(?<=/)'), '', (kept, segment) -> CASE
+        WHEN segment IN ('..', '../') THEN regexp_replace(kept, r'(?<=/)[^/]*+/\z', '')
+        WHEN segment IN ('.', './') THEN kept
+        ELSE kept || segment
+    END)"""
+_MERGED_PATH = f"""
+    CASE
+        WHEN startswith(href, '/') THEN ''
+        WHEN base RLIKE '{_UP_TO_AUTHORITY}{_AUTHORITY}(?!/)' THEN '/'
+        ELSE regexp_extract(base, '{_UP_TO_PATH}([^?#]*/)')
+    END || regexp_extract(href, '^([^?#]*)')"""
+_TARGET = rf"""
+    CASE
+        WHEN href RLIKE r'{_UNMATCHED_BRACKET}' OR base RLIKE r'{_UNMATCHED_BRACKET}' THEN NULL
+        WHEN href RLIKE '^{_SCHEME}' THEN href
+        ELSE lower(regexp_extract(base, '^({_SCHEME})')) || CASE
+            WHEN startswith(href, '//') THEN href
+            WHEN startswith(href, '?')
+                THEN regexp_extract(base, '{_UP_TO_AUTHORITY}([^?#]*)') || href
+            WHEN startswith(href, '#') OR href = ''
+                THEN regexp_extract(base, r'{_UP_TO_AUTHORITY}([^?#]*(?:\?[^#]+)?)') || href
+            ELSE regexp_extract(base, '{_UP_TO_AUTHORITY}({_AUTHORITY})') || CASE
+                WHEN startswith(href, '/') AND NOT contains(href, '/.') THEN href
+                ELSE {_WITHOUT_DOT_SEGMENTS.format(path=_MERGED_PATH)}
+                    || regexp_extract(href, '(?s)([?#].*)')
+            END
+        END
+    END"""
+_CLEANED = r"regexp_replace({}, r'^[ \t\r\n]+|[\t\r\n]', '')"
+_WITHOUT_EMPTY_PARTS = (
+    r"regexp_replace({}, r'(?s)^([^?#]*+)(?=.)(?:(\?[^#]++)|\?)?(?:(#.++)|#)?', '$1$2$3')"
+)
+# Zipping one-element arrays binds a value to a name, so that it is computed only once.
+_RESOLVE = f"""
+    (raw_base, raw_href) -> if(raw_href IS NULL OR raw_href = '', raw_base || raw_href, zip_with(
+        array({_CLEANED.format("raw_base")}),
+        array({_WITHOUT_EMPTY_PARTS.format(_CLEANED.format("raw_href"))}),
+        (base, href) -> {_TARGET}
+    )[0])"""
 
 
 def url_key(address: Column | str) -> Column:
@@ -28,7 +70,7 @@ def url_key(address: Column | str) -> Column:
 
 def host_of(address: Column | str) -> Column:
     """The lower-cased authority of an address, or null if it has none."""
-    return empty_to_null(F.lower(F.regexp_extract(address, f"^{SPACE}*+{_SCHEME}://([^/?#]*)", 1)))
+    return empty_to_null(F.lower(F.regexp_extract(address, f"^{SPACE}*+{_SCHEME}//([^/?#]*)", 1)))
 
 
 def is_web_address(address: Column) -> Column:
@@ -36,47 +78,16 @@ def is_web_address(address: Column) -> Column:
     return address.rlike("^https?://")
 
 
-def resolve(base: Column, href: Column) -> Column:
+def is_front_page(key: Column) -> Column:
+    """Whether a :func:`url_key` ends at the slash after its host."""
+    return key.rlike(rf"^{_ORIGIN}/\z")
+
+
+def resolve(base: Column | str, href: Column | str) -> Column:
     """The absolute address that ``href`` names on the page at ``base``, by RFC 3986.
 
     An empty href gives the base unchanged, and one with its own scheme or host keeps its path as
-    written. Nothing is percent-encoded. An authority with an unmatched square bracket gives null.
+    written. An empty query or fragment loses its delimiter, and nothing is percent-encoded. An
+    authority with an unmatched square bracket gives null.
     """
-    # Zipping two one-element arrays binds each side to a name, so that it is split only once.
-    joined = F.zip_with(F.array(_components(base)), F.array(_components(href)), _join_components)
-    return F.when(href == "", base).when(href.isNotNull(), joined[0])
-
-
-def _components(address: Column) -> Column:
-    cleaned = F.regexp_replace(address, r"^[ \t\r\n]+|[\t\r\n]", "")
-    return F.split(F.regexp_replace(cleaned, _COMPONENTS, "$1\t$2\t$3\t$4\t$5"), "\t")
-
-
-def _join_components(base: Column, href: Column) -> Column:
-    base_scheme, base_authority, base_path, base_query = (base[index] for index in range(4))
-    scheme, authority, path, query, fragment = (href[index] for index in range(5))
-    folder = F.when((base_path == "") & (base_authority != ""), "/").otherwise(
-        F.regexp_extract(base_path, "(?s)^.*/", 0)
-    )
-    full_path = F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))
-    after_scheme = (
-        F.when((scheme != "") | (authority != ""), F.concat(authority, path, query))
-        .when(path != "", F.concat(base_authority, _without_dot_segments(full_path), query))
-        .when(query != "", F.concat(base_authority, base_path, query))
-        .otherwise(F.concat(base_authority, base_path, base_query))
-    )
-    target_scheme = F.when(scheme != "", scheme).otherwise(F.lower(base_scheme))
-    malformed = authority.rlike(_UNMATCHED_BRACKET) | base_authority.rlike(_UNMATCHED_BRACKET)
-    return F.when(~malformed, F.concat(target_scheme, after_scheme, fragment))
-
-
-def _without_dot_segments(path: Column) -> Column:
-    def step(kept: Column, segment: Column) -> Column:
-        return (
-            F.when(segment.isin("..", "../"), F.regexp_replace(kept, r"(?<=/)[^/]*+/\z", ""))
-            .when(segment.isin(".", "./"), kept)
-            .otherwise(F.concat(kept, segment))
-        )
-
-    walked = F.aggregate(F.split(path, "(?<=/)"), F.lit(""), step)
-    return F.when(path.rlike(r"(?:^|/)\.\.?(?:/|\z)"), walked).otherwise(path)
+    return F.get(F.call_function("zip_with", F.array(base), F.array(href), F.expr(_RESOLVE)), 0)

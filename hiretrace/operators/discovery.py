@@ -59,7 +59,7 @@ def find_careers(sites: DataFrame, pages: DataFrame, route: Route) -> DataFrame:
     candidates = homes.select(
         "site",
         "has_home",
-        resolve(F.col("site"), F.col("href")).alias("link"),
+        resolve("site", "href").alias("link"),
         F.when(F.col("has_home"), F.get(addresses, "attempt")).alias("probe"),
     )
     return _choose(candidates, ("link", "probe"), "careers_url", "found_by")
@@ -74,7 +74,7 @@ def find_listing(
     signposts = pages.select("url_key", *(first_href(test).alias(w) for w, test in ways.items()))
     careers_url = F.col("careers_url")
     candidates = lookup_page(careers, careers_url, signposts).withColumns(
-        {way: resolve(careers_url, F.col(way)) for way in ways} | {"same": careers_url}
+        {way: resolve(careers_url, way) for way in ways} | {"same": careers_url}
     )
     return _choose(candidates, (*ways, "same"), "listing_url", "listing_by")
 

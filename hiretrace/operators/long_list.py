@@ -65,7 +65,7 @@ def find_listed_jobs(roster: DataFrame, pages: DataFrame, markers: Sequence[str]
     companies = roster.where(F.isnotnull("website")).select("row_id", "company", "website")
     signposts = pages.select("url_key", first_href(_CAREERS_LINK).alias("href"))
     homes = lookup_page(companies.select("website").distinct(), "website", signposts, "inner")
-    careers = homes.select("website", resolve(F.col("website"), F.col("href")).alias("careers_url"))
+    careers = homes.select("website", resolve("website", "href").alias("careers_url"))
     careers = materialize(careers, "careers")
     jobs = _jobs_at(careers.select("careers_url").distinct(), pages, markers)
     by_website = lookup(careers, jobs, "careers_url", "inner")

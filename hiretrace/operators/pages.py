@@ -22,15 +22,19 @@ cloudpickle.register_pickle_by_value(markup)
 # A card is one of a page's first ten boxes that has more than ten characters; three are kept.
 CARD_BOXES, CARD_MIN_LENGTH, CARD_SLOTS = 10, 11, 3
 
+LINKS_TYPE = "array<struct<link_pos:int, href:string, text_tight:string, text_spaced:string>>"
+
 # What can be read from a page: the column's name, its type and the reader that fills it.
 _PARTS = {
-    "links": (
-        "array<struct<link_pos:int, href:string, text_tight:string, text_spaced:string>>",
-        markup.links,
-    ),
+    "links": (LINKS_TYPE, markup.links),
     "page_text": ("string", markup.page_text),
+    "page_lines": ("string", partial(markup.page_text, separator="\n")),
     "heading": ("string", markup.heading),
     "boxes": ("array<string>", partial(markup.leading_boxes, count=CARD_BOXES)),
+    "blocks": (
+        "array<struct<text:string, path:string, href:string, scope_end:int>>",
+        partial(markup.text_blocks, depth=4),
+    ),
     "json_records": ("array<string>", markup.json_records),
 }
 

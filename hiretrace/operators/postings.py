@@ -33,7 +33,7 @@ def listing_links(routes: DataFrame, pages: DataFrame, rule: LinkRule) -> DataFr
 
 def listing_postings(routes: DataFrame, pages: DataFrame, rule: LinkRule) -> DataFrame:
     """Each distinct ``listing_url`` that has a page, with its ``postings`` less repeats."""
-    postings = first_per_address(as_postings("links", F.col("listing_url"), rule))
+    postings = first_per_address(as_postings("links", "listing_url", rule))
     return listing_links(routes, pages, rule).select("listing_url", postings.alias("postings"))
 
 

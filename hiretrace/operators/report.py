@@ -19,6 +19,15 @@ FOUND = "_found"
 # What a report knows about the run beyond the cells that are written.
 RUN_COLUMNS = ("report_rank", "jobs_found")
 
+# More jobs rank higher, and jobs that all have a location higher still. Pins take ranks 0 and 1.
+_COMPLETENESS_RANK = f"""
+    CASE
+        WHEN coalesce(array_size({FOUND}.jobs), 0) = 0 THEN if({FOUND}.careers_url IS NULL, 8, 7)
+        WHEN forall({FOUND}.jobs, job -> job.location IS NOT NULL)
+            THEN 5 - least(array_size({FOUND}.jobs), 3)
+        ELSE if(array_size({FOUND}.jobs) >= 3, 5, 6)
+    END"""
+
 
 def status_column(roster: DataFrame) -> str:
     """The name of the roster's first scraping status column, or the name for a new one."""
@@ -53,7 +62,9 @@ def with_report_cells(roster: DataFrame, profile: Profile) -> DataFrame:
     """The roster with every cell of the report as text, and null where it had no such column."""
     own_name = {"scraping_status": status_column(roster)}
     names = [own_name.get(name, name) for name in report_columns(profile) if name != "row_id"]
-    return roster.withColumns({name: text_cell(roster, name) for name in names})
+    ready = {name for name, data_type in roster.dtypes if data_type == "string"}
+    changes = {name: text_cell(roster, name) for name in names if name not in ready}
+    return roster.withColumns(changes) if changes else roster
 
 
 def fixed_layout(report: DataFrame, profile: Profile, *extra: str) -> DataFrame:
@@ -77,7 +88,7 @@ def judge_companies(search: Search, pins: DataFrame | None = None) -> DataFrame:
     if profile.outcomes:
         status, rank = (_by_outcome(found, profile.outcomes, part) for part in ("status", "rank"))
     else:
-        status, rank = F.lit(None).cast("string"), _completeness_rank(found)
+        status, rank = F.lit(None).cast("string"), F.expr(_COMPLETENESS_RANK)
 
     if profile.pins and pins is not None:
         rows = _with_pin(rows, pins.where("not needs_jobs") if profile.pins != "all" else pins)
@@ -108,25 +119,24 @@ def build_report(
     keeps its old value, so a stale job can stand beside a status that says there are none.
     """
     profile, roster, found = search.profile, search.roster, F.col(FOUND)
-    wording = {"location": F.lit(profile.no_location), "date": _unknown_date(profile, run_time)}
+    no_location, no_date = F.lit(profile.no_location), _unknown_date(profile, run_time)
 
     def worded(job: Column) -> Column:
-        for field, unknown in wording.items():
-            job = job.withField(field, F.coalesce(job[field], unknown))
-        return job
-
-    produced = {name: found[name] for name in ("careers_url", "listing_url")}
-    for slot in range(profile.slots):
-        job = F.get("_jobs", slot)
-        produced |= {f"job{slot + 1}_{field}": job[field] for field in job_fields(profile)}
+        located = job.withField("location", F.coalesce(job["location"], no_location))
+        return located.withField("date", F.coalesce(job["date"], no_date))
+
+    produced = {name: f"{FOUND}.{name}" for name in ("careers_url", "listing_url")} | {
+        f"job{slot + 1}_{field}": f"get(_jobs, {slot}).{field}"
+        for slot in range(profile.slots)
+        for field in job_fields(profile)
+    }
+    cells = {name: F.expr(f"coalesce({new}, {name})") for name, new in produced.items()}
     if profile.job_status:
-        produced["job_status"] = found["job_status"]
+        cells["job_status"] = found["job_status"]
     if profile.outcomes:
-        produced[status_column(roster)] = found["scraping_status"]
-
-    cells = {name: F.coalesce(new, text_cell(roster, name)) for name, new in produced.items()}
+        cells[status_column(roster)] = found["scraping_status"]
     return (
-        judge_companies(search, pins)
+        with_report_cells(judge_companies(search, pins), profile)
         .withColumn("_jobs", F.transform(found["jobs"], worded))
         .withColumns(cells | {"report_rank": found["report_rank"], "jobs_found": count_of("_jobs")})
         .drop(FOUND, "_jobs")
@@ -168,19 +178,6 @@ def _by_outcome(found: Column, outcomes: Outcomes, part: str) -> Column:
     )
 
 
-def _completeness_rank(found: Column) -> Column:
-    """Ranks 2 to 4 for three, two or one job, all with a location; 5 for three and 6 for fewer
-    jobs of which one lacks it; 7 for only a careers page; 8 for nothing. Pins take 0 and 1.
-    """
-    empty_slots = F.greatest(3 - count_of(found["jobs"]), F.lit(0))
-    all_located = F.forall(found["jobs"], lambda job: job["location"].isNotNull())
-    return (
-        F.when(empty_slots == 3, 7 + found["careers_url"].isNull().cast("int"))
-        .when(all_located, 2 + empty_slots)
-        .otherwise(5 + F.least(empty_slots, F.lit(1)))
-    )
-
-
 def _unknown_date(profile: Profile, run_time: datetime) -> Column:
     if profile.date_from == "run_month":
         return F.date_format(F.lit(as_utc(run_time).date()), "MMMM yyyy")

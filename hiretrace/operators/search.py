@@ -135,12 +135,13 @@ class Search:
         """The routes with the ``jobs`` that the report shows, null or empty if there are none.
 
         A job is a struct of ``url``, ``title``, ``location`` and ``date``; the last two are null
-        where unknown. If the profile looks at the network, ``on_network`` says whether the company
-        has a page there.
+        where unknown. ``site_jobs`` counts those from the listing, and is null if that has no page.
+        If the profile looks at the network, ``on_network`` says whether the company is there.
         """
         profile = self.profile
         shown = F.slice("postings", 1, profile.slots)
         found = self.routes_with(F.transform(shown, self._site_job).alias("jobs"))
+        found = found.withColumn("site_jobs", F.array_size("jobs"))
         if not (profile.network_links or profile.marks_network_presence):
             return found
         network = self.network_pages().select(
@@ -149,8 +150,7 @@ class Search:
         found = lookup_page(found, network_url(network_slug("site")), network)
         changes = {"on_network": F.isnotnull("network_jobs")}
         if profile.network_links:
-            own_jobs = F.when(count_of("jobs") > 0, F.col("jobs"))
-            changes["jobs"] = own_jobs.otherwise(F.col("network_jobs"))
+            changes["jobs"] = F.expr("if(site_jobs > 0, jobs, network_jobs)")
         return found.withColumns(changes).drop("network_jobs")
 
     def _site_job(self, posting: Column) -> Column:

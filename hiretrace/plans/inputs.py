@@ -68,7 +68,7 @@ def job_link_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ``link_text`` of a job link on a current page, and the number of ``links`` with it."""
 
     def shrink(pages: DataFrame) -> DataFrame:
-        return pages.withColumn("links", postings_on_page(F.col("url_key")))
+        return pages.withColumn("links", postings_on_page("url_key"))
 
     pages = current_pages(page_fetches(spark, data_dir), "links", shrink=shrink)
     return in_slots(pages, "links").groupBy("link_text").agg(F.count("*").alias("links"))

@@ -59,7 +59,7 @@ def link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     links = pages.select("fetch_id", "url_key", F.posexplode("hrefs").alias("at", "href")).select(
         "fetch_id",
         (F.col("at") + 1).alias("link_pos"),
-        resolve(F.col("url_key"), F.col("href")).alias("target"),
+        resolve("url_key", "href").alias("target"),
     )
     page_ids = pages.select("url_key", F.col("fetch_id").alias("target_fetch_id"))
     return lookup_page(links, "target", page_ids).select(
@@ -110,7 +110,7 @@ def page_version_history(
 
 def listing_posting_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track when each posting appeared on a page and vanished from it, over all its fetches."""
-    job_urls = F.array_distinct(postings_on_page(F.col("url_key"))["job_url"])
+    job_urls = F.array_distinct(postings_on_page("url_key")["job_url"])
 
     def shrink(pages: DataFrame) -> DataFrame:
         return pages.withColumn("job_urls", job_urls).drop("links")

@@ -7,7 +7,7 @@ link, a job or a location, derive a profile with :func:`dataclasses.replace`.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import Literal, NamedTuple
 
 # Jobs that depend on the clock take a run time. This default makes library calls repeatable; the
@@ -16,6 +16,9 @@ DEFAULT_RUN_TIME = datetime(2025, 12, 15, tzinfo=UTC)
 
 NETWORK_ROOT = "https://www.worknet.example"
 
+# The least time that a crawler should leave between two requests to one host.
+POLITE_PAUSE = timedelta(seconds=1.5)
+
 # Word lists. All of them match as plain substrings, also inside longer words.
 CAREER_WORDS = ("career", "jobs", "join", "hiring")
 LONG_LIST_CAREER_WORDS = ("career", "jobs", "join-us", "work-with-us", "openings")

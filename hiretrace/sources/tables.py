@@ -51,6 +51,13 @@ class Table:
         self.check(spark.read.parquet(self.path(data_dir)).columns)
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
+    def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
+        """Read the table's files as they arrive, with its declared schema."""
+        # As a pattern, the path may name one file as well as a folder of files.
+        pattern = f"{str(data_dir).rstrip('/')}/{{{self.name}.parquet}}"
+        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(pattern)
+
 
 class RosterTable(Table):
     """The company list. Columns beyond the declared ones belong to its owner and are kept."""
