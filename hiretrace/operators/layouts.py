@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hiretrace.functions.postings import labelled_location
 from hiretrace.functions.text import empty_to_null, matches_of, text_key
 from hiretrace.functions.urls import host_of, resolve, url_key
 from hiretrace.operators.joins import lookup
@@ -46,8 +47,13 @@ def unlinked_postings(blocks: DataFrame) -> DataFrame:
             F.expr("min_by(href, if(href IS NULL, null, slot)) AS href"),
         )
     )
-    job_url = resolve("url_key", "href").alias("job_url")
-    return postings.select("url_key", "title.slot", F.expr("title.text AS title"), "location", job_url)
+    return postings.select(
+        "url_key",
+        "title.slot",
+        F.col("title.text").alias("title"),
+        F.coalesce(labelled_location("location"), "location").alias("location"),
+        resolve("url_key", "href").alias("job_url"),
+    )
 
 
 def generic_links(blocks: DataFrame) -> DataFrame:

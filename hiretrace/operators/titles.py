@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hiretrace.functions.text import SPACE, WORD_CHAR, any_of, matches_of, word_runs
 from hiretrace.operators.joins import lookup
+from hiretrace.rules import TITLE_LOCATIONS
 
 MAX_TITLE_WORDS = 5
 MIN_COMPANIES = 2
@@ -62,7 +63,9 @@ def title_level(title: Column | str) -> Column:
 def title_head(title: Column | str) -> Column:
     """The head of a title as written, with single spaces between its words."""
     levels = _level_pattern([word for words in LEVEL_WORDS.values() for word in words])
-    start = F.regexp_extract(title, rf"(?s)({WORD_CHAR}.*?)(?:{_SEPARATOR}|\z)", 1)
+    place_prefix = rf"(?iu)^(?:(?:{any_of(TITLE_LOCATIONS)})(?:{_SEPARATOR}){SPACE}*)+"
+    unprefixed = F.regexp_replace(title, place_prefix, "")
+    start = F.regexp_extract(unprefixed, rf"(?s)({WORD_CHAR}.*?)(?:{_SEPARATOR}|\z)", 1)
     return F.array_join(matches_of(F.regexp_replace(start, f"{levels}|{_GRADE}", ""), _WORD), " ")
 
 

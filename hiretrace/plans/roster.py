@@ -177,7 +177,7 @@ def stale_roster_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("at + 1 AS slot"),
         "job_url",
         state.alias("state"),
-        F.expr("at >= jobs AS outlives_report"),
+        F.expr("at >= coalesce(jobs, 0) AS outlives_report"),
     )
 
 
