@@ -19,7 +19,6 @@ from hiretrace.functions.links import (
     board_link,
     call_to_action,
     careers_link,
-    count_of,
     job_link,
     links_passing,
 )

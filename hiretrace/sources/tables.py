@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ class MissingColumnsError(ValueError):
 class Table:
     """A Parquet table ``<name>.parquet`` of a data folder, and the types of its columns.
 
-    Columns listed as ``optional`` are read as null if the stored table lacks them.
+    A stored table may lack the ``optional`` columns; then only the jobs that use one of them stop.
     """
 
     name: str
@@ -40,22 +41,32 @@ class Table:
         """Where the table lies in a data folder."""
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
-    def check(self, stored_columns: Iterable[str]) -> None:
-        """Stop if a required column is missing, which a declared schema alone would hide."""
-        present = {name.lower() for name in (*stored_columns, *self.optional)}
-        if missing := [name for name in self.columns if name not in present]:
+    def checked(self, stored_columns: Iterable[str]) -> Table:
+        """The declaration less the absent optional columns.
+
+        Stops if any other column is missing, which a declared schema alone would read as nulls.
+        """
+        stored = {name.lower() for name in stored_columns}
+        if missing := [name for name in self.columns if name not in (*stored, *self.optional)]:
             raise MissingColumnsError(f"{self.name} lacks the columns {', '.join(missing)}")
+        return replace(self, columns={n: kind for n, kind in self.columns.items() if n in stored})
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table with its declared schema."""
-        self.check(spark.read.parquet(self.path(data_dir)).columns)
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        path = self.path(data_dir)
+        return spark.read.schema(self.checked(spark.read.parquet(path).columns).schema).parquet(path)
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
         """Read the table's files as they arrive, with its declared schema."""
+        try:
+            table = self.checked(spark.read.parquet(self.path(data_dir)).columns)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            table = self  # no file has arrived yet
         # As a pattern, the path may name one file as well as a folder of files.
         pattern = f"{str(data_dir).rstrip('/')}/{{{self.name}.parquet}}"
-        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(pattern)
 
 
@@ -72,7 +83,7 @@ class RosterTable(Table):
     def read_at(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the Parquet roster at ``path``, giving the declared columns their types."""
         roster = spark.read.parquet(path)
-        self.check(roster.columns)
+        self.checked(roster.columns)
         return roster.withColumns(
             {name: F.col(name).cast(data_type) for name, data_type in self.columns.items()}
         )
@@ -94,7 +105,7 @@ FETCH_LOG = Table(
         "final_url": "string",
         "html": "string",
     },
-    optional=("error_kind", "elapsed_ms", "final_url"),
+    optional=("hostname", "logged_at", "error_kind", "elapsed_ms", "final_url"),
 )
 
 PAGE_DUMP = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
@@ -102,7 +113,6 @@ PAGE_DUMP = Table("pages", {"page_id": "bigint", "url": "string", "html": "strin
 ROSTER_SHEETS = Table(
     "roster_sheets",
     {"sheet_id": "bigint", "file_name": "string", "uploaded_at": "timestamp", "csv_text": "string"},
-    optional=("file_name",),
 )
 
 RUN_ARCHIVE = Table(
@@ -141,7 +151,6 @@ JOB_BOARDS = Table(
 PINNED_NAMES = Table(
     "pinned_names",
     {"name_key": "string", "pin_rank": "int", "forced_status": "string", "needs_jobs": "boolean"},
-    optional=("forced_status",),
 )
 
 

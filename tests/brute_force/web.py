@@ -22,7 +22,7 @@ class Node:
     children: list = field(default_factory=list)
 
     def pieces(self):
-        if self.name in ("script", "style", "template"):
+        if self.name in ("script", "style"):
             return []
         parts = ([c.strip()] if isinstance(c, str) else c.pieces() for c in self.children)
         return [piece for part in parts for piece in part if piece]
@@ -74,8 +74,10 @@ class Document(HTMLParser):
     handle_decl = handle_pi = handle_comment
 
     def handle_data(self, data):
-        siblings = self.path[-1].children
-        siblings.append(siblings.pop() + data if siblings and isinstance(siblings[-1], str) else data)
+        if all(node.name != "template" for node in self.path):
+            siblings = self.path[-1].children
+            continued = siblings.pop() if siblings and isinstance(siblings[-1], str) else ""
+            siblings.append(continued + data)
 
     @cached_property
     def links(self):

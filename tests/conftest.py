@@ -7,7 +7,8 @@ import pytest
 
 from hiretrace.session import build_session
 from tests.brute_force.web import Tables
-from tests.support.odd_rows import odd_rows
+from tests.support.odd_rows import add_site_shapes, odd_rows
+from tests.support.tables import DataFolder
 
 
 def pytest_addoption(parser):
@@ -23,6 +24,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
+        # The tables are tiny, so a JVM that compiles quickly beats one that compiles well.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone.
@@ -51,3 +54,13 @@ def data_dir(test_data, tmp_path_factory, pytestconfig):
 @pytest.fixture(scope="session")
 def tables(data_dir):
     return Tables(data_dir)
+
+
+@pytest.fixture
+def shapes():
+    """Tables with one company of each site shape, for a test to add to and write."""
+    folder = DataFolder()
+    add_site_shapes(folder)
+    lists = {"in_main_list": True, "in_early_list": True}
+    folder.add("job_boards", marker="quillhire.example", board="Quillhire", **lists)
+    return folder

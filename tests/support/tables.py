@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -122,3 +124,38 @@ def assert_same_rows(actual, expected):
     extra, missing = (sorted(rows, key=repr) for rows in (got - wanted, wanted - got))
     report = f"{len(extra)} extra: {extra[:3]}\n{len(missing)} missing: {missing[:3]}"
     assert not (extra or missing), report
+
+
+def evaluate(spark, expression, *columns):
+    """The values of a column expression over text columns named ``a``, ``b`` and so on."""
+    table = pa.table([pa.array(column, TEXT) for column in columns], list("abc"[: len(columns)]))
+    return [row[0] for row in spark.createDataFrame(table).select(expression).collect()]
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stop_at_call(monkeypatch, owner, name, number):
+    """Make the ``number``-th call of a function or method raise :class:`Stopped`."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stopping(*arguments, **options):
+        if next(calls) == number:
+            raise Stopped
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, stopping)
+
+
+@contextmanager
+def settings(spark, changes):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
