@@ -17,7 +17,7 @@ def link_tokens(href: Column | str, text: Column | str) -> Column:
 
 
 def page_tokens() -> Column:
-    """A page's path, ``heading``, kinds of ``links``, length and whether it names a posting date."""
+    """A page's path, ``heading``, kinds of ``links``, length and whether it is dated."""
     path = F.regexp_replace("url_key", "^[^/]*//[^/]*", "")
     link_shapes = F.transform("links.href", _shape)
     measures = F.array(

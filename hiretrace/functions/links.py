@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hiretrace.functions.text import contains_any
-from hiretrace.functions.urls import resolve
+from hiretrace.functions.urls import resolve, url_key
 from hiretrace.rules import MAIN_LINKS, LinkRule, Route
 
 LinkTest = Callable[[Column], Column]
@@ -80,9 +80,9 @@ def first_href(test: LinkTest) -> Column:
     return F.get(links_passing(test), 0)["href"]
 
 
-def link_addresses(base: Column | str) -> Column:
-    """The distinct addresses that the ``links`` of the page at ``base`` resolve to."""
-    addresses = F.transform(F.array_distinct("links.href"), lambda href: resolve(base, href))
+def link_addresses(base: Column | str, hrefs: Column | str = "links.href") -> Column:
+    """The distinct addresses that the hrefs of the page at ``base`` resolve to."""
+    addresses = F.transform(F.array_distinct(hrefs), lambda href: resolve(base, href))
     return F.array_distinct(F.array_compact(addresses))
 
 
@@ -104,6 +104,11 @@ def postings_on_page(base: Column | str, rule: LinkRule = MAIN_LINKS) -> Column:
     return as_postings(links_passing(job_link(rule)), base, rule)
 
 
+def job_keys() -> Column:
+    """The distinct keys of the addresses that the job links of the page at ``url_key`` lead to."""
+    return F.array_distinct(F.transform(postings_on_page("url_key")["job_url"], url_key))
+
+
 def first_per_address(postings: Column, position: str = "link_pos") -> Column:
     """Keep the first element for each ``job_url``, in order.
 

@@ -127,7 +127,7 @@ def text_blocks(html: str, depth: int) -> list[tuple[str, str, str | None, int]]
 def json_records(html: str) -> list[str]:
     """Each object in the page's valid JSON-LD scripts, as JSON text of its own."""
     records = []
-    for attributes, content in _SCRIPTS.findall(html):
+    for attributes, content in _SCRIPTS.findall(html) if "json" in html else ():
         if content and _attribute(attributes, "type") == "application/ld+json":
             try:
                 value = json.loads(content)

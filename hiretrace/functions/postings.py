@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hiretrace.functions.dates import utc_date
 from hiretrace.functions.text import SPACE, WORD_CHAR, any_of, empty_to_null, strip
 from hiretrace.rules import NOT_MENTIONED, TITLE_LOCATIONS
 
@@ -92,3 +93,34 @@ def calendar_date(phrase: Column) -> Column:
         phrase.rlike(r"^\d\d? \p{L}+ \d{4}\z"), F.concat_ws("-", spelt[2], month, spelt[0])
     )
     return F.when(~numeric.startswith("0000"), numeric.try_cast("date"))
+
+
+def posted_on(phrase: Column, fetched_at: Column | str) -> Column:
+    """The date that a :func:`date_phrase` names; '3 days ago' counts back from the fetch."""
+    return F.coalesce(F.date_sub(utc_date(fetched_at), days_ago(phrase)), calendar_date(phrase))
+
+
+def posting_records(json_records: Column | str) -> Column:
+    """``title``, ``employer``, ``locality`` and ``posted_on`` of each JSON-LD job posting."""
+
+    def fields(record: Column) -> Column:
+        employer = ("$.hiringOrganization", "$.hiringOrganization.name")
+        locality = (f"$.jobLocation{index}.address.addressLocality" for index in ("", "[0]"))
+        day = F.regexp_extract(_json_string(record, "$.datePosted"), r"^\d{4}-\d\d-\d\d", 0)
+        return F.struct(
+            _json_string(record, "$.title").alias("title"),
+            _json_string(record, *employer).alias("employer"),
+            _json_string(record, *locality).alias("locality"),
+            calendar_date(day).alias("posted_on"),
+        )
+
+    records = F.transform(json_records, F.try_parse_json)
+    postings = F.filter(records, lambda record: _json_string(record, "$['@type']") == "JobPosting")
+    return F.transform(postings, fields)
+
+
+def _json_string(record: Column, *paths: str) -> Column:
+    """The value at the first of the paths that holds a string."""
+    values = (F.try_variant_get(record, path, "variant") for path in paths)
+    strings = (F.when(F.schema_of_variant(value) == "STRING", value) for value in values)
+    return F.coalesce(*strings).cast("string")

@@ -51,9 +51,9 @@ def matches_of(text: Column | str, pattern: str) -> Column:
 
 
 def word_runs(words: Column | str, longest: int) -> Column:
-    """Every run of up to ``longest`` neighbouring words: its ``phrase``, start ``at`` and ``size``."""
+    """Every run of up to ``longest`` words: its ``phrase``, its start ``at`` and its ``size``."""
     runs = f"""words -> flatten(transform(words, (word, at) -> transform(
         sequence(1, least({longest}, size(words) - at)),
-        size -> struct(array_join(slice(words, at + 1, size), ' ') AS phrase, at AS at, size AS size)
+        size -> (array_join(slice(words, at + 1, size), ' ') AS phrase, at AS at, size AS size)
     )))"""
     return F.get(F.call_function("transform", F.array(words), F.expr(runs)), 0)

@@ -48,13 +48,23 @@ _CLEANED = r"regexp_replace({}, r'^[ \t\r\n]+|[\t\r\n]', '')"
 _WITHOUT_EMPTY_PARTS = (
     r"regexp_replace({}, r'(?s)^([^?#]*+)(?=.)(?:(\?[^#]++)|\?)?(?:(#.++)|#)?', '$1$2$3')"
 )
+# Most links are a plain path or a plain address, and need none of the steps above.
+_PLAIN_ORIGIN = "https?://[a-z0-9.-]++(?![^/])"
+_PLAIN_PATH = r"(?:/(?![/.])[\w-]*+)*+\z"
 # Zipping one-element arrays binds a value to a name, so that it is computed only once.
 _RESOLVE = f"""
-    (raw_base, raw_href) -> if(raw_href IS NULL OR raw_href = '', raw_base || raw_href, zip_with(
-        array({_CLEANED.format("raw_base")}),
-        array({_WITHOUT_EMPTY_PARTS.format(_CLEANED.format("raw_href"))}),
-        (base, href) -> {_TARGET}
-    )[0])"""
+    (raw_base, raw_href) -> CASE
+        WHEN raw_href IS NULL OR raw_href = '' THEN raw_base || raw_href
+        WHEN raw_href RLIKE r'^{_PLAIN_PATH}' AND raw_base RLIKE '^{_PLAIN_ORIGIN}'
+            THEN substring_index(raw_base, '/', 3) || raw_href
+        WHEN raw_href RLIKE r'^{_PLAIN_ORIGIN}{_PLAIN_PATH}' AND raw_base RLIKE '^{_PLAIN_ORIGIN}'
+            THEN raw_href
+        ELSE zip_with(
+            array({_CLEANED.format("raw_base")}),
+            array({_WITHOUT_EMPTY_PARTS.format(_CLEANED.format("raw_href"))}),
+            (base, href) -> {_TARGET}
+        )[0]
+    END"""
 
 
 def url_key(address: Column | str) -> Column:
@@ -65,7 +75,9 @@ def url_key(address: Column | str) -> Column:
     """
     origin = F.regexp_extract(address, f"^{SPACE}*+({_ORIGIN})", 1)
     requested = F.regexp_extract(address, f"^{SPACE}*+([^#]*+)", 1)
-    return F.concat(F.lower(origin), F.regexp_replace(requested, f"^{_ORIGIN}/?", "/"))
+    key = F.concat(F.lower(origin), F.regexp_replace(requested, f"^{_ORIGIN}/?", "/"))
+    is_own_key = F.regexp_like(address, F.lit(rf"^{_PLAIN_ORIGIN}/[^#]*+\z"))
+    return F.call_function("if", is_own_key, address, key)
 
 
 def host_of(address: Column | str) -> Column:

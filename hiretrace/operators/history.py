@@ -37,7 +37,11 @@ def posting_spells(fetches: DataFrame) -> DataFrame:
     before = F.coalesce("shown_before", F.array())
     by_novelty = F.array(F.array_intersect("job_urls", before), F.array_except("job_urls", before))
     groups = linked.select(
-        "url_key", "fetch_id", "fetched_at", "next_at", F.posexplode(by_novelty).alias("new", "urls")
+        "url_key",
+        "fetch_id",
+        "fetched_at",
+        "next_at",
+        F.posexplode(by_novelty).alias("new", "urls"),
     )
     sightings = groups.withColumn("job_url", F.explode("urls")).drop("urls")
     numbered = fetch_order("url_key", "job_url").running_total(sightings, "spell_no", F.col("new"))

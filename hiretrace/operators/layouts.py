@@ -74,13 +74,15 @@ def generic_links(blocks: DataFrame) -> DataFrame:
     return (
         lookup(links, generic_texts, "wording")
         .groupBy("url_key", "job_key")
-        .agg(F.expr("every(is_generic IS TRUE) AS untitled"), F.expr("min((slot, job_url)) AS first"))
+        .agg(
+            F.expr("every(is_generic IS TRUE) AS untitled"), F.expr("min((slot, job_url)) AS first")
+        )
         .where("untitled AND job_key != url_key")
         .select("url_key", "first.*")
     )
 
 
 def title_in_address(address: Column | str) -> Column:
-    """The words of an address's last segment, such as 'Data Engineer' in '/jobs/data-engineer-17'."""
+    """The words of an address's last segment, such as 'Head Chef' in '/jobs/head-chef-17'."""
     segment = F.regexp_extract(address, r"/([^/?#]*-[^/?#]*)/?(?:[?#]|\z)", 1)
     return empty_to_null(F.initcap(F.array_join(matches_of(segment, r"(?U)\b\p{L}+\b"), " ")))

@@ -82,4 +82,5 @@ def _least_squares(rows: DataFrame, terms: list[str], goal: str, scale: str) ->
 
 
 def _blend(weights: list[float], terms: list[str]) -> str:
-    return f"({' + '.join(f'{weight!r}d * {term}' for weight, term in zip(weights, terms, strict=True))})"
+    products = (f"{weight!r}d * {term}" for weight, term in zip(weights, terms, strict=True))
+    return f"({' + '.join(products)})"

@@ -51,11 +51,7 @@ def index_pages_with_cards(
         "links": links_passing(_CAREERS_LINK, job_link(EARLY_LINKS), *also_links),
         "cards": cards()["card_text"],
     }
-
-    def shrink(pages: DataFrame) -> DataFrame:
-        return pages.withColumns(extract).drop("boxes")
-
-    return current_pages(fetches, "links", "boxes", shrink=shrink, keys=keys)
+    return current_pages(fetches, "links", "boxes", extract=extract, keys=keys)
 
 
 def find_listed_jobs(roster: DataFrame, pages: DataFrame, markers: Sequence[str]) -> DataFrame:

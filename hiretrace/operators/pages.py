@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -38,8 +38,6 @@ _PARTS = {
     "json_records": ("array<string>", markup.json_records),
 }
 
-Projection = Callable[[DataFrame], DataFrame]
-
 
 def is_answered() -> Column:
     """Whether a fetch ended with a status below 400."""
@@ -73,29 +71,35 @@ def latest_per(fetches: DataFrame, *keys: str) -> DataFrame:
 def current_pages(
     fetches: DataFrame,
     *parts: str,
-    shrink: Projection = lambda pages: pages,
+    extract: Mapping[str, Column] | None = None,
     keys: Sequence[str] = ("url_key",),
 ) -> DataFrame:
     """The latest of the usable ``fetches`` for each key, with ``parts`` in place of ``html``.
 
-    Pages are read by the task that scans them and cut down by ``shrink``, which must keep every
-    row, so that only the extract is shuffled and never the HTML. The exception is a log with too
-    few splits to occupy the cluster: there the shuffle comes first, because it spreads the reading.
+    ``extract`` replaces the parts in turn by columns computed from them. Pages are read and cut
+    down by the task that scans them, so only the extract is shuffled and never the HTML. The
+    exception is a log with too few splits to occupy the cluster: there the shuffle comes first,
+    because it spreads the reading.
     """
+
+    def cut_down(pages: DataFrame) -> DataFrame:
+        unused = [part for part in parts if extract and part not in extract]
+        return pages.withColumns(dict(extract)).drop(*unused) if extract else pages
+
     if _is_poorly_split(fetches):
-        return shrink(read_markup(latest_per(fetches, *keys), *parts))
-    return latest_per(shrink(read_markup(fetches, *parts, skip_replaced=keys)), *keys)
+        return cut_down(read_markup(latest_per(fetches, *keys), *parts))
+    return latest_per(cut_down(read_markup(fetches, *parts, skip_replaced=keys)), *keys)
 
 
-def all_page_versions(fetches: DataFrame, *parts: str, shrink: Projection) -> DataFrame:
+def all_page_versions(fetches: DataFrame, *parts: str, extract: Mapping[str, Column]) -> DataFrame:
     """Like :func:`current_pages`, but with a row for every distinct fetch."""
-    return current_pages(fetches, *parts, shrink=shrink, keys=("fetch_id",))
+    return current_pages(fetches, *parts, extract=extract, keys=("fetch_id",))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Hand a scan with fewer splits than cores to all of them, before costly work on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if _is_poorly_split(rows) else rows
+    return rows.repartition(cores) if _is_poorly_split(rows) else rows
 
 
 def read_markup(pages: DataFrame, *parts: str, skip_replaced: Sequence[str] = ()) -> DataFrame:

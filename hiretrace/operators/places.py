@@ -53,6 +53,11 @@ CITY_NAMES = {
 }
 
 _WORD = r"\p{L}[\p{L}\p{M}]*+"
+# The words from each capital on. Looking ahead finds them also where such stretches overlap.
+_POSSIBLE_NAME = (
+    r"(?=[\p{Lu}\p{Lo}])(?<![\p{L}\p{M}])"
+    rf"(?=({_WORD}(?:[ -]{_WORD}){{0,{MAX_PLACE_WORDS - 1}}}))"
+)
 
 
 def work_mode(text: Column) -> Column:
@@ -77,7 +82,9 @@ def known_places(spark: SparkSession) -> DataFrame:
     for names in countries.values():
         places |= dict.fromkeys(names, (None, names[0]))
     rows = [(name, *place) for name, place in places.items()]
-    named = spark.createDataFrame(pa.table(list(zip(*rows, strict=True)), ["name", "city", "country"]))
+    named = spark.createDataFrame(
+        pa.table(list(zip(*rows, strict=True)), ["name", "city", "country"])
+    )
     return named.select(_phrase("name").alias("phrase"), "city", "country")
 
 
@@ -106,11 +113,8 @@ def find_places(texts: DataFrame, places: DataFrame) -> DataFrame:
 
     A name must not begin with a small letter. A country that is named beats that of the city.
     """
-    # Looking ahead yields the words from each capital on, also where such stretches overlap.
-    stretch = rf"(?<![\p{{L}}\p{{M}}])(?=[\p{{Lu}}\p{{Lo}}])(?=({_WORD}(?:[ -]{_WORD}){{0,{MAX_PLACE_WORDS - 1}}}))"
-    starts = texts.select(
-        "text_id", F.posexplode(F.regexp_extract_all("text", F.lit(stretch), 1)).alias("at", "words")
-    )
+    stretches = F.regexp_extract_all("text", F.lit(_POSSIBLE_NAME), 1)
+    starts = texts.select("text_id", F.posexplode(stretches).alias("at", "words"))
     words = F.translate(F.lower("words"), "-", " ")
     prefixes = (F.substring_index(words, " ", size + 1) for size in range(MAX_PLACE_WORDS))
     phrases = starts.withColumn("phrase", F.explode(F.array_distinct(F.array(*prefixes))))

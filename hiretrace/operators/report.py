@@ -29,9 +29,17 @@ _COMPLETENESS_RANK = f"""
     END"""
 
 
+def among_first(roster: DataFrame, count: int) -> Column:
+    """A filter for the first ``count`` companies of the roster, for a trial run."""
+    last_id = roster.select("row_id").orderBy("row_id").limit(count).agg(F.max("row_id")).first()[0]
+    return F.lit(False) if last_id is None else F.col("row_id") <= last_id
+
+
 def status_column(roster: DataFrame) -> str:
     """The name of the roster's first scraping status column, or the name for a new one."""
-    headed = (name for name in roster.columns if "scraping status" in name.lower().replace("_", " "))
+    headed = (
+        name for name in roster.columns if "scraping status" in name.lower().replace("_", " ")
+    )
     return next(headed, "scraping_status")
 
 
@@ -44,7 +52,9 @@ def text_cell(roster: DataFrame, name: str) -> Column:
 
 def job_fields(profile: Profile) -> tuple[str, ...]:
     """The cells that a report has for each job, in its order."""
-    return ("url", "title", "location", "date") if profile.date_from else ("title", "url", "location")
+    if profile.date_from:
+        return ("url", "title", "location", "date")
+    return ("title", "url", "location")
 
 
 def report_columns(profile: Profile) -> list[str]:

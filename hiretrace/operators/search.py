@@ -8,7 +8,7 @@ distinct sites and listings; roster rows come in again only at the end.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,35 +48,42 @@ def followed_links(markers: Sequence[str], *profiles: Profile) -> list[LinkTest]
     ]
 
 
+@dataclass(frozen=True, eq=False)
+class IndexExtras:
+    """What a job needs in the page index beyond what its profile uses.
+
+    ``links`` are tests for further links to keep. ``columns`` are computed from all of a page's
+    links and from the further ``parts`` of the page that are named.
+    """
+
+    links: Sequence[LinkTest] = ()
+    parts: Sequence[str] = ()
+    columns: Mapping[str, Column] = field(default_factory=dict)
+
+
+NO_EXTRAS = IndexExtras()
+
+
 def index_pages(
     fetches: DataFrame,
     markers: Sequence[str],
     profile: Profile,
-    also_links: Sequence[LinkTest] = (),
-    also_columns: Mapping[str, Column] | None = None,
+    extras: IndexExtras = NO_EXTRAS,
     keys: Sequence[str] = ("url_key",),
 ) -> DataFrame:
-    """The current pages, cut down to the links and facts that the profile looks at.
-
-    A job that needs more keeps further links with ``also_links``, or computes ``also_columns``
-    from all of a page's ``links`` before they are cut down.
-    """
-    parts = ["links"]
-    extract = {"links": links_passing(*also_links, *followed_links(markers, profile))}
-    extract |= also_columns or {}
+    """The current pages, cut down to the links and facts that the profile looks at."""
+    parts = {"links", *extras.parts}
+    extract = {"links": links_passing(*extras.links, *followed_links(markers, profile))}
     if profile.title_from == "heading":
-        parts.append("heading")
+        parts.add("heading")
+        extract["heading"] = F.col("heading")
     if profile.location_from == "page":
+        parts.add("page_text")
         extract["page_location"] = first_location("page_text", profile.location_words)
     if profile.date_from == "page":
+        parts.add("page_text")
         extract["page_date"] = date_token("page_text")
-    if "page" in (profile.location_from, profile.date_from):
-        parts.append("page_text")
-
-    def shrink(pages: DataFrame) -> DataFrame:
-        return pages.withColumns(extract).drop("page_text")
-
-    return current_pages(fetches, *parts, shrink=shrink, keys=keys)
+    return current_pages(fetches, *sorted(parts), extract={**extract, **extras.columns}, keys=keys)
 
 
 @dataclass(frozen=True, eq=False)

@@ -15,27 +15,26 @@ _AUDITED_SETS, _REQUIRED_QUALITY = 100, 0.95
 
 
 def one_edit_pairs(names: DataFrame) -> DataFrame:
-    """All pairs of rows whose distinct ``name`` differs by one inserted, dropped or changed letter.
+    """All pairs of names that differ by one inserted, dropped or changed character.
 
-    The result has the structs ``a`` and ``b``, with the smaller name in ``a``. Every name is filed
-    under each way of blanking one of its letters. Two names meet only if they agree around the
-    blank, or if one is the other without it, so the join produces nothing but results. The input
-    is read several times.
+    ``names`` has an ``id`` for each distinct ``name``, is read several times and should be a stored
+    table. The result is ``name_a``, the greater ``name_b``, ``id_a`` and ``id_b``. Every name is
+    filed under each way of cutting one character out of it. Two names meet only if they agree
+    around the cut, or if one is what is left of the other, so the joins yield nothing but results.
     """
-    rows = names.select("name", F.struct("*").alias("row"))
-    blanked = rows.select(
-        "row", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("at"), "name"
-    ).selectExpr("row", "at", "xxhash64(overlay(name, '', at, 1)) AS rest")
-    whole = rows.selectExpr("row AS other", "xxhash64(name) AS rest")
-
-    changed = lookup(blanked, blanked.withColumnRenamed("row", "other"), ["at", "rest"], "inner")
-    dropped = lookup(blanked, whole, "rest", "inner")
-    pairs = changed.where("row.name < other.name").unionByName(dropped)
+    cuts = names.selectExpr("id", "name", "explode(sequence(1, length(name))) AS at").selectExpr(
+        "id", "at", "xxhash64(overlay(name, '', at, 1)) AS rest"
+    )
+    whole = names.selectExpr("id AS other", "xxhash64(name) AS rest")
+    changed = lookup(cuts, cuts.withColumnRenamed("id", "other"), ["at", "rest"], "inner")
+    pairs = changed.where("id < other").unionByName(lookup(cuts, whole, "rest", "inner"))
+    named = pairs.selectExpr("stack(2, id, other, other, id) AS (id_a, id_b)").distinct()
+    for side in "ab":
+        with_side = names.selectExpr(f"id AS id_{side}", f"name AS name_{side}")
+        named = lookup(named, with_side, f"id_{side}", "inner")
     # Hashes can collide, so each pair is confirmed.
-    confirmed = pairs.where(F.levenshtein("row.name", "other.name", 1) == 1)
-    return confirmed.selectExpr(
-        "if(row.name < other.name, row, other) AS a", "if(row.name < other.name, other, row) AS b"
-    ).distinct()
+    confirmed = named.where("name_a < name_b AND levenshtein(name_a, name_b, 1) = 1")
+    return confirmed.select("name_a", "name_b", "id_a", "id_b")
 
 
 def nearest_sets(sets: DataFrame, count: int, min_similarity: float) -> DataFrame:
@@ -86,9 +85,8 @@ def _neighbour_pairs(sets: DataFrame, orderings: range, reach: int) -> DataFrame
         F.size(F.array_intersect("items", "other.items")).alias("shared"),
         (F.size("items") + F.size("other.items")).alias("sizes"),
     )
-    return scored.selectExpr("stack(2, id, peer, peer, id) AS (id, peer)", "shared", "sizes").select(
-        "id", "peer", _jaccard()
-    )
+    both_ways = scored.selectExpr("stack(2, id, peer, peer, id) AS (id, peer)", "shared", "sizes")
+    return both_ways.select("id", "peer", _jaccard())
 
 
 def _exact_pairs(sample: DataFrame, sets: DataFrame) -> DataFrame:

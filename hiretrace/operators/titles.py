@@ -86,7 +86,9 @@ def learn_standard_titles(usage: DataFrame) -> DataFrame:
     words = F.split("head", " ")
     heads = heads.where((F.col("companies") >= MIN_COMPANIES) & (F.size(words) <= MAX_TITLE_WORDS))
     parts = heads.select("*", F.inline(word_runs(words, MAX_TITLE_WORDS)))
-    rivals = lookup(parts, heads.selectExpr("head AS phrase", "companies AS rival"), "phrase", "inner")
+    rivals = lookup(
+        parts, heads.selectExpr("head AS phrase", "companies AS rival"), "phrase", "inner"
+    )
     return (
         rivals.groupBy(*heads.columns)
         .agg(F.max("rival").alias("rival"))

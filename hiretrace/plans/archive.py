@@ -57,7 +57,9 @@ def run_to_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     compared = (
         sides.dropna(subset=["earlier", "later"])
         .groupBy(*POSTING_KEY, "earlier", "later")
-        .agg(F.expr("max(if(is_new, null, job)) AS old"), F.expr("max(if(is_new, job, null)) AS new"))
+        .agg(
+            F.expr("max(if(is_new, null, job)) AS old"), F.expr("max(if(is_new, job, null)) AS new")
+        )
     )
     changes = compared.selectExpr(
         "row_id",
@@ -118,12 +120,12 @@ def hiring_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     calendar = in_time.neighbours(
         archive.select("run_at").distinct(), {"run_before": "run_at"}, {"run_after": "run_at"}
     )
-    hiring = archive.where(is_hiring()).selectExpr("row_id", "run_at", "jobs.url AS urls").distinct()
+    hiring = archive.where(is_hiring()).select("row_id", "run_at", "jobs.url").distinct()
     is_new_streak = ~F.lag("run_at").over(by_company_and_run()).eqNullSafe(F.col("run_before"))
     return (
         lookup(hiring, calendar, "run_at")
         .withColumn("streak", F.count_if(is_new_streak).over(by_company_and_run()))
-        .withColumn("job_url", F.explode("urls"))
+        .withColumn("job_url", F.explode("url"))
         .groupBy("row_id", "streak")
         .agg(
             F.min("run_at").alias("started_at"),
@@ -157,12 +159,9 @@ def hiring_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     last_three = Window.partitionBy("sector").orderBy("run_at").rowsBetween(-2, 0)
-    return runs.withColumns(
-        {
-            "hiring_share": F.col("hiring") / F.col("companies"),
-            "smoothed_share": F.sum("hiring").over(last_three) / F.sum("companies").over(last_three),
-        }
-    )
+    smoothed = F.sum("hiring").over(last_three) / F.sum("companies").over(last_three)
+    shares = {"hiring_share": F.col("hiring") / F.col("companies"), "smoothed_share": smoothed}
+    return runs.withColumns(shares)
 
 
 def reposted_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +204,9 @@ def posting_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     at_risk = F.sum("postings").over(by_sector.orderBy(F.desc("duration_days")))
     survival = F.product(F.expr("1 - closed / at_risk")).over(by_sector.orderBy("duration_days"))
     closings = durations.withColumn("at_risk", at_risk).where("closed > 0")
-    return closings.select("sector", "duration_days", "at_risk", "closed", survival.alias("survival"))
+    return closings.select(
+        "sector", "duration_days", "at_risk", "closed", survival.alias("survival")
+    )
 
 
 def _with_sector(rows: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from hiretrace.functions.companies import network_slug, network_url, site_tested
 from hiretrace.functions.dates import as_utc, micros, time_bucket, utc_date, week_start
-from hiretrace.functions.links import link_addresses, postings_on_page
+from hiretrace.functions.links import job_keys, link_addresses
 from hiretrace.functions.urls import host_of, is_web_address, url_key
 from hiretrace.operators.discovery import probe_addresses
 from hiretrace.operators.graphs import shortest_paths
 from hiretrace.operators.joins import lookup, lookup_page
 from hiretrace.operators.link_rank import page_rank
-from hiretrace.operators.pages import current_pages, is_answered
+from hiretrace.operators.pages import current_pages, is_answered, latest_per
 from hiretrace.operators.sequences import BLOCK_SPAN, fetch_order
 from hiretrace.plans.inputs import open_search, page_fetches
 from hiretrace.rules import DEFAULT_RUN_TIME, POLITE_PAUSE
@@ -166,7 +166,7 @@ def recrawl_schedule(
     run_time: datetime = DEFAULT_RUN_TIME,
     max_age_days: int = 14,
 ) -> DataFrame:
-    """Plan new requests for the report's ageing pages: oldest first, politely spaced on each host."""
+    """Plan new requests for the report's ageing pages: oldest first, politely spaced per host."""
     search, start = open_search(spark, data_dir), as_utc(run_time)
     addresses = F.array("site", "careers_url", "listing_url", network_url(network_slug("site")))
     used = search.routes.select(F.explode(F.transform(addresses, url_key)).alias("url_key"))
@@ -180,20 +180,36 @@ def recrawl_schedule(
     return write_table(queued.withColumn("planned_at", planned_at), output_path(spark, output))
 
 
-def host_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score hosts by the links that other sites give them, to decide which to crawl first."""
-
-    def shrink(pages: DataFrame) -> DataFrame:
-        # Only an href with two slashes, perhaps parted by a line break, can name another host.
-        outward = F.filter("links", lambda link: link["href"].rlike(r"/[\t\r\n]*/"))
-        hosts = F.array_distinct(F.transform(link_addresses("url_key"), host_of))
-        return pages.withColumn("links", outward).withColumn("hosts", hosts).drop("links")
+def placeholder_home_pages(spark: SparkSession, data_dir: str, *, min_sites: int = 3) -> DataFrame:
+    """List companies whose home page is the same as that of several other sites.
 
-    pages = current_pages(page_fetches(spark, data_dir), "links", shrink=shrink)
-    edges = pages.select(host_of("url_key").alias("source"), F.explode_outer("hosts").alias("target"))
-    return page_rank(materialize(edges.where("source != target").distinct(), "edges")).toDF(
-        "link_host", "in_hosts", "out_hosts", "score"
+    Such a page is a parking notice or a bot check served with a good status. The reports show these
+    companies as having no careers page, when in fact their site was never seen. Sites are told
+    apart by where their redirects end, so one company's several addresses do not count.
+    """
+    served_by = F.regexp_replace(host_of(F.coalesce("final_url", "url")), r"^www\.", "")
+    fetches = page_fetches(
+        spark, data_dir, served_by.alias("site"), F.sha2("html", 256).alias("body")
+    )
+    pages = latest_per(fetches.drop("html"), "url_key")
+    roster = ROSTER.read(spark, data_dir).select("row_id", "website")
+    homes = materialize(lookup_page(roster, site_tested(), pages, "inner"), "homes")
+    bodies = homes.groupBy("body").agg(
+        F.count_distinct("site").alias("sites"), F.min("fetch_id").alias("example_fetch_id")
     )
+    flagged = lookup(homes, bodies.where(F.col("sites") >= min_sites), "body", "inner")
+    return flagged.select("row_id", "fetch_id", "sites", "example_fetch_id")
+
+
+def host_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score hosts by the links that other sites give them, to decide which to crawl first."""
+    # Only an href with two slashes, perhaps parted by a line break, can name another host.
+    outward = F.filter("links.href", lambda href: href.rlike(r"/[\t\r\n]*/"))
+    hosts = F.array_distinct(F.transform(link_addresses("url_key", outward), host_of))
+    pages = current_pages(page_fetches(spark, data_dir), "links", extract={"hosts": hosts})
+    links = pages.select(host_of("url_key"), F.explode_outer("hosts")).toDF("source", "target")
+    edges = materialize(links.where("source != target").distinct(), "edges")
+    return page_rank(edges).toDF("link_host", "in_hosts", "out_hosts", "score")
 
 
 def careers_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,14 +218,13 @@ def careers_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     This finds listings that the search's fixed hops miss. A path may end on another host but does
     not go on from there.
     """
-
-    def shrink(pages: DataFrame) -> DataFrame:
-        job_keys = F.array_distinct(F.transform(postings_on_page("url_key")["job_url"], url_key))
-        targets = F.array_distinct(F.transform(link_addresses("url_key"), url_key))
-        facts = {"zone": host_of("url_key"), "is_listing": F.size(job_keys) > 1, "targets": targets}
-        return pages.withColumns(facts).drop("links")
-
-    pages = materialize(current_pages(page_fetches(spark, data_dir), "links", shrink=shrink), "pages")
+    extract = {
+        "zone": host_of("url_key"),
+        "is_listing": F.size(job_keys()) > 1,
+        "targets": F.array_distinct(F.transform(link_addresses("url_key"), url_key)),
+    }
+    pages = current_pages(page_fetches(spark, data_dir), "links", extract=extract)
+    pages = materialize(pages, "pages")
     links = pages.selectExpr("zone", "fetch_id AS source", "explode(targets) AS url_key")
     edges = lookup(links, pages.selectExpr("url_key", "fetch_id AS target"), "url_key", "inner")
     roster = ROSTER.read(spark, data_dir).select("row_id", "website")

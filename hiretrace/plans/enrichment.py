@@ -35,7 +35,7 @@ def canonical_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the many spellings of a job title, across levels, teams and languages.
 
     One row for each distinct ``title`` on the listings and in the archive, with its
-    ``canonical_title``, its ``level`` if it names one, and the ``companies`` that use this spelling.
+    ``canonical_title``, its ``level`` if it names one, and the ``companies`` that use it.
     ``is_standard`` is false where no commonly used title was found in it, so that it stands alone.
     """
     search = open_search(spark, data_dir)
@@ -45,7 +45,8 @@ def canonical_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     usage = materialize(usage.toDF("company", "title").distinct(), "titles")
 
     spellings = usage.groupBy("title").agg(F.count("*").alias("companies"))
-    matched = spellings.join(match_standard_titles(usage, learn_standard_titles(usage)), "title", "left")
+    standard = match_standard_titles(usage, learn_standard_titles(usage))
+    matched = spellings.join(standard, "title", "left")
     own_title = F.coalesce("standard_title", empty_to_null(F.initcap(title_head("title"))), "title")
     return matched.select(
         "title",
@@ -61,8 +62,8 @@ def listing_layout_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row for each roster row and such posting: ``slot`` in page order, ``title``, ``location``,
     ``job_url`` if there is one, and ``title_from``. That is 'layout' for a title on the listing,
-    'job_page' for the heading of the linked page, 'address' for the words of the link's address, and
-    null if none of them gives a title.
+    'job_page' for the heading of the linked page, 'address' for the words of the link's address,
+    and null if none of them gives a title.
     """
     search = open_search(spark, data_dir)
     blocks = _listing_blocks(spark, data_dir, search)
@@ -73,11 +74,12 @@ def listing_layout_postings(spark: SparkSession, data_dir: str) -> DataFrame:
         "job_page": empty_to_null(F.regexp_replace("heading", r"\s*#\d+\z", "")),
         "address": title_in_address("job_url"),
     }
+    sources = (F.when(title.isNotNull(), source) for source, title in titles.items())
     linked = lookup_page(generic, "job_url", job_pages).select(
         *generic.columns,
         F.coalesce(*titles.values()).alias("title"),
         labelled_location("page_lines").alias("location"),
-        F.coalesce(*(F.when(t.isNotNull(), source) for source, t in titles.items())).alias("title_from"),
+        F.coalesce(*sources).alias("title_from"),
     )
 
     # A title followed by a generic link is found in both ways; the earlier, the title, counts.
@@ -92,20 +94,21 @@ def listing_layout_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def free_text_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recognise the city, country and work mode of postings, beyond the short list of location words.
+    """Recognise the city, country and work mode of postings, beyond the fixed location words.
 
-    One row for each posting about which any of the three is known. ``job_key`` is the key of its
-    address. Each value comes from the best source that has it: the location 'field' of the posting's
-    page, the text of a 'link' to it, or the whole 'page'. ``found_in`` names the best source used.
+    One row for each posting about which any of the three is known; ``job_key`` is the key of its
+    address. Each value comes from the best source that has it: the location 'field' of the
+    posting's page, the text of a 'link' to it, or the whole 'page'. ``found_in`` names the best
+    source used.
     """
-
-    def shrink(pages: DataFrame) -> DataFrame:
-        field = labelled_location("page_lines")
-        is_posting = field.isNotNull() | (date_phrase("page_lines") != "")
-        kept = {"page_lines": F.when(is_posting, F.col("page_lines")), "field": field}
-        return pages.withColumns(kept | {"links": postings_on_page("url_key")})
-
-    pages = current_pages(page_fetches(spark, data_dir), "links", "page_lines", shrink=shrink)
+    field = labelled_location("page_lines")
+    is_posting = field.isNotNull() | (date_phrase("page_lines") != "")
+    extract = {
+        "field": field,
+        "page_lines": F.when(is_posting, F.col("page_lines")),
+        "links": postings_on_page("url_key"),
+    }
+    pages = current_pages(page_fetches(spark, data_dir), "links", "page_lines", extract=extract)
     pages = materialize(pages, "pages")
     fields = pages.select(host_of("url_key").alias("host"), "field").dropna()
     places = materialize(learn_places(fields, known_places(spark)), "places")

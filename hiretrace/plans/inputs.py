@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiretrace.functions.links import LinkTest, postings_on_page
+from hiretrace.functions.links import postings_on_page
 from hiretrace.functions.urls import url_key
 from hiretrace.operators.pages import current_pages, latest_per, usable_fetches
-from hiretrace.operators.postings import in_slots, is_network_page, network_page_postings
-from hiretrace.operators.search import Search, index_pages
+from hiretrace.operators.postings import is_network_page, network_page_postings
+from hiretrace.operators.search import NO_EXTRAS, IndexExtras, Search, index_pages
 from hiretrace.rules import NETWORK_LINKS, RANKED_HIRING, Profile
 from hiretrace.sources.scratch import materialize, scratch_path
 from hiretrace.sources.sinks import finish_replacing, write_table
@@ -29,13 +27,12 @@ def open_search(
     profile: Profile = RANKED_HIRING,
     *,
     roster: DataFrame | None = None,
-    also_links: Sequence[LinkTest] = (),
-    also_columns: Mapping[str, Column] | None = None,
+    extras: IndexExtras = NO_EXTRAS,
 ) -> Search:
     """Index the crawl and find the route of every site on ``roster``, by default the folder's."""
     roster = ROSTER.read(spark, data_dir) if roster is None else roster
     markers = list(read_board_markers(spark, data_dir))
-    pages = index_pages(page_fetches(spark, data_dir), markers, profile, also_links, also_columns)
+    pages = index_pages(page_fetches(spark, data_dir), markers, profile, extras)
     return Search.run(roster, materialize(pages, "pages"), markers, profile)
 
 
@@ -66,9 +63,7 @@ def latest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_link_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ``link_text`` of a job link on a current page, and the number of ``links`` with it."""
-
-    def shrink(pages: DataFrame) -> DataFrame:
-        return pages.withColumn("links", postings_on_page("url_key"))
-
-    pages = current_pages(page_fetches(spark, data_dir), "links", shrink=shrink)
-    return in_slots(pages, "links").groupBy("link_text").agg(F.count("*").alias("links"))
+    extract = {"texts": postings_on_page("url_key")["link_text"]}
+    pages = current_pages(page_fetches(spark, data_dir), "links", extract=extract)
+    texts = pages.select(F.explode_outer("texts").alias("link_text")).dropna()
+    return texts.groupBy("link_text").agg(F.count("*").alias("links"))

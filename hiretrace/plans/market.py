@@ -32,7 +32,9 @@ def hiring_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_titles_by_sector(spark: SparkSession, data_dir: str, *, titles: int = 10) -> DataFrame:
     """Rank the job titles that most companies in each sector are hiring for."""
     counts = _reach(_labelled_postings(spark, data_dir, _title_key()), "title_key")
-    order = Window.partitionBy("sector").orderBy(F.desc("companies"), F.desc("postings"), "title_key")
+    order = Window.partitionBy("sector").orderBy(
+        F.desc("companies"), F.desc("postings"), "title_key"
+    )
     return (
         counts.where("title_key != ''")
         .withColumn("place_no", F.row_number().over(order))
@@ -80,7 +82,7 @@ def site_network_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         titles(network_postings, "url_key", "network_jobs"),
         "inner",
     )
-    seen_on = "CASE WHEN site_jobs = 0 THEN 'network' WHEN network_jobs = 0 THEN 'site' ELSE 'both' END"
+    seen_on = "if(site_jobs = 0, 'network', if(network_jobs = 0, 'site', 'both'))"
     return (
         on_site.unionByName(on_network, allowMissingColumns=True)
         .groupBy("row_id", "title_key")
@@ -104,5 +106,6 @@ def _labelled_postings(spark: SparkSession, data_dir: str, label: Column) -> Dat
 def _reach(postings: DataFrame, label: str) -> DataFrame:
     """Distinct addresses and distinct sites, so that a company listed twice counts once."""
     return postings.groupBy("sector", label).agg(
-        F.count_distinct("job_url").alias("postings"), F.count_distinct("site_key").alias("companies")
+        F.count_distinct("job_url").alias("postings"),
+        F.count_distinct("site_key").alias("companies"),
     )

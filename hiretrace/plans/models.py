@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiretrace.functions.dates import as_utc
@@ -48,9 +48,9 @@ def job_link_classifier(
 
     classifier = _classifier(spark, examples, model_path, train)
     pages = current_pages(page_fetches(spark, data_dir), "links")
-    links = pages.select("fetch_id", F.inline("links"))
-    scored = classifier.score(links.withColumn("tokens", link_tokens("href", "text_spaced")), "true")
-    return scored.selectExpr(
+    tokens = link_tokens("href", "text_spaced")
+    links = pages.select("fetch_id", F.inline("links")).withColumn("tokens", tokens)
+    return classifier.score(links, "true").selectExpr(
         "fetch_id", "link_pos", "href", "chance AS job_score", "chance >= 0.5 AS predicted_job"
     )
 
@@ -67,15 +67,11 @@ def page_kind_classifier(
     every current page.
     """
 
-    def shrink(pages: DataFrame) -> DataFrame:
-        return pages.withColumn("tokens", page_tokens()).drop(*parts)
-
     def examples() -> DataFrame:
         labels = _training_labels(spark, data_dir, PAGE_LABELS, "page_kind", test_from)
         return lookup(labels, versions, "fetch_id", "inner")
 
     # Labels also name fetches that failed or were replaced, so one pass describes all of them.
-    parts = ("links", "heading", "page_text")
     fetches = FETCH_LOG.read(spark, data_dir).select(
         url_key("url").alias("url_key"),
         "fetch_id",
@@ -83,7 +79,9 @@ def page_kind_classifier(
         is_usable().alias("is_usable"),
         F.coalesce("html", F.lit("")).alias("html"),
     )
-    versions = materialize(all_page_versions(fetches, *parts, shrink=shrink), "versions")
+    extract = {"tokens": page_tokens()}
+    versions = all_page_versions(fetches, "links", "heading", "page_text", extract=extract)
+    versions = materialize(versions, "versions")
     pages = latest_per(versions.where("is_usable"), "url_key")
     labelled = _classifier(spark, examples, model_path, train).predict(pages)
     return labelled.selectExpr("fetch_id", "url_key", "label AS predicted_kind", "confidence")
@@ -101,7 +99,9 @@ def role_family_classifier(
 
     def examples() -> DataFrame:
         labels = _training_labels(spark, data_dir, LINK_LABELS, "role_family", test_from)
-        return labels.where(F.isnotnull("link_text")).withColumn("tokens", title_tokens("link_text"))
+        return labels.where(F.isnotnull("link_text")).withColumn(
+            "tokens", title_tokens("link_text")
+        )
 
     texts = job_link_texts(spark, data_dir).withColumn("tokens", title_tokens("link_text"))
     labelled = _classifier(spark, examples, model_path, train).predict(texts)
@@ -120,14 +120,18 @@ def hiring_forecast(
     known = archive.where(F.col("run_at") < archive.agg(F.max("run_at")).scalar())
     in_order, jobs = by_company_and_run(), F.size("jobs")
     hiring = F.least(jobs, F.lit(1))
-    recent = {runs: F.collect_list(hiring).over(in_order.rowsBetween(1 - runs, 0)) for runs in (1, 3)}
-    share = F.avg(hiring).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    facts = {"jobs": jobs, "outcome": outcome(), "fifths hiring": F.round(5 * share)}
-    facts |= {f"last {runs}": states for runs, states in recent.items()}
+    facts = {
+        "jobs": jobs,
+        "hiring": hiring,
+        "outcome": outcome(),
+        "last three": F.collect_list(hiring).over(in_order.rowsBetween(-2, 0)),
+        "fifths of runs hiring": F.round(5 * F.avg(hiring).over(in_order)),
+    }
+    tokens = (F.concat(F.lit(f"{name} "), fact.cast("string")) for name, fact in facts.items())
     history = distinct_reports(known).select(
         "row_id",
         F.row_number().over(in_order).alias("runs_known"),
-        F.array(*(F.concat(F.lit(n), fact.cast("string")) for n, fact in facts.items())).alias("tokens"),
+        F.array(*tokens).alias("tokens"),
         F.lead(jobs > 0).over(in_order).cast("string").alias("label"),
     )
     history = materialize(history, "history")
@@ -143,7 +147,7 @@ def hiring_peers(
     jobs = sightings(distinct_reports(RUN_ARCHIVE.read(spark, data_dir)))
     words = jobs.select("row_id", F.explode(matches_of("title_key", r"\p{L}{2,}")).alias("word"))
     # A company's words come from at most one short list of jobs for each run.
-    sets = words.groupBy(F.col("row_id").alias("id")).agg(F.collect_set(F.xxhash64("word")).alias("items"))
+    sets = words.groupBy("row_id").agg(F.collect_set(F.xxhash64("word"))).toDF("id", "items")
     sets = materialize(sets.where(F.size("items") >= MIN_TITLE_WORDS), "words")
     return nearest_sets(sets, peers, min_similarity).toDF("row_id", "peer_row_id", "similarity")
 

@@ -32,7 +32,9 @@ def page_snapshot(spark: SparkSession, data_dir: str, *, output: str | None = No
     A later failure does not remove a page. This is the page that every search means by an address.
     """
     pages = latest_per(page_fetches(spark, data_dir, "url", "http_status"), "url_key")
-    stored = write_table(pages.withColumn("html_chars", F.length("html")), output_path(spark, output))
+    stored = write_table(
+        pages.withColumn("html_chars", F.length("html")), output_path(spark, output)
+    )
     return stored.select("url_key", "fetch_id", "url", "fetched_at", "http_status", "html_chars")
 
 
@@ -50,11 +52,8 @@ def page_links(spark: SparkSession, data_dir: str, *, output: str | None = None)
 
 def link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make every link absolute and name the page that it leads to: the crawl's link graph."""
-
-    def shrink(pages: DataFrame) -> DataFrame:
-        return pages.withColumn("hrefs", F.col("links.href")).drop("links")
-
-    pages = current_pages(page_fetches(spark, data_dir), "links", shrink=shrink)
+    extract = {"hrefs": F.col("links.href")}
+    pages = current_pages(page_fetches(spark, data_dir), "links", extract=extract)
     pages = materialize(pages, "pages")
     links = pages.select("fetch_id", "url_key", F.posexplode("hrefs").alias("at", "href")).select(
         "fetch_id",
@@ -69,17 +68,13 @@ def link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull up to three text cards from each page, for pages that show jobs without linking them."""
-
-    def shrink(pages: DataFrame) -> DataFrame:
-        return pages.withColumn("cards", cards()).drop("boxes")
-
-    pages = current_pages(page_fetches(spark, data_dir), "boxes", shrink=shrink)
+    pages = current_pages(page_fetches(spark, data_dir), "boxes", extract={"cards": cards()})
     return in_slots(pages, "cards", "fetch_id")
 
 
 def plain_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the page extraction over a third party's dump, which has no statuses or fetch times."""
-    dump = spread(PAGE_DUMP.read(spark, data_dir).where(F.isnotnull("html")), "page_id")
+    dump = spread(PAGE_DUMP.read(spark, data_dir).where(F.isnotnull("html")))
     url = F.col("url")
     location = first_location("page_text", DATED_REFRESH.location_words)
     return read_markup(dump, "heading", "page_text", "links").select(
@@ -110,12 +105,8 @@ def page_version_history(
 
 def listing_posting_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track when each posting appeared on a page and vanished from it, over all its fetches."""
-    job_urls = F.array_distinct(postings_on_page("url_key")["job_url"])
-
-    def shrink(pages: DataFrame) -> DataFrame:
-        return pages.withColumn("job_urls", job_urls).drop("links")
-
-    fetches = all_page_versions(page_fetches(spark, data_dir), "links", shrink=shrink)
+    extract = {"job_urls": F.array_distinct(postings_on_page("url_key")["job_url"])}
+    fetches = all_page_versions(page_fetches(spark, data_dir), "links", extract=extract)
     return posting_spells(fetches).withColumnRenamed("url_key", "page_key")
 
 

@@ -8,14 +8,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiretrace.functions.companies import network_slug, network_url, site_tested
-from hiretrace.functions.dates import as_utc, utc_date
+from hiretrace.functions.dates import as_utc
 from hiretrace.functions.links import first_href, postings_on_page
-from hiretrace.functions.postings import calendar_date, date_phrase, days_ago, title_and_location
+from hiretrace.functions.postings import (
+    date_phrase,
+    days_ago,
+    labelled_location,
+    posted_on,
+    posting_records,
+    title_and_location,
+)
+from hiretrace.functions.text import empty_to_null
 from hiretrace.functions.urls import resolve, url_key
 from hiretrace.operators.graphs import chain_members
 from hiretrace.operators.joins import lookup, lookup_page
 from hiretrace.operators.pages import current_pages
 from hiretrace.operators.postings import in_slots
+from hiretrace.operators.search import IndexExtras
 from hiretrace.operators.sequences import BlockedWindow
 from hiretrace.plans.inputs import network_pages, open_search, page_fetches
 from hiretrace.rules import BROAD_ROUTE, DATED_REFRESH, DEFAULT_RUN_TIME, STRICT_LINKS, Profile
@@ -28,7 +37,7 @@ _PAGES_PER_BLOCK = 1000
 
 
 def careers_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each company's careers and listing page by link text, two usual paths and board links."""
+    """Find each company's careers and listing page by link text, two paths and board links."""
     companies = open_search(spark, data_dir).companies("row_id")
     return companies.select("row_id", "careers_url", "found_by", "listing_url")
 
@@ -70,7 +79,7 @@ def network_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paginated_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each listing's next-page links to the end, and list the postings of all its pages."""
-    search = open_search(spark, data_dir, also_links=[_is_next_page_link])
+    search = open_search(spark, data_dir, extras=IndexExtras(links=[_is_next_page_link]))
     page_keys = search.pages.select("url_key")
     first_pages = search.routes.select(url_key("listing_url").alias("start")).dropna().distinct()
     next_page = url_key(resolve("url_key", first_href(_is_next_page_link)))
@@ -82,10 +91,10 @@ def paginated_postings(spark: SparkSession, data_dir: str) -> DataFrame:
         "start", (F.col("steps") + 1).alias("page_no"), F.inline(postings_on_page("url_key"))
     )
     first = F.min(F.struct("page_no", "link_pos", "link_text")).alias("first")
-    postings = sightings.groupBy("start", "job_url").agg(first).select("start", "job_url", "first.*")
+    postings = sightings.groupBy("start", "job_url").agg(first).select("*", "first.*").drop("first")
     block = F.floor(F.col("page_no") / _PAGES_PER_BLOCK)
-    numbered = BlockedWindow(("start",), ("page_no", "link_pos"), block).row_number(postings, "slot")
-    by_listing = numbered.select(
+    in_listing = BlockedWindow(("start",), ("page_no", "link_pos"), block)
+    by_listing = in_listing.row_number(postings, "slot").select(
         F.col("start").alias("url_key"),
         F.col("slot").cast("int"),
         "page_no",
@@ -103,57 +112,60 @@ def posting_dates(
 
     Wording such as '3 days ago' counts back from the day on which the page was fetched.
     """
-
-    def shrink(pages: DataFrame) -> DataFrame:
-        return pages.withColumn("phrase", date_phrase("page_text")).drop("page_text")
-
-    pages = current_pages(page_fetches(spark, data_dir), "page_text", shrink=shrink)
+    extract = {"phrase": date_phrase("page_text")}
+    pages = current_pages(page_fetches(spark, data_dir), "page_text", extract=extract)
     phrase = F.col("phrase")
-    counted_back = F.date_sub(utc_date("fetched_at"), days_ago(phrase))
-    dated = pages.where(phrase != "").withColumns(
-        {
-            "posted_on": F.coalesce(counted_back, calendar_date(phrase)),
-            "is_relative": counted_back.isNotNull(),
-        }
+    dated = pages.where(phrase != "").withColumn("posted_on", posted_on(phrase, "fetched_at"))
+    return dated.select(
+        "fetch_id",
+        "url_key",
+        "posted_on",
+        F.datediff(F.lit(as_utc(run_time).date()), "posted_on").alias("age_days"),
+        days_ago(phrase).isNotNull().alias("is_relative"),
     )
-    age = F.datediff(F.lit(as_utc(run_time).date()), "posted_on")
-    return dated.select("fetch_id", "url_key", "posted_on", age.alias("age_days"), "is_relative")
 
 
 def structured_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read title, employer, place and date from the JSON-LD posting records that pages embed."""
-    # A page without the word still replaces its earlier versions, but need not be read.
-    worth_reading = F.when(F.col("html").contains("json"), F.col("html")).otherwise("")
-    fetches = page_fetches(spark, data_dir).withColumn("html", worth_reading)
-    records = F.filter(
-        F.transform("json_records", F.try_parse_json),
-        lambda record: _json_string(record, "$['@type']") == "JobPosting",
-    )
-    record = F.col("record")
-    employer = _json_string(record, "$.hiringOrganization", "$.hiringOrganization.name")
-    locality = _json_string(
-        record, "$.jobLocation.address.addressLocality", "$.jobLocation[0].address.addressLocality"
+    extract = {"records": posting_records("json_records")}
+    pages = current_pages(page_fetches(spark, data_dir), "json_records", extract=extract)
+    return in_slots(pages, "records", "fetch_id").withColumnRenamed("slot", "record_no")
+
+
+def posting_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give one row for each listed posting, with the best that its own page says about it.
+
+    A job link counts if its page has a posting record, a location field or a posting date, which
+    leaves out menu links that only look like jobs. Each value comes from the record, else from the
+    page's text; the title falls back on the link. ``row_id`` is the first company that lists it.
+    """
+    facts = {
+        "record": F.get(posting_records("json_records"), 0),
+        "heading": empty_to_null("heading"),
+        "field": labelled_location("page_lines"),
+        "phrase": date_phrase("page_lines"),
+    }
+    extras = IndexExtras(parts=("json_records", "heading", "page_lines"), columns=facts)
+    search = open_search(spark, data_dir, extras=extras)
+    listers = search.companies("row_id").groupBy("listing_url").agg(F.min("row_id").alias("row_id"))
+    first_links = (
+        search.postings()
+        .join(listers, "listing_url")
+        .groupBy(url_key("job_url").alias("url_key"))
+        .agg(F.min(F.struct("row_id", "slot", "link_text")).alias("link"))
     )
-    posted = F.regexp_extract(_json_string(record, "$.datePosted"), r"^\d{4}-\d\d-\d\d", 0)
-    return (
-        current_pages(fetches, "json_records")
-        .select("fetch_id", F.posexplode(records).alias("at", "record"))
-        .select(
-            "fetch_id",
-            (F.col("at") + 1).alias("record_no"),
-            _json_string(record, "$.title").alias("title"),
-            employer.alias("employer"),
-            locality.alias("locality"),
-            calendar_date(posted).alias("posted_on"),
-        )
+    job_pages = search.pages.where("record IS NOT NULL OR field IS NOT NULL OR phrase != ''")
+    link_title, _ = title_and_location("link.link_text")
+    return first_links.join(job_pages, "url_key").select(
+        F.col("url_key").alias("job_key"),
+        "link.row_id",
+        F.coalesce("record.title", "heading", link_title).alias("title"),
+        "record.employer",
+        F.coalesce("record.locality", "field").alias("location"),
+        F.coalesce("record.posted_on", posted_on(F.col("phrase"), "fetched_at")).alias("posted_on"),
+        "fetched_at",
     )
 
 
 def _is_next_page_link(link: Column) -> Column:
     return F.lower(link["text_spaced"]).isin(*NEXT_PAGE_TEXTS)
-
-
-def _json_string(record: Column, *paths: str) -> Column:
-    """The value at the first of the paths that holds a string."""
-    values = (F.try_variant_get(record, path, "variant") for path in paths)
-    return F.coalesce(*(F.when(F.schema_of_variant(v) == "STRING", v.cast("string")) for v in values))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hiretrace.functions.text import is_blank
 from hiretrace.operators.report import (
     RUN_COLUMNS,
+    among_first,
     build_report,
     fixed_layout,
     in_rank_order,
@@ -58,8 +59,7 @@ def trial_roster_refresh(
 ) -> DataFrame:
     """Try the dated refresh on the first ``limit`` companies, and carry all others through."""
     path, roster = open_stored_roster(spark, data_dir, roster_path)
-    last_id = roster.select("row_id").orderBy("row_id").limit(limit).agg(F.max("row_id")).first()[0]
-    in_trial = F.lit(False) if last_id is None else F.col("row_id") <= last_id
+    in_trial = among_first(roster, limit)
     search = open_search(spark, data_dir, DATED_REFRESH, roster=roster.where(in_trial))
     stored = _save_part(search, roster.where(~in_trial), path)
     return fixed_layout(stored, DATED_REFRESH).withColumn("processed", in_trial)

@@ -23,6 +23,7 @@ from hiretrace.operators.search import Search, index_pages
 from hiretrace.operators.sequences import BlockedWindow
 from hiretrace.plans.inputs import open_search, page_fetches
 from hiretrace.rules import DEFAULT_RUN_TIME, RANKED_HIRING, Profile
+from hiretrace.session import side_by_side
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.sinks import output_path, write_partitions, write_table, write_tables
 from hiretrace.sources.spreadsheet import REPORT_HEADERS, read_report_sheet, write_report_sheet
@@ -190,14 +191,14 @@ def hiring_rank_backfill(
     roster, pins = ROSTER.read(spark, data_dir), PINNED_NAMES.read(spark, data_dir)
     markers = list(read_board_markers(spark, data_dir))
     versions = _pages_by_cut_off(page_fetches(spark, data_dir), markers, days)
+    verdict = ("job_status", "jobs", "report_rank")
 
     def status_on(day: date) -> DataFrame:
         pages = versions.where((F.col("valid_from") <= day) & (F.col("valid_until") > day))
         status = hiring_status(Search.run(roster, pages, markers, RANKED_HIRING), pins)
         return status.select("row_id", F.lit(day).alias("as_of"), *verdict)
 
-    verdict = ("job_status", "jobs", "report_rank")
-    statuses = reduce(DataFrame.unionByName, map(status_on, days))
+    statuses = reduce(DataFrame.unionByName, side_by_side(spark, status_on, days))
     stored = write_partitions(statuses, output_path(spark, output), "as_of", map(str, days))
     rank_before = F.lag("report_rank").over(Window.partitionBy("row_id").orderBy("as_of"))
     rank_change = F.col("report_rank") - rank_before
@@ -207,7 +208,9 @@ def hiring_rank_backfill(
 def _pages_by_cut_off(fetches: DataFrame, markers: list[str], days: list[date]) -> DataFrame:
     """The page index with a row for each version that is the current one at some cut-off."""
     starts = {day: datetime.combine(day, time.min, UTC) for day in days}
-    next_cut_off = F.coalesce(*(F.when(F.col("fetched_at") < at, day) for day, at in starts.items()))
+    next_cut_off = F.coalesce(
+        *(F.when(F.col("fetched_at") < at, day) for day, at in starts.items())
+    )
     in_time = fetches.where(F.col("fetched_at") < starts[days[-1]])
     dated = in_time.withColumn("valid_from", next_cut_off)
     versions = index_pages(dated, markers, RANKED_HIRING, keys=("url_key", "valid_from"))

@@ -14,7 +14,7 @@ from hiretrace.functions.companies import (
     site_tested,
 )
 from hiretrace.functions.links import count_of
-from hiretrace.functions.urls import host_of, is_front_page, url_key
+from hiretrace.functions.urls import host_of, is_front_page, is_web_address, url_key
 from hiretrace.operators.graphs import chain_ends, component_roots
 from hiretrace.operators.joins import lookup, lookup_page
 from hiretrace.operators.pages import latest_per
@@ -63,6 +63,21 @@ def roster_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies.selectExpr("row_id", f"inline(array_compact(array({raised})))")
 
 
+def website_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest a working address for each company whose website, as typed, has no page.
+
+    The suggestion is the latest usable address of the same site under another scheme, case or
+    'www.'. Putting it on the roster lets the reports find the company without a new crawl.
+    """
+    pages = materialize(latest_per(page_fetches(spark, data_dir).drop("html"), "url_key"), "pages")
+    on_web = pages.where(is_web_address(F.col("url_key")))
+    by_site = latest_per(on_web.withColumn("site_key", site_key("url_key")), "site_key")
+    roster = ROSTER.read(spark, data_dir).select("row_id", "website", site_key().alias("site_key"))
+    unreached = lookup_page(roster, site_tested(), pages, "anti")
+    repairs = lookup(unreached, by_site, "site_key", "inner")
+    return repairs.selectExpr("row_id", "website", "url_key AS suggested_website", "fetched_at")
+
+
 def company_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the roster rows that are one company, through any chain of shared names or sites.
 
@@ -84,16 +99,15 @@ def company_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all roster names that differ by one typing slip, as repeats that exact matching misses."""
+    """Find all roster names one typing slip apart, as repeats that exact matching misses."""
     names = (
         ROSTER.read(spark, data_dir)
         .groupBy(name_key().alias("name"))
-        .agg(F.min("row_id").alias("row_id"))
+        .agg(F.min("row_id").alias("id"))
         .where(F.length("name") >= MIN_SIMILAR_NAME_LENGTH)
     )
-    return one_edit_pairs(names).selectExpr(
-        "a.name AS name_a", "b.name AS name_b", "a.row_id AS row_id_a", "b.row_id AS row_id_b"
-    )
+    pairs = one_edit_pairs(materialize(names, "names"))
+    return pairs.toDF("name_a", "name_b", "row_id_a", "row_id_b")
 
 
 def network_slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

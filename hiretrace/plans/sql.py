@@ -155,6 +155,27 @@ ROSTER_VALIDATION = f"""
     SELECT row_id, 'repeated_site', min(row_id) OVER (PARTITION BY site_key) AS first_row_id
     FROM sites WHERE site_key IS NOT NULL QUALIFY first_row_id < row_id"""
 
+WEBSITE_REPAIRS = rf"""
+    WITH {_PAGES}, {SITES}
+    SELECT row_id, website, url_key AS suggested_website, fetched_at
+    FROM sites JOIN roster USING (row_id) JOIN current_pages ON site_key = rtrim(
+        regexp_extract(lower({stripped("url_key")}), '^https?://(www\.)?([^?]*)', 2), '/'
+    )
+    WHERE {page_key("site_tested")} NOT IN (SELECT url_key FROM current_pages)
+    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY fetched_at DESC, fetch_id) = 1"""
+
+PLACEHOLDER_HOME_PAGES = rf"""
+    WITH {_PAGES}, {SITES}
+    SELECT
+        row_id,
+        fetch_id,
+        count(DISTINCT regexp_replace({host("coalesce(final_url, url)")}, '^www\.', ''))
+            OVER same_body AS sites,
+        min(fetch_id) OVER same_body AS example_fetch_id
+    FROM sites AS companies JOIN current_pages ON url_key = {page_key("site_tested")}
+    WINDOW same_body AS (PARTITION BY html)
+    QUALIFY sites >= 3"""
+
 COMPANY_CLUSTERS = f"""
     WITH RECURSIVE {SITES},
     links AS (
@@ -168,7 +189,8 @@ COMPANY_CLUSTERS = f"""
         UNION
         SELECT row_id, there FROM reached JOIN links ON member = here
     )
-    SELECT row_id, min(member) AS cluster_id, count(*) AS cluster_rows FROM reached GROUP BY row_id"""
+    SELECT row_id, min(member) AS cluster_id, count(*) AS cluster_rows
+    FROM reached GROUP BY row_id"""
 
 # DuckDB's levenshtein counts bytes, so the edit is spelt out in characters.
 SIMILAR_COMPANY_NAMES = f"""
@@ -282,12 +304,11 @@ RUN_TO_RUN_CHANGES = f"""
     WITH {_SIGHTINGS},
     shown AS (SELECT * FROM sightings JOIN reports USING (row_id, run_at)),
     earlier AS (
-        SELECT row_id, run_after AS run_at, job_url, run_at AS previous_run_at, slot, title, title_key
+        SELECT * EXCLUDE (run_at), run_after AS run_at, run_at AS previous_run_at
         FROM shown WHERE run_after IS NOT NULL
     ),
     later AS (
-        SELECT row_id, run_at, job_url, run_before AS previous_run_at, slot, title, title_key
-        FROM shown WHERE run_before IS NOT NULL
+        SELECT *, run_before AS previous_run_at FROM shown WHERE run_before IS NOT NULL
     )
     SELECT
         row_id,
@@ -354,7 +375,8 @@ HIRING_TREND = f"""
         SELECT
             sector,
             run_at,
-            EXISTS (FROM sightings s WHERE s.row_id = r.row_id AND s.run_at = r.run_at) AS is_hiring,
+            EXISTS (FROM sightings s WHERE s.row_id = r.row_id AND s.run_at = r.run_at)
+                AS is_hiring,
             (SELECT count(*) FROM registry p WHERE p.row_id = r.row_id AND p.first_seen = r.run_at)
                 AS opened
         FROM reports r LEFT JOIN roster USING (row_id)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -24,3 +26,10 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Start or join a session. Master and resources come from ``settings`` or ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Apply ``work`` to a few items at a time, so that the Spark jobs that it runs overlap."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [result.result() for result in results]

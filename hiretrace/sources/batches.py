@@ -22,7 +22,9 @@ FOLD_EVERY = 24
 class AppendTable:
     """Rows that are only ever added. It is a plain Parquet table, partitioned by ``batch``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+    ):
         self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
 
     def batch_ids(self, before: int | None = None) -> list[int]:

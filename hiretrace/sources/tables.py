@@ -54,7 +54,8 @@ class Table:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table with its declared schema."""
         path = self.path(data_dir)
-        return spark.read.schema(self.checked(spark.read.parquet(path).columns).schema).parquet(path)
+        table = self.checked(spark.read.parquet(path).columns)
+        return spark.read.schema(table.schema).parquet(path)
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
         """Read the table's files as they arrive, with its declared schema."""

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from hiretrace.functions.companies import network_slug, network_url, site_tested
 from hiretrace.functions.urls import url_key
-from hiretrace.operators.discovery import distinct_sites, find_careers, find_listing, probe_addresses
+from hiretrace.operators.discovery import (
+    distinct_sites,
+    find_careers,
+    find_listing,
+    probe_addresses,
+)
 from hiretrace.operators.joins import lookup
 from hiretrace.operators.pages import LINKS_TYPE, latest_per, usable_fetches
 from hiretrace.operators.report import hiring_status

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hiretrace.functions.dates import micros, micros_between, time_bucket
-from hiretrace.functions.links import postings_on_page
+from hiretrace.functions.links import job_keys, postings_on_page
 from hiretrace.functions.postings import title_and_location
 from hiretrace.functions.urls import url_key
 from hiretrace.operators.joins import lookup
@@ -64,7 +64,7 @@ class NewPostings(FetchStream):
         return usable_fetches(fetch_log, "html")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        pages = read_markup(spread(batch, "fetch_id"), "links")
+        pages = read_markup(spread(batch), "links", skip_replaced=["fetch_id"])
         links = in_slots(pages, postings_on_page("url_key"), "fetch_id", "fetched_at")
         sightings = links.select("*", F.expr("fetched_at AS first_seen"), *title_and_location())
         earliest = materialize(_earliest(sightings), "sightings")
@@ -92,12 +92,8 @@ class PostingFollowUps(FetchStream):
         return fetch_log.select("fetch_id", "fetched_at", key, "http_status", page)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        def shrink(pages: DataFrame) -> DataFrame:
-            job_keys = F.transform(postings_on_page("url_key")["job_url"], url_key)
-            return pages.withColumn("job_keys", F.array_distinct(job_keys)).drop("links")
-
-        fetches = materialize(all_page_versions(batch, "links", shrink=shrink), "fetches")
-        fresh = self.journal.record(fetches, batch_id)
+        fetches = all_page_versions(batch, "links", extract={"job_keys": job_keys()})
+        fresh = self.journal.record(materialize(fetches, "fetches"), batch_id)
         links = _job_links(fresh)
         if earlier := self.journal.table.batch_ids(before=batch_id):
             recent = self.journal.table.read(earlier).where(on_days_of(fresh, (-1, 0)))
@@ -140,7 +136,9 @@ def _with_follow_ups(links: DataFrame, requests: DataFrame) -> DataFrame:
     asked = asked.union(firsts).withColumn("fetched_at", F.col("request.fetched_at"))
     events = links.select("*", hour).unionByName(asked, allowMissingColumns=True)
 
-    backwards = Window.partitionBy("url_key", "hour").orderBy(F.desc("fetched_at"), F.desc("request"))
+    backwards = Window.partitionBy("url_key", "hour").orderBy(
+        F.desc("fetched_at"), F.desc("request")
+    )
     later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     is_request = F.isnotnull("request")
     follow_up = F.expr("if(nearest.fetch_id = fetch_id, second, nearest)")

@@ -42,7 +42,7 @@ class FetchStream(ABC):
     def start(
         self, files_per_batch: int = FILES_PER_BATCH, poll_interval: str | None = None
     ) -> StreamingQuery:
-        """Start the stream. Without an interval such as '1 minute' it ends when it has caught up."""
+        """Start the stream. Without an interval such as '1 minute' it ends once caught up."""
 
         def absorb(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 
+from tests.brute_force import pages
 from tests.brute_force.search import (
     FOUR_WORDS,
     TITLE_PLACES,
@@ -134,7 +135,8 @@ def location_match_audit(tables):
 
 def dead_posting_links(tables):
     for row, slot, url, _ in _postings(tables):
-        last, page = latest(tables.requests.get(url_key(url), [])), tables.snapshot.get(url_key(url))
+        last = latest(tables.requests.get(url_key(url), []))
+        page = tables.snapshot.get(url_key(url))
         if last and not is_usable(last):
             failure = last.fetched_at, last.http_status, last.error_kind
             yield (row.row_id, slot, url, *failure, page and page.fetched_at)
@@ -150,7 +152,9 @@ def _reach_by_sector(tables, label):
 
 def hiring_by_location(tables):
     def place(text):
-        return split(text)[1].lower().replace("on site", "on-site").replace("bangalore", "bengaluru")
+        return split(text)[1].lower().replace("on site", "on-site").replace(
+            "bangalore", "bengaluru"
+        )
 
     for sector, places in _reach_by_sector(tables, place):
         total = sum(postings for _, _, postings in places)
@@ -215,7 +219,9 @@ def careers_click_depth(tables):
                 if target in tables.snapshot and target not in clicks:
                     clicks[target] = clicks[key] + 1
                     queue.append(target)
-        nearest = min(((clicks[key], key) for key in clicks if is_listing(key)), default=(None, None))
+        nearest = min(
+            ((clicks[key], key) for key in clicks if is_listing(key)), default=(None, None)
+        )
         yield (row.row_id, *nearest, len(clicks))
 
 
@@ -224,8 +230,24 @@ def paginated_postings(tables):
         key, visited, found = url_key(main_way(tables, row).listing_url), [], []
         while key in tables.snapshot and key not in visited:
             visited.append(key)
-            found += [(url, (len(visited), text)) for url, text in job_links(tables.links(key), key)]
+            found += [
+                (url, (len(visited), text)) for url, text in job_links(tables.links(key), key)
+            ]
             turns = [a for a in tables.links(key) if a.spaced.lower() in ("next", "next page")]
             key = url_key(resolve(key, turns[0].href)) if turns else None
         for slot, (url, (page_no, text)) in enumerate(firsts(found), 1):
             yield (row.row_id, slot, page_no, url, *split(text))
+
+
+def posting_catalog(tables):
+    records = {row[0]: row[2:] for row in pages.structured_postings(tables) if row[1] == 1}
+    dates = {row[0]: row[2] for row in pages.posting_dates(tables)}
+    links = firsts((url_key(url), (row.row_id, text)) for row, _, url, text in _postings(tables))
+    for key, (row_id, text) in (link for link in links if link[0] in tables.snapshot):
+        fetch, root = tables.snapshot[key], tables.page(key).root
+        field = leftmost(r"(?m)^Location:\s*([^\n·]+)", "\n".join(root.pieces())).strip() or None
+        heading = next((h1.tight() for h1 in root.find("h1")), "") or split(text)[0]
+        from_page = heading, None, field, dates.get(fetch.fetch_id)
+        values = zip(records.get(fetch.fetch_id, from_page), from_page, strict=True)
+        if field or fetch.fetch_id in records or fetch.fetch_id in dates:
+            yield (key, row_id, *(b if a is None else a for a, b in values), fetch.fetched_at)

@@ -67,7 +67,8 @@ def posting_dates(tables):
             day = _day(found[1], "%Y-%m-%d", "%d %B %Y")
             if back is not None:
                 day = fetch.fetched_at.date() - timedelta(back)
-            yield fetch.fetch_id, key, day, day and (date(2025, 12, 15) - day).days, back is not None
+            age = day and (date(2025, 12, 15) - day).days
+            yield fetch.fetch_id, key, day, age, back is not None
 
 
 def _string_at(value, *path):
@@ -134,10 +135,14 @@ def stream_posting_followups(tables):
 
 
 def job_link_texts(tables):
-    return Counter(text for key, _, page in tables.pages() for _, text in job_links(page.links, key))
+    return Counter(
+        text for key, _, page in tables.pages() for _, text in job_links(page.links, key)
+    )
 
 
 def host_edges(tables):
-    ends = ((key, resolve(key, link.href)) for key, _, page in tables.pages() for link in page.links)
+    ends = (
+        (key, resolve(key, link.href)) for key, _, page in tables.pages() for link in page.links
+    )
     edges = {(host(source), host(target)) for source, target in ends}
     return {(source, target) for source, target in edges if source and target and source != target}

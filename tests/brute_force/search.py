@@ -78,7 +78,9 @@ def find_way(tables, site, looks_at, paths, calls):
     careers, found_by = best([("link", linked), *(("probe", p) for p in probes if tables.page(p))])
     call = first(careers, lambda a: has(calls, a.tight))
     board = first(careers, lambda a: any(marker in a.href.lower() for marker in tables.boards))
-    return Way(site, careers, found_by, *best([("call", call), ("board", board), ("same", careers)]))
+    return Way(
+        site, careers, found_by, *best([("call", call), ("board", board), ("same", careers)])
+    )
 
 
 def main_way(tables, row):

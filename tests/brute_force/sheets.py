@@ -60,7 +60,9 @@ def roster_sheet_upsert(tables):
     for row in tables.roster:
         company, website = winners.get(site_key(row), (None, row.website))
         merged = (row.company if company is None else company), website
-        yield (row.row_id, *merged, "unchanged" if merged == (row.company, row.website) else "updated")
+        yield (
+            row.row_id, *merged, "unchanged" if merged == (row.company, row.website) else "updated"
+        )
     known = {site_key(row) for row in tables.roster}
     next_id = tables.roster[-1].row_id + 1 if tables.roster else 0
     new = (values for key, values in winners.items() if key not in known)

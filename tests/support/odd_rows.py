@@ -87,19 +87,38 @@ def add_site_shapes(folder):
 
 def _companies(folder):
     stale = {"job1_url": "https://WWW.no-location.example/positions/1#top", "job2_url": ""}
-    stale |= {"job3_url": "https://www.second-probe.example/careers", "job3_title": ' a,"b"\r\nc\\ '}
+    stale |= {
+        "job3_url": "https://www.second-probe.example/careers", "job3_title": ' a,"b"\r\nc\\ '
+    }
     folder.company("Quendle", "https://www.no-location.example", scraping_status="\t", **stale)
-    folder.company(f" QUENDLE{NO_BREAK_SPACE}", NO_BREAK_SPACE, scraping_status="old", job1_title="")
+    folder.company(
+        f" QUENDLE{NO_BREAK_SPACE}", NO_BREAK_SPACE, scraping_status="old", job1_title=""
+    )
     folder.company("\tVoltarbix", "N/A", sector="", row_id=-7)
     websites = (
-        *("HTTP://a.example", "httpbin.example", "https://WWW.No-Scheme.example/#home", "me@a.example"),
-        *("http://www.a.example ", "https://networked.other.example//", "https://[half.example", "."),
+        *(
+            "HTTP://a.example",
+            "httpbin.example",
+            "https://WWW.No-Scheme.example/#home",
+            "me@a.example",
+        ),
+        *(
+            "http://www.a.example ",
+            "https://networked.other.example//",
+            "https://[half.example",
+            ".",
+        ),
+    )
+    names = (
+        None, "", "Éclair Works", "Eclair Works", "clair Works", "Rocket 🚀 Co", "Rocket 🛸 Co", "#"
     )
-    names = (None, "", "Éclair Works", "Eclair Works", "clair Works", "Rocket 🚀 Co", "Rocket 🛸 Co", "#")
     for name, website in zip(names, websites, strict=True):
         folder.company(name, website, sector="Odd")
     folder.fetch("httpbin.example", listing(("Jobs", "careers")))
     folder.fetch("https://[half.example", CAREERS_LINK)
+    for name in ("parked", "www.parked", "lapsed", "unsold"):
+        folder.company(name, f"{name}.example")
+        folder.fetch(f"https://{name}.example", "<h1>Buy this name</h1>")
     # Each row shares its name with one neighbour and its site with the other.
     for step in (5, 2, 9, 0, 7, 4, 11, 1, 8, 3, 10, 6):
         folder.company(f"Chain {step // 2}", f"chain{(step + 1) // 2}.example")
@@ -154,8 +173,12 @@ def _dates(folder):
     posting = {"@type": "JobPosting", "title": " T ", "datePosted": "2025-01-02T09:30:00Z"}
     places = [{"address": {"addressLocality": "Pune"}}, {"address": {"addressLocality": "Delhi"}}]
     records = (
-        json.dumps([1, {"@type": "WebSite"}, posting | {"jobLocation": places, "title": 5}, posting]),
-        json.dumps(posting | {"hiringOrganization": "", "jobLocation": [], "datePosted": "2025-1-2"}),
+        json.dumps(
+            [1, {"@type": "WebSite"}, posting | {"jobLocation": places, "title": 5}, posting]
+        ),
+        json.dumps(
+            posting | {"hiringOrganization": "", "jobLocation": [], "datePosted": "2025-1-2"}
+        ),
         json.dumps(posting | {"hiringOrganization": {"name": ["x"]}, "jobLocation": places[1]}),
         json.dumps(posting | {"@type": ["JobPosting"]}),
         json.dumps(posting) + " trailing",
@@ -178,9 +201,13 @@ def _histories(folder):
         spelling = root.upper() if minute % 2 else f" {root}/#top"
         status = {"-": 503, "!": None}.get(state, 200)
         when = at(minutes=minute)
-        folder.fetch(spelling, versions.get(state), status, when, logged_at=at(minutes=minute * 2.5))
+        folder.fetch(
+            spelling, versions.get(state), status, when, logged_at=at(minutes=minute * 2.5)
+        )
     for minute, status in ((60, 200), (60.01, 429), (1441, 404), (1441, 200), (2879, 410)):
-        folder.fetch(f"{root}/jobs/1", None if status > 404 else JOB_PAGE, status, at(minutes=minute))
+        folder.fetch(
+            f"{root}/jobs/1", None if status > 404 else JOB_PAGE, status, at(minutes=minute)
+        )
     folder.fetch(f"{root}/jobs/2", None, 200, at(minutes=1), hostname=None, elapsed_ms=None)
     folder.fetch("mailto:jobs@flaky.example", None, None, error_kind="invalid_url")
 
@@ -189,7 +216,9 @@ def _graphs(folder):
     moves = {f"m{n}": f"m{n + 1}" for n in range(6)} | {"tail": "x", "x": "y", "y": "x", "s": "S"}
     for old, new in moves.items():
         folder.company(f"Moved {old}", f"{old}.example")
-        folder.fetch(f"http://{old}.example", final_url="https://outdated.example", when=at(days=-30))
+        folder.fetch(
+            f"http://{old}.example", final_url="https://outdated.example", when=at(days=-30)
+        )
         folder.fetch(f"https://{old}.example/", final_url=f"https://{new}.example/home")
     root = "https://paged.example"
     folder.company("Paged", root)
@@ -215,7 +244,8 @@ def _sheets(folder):
     texts = (
         *(None, "", "\r\n\n", 'Company,Website\n"never closed,a.example\n', "Startup\nAlone\n"),
         "\N{ZERO WIDTH NO-BREAK SPACE}Company,Company Name,Website,Website\r\nA,,one.example,x\r\n",
-        'Firm,Link\n\n"Two, ""Ltd""\r\nEast",HTTP://WWW.two.example/?a\n5" disk,new.example\n""\n,\n',
+        'Firm,Link\n\n"Two, ""Ltd""\r\nEast",HTTP://WWW.two.example/?a\n',
+        'Company,Link\n5" disk,new.example\n""\n,\n',
         "Website URL,Startup,My Scraping Status\nnew.example,007\nnull,NA,\nlong.example,1,2,3\n ",
         '"Website URL"',
         'Startup,Website URL\nQuoted,"last.example"',

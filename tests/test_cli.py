@@ -14,7 +14,9 @@ def parse(*arguments):
 
 def test_keyword_parameters_become_typed_options():
     assert parse("trial_roster_refresh", "in", "--limit", "7").limit == 7
-    assert parse("hiring_rank_backfill", "in", "--cut-offs", "2025-01-02").cut_offs == [date(2025, 1, 2)]
+    assert parse("hiring_rank_backfill", "in", "--cut-offs", "2025-01-02").cut_offs == [
+        date(2025, 1, 2)
+    ]
     assert parse("hiring_forecast", "in", "--no-train").train is False
     assert parse("posting_dates", "in", "--run-time", "2025-01-02T03:00Z").run_time.hour == 3
 

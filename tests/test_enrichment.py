@@ -49,7 +49,9 @@ def test_postings_without_a_telling_link_are_found(spark, tmp_path):
         folder.company(None, f"s{number}.example")
         folder.fetch(f"https://s{number}.example", CAREERS_LINK)
         folder.fetch(f"https://s{number}.example/careers", html)
-    folder.fetch("https://s2.example/jobs/7", "<h1>Miller <small>#7</small></h1>Location: Kochi · Temp")
+    folder.fetch(
+        "https://s2.example/jobs/7", "<h1>Miller <small>#7</small></h1>Location: Kochi · Temp"
+    )
     assert_same_rows(
         tuples(enrichment.listing_layout_postings(spark, folder.write(tmp_path))),
         [
@@ -74,8 +76,12 @@ def test_places_are_known_or_learnt(spark, tmp_path):
         "Remote Sensing Engineer for turkey farms": None,
     }
     folder = DataFolder()
-    folder.fetch("https://a.example", listing(*((text, f"/jobs/{n}") for n, text in enumerate(links))))
-    folder.fetch("https://b.example", "<h1>Paris Desk</h1><b>Location:</b> Little Snoring, UK · Temp")
+    folder.fetch(
+        "https://a.example", listing(*((text, f"/jobs/{n}") for n, text in enumerate(links)))
+    )
+    folder.fetch(
+        "https://b.example", "<h1>Paris Desk</h1><b>Location:</b> Little Snoring, UK · Temp"
+    )
     folder.fetch("https://c.example", "<p>Location: Little Snoring / Remote</p>")
     folder.fetch("https://d.example", "<p>Posted today</p><p>Join our bakery in São Paulo.</p>")
     folder.fetch("https://e.example", "<p>Our head office is in Berlin.</p>")
@@ -85,4 +91,6 @@ def test_places_are_known_or_learnt(spark, tmp_path):
         ("https://c.example/", "Little Snoring", "United Kingdom", "remote", "field"),
         ("https://d.example/", "São Paulo", "Brazil", None, "page"),
     ]
-    assert_same_rows(tuples(enrichment.free_text_locations(spark, folder.write(tmp_path))), expected)
+    assert_same_rows(
+        tuples(enrichment.free_text_locations(spark, folder.write(tmp_path))), expected
+    )

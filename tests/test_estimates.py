@@ -22,8 +22,12 @@ def test_crawl_coverage_is_within_five_percent(spark, data_dir, tables):
     for day, *counts in estimates:
         exact = []
         for span in (1, 28):
-            fetches = [f for other in by_day if 0 <= (day - other).days < span for f in by_day[other]]
-            exact += [len({url_key(f.url) for f in fetches}), len({f.hostname for f in fetches} - {None})]
+            fetches = [
+                f for other in by_day if 0 <= (day - other).days < span for f in by_day[other]
+            ]
+            exact += [
+                len({url_key(f.url) for f in fetches}), len({f.hostname for f in fetches} - {None})
+            ]
         assert counts == pytest.approx(exact, rel=0.05, abs=2)
 
 
@@ -80,7 +84,9 @@ def test_the_sample_depends_on_the_seed_and_not_on_the_order(spark, tmp_path):
     def drawn(row_ids, seed):
         folder = DataFolder()
         folder.tables["roster"] = [{"row_id": row_id} for row_id in row_ids]
-        sample = audits.review_sample(spark, folder.write(tmp_path / f"{row_ids[0]}-{seed}"), seed=seed)
+        sample = audits.review_sample(
+            spark, folder.write(tmp_path / f"{row_ids[0]}-{seed}"), seed=seed
+        )
         return {row.row_id for row in sample.collect()}
 
     assert drawn(range(200), 1) == drawn(range(200)[::-1], 1) != drawn(range(200), 2)

@@ -37,10 +37,16 @@ def test_host(spark):
 
 
 def test_resolution_agrees_with_urljoin(spark):
-    bases = ("https://a.example", "HTTP://A.example/b/c/d;p?q#f", " https://a.example/b/?", "http://[a")
-    paths = ("", "g", "./g/", "/g", "/./g/..", ".", "..", "../..", "../../../g", "g/../h.", "..g", "a\tb")
+    bases = (
+        "https://a.example", "HTTP://A.example/b/c/d;p?q#f", " https://a.example/b/?", "http://[a"
+    )
+    paths = (
+        "", "g", "./g/", "/g", "/./g/..", ".", "..", "../..", "../../../g", "g/../h.", "..g", "a\tb"
+    )
     tails = ("", "?y/../x", "#s/./x", "?", "#", "?#", "?y#", "?#s", "#s?")
-    whole = ("//b.example/../j", "https://B.example/./j", "mailto:jobs@a.example", " /g", "\n", "//a]")
+    whole = (
+        "//b.example/../j", "https://B.example/./j", "mailto:jobs@a.example", " /g", "\n", "//a]"
+    )
     hrefs = (*map("".join, product(paths, tails)), *whole, "http://[job", "http://[::1]/j", "/[j")
     pairs = list(product(bases, hrefs))
     resolved = evaluate(spark, urls.resolve("a", "b"), *zip(*pairs, strict=True))
@@ -48,7 +54,9 @@ def test_resolution_agrees_with_urljoin(spark):
 
 
 def test_resolution_keeps_what_urljoin_would_rewrite(spark):
-    cases = {"x//y": "https://a.example/b/x//y", "HTTPS://B.example/?": "HTTPS://B.example/", None: None}
+    cases = {
+        "x//y": "https://a.example/b/x//y", "HTTPS://B.example/?": "HTTPS://B.example/", None: None
+    }
     check(spark, urls.resolve(F.lit("https://a.example/b/"), "a"), cases)
 
 

@@ -14,7 +14,12 @@ from tests.brute_force.web import Document
 TOKENS = (
     *("<a href='/x'>", '<A title="a > b" HREF = "/y&amp;z">', "<a href>", "<a>", "</a>", "</A >"),
     *("<li>", "</li>", "<ul>", "</ul>", "<div>", "</div>", "<h1>", "</h1>", "<b>", "</b>", "<br>"),
-    *("<span>in</span>", "<!-- <a href=c> -->", "<script><a href=s></script>", "<style>b{}</style>"),
+    *(
+        "<span>in</span>",
+        "<!-- <a href=c> -->",
+        "<script><a href=s></script>",
+        "<style>b{}</style>",
+    ),
     *("<template>", "</template>", "some text", " &nbsp;", "1 < 2", "R&amp;D\n"),
 )
 FRAGMENTS = ("<", ">", "/", "=", "'", '"', " ", "<a ", "href", "<!--", "-->", "<script", "&#", "é")
@@ -41,7 +46,10 @@ def soups(*tokens):
         ("<a href=/a>in</i>too</a>", [(1, "/a", "intoo", "in too")]),
         ("<li><a href=/a>one<li>two", [(1, "/a", "one", "one")]),
         ("<a data-href=/a title='href=/b'>none</a>", []),
-        ("<a href='?a=1&region=eu&amp;b=&#50;'><img alt=x></a>", [(1, "?a=1&region=eu&b=2", "", "")]),
+        (
+            "<a href='?a=1&region=eu&amp;b=&#50;'><img alt=x></a>",
+            [(1, "?a=1&region=eu&b=2", "", "")],
+        ),
         ("<!-- <a href=/a> --><style><a href=/b></style><a href=/c", []),
     ],
 )
@@ -55,7 +63,8 @@ def test_page_text_keeps_the_title_and_inner_white_space():
 
 
 def test_an_empty_heading_differs_from_none():
-    assert [markup.heading(html) for html in ("<h1><img></h1><h1>b</h1>", "<h2>a</h2>")] == ["", None]
+    assert markup.heading("<h1><img></h1><h1>b</h1>") == ""
+    assert markup.heading("<h2>a</h2>") is None
 
 
 def test_text_blocks_know_their_place():
@@ -87,7 +96,8 @@ def test_the_quick_scan_agrees_with_following_the_nesting(html):
 
 
 @pytest.mark.parametrize(
-    "unit", ["<", "<a ", '<a href="', "<!--", "<script>", "<div>", "<li><ul>", "</p>", "<a><b>", "9"]
+    "unit",
+    ["<", "<a ", '<a href="', "<!--", "<script>", "<div>", "<li><ul>", "</p>", "<a><b>", "9"],
 )
 def test_hostile_pages_are_read_in_linear_time(unit):
     started = time.process_time()

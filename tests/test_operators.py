@@ -29,7 +29,9 @@ def stored(spark, rows, schema):
 
 
 def test_lookup_splits_a_hot_key_even_against_a_grouped_table(spark):
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha1(string(id))")
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "sha1(string(id))"
+    )
     counts = rows.groupBy("key").count()
     limits = {
         "spark.sql.shuffle.partitions": "32",
@@ -62,13 +64,17 @@ def test_blocked_windows_equal_plain_ones(spark, block_size):
     blocked = BlockedWindow(("key",), ("id",), F.floor(F.col("id") / block_size))
     shifted = blocked.neighbours(rows, {"before": "value"}, {"after": "value"})
     plain = Window.partitionBy("key").orderBy("id")
-    expected = rows.select("*", *(f.over(plain) for f in (F.lag("value"), F.lead("value"), F.sum("id"))))
+    expected = rows.select(
+        "*", *(f.over(plain) for f in (F.lag("value"), F.lead("value"), F.sum("id")))
+    )
     assert_same_rows(tuples(blocked.running_total(shifted, "total", F.col("id"))), tuples(expected))
 
 
 def test_rows_are_numbered_across_ranges(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = tuples(number_rows(spark.range(500).select(F.hash("id").alias("x")), "place", "x"))
+        numbered = tuples(
+            number_rows(spark.range(500).select(F.hash("id").alias("x")), "place", "x")
+        )
     assert [place for _, place in sorted(numbered)] == list(range(1, 501))
 
 
@@ -98,7 +104,9 @@ def test_components_of_shuffled_chains_and_a_star(spark):
 @pytest.mark.parametrize("local_steps", [0, 5, 1000])
 def test_shortest_paths_are_the_same_in_a_task_and_by_joins(spark, local_steps):
     ring = [("a", node, (node + hop) % 6) for node in range(6) for hop in (1, 2)]
-    edges = stored(spark, [*ring, ("a", 5, 10), ("b", 10, 11), ("b", 11, 0)], f"zone string, {EDGES}")
+    edges = stored(
+        spark, [*ring, ("a", 5, 10), ("b", 10, 11), ("b", 11, 0)], f"zone string, {EDGES}"
+    )
     starts = stored(spark, [("a", 0), ("b", 10), (None, 20)], "zone string, start bigint")
     expected = [(0, node, (node + 1) // 2) for node in range(6)] + [(0, 10, 4), (20, 20, 0)]
     expected += [(10, 10, 0), (10, 11, 1), (10, 0, 2)]
@@ -122,15 +130,17 @@ def test_one_edit_pairs_are_exactly_those_at_distance_one(spark):
         return table[-1, -1]
 
     names = sorted("".join(name) for size in (1, 2, 3, 4) for name in product("aé🚀", repeat=size))
-    pairs = one_edit_pairs(stored(spark, zip(names), "name string")).select("a.name", "b.name")
+    pairs = one_edit_pairs(stored(spark, enumerate(names[::-1]), "id int, name string"))
     expected = [pair for pair in combinations(names, 2) if distance(*pair) == 1]
-    assert_same_rows(tuples(pairs.toDF("a", "b")), expected)
+    assert_same_rows(tuples(pairs.select("name_a", "name_b")), expected)
 
 
 def test_nearest_sets_when_a_third_are_equal(spark):
     draw = random.Random(2)
     sets = {n: set(range(8) if n % 3 == 0 else draw.sample(range(60), 10)) for n in range(600)}
-    rows = stored(spark, ((n, list(items)) for n, items in sets.items()), "id int, items array<int>")
+    rows = stored(
+        spark, ((n, list(items)) for n, items in sets.items()), "id int, items array<int>"
+    )
     peers = tuples(nearest_sets(rows, 5, 0.2))
     assert all(a != b and 0.2 <= value == jaccard(sets[a], sets[b]) for a, b, value in peers)
     assert len({peer[:2] for peer in peers}) == len(peers) <= 5 * len(sets)

@@ -67,7 +67,9 @@ def test_the_ranked_report_is_stored_in_order_beside_its_method(spark, shapes, t
     reports.ranked_hiring_report(spark, data_dir, output=str(output), run_time=run_time)
 
     job_list = read_rows(output / "Job_List")
-    assert [row.company for row in job_list] == sorted(EXPECTED, key=lambda name: EXPECTED[name][-1])
+    assert [row.company for row in job_list] == sorted(
+        EXPECTED, key=lambda name: EXPECTED[name][-1]
+    )
     assert list(vars(job_list[0])) == list(SCHEMAS["roster"])
     first_job = job_list[0].job1_title, job_list[0].job1_location, job_list[0].job1_date
     assert first_job == ("Data Engineer", "Remote", "January 2026")
@@ -109,7 +111,9 @@ def test_a_run_keeps_the_owners_columns_and_leaves_other_runs(spark, shapes, tmp
 
 
 def test_a_fixed_layout_drops_other_columns_and_puts_pins_first(spark, shapes, tmp_path):
-    shapes.add("pinned_names", name_key="dead-home", pin_rank=0, forced_status="Yes", needs_jobs=False)
+    shapes.add(
+        "pinned_names", name_key="dead-home", pin_rank=0, forced_status="Yes", needs_jobs=False
+    )
     for rank, name in enumerate(("dead-careers", "dead-link"), 1):
         shapes.add("pinned_names", name_key=name, pin_rank=rank, needs_jobs=True)
     output = str(tmp_path / "out")
@@ -131,13 +135,17 @@ def test_a_sheet_goes_in_and_ordered_sheets_come_out(spark, shapes, tmp_path):
         lines.writerows([("Company", "Home page"), *companies, (awkward, ""), (awkward, "")])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         output = str(tmp_path / "out")
-        result = tuples(reports.spreadsheet_report_export(spark, shapes.write(tmp_path), output=output))
+        result = tuples(
+            reports.spreadsheet_report_export(spark, shapes.write(tmp_path), output=output)
+        )
 
     files, records = sorted((tmp_path / "out").glob("*.csv")), []
     for path in files:
         with open(path, newline="", encoding="utf-8") as sheet:
             header, *rows = csv.reader(sheet, strict=True)
-        assert header[:3] + header[-1:] == ["Startup", "Website URL", "Job Status", "Job 3 Post Date"]
+        assert header[:3] + header[-1:] == [
+            "Startup", "Website URL", "Job Status", "Job 3 Post Date"
+        ]
         records += [tuple(cell or None for cell in row) for row in rows]
     assert len(files) > 1
     assert sorted(result) == [(line_no, *record) for line_no, record in enumerate(records, 1)]
@@ -147,7 +155,9 @@ def test_a_sheet_goes_in_and_ordered_sheets_come_out(spark, shapes, tmp_path):
 
 def test_repeating_a_cut_off_replaces_only_its_output(spark, shapes, tmp_path):
     output, days = tmp_path / "out", [date(2025, 11, 3), date(2025, 11, 4)]
-    reports.hiring_rank_backfill(spark, shapes.write(tmp_path / "a"), output=str(output), cut_offs=days)
+    reports.hiring_rank_backfill(
+        spark, shapes.write(tmp_path / "a"), output=str(output), cut_offs=days
+    )
     untouched = sorted((output / "as_of=2025-11-03").iterdir())
     assert {row.report_rank for row in read_rows(output / "as_of=2025-11-03")} == {8}
 

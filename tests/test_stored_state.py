@@ -33,7 +33,9 @@ def test_a_refresh_stopped_in_mid_swap_is_finished_and_then_changes_nothing(
         refresh.dated_roster_refresh(spark, data_dir, roster_path=path)
     first_version = read_rows(tmp_path / "_versions/roster.parquet/ready")
 
-    assert_same_rows(tuples(refresh.dated_roster_refresh(spark, data_dir, roster_path=path)), expected)
+    assert_same_rows(
+        tuples(refresh.dated_roster_refresh(spark, data_dir, roster_path=path)), expected
+    )
     stored = read_rows(path)
     assert stored == first_version
     assert [row.row_id for row in stored] == [row[0] for row in expected]
@@ -61,7 +63,9 @@ def test_a_resumed_refresh_does_not_redo_saved_companies(spark, shapes, tmp_path
 
 def test_importing_sheets_again_adds_only_the_new_ones(spark, tmp_path, monkeypatch):
     folder, output = DataFolder(), tmp_path / "out"
-    folder.add("roster_sheets", uploaded_at=at(), csv_text="Notes,Website,Company\nhi,a.example\n,,,")
+    folder.add(
+        "roster_sheets", uploaded_at=at(), csv_text="Notes,Website,Company\nhi,a.example\n,,,"
+    )
     stop_at_call(monkeypatch, AppendTable, "append", 2)
     with pytest.raises(Stopped):
         sheets.roster_sheet_import(spark, folder.write(tmp_path / "a"), output=str(output))
@@ -74,7 +78,9 @@ def test_importing_sheets_again_adds_only_the_new_ones(spark, tmp_path, monkeypa
         ("a.example", [{"header": "Notes", "value": "hi"}]),
         ("b.example", []),
     ]
-    rejected = [(row.record_no, row.reason, row.raw_text) for row in read_rows(output / "quarantine")]
+    rejected = [
+        (row.record_no, row.reason, row.raw_text) for row in read_rows(output / "quarantine")
+    ]
     assert_same_rows(rejected, [(2, "too_many_fields", ",,,"), (None, "unreadable", '"cut off')])
 
 
@@ -97,7 +103,9 @@ def test_the_registry_takes_late_and_repeated_runs(spark, data_dir, tmp_path):
     reports = folder.tables["run_archive"]
     runs = sorted({report["run_at"] for report in reports})
     for number, chosen in enumerate((runs[1::2], runs[-3:], runs[::2])):
-        folder.tables = {"run_archive": [report for report in reports if report["run_at"] in chosen]}
+        folder.tables = {
+            "run_archive": [report for report in reports if report["run_at"] in chosen]
+        }
         part = folder.write(tmp_path / str(number))
         registry = archive.posting_registry_merge(spark, part, output=output)
     assert_same_rows(tuples(registry), tuples(run_sql(data_dir, sql.POSTING_REGISTRY)))

@@ -66,7 +66,7 @@ def test_a_stopped_and_restarted_stream_ends_at_the_batch_answer(
     deliver(tmp_path, 2, parts[2])
     result = tuples(job(spark, source, output=output))
 
-    expected = tuples(run_sql(data_dir, answer)) if isinstance(answer, str) else list(answer(tables))
+    expected = list(answer(tables)) if callable(answer) else tuples(run_sql(data_dir, answer))
     assert expected
     assert_same_rows(result, expected)
     if name == "stream_new_postings":
@@ -77,7 +77,9 @@ def test_a_stopped_and_restarted_stream_ends_at_the_batch_answer(
 def test_late_successes_withdraw_a_flag(spark, tmp_path):
     log, output = DataFolder(), str(tmp_path / "out")
     for number, (status, count, flagged) in enumerate([(503, 3, 4), (200, 4, 0)]):
-        deliver(tmp_path, number, [log.fetch("https://a.example", "", status) for _ in range(count)])
+        deliver(
+            tmp_path, number, [log.fetch("https://a.example", "", status) for _ in range(count)]
+        )
         assert stream_host_error_windows(spark, str(tmp_path), output=output).count() == flagged
 
 
