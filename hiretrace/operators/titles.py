@@ -108,10 +108,10 @@ def match_standard_titles(titles: DataFrame, standards: DataFrame) -> DataFrame:
     return lookup(phrases, standards, "phrase", "inner").groupBy("title").agg(best)
 
 
-def in_common_wording(title: Column) -> Column:
-    """The title, or the English full form if it is a known abbreviation or translation."""
+def full_english_title(title: Column) -> Column:
+    """The English full form of a known abbreviation or translation, and null for other titles."""
     glossary = F.create_map(*(F.lit(text) for pair in SAME_TITLES.items() for text in pair))
-    return F.coalesce(F.try_element_at(glossary, F.lower(title)), title)
+    return F.try_element_at(glossary, F.lower(title))
 
 
 def _level_pattern(words: list[str] | tuple[str, ...]) -> str:

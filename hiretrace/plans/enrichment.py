@@ -17,7 +17,7 @@ from hiretrace.operators.places import find_places, known_places, learn_places,
 from hiretrace.operators.postings import in_slots
 from hiretrace.operators.search import Search
 from hiretrace.operators.titles import (
-    in_common_wording,
+    full_english_title,
     learn_standard_titles,
     match_standard_titles,
     title_head,
@@ -36,7 +36,7 @@ def canonical_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row for each distinct ``title`` on the listings and in the archive, with its
     ``canonical_title``, its ``level`` if it names one, and the ``companies`` that use it.
-    ``is_standard`` is false where no commonly used title was found in it, so that it stands alone.
+    ``is_standard`` is false where no known title was found in it, so that it stands alone.
     """
     search = open_search(spark, data_dir)
     listed = search.postings().selectExpr("listing_url", "link_text AS title")
@@ -48,11 +48,11 @@ def canonical_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     standard = match_standard_titles(usage, learn_standard_titles(usage))
     matched = spellings.join(standard, "title", "left")
     own_title = F.coalesce("standard_title", empty_to_null(F.initcap(title_head("title"))), "title")
-    return matched.select(
+    return matched.withColumn("in_english", full_english_title(own_title)).select(
         "title",
-        in_common_wording(own_title).alias("canonical_title"),
+        F.coalesce("in_english", own_title).alias("canonical_title"),
         title_level("title").alias("level"),
-        F.isnotnull("standard_title").alias("is_standard"),
+        F.coalesce("in_english", "standard_title").isNotNull().alias("is_standard"),
         "companies",
     )
 

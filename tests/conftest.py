@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -22,7 +23,7 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         # The tables are tiny, so a JVM that compiles quickly beats one that compiles well.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -64,3 +65,16 @@ def shapes():
     lists = {"in_main_list": True, "in_early_list": True}
     folder.add("job_boards", marker="quillhire.example", board="Quillhire", **lists)
     return folder
+
+
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Start work for the ``name`` of each of a module's selected tests, and give its futures.
+
+    On tables this small a job mostly waits for its own planning, so several run well together.
+    """
+    own = (item for item in request.session.items if item.module is request.module)
+    names = [item.callspec.params["name"] for item in own if "name" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield lambda work: {name: pool.submit(work, name) for name in names}
+    pool.shutdown(cancel_futures=True)

@@ -20,16 +20,21 @@ BRUTE_FORCE = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, run_ahead):
+    return run_ahead(lambda name: JOBS[name](spark, data_dir).toArrow())
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_sql(spark, data_dir, name):
-    expected, result = run_sql(data_dir, STATEMENTS[name]), JOBS[name](spark, data_dir)
+def test_job_matches_sql(results, data_dir, name):
+    expected, result = run_sql(data_dir, STATEMENTS[name]), results[name].result()
     assert expected.num_rows
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     assert_same_rows(tuples(result), tuples(expected))
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_job_matches_brute_force(spark, data_dir, tables, name):
+def test_job_matches_brute_force(results, tables, name):
     expected = list(BRUTE_FORCE[name](tables))
     assert expected
-    assert_same_rows(tuples(JOBS[name](spark, data_dir)), expected)
+    assert_same_rows(tuples(results[name].result()), expected)

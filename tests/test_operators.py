@@ -47,9 +47,11 @@ def test_lookup_splits_a_hot_key_even_against_a_grouped_table(spark):
 
 def test_a_well_split_log_is_read_without_shuffling_html(spark, tables, tmp_path):
     rows = [vars(row) for row in tables.rows("fetch_log")]
-    for part in range(8):
-        write_rows(tmp_path / f"fetch_log.parquet/{part}.parquet", "fetch_log", rows[part::8])
-    pages = current_pages(page_fetches(spark, str(tmp_path)), "page_text")
+    files = spark.sparkContext.defaultParallelism
+    for part in range(files):
+        write_rows(tmp_path / f"fetch_log.parquet/{part}.parquet", "fetch_log", rows[part::files])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        pages = current_pages(page_fetches(spark, str(tmp_path)), "page_text")
     plan = pages._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("Exchange") < plan.index("MapInArrow")
     expected = [(key, f.fetch_id, f.fetched_at, page.text) for key, f, page in tables.pages()]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,25 +15,25 @@ from hiretrace.streaming.hosts import CrawlVisits, stream_host_error_windows
 from tests.brute_force import pages, search
 from tests.support.tables import (
     DataFolder,
+    Stopped,
     assert_same_rows,
     at,
     read_rows,
     run_sql,
-    stop_at_call,
     tuples,
     write_rows,
 )
 
-# For each stream: its batch answer, and how many tables one micro-batch writes to.
+# For each stream: its batch answer, and the last table that a micro-batch writes to.
 STREAMS = {
-    "stream_fetch_ingest": (sql.FETCH_VERDICTS, 2),
-    "stream_page_snapshot": (sql.CURRENT_PAGES, 1),
-    "stream_host_error_windows": (sql.HOST_ERROR_WINDOWS, 2),
-    "stream_crawl_visits": (sql.CRAWL_VISITS, 3),
-    "stream_site_alerts": (sql.SITE_ALERTS, 2),
-    "stream_hiring_status": (search.stream_hiring_status, 2),
-    "stream_new_postings": (pages.stream_new_postings, 2),
-    "stream_posting_followups": (pages.stream_posting_followups, 2),
+    "stream_hiring_status": (search.stream_hiring_status, "statuses"),
+    "stream_fetch_ingest": (sql.FETCH_VERDICTS, "quarantine"),
+    "stream_page_snapshot": (sql.CURRENT_PAGES, "pages"),
+    "stream_host_error_windows": (sql.HOST_ERROR_WINDOWS, "flagged"),
+    "stream_crawl_visits": (sql.CRAWL_VISITS, "visits"),
+    "stream_site_alerts": (sql.SITE_ALERTS, "alerts"),
+    "stream_new_postings": (pages.stream_new_postings, "first_sightings"),
+    "stream_posting_followups": (pages.stream_posting_followups, "links"),
 }
 
 
@@ -48,24 +49,38 @@ def deliveries(rows):
     return parts
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_a_stopped_and_restarted_stream_ends_at_the_batch_answer(
-    spark, data_dir, tables, tmp_path, monkeypatch, name
-):
-    answer, writes = STREAMS[name]
-    folder = DataFolder().include(data_dir)
-    parts = deliveries(folder.tables.pop("fetch_log"))
-    job, source, output = all_jobs()[name], folder.write(tmp_path), str(tmp_path / "out")
-
-    deliver(tmp_path, 0, parts[0])
-    job(spark, source, output=output)
-    deliver(tmp_path, 1, parts[1])
-    stop_at_call(monkeypatch, AppendTable, "append", writes)
-    with pytest.raises(StreamingQueryException, match="Stopped"):
-        job(spark, source, output=output)
-    deliver(tmp_path, 2, parts[2])
-    result = tuples(job(spark, source, output=output))
+@pytest.fixture(scope="module")
+def restarted(spark, data_dir, tmp_path_factory, run_ahead):
+    """Each stream's output folder and result, after a stop just before its second batch ends."""
+    stops, append = set(), AppendTable.append
+
+    def append_or_stop(table, rows, batch_id):
+        if table.path.removesuffix("/changes") in stops:
+            raise Stopped
+        append(table, rows, batch_id)
+
+    def feed(name):
+        folder, source = DataFolder().include(data_dir), tmp_path_factory.mktemp(name)
+        parts, output = deliveries(folder.tables.pop("fetch_log")), f"{source}/out"
+        run = partial(all_jobs()[name], spark, folder.write(source), output=output)
+        deliver(source, 0, parts[0])
+        run()
+        deliver(source, 1, parts[1])
+        stops.add(last_table := f"{output}/{STREAMS[name][1]}")
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            run()
+        stops.remove(last_table)
+        deliver(source, 2, parts[2])
+        return output, tuples(run())
 
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(AppendTable, "append", append_or_stop)
+        yield run_ahead(feed)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_restarted_stream_ends_at_the_batch_answer(restarted, data_dir, tables, name):
+    (answer, _), (output, result) = STREAMS[name], restarted[name].result()
     expected = list(answer(tables)) if callable(answer) else tuples(run_sql(data_dir, answer))
     assert expected
     assert_same_rows(result, expected)
