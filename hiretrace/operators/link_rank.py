@@ -21,6 +21,9 @@ from hiretrace.operators.joins import lookup
 from hiretrace.sources.scratch import materialize
 
 STEPS_PER_BURST = 8
+# Adding one of these to what a node holds takes the matching gain off its residual.
+_PASSED_ON = [f"fresh_{step}" for step in range(STEPS_PER_BURST)]
+_GAINS = [f"(fresh_{step} - fresh_{step + 1})" for step in range(STEPS_PER_BURST)]
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -39,38 +42,44 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
 
     state = nodes.selectExpr("node", "0d AS held", "1d AS fresh", "cast(null AS double) AS floor")
     while True:
-        state = _run_burst(state, shares)
-        worst, total = state.selectExpr("max(abs(fresh) / floor)", "sum(held + fresh)").first()
+        state, worst, total = _best_state(_run_burst(state, shares))
         # A node's floor is what it held after the first burst. A residual within a share s of it
         # leaves an error within STEPS_PER_BURST * s of the solution; scaling can double that.
-        if not worst or STEPS_PER_BURST * worst <= tolerance / (2 + tolerance):
+        if STEPS_PER_BURST * worst <= tolerance / (2 + tolerance):
             break
-    scores = state.select("node", (F.expr("held + fresh") / F.lit(total)).alias("score"))
+    scores = state.select("node", (F.expr("held + fresh") / total).alias("score"))
     return nodes.join(scores, "node")
 
 
 def _run_burst(state: DataFrame, shares: DataFrame) -> DataFrame:
-    """Take a burst of steps, and return the blend of their states with the least residual."""
+    """Take a burst of steps. ``fresh_i`` is what a node has to pass on after ``i`` of them."""
     burst = state.selectExpr("node", "held", "floor", "fresh AS fresh_0")
     for step in range(STEPS_PER_BURST):
         own = [f"max(if(share IS NULL, {name}, null)) AS {name}" for name in burst.columns[1:]]
         received = f"coalesce(sum(share * fresh_{step}), 0d) AS fresh_{step + 1}"
         passed = lookup(shares, burst, "node", "inner").groupBy(F.col("target").alias("node"))
         burst = passed.agg(*map(F.expr, [*own, received]))
+    floor = F.expr(f"coalesce(floor, {' + '.join(_PASSED_ON)})")
+    return materialize(burst.withColumn("floor", floor), "ranks")
 
-    passed_on = [f"fresh_{step}" for step in range(STEPS_PER_BURST)]
-    floor = F.expr(f"coalesce(floor, {' + '.join(passed_on)})")
-    burst = materialize(burst.withColumn("floor", floor), "ranks")
-
-    # Adding fresh_i to what is held takes fresh_i - fresh_(i+1) off the residual.
-    gains = [f"(fresh_{step} - fresh_{step + 1})" for step in range(STEPS_PER_BURST)]
-    weights = _least_squares(burst, gains, "fresh_0", "floor")
-    return burst.selectExpr(
-        "node",
-        f"held + {_blend(weights, passed_on)} AS held",
-        f"fresh_0 - {_blend(weights, gains)} AS fresh",
-        "floor",
+
+def _best_state(burst: DataFrame) -> tuple[DataFrame, float, float]:
+    """The state to go on from, its greatest residual as a share of the floor, and its total.
+
+    A blend can stall, whereas the burst's last state has always lost a fixed share of its total
+    residual. Taking whichever has less makes sure that the loop ends.
+    """
+    choices = ([1.0] * STEPS_PER_BURST, _least_squares(burst, _GAINS, "fresh_0", "floor"))
+    states = [
+        (f"held + {_blend(w, _PASSED_ON)}", f"fresh_0 - {_blend(w, _GAINS)}") for w in choices
+    ]
+    measures = (
+        f"array(sum(abs({fresh})), max(abs({fresh}) / floor), sum({held} + {fresh}))"
+        for held, fresh in states
     )
+    measured = np.nan_to_num(np.array(burst.selectExpr(*measures).first(), dtype=float)).tolist()
+    (_, worst, total), (held, fresh) = min(zip(measured, states, strict=True))
+    return burst.selectExpr("node", f"{held} AS held", f"{fresh} AS fresh", "floor"), worst, total
 
 
 def _least_squares(rows: DataFrame, terms: list[str], goal: str, scale: str) -> list[float]:

@@ -115,9 +115,9 @@ def test_shortest_paths_are_the_same_in_a_task_and_by_joins(spark, local_steps):
     assert_same_rows(tuples(graphs.shortest_paths(starts, edges, local_steps)), expected)
 
 
-def test_page_rank_with_a_hub_a_closed_ring_and_dead_ends(spark):
+def test_page_rank_with_a_hub_a_closed_ring_and_a_long_dead_end(spark):
     edges = {*((node, 0) for node in range(1, 200)), (0, 1), (0, 300), (0, 400)}
-    edges |= {*pairwise([300, 301, 302, 300]), *pairwise(range(400, 404))}
+    edges |= {*pairwise([300, 301, 302, 300]), *pairwise(range(400, 415))}
     ranks = tuples(page_rank(stored(spark, edges, EDGES)))
     assert {row[0]: row[3] for row in ranks} == pytest.approx(exact_page_rank(edges), rel=1e-3)
     assert (0, 199, 3) in [row[:3] for row in ranks]
