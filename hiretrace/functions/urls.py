@@ -50,7 +50,7 @@ _WITHOUT_EMPTY_PARTS = (
 )
 # Most links are a plain path or a plain address, and need none of the steps above.
 _PLAIN_ORIGIN = "https?://[a-z0-9.-]++(?![^/])"
-_PLAIN_PATH = r"(?:/(?![/.])[\w-]*+)*+\z"
+_PLAIN_PATH = r"(?:/(?!/)[^.?#\t\r\n]*+(?:[?#][^#\t\r\n]++)?+)?+\z"
 # Zipping one-element arrays binds a value to a name, so that it is computed only once.
 _RESOLVE = f"""
     (raw_base, raw_href) -> CASE

@@ -38,6 +38,9 @@ _PARTS = {
     "json_records": ("array<string>", markup.json_records),
 }
 
+# Columns that are computed from the parts of a page, by name.
+Extract = Mapping[str, Column]
+
 
 def is_answered() -> Column:
     """Whether a fetch ended with a status below 400."""
@@ -71,7 +74,7 @@ def latest_per(fetches: DataFrame, *keys: str) -> DataFrame:
 def current_pages(
     fetches: DataFrame,
     *parts: str,
-    extract: Mapping[str, Column] | None = None,
+    extract: Extract | None = None,
     keys: Sequence[str] = ("url_key",),
 ) -> DataFrame:
     """The latest of the usable ``fetches`` for each key, with ``parts`` in place of ``html``.
@@ -81,17 +84,20 @@ def current_pages(
     exception is a log with too few splits to occupy the cluster: there the shuffle comes first,
     because it spreads the reading.
     """
+    if _is_poorly_split(fetches):
+        return cut_down(read_markup(latest_per(fetches, *keys), *parts), parts, extract)
+    versions = read_markup(fetches, *parts, skip_replaced=keys)
+    return latest_per(cut_down(versions, parts, extract), *keys)
 
-    def cut_down(pages: DataFrame) -> DataFrame:
-        unused = [part for part in parts if extract and part not in extract]
-        return pages.withColumns(dict(extract)).drop(*unused) if extract else pages
 
-    if _is_poorly_split(fetches):
-        return cut_down(read_markup(latest_per(fetches, *keys), *parts))
-    return latest_per(cut_down(read_markup(fetches, *parts, skip_replaced=keys)), *keys)
+def cut_down(pages: DataFrame, parts: Sequence[str], extract: Extract | None) -> DataFrame:
+    """Replace the columns ``parts`` by the extract, if there is one."""
+    if not extract:
+        return pages
+    return pages.withColumns(dict(extract)).drop(*(part for part in parts if part not in extract))
 
 
-def all_page_versions(fetches: DataFrame, *parts: str, extract: Mapping[str, Column]) -> DataFrame:
+def all_page_versions(fetches: DataFrame, *parts: str, extract: Extract) -> DataFrame:
     """Like :func:`current_pages`, but with a row for every distinct fetch."""
     return current_pages(fetches, *parts, extract=extract, keys=("fetch_id",))
 

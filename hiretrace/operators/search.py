@@ -7,7 +7,7 @@ distinct sites and listings; roster rows come in again only at the end.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +25,7 @@ from hiretrace.functions.links import (
 from hiretrace.functions.postings import date_token, first_location, without_location
 from hiretrace.operators.discovery import distinct_sites, find_routes
 from hiretrace.operators.joins import lookup, lookup_page
-from hiretrace.operators.pages import current_pages
+from hiretrace.operators.pages import Extract, current_pages
 from hiretrace.operators.postings import (
     in_slots,
     listing_postings,
@@ -58,20 +58,24 @@ class IndexExtras:
 
     links: Sequence[LinkTest] = ()
     parts: Sequence[str] = ()
-    columns: Mapping[str, Column] = field(default_factory=dict)
+    columns: Extract = field(default_factory=dict)
 
 
 NO_EXTRAS = IndexExtras()
 
 
 def index_pages(
-    fetches: DataFrame,
-    markers: Sequence[str],
-    profile: Profile,
-    extras: IndexExtras = NO_EXTRAS,
-    keys: Sequence[str] = ("url_key",),
+    fetches: DataFrame, markers: Sequence[str], profile: Profile, keys: Sequence[str] = ("url_key",)
 ) -> DataFrame:
     """The current pages, cut down to the links and facts that the profile looks at."""
+    parts, extract = index_contents(markers, profile)
+    return current_pages(fetches, *parts, extract=extract, keys=keys)
+
+
+def index_contents(
+    markers: Sequence[str], profile: Profile, extras: IndexExtras = NO_EXTRAS
+) -> tuple[list[str], Extract]:
+    """The parts of a page that a profile's index is made from, and what it keeps of them."""
     parts = {"links", *extras.parts}
     extract = {"links": links_passing(*extras.links, *followed_links(markers, profile))}
     if profile.title_from == "heading":
@@ -83,7 +87,7 @@ def index_pages(
     if profile.date_from == "page":
         parts.add("page_text")
         extract["page_date"] = date_token("page_text")
-    return current_pages(fetches, *sorted(parts), extract={**extract, **extras.columns}, keys=keys)
+    return sorted(parts), {**extract, **extras.columns}
 
 
 @dataclass(frozen=True, eq=False)

@@ -15,9 +15,9 @@ from hiretrace.operators.discovery import probe_addresses
 from hiretrace.operators.graphs import shortest_paths
 from hiretrace.operators.joins import lookup, lookup_page
 from hiretrace.operators.link_rank import page_rank
-from hiretrace.operators.pages import current_pages, is_answered, latest_per
+from hiretrace.operators.pages import is_answered, latest_per
 from hiretrace.operators.sequences import BLOCK_SPAN, fetch_order
-from hiretrace.plans.inputs import open_search, page_fetches
+from hiretrace.plans.inputs import open_search, page_fetches, read_pages
 from hiretrace.rules import DEFAULT_RUN_TIME, POLITE_PAUSE
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.sinks import output_path, write_table
@@ -206,7 +206,7 @@ def host_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     # Only an href with two slashes, perhaps parted by a line break, can name another host.
     outward = F.filter("links.href", lambda href: href.rlike(r"/[\t\r\n]*/"))
     hosts = F.array_distinct(F.transform(link_addresses("url_key", outward), host_of))
-    pages = current_pages(page_fetches(spark, data_dir), "links", extract={"hosts": hosts})
+    pages = read_pages(spark, data_dir, "links", extract={"hosts": hosts})
     links = pages.select(host_of("url_key"), F.explode_outer("hosts")).toDF("source", "target")
     edges = materialize(links.where("source != target").distinct(), "edges")
     return page_rank(edges).toDF("link_host", "in_hosts", "out_hosts", "score")
@@ -223,7 +223,7 @@ def careers_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
         "is_listing": F.size(job_keys()) > 1,
         "targets": F.array_distinct(F.transform(link_addresses("url_key"), url_key)),
     }
-    pages = current_pages(page_fetches(spark, data_dir), "links", extract=extract)
+    pages = read_pages(spark, data_dir, "links", extract=extract)
     pages = materialize(pages, "pages")
     links = pages.selectExpr("zone", "fetch_id AS source", "explode(targets) AS url_key")
     edges = lookup(links, pages.selectExpr("url_key", "fetch_id AS target"), "url_key", "inner")

@@ -12,7 +12,7 @@ from hiretrace.functions.urls import host_of, url_key
 from hiretrace.operators.archive import distinct_reports, sightings
 from hiretrace.operators.joins import lookup, lookup_page
 from hiretrace.operators.layouts import generic_links, title_in_address, unlinked_postings
-from hiretrace.operators.pages import current_pages, latest_per, read_markup
+from hiretrace.operators.pages import latest_per, read_markup
 from hiretrace.operators.places import find_places, known_places, learn_places, work_mode
 from hiretrace.operators.postings import in_slots
 from hiretrace.operators.search import Search
@@ -23,7 +23,7 @@ from hiretrace.operators.titles import (
     title_head,
     title_level,
 )
-from hiretrace.plans.inputs import open_search, page_fetches
+from hiretrace.plans.inputs import open_search, page_fetches, read_pages
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.tables import RUN_ARCHIVE
 
@@ -108,7 +108,7 @@ def free_text_locations(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_lines": F.when(is_posting, F.col("page_lines")),
         "links": postings_on_page("url_key"),
     }
-    pages = current_pages(page_fetches(spark, data_dir), "links", "page_lines", extract=extract)
+    pages = read_pages(spark, data_dir, "links", "page_lines", extract=extract)
     pages = materialize(pages, "pages")
     fields = pages.select(host_of("url_key").alias("host"), "field").dropna()
     places = materialize(learn_places(fields, known_places(spark)), "places")

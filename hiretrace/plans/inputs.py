@@ -7,20 +7,54 @@ from pyspark.sql import functions as F
 
 from hiretrace.functions.links import postings_on_page
 from hiretrace.functions.urls import url_key
-from hiretrace.operators.pages import current_pages, latest_per, usable_fetches
+from hiretrace.operators.pages import Extract, current_pages, cut_down, latest_per, usable_fetches
 from hiretrace.operators.postings import is_network_page, network_page_postings
-from hiretrace.operators.search import NO_EXTRAS, IndexExtras, Search, index_pages
+from hiretrace.operators.search import NO_EXTRAS, IndexExtras, Search, index_contents
 from hiretrace.rules import NETWORK_LINKS, RANKED_HIRING, Profile
+from hiretrace.sources.files import Folder
 from hiretrace.sources.scratch import materialize, scratch_path
 from hiretrace.sources.sinks import finish_replacing, write_table
 from hiretrace.sources.tables import FETCH_LOG, ROSTER, read_board_markers
 
 
+def crawl_state(spark: SparkSession, data_dir: str) -> str:
+    """A text that changes whenever the fetch log, which is only ever added to, gains a file."""
+    files, size = Folder(spark, FETCH_LOG.path(data_dir)).usage()
+    return f"{files}-files-{size}-bytes"
+
+
 def page_fetches(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
     """The log's usable rows with their ``html`` and the given further columns."""
     return usable_fetches(FETCH_LOG.read(spark, data_dir), *columns, "html")
 
 
+def read_pages(
+    spark: SparkSession, data_dir: str, *parts: str, extract: Extract | None = None
+) -> DataFrame:
+    """The current pages with the given parts, or with the extract of them.
+
+    They come from the data folder's ``parsed_pages`` if that has the parts and was made from the
+    log as it is now. Otherwise the log's HTML is read.
+    """
+    parsed = Folder(spark, f"{data_dir}/parsed_pages")
+    if parsed.exists() and (fresh := parsed / f"crawl={crawl_state(spark, data_dir)}").exists():
+        pages = spark.read.parquet(str(fresh))
+        if set(parts) <= set(pages.columns):
+            return cut_down(
+                pages.select("url_key", "fetch_id", "fetched_at", *parts), parts, extract
+            )
+    return current_pages(page_fetches(spark, data_dir), *parts, extract=extract)
+
+
+def open_index(
+    spark: SparkSession, data_dir: str, profile: Profile, extras: IndexExtras = NO_EXTRAS
+) -> tuple[DataFrame, list[str]]:
+    """The page index for a profile, and the board markers that it was made with."""
+    markers = list(read_board_markers(spark, data_dir))
+    parts, extract = index_contents(markers, profile, extras)
+    return materialize(read_pages(spark, data_dir, *parts, extract=extract), "pages"), markers
+
+
 def open_search(
     spark: SparkSession,
     data_dir: str,
@@ -31,9 +65,8 @@ def open_search(
 ) -> Search:
     """Index the crawl and find the route of every site on ``roster``, by default the folder's."""
     roster = ROSTER.read(spark, data_dir) if roster is None else roster
-    markers = list(read_board_markers(spark, data_dir))
-    pages = index_pages(page_fetches(spark, data_dir), markers, profile, extras)
-    return Search.run(roster, materialize(pages, "pages"), markers, profile)
+    pages, markers = open_index(spark, data_dir, profile, extras)
+    return Search.run(roster, pages, markers, profile)
 
 
 def open_stored_roster(
@@ -64,6 +97,6 @@ def latest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_link_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ``link_text`` of a job link on a current page, and the number of ``links`` with it."""
     extract = {"texts": postings_on_page("url_key")["link_text"]}
-    pages = current_pages(page_fetches(spark, data_dir), "links", extract=extract)
+    pages = read_pages(spark, data_dir, "links", extract=extract)
     texts = pages.select(F.explode_outer("texts").alias("link_text")).dropna()
     return texts.groupBy("link_text").agg(F.count("*").alias("links"))

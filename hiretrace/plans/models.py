@@ -20,9 +20,9 @@ from hiretrace.functions.urls import url_key
 from hiretrace.operators.archive import by_company_and_run, distinct_reports, outcome, sightings
 from hiretrace.operators.classifier import TokenClassifier
 from hiretrace.operators.joins import lookup
-from hiretrace.operators.pages import all_page_versions, current_pages, is_usable, latest_per
+from hiretrace.operators.pages import all_page_versions, is_usable, latest_per
 from hiretrace.operators.similarity import nearest_sets
-from hiretrace.plans.inputs import job_link_texts, page_fetches
+from hiretrace.plans.inputs import job_link_texts, read_pages
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.sinks import is_stored, output_path
 from hiretrace.sources.tables import FETCH_LOG, LINK_LABELS, PAGE_LABELS, RUN_ARCHIVE, Table
@@ -47,7 +47,7 @@ def job_link_classifier(
         return labels.withColumn("tokens", link_tokens("href", "link_text"))
 
     classifier = _classifier(spark, examples, model_path, train)
-    pages = current_pages(page_fetches(spark, data_dir), "links")
+    pages = read_pages(spark, data_dir, "links")
     tokens = link_tokens("href", "text_spaced")
     links = pages.select("fetch_id", F.inline("links")).withColumn("tokens", tokens)
     return classifier.score(links, "true").selectExpr(

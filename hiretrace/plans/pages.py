@@ -19,10 +19,10 @@ from hiretrace.operators.pages import (
     spread,
 )
 from hiretrace.operators.postings import in_slots
-from hiretrace.plans.inputs import page_fetches
+from hiretrace.plans.inputs import crawl_state, page_fetches, read_pages
 from hiretrace.rules import DATED_REFRESH, NOT_SPECIFIED
 from hiretrace.sources.scratch import materialize
-from hiretrace.sources.sinks import output_path, write_table
+from hiretrace.sources.sinks import output_path, write_table, write_tables
 from hiretrace.sources.tables import PAGE_DUMP
 
 
@@ -38,22 +38,41 @@ def page_snapshot(spark: SparkSession, data_dir: str, *, output: str | None = No
     return stored.select("url_key", "fetch_id", "url", "fetched_at", "http_status", "html_chars")
 
 
+def parsed_pages(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Read the HTML of all current pages once, so that a series of other jobs need not.
+
+    With ``parsed_pages`` inside the data folder as ``output``, jobs that want the current pages
+    take them from there for as long as the fetch log is unchanged. The result says how much each
+    stored page holds.
+    """
+    state = crawl_state(spark, data_dir)
+    parts = ("links", "heading", "page_text", "page_lines", "json_records")
+    pages, path = current_pages(page_fetches(spark, data_dir), *parts), output_path(spark, output)
+    write_tables({f"crawl={state}": pages}, path)
+    return spark.read.parquet(path).select(
+        "url_key",
+        "fetch_id",
+        F.size("links").alias("links"),
+        F.length("page_text").alias("text_chars"),
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract each current page's first heading and whole text, menus and footer included."""
-    pages = current_pages(page_fetches(spark, data_dir), "heading", "page_text")
+    pages = read_pages(spark, data_dir, "heading", "page_text")
     return pages.select("fetch_id", "url_key", _heading(), "page_text")
 
 
 def page_links(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store the links of all current pages in document order, with both forms of their text."""
-    pages = current_pages(page_fetches(spark, data_dir), "links")
+    pages = read_pages(spark, data_dir, "links")
     return write_table(pages.select("fetch_id", F.inline("links")), output_path(spark, output))
 
 
 def link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make every link absolute and name the page that it leads to: the crawl's link graph."""
     extract = {"hrefs": F.col("links.href")}
-    pages = current_pages(page_fetches(spark, data_dir), "links", extract=extract)
+    pages = read_pages(spark, data_dir, "links", extract=extract)
     pages = materialize(pages, "pages")
     links = pages.select("fetch_id", "url_key", F.posexplode("hrefs").alias("at", "href")).select(
         "fetch_id",
@@ -68,7 +87,7 @@ def link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull up to three text cards from each page, for pages that show jobs without linking them."""
-    pages = current_pages(page_fetches(spark, data_dir), "boxes", extract={"cards": cards()})
+    pages = read_pages(spark, data_dir, "boxes", extract={"cards": cards()})
     return in_slots(pages, "cards", "fetch_id")
 
 

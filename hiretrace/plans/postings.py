@@ -22,11 +22,10 @@ from hiretrace.functions.text import empty_to_null
 from hiretrace.functions.urls import resolve, url_key
 from hiretrace.operators.graphs import chain_members
 from hiretrace.operators.joins import lookup, lookup_page
-from hiretrace.operators.pages import current_pages
 from hiretrace.operators.postings import in_slots
 from hiretrace.operators.search import IndexExtras
 from hiretrace.operators.sequences import BlockedWindow
-from hiretrace.plans.inputs import network_pages, open_search, page_fetches
+from hiretrace.plans.inputs import network_pages, open_search, read_pages
 from hiretrace.rules import BROAD_ROUTE, DATED_REFRESH, DEFAULT_RUN_TIME, STRICT_LINKS, Profile
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.tables import ROSTER
@@ -113,7 +112,7 @@ def posting_dates(
     Wording such as '3 days ago' counts back from the day on which the page was fetched.
     """
     extract = {"phrase": date_phrase("page_text")}
-    pages = current_pages(page_fetches(spark, data_dir), "page_text", extract=extract)
+    pages = read_pages(spark, data_dir, "page_text", extract=extract)
     phrase = F.col("phrase")
     dated = pages.where(phrase != "").withColumn("posted_on", posted_on(phrase, "fetched_at"))
     return dated.select(
@@ -128,7 +127,7 @@ def posting_dates(
 def structured_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read title, employer, place and date from the JSON-LD posting records that pages embed."""
     extract = {"records": posting_records("json_records")}
-    pages = current_pages(page_fetches(spark, data_dir), "json_records", extract=extract)
+    pages = read_pages(spark, data_dir, "json_records", extract=extract)
     return in_slots(pages, "records", "fetch_id").withColumnRenamed("slot", "record_no")
 
 

@@ -23,12 +23,11 @@ from hiretrace.operators.report import (
     text_cell,
     with_report_cells,
 )
-from hiretrace.operators.search import Search, index_pages
-from hiretrace.plans.inputs import open_search, open_stored_roster, page_fetches
+from hiretrace.operators.search import Search
+from hiretrace.plans.inputs import open_index, open_search, open_stored_roster
 from hiretrace.rules import DATED_REFRESH, STAGED_REFRESH
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.sinks import write_table
-from hiretrace.sources.tables import read_board_markers
 
 # Every save rewrites the roster, so their number is kept within bounds however many rows wait.
 ROWS_PER_SAVE, FEWEST_SAVES, MOST_SAVES = 10_000_000, 2, 10
@@ -76,9 +75,7 @@ def resumed_roster_refresh(
     path, roster = open_stored_roster(spark, data_dir, roster_path)
     pending = materialize(roster.where(_lacks_status(roster)).select("row_id"), "pending")
     if last_ids := _instalment_ends(pending):
-        markers = list(read_board_markers(spark, data_dir))
-        pages = index_pages(page_fetches(spark, data_dir), markers, STAGED_REFRESH)
-        pages = materialize(pages, "pages")
+        pages, markers = open_index(spark, data_dir, STAGED_REFRESH)
         for last_id in last_ids:
             is_due = _lacks_status(roster) & (F.col("row_id") <= last_id)
             search = Search.run(roster.where(is_due), pages, markers, STAGED_REFRESH)

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and overlapping work in it."""
 
 from __future__ import annotations
 

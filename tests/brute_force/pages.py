@@ -20,6 +20,10 @@ DATE_PHRASE = re.compile(
 )
 
 
+def parsed_pages(tables):
+    return [(key, f.fetch_id, len(page.links), len(page.text)) for key, f, page in tables.pages()]
+
+
 def page_texts(tables):
     return [(fetch.fetch_id, key, page.heading, page.text) for key, fetch, page in tables.pages()]
 

@@ -47,7 +47,14 @@ def test_resolution_agrees_with_urljoin(spark):
     whole = (
         "//b.example/../j", "https://B.example/./j", "mailto:jobs@a.example", " /g", "\n", "//a]"
     )
-    hrefs = (*map("".join, product(paths, tails)), *whole, "http://[job", "http://[::1]/j", "/[j")
+    hrefs = (
+        *map("".join, product(paths, tails)),
+        *whole,
+        "http://[job",
+        "http://[::1]/j",
+        "/[j",
+        "/a//b",
+    )
     pairs = list(product(bases, hrefs))
     resolved = evaluate(spark, urls.resolve("a", "b"), *zip(*pairs, strict=True))
     assert dict(zip(pairs, resolved, strict=True)) == {pair: web.resolve(*pair) for pair in pairs}

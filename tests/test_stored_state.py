@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hiretrace.plans import archive, refresh, sheets, sql
+from hiretrace.plans import archive, inputs, pages, postings, refresh, sheets, sql
 from hiretrace.sources.batches import AppendTable
 from hiretrace.sources.files import Folder
 from tests.brute_force import search
@@ -121,3 +121,15 @@ def test_loading_runs_again_replaces_only_those_runs(spark, tmp_path):
     archive.archive_job_rows(spark, second.write(tmp_path / "b"), output=output)
     stored = tuples(spark.read.parquet(output).select("run_id", "job_url"))
     assert sorted(stored) == [("2025-11-03_00-00-00", "/old/0"), ("2025-11-04_00-00-00", "/new")]
+
+
+def test_parsed_pages_stand_in_for_the_log_until_it_changes(spark, shapes, tmp_path, monkeypatch):
+    data_dir = shapes.write(tmp_path)
+    pages.parsed_pages(spark, data_dir, output=f"{data_dir}/parsed_pages")
+    stop_at_call(monkeypatch, inputs, "current_pages", 1)
+    expected = search.verified_postings(Tables(data_dir))
+    assert_same_rows(tuples(postings.verified_postings(spark, data_dir)), expected)
+
+    shapes.fetch("https://late.example", "<h1>A page that came later</h1>")
+    with pytest.raises(Stopped):
+        pages.page_texts(spark, shapes.write(tmp_path))
