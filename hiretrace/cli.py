@@ -35,6 +35,13 @@ _JOB_MODULES = (
     *(models, enrichment, page_streams, hiring_streams, posting_streams, host_streams),
 )
 
+_OPTION_HELP = {
+    "output": "where the job stores its tables; without it the run is a dry one",
+    "roster_path": "the Parquet roster to change; without it a scratch copy is changed",
+    "model_path": "where the model is stored",
+    "run_time": "an ISO time, by default the present",
+}
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules, by name."""
@@ -58,7 +65,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--result", help="store the returned table here instead of showing it")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+                command.add_argument(
+                    f"--{parameter.name.replace('_', '-')}",
+                    help=_OPTION_HELP.get(parameter.name, "default: %(default)s"),
+                    **_option(parameter),
+                )
     return parser
 
 

@@ -1,4 +1,4 @@
-"""Graph algorithms without a depth limit, as repeated joins.
+"""Chains and connected components of any length, as repeated joins.
 
 Each step is written to scratch space, which keeps plans short and lets a job outlive its
 executors. Edges are DataFrames with the columns ``source`` and ``target``.
@@ -6,19 +6,12 @@ executors. Edges are DataFrames with the columns ``source`` and ``target``.
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiretrace.operators.joins import lookup
 from hiretrace.sources.scratch import materialize
 
-# A zone is searched inside one task only if its edges times its starts stay below this.
-LOCAL_SEARCH_STEPS = 2_000_000
-
 
 def chain_ends(edges: DataFrame) -> DataFrame:
     """Follow edges, at most one from each node, as far as they go.
@@ -68,73 +61,6 @@ def chain_members(starts: DataFrame, edges: DataFrame) -> DataFrame:
         leaps = materialize(doubled.drop("via"), "leaps")
 
 
-def shortest_paths(
-    starts: DataFrame, edges: DataFrame, local_steps: int = LOCAL_SEARCH_STEPS
-) -> DataFrame:
-    """Every ``node`` that each ``start`` reaches, itself included, and the fewest ``steps`` to it.
-
-    Starts and edges belong to a ``zone``, and a path uses only edges of its start's zone. Nodes are
-    numbers. Zones that are measured to be small are searched side by side in one pass; the others
-    by one join per level. Both inputs are read several times and should be stored tables.
-    """
-    start_counts = starts.groupBy("zone").agg(F.count("*").alias("starts"))
-    sizes = edges.groupBy("zone").count().join(start_counts, "zone")
-    is_small = F.col("count") <= F.lit(local_steps) / F.col("starts")
-    zones = materialize(sizes.select("zone", is_small.alias("is_small")), "zones")
-    small, large = zones.where("is_small"), zones.where("not is_small")
-
-    def within(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-        return lookup(rows, chosen, "zone", "semi")
-
-    paths = starts.select("start", F.col("start").alias("node"), F.lit(0).alias("steps"))
-    paths = paths.union(_search_in_tasks(within(starts, small), within(edges, small)))
-    if large.count():
-        paths = paths.union(_search_by_levels(within(starts, large), within(edges, large)))
-    return paths
-
-
-def _search_in_tasks(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path_type = pa.struct({"start": pa.int64(), "node": pa.int64(), "steps": pa.int32()})
-        paths = []
-        for zone in (zone for batch in batches for zone in batch.to_pylist()):
-            neighbours = defaultdict(list)
-            for source, target in zone["edges"]:
-                neighbours[source].append(target)
-            for start in zone["starts"]:
-                steps, queue = {start: 0}, deque([start])
-                while queue:
-                    node = queue.popleft()
-                    for target in neighbours[node]:
-                        if target not in steps:
-                            steps[target] = steps[node] + 1
-                            queue.append(target)
-                            paths.append((start, target, steps[target]))
-            if len(paths) >= 100_000:
-                yield pa.RecordBatch.from_struct_array(pa.array(paths, path_type))
-                paths = []
-        yield pa.RecordBatch.from_struct_array(pa.array(paths, path_type))
-
-    pairs = F.collect_list(F.array("source", "target"))
-    zone_edges = edges.groupBy("zone").agg(pairs.alias("edges"))
-    zone_starts = starts.groupBy("zone").agg(F.collect_list("start").alias("starts"))
-    zones = zone_edges.join(zone_starts, "zone").drop("zone")
-    return zones.mapInArrow(search, "start bigint, node bigint, steps int")
-
-
-def _search_by_levels(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    onward = materialize(edges.withColumnRenamed("source", "node"), "edges")
-    seen = starts.select("zone", "start", F.col("start").alias("node"), F.lit(0).alias("steps"))
-    level = 0
-    while (frontier := seen.where(F.col("steps") == level)).count():
-        level += 1
-        reached = lookup(frontier, onward, ["zone", "node"], "inner")
-        seen = seen.union(reached.select("zone", "start", "target", F.lit(level)))
-        seen = seen.groupBy("zone", "start", "node").agg(F.min("steps").alias("steps"))
-        seen = materialize(seen, "seen")
-    return seen.where("steps > 0").drop("zone")
-
-
 def component_roots(edges: DataFrame) -> DataFrame:
     """The lowest node, ``root``, of the connected component of each ``node`` that is not that one.
 

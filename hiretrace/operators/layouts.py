@@ -17,8 +17,9 @@ from hiretrace.operators.joins import lookup
 
 # A place in a site's layout holds titles if this share of its texts are known titles.
 MIN_TITLE_SHARE = 0.5
-# A link text is generic if this many pages use it for several different addresses.
-MIN_GENERIC_PAGES = 2
+# A link text is generic if this many of the pages with it, and this share of them, use it for
+# several different addresses.
+MIN_GENERIC_PAGES, MIN_GENERIC_SHARE = 2, 1 / 3
 
 
 def unlinked_postings(blocks: DataFrame) -> DataFrame:
@@ -63,12 +64,16 @@ def generic_links(blocks: DataFrame) -> DataFrame:
         .select("*", resolve("url_key", "href").alias("job_url"), text_key("text").alias("wording"))
         .withColumn("job_key", url_key("job_url"))
     )
+    is_repeated = F.col("addresses") > 1
+    is_generic = (F.count_if(is_repeated) >= MIN_GENERIC_PAGES) & (
+        F.avg(is_repeated.cast("int")) >= MIN_GENERIC_SHARE
+    )
     generic_texts = (
         links.where("NOT is_title")
         .groupBy("wording", "url_key")
         .agg(F.count_distinct("job_key").alias("addresses"))
         .groupBy("wording")
-        .agg(F.expr(f"count_if(addresses > 1) >= {MIN_GENERIC_PAGES} AS is_generic"))
+        .agg(is_generic.alias("is_generic"))
         .where("is_generic")
     )
     return (

@@ -70,42 +70,46 @@ def title_head(title: Column | str) -> Column:
 
 
 def learn_standard_titles(usage: DataFrame) -> DataFrame:
-    """Each standard title's lower-cased ``phrase``, and its usual spelling, ``standard_title``.
+    """Each standard title's lower-cased ``phrase``, its usual spelling and its ``companies``.
 
-    ``usage`` has a ``title`` and the ``company`` that uses it in each row. ``variants`` counts the
-    titles with this head: a real job has several, a fixed text such as 'Apply now' only one.
+    ``usage`` has a ``title`` and the ``company`` that uses it in each row. A head must also occur
+    in several titles, as a real job does and a fixed text such as 'Apply now' does not.
     """
     spellings = usage.groupBy(title_head("title").alias("spelling")).agg(
-        F.count_distinct("company").alias("companies"), F.count_distinct("title").alias("variants")
-    )
-    heads = spellings.groupBy(F.lower("spelling").alias("head")).agg(
-        F.max(F.struct("companies", "spelling"))["spelling"].alias("standard_title"),
-        F.sum("companies").alias("companies"),
-        F.max("variants").alias("variants"),
+        F.count_distinct("company").alias("companies"), F.count_distinct("title").alias("titles")
     )
     words = F.split("head", " ")
-    heads = heads.where((F.col("companies") >= MIN_COMPANIES) & (F.size(words) <= MAX_TITLE_WORDS))
-    parts = heads.select("*", F.inline(word_runs(words, MAX_TITLE_WORDS)))
-    rivals = lookup(
-        parts, heads.selectExpr("head AS phrase", "companies AS rival"), "phrase", "inner"
+    heads = (
+        spellings.groupBy(F.lower("spelling").alias("head"))
+        .agg(
+            F.max(F.struct("companies", "spelling"))["spelling"].alias("standard_title"),
+            F.sum("companies").alias("companies"),
+            F.sum("titles").alias("titles"),
+        )
+        .where(f"companies >= {MIN_COMPANIES} AND titles > 1")
+        .where(F.size(words) <= MAX_TITLE_WORDS)
     )
+    parts = heads.select("*", F.inline(word_runs(words, MAX_TITLE_WORDS)))
+    rivals = heads.selectExpr("head AS phrase", "companies AS rival")
     return (
-        rivals.groupBy(*heads.columns)
+        lookup(parts, rivals, "phrase", "inner")
+        .groupBy(*heads.columns)
         .agg(F.max("rival").alias("rival"))
         .where(F.col("companies") >= MIN_SHARE_OF_SHORTER * F.col("rival"))
-        .selectExpr("head AS phrase", "standard_title", "variants")
+        .selectExpr("head AS phrase", "standard_title", "companies")
     )
 
 
 def match_standard_titles(titles: DataFrame, standards: DataFrame) -> DataFrame:
     """Each distinct ``title`` that contains a standard one, and the best such ``standard_title``.
 
-    The longest wins, then the earliest.
+    The longest wins, then the one that most companies use, then the earliest.
     """
     runs = word_runs(matches_of(F.lower("title"), _WORD), MAX_TITLE_WORDS)
     phrases = titles.select("title").distinct().select("title", F.inline(runs))
-    best = F.max_by("standard_title", F.struct("size", -F.col("at"))).alias("standard_title")
-    return lookup(phrases, standards, "phrase", "inner").groupBy("title").agg(best)
+    best = F.max_by("standard_title", F.struct("size", "companies", -F.col("at")))
+    matches = lookup(phrases, standards, "phrase", "inner")
+    return matches.groupBy("title").agg(best.alias("standard_title"))
 
 
 def full_english_title(title: Column) -> Column:

@@ -12,10 +12,10 @@ from hiretrace.functions.dates import as_utc, micros, time_bucket, utc_date, wee
 from hiretrace.functions.links import job_keys, link_addresses
 from hiretrace.functions.urls import host_of, is_web_address, url_key
 from hiretrace.operators.discovery import probe_addresses
-from hiretrace.operators.graphs import shortest_paths
 from hiretrace.operators.joins import lookup, lookup_page
 from hiretrace.operators.link_rank import page_rank
 from hiretrace.operators.pages import is_answered, latest_per
+from hiretrace.operators.reach import explore
 from hiretrace.operators.sequences import BLOCK_SPAN, fetch_order
 from hiretrace.plans.inputs import open_search, page_fetches, read_pages
 from hiretrace.rules import DEFAULT_RUN_TIME, POLITE_PAUSE
@@ -220,25 +220,25 @@ def careers_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     extract = {
         "zone": host_of("url_key"),
-        "is_listing": F.size(job_keys()) > 1,
+        "goal": F.when(F.size(job_keys()) > 1, F.col("url_key")),
         "targets": F.array_distinct(F.transform(link_addresses("url_key"), url_key)),
     }
     pages = read_pages(spark, data_dir, "links", extract=extract)
     pages = materialize(pages, "pages")
     links = pages.selectExpr("zone", "fetch_id AS source", "explode(targets) AS url_key")
-    edges = lookup(links, pages.selectExpr("url_key", "fetch_id AS target"), "url_key", "inner")
+    targets = pages.selectExpr("url_key", "fetch_id AS target", "goal")
+    edges = materialize(lookup(links, targets, "url_key", "inner").drop("url_key"), "edges")
+
     roster = ROSTER.read(spark, data_dir).select("row_id", "website")
-    home_pages = pages.selectExpr("url_key", "zone", "fetch_id AS start")
+    home_pages = pages.selectExpr("url_key", "zone", "fetch_id AS start", "goal")
     homes = lookup_page(roster, site_tested(), home_pages, "inner")
-
-    starts = materialize(homes.select("zone", "start").distinct(), "starts")
-    paths = shortest_paths(starts, materialize(edges.drop("url_key"), "edges"))
-    listings = pages.where("is_listing").selectExpr("fetch_id AS node", "url_key AS listing_key")
-    nearest = "min(if(listing_key IS NULL, null, struct(steps AS click_depth, listing_key)))"
-    sites = lookup(paths, listings, "node").groupBy("start").agg(
-        F.expr(nearest).alias("nearest"), F.count("*").alias("reachable_pages")
+    starts = materialize(homes.select("zone", "start", "goal").distinct(), "starts")
+    return lookup(homes, explore(starts, edges), "start").selectExpr(
+        "row_id",
+        "nearest.steps AS click_depth",
+        "nearest.goal AS listing_key",
+        "reached AS reachable_pages",
     )
-    return lookup(homes, sites, "start").select("row_id", "nearest.*", "reachable_pages")
 
 
 def _distinct_fetches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,11 +135,11 @@ def _listing_blocks(spark: SparkSession, data_dir: str, search: Search) -> DataF
     """The listings' text blocks, marked by whether they hold a title that listings link to."""
     pages = _read_pages(spark, data_dir, search, search.routes, "listing_url", "blocks")
     blocks = materialize(in_slots(pages, "blocks", "url_key"), "blocks")
-    # A job's link has its own wording and an id in its address; menu links have neither.
+    # A job's address has an id in its path, which that of a menu link lacks.
     linked_titles = search.postings().where(F.col("job_url").rlike(r"[^/]/[^/].*\d"))
     usage = linked_titles.selectExpr("listing_url AS company", "link_text AS title")
     short_texts = blocks.where(F.length("text") <= MAX_TITLE_LENGTH).selectExpr("text AS title")
-    standards = learn_standard_titles(materialize(usage, "titles")).where("variants > 1")
+    standards = learn_standard_titles(materialize(usage, "titles"))
     titles = match_standard_titles(short_texts, standards).withColumnRenamed("title", "text")
     marked = lookup(blocks, titles, "text").withColumn("is_title", F.isnotnull("standard_title"))
     return materialize(marked, "blocks")

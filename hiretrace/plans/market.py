@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from hiretrace.functions.companies import network_slug, network_url, site_key, site_tested
 from hiretrace.functions.postings import title_and_location
 from hiretrace.functions.text import text_key
-from hiretrace.operators.joins import lookup_page
+from hiretrace.operators.joins import lookup, lookup_page
 from hiretrace.operators.postings import in_slots
+from hiretrace.operators.search import Search
 from hiretrace.plans.inputs import open_search
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.tables import read_board_markers
@@ -22,8 +23,9 @@ NO_BOARD = "(none)"
 def hiring_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count open postings and hiring companies by location and sector."""
     _, location = title_and_location()
-    postings = _labelled_postings(spark, data_dir, F.lower(location).alias("place"))
-    counts = _reach(postings.replace(PLACE_SPELLINGS, subset=["place"]), "place")
+    place = F.lower(location)
+    respelt = (F.when(place == spelling, usual) for spelling, usual in PLACE_SPELLINGS.items())
+    counts = _reach(open_search(spark, data_dir), "place", F.coalesce(*respelt, place))
     # A sector has at most one row for each location word.
     share = F.col("postings") / F.sum("postings").over(Window.partitionBy("sector"))
     return counts.select("place", "sector", "postings", "companies", share.alias("sector_share"))
@@ -31,7 +33,7 @@ def hiring_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_titles_by_sector(spark: SparkSession, data_dir: str, *, titles: int = 10) -> DataFrame:
     """Rank the job titles that most companies in each sector are hiring for."""
-    counts = _reach(_labelled_postings(spark, data_dir, _title_key()), "title_key")
+    counts = _reach(open_search(spark, data_dir), "title_key", _title_key())
     order = Window.partitionBy("sector").orderBy(
         F.desc("companies"), F.desc("postings"), "title_key"
     )
@@ -96,16 +98,27 @@ def _title_key() -> Column:
     return text_key(title).alias("title_key")
 
 
-def _labelled_postings(spark: SparkSession, data_dir: str, label: Column) -> DataFrame:
-    """Every open posting with a label made from it, and its company's sector and site key."""
-    search = open_search(spark, data_dir)
-    postings = search.postings().select("listing_url", "job_url", label)
-    return search.credit(postings, "sector", site_key().alias("site_key"))
-
+def _reach(search: Search, name: str, label: Column) -> DataFrame:
+    """Count distinct job addresses and distinct sites for each sector and label of a posting.
 
-def _reach(postings: DataFrame, label: str) -> DataFrame:
-    """Distinct addresses and distinct sites, so that a company listed twice counts once."""
-    return postings.groupBy("sector", label).agg(
-        F.count_distinct("job_url").alias("postings"),
-        F.count_distinct("site_key").alias("companies"),
+    Sites that have one and the same listing are counted first and go on as one group, so a listing
+    that many share is not multiplied out.
+    """
+    companies = search.companies("sector", site_key().alias("site_key"))
+    sites = companies.select("sector", "site_key", "listing_url").distinct()
+    repeated = sites.groupBy("site_key").count().where("count > 1")
+    group = F.expr("if(count IS NULL, 'listing ' || listing_url, 'site ' || site_key) AS group")
+    groups = (
+        lookup(sites, repeated, "site_key")
+        .groupBy("sector", "listing_url", group)
+        .agg(F.count("site_key").alias("sites"))
+    )
+    postings = search.postings().select("listing_url", "job_url", label.alias(name))
+    counted = "stack(2, job_url, 1L, 0L, group, 0L, sites) AS (identity, postings, companies)"
+    return (
+        lookup(groups, postings, "listing_url", "inner")
+        .selectExpr("sector", name, counted)
+        .distinct()
+        .groupBy("sector", name)
+        .agg(F.sum("postings").alias("postings"), F.sum("companies").alias("companies"))
     )

@@ -140,7 +140,8 @@ def posting_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     facts = {
         "record": F.get(posting_records("json_records"), 0),
-        "heading": empty_to_null("heading"),
+        # A heading that does not open the page's title is often just the company's name.
+        "heading": F.when(F.startswith("page_lines", "heading"), empty_to_null("heading")),
         "field": labelled_location("page_lines"),
         "phrase": date_phrase("page_lines"),
     }

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from hiretrace.operators.joins import lookup
 from hiretrace.sources.files import Folder
 
-# After this many batches an upserted table is folded into one, which keeps reads short.
-FOLD_EVERY = 24
+# An upserted table is folded into one batch once it has this many new ones, and this share as many
+# as were folded before. The share keeps the total cost of folding linear in the table's growth.
+FOLD_EVERY, FOLD_SHARE = 24, 0.25
 
 
 class AppendTable:
@@ -74,7 +75,8 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Merge the rows in as that batch, and return them as stored."""
         self._changes.append(rows, batch_id)
-        if len(self._live_batches(batch_id + 1)[1]) >= FOLD_EVERY:
+        _, unfolded = self._live_batches(batch_id + 1)
+        if unfolded and len(unfolded) >= max(FOLD_EVERY, FOLD_SHARE * unfolded[0]):
             self._folded.append(self._combined(batch_id + 1, None), batch_id)
         return self._changes.read([batch_id]).drop("batch")
 

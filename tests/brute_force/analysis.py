@@ -246,8 +246,9 @@ def posting_catalog(tables):
     for key, (row_id, text) in (link for link in links if link[0] in tables.snapshot):
         fetch, root = tables.snapshot[key], tables.page(key).root
         field = leftmost(r"(?m)^Location:\s*([^\n·]+)", "\n".join(root.pieces())).strip() or None
-        heading = next((h1.tight() for h1 in root.find("h1")), "") or split(text)[0]
-        from_page = heading, None, field, dates.get(fetch.fetch_id)
+        heading = next((h1.tight() for h1 in root.find("h1")), "")
+        title = heading if heading and root.pieces()[0].startswith(heading) else split(text)[0]
+        from_page = title, None, field, dates.get(fetch.fetch_id)
         values = zip(records.get(fetch.fetch_id, from_page), from_page, strict=True)
         if field or fetch.fetch_id in records or fetch.fetch_id in dates:
             yield (key, row_id, *(b if a is None else a for a, b in values), fetch.fetched_at)

@@ -21,9 +21,10 @@ def test_spellings_of_a_title_come_together(spark, tmp_path):
         "Trainee Sales Associate III": ("Sales Associate", "trainee", True),
         "senior lighthouse keeper - Coast": ("Lighthouse Keeper", "senior", False),
         "???": ("???", None, False),
+        "Apply now": ("Apply Now", None, False),
     }
     folder = DataFolder()
-    for row_id, title in enumerate([*expected, None, "Not specified"]):
+    for row_id, title in enumerate([*expected, "Apply now", None, "Not specified"]):
         folder.report(row_id, at(), ("/job", title))
     result = tuples(enrichment.canonical_job_titles(spark, folder.write(tmp_path)))
     assert {row[0]: row[1:4] for row in result} == expected

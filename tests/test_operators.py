@@ -14,6 +14,7 @@ from hiretrace.operators import graphs
 from hiretrace.operators.joins import lookup
 from hiretrace.operators.link_rank import page_rank
 from hiretrace.operators.pages import current_pages
+from hiretrace.operators.reach import explore
 from hiretrace.operators.sequences import BlockedWindow, number_rows
 from hiretrace.operators.similarity import nearest_sets, one_edit_pairs
 from hiretrace.plans.inputs import page_fetches
@@ -103,16 +104,29 @@ def test_components_of_shuffled_chains_and_a_star(spark):
     assert_same_rows(tuples(graphs.component_roots(stored(spark, edges, EDGES))), expected)
 
 
-@pytest.mark.parametrize("local_steps", [0, 5, 1000])
-def test_shortest_paths_are_the_same_in_a_task_and_by_joins(spark, local_steps):
-    ring = [("a", node, (node + hop) % 6) for node in range(6) for hop in (1, 2)]
-    edges = stored(
-        spark, [*ring, ("a", 5, 10), ("b", 10, 11), ("b", 11, 0)], f"zone string, {EDGES}"
+@pytest.mark.parametrize("local_rows", [3, 1000])
+def test_reach_is_the_same_inside_a_task_and_by_joins(spark, local_rows):
+    hub = [(0, 1), (0, 2), (0, 3), (1, 0), (2, 0), (3, 10)]
+    around_it = [(4, 5), (5, 0), (5, 6), (7, 3), (7, 8)]
+    goals = {2: "b", 3: "a", 6: "c", 11: "d", 20: "e"}
+    links = [("big", *edge) for edge in hub + around_it] + [("small", 10, 11), ("small", 11, 0)]
+    edges = [(*link, goals.get(link[2])) for link in links]
+    expected = {
+        ("big", 1): (5, {"steps": 2, "goal": "a"}),
+        ("big", 2): (5, {"steps": 0, "goal": "b"}),
+        ("big", 4): (8, {"steps": 2, "goal": "c"}),
+        ("big", 7): (4, {"steps": 1, "goal": "a"}),
+        ("big", 9): (1, None),
+        ("small", 10): (3, {"steps": 1, "goal": "d"}),
+        (None, 20): (1, {"steps": 0, "goal": "e"}),
+    }
+    starts = [(zone, start, goals.get(start)) for zone, start in expected]
+    found = explore(
+        stored(spark, starts, "zone string, start bigint, goal string"),
+        stored(spark, edges, f"zone string, {EDGES}, goal string"),
+        local_rows,
     )
-    starts = stored(spark, [("a", 0), ("b", 10), (None, 20)], "zone string, start bigint")
-    expected = [(0, node, (node + 1) // 2) for node in range(6)] + [(0, 10, 4), (20, 20, 0)]
-    expected += [(10, 10, 0), (10, 11, 1), (10, 0, 2)]
-    assert_same_rows(tuples(graphs.shortest_paths(starts, edges, local_steps)), expected)
+    assert sorted(tuples(found)) == [(start, *result) for (_, start), result in expected.items()]
 
 
 def test_page_rank_with_a_hub_a_closed_ring_and_a_long_dead_end(spark):
