@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     # A search runs more small stages than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Rows hold whole pages, of which the default batch of 4096 can exhaust a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -53,6 +53,12 @@ def is_stored(spark: SparkSession, path: str) -> bool:
     return Folder(spark, path).exists()
 
 
+def readable_version(spark: SparkSession, path: str) -> str | None:
+    """Where a reader finds the table, also if a stopped run left it between its two renames."""
+    target = Folder(spark, path)
+    return next((str(at) for at in (target, _versions_of(target) / "ready") if at.exists()), None)
+
+
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
     with replacing(table.sparkSession, path) as staged:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiretrace.sources.files import Folder
+from hiretrace.sources.sinks import readable_version
 from hiretrace.sources.spreadsheet import read_roster_sheet
 
 # Board markers are rules kept by hand, and become literals in the query plan.
@@ -76,10 +77,10 @@ class RosterTable(Table):
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read ``roster.parquet``, or the sheet ``roster.csv`` if the folder has only that."""
-        path, sheet = self.path(data_dir), f"{data_dir}/{self.name}.csv"
-        if not Folder(spark, path).exists() and Folder(spark, sheet).exists():
+        stored, sheet = readable_version(spark, self.path(data_dir)), f"{data_dir}/{self.name}.csv"
+        if not stored and Folder(spark, sheet).exists():
             return read_roster_sheet(spark, sheet)
-        return self.read_at(spark, path)
+        return self.read_at(spark, stored or self.path(data_dir))
 
     def read_at(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the Parquet roster at ``path``, giving the declared columns their types."""

@@ -18,6 +18,7 @@ def pytest_addoption(parser):
         default="sf0.001",
         help="the folder under TEST_DATA_DIR that jobs are compared on, together with odd rows",
     )
+    parser.addoption("--seed", type=int, default=1, help="the seed of the random odd rows")
 
 
 @pytest.fixture(scope="session")
@@ -49,7 +50,8 @@ def test_data():
 def data_dir(test_data, tmp_path_factory, pytestconfig):
     """Generated tables with the hand-made odd rows added."""
     generated = test_data / pytestconfig.getoption("tables")
-    return odd_rows().include(generated).write(tmp_path_factory.mktemp("tables"))
+    folder = odd_rows(pytestconfig.getoption("seed"))
+    return folder.include(generated).write(tmp_path_factory.mktemp("tables"))
 
 
 @pytest.fixture(scope="session")

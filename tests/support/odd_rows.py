@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 from tests.support.tables import DataFolder, at, listing
+from tests.support.tangle import add_tangle
 
 BOARD = "https://jobs.quillhire.example"
 NETWORK = "https://www.worknet.example/company"
@@ -14,9 +15,10 @@ JOB_PAGE = "<h1>The role</h1><p>Hybrid role. Posted today</p>"
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
 
-def odd_rows():
+def odd_rows(seed):
     folder = DataFolder(first_id=1_000_000)
     add_site_shapes(folder)
+    add_tangle(folder, seed)
     for add in (_companies, _markup, _dates, _histories, _graphs, _archive, _sheets):
         add(folder)
     for table in ("fetch_log", "run_archive", "roster_sheets"):

@@ -7,6 +7,7 @@ import pytest
 from hiretrace.plans import archive, inputs, pages, postings, refresh, sheets, sql
 from hiretrace.sources.batches import AppendTable
 from hiretrace.sources.files import Folder
+from hiretrace.sources.tables import ROSTER
 from tests.brute_force import search
 from tests.brute_force.web import Tables
 from tests.support.tables import (
@@ -32,6 +33,7 @@ def test_a_refresh_stopped_in_mid_swap_is_finished_and_then_changes_nothing(
     with pytest.raises(Stopped):
         refresh.dated_roster_refresh(spark, data_dir, roster_path=path)
     first_version = read_rows(tmp_path / "_versions/roster.parquet/ready")
+    assert ROSTER.read(spark, data_dir).count() == len(expected)
 
     assert_same_rows(
         tuples(refresh.dated_roster_refresh(spark, data_dir, roster_path=path)), expected
