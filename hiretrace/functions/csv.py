@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_QUOTED = '"(?:[^"]++|"")*+"'
+_INSIDE = '(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = f'(?:{_QUOTED}|(?!")){_PLAIN}'
+_FIELD = f'(?:"{_INSIDE}"|(?!")){_PLAIN}'
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
 _LINE_END = r"(?:\r?\n|\z)"
 
@@ -32,8 +32,11 @@ def split_fields(record: Column | str) -> Column:
     """The fields of a record, unquoted and otherwise unchanged."""
 
     def unquoted(field: Column) -> Column:
-        inside = F.regexp_replace(field, '^"|"(")?', "$1")
-        return F.when(field.startswith('"'), inside).otherwise(field)
+        inside, after = (
+            F.regexp_extract(field, f'(?s)^"({_INSIDE})"(.*)', part) for part in (1, 2)
+        )
+        text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), text).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.transform(fields, unquoted)

@@ -22,6 +22,9 @@ cloudpickle.register_pickle_by_value(markup)
 # A card is one of a page's first ten boxes that has more than ten characters; three are kept.
 CARD_BOXES, CARD_MIN_LENGTH, CARD_SLOTS = 10, 11, 3
 
+# With fewer splits than this for each core, many cores idle while the last splits are read.
+MIN_SPLITS_PER_CORE = 3
+
 LINKS_TYPE = "array<struct<link_pos:int, href:string, text_tight:string, text_spaced:string>>"
 
 # What can be read from a page: the column's name, its type and the reader that fills it.
@@ -81,8 +84,8 @@ def current_pages(
 
     ``extract`` replaces the parts in turn by columns computed from them. Pages are read and cut
     down by the task that scans them, so only the extract is shuffled and never the HTML. The
-    exception is a log with too few splits to occupy the cluster: there the shuffle comes first,
-    because it spreads the reading.
+    exception is a log with too few splits to keep the cluster evenly busy: there the shuffle comes
+    first, because it spreads the reading.
     """
     if _is_poorly_split(fetches):
         return cut_down(read_markup(latest_per(fetches, *keys), *parts), parts, extract)
@@ -103,7 +106,7 @@ def all_page_versions(fetches: DataFrame, *parts: str, extract: Extract) -> Data
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Hand a scan with fewer splits than cores to all of them, before costly work on each row."""
+    """Deal the rows of a scan with few splits out to all cores, before costly work on each."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if _is_poorly_split(rows) else rows
 
@@ -147,4 +150,5 @@ def cards() -> Column:
 
 
 def _is_poorly_split(rows: DataFrame) -> bool:
-    return rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.rdd.getNumPartitions() < MIN_SPLITS_PER_CORE * cores

@@ -69,7 +69,7 @@ def listing_layout_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     blocks = _listing_blocks(spark, data_dir, search)
     unlinked = unlinked_postings(blocks).withColumn("title_from", F.lit("layout"))
     generic = materialize(generic_links(blocks), "generic")
-    job_pages = _read_pages(spark, data_dir, search, generic, "job_url", "heading", "page_lines")
+    job_pages = _reread_pages(spark, data_dir, search, generic, "job_url", "heading", "page_lines")
     titles = {
         "job_page": empty_to_null(F.regexp_replace("heading", r"\s*#\d+\z", "")),
         "address": title_in_address("job_url"),
@@ -133,7 +133,7 @@ def free_text_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _listing_blocks(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
     """The listings' text blocks, marked by whether they hold a title that listings link to."""
-    pages = _read_pages(spark, data_dir, search, search.routes, "listing_url", "blocks")
+    pages = _reread_pages(spark, data_dir, search, search.routes, "listing_url", "blocks")
     blocks = materialize(in_slots(pages, "blocks", "url_key"), "blocks")
     # A job's address has an id in its path, which that of a menu link lacks.
     linked_titles = search.postings().where(F.col("job_url").rlike(r"[^/]/[^/].*\d"))
@@ -145,7 +145,7 @@ def _listing_blocks(spark: SparkSession, data_dir: str, search: Search) -> DataF
     return materialize(marked, "blocks")
 
 
-def _read_pages(
+def _reread_pages(
     spark: SparkSession, data_dir: str, search: Search, rows: DataFrame, address: str, *parts: str
 ) -> DataFrame:
     """Go back to the log for parts that the index lacks, but only for the pages that rows name."""

@@ -40,9 +40,8 @@ def read_pages(
     if parsed.exists() and (fresh := parsed / f"crawl={crawl_state(spark, data_dir)}").exists():
         pages = spark.read.parquet(str(fresh))
         if set(parts) <= set(pages.columns):
-            return cut_down(
-                pages.select("url_key", "fetch_id", "fetched_at", *parts), parts, extract
-            )
+            wanted = pages.select("url_key", "fetch_id", "fetched_at", *parts)
+            return cut_down(wanted, parts, extract)
     return current_pages(page_fetches(spark, data_dir), *parts, extract=extract)
 
 

@@ -52,9 +52,8 @@ def read_roster_sheet(spark: SparkSession, path: str) -> DataFrame:
     sheet = spark.read.options(**_DIALECT).csv(path, multiLine=True)
     headers = sheet.columns
     name = next((header for header in NAME_HEADERS if header in headers), None)
-    website = next(
-        (header for header in (*WEBSITE_HEADERS, *headers[1:2]) if header in headers), None
-    )
+    website_headers = (*WEBSITE_HEADERS, *headers[1:2])
+    website = next((header for header in website_headers if header in headers), None)
     if website is None:
         raise ValueError(f"{path} has no website column")
     names = {header: cell for cell, header in REPORT_HEADERS.items() if header not in NAME_HEADERS}

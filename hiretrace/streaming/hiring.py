@@ -18,10 +18,10 @@ from hiretrace.operators.pages import LINKS_TYPE, latest_per, usable_fetches
 from hiretrace.operators.report import hiring_status
 from hiretrace.operators.search import Search, index_pages
 from hiretrace.rules import MAIN_ROUTE, RANKED_HIRING
-from hiretrace.sources.batches import CorrectedTable, UpsertTable
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.tables import PINNED_NAMES, ROSTER, read_board_markers
 from hiretrace.streaming.runner import FetchStream
+from hiretrace.streaming.state import CorrectedTable, UpsertTable
 
 
 def stream_hiring_status(

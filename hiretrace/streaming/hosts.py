@@ -11,12 +11,12 @@ from hiretrace.functions.companies import site_tested
 from hiretrace.functions.dates import micros, micros_between, time_bucket, utc_date
 from hiretrace.functions.urls import url_key
 from hiretrace.operators.joins import lookup
-from hiretrace.operators.pages import is_answered, is_usable, latest_per
+from hiretrace.operators.pages import is_answered, is_usable
 from hiretrace.operators.sequences import BLOCK_SPAN, fetch_order
 from hiretrace.rules import POLITE_PAUSE
-from hiretrace.sources.batches import CorrectedTable
 from hiretrace.sources.tables import ROSTER
 from hiretrace.streaming.runner import FetchStream, Journal, days_of
+from hiretrace.streaming.state import CorrectedTable
 
 # A window with fewer requests than this says too little about its host to be flagged.
 MIN_WINDOW_FETCHES = 3
@@ -151,10 +151,11 @@ class SiteAlerts(FetchStream):
         sites = fresh.select("url_key").distinct()
         stored, is_replayed = self.alerts.read(batch_id, sites), utc_date("fetched_at") >= days[0]
         # A site's last alert before the replay stands in for all of its earlier fetches.
-        last_alerts = latest_per(stored.where(~is_replayed), "url_key")
+        last = F.max_by(F.struct(*batch.columns), F.struct("fetched_at", "fetch_id")).alias("last")
+        last_alerts = stored.where(~is_replayed).groupBy("url_key").agg(last).select("last.*")
         recent = self.journal.table.read().where(F.col("fetch_day") >= days[0])
         fetches = lookup(recent, sites, "url_key", "semi").select(*batch.columns)
-        changes = _state_changes(fetches.unionByName(last_alerts.select(*batch.columns)))
+        changes = _state_changes(fetches.unionByName(last_alerts))
         self.alerts.correct(changes.where(is_replayed), stored.where(is_replayed), batch_id)
 
     def result(self) -> DataFrame:

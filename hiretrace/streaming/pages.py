@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from hiretrace.functions.text import SPACE
 from hiretrace.operators.pages import recency, usable_fetches
-from hiretrace.sources.batches import AppendTable, UpsertTable
+from hiretrace.sources.batches import AppendTable
 from hiretrace.sources.tables import FETCH_LOG
 from hiretrace.streaming.runner import FetchStream, fetch_day, unseen
+from hiretrace.streaming.state import UpsertTable
 
 
 def stream_fetch_ingest(

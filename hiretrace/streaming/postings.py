@@ -20,9 +20,10 @@ from hiretrace.operators.pages import (
     usable_fetches,
 )
 from hiretrace.operators.postings import in_slots
-from hiretrace.sources.batches import AppendTable, CorrectedTable, UpsertTable
+from hiretrace.sources.batches import AppendTable
 from hiretrace.sources.scratch import materialize
 from hiretrace.streaming.runner import FetchStream, Journal, on_days_of
+from hiretrace.streaming.state import CorrectedTable, UpsertTable
 
 FOLLOW_UP_WITHIN = timedelta(hours=1)
 

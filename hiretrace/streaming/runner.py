@@ -13,12 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from hiretrace.functions.dates import utc_date
 from hiretrace.operators.joins import lookup
 from hiretrace.sources.batches import AppendTable
+from hiretrace.sources.files import Folder
 from hiretrace.sources.scratch import scratch_scope
 from hiretrace.sources.sinks import output_path
 from hiretrace.sources.tables import FETCH_LOG
 
 # Enough to keep a large cluster busy, few enough that a backlog is saved in steps.
 FILES_PER_BATCH = 10_000
+_CHECKPOINT = "_checkpoint"
 
 
 class FetchStream(ABC):
@@ -48,11 +50,15 @@ class FetchStream(ABC):
             with scratch_scope(self.spark):
                 self.absorb(batch, batch_id)
 
+        # Batch numbers start again without the checkpoint, and the tables would skip them as known.
+        stored = Folder(self.spark, self.path).child_names()
+        if stored and _CHECKPOINT not in stored:
+            raise ValueError(f"{self.path} is not empty, but holds no checkpoint of a stream")
         trigger = {"processingTime": poll_interval} if poll_interval else {"availableNow": True}
         return (
             self.prepare(FETCH_LOG.read_stream(self.spark, self.data_dir, files_per_batch))
             .writeStream.foreachBatch(absorb)
-            .option("checkpointLocation", f"{self.path}/_checkpoint")
+            .option("checkpointLocation", f"{self.path}/{_CHECKPOINT}")
             .trigger(**trigger)
             .start()
         )

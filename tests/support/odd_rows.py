@@ -250,6 +250,7 @@ def _sheets(folder):
         'Company,Link\n5" disk,new.example\n""\n,\n',
         "Website URL,Startup,My Scraping Status\nnew.example,007\nnull,NA,\nlong.example,1,2,3\n ",
         '"Website URL"',
+        'Startup,Website\n"Half" and "half",half.example',
         'Startup,Website URL\nQuoted,"last.example"',
     )
     for text in texts:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hiretrace.operators import graphs
 from hiretrace.operators.joins import lookup
 from hiretrace.operators.link_rank import page_rank
-from hiretrace.operators.pages import current_pages
+from hiretrace.operators.pages import MIN_SPLITS_PER_CORE, current_pages
 from hiretrace.operators.reach import explore
 from hiretrace.operators.sequences import BlockedWindow, number_rows
 from hiretrace.operators.similarity import nearest_sets, one_edit_pairs
@@ -48,7 +48,7 @@ def test_lookup_splits_a_hot_key_even_against_a_grouped_table(spark):
 
 def test_a_well_split_log_is_read_without_shuffling_html(spark, tables, tmp_path):
     rows = [vars(row) for row in tables.rows("fetch_log")]
-    files = spark.sparkContext.defaultParallelism
+    files = MIN_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
     for part in range(files):
         write_rows(tmp_path / f"fetch_log.parquet/{part}.parquet", "fetch_log", rows[part::files])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from hiretrace.cli import all_jobs
 from hiretrace.sources.batches import AppendTable
 from hiretrace.streaming import sql
-from hiretrace.streaming.hosts import CrawlVisits, stream_host_error_windows
+from hiretrace.streaming.hosts import CrawlVisits, stream_host_error_windows, stream_site_alerts
 from tests.brute_force import pages, search
 from tests.support.tables import (
     DataFolder,
@@ -98,6 +98,22 @@ def test_late_successes_withdraw_a_flag(spark, tmp_path):
         assert stream_host_error_windows(spark, str(tmp_path), output=output).count() == flagged
 
 
+def test_alerts_go_on_from_the_later_of_two_tied_fetches(spark, tmp_path):
+    log, output, site = DataFolder(), str(tmp_path / "out"), "https://a.example"
+    write_rows(tmp_path / "roster.parquet", "roster", [log.company("A", site)])
+    parts = [log.fetch(site, status=503), log.fetch(site)], [log.fetch(site, when=at(days=1))]
+    for number, fetches in enumerate(parts):
+        deliver(tmp_path, number, fetches)
+        alerts = stream_site_alerts(spark, str(tmp_path), output=output)
+    assert sorted(tuples(alerts.select("fetch_id", "new_state"))) == [(0, "down"), (1, "up")]
+
+
+def test_tables_without_their_checkpoint_are_refused(spark, data_dir, tmp_path):
+    (tmp_path / "journal").mkdir()
+    with pytest.raises(ValueError, match="no checkpoint"):
+        stream_host_error_windows(spark, data_dir, output=str(tmp_path))
+
+
 def test_a_running_stream_joins_two_visits_when_a_late_row_arrives(spark, tmp_path):
     (tmp_path / "fetch_log.parquet").mkdir()
     log, visits = DataFolder(), CrawlVisits(spark, str(tmp_path), str(tmp_path / "out"))
