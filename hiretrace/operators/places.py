@@ -94,13 +94,16 @@ def learn_places(fields: DataFrame, known: DataFrame) -> DataFrame:
     A new city gets the country that most often stands in the same field, if any does.
     """
     parts = fields.distinct().select(
-        "*", F.explode(F.split("field", rf"[,;/()]|{SPACE}(?:[-–]|or){SPACE}")).alias("part")
+        "host",
+        F.xxhash64("field").alias("field_id"),
+        F.split("field", rf"[,;/()]|{SPACE}(?:[-–]|or){SPACE}").alias("part"),
     )
+    parts = parts.withColumn("part", F.explode("part"))
     parts = lookup(parts.select("*", _phrase("part").alias("phrase")), known, "phrase")
-    countries = parts.groupBy("field").agg(F.min("country").alias("beside"))
+    countries = parts.groupBy("field_id").agg(F.min("country").alias("beside"))
     is_name = F.col("phrase").rlike(rf"^\S+( \S+){{0,{MAX_PLACE_WORDS - 1}}}\z")
     new = parts.where(F.isnull("country") & is_name & work_mode(F.col("part")).isNull())
-    cities = lookup(new, countries, "field").groupBy("phrase").agg(
+    cities = lookup(new, countries, "field_id").groupBy("phrase").agg(
         F.mode(strip("part"), deterministic=True).alias("city"),
         F.mode("beside", deterministic=True).alias("country"),
         F.count_distinct("host").alias("hosts"),

@@ -106,10 +106,12 @@ def match_standard_titles(titles: DataFrame, standards: DataFrame) -> DataFrame:
     The longest wins, then the one that most companies use, then the earliest.
     """
     runs = word_runs(matches_of(F.lower("title"), _WORD), MAX_TITLE_WORDS)
-    phrases = titles.select("title").distinct().select("title", F.inline(runs))
+    # Each run carries a digest, because a long title repeated for all of its runs would be huge.
+    distinct = titles.select("title").distinct().withColumn("digest", F.sha1("title"))
+    matches = lookup(distinct.select("digest", F.inline(runs)), standards, "phrase", "inner")
     best = F.max_by("standard_title", F.struct("size", "companies", -F.col("at")))
-    matches = lookup(phrases, standards, "phrase", "inner")
-    return matches.groupBy("title").agg(best.alias("standard_title"))
+    chosen = matches.groupBy("digest").agg(best.alias("standard_title"))
+    return distinct.join(chosen, "digest").drop("digest")
 
 
 def full_english_title(title: Column) -> Column:

@@ -29,7 +29,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(table: DataFrame, name: str) -> DataFrame:
     """Compute a table now and return it without its lineage."""
     path = scratch_path(table.sparkSession, name)
-    table.write.parquet(path)
+    table.write.parquet(path, compression="zstd")
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

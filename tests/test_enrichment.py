@@ -20,6 +20,7 @@ def test_spellings_of_a_title_come_together(spark, tmp_path):
         "Sales Associate": ("Sales Associate", None, True),
         "Trainee Sales Associate III": ("Sales Associate", "trainee", True),
         "senior lighthouse keeper - Coast": ("Lighthouse Keeper", "senior", False),
+        "Engineer," + " and more" * 20_000: ("Engineer", None, True),
         "???": ("???", None, False),
         "Apply now": ("Apply Now", None, False),
     }
