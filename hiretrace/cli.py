@@ -31,8 +31,22 @@ from hiretrace.streaming import pages as page_streams
 from hiretrace.streaming import postings as posting_streams
 
 _JOB_MODULES = (
-    *(reports, refresh, pages, postings, sheets, roster, audits, market, crawl, archive),
-    *(models, enrichment, page_streams, hiring_streams, posting_streams, host_streams),
+    reports,
+    refresh,
+    pages,
+    postings,
+    sheets,
+    roster,
+    audits,
+    market,
+    crawl,
+    archive,
+    models,
+    enrichment,
+    page_streams,
+    hiring_streams,
+    posting_streams,
+    host_streams,
 )
 
 _OPTION_HELP = {

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# A field is an optional quoted part and the plain text up to the next comma or line end.
 _INSIDE = '(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = f'(?:"{_INSIDE}"|(?!")){_PLAIN}'

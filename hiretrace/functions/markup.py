@@ -23,6 +23,9 @@ from html import unescape
 from typing import NamedTuple
 
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
+
+# What can follow a '<'. The patterns never step back, and whatever is left open runs to the end of
+# the page, so that reading takes time linear in the page's length.
 _NAME_END = r"(?=[\s/>])"
 _VALUE = r"""=\s*+(?:"[^"]*+"?+|'[^']*+'?+|(?!["'])[^\s>]*+)"""
 _ATTRIBUTES = rf"[^>=]*+(?:{_VALUE}[^>=]*+)*+"
@@ -51,6 +54,7 @@ _INLINE = "|".join(
     for name in ("span", "b", "i", "em", "strong", "small")
 )
 _HARMLESS = rf"[^<]*+(?:<(?!/)(?:{_INLINE}|(?:br|img){_NAME_END}{_ATTRIBUTES}>|{_COMMENT})[^<]*+)*+"
+# Skips to the next such element, and captures its '<', attributes, harmless content and end tag.
 _NEXT_ELEMENT = {
     name: re.compile(
         rf"[^<]*+(?:<(?!{name}{_NAME_END}{_ATTRIBUTES}>)(?:{_ANY_MARKUP})?+[^<]*+)*+"

@@ -54,9 +54,15 @@ def sightings(reports: DataFrame, *columns: str) -> DataFrame:
     """A row for each job of the :func:`distinct_reports`, with more ``columns`` of its report."""
     jobs = reports.select("row_id", "run_at", *columns, F.inline_outer("jobs"))
     return jobs.where(F.isnotnull("slot")).select(
-        *("row_id", "run_at", *columns, "slot", "job_url", "title"),
+        "row_id",
+        "run_at",
+        *columns,
+        "slot",
+        "job_url",
+        "title",
         text_key("title").alias("title_key"),
-        *("location", "post_date"),
+        "location",
+        "post_date",
     )
 
 

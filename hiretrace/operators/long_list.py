@@ -55,8 +55,9 @@ def index_pages_with_cards(
 
 
 def find_listed_jobs(roster: DataFrame, pages: DataFrame, markers: Sequence[str]) -> DataFrame:
-    """``row_id``, ``company`` and ``jobs``, structs of ``title`` and ``job_link``, for every roster
-    row that has a website. ``jobs`` is null or empty if there are none.
+    """``row_id``, ``company`` and ``jobs`` for every roster row that has a website.
+
+    ``jobs`` holds structs of ``title`` and ``job_link``, and is null or empty if there are none.
     """
     companies = roster.where(F.isnotnull("website")).select("row_id", "company", "website")
     signposts = pages.select("url_key", first_href(_CAREERS_LINK).alias("href"))

@@ -61,7 +61,11 @@ def report_columns(profile: Profile) -> list[str]:
     """The fixed layout of a report, without the roster's other columns."""
     slots = range(1, profile.slots + 1)
     return [
-        *("row_id", "company", "website", "careers_url", "listing_url"),
+        "row_id",
+        "company",
+        "website",
+        "careers_url",
+        "listing_url",
         *(f"job{slot}_{field}" for slot in slots for field in job_fields(profile)),
         *(["job_status"] if profile.job_status else []),
         *(["scraping_status"] if profile.outcomes else []),

@@ -67,8 +67,9 @@ def job_board_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_network_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each company's own postings with those on the network by title, to show what either
-    source alone would miss.
+    """Match each company's own postings with those on the network, by title.
+
+    This shows what either source alone would miss.
     """
     search = open_search(spark, data_dir)
 

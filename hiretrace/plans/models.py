@@ -63,9 +63,7 @@ def page_kind_classifier(
     train: bool = True,
     test_from: datetime = TEST_FROM,
 ) -> DataFrame:
-    """Learn to tell home, careers, listing, posting and disguised error pages apart, and label
-    every current page.
-    """
+    """Label every current page as home, careers, listing, posting, disguised error or other."""
 
     def examples() -> DataFrame:
         labels = _training_labels(spark, data_dir, PAGE_LABELS, "page_kind", test_from)

@@ -98,18 +98,14 @@ def _companies(folder):
     )
     folder.company("\tVoltarbix", "N/A", sector="", row_id=-7)
     websites = (
-        *(
-            "HTTP://a.example",
-            "httpbin.example",
-            "https://WWW.No-Scheme.example/#home",
-            "me@a.example",
-        ),
-        *(
-            "http://www.a.example ",
-            "https://networked.other.example//",
-            "https://[half.example",
-            ".",
-        ),
+        "HTTP://a.example",
+        "httpbin.example",
+        "https://WWW.No-Scheme.example/#home",
+        "me@a.example",
+        "http://www.a.example ",
+        "https://networked.other.example//",
+        "https://[half.example",
+        ".",
     )
     names = (
         None, "", "Éclair Works", "Eclair Works", "clair Works", "Rocket 🚀 Co", "Rocket 🛸 Co", "#"
@@ -168,9 +164,16 @@ def _markup(folder):
 
 def _dates(folder):
     phrases = (
-        *("Posted: 2025-02-30", "POSTED&nbsp;on 7 March 2025", "posted 30+ days ago, Posted today"),
-        *("Reposted today", "Posted 1 week agone. Posted Yesterday", "Posted 1234 days ago"),
-        *("Posted 31 june 2025", "Posted été", "x2024 2025_ (2025)", "Posted 0000-01-01"),
+        "Posted: 2025-02-30",
+        "POSTED&nbsp;on 7 March 2025",
+        "posted 30+ days ago, Posted today",
+        "Reposted today",
+        "Posted 1 week agone. Posted Yesterday",
+        "Posted 1234 days ago",
+        "Posted 31 june 2025",
+        "Posted été",
+        "x2024 2025_ (2025)",
+        "Posted 0000-01-01",
     )
     posting = {"@type": "JobPosting", "title": " T ", "datePosted": "2025-01-02T09:30:00Z"}
     places = [{"address": {"addressLocality": "Pune"}}, {"address": {"addressLocality": "Delhi"}}]
@@ -244,7 +247,11 @@ def _archive(folder):
 
 def _sheets(folder):
     texts = (
-        *(None, "", "\r\n\n", 'Company,Website\n"never closed,a.example\n', "Startup\nAlone\n"),
+        None,
+        "",
+        "\r\n\n",
+        'Company,Website\n"never closed,a.example\n',
+        "Startup\nAlone\n",
         "\N{ZERO WIDTH NO-BREAK SPACE}Company,Company Name,Website,Website\r\nA,,one.example,x\r\n",
         'Firm,Link\n\n"Two, ""Ltd""\r\nEast",HTTP://WWW.two.example/?a\n',
         'Company,Link\n5" disk,new.example\n""\n,\n',

@@ -8,31 +8,28 @@ from tests.support.tables import at
 
 HOSTS = (
     *(f"{prefix}t{number}.example" for prefix in ("", "www.") for number in range(4)),
-    *("tangle.quillhire.example", "hire.t0.example"),
+    "tangle.quillhire.example",
+    "hire.t0.example",
 )
 PATHS = ("", "/", "/careers", "/jobs", "/join-us", "/jobs/1", "/jobs/2", "/jobs/3", "/jobs?page=2")
 RELATIVE = (
     "1", "../jobs/2", "#job", "?page=2", "/jobs/1#apply", "/jobs/view/1", "//[job", "/blog/job"
 )
 TEXTS = (
-    *(
-        "Careers",
-        "Join",
-        "View jobs",
-        "See openings",
-        "Next",
-        "next <b>page</b>",
-        "About the job",
-        "",
-    ),
-    *(
-        "Baker",
-        "Miller",
-        "Brewer - UK",
-        "Duke's Cook",
-        "Night  BAKER, On site",
-        "<i>Night</i>Baker",
-    ),
+    "Careers",
+    "Join",
+    "View jobs",
+    "See openings",
+    "Next",
+    "next <b>page</b>",
+    "About the job",
+    "",
+    "Baker",
+    "Miller",
+    "Brewer - UK",
+    "Duke's Cook",
+    "Night  BAKER, On site",
+    "<i>Night</i>Baker",
 )
 PROSE = (
     "", "<h1>Baker</h1>", "Posted 2 days ago", "Sydney", "in Melbourne, 2025", "<div>Cards galore"
@@ -45,9 +42,8 @@ def add_tangle(folder, seed):
     pick = draw.choice
 
     def origin():
-        return pick((str, str, str, str.upper))(
-            f"{pick(('https', 'https', 'http'))}://{pick(HOSTS)}"
-        )
+        spell, scheme = pick((str, str, str, str.upper)), pick(("https", "https", "http"))
+        return spell(f"{scheme}://{pick(HOSTS)}")
 
     def website():
         scheme = pick(("https://", "https://", "http://", "", " https://"))

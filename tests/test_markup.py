@@ -12,15 +12,33 @@ from hiretrace.functions import markup
 from tests.brute_force.web import Document
 
 TOKENS = (
-    *("<a href='/x'>", '<A title="a > b" HREF = "/y&amp;z">', "<a href>", "<a>", "</a>", "</A >"),
-    *("<li>", "</li>", "<ul>", "</ul>", "<div>", "</div>", "<h1>", "</h1>", "<b>", "</b>", "<br>"),
-    *(
-        "<span>in</span>",
-        "<!-- <a href=c> -->",
-        "<script><a href=s></script>",
-        "<style>b{}</style>",
-    ),
-    *("<template>", "</template>", "some text", " &nbsp;", "1 < 2", "R&amp;D\n"),
+    "<a href='/x'>",
+    '<A title="a > b" HREF = "/y&amp;z">',
+    "<a href>",
+    "<a>",
+    "</a>",
+    "</A >",
+    "<li>",
+    "</li>",
+    "<ul>",
+    "</ul>",
+    "<div>",
+    "</div>",
+    "<h1>",
+    "</h1>",
+    "<b>",
+    "</b>",
+    "<br>",
+    "<span>in</span>",
+    "<!-- <a href=c> -->",
+    "<script><a href=s></script>",
+    "<style>b{}</style>",
+    "<template>",
+    "</template>",
+    "some text",
+    " &nbsp;",
+    "1 < 2",
+    "R&amp;D\n",
 )
 FRAGMENTS = ("<", ">", "/", "=", "'", '"', " ", "<a ", "href", "<!--", "-->", "<script", "&#", "é")
 READERS = (
