@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hiretrace.sources.files import Folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _run_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -45,6 +47,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as soon as the action ends.
+
+    Otherwise they stay until a garbage collection happens to find them, and a job of several large
+    steps needs the disk for all of them at once.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _run_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     run = (spark.sparkContext.applicationId, shared)
