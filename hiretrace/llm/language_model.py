@@ -170,7 +170,8 @@ def _mean_change(updates: DataFrame, rows: int) -> np.ndarray:
 
     spark = updates.sparkSession
     tasks = min(math.ceil(rows / BLOCK_ROWS), spark.sparkContext.defaultParallelism)
-    means = updates.repartitionById(tasks, "block").mapInArrow(average, "block bigint, change binary")
+    dealt = updates.repartitionById(tasks, "block")
+    means = dealt.mapInArrow(average, "block bigint, change binary")
     change = np.zeros((rows, BRANCHES), np.float32)
     with releasing_shuffles(spark):
         for block, values in means.collect():

@@ -15,22 +15,25 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from hiretrace.llm.arrays import ranges
+
 # The alternatives of each choice. Their weights fill one cache line.
 BRANCHES, BRANCH_BITS = 16, 4
 
-# Tokens for each gradient step.
-BATCH_TOKENS = 2048
+# The tokens of one gradient step. They come from all over the texts, in short runs.
+BATCH_TOKENS, RUN_TOKENS = 2048, 16
 
 # A row's step size is 1 / (STIFFNESS + visits so far / BRANCHES + visits in this batch). That is
 # about Newton's step under a normal prior, and never more than the batch's mean gradient.
 STIFFNESS = 8.0
 
 _MULTIPLIER = np.uint64(0x9E3779B185EBCA87)
+_RUNNING_SUM = np.triu(np.ones((BRANCHES, BRANCHES), np.float32))
 
 
 @dataclass(frozen=True)
 class Feature:
-    """The tokens, or only their classes, that stand the given distances before the predicted one."""
+    """The tokens, or only their classes, at the given distances before the predicted one."""
 
     distances: tuple[int, ...]
     of_classes: bool = False
@@ -47,7 +50,7 @@ class Architecture:
         Feature((1, 2, 3), of_classes=True),
     )
     # The number of choices that lead to a leaf.
-    levels: int = 3
+    levels: int = 2
     # Each feature has 2 ** hash_bits rows for each level.
     hash_bits: int = 14
 
@@ -63,7 +66,7 @@ class Architecture:
 
 
 class MaxEnt:
-    """A model whose token ``i`` lies in ``token_leaves[i]``. Learning changes ``weights`` in place."""
+    """A model whose token ``i`` lies in ``token_leaves[i]``. Learning changes ``weights``."""
 
     def __init__(
         self,
@@ -82,36 +85,39 @@ class MaxEnt:
             self._priors.append(prior.astype(np.float32))
 
     def log_probabilities(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of the probability of each token's leaf, in texts at ``offsets``."""
+        """The natural logarithm of the chance of each token's leaf, in texts at ``offsets``."""
         contexts, leaves = self._contexts(tokens, offsets), self.token_leaves[tokens]
         total = np.zeros(len(tokens))
         for first in range(0, len(tokens), BATCH_TOKENS):
             batch = slice(first, first + BATCH_TOKENS)
-            for _, chosen, odds, sums in self._choices(contexts[:, batch], leaves[batch]):
-                total[batch] += np.log(odds.take(chosen) / sums)
+            for _, chosen, odds in self._choices(contexts[:, batch], leaves[batch]):
+                cells = np.arange(0, odds.size, BRANCHES) + chosen
+                total[batch] += np.log(odds.take(cells) / np.einsum("nb->n", odds))
         return total
 
     def learn(self, tokens: np.ndarray, offsets: np.ndarray) -> None:
-        """Follow the gradient of the log-likelihood once over the tokens, in interleaved batches."""
+        """Follow the gradient of the log-likelihood once over the tokens, in shuffled batches.
+
+        The gradient of a choice is the true alternative less the model's distribution. One draw
+        stands in for that distribution without bias, so an update touches two weights of a row.
+        """
         contexts, leaves = self._contexts(tokens, offsets), self.token_leaves[tokens]
-        # Seen as complex numbers, the weights are updated two at a time.
-        pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
-        batches = -(-len(tokens) // BATCH_TOKENS)
-        for first in range(batches):
-            batch = slice(first, None, batches)
-            choices = self._choices(contexts[:, batch].copy(), leaves[batch].copy())
-            for rows, chosen, odds, sums in choices:
-                gradient = odds / -sums[:, None]
-                gradient.ravel()[chosen] += 1
+        random, weights = np.random.default_rng(len(tokens)), self.weights.ravel()
+        starts = random.permutation(np.arange(0, len(tokens), RUN_TOKENS))
+        order = ranges(starts, np.minimum(len(tokens) - starts, RUN_TOKENS))
+        for batch in np.split(order, range(BATCH_TOKENS, len(order), BATCH_TOKENS)):
+            for rows, chosen, odds in self._choices(contexts.take(batch, 1), leaves[batch]):
+                running = odds @ _RUNNING_SUM
+                lots = running[:, -1:] * (1 - random.random((len(batch), 1), np.float32))
+                drawn = (running >= lots).argmax(axis=1)
                 earlier = self.visits.take(rows)
                 np.add.at(self.visits, rows.ravel(), np.float32(1))
                 steps = 1 / (STIFFNESS + earlier / BRANCHES + self.visits.take(rows) - earlier)
-                updates = np.einsum("fn,nb->fnb", steps, gradient).view(np.complex64)
-                cells = rows.reshape(-1, 1) * len(columns) + columns
-                np.add.at(pairs, cells.ravel(), updates.ravel())
+                np.add.at(weights, (rows * BRANCHES + chosen).ravel(), steps.ravel())
+                np.subtract.at(weights, (rows * BRANCHES + drawn).ravel(), steps.ravel())
 
     def _contexts(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The hash of each feature at each token. What lies before a text's start is a token too."""
+        """The hash of each feature at each token. The start of a text counts as a token."""
         features, levels = self.architecture.features, self.architecture.levels
         classes = self.token_leaves[tokens] >> BRANCH_BITS * (levels - 1)
         earlier = [np.stack([tokens, classes]).astype(np.uint64) + 1]
@@ -126,10 +132,11 @@ class MaxEnt:
                 context ^= context >> 29
         return contexts
 
-    def _choices(self, contexts: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each level: the rows used, and the chosen cells, values and row sums of the odds."""
+    def _choices(
+        self, contexts: np.ndarray, leaves: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each level: the rows of weights used, the true alternative, and the odds of all."""
         levels, bits = self.architecture.levels, self.architecture.hash_bits
-        row_starts = np.arange(len(leaves)) * BRANCHES
         for level, prior in enumerate(self._priors):
             path = leaves >> BRANCH_BITS * (levels - 1 - level)
             node = path >> BRANCH_BITS
@@ -141,8 +148,7 @@ class MaxEnt:
                 logits += self.weights.take(feature_rows, axis=0)
             np.clip(logits, -30, 30, out=logits)
             logits += prior.take(node, axis=0)
-            odds = np.exp(logits, out=logits)
-            yield rows, row_starts + (path & BRANCHES - 1), odds, np.einsum("nb->n", odds)
+            yield rows, path & BRANCHES - 1, np.exp(logits, out=logits)
 
 
 def assign_leaves(counts: np.ndarray, leaves: int) -> np.ndarray:
