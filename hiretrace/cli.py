@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -30,6 +31,8 @@ from hiretrace.streaming import hosts as host_streams
 from hiretrace.streaming import pages as page_streams
 from hiretrace.streaming import postings as posting_streams
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _JOB_MODULES = (
     reports,
     refresh,
@@ -57,21 +60,26 @@ _OPTION_HELP = {
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules, by name."""
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """Every public function of the modules, by name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def all_jobs() -> Jobs:
+    """The hiring jobs by name."""
+    return jobs_of(*_JOB_MODULES)
+
+
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """A sub-command for each job, with an option for each of its keyword parameters."""
     parser = argparse.ArgumentParser(prog="hiretrace", description="Run one job on a data folder.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.partition("\n\n")[0], description=about)
         command.set_defaults(job=job)
@@ -87,9 +95,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run the one of ``jobs``, by default the hiring jobs, that the arguments name."""
+    options = vars(build_parser(jobs).parse_args(argv))
     job, data_dir, result_path = (options.pop(key) for key in ("job", "data_dir", "result"))
     result = job(build_session(f"hiretrace {job.__name__}"), data_dir, **options)
     if result_path:

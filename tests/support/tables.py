@@ -110,8 +110,8 @@ def tuples(table):
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return pa.table(connection.sql(statement))
 
 
