@@ -8,6 +8,7 @@ of each pair is verified. No link is lost, and copies of one fingerprint are com
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import combinations, islice, repeat
@@ -105,15 +106,13 @@ def close_pairs(
 
 def _shared_buckets(entries: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
     """Put each entry into the finer buckets of its mask; keep those with several ``members``."""
-    splits = ", ".join(
-        f"({mask}L, {finer}L)" for mask in masks for finer in _free_choices(mask, max_distance)
-    )
-    choices = entries.sparkSession.sql(f"SELECT * FROM VALUES {splits} AS splits(free, finer)")
-    placed = entries.join(F.broadcast(choices), "free").select(
-        "fingerprint",
-        F.col("finer").alias("free"),
-        F.col("fingerprint").bitwiseOR(F.col("finer")).alias("key"),
-    )
+    choices = json.dumps({mask: sorted(_free_choices(mask, max_distance)) for mask in masks})
+    finer = F.from_json(F.lit(choices), "map<string, array<bigint>>")[F.col("free").cast("string")]
+    placed = entries.select("fingerprint", F.explode(finer).alias("free"))
+    if len(masks) > 1:
+        # Overlapping masks can lead to the same finer one.
+        placed = placed.distinct()
+    placed = placed.withColumn("key", F.col("fingerprint").bitwiseOR(F.col("free")))
     sizes = placed.groupBy("free", "key").agg(F.count("*").alias("members"))
     return lookup(placed, sizes.where("members > 1"), ["free", "key"], "inner")
 
