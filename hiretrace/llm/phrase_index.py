@@ -209,14 +209,18 @@ def _search(
             spans = [_merged(*found) for found in _occurrences(postings, wanted, bounds, slop)]
             items, starts, ends = _merged(*np.hstack([np.empty((3, 0), np.int64), *spans]))
             order = np.argsort(starts, kind="stable")
+            firsts = np.searchsorted(starts[order], bounds)
+            words_before = np.repeat(bounds[:-1], np.diff(firsts))
             matches = struct_column(
-                start=starts[order], end=ends[order], item_id=wanted.item_ids.take(items[order])
+                start=starts[order] - words_before,
+                end=ends[order] - words_before,
+                item_id=wanted.item_ids.take(items[order]),
             )
             yield pa.record_batch(
                 {
                     "document": segment["documents"].values,
                     "n_words": word_counts,
-                    "matches": list_column(np.searchsorted(starts[order], bounds), matches),
+                    "matches": list_column(firsts, matches),
                 }
             )
 
