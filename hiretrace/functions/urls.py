@@ -23,15 +23,19 @@ _WITHOUT_DOT_SEGMENTS = r"""
     END)"""
 _MERGED_PATH = f"""
     CASE
-        WHEN startswith(href, '/') THEN ''
-        WHEN base RLIKE '{_UP_TO_AUTHORITY}{_AUTHORITY}(?!/)' THEN '/'
-        ELSE regexp_extract(base, '{_UP_TO_PATH}([^?#]*/)')
-    END || regexp_extract(href, '^([^?#]*)')"""
+        WHEN startswith(href, '/') THEN regexp_extract(href, '^([^?#]*)')
+        ELSE regexp_replace(CASE
+            WHEN base RLIKE '{_UP_TO_AUTHORITY}{_AUTHORITY}(?!/)' THEN '/'
+            ELSE regexp_extract(base, '{_UP_TO_PATH}([^?#]*/)')
+        END || regexp_extract(href, '^([^?#]*)'), '//+', '/')
+    END"""
+_BASE_SCHEME = f"lower(regexp_extract(base, '^({_SCHEME})'))"
 _TARGET = rf"""
     CASE
         WHEN href RLIKE r'{_UNMATCHED_BRACKET}' OR base RLIKE r'{_UNMATCHED_BRACKET}' THEN NULL
-        WHEN href RLIKE '^{_SCHEME}' THEN href
-        ELSE lower(regexp_extract(base, '^({_SCHEME})')) || CASE
+        WHEN href RLIKE '^{_SCHEME}'
+            THEN if(startswith(lower(href), {_BASE_SCHEME}), overlay(href, {_BASE_SCHEME}, 1), href)
+        ELSE {_BASE_SCHEME} || CASE
             WHEN startswith(href, '//') THEN href
             WHEN startswith(href, '?')
                 THEN regexp_extract(base, '{_UP_TO_AUTHORITY}([^?#]*)') || href
@@ -95,11 +99,18 @@ def is_front_page(key: Column) -> Column:
     return key.rlike(rf"^{_ORIGIN}/\z")
 
 
+def has_identifier(key: Column) -> Column:
+    """Whether a :func:`url_key` has a digit after its host, other than the number of a page."""
+    return F.regexp_replace(key, rf"(?i)^{_ORIGIN}|\bpage[=/]\d+", "").rlike(r"\d")
+
+
 def resolve(base: Column | str, href: Column | str) -> Column:
     """The absolute address that ``href`` names on the page at ``base``, by RFC 3986.
 
     An empty href gives the base unchanged, and one with its own scheme or host keeps its path as
-    written. An empty query or fragment loses its delimiter, and nothing is percent-encoded. An
-    authority with an unmatched square bracket gives null.
+    written, while a relative path that is merged with the base's loses repeated slashes. The base's
+    scheme is lower-cased, also where the href repeats it. An empty query or fragment loses its
+    delimiter, and nothing is percent-encoded. An authority with an unmatched square bracket gives
+    null.
     """
     return F.get(F.call_function("zip_with", F.array(base), F.array(href), F.expr(_RESOLVE)), 0)

@@ -60,11 +60,15 @@ def test_resolution_agrees_with_urljoin(spark):
     assert dict(zip(pairs, resolved, strict=True)) == {pair: web.resolve(*pair) for pair in pairs}
 
 
-def test_resolution_keeps_what_urljoin_would_rewrite(spark):
+def test_resolution_tidies_only_merged_paths_and_the_scheme_of_the_base(spark):
     cases = {
-        "x//y": "https://a.example/b/x//y", "HTTPS://B.example/?": "HTTPS://B.example/", None: None
+        "x//y//../z?a//b": "https://a.example/b/x/z?a//b",
+        "/x//y/./": "https://a.example/x//y/",
+        "HTTPS://B.example/x//../?": "https://B.example/x//../",
+        "HTTP://B.example/": "HTTP://B.example/",
+        None: None,
     }
-    check(spark, urls.resolve(F.lit("https://a.example/b/"), "a"), cases)
+    check(spark, urls.resolve(F.lit("Https://a.example//b/"), "a"), cases)
 
 
 def test_the_two_ways_of_cleaning_a_website(spark):
