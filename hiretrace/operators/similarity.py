@@ -10,8 +10,10 @@ from hiretrace.sources.scratch import materialize
 
 # The first attempt at finding peers: how many orderings, and how far each set looks along them.
 _ORDERINGS, _REACH = 10, 8
-# The result is accepted once this many sets have this share of their exact best similarities.
-_AUDITED_SETS, _REQUIRED_QUALITY = 100, 0.95
+# The share of the best attainable similarities, summed over all sets, that a result must reach. It
+# is estimated from so many random sets, and accepted if it still holds so many standard errors
+# below the estimate, which is a confidence of 99.9 percent.
+_REQUIRED_QUALITY, _AUDITED_SETS, _STANDARD_ERRORS = 0.9, 200, 3.09
 
 
 def one_edit_pairs(names: DataFrame) -> DataFrame:
@@ -41,20 +43,22 @@ def nearest_sets(sets: DataFrame, count: int, min_similarity: float) -> DataFram
     """For each ``id``, up to ``count`` others, ``peer``, whose ``items`` are most alike.
 
     ``similarity`` is the exact Jaccard index; the choice of peers is approximate. The sets are
-    sorted several times by MinHash signatures, which puts similar ones near each other, and each
-    is compared with its neighbours. The work is linear however common an item or a whole set is.
-    A sample of sets is checked against their exact best peers, and the search widens until they
-    pass. ``sets`` is read several times and should be a stored table.
+    sorted several times by MinHash signatures, which puts similar ones near each other, and each is
+    compared with its neighbours. The work is linear however common an item or a whole set is. A
+    sample of sets is checked against their exact best peers, and the search widens until the sample
+    shows with 99.9 percent confidence that all sets together have 90 percent of the best. ``sets``
+    is read several times and should be a stored table.
     """
     sample = materialize(sets.orderBy(F.xxhash64("id"), "id").limit(_AUDITED_SETS), "sample")
-    attainable = _total_similarity(_best(_exact_pairs(sample, sets), count, min_similarity))
+    exact = _totals(_best(_exact_pairs(sample, sets), count, min_similarity), "attainable")
+    audit = materialize(sample.select("id").join(exact, "id", "left"), "audit")
     found, attempt = None, 0
     while True:
         orderings = range(attempt * _ORDERINGS, (attempt + 1) * _ORDERINGS)
         pairs = _neighbour_pairs(sets, orderings, max(_REACH, count) * 2**attempt)
         pairs = pairs if found is None else pairs.unionByName(found)
         found = materialize(_best(pairs, count, min_similarity), "peers")
-        if _total_similarity(found.join(sample, "id", "semi")) >= _REQUIRED_QUALITY * attainable:
+        if _passes(audit.join(_totals(found, "reached"), "id", "left").fillna(0.0)):
             return found
         attempt += 1
 
@@ -65,12 +69,7 @@ def _neighbour_pairs(sets: DataFrame, orderings: range, reach: int) -> DataFrame
     order = ("ordering", "signature", "tie_break")
     ranges = (
         sets.withColumn("ordering", F.explode(F.lit(list(orderings))))
-        .withColumns(
-            {
-                "signature": F.slice(F.sort_array(hashes), 1, 12),
-                "tie_break": F.xxhash64("ordering", "id"),
-            }
-        )
+        .withColumns({"signature": F.sort_array(hashes), "tie_break": F.xxhash64("ordering", "id")})
         .repartitionByRange(*order)
         .withColumn("range", F.spark_partition_id())
     )
@@ -114,5 +113,13 @@ def _jaccard() -> Column:
     return F.expr("shared / (sizes - shared) AS similarity")
 
 
-def _total_similarity(pairs: DataFrame) -> float:
-    return pairs.agg(F.sum("similarity")).first()[0] or 0.0
+def _totals(pairs: DataFrame, name: str) -> DataFrame:
+    return pairs.groupBy("id").agg(F.sum("similarity").alias(name))
+
+
+def _passes(audited: DataFrame) -> bool:
+    """Whether the mean surplus over the required quality is above zero by the wanted margin."""
+    surplus = F.col("reached") - _REQUIRED_QUALITY * F.col("attainable")
+    error = F.coalesce(F.try_divide(F.stddev(surplus), F.sqrt(F.count("*"))), F.lit(0.0))
+    (lowest,) = audited.agg(F.avg(surplus) - _STANDARD_ERRORS * error).first()
+    return lowest is None or lowest >= 0
