@@ -15,6 +15,7 @@ from hiretrace.plans import (
     audits,
     crawl,
     enrichment,
+    exports,
     market,
     models,
     pages,
@@ -35,6 +36,7 @@ Jobs = dict[str, Callable[..., DataFrame]]
 
 _JOB_MODULES = (
     reports,
+    exports,
     refresh,
     pages,
     postings,

@@ -6,9 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hiretrace.functions.text import strip
-from hiretrace.rules import NETWORK_ROOT, Route
-
-NETWORK_COMPANY_PREFIX = f"{NETWORK_ROOT}/company/"
+from hiretrace.rules import Route
 
 
 def name_key(company: Column | str = "company") -> Column:
@@ -54,6 +52,11 @@ def network_slug(site: Column | str) -> Column:
     return F.substring_index(F.replace(authority, F.lit("www.")), ".", 1)
 
 
-def network_url(slug: Column | str) -> Column:
-    """The address of a company's jobs page on the professional network."""
-    return F.concat(F.lit(NETWORK_COMPANY_PREFIX), slug, F.lit("/jobs/"))
+def network_prefix(root: str) -> str:
+    """How the addresses of companies begin on the professional network at ``root``."""
+    return f"{root.rstrip('/').lower()}/company/"
+
+
+def network_url(slug: Column | str, root: str) -> Column:
+    """The address of a company's jobs page on the professional network at ``root``."""
+    return F.concat(F.lit(network_prefix(root)), slug, F.lit("/jobs/"))

@@ -20,7 +20,8 @@ def as_utc(moment: datetime) -> datetime:
 
 def time_bucket(instant: Column | str, width: timedelta) -> Column:
     """The number of the stretch of ``width``, counted from 1970, in which the instant lies."""
-    return F.floor(F.unix_seconds(instant) / int(width.total_seconds()))
+    since, span = F.unix_micros(instant), F.lit(micros(width))
+    return F.call_function("div", since - F.pmod(since, span), span)
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections import defaultdict
+import sys
+import zlib
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -47,6 +49,7 @@ _TEMPLATE = re.compile(rf"<template{_NAME_END}", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 _FINISHED_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)", _FLAGS)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_FRAME = frozenset("title h1 nav aside footer select".split())
 
 # Content that cannot close the element around it: text, comments and plain inline elements.
 _INLINE = "|".join(
@@ -110,22 +113,30 @@ def leading_boxes(html: str, count: int) -> list[str]:
     return ["".join(pieces[box.start : box.end]) for box in boxes[:count]]
 
 
-def text_blocks(html: str, depth: int) -> list[tuple[str, str, str | None, int]]:
-    """Each piece with its place in the layout.
+def text_blocks(html: str) -> list[tuple[str, int, str | None, bool, int, int]]:
+    """Each piece with its place in the layout, and with the *card* that it opens.
 
-    That is the names of the ``depth`` innermost elements around it, the href of a link among them,
-    and the number of pieces up to the end of the second innermost.
+    Its place is a hash of the names of all elements around it, the href of a link among them, and
+    whether none of them belongs to the page's frame. Its card is the outermost repeated element
+    that starts with it, else the innermost that holds more. Of that the number of pieces is given,
+    and of *twins*: the siblings, itself included, whose first piece has the same place.
     """
-    pieces, owners, _ = _outline(html)
-    blocks = []
-    for piece, owner in zip(pieces, owners, strict=True):
-        around = [owner] if owner else []
-        while around and around[-1].parent and len(around) < depth:
-            around.append(around[-1].parent)
-        href = next((_attribute(e.attributes, "href") for e in around if e.name == "a"), None)
-        end = around[1].end if len(around) > 1 else None
-        blocks.append((piece, "/".join(e.name for e in reversed(around)), href, end or len(pieces)))
-    return blocks
+    pieces, owners, elements = _outline(html)
+    places = {None: (0, None, True)}
+    for element in elements:
+        path, href, is_content = places[element.parent]
+        places[element] = (
+            zlib.crc32(f"/{element.name}".encode(), path),
+            _attribute(element.attributes, "href") if element.name == "a" else href,
+            is_content and element.name not in _FRAME,
+        )
+    sizes = {e: (len(pieces) if e.end is None else e.end) - e.start for e in elements}
+    shapes = {e: (e.parent, places[owners[e.start]][0]) for e in elements if sizes[e]}
+    twins, cards = Counter(shapes.values()), [(1, 1)] * len(pieces)
+    for element, shape in shapes.items():
+        if cards[element.start][1] == 1 and max(sizes[element], twins[shape]) > 1:
+            cards[element.start] = sizes[element], twins[shape]
+    return [(piece, *places[owner], *card) for piece, owner, card in zip(pieces, owners, cards)]
 
 
 def json_records(html: str) -> list[str]:
@@ -134,7 +145,7 @@ def json_records(html: str) -> list[str]:
     for attributes, content in _SCRIPTS.findall(html) if "json" in html else ():
         if content and _attribute(attributes, "type") == "application/ld+json":
             try:
-                value = json.loads(content)
+                value = json.loads(content, parse_float=_number, parse_int=_number)
                 items = value if isinstance(value, list) else [value]
                 texts = [json.dumps(item, allow_nan=False) for item in items]
             except (ValueError, RecursionError):
@@ -143,6 +154,13 @@ def json_records(html: str) -> list[str]:
     return records
 
 
+def _number(literal: str) -> int | float:
+    """A JSON number, or the nearest finite one. Only the words NaN and Infinity are invalid."""
+    if len(literal) < 19 and literal.lstrip("-").isdigit():
+        return int(literal)
+    return max(-sys.float_info.max, min(float(literal), sys.float_info.max))
+
+
 def _elements_named(html: str, name: str) -> list[tuple[str, list[str]]]:
     """Attributes and pieces of each ``a`` or ``h1``.
 

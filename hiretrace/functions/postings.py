@@ -63,6 +63,17 @@ def labelled_location(page_lines: Column | str) -> Column:
     return empty_to_null(strip(F.regexp_extract(page_lines, pattern, 1)))
 
 
+def page_title() -> Column:
+    """The job that a page with a ``heading`` and ``page_lines`` is about.
+
+    That is the heading, unless it is missing or only the site's name at the end of the first line,
+    which is the window's title. Then it is the rest of that line.
+    """
+    titled = r"^([^\n]+) (?:[|–-]|at) ([^\n]+)"
+    job, site = (F.regexp_extract("page_lines", titled, part) for part in (1, 2))
+    return F.coalesce(F.nullif(empty_to_null("heading"), site), empty_to_null(job))
+
+
 def date_token(text: Column | str) -> Column:
     """The leftmost 'Posted' with the word after it, or a recent year on its own, as written."""
     year = rf"(?:{any_of(_TOKEN_YEARS)})(?<!{WORD_CHAR}\d{{4}})(?!{WORD_CHAR})"

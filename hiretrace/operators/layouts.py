@@ -1,8 +1,8 @@
 """Postings that a listing shows without a link of their own, or behind a text like 'Apply now'.
 
-All functions take the text blocks of listing pages: ``url_key``, ``slot`` in the page, ``text``,
-the ``path`` of elements around it, the ``href`` of a link around it, and ``scope_end``, the last
-slot of the element that holds it and its siblings. ``is_title`` marks known job titles.
+All functions take the text blocks of listing pages, as ``markup.text_blocks`` describes them, with
+their page's ``url_key`` and their ``slot`` in it. ``is_title`` marks known job titles, and
+``is_place`` texts that name a place or a work mode.
 """
 
 from __future__ import annotations
@@ -14,9 +14,13 @@ from hiretrace.functions.postings import labelled_location
 from hiretrace.functions.text import empty_to_null, matches_of, text_key
 from hiretrace.functions.urls import host_of, resolve, url_key
 from hiretrace.operators.joins import lookup
+from hiretrace.operators.places import is_employment_type
+from hiretrace.sources.scratch import materialize
 
-# A place in a site's layout holds titles if this share of its texts are known titles.
-MIN_TITLE_SHARE = 0.5
+# A site's repeated cards are postings if this share of them show a sign of it, or if the heading
+# above them announces some.
+MIN_POSTING_SHARE = 0.5
+ANNOUNCEMENT = r"(?iu)\b(?:jobs|openings|positions|roles|vacancies)\b"
 # A link text is generic if this many of the pages with it, and this share of them, use it for
 # several different addresses.
 MIN_GENERIC_PAGES, MIN_GENERIC_SHARE = 2, 1 / 3
@@ -25,34 +29,30 @@ MIN_GENERIC_PAGES, MIN_GENERIC_SHARE = 2, 1 / 3
 def unlinked_postings(blocks: DataFrame) -> DataFrame:
     """The postings whose title is no link: ``slot``, ``title``, ``location`` and ``job_url``.
 
-    Known titles reveal where a site's layout puts titles, and every text in that place then counts,
-    known or not. The text after a title is its location, and the next link its address.
+    They are the cards that a site repeats, if these tend to have a known title, a place or a type
+    of employment. A card that stands alone needs a place or a type, and either a known title or the
+    layout of repeated postings elsewhere.
     """
-    placed = blocks.withColumn("host", host_of("url_key"))
-    is_plain = F.isnull("href") & ~F.col("path").rlike("(?:^|/)(?:title|h1|nav|footer)(?:/|$)")
-    title_places = (
-        placed.where(is_plain)
-        .groupBy("host", "path")
-        .agg((F.avg(F.col("is_title").cast("int")) >= MIN_TITLE_SHARE).alias("holds_titles"))
-        .where("holds_titles")
+    cards = materialize(_cards(blocks), "cards")
+    layout = ["host", "path", "heading"]
+    is_likely = F.avg(F.expr("int(is_title OR has_facts)")) >= MIN_POSTING_SHARE
+    is_announced = F.bool_or(F.col("heading").rlike(ANNOUNCEMENT))
+    layouts = cards.where("twins > 1").groupBy(*layout).agg(
+        (is_likely | is_announced).alias("is_listing"),
+        F.mode("place_at", deterministic=True).alias("usual_place_at"),
     )
-    marked = lookup(placed, title_places, ["host", "path"])
-    title = F.when(F.col("holds_titles") & is_plain, F.struct("slot", "text", "scope_end"))
-    in_page = Window.partitionBy("url_key").orderBy("slot")
-    records = marked.withColumn("title", F.last(title, ignorenulls=True).over(in_page))
-    postings = (
-        records.where("slot <= title.scope_end")
-        .groupBy("url_key", "title")
-        .agg(
-            F.expr("min_by(text, if(slot > title.slot AND href IS NULL, slot, null)) AS location"),
-            F.expr("min_by(href, if(href IS NULL, null, slot)) AS href"),
-        )
+    layouts = layouts.where("is_listing")
+    familiar = layouts.selectExpr("path", "true AS is_familiar").distinct()
+    postings = lookup(lookup(cards, layouts, layout), familiar, "path").where(
+        "if(twins > 1, is_listing, has_facts AND (is_title OR is_familiar))"
     )
+    # A name that no gazetteer has is a location if it stands where the other cards have theirs.
+    location = F.expr("try_element_at(fields, coalesce(place_at, usual_place_at))")
     return postings.select(
         "url_key",
-        "title.slot",
-        F.col("title.text").alias("title"),
-        F.coalesce(labelled_location("location"), "location").alias("location"),
+        "slot",
+        F.col("text").alias("title"),
+        F.coalesce(labelled_location(location), location).alias("location"),
         resolve("url_key", "href").alias("job_url"),
     )
 
@@ -60,7 +60,7 @@ def unlinked_postings(blocks: DataFrame) -> DataFrame:
 def generic_links(blocks: DataFrame) -> DataFrame:
     """``slot`` and ``job_url`` of each address that its page links to under generic texts only."""
     links = (
-        blocks.where(F.isnotnull("href"))
+        blocks.where("is_content AND href IS NOT NULL")
         .select("*", resolve("url_key", "href").alias("job_url"), text_key("text").alias("wording"))
         .withColumn("job_key", url_key("job_url"))
     )
@@ -91,3 +91,37 @@ def title_in_address(address: Column | str) -> Column:
     """The words of an address's last segment, such as 'Head Chef' in '/jobs/head-chef-17'."""
     segment = F.regexp_extract(address, r"/([^/?#]*-[^/?#]*)/?(?:[?#]|\z)", 1)
     return empty_to_null(F.initcap(F.array_join(matches_of(segment, r"(?U)\b\p{L}+\b"), " ")))
+
+
+def _cards(blocks: DataFrame) -> DataFrame:
+    """Each text that could be a card's title, with its ``heading`` and what the card holds."""
+    in_page = Window.partitionBy("url_key").orderBy("slot")
+    earlier = in_page.rowsBetween(Window.unboundedPreceding, -1)
+    text, end = F.col("text"), F.expr("slot + card_size")
+    is_type = is_employment_type(text)
+    is_label = F.isnull("href") & ~text.rlike(r"[.!?。]\z")
+    is_candidate = is_label & F.expr("is_content AND (is_title OR NOT is_place)") & ~is_type
+
+    # Lines that repeat inside a card are its fields, not cards of their own.
+    is_record = is_candidate & F.expr("card_size > 1 AND (twins > 1 OR is_title)")
+    is_field = (F.max(F.when(is_record, end)).over(earlier) > F.col("slot")).eqNullSafe(True)
+    is_heading = is_label & F.expr("twins = 1 AND NOT is_field")
+    heading = F.coalesce(F.last(F.when(is_heading, text), True).over(earlier), F.lit(""))
+    opens = is_candidate & F.expr("card_size > 1 OR twins > 1 AND NOT is_field")
+    card = F.struct("slot", "text", "path", "heading", "twins", "is_title", end.alias("end"))
+    inside = (
+        blocks.withColumn("is_field", is_field)
+        .withColumn("heading", heading)
+        .withColumn("card", F.last(F.when(opens, card), True).over(in_page))
+        .where("slot < card.end")
+        .withColumn("at", F.expr("nullif(slot - card.slot, 0)"))
+    )
+    field = F.when(F.expr("at > 0 AND href IS NULL") & ~is_type, F.struct("at", "text"))
+    cards = inside.groupBy("url_key", "card").agg(
+        F.map_from_entries(F.collect_list(field)).alias("fields"),
+        F.expr("min(if(is_place AND href IS NULL, at, null)) AS place_at"),
+        F.bool_or(is_type).alias("has_type"),
+        F.expr("min_by(href, if(href IS NULL, null, slot)) AS href"),
+    )
+    has_facts = F.expr("has_type OR place_at IS NOT NULL").alias("has_facts")
+    return cards.select("*", "card.*", has_facts, host_of("url_key").alias("host")).drop("card")

@@ -43,15 +43,20 @@ def is_plain_success() -> Column:
     return F.col("http_status") == 200
 
 
-def index_pages_with_cards(
-    fetches: DataFrame, also_links: Sequence[LinkTest] = (), keys: Sequence[str] = ("url_key",)
-) -> DataFrame:
-    """The current pages, cut down to their ``cards`` and the ``links`` that this search uses."""
-    extract = {
+def index_contents(also_links: Sequence[LinkTest] = ()) -> tuple[set[str], dict[str, Column]]:
+    """The parts of a page that this search reads, and the ``links`` and ``cards`` it keeps."""
+    return {"links", "boxes"}, {
         "links": links_passing(_CAREERS_LINK, job_link(EARLY_LINKS), *also_links),
         "cards": cards()["card_text"],
     }
-    return current_pages(fetches, "links", "boxes", extract=extract, keys=keys)
+
+
+def index_pages_with_cards(
+    fetches: DataFrame, also_links: Sequence[LinkTest] = (), keys: Sequence[str] = ("url_key",)
+) -> DataFrame:
+    """The current pages, cut down to :func:`index_contents`."""
+    parts, extract = index_contents(also_links)
+    return current_pages(fetches, *sorted(parts), extract=extract, keys=keys)
 
 
 def find_listed_jobs(roster: DataFrame, pages: DataFrame, markers: Sequence[str]) -> DataFrame:

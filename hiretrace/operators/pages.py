@@ -22,9 +22,6 @@ cloudpickle.register_pickle_by_value(markup)
 # A card is one of a page's first ten boxes that has more than ten characters; three are kept.
 CARD_BOXES, CARD_MIN_LENGTH, CARD_SLOTS = 10, 11, 3
 
-# With fewer splits than this for each core, many cores idle while the last splits are read.
-MIN_SPLITS_PER_CORE = 3
-
 LINKS_TYPE = "array<struct<link_pos:int, href:string, text_tight:string, text_spaced:string>>"
 
 # What can be read from a page: the column's name, its type and the reader that fills it.
@@ -35,8 +32,9 @@ _PARTS = {
     "heading": ("string", markup.heading),
     "boxes": ("array<string>", partial(markup.leading_boxes, count=CARD_BOXES)),
     "blocks": (
-        "array<struct<text:string, path:string, href:string, scope_end:int>>",
-        partial(markup.text_blocks, depth=4),
+        "array<struct<text:string, path:bigint, href:string, is_content:boolean,"
+        " card_size:int, twins:int>>",
+        markup.text_blocks,
     ),
     "json_records": ("array<string>", markup.json_records),
 }
@@ -83,12 +81,8 @@ def current_pages(
     """The latest of the usable ``fetches`` for each key, with ``parts`` in place of ``html``.
 
     ``extract`` replaces the parts in turn by columns computed from them. Pages are read and cut
-    down by the task that scans them, so only the extract is shuffled and never the HTML. The
-    exception is a log with too few splits to keep the cluster evenly busy: there the shuffle comes
-    first, because it spreads the reading.
+    down by the task that scans them, so only the extract is shuffled and never the HTML.
     """
-    if _is_poorly_split(fetches):
-        return cut_down(read_markup(latest_per(fetches, *keys), *parts), parts, extract)
     versions = read_markup(fetches, *parts, skip_replaced=keys)
     return latest_per(cut_down(versions, parts, extract), *keys)
 
@@ -105,12 +99,6 @@ def all_page_versions(fetches: DataFrame, *parts: str, extract: Extract) -> Data
     return current_pages(fetches, *parts, extract=extract, keys=("fetch_id",))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a scan with few splits out to all cores, before costly work on each."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _is_poorly_split(rows) else rows
-
-
 def read_markup(pages: DataFrame, *parts: str, skip_replaced: Sequence[str] = ()) -> DataFrame:
     """Replace the non-null column ``html`` by the named parts, and pass the other columns through.
 
@@ -147,8 +135,3 @@ def cards() -> Column:
     )
     long_enough = F.filter(numbered, lambda box: F.length(box["card_text"]) >= CARD_MIN_LENGTH)
     return F.slice(long_enough, 1, CARD_SLOTS)
-
-
-def _is_poorly_split(rows: DataFrame) -> bool:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.rdd.getNumPartitions() < MIN_SPLITS_PER_CORE * cores

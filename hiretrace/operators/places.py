@@ -1,22 +1,27 @@
-"""Cities, countries and work modes in free text.
-
-The gazetteer starts from the countries and cities of the time zone database, and learns further
-cities from the location fields of the crawl's own postings.
+"""Cities, countries and work modes in short texts such as job titles and location fields.
+
+Many towns are named like ordinary words, so a name counts only where a location can stand. A text
+is cut into *segments* at punctuation, work modes and types of employment, and a name must be a
+whole segment, or its start or end. At a start or end it must also be *prominent*: a country, a
+region, a large city, or one that postings give as their location. The longest name wins. Finally a
+name is no place if it often stands beside another city, as that of a team or the first word of a
+job does.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pytz
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiretrace.functions.text import SPACE, WORD_CHAR, matches_of, strip
+from hiretrace.functions.text import SPACE
 from hiretrace.operators.joins import lookup
+from hiretrace.sources.scratch import materialize
 
-MAX_PLACE_WORDS = 4
-# A location field names a city only if postings on this many hosts use it.
+LARGE_CITY = 100_000
+# An unknown name in a location field is a city if a country follows it, or so many hosts use it.
 MIN_HOSTS = 2
+# A name is no place if this share of the texts with it go on to name another, prominent city.
+MAX_CONFLICT_SHARE = 0.15
 
 # The wording of each work mode. Of several in one text, the first mode here counts.
 WORK_MODES = {
@@ -24,108 +29,182 @@ WORK_MODES = {
     "remote": "remote(?! (?:sensing|control|access))|work from home|home office|télétravail",
     "on-site": "on[- ]?site|in[- ]office|vor ort",
 }
-# Everyday names of countries, by ISO code. The first is the one reported.
-COUNTRY_NAMES = {
-    "US": ("United States", "USA", "United States of America"),
-    "GB": ("United Kingdom", "UK", "Great Britain", "England", "Scotland"),
-    "DE": ("Germany", "Deutschland"),
-    "JP": ("Japan", "日本"),
-    "BR": ("Brazil", "Brasil"),
-    "KR": ("South Korea",),
-    "AE": ("United Arab Emirates", "UAE"),
-}
-# Large job markets that lend no time zone their name, or that go by several. The first is reported.
-CITY_NAMES = {
-    "IN": (
-        "Bengaluru/Bangalore",
-        "Chennai",
-        "Delhi/New Delhi",
-        "Gurugram/Gurgaon",
-        "Hyderabad",
-        "Mumbai/Bombay",
-        "Pune",
-    ),
-    "US": ("Atlanta", "Austin", "Boston", "Dallas", "San Francisco", "Seattle"),
-    "GB": ("Birmingham", "Edinburgh", "Leeds", "Manchester"),
-    "DE": ("Cologne/Köln", "Frankfurt", "Hamburg", "Munich/München"),
-    "JP": ("Fukuoka/福岡", "Osaka/大阪", "Tokyo/東京"),
-    "BR": ("Rio de Janeiro", "São Paulo/Sao Paulo"),
+EMPLOYMENT_TYPES = "(?:full|part)[- ]?time|(?:contract|internship)(?! (?:manager|coordinator))"
+
+# The regions that addresses name in place of their country, by its ISO code.
+REGIONS = {
+    "US": "Alabama, Alaska, Arizona, Arkansas, California, Colorado, Connecticut, Delaware,"
+    " Florida, Georgia, Hawaii, Idaho, Illinois, Indiana, Iowa, Kansas, Kentucky, Louisiana, Maine,"
+    " Maryland, Massachusetts, Michigan, Minnesota, Mississippi, Missouri, Montana, Nebraska,"
+    " Nevada, New Hampshire, New Jersey, New Mexico, New York, North Carolina, North Dakota, Ohio,"
+    " Oklahoma, Oregon, Pennsylvania, Rhode Island, South Carolina, South Dakota, Tennessee, Texas,"
+    " Utah, Vermont, Virginia, Washington, West Virginia, Wisconsin, Wyoming",
+    "CA": "Alberta, British Columbia, Manitoba, New Brunswick, Newfoundland and Labrador,"
+    " Nova Scotia, Ontario, Prince Edward Island, Quebec, Saskatchewan",
+    "AU": "New South Wales, Queensland, South Australia, Tasmania, Victoria, Western Australia",
+    "GB": "England, Northern Ireland, Scotland, Wales",
 }
 
-_WORD = r"\p{L}[\p{L}\p{M}]*+"
-# The words from each capital on. Looking ahead finds them also where such stretches overlap.
-_POSSIBLE_NAME = (
-    r"(?=[\p{Lu}\p{Lo}])(?<![\p{L}\p{M}])"
-    rf"(?=({_WORD}(?:[ -]{_WORD}){{0,{MAX_PLACE_WORDS - 1}}}))"
+# Where the texts of neighbouring elements were joined without a space, a capital starts a word.
+_JOINT = r"(?-i:(?<=\p{Ll})(?=\p{Lu}))"
+_START, _END = rf"(?:(?<!\p{{L}})|{_JOINT})", rf"(?:(?!\p{{L}})|{_JOINT})"
+_SEPARATOR = (
+    rf"(?iu)[,;:|()\[\]·•]| [-–—/] |{_START}(?:{'|'.join(WORK_MODES.values())}){_END}"
+    rf"|{_START}(?:{EMPLOYMENT_TYPES}){_END}"
 )
 
 
-def work_mode(text: Column) -> Column:
+def work_mode(text: Column | str) -> Column:
     """'hybrid', 'remote' or 'on-site' if the text says so, else null."""
+    patterns = {mode: wording.replace(" (", f"{SPACE}+(") for mode, wording in WORK_MODES.items()}
     tests = (
-        F.when(text.rlike(f"(?iu)(?<!{WORD_CHAR})(?:{wording})(?!{WORD_CHAR})"), mode)
-        for mode, wording in WORK_MODES.items()
+        F.when(F.regexp_like(text, F.lit(f"(?iu){_START}(?:{pattern}){_END}")), mode)
+        for mode, pattern in patterns.items()
     )
     return F.coalesce(*tests)
 
 
-def known_places(spark: SparkSession) -> DataFrame:
-    """Each known name as a lower-cased ``phrase``, with its ``city``, if any, and ``country``."""
-    countries = {code: (name,) for code, name in pytz.country_names.items()} | COUNTRY_NAMES
-    places = {}
-    for code, names in countries.items():
-        zones = pytz.country_timezones.get(code, ())
-        zone_cities = (zone.rpartition("/")[2].replace("_", " ") for zone in zones)
-        for city in (*zone_cities, *CITY_NAMES.get(code, ())) if code != "AQ" else ():
-            spellings = city.split("/")
-            places |= dict.fromkeys(spellings, (spellings[0], names[0]))
-    for names in countries.values():
-        places |= dict.fromkeys(names, (None, names[0]))
-    rows = [(name, *place) for name, place in places.items()]
-    named = spark.createDataFrame(
-        pa.table(list(zip(*rows, strict=True)), ["name", "city", "country"])
+def is_employment_type(text: Column) -> Column:
+    """Whether a text says no more than 'Full-time' or the like."""
+    return text.rlike(rf"(?iu)^(?:{EMPLOYMENT_TYPES}|permanent|temporary|freelance)\z")
+
+
+def segments(texts: DataFrame, *columns: str) -> DataFrame:
+    """The ``digest`` of each ``text`` with each ``segment``, its number ``part`` and its ``words``.
+
+    The words keep the spaces before them. The digest stands in for a text that may be very long.
+    """
+    pieces = F.split(F.regexp_replace("text", f"{SPACE}+", " "), _SEPARATOR)
+    worded = F.filter(F.transform(pieces, lambda piece: F.trim(piece)), lambda s: s.rlike(r"\p{L}"))
+    digest = F.sha1("text").alias("digest")
+    parts = texts.select(*columns, digest, F.posexplode_outer(worded).alias("part", "segment"))
+    return parts.dropna(subset="part").withColumn("words", F.split("segment", f"(?= )|{_JOINT}"))
+
+
+def gazetteer_names(gazetteer: DataFrame) -> DataFrame:
+    """Each ``name`` of a place or region with its ``country``; for cities ``city`` and ``size``."""
+    spellings = F.array_append(F.coalesce("other_names", F.array()), F.col("place_name"))
+    is_city = F.col("place_kind") == "city"
+    places = gazetteer.select(
+        F.explode(F.array_compact(spellings)).alias("name"),
+        "country",
+        F.when(is_city, F.col("place_name")).alias("city"),
+        # Among namesakes, a country comes before a region.
+        F.coalesce(F.when(is_city, F.col("population")), F.lit(1)).alias("size"),
+    )
+    listed = ", ".join(f"'{country}', '{names}'" for country, names in REGIONS.items())
+    regions = gazetteer.sparkSession.sql(f"SELECT explode(map({listed})) AS (country, names)")
+    return places.union(regions.selectExpr("explode(split(names, ', '))", "country", "null", "0"))
+
+
+def index_places(names: DataFrame) -> DataFrame:
+    """For each ``phrase``: its ``cities``, largest first, and the countries of its ``areas``."""
+    in_country = names.groupBy(_phrase("name").alias("phrase"), "country", F.isnull("city")).agg(
+        F.max(F.struct("size", "city", "country")).alias("place"),
+        F.max(F.size(F.split("name", f" |{_JOINT}"))).alias("length"),
+    )
+    # A name has at most two entries for each country.
+    ranked = in_country.groupBy("phrase").agg(
+        F.sort_array(F.collect_list("place"), asc=False).alias("places"),
+        F.max("length").alias("length"),
+    )
+    large = f"places[0].size >= {LARGE_CITY}"
+    indexed = ranked.selectExpr(
+        "phrase",
+        "length",
+        "filter(places, place -> place.city IS NULL).country AS areas",
+        f"filter(places, place -> isnotnull(place.city) AND ({large} OR size(areas) = 0)) cities",
+        f"{large} OR size(areas) > 0 AS is_prominent",
     )
-    return named.select(_phrase("name").alias("phrase"), "city", "country")
+    return materialize(indexed.where("phrase != ''"), "places")
 
 
-def learn_places(fields: DataFrame, known: DataFrame) -> DataFrame:
-    """The known places and the further cities that the location ``field`` of each ``host`` names.
+def learn_names(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Rows like those of :func:`gazetteer_names` for the cities that postings themselves name.
 
-    A new city gets the country that most often stands in the same field, if any does.
+    ``texts`` has each ``text``, its ``host``, and whether it ``is_field`` for a location or else a
+    title. A city in a field becomes prominent. An unknown segment is a city if fields on several
+    hosts have it, or if it mostly stands right before one and the same country or region.
     """
-    parts = fields.distinct().select(
-        "host",
-        F.xxhash64("field").alias("field_id"),
-        F.split("field", rf"[,;/()]|{SPACE}(?:[-–]|or){SPACE}").alias("part"),
+    parts = segments(texts.distinct(), "host", "is_field").withColumn("phrase", _phrase("segment"))
+    in_text = Window.partitionBy("digest", "host", "is_field").orderBy("part")
+    beside = F.lead(F.get("areas", 0)).over(in_text)
+    parts = materialize(lookup(parts, places, "phrase").withColumn("beside", beside), "segments")
+    is_name = F.col("segment").rlike(r"^[\p{Lu}\p{Lo}]")
+    is_new = is_name & F.expr("areas IS NULL AND (is_field OR part > 0)")
+    by_country = parts.where(is_new).groupBy("phrase", "beside").agg(
+        F.max("segment").alias("name"),
+        F.count("*").alias("uses"),
+        F.count_distinct(F.when(F.col("is_field"), F.col("host"))).alias("hosts"),
     )
-    parts = parts.withColumn("part", F.explode("part"))
-    parts = lookup(parts.select("*", _phrase("part").alias("phrase")), known, "phrase")
-    countries = parts.groupBy("field_id").agg(F.min("country").alias("beside"))
-    is_name = F.col("phrase").rlike(rf"^\S+( \S+){{0,{MAX_PLACE_WORDS - 1}}}\z")
-    new = parts.where(F.isnull("country") & is_name & work_mode(F.col("part")).isNull())
-    cities = lookup(new, countries, "field_id").groupBy("phrase").agg(
-        F.mode(strip("part"), deterministic=True).alias("city"),
-        F.mode("beside", deterministic=True).alias("country"),
-        F.count_distinct("host").alias("hosts"),
+    new = by_country.groupBy("phrase").agg(
+        F.max("name").alias("name"),
+        F.expr("max(if(beside IS NULL, null, (uses, beside))) AS usual"),
+        F.sum("uses").alias("uses"),
+        F.sum("hosts").alias("hosts"),
     )
-    return known.unionByName(cities.where(F.col("hosts") >= MIN_HOSTS).drop("hosts"))
+    new = new.where(f"hosts >= {MIN_HOSTS} OR 2 * usual.uses > uses").selectExpr(
+        "name", "usual.beside AS country", "name AS city", f"if(hosts > 0, {LARGE_CITY}, 0) AS size"
+    )
+    confirmed = parts.where("is_field AND NOT is_prominent").selectExpr(
+        "segment", "cities[0].country", "cities[0].city", str(LARGE_CITY)
+    )
+    return new.union(confirmed.distinct())
 
 
-def find_places(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """The first ``city`` and ``country`` that the ``text`` of each ``text_id`` names, if any.
+def place_mentions(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The places that each distinct ``text`` names, with their ``cities`` and ``areas``.
 
-    A name must not begin with a small letter. A country that is named beats that of the city.
+    A mention is the first or last ``length`` words of a segment, given by ``digest`` and ``part``;
+    its ``position`` is 'start', 'end' or 'whole'. ``places`` comes from :func:`index_places`.
+    """
+    lengths = sorted(length for (length,) in places.select("length").distinct().collect())
+    edges = F.expr(f"""
+        array_append(
+            flatten(transform(filter(array({", ".join(map(str, lengths))}), n -> n < size(words)),
+                n -> array(('start', n, slice(words, 1, n)), ('end', n, slice(words, -n, n)))))
+            ::array<struct<position:string, length:int, name:array<string>>>,
+            ('whole' AS position, size(words) AS length, words AS name))""")
+    names = segments(texts).select("digest", "part", F.inline(edges))
+    names = names.withColumn("phrase", _phrase(F.concat_ws("", "name"))).drop("name")
+    found = lookup(names, places.drop("length"), "phrase", "inner")
+
+    in_segment = Window.partitionBy("digest", "part")
+    longest = F.max("length").over(Window.partitionBy("digest", "part", "position"))
+    is_whole = F.col("position") == "whole"
+    is_best = is_whole | ~F.bool_or(is_whole).over(in_segment) & (F.col("length") == longest)
+    # A title begins with its job, even if a small town has the same name.
+    found = found.where("is_prominent OR position = 'whole' AND part > 0").repartition("digest")
+    found = found.withColumn("is_best", is_best).where("is_best")
+    found = found.withColumn("order", F.expr("2 * part + int(position = 'end')"))
+
+    last_city = F.max(F.when(F.expr("is_prominent AND size(cities) > 0"), F.col("order")))
+    conflicts = (last_city.over(Window.partitionBy("digest")) > F.col("order")).eqNullSafe(True)
+    found = materialize(found.withColumn("conflicts", conflicts), "mentions")
+    doubtful = found.where("NOT is_prominent OR position = 'start'").groupBy("phrase", "position")
+    refuted = doubtful.agg(F.avg(F.col("conflicts").cast("int")).alias("share"))
+    refuted = refuted.where(F.col("share") > MAX_CONFLICT_SHARE)
+    return lookup(found, refuted, ["phrase", "position"], "anti")
+
+
+def locate(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Each distinct ``text`` that names a place, with its first ``city`` and its ``country``.
+
+    A country or region that is named beats that of the city, and chooses among its namesakes.
     """
-    stretches = F.regexp_extract_all("text", F.lit(_POSSIBLE_NAME), 1)
-    starts = texts.select("text_id", F.posexplode(stretches).alias("at", "words"))
-    words = F.translate(F.lower("words"), "-", " ")
-    prefixes = (F.substring_index(words, " ", size + 1) for size in range(MAX_PLACE_WORDS))
-    phrases = starts.withColumn("phrase", F.explode(F.array_distinct(F.array(*prefixes))))
-    return lookup(phrases, places, "phrase", "inner").groupBy("text_id").agg(
-        F.expr("min_by(city, struct(city IS NULL, at, -length(phrase))) AS city"),
-        F.expr("min_by(country, struct(city IS NOT NULL, at, -length(phrase))) AS country"),
+    distinct = texts.select("text").distinct()
+    mentions = F.sort_array(F.collect_list(F.struct("order", "cities", "areas"))).alias("mentions")
+    located = place_mentions(distinct, places).groupBy("digest").agg(mentions).selectExpr(
+        "digest",
+        "get(filter(mentions, mention -> size(mention.cities) > 0), 0) AS town",
+        "flatten(filter(mentions, mention -> NOT mention.order <=> town.order).areas) AS stated",
+        "get(filter(town.cities, place -> array_contains(stated, place.country)), 0) AS fitting",
+        "coalesce(fitting.city, town.cities[0].city) AS city",
+        "coalesce(fitting.country, get(stated, 0), town.cities[0].country) AS country",
     )
+    named = distinct.withColumn("digest", F.sha1("text")).join(located, "digest")
+    return named.select("text", "city", "country")
 
 
 def _phrase(name: Column | str) -> Column:
-    return F.array_join(matches_of(F.lower(name), _WORD), " ")
+    return F.regexp_replace(F.lower(name), r"[^\p{L}\p{M}\p{N}]+", "")

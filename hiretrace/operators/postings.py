@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiretrace.functions.companies import NETWORK_COMPANY_PREFIX
+from hiretrace.functions.companies import network_prefix
 from hiretrace.functions.links import (
     as_postings,
     first_per_address,
@@ -18,7 +18,7 @@ from hiretrace.functions.links import (
     postings_on_page,
 )
 from hiretrace.operators.joins import lookup_page
-from hiretrace.rules import NETWORK_ROOT, LinkRule
+from hiretrace.rules import LinkRule
 
 # What a page index may know about a job's own page.
 PAGE_FACTS = ("heading", "page_location", "page_date")
@@ -50,15 +50,15 @@ def with_own_pages(listings: DataFrame, pages: DataFrame) -> DataFrame:
     return live.groupBy("listing_url").agg(F.sort_array(F.collect_list(posting)).alias("postings"))
 
 
-def is_network_page() -> Column:
-    """Whether ``url_key`` is that of a company's page on the professional network."""
-    return F.col("url_key").startswith(NETWORK_COMPANY_PREFIX)
+def is_network_page(root: str) -> Column:
+    """Whether ``url_key`` is that of a company's page on the network at ``root``."""
+    return F.col("url_key").startswith(network_prefix(root))
 
 
-def network_page_postings(pages: DataFrame, rule: LinkRule) -> DataFrame:
+def network_page_postings(pages: DataFrame, rule: LinkRule, root: str) -> DataFrame:
     """``url_key`` and ``postings`` of each company page on the network, repeats included."""
-    postings = postings_on_page(F.lit(NETWORK_ROOT), rule)
-    return pages.where(is_network_page()).select("url_key", postings.alias("postings"))
+    postings = postings_on_page(F.lit(root), rule)
+    return pages.where(is_network_page(root)).select("url_key", postings.alias("postings"))
 
 
 def in_slots(owners: DataFrame, items: Column | str, *columns: Column | str) -> DataFrame:

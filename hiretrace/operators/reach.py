@@ -1,27 +1,23 @@
 """How much of a graph each start reaches, and how near its nearest goal is.
 
-Starts and edges belong to a ``zone``, and a path uses only the edges of its start's zone. Zones
-that are measured to be small are searched side by side, each inside one task. Large ones are
-searched by joins, one for each level.
+Starts and edges belong to a ``zone``, and a path uses only the edges of its start's zone. All zones
+are searched together, by one join for each level, so neither a zone's size nor a path's length has
+a limit. Nearest goals come from one search backwards from all goals. A zone's hub, such as a
+board's front page, is searched from once; a start that reaches it counts only what lies outside.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from itertools import count
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hiretrace.operators.joins import lookup
-from hiretrace.sources.scratch import materialize
+from hiretrace.sources.scratch import materialize, scratch_path
 
-# A zone is small up to this sum, and up to this product, of its numbers of edges and starts.
-MAX_LOCAL_ROWS, MAX_LOCAL_WORK = 500_000, 200_000_000
 
-
-def explore(starts: DataFrame, edges: DataFrame, local_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
+def explore(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``start``: the nodes ``reached``, itself included, and its ``nearest`` goal.
 
     ``starts`` has ``zone``, ``start`` and ``goal``; ``edges`` has ``zone``, ``source``, ``target``
@@ -29,64 +25,6 @@ def explore(starts: DataFrame, edges: DataFrame, local_rows: int = MAX_LOCAL_ROW
     ``nearest`` is the least struct of ``steps`` and ``goal``, or null. Both inputs are read several
     times and should be stored tables.
     """
-    start_counts = starts.groupBy("zone").agg(F.count("*").alias("starts"))
-    sizes = edges.groupBy("zone").agg(F.count("*").alias("edges")).join(start_counts, "zone")
-    is_large = F.expr(f"edges + starts > {local_rows} OR edges > {MAX_LOCAL_WORK} / starts")
-    zones = materialize(sizes.select("zone", is_large.alias("is_large")), "zones")
-    small, large = zones.where("NOT is_large"), zones.where("is_large")
-
-    def within(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-        return lookup(rows, chosen, "zone", "semi")
-
-    without_edges = lookup(starts, zones, "zone", "anti").selectExpr(
-        "start", "1L AS reached", "if(goal IS NULL, null, struct(0 AS steps, goal)) AS nearest"
-    )
-    found = without_edges.union(_explore_in_tasks(within(starts, small), within(edges, small)))
-    if large.count() == 0:
-        return found
-    large_edges = materialize(within(edges, large), "edges")
-    return found.union(_explore_by_joins(within(starts, large), large_edges))
-
-
-def _explore_in_tasks(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    def search(start: int, own_goal: str | None, onward: dict) -> tuple:
-        steps, queue = {start: 0}, [start]
-        goals = [] if own_goal is None else [(0, own_goal)]
-        for node in queue:
-            for target, goal in onward[node]:
-                if target not in steps:
-                    steps[target] = steps[node] + 1
-                    queue.append(target)
-                    goals += [] if goal is None else [(steps[target], goal)]
-        return start, len(steps), min(goals, default=None)
-
-    def search_zones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nearest = pa.struct({"steps": pa.int32(), "goal": pa.string()})
-        result = pa.struct({"start": pa.int64(), "reached": pa.int64(), "nearest": nearest})
-        for batch in batches:
-            rows = []
-            for zone_starts, zone_edges in zip(batch["starts"], batch["edges"], strict=True):
-                onward = defaultdict(list)
-                for edge in zone_edges.as_py():
-                    onward[edge["source"]].append((edge["target"], edge["goal"]))
-                rows += [search(row["start"], row["goal"], onward) for row in zone_starts.as_py()]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, result))
-
-    def gathered(rows: DataFrame, name: str) -> DataFrame:
-        members = F.collect_list(F.struct(*rows.drop("zone").columns))
-        return rows.groupBy("zone").agg(members.alias(name))
-
-    zones = gathered(starts, "starts").join(gathered(edges, "edges"), "zone")
-    schema = "start bigint, reached bigint, nearest struct<steps:int, goal:string>"
-    return zones.mapInArrow(search_zones, schema)
-
-
-def _explore_by_joins(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Search large zones without walking the same ground for every start.
-
-    Nearest goals come from one search backwards from all goals. A zone's hub, such as a board's
-    front page, is searched from once; a start that reaches it counts only what lies outside that.
-    """
     forward = edges.selectExpr("zone", "'forward' AS way", "source AS node", "target")
     backward = edges.selectExpr("zone", "'backward'", "target", "source")
     both_ways = "explode(array('forward', 'backward'))"
@@ -102,7 +40,9 @@ def _explore_by_joins(starts: DataFrame, edges: DataFrame) -> DataFrame:
         F.expr("count(origin) > 0 AS reaches_hub"),
         F.expr("min(if(origin IS NULL, struct(steps, goal), null)) AS nearest"),
     )
-    starts = lookup(starts.drop("goal"), facts, ["zone", "start"])
+    own_goal = F.expr("if(goal IS NULL, nearest, struct(0 AS steps, goal))")
+    starts = lookup(starts, facts, ["zone", "start"]).withColumn("nearest", own_goal)
+    starts = materialize(starts, "starts")
 
     outside = lookup(forward, behind_hub, ["zone", "target"], "anti")
     way = "if(reaches_hub, 'outside', 'forward')"
@@ -130,15 +70,20 @@ def _search_by_levels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 
     Seeds have the columns ``zone``, ``way``, ``origin``, ``node`` and ``goal`` in that order, and
     those with one origin are one search. Each node that it reaches gets its ``steps`` and the least
-    goal among the nearest seeds.
+    goal among the nearest seeds. Every level is written once, beside those before it.
     """
-    visit = ["zone", "way", "origin", "node"]
-    seen = materialize(seeds.toDF(*visit, "goal").withColumn("steps", F.lit(0)), "seen")
-    level = 0
-    while (frontier := seen.where(F.col("steps") == level)).count():
-        level += 1
+    spark, path = seeds.sparkSession, scratch_path(seeds.sparkSession, "levels")
+    edges, visit = materialize(edges, "edges"), ["zone", "way", "origin", "node"]
+    key, level = F.struct(*visit).alias("visit"), seeds.toDF(*visit, "goal")
+    schema = level.withColumn("steps", F.lit(0)).schema
+    for steps in count():
+        written = Observation()
+        level.observe(written, F.count("*").alias("nodes")).write.parquet(f"{path}/steps={steps}")
+        seen = spark.read.schema(schema).parquet(path)
+        if not written.get["nodes"]:
+            return seen
+        frontier = seen.where(F.col("steps") == steps)
         onward = lookup(frontier, edges, ["zone", "way", "node"], "inner")
-        arrivals = onward.select(*visit[:-1], "target", "goal", F.lit(level))
-        first = seen.union(arrivals).groupBy(*visit).agg(F.expr("min((steps, goal)) AS first"))
-        seen = materialize(first.select(*visit, "first.goal", "first.steps"), "seen")
-    return seen
+        arrivals = onward.withColumn("node", F.col("target")).groupBy(key).agg(F.min("goal"))
+        level = arrivals.join(seen.select(key), "visit", "anti").toDF("visit", "goal")
+        level = level.select("visit.*", "goal")

@@ -7,7 +7,7 @@ distinct sites and listings; roster rows come in again only at the end.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -23,9 +23,16 @@ from hiretrace.functions.links import (
     links_passing,
 )
 from hiretrace.functions.postings import date_token, first_location, without_location
-from hiretrace.operators.discovery import distinct_sites, find_routes
+from hiretrace.functions.urls import url_key
+from hiretrace.operators.discovery import (
+    distinct_sites,
+    find_careers,
+    find_listing,
+    find_routes,
+    probe_addresses,
+)
 from hiretrace.operators.joins import lookup, lookup_page
-from hiretrace.operators.pages import Extract, current_pages
+from hiretrace.operators.pages import Extract, current_pages, latest_per
 from hiretrace.operators.postings import (
     in_slots,
     listing_postings,
@@ -76,18 +83,38 @@ def index_contents(
     markers: Sequence[str], profile: Profile, extras: IndexExtras = NO_EXTRAS
 ) -> tuple[list[str], Extract]:
     """The parts of a page that a profile's index is made from, and what it keeps of them."""
-    parts = {"links", *extras.parts}
-    extract = {"links": links_passing(*extras.links, *followed_links(markers, profile))}
+    parts, facts = page_facts(profile)
+    links = links_passing(*extras.links, *followed_links(markers, profile))
+    return sorted({"links", *parts, *extras.parts}), {"links": links, **facts, **extras.columns}
+
+
+def page_facts(profile: Profile) -> tuple[set[str], dict[str, Column]]:
+    """The parts of a job's own page that a profile reads, and the facts it takes from them."""
+    parts, facts = set(), {}
     if profile.title_from == "heading":
         parts.add("heading")
-        extract["heading"] = F.col("heading")
+        facts["heading"] = F.col("heading")
     if profile.location_from == "page":
         parts.add("page_text")
-        extract["page_location"] = first_location("page_text", profile.location_words)
+        facts["page_location"] = first_location("page_text", profile.location_words)
     if profile.date_from == "page":
         parts.add("page_text")
-        extract["page_date"] = date_token("page_text")
-    return sorted(parts), {**extract, **extras.columns}
+        facts["page_date"] = date_token("page_text")
+    return parts, facts
+
+
+def route_addresses(profile: Profile) -> tuple[list[Column], list[Column], list[Column]]:
+    """The addresses that a row of the routes opens: first, second and last."""
+    return (
+        [F.col("site"), *probe_addresses("site", profile.route)],
+        [F.col("careers_url")],
+        [F.col("listing_url"), network_url(network_slug("site"), profile.network_root)],
+    )
+
+
+def page_keys(*addresses: Column) -> Column:
+    """A row with the ``url_key`` of each of the addresses that is not null."""
+    return F.explode(F.transform(F.array_compact(F.array(*addresses)), url_key)).alias("url_key")
 
 
 @dataclass(frozen=True, eq=False)
@@ -112,6 +139,35 @@ class Search:
         routes = materialize(find_routes(sites, pages, profile.route, markers), "routes")
         return cls(profile, roster, pages, routes)
 
+    @classmethod
+    def hop_by_hop(
+        cls,
+        roster: DataFrame,
+        pages_at: Callable[[DataFrame], DataFrame],
+        markers: Sequence[str],
+        profile: Profile,
+    ) -> Search:
+        """Search for a few companies, with an index of only the pages on their way.
+
+        ``pages_at`` gives the index for a table of distinct ``url_key``, and is called for each
+        hop.
+        """
+
+        def opened(rows: DataFrame, addresses: list[Column]) -> DataFrame:
+            keys = materialize(rows.select(page_keys(*addresses)).distinct(), "keys")
+            return materialize(pages_at(keys), "pages")
+
+        route, (first, second, last) = profile.route, route_addresses(profile)
+        sites = distinct_sites(roster, route)
+        careers = materialize(find_careers(sites, opened(sites, first), route), "careers")
+        routes = find_listing(careers, opened(careers, second), route, markers)
+        routes = materialize(routes, "routes")
+        pages = opened(routes, last)
+        if profile.job_pages:
+            postings = in_slots(listing_postings(routes, pages, profile.job_links), "postings")
+            pages = latest_per(pages.unionByName(opened(postings, [F.col("job_url")])), "url_key")
+        return cls(profile, roster, pages, routes)
+
     def companies(self, *columns: Column | str, by_site: DataFrame | None = None) -> DataFrame:
         """The roster's ``columns`` for every row, joined to its site's route or to ``by_site``."""
         rows = self.roster.select(*columns, start_site(self.profile.route).alias("site"))
@@ -139,7 +195,8 @@ class Search:
 
     def network_pages(self) -> DataFrame:
         """``url_key`` and ``postings`` of the companies' pages on the professional network."""
-        return network_page_postings(self.pages, self.profile.network_links or NETWORK_LINKS)
+        rule = self.profile.network_links or NETWORK_LINKS
+        return network_page_postings(self.pages, rule, self.profile.network_root)
 
     def findings(self) -> DataFrame:
         """The routes with the ``jobs`` that the report shows, null or empty if there are none.
@@ -157,7 +214,7 @@ class Search:
         network = self.network_pages().select(
             "url_key", F.transform(shown, _network_job).alias("network_jobs")
         )
-        found = lookup_page(found, network_url(network_slug("site")), network)
+        found = lookup_page(found, network_url(network_slug("site"), profile.network_root), network)
         changes = {"on_network": F.isnotnull("network_jobs")}
         if profile.network_links:
             changes["jobs"] = F.expr("if(site_jobs > 0, jobs, network_jobs)")

@@ -9,28 +9,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hiretrace.functions.dates import time_bucket
-
-# Short enough that the requests to one host fit a task, long enough that years of blocks do too.
-BLOCK_SPAN = timedelta(minutes=10)
-
 
 @dataclass(frozen=True, eq=False)
 class BlockedWindow:
     """Groups by ``keys``, each strictly ordered by ``order``.
 
-    ``block`` must be non-null and never fall along the order. It decides only how the work is
-    split, never the result.
+    Without a ``block``, the blocks are ranges of even size, which also splits a burst on one key;
+    finding them reads the input's last stage twice. A given one must be non-null and never fall
+    along the order. Blocks decide only how the work is split, never the result.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    block: Column
+    block: Column | None = None
 
     def neighbours(
         self,
@@ -69,6 +64,25 @@ class BlockedWindow:
             .drop("_block", "_first", "_last", "_carried")
         )
 
+    def next_known(self, rows: DataFrame, name: str, column: str) -> DataFrame:
+        """Add the first value of ``column`` that is not null, from each row of the group on."""
+
+        # Spark extends a frame at its end cheaply, so the rows are taken in reverse.
+        def backwards(part: Column | str, last_row: int) -> WindowSpec:
+            window = Window.partitionBy(*self.keys, part).orderBy(*map(F.desc, self.order))
+            return window.rowsBetween(Window.unboundedPreceding, last_row)
+
+        among_firsts = backwards(F.when(~F.col("_first"), F.col("_block")), -1)
+        later_blocks = F.last(name, ignorenulls=True).over(among_firsts)
+        carried = F.max("_carried").over(Window.partitionBy(*self.keys, "_block"))
+        return (
+            self._with_blocks(rows)
+            .withColumn(name, F.last(column, ignorenulls=True).over(backwards("_block", 0)))
+            .withColumn("_carried", F.when(F.col("_first"), later_blocks))
+            .withColumn(name, F.coalesce(name, carried))
+            .drop("_block", "_first", "_last", "_carried")
+        )
+
     def row_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each group's rows from 1."""
         return self.running_total(rows, name, F.lit(1))
@@ -78,7 +92,11 @@ class BlockedWindow:
 
     def _with_blocks(self, rows: DataFrame) -> DataFrame:
         inside = self._window("_block")
-        return rows.withColumn("_block", self.block).withColumns(
+        if self.block is None:
+            rows = in_ranges(rows, "_block", *self.keys, *self.order)
+        else:
+            rows = rows.withColumn("_block", self.block)
+        return rows.withColumns(
             {
                 "_first": F.lag("_block").over(inside).isNull(),
                 "_last": F.lead("_block").over(inside).isNull(),
@@ -88,10 +106,14 @@ class BlockedWindow:
 
 def fetch_order(*keys: str, tie_break: str = "fetch_id") -> BlockedWindow:
     """Groups of fetches in the order in which they were sent."""
-    return BlockedWindow(keys, ("fetched_at", tie_break), time_bucket("fetched_at", BLOCK_SPAN))
+    return BlockedWindow(keys, ("fetched_at", tie_break))
 
 
 def number_rows(rows: DataFrame, name: str, *order: str) -> DataFrame:
     """Number all rows from 1 without gaps, in ranges of even size. The input is read twice."""
-    ranges = rows.repartitionByRange(*order)
-    return BlockedWindow((), order, F.spark_partition_id()).row_number(ranges, name)
+    return BlockedWindow((), order).row_number(rows, name)
+
+
+def in_ranges(rows: DataFrame, name: str, *order: str) -> DataFrame:
+    """Cut the ordered rows into ranges of even size, and add the number of each row's range."""
+    return rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id())

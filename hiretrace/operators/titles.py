@@ -1,23 +1,22 @@
-"""Standard job titles, learnt from how many companies use which wording.
+"""Standard job titles: what is left of a title without its level, team and place.
 
-A title's *head* is what stands before its first separator, less the words for a level: the head of
-'Sr. Data Engineer II, Payments' is 'Data Engineer'. Heads that several companies use are standard,
-unless they are a rare extension of a shorter head, as 'Data Engineer Berlin' is.
+That rest is the title's *head*: 'Data Engineer' in 'Berlin Sr. Data Engineer II, Payments'. Nothing
+else is ever cut off, so a civil engineer is not an engineer. Titles with the same head are one job,
+and a glossary joins the heads that are translations or abbreviations of each other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiretrace.functions.text import SPACE, WORD_CHAR, any_of, matches_of, word_runs
+from hiretrace.functions.text import any_of, empty_to_null
 from hiretrace.operators.joins import lookup
-from hiretrace.rules import TITLE_LOCATIONS
+from hiretrace.operators.places import place_mentions, segments
+from hiretrace.sources.scratch import materialize
 
-MAX_TITLE_WORDS = 5
-MIN_COMPANIES = 2
-# A head stands on its own if it has this share of the companies of every head inside it.
-MIN_SHARE_OF_SHORTER = 0.2
+# So many companies make a head standard, and so many labels make an entry of the glossary.
+MIN_COMPANIES, MIN_LABELS = 2, 2
 
 # The words for each level. Of several in one title, the first level here counts.
 LEVEL_WORDS = {
@@ -27,99 +26,63 @@ LEVEL_WORDS = {
     "junior": ("junior", "jr"),
     "trainee": ("trainee", "intern", "apprentice", "graduate"),
 }
-# Abbreviations and translations of whole titles, which counting cannot discover.
-SAME_TITLES = {
-    "sre": "Site Reliability Engineer",
-    "sdr": "Sales Development Representative",
-    "swe": "Software Engineer",
-    "ingénieur logiciel": "Software Engineer",
-    "ingeniero de software": "Software Engineer",
-    "softwareentwickler": "Software Engineer",
-    "ソフトウェアエンジニア": "Software Engineer",
-    "analyste de données": "Data Analyst",
-    "datenanalyst": "Data Analyst",
-    "データアナリスト": "Data Analyst",
-    "chef de produit": "Product Manager",
-    "produktmanager": "Product Manager",
-    "vertriebsleiter": "Sales Lead",
-    "vertriebsleiter großkunden": "Sales Lead",
-    "vertriebsleiter grosskunden": "Sales Lead",
-}
-
-_WORD = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}+#&]*+"
-_SEPARATOR = rf"[,(|:]|{SPACE}[-–—/]{SPACE}"
-_GRADE = rf"(?<!{WORD_CHAR})(?:II|III|IV)(?!{WORD_CHAR})"
-
-
-def title_level(title: Column | str) -> Column:
-    """The level that a title names, or null."""
-    tests = (
-        F.when(F.regexp_like(title, F.lit(_level_pattern(words))), level)
-        for level, words in LEVEL_WORDS.items()
+# At the end, as in 'Sales Associate', these name the job and not its level.
+_ALSO_JOBS = ("principal", "associate", "graduate")
+
+_LEVELS = [word for words in LEVEL_WORDS.values() for word in words]
+_BEFORE = rf"(?:(?:{any_of(_LEVELS)})\.? )*+"
+_AFTER = rf"(?:(?:^| )(?:{any_of(w for w in _LEVELS if w not in _ALSO_JOBS)}|I{{1,3}}|IV)\.?)*"
+# The groups are the level words before the head, the head, and the level words and grades after it.
+_AROUND_HEAD = rf"(?iu)^({_BEFORE})(.*?)({_AFTER})\z"
+_DECORATION = r"^[^\p{L}\p{N}.]++|(?<=[\p{L}\p{M}\p{N}+#])[^\p{L}\p{M}\p{N}+#]++\z"
+
+
+def title_heads(titles: DataFrame, places: DataFrame) -> DataFrame:
+    """Each distinct ``title`` with its ``head`` and its ``level``, both null if it has none."""
+    texts = materialize(titles.select(F.col("title").alias("text")).dropna().distinct(), "titles")
+    cuts = place_mentions(texts, places).groupBy("digest", "part").agg(
+        F.expr("max(if(position = 'end', 0, length)) AS leading"),
+        F.expr("max(if(position = 'end', length, 0)) AS trailing"),
     )
-    return F.coalesce(*tests)
-
-
-def title_head(title: Column | str) -> Column:
-    """The head of a title as written, with single spaces between its words."""
-    levels = _level_pattern([word for words in LEVEL_WORDS.values() for word in words])
-    place_prefix = rf"(?iu)^(?:(?:{any_of(TITLE_LOCATIONS)})(?:{_SEPARATOR}){SPACE}*)+"
-    unprefixed = F.regexp_replace(title, place_prefix, "")
-    start = F.regexp_extract(unprefixed, rf"(?s)({WORD_CHAR}.*?)(?:{_SEPARATOR}|\z)", 1)
-    return F.array_join(matches_of(F.regexp_replace(start, f"{levels}|{_GRADE}", ""), _WORD), " ")
-
-
-def learn_standard_titles(usage: DataFrame) -> DataFrame:
-    """Each standard title's lower-cased ``phrase``, its usual spelling and its ``companies``.
-
-    ``usage`` has a ``title`` and the ``company`` that uses it in each row. A head must also occur
-    in several titles, as a real job does and a fixed text such as 'Apply now' does not.
-    """
-    spellings = usage.groupBy(title_head("title").alias("spelling")).agg(
-        F.count_distinct("company").alias("companies"), F.count_distinct("title").alias("titles")
-    )
-    words = F.split("head", " ")
-    heads = (
-        spellings.groupBy(F.lower("spelling").alias("head"))
-        .agg(
-            F.max(F.struct("companies", "spelling"))["spelling"].alias("standard_title"),
-            F.sum("companies").alias("companies"),
-            F.sum("titles").alias("titles"),
-        )
-        .where(f"companies >= {MIN_COMPANIES} AND titles > 1")
-        .where(F.size(words) <= MAX_TITLE_WORDS)
+    kept = F.expr("slice(words, leading + 1, greatest(size(words) - leading - trailing, 0))")
+    parts = segments(texts).join(cuts, ["digest", "part"], "left").fillna(0)
+    parts = parts.withColumn("rest", F.regexp_replace(F.concat_ws("", kept), _DECORATION, ""))
+
+    head = empty_to_null(F.regexp_extract("rest", _AROUND_HEAD, 2))
+    around = F.regexp_replace("rest", _AROUND_HEAD, "$1 $3")
+    levels = (
+        F.when(F.bool_or(around.rlike(rf"(?i)\b(?:{any_of(words)})\b")), level)
+        for level, words in LEVEL_WORDS.items()
     )
-    parts = heads.select("*", F.inline(word_runs(words, MAX_TITLE_WORDS)))
-    rivals = heads.selectExpr("head AS phrase", "companies AS rival")
-    return (
-        lookup(parts, rivals, "phrase", "inner")
-        .groupBy(*heads.columns)
-        .agg(F.max("rival").alias("rival"))
-        .where(F.col("companies") >= MIN_SHARE_OF_SHORTER * F.col("rival"))
-        .selectExpr("head AS phrase", "standard_title", "companies")
+    found = parts.groupBy("digest").agg(
+        F.min_by(head, F.when(head.isNotNull(), F.col("part"))).alias("head"),
+        F.coalesce(*levels).alias("level"),
     )
+    named = texts.select(F.col("text").alias("title"), F.sha1("text").alias("digest"))
+    return named.join(found, "digest", "left").drop("digest")
 
 
-def match_standard_titles(titles: DataFrame, standards: DataFrame) -> DataFrame:
-    """Each distinct ``title`` that contains a standard one, and the best such ``standard_title``.
+def standard_heads(usage: DataFrame) -> DataFrame:
+    """Each lower-cased head as ``phrase``, with its usual ``spelling`` and ``is_standard``.
 
-    The longest wins, then the one that most companies use, then the earliest.
+    ``usage`` has a ``title``, its ``head`` and the ``company`` that uses it in each row. A standard
+    head also occurs in differently worded titles, as a job does and a text like 'Apply now' does
+    not.
     """
-    runs = word_runs(matches_of(F.lower("title"), _WORD), MAX_TITLE_WORDS)
-    # Each run carries a digest, because a long title repeated for all of its runs would be huge.
-    distinct = titles.select("title").distinct().withColumn("digest", F.sha1("title"))
-    matches = lookup(distinct.select("digest", F.inline(runs)), standards, "phrase", "inner")
-    best = F.max_by("standard_title", F.struct("size", "companies", -F.col("at")))
-    chosen = matches.groupBy("digest").agg(best.alias("standard_title"))
-    return distinct.join(chosen, "digest").drop("digest")
-
-
-def full_english_title(title: Column) -> Column:
-    """The English full form of a known abbreviation or translation, and null for other titles."""
-    glossary = F.create_map(*(F.lit(text) for pair in SAME_TITLES.items() for text in pair))
-    return F.try_element_at(glossary, F.lower(title))
+    wording = F.regexp_replace(F.lower("title"), r"[^\p{L}\p{N}]", "")
+    is_common = F.count_distinct("company") >= MIN_COMPANIES
+    return usage.dropna(subset="head").groupBy(F.lower("head").alias("phrase")).agg(
+        F.mode("head", deterministic=True).alias("spelling"),
+        (is_common & (F.min(wording) < F.max(wording))).alias("is_standard"),
+    )
 
 
-def _level_pattern(words: list[str] | tuple[str, ...]) -> str:
-    """A level word in front of another word. At the end, as in 'Sales Associate', it is the job."""
-    return rf"(?iu)(?<!{WORD_CHAR})(?<!sales )(?:{any_of(words)})\.?{SPACE}+(?=\p{{L}})"
+def learn_glossary(labels: DataFrame, heads: DataFrame) -> DataFrame:
+    """The ``standard_title`` that most labels give each ``phrase``; empty for what is no job."""
+    judged = lookup(labels.dropna(subset="standard_title"), heads, "title", "inner")
+    votes = judged.groupBy(F.lower("head").alias("phrase"), "standard_title").count()
+    winners = votes.groupBy("phrase").agg(
+        F.max(F.struct("count", "standard_title")).alias("best"), F.sum("count").alias("labels")
+    )
+    agreed = winners.where(f"best.count >= {MIN_LABELS} AND 2 * best.count > labels")
+    return agreed.select("phrase", "best.standard_title")

@@ -8,17 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hiretrace.functions.companies import network_slug, network_url, site_tested
-from hiretrace.functions.dates import as_utc, micros, time_bucket, utc_date, week_start
+from hiretrace.functions.dates import as_utc, micros, utc_date, week_start
 from hiretrace.functions.links import job_keys, link_addresses
 from hiretrace.functions.urls import host_of, is_web_address, url_key
 from hiretrace.operators.discovery import probe_addresses
 from hiretrace.operators.joins import lookup, lookup_page
 from hiretrace.operators.link_rank import page_rank
-from hiretrace.operators.pages import is_answered, latest_per
+from hiretrace.operators.pages import current_pages, is_answered
 from hiretrace.operators.reach import explore
-from hiretrace.operators.sequences import BLOCK_SPAN, fetch_order
+from hiretrace.operators.sequences import fetch_order, in_ranges
 from hiretrace.plans.inputs import open_search, page_fetches, read_pages
-from hiretrace.rules import DEFAULT_RUN_TIME, POLITE_PAUSE
+from hiretrace.plans.roster import company_clusters
+from hiretrace.rules import DEFAULT_RUN_TIME, NETWORK_ROOT, POLITE_PAUSE
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.sinks import output_path, write_table
 from hiretrace.sources.tables import FETCH_LOG, ROSTER
@@ -43,13 +44,12 @@ _FRONTIER_STAGES = ("home", "probe", "careers", "listing", "network")
 def fetch_health_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each host's weekly request outcomes and its longest run of failures.
 
-    Runs are found inside short blocks of time and then joined across block borders, so that no
+    Runs are found inside blocks of even size and then joined across block borders, so that no
     task has to sort a busy host's whole week.
     """
     week = ("hostname", "week_start")
-    fetches = _distinct_fetches(spark, data_dir).withColumns(
-        {"week_start": week_start("fetched_at"), "block": time_bucket("fetched_at", BLOCK_SPAN)}
-    )
+    fetches = _distinct_fetches(spark, data_dir).withColumn("week_start", week_start("fetched_at"))
+    fetches = in_ranges(fetches, "block", "hostname", "fetched_at", "fetch_id")
     tallies = {"fetches": "count(*)", "timed": "count(elapsed_ms)", "total_ms": "sum(elapsed_ms)"}
     tallies |= {name: f"count_if({test})" for name, test in _REQUEST_OUTCOMES.items()}
     totals = [F.expr(f"sum({name}) AS {name}") for name in tallies]
@@ -69,7 +69,7 @@ def fetch_health_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("max_by(failures, stretch) AS closing"),
         F.expr("max(failures) AS longest"),
     )
-    # A week has a fixed number of blocks, which bounds the collected list.
+    # There is one block for each shuffle partition, which bounds the collected list.
     longest_run = """
         aggregate(
             sort_array(collect_list(struct(block, answered, opening, closing, longest))),
@@ -126,15 +126,21 @@ def approx_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return hosts.selectExpr("*", "ms[0] AS p50_ms", "ms[1] AS p90_ms", "ms[2] AS p99_ms").drop("ms")
 
 
-def crawl_frontier(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def crawl_frontier(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    network_root: str = NETWORK_ROOT,
+) -> DataFrame:
     """Write the addresses that the main search needs but the crawler has never requested."""
-    search = open_search(spark, data_dir)
+    search = open_search(spark, data_dir, network_root=network_root)
     sites = search.roster.groupBy(site_tested().alias("site")).agg(
         F.count("*").alias("rows"), F.min("row_id").alias("first_row_id")
     )
     routes = search.routes_with(F.size("postings").alias("postings")).join(sites, "site")
     probes = F.array(*probe_addresses("site", search.profile.route))
-    network_page = F.array(network_url(network_slug("site")))
+    network_page = F.array(network_url(network_slug("site"), network_root))
     by_stage = F.array(
         F.array("site"),
         F.when(F.expr("has_home AND careers_url IS NULL"), probes),
@@ -165,10 +171,12 @@ def recrawl_schedule(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     max_age_days: int = 14,
+    network_root: str = NETWORK_ROOT,
 ) -> DataFrame:
     """Plan new requests for the report's ageing pages: oldest first, politely spaced per host."""
-    search, start = open_search(spark, data_dir), as_utc(run_time)
-    addresses = F.array("site", "careers_url", "listing_url", network_url(network_slug("site")))
+    search, start = open_search(spark, data_dir, network_root=network_root), as_utc(run_time)
+    network_page = network_url(network_slug("site"), network_root)
+    addresses = F.array("site", "careers_url", "listing_url", network_page)
     used = search.routes.select(F.explode(F.transform(addresses, url_key)).alias("url_key"))
     ageing = search.pages.where(F.col("fetched_at") < start - timedelta(days=max_age_days))
     due = ageing.join(used.distinct(), "url_key", "semi").select(
@@ -181,23 +189,39 @@ def recrawl_schedule(
 
 
 def placeholder_home_pages(spark: SparkSession, data_dir: str, *, min_sites: int = 3) -> DataFrame:
-    """List companies whose home page is the same as that of several other sites.
+    """List companies whose home page is a dead end that several other companies' sites show too.
 
     Such a page is a parking notice or a bot check served with a good status. The reports show these
-    companies as having no careers page, when in fact their site was never seen. Sites are told
-    apart by where their redirects end, so one company's several addresses do not count.
+    companies as having no careers page, when in fact their site was never seen. Pages are compared
+    by their text less the site's own name, and a dead end links to no other crawled page of its
+    host. ``sites`` counts one company's several addresses once, as it does addresses that redirect
+    to the same host.
     """
-    served_by = F.regexp_replace(host_of(F.coalesce("final_url", "url")), r"^www\.", "")
-    fetches = page_fetches(
-        spark, data_dir, served_by.alias("site"), F.sha2("html", 256).alias("body")
-    )
-    pages = latest_per(fetches.drop("html"), "url_key")
     roster = ROSTER.read(spark, data_dir).select("row_id", "website")
-    homes = materialize(lookup_page(roster, site_tested(), pages, "inner"), "homes")
-    bodies = homes.groupBy("body").agg(
-        F.count_distinct("site").alias("sites"), F.min("fetch_id").alias("example_fetch_id")
+    keys = materialize(roster.select(url_key(site_tested()).alias("url_key")).distinct(), "keys")
+    served_by = F.regexp_replace(host_of(F.coalesce("final_url", "url")), r"^www\.", "")
+    fetches = page_fetches(spark, data_dir, served_by.alias("site"))
+    own_name = F.regexp_replace(host_of("url_key"), r"^www\.", "")
+    text = F.replace(F.replace(F.lower("page_text"), F.lit("www.")), own_name)
+    targets = F.array_remove(F.transform(link_addresses("url_key"), url_key), F.col("url_key"))
+    extract = {
+        "body": F.sha2(text, 256),
+        "targets": F.filter(targets, lambda target: host_of(target) == host_of("url_key")),
+    }
+    fetches = lookup(fetches, keys, "url_key", "semi")
+    homes = materialize(current_pages(fetches, "links", "page_text", extract=extract), "homes")
+
+    crawled = page_fetches(spark, data_dir).select(F.col("url_key").alias("target")).distinct()
+    links = homes.select("url_key", F.explode("targets").alias("target"))
+    dead_ends = homes.join(lookup(links, crawled, "target", "semi"), "url_key", "anti")
+    companies = roster.join(company_clusters(spark, data_dir), "row_id")
+    stuck = lookup_page(companies, site_tested(), dead_ends.drop("targets"), "inner")
+    stuck = materialize(stuck, "dead-ends")
+    bodies = stuck.groupBy("body").agg(
+        F.least(F.count_distinct("site"), F.count_distinct("cluster_id")).alias("sites"),
+        F.min("fetch_id").alias("example_fetch_id"),
     )
-    flagged = lookup(homes, bodies.where(F.col("sites") >= min_sites), "body", "inner")
+    flagged = lookup(stuck, bodies.where(F.col("sites") >= min_sites), "body", "inner")
     return flagged.select("row_id", "fetch_id", "sites", "example_fetch_id")
 
 

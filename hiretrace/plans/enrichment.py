@@ -2,57 +2,77 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hiretrace.functions.dates import as_utc
 from hiretrace.functions.links import postings_on_page
-from hiretrace.functions.postings import date_phrase, labelled_location
-from hiretrace.functions.text import empty_to_null
-from hiretrace.functions.urls import host_of, url_key
+from hiretrace.functions.postings import labelled_location, page_title, posting_records
+from hiretrace.functions.text import empty_to_null, text_key
+from hiretrace.functions.urls import has_identifier, host_of, url_key
 from hiretrace.operators.archive import distinct_reports, sightings
 from hiretrace.operators.joins import lookup, lookup_page
 from hiretrace.operators.layouts import generic_links, title_in_address, unlinked_postings
-from hiretrace.operators.pages import latest_per, read_markup
-from hiretrace.operators.places import find_places, known_places, learn_places, work_mode
+from hiretrace.operators.pages import current_pages
+from hiretrace.operators.places import (
+    gazetteer_names,
+    index_places,
+    learn_names,
+    locate,
+    place_mentions,
+    work_mode,
+)
 from hiretrace.operators.postings import in_slots
 from hiretrace.operators.search import Search
-from hiretrace.operators.titles import (
-    full_english_title,
-    learn_standard_titles,
-    match_standard_titles,
-    title_head,
-    title_level,
-)
+from hiretrace.operators.titles import learn_glossary, standard_heads, title_heads
 from hiretrace.plans.inputs import open_search, page_fetches, read_pages
+from hiretrace.rules import TEST_FROM
 from hiretrace.sources.scratch import materialize
-from hiretrace.sources.tables import RUN_ARCHIVE
+from hiretrace.sources.tables import GAZETTEER, POSTING_LABELS, RUN_ARCHIVE, TITLE_GLOSSARY
 
-# A longer text is prose, even if a job title occurs in it.
-MAX_TITLE_LENGTH = 90
+# In prose, a place is expected only in what follows such a word.
+_PLACE_CUE = r"\b(?:in|near) ([\p{Lu}\p{Lo}][^.!?\n]*+)"
 
 
-def canonical_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the many spellings of a job title, across levels, teams and languages.
+def canonical_job_titles(
+    spark: SparkSession, data_dir: str, *, test_from: datetime = TEST_FROM
+) -> DataFrame:
+    """Group the many spellings of a job title, across levels, teams, places and languages.
 
     One row for each distinct ``title`` on the listings and in the archive, with its
     ``canonical_title``, its ``level`` if it names one, and the ``companies`` that use it.
-    ``is_standard`` is false where no known title was found in it, so that it stands alone.
+    ``is_standard`` is false for a text that stands alone or is no job.
+
+    Translations and abbreviations come from the optional table ``title_glossary``, else from the
+    ``posting_labels`` before ``test_from``. Places come from the optional ``gazetteer``.
     """
     search = open_search(spark, data_dir)
     listed = search.postings().selectExpr("listing_url", "link_text AS title")
     archived = sightings(distinct_reports(RUN_ARCHIVE.read(spark, data_dir)))
     usage = search.credit(listed, "row_id").union(archived.select("row_id", "title").dropna())
     usage = materialize(usage.toDF("company", "title").distinct(), "titles")
-
-    spellings = usage.groupBy("title").agg(F.count("*").alias("companies"))
-    standard = match_standard_titles(usage, learn_standard_titles(usage))
-    matched = spellings.join(standard, "title", "left")
-    own_title = F.coalesce("standard_title", empty_to_null(F.initcap(title_head("title"))), "title")
-    return matched.withColumn("in_english", full_english_title(own_title)).select(
+    labels = POSTING_LABELS.read_if_present(spark, data_dir).withColumnRenamed("link_text", "title")
+    labels = labels.where(F.col("labelled_at") < as_utc(test_from))
+
+    places = index_places(gazetteer_names(GAZETTEER.read_if_present(spark, data_dir)))
+    titles = usage.select("title").union(labels.select("title"))
+    heads = materialize(title_heads(titles, places), "heads")
+    given = TITLE_GLOSSARY.read_if_present(spark, data_dir)
+    given = given.groupBy(text_key("phrase").alias("phrase")).agg(F.max("standard_title"))
+    jobs = (
+        standard_heads(lookup(usage, heads, "title"))
+        .join(given.toDF("phrase", "given"), "phrase", "left")
+        .join(learn_glossary(labels, heads), "phrase", "left")
+        .withColumn("entry", F.coalesce("given", "standard_title"))
+    )
+    spellings = usage.groupBy("title").agg(F.count("*").alias("companies")).join(heads, "title")
+    return lookup(spellings.withColumn("phrase", F.lower("head")), jobs, "phrase").select(
         "title",
-        F.coalesce("in_english", own_title).alias("canonical_title"),
-        title_level("title").alias("level"),
-        F.coalesce("in_english", "standard_title").isNotNull().alias("is_standard"),
+        F.coalesce(empty_to_null("entry"), "spelling", "title").alias("canonical_title"),
+        "level",
+        F.expr("coalesce(entry != '', is_standard, false)").alias("is_standard"),
         "companies",
     )
 
@@ -71,7 +91,7 @@ def listing_layout_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     generic = materialize(generic_links(blocks), "generic")
     job_pages = _reread_pages(spark, data_dir, search, generic, "job_url", "heading", "page_lines")
     titles = {
-        "job_page": empty_to_null(F.regexp_replace("heading", r"\s*#\d+\z", "")),
+        "job_page": empty_to_null(F.regexp_replace(page_title(), r"\s*#\d+\z", "")),
         "address": title_in_address("job_url"),
     }
     sources = (F.when(title.isNotNull(), source) for source, title in titles.items())
@@ -97,52 +117,62 @@ def free_text_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognise the city, country and work mode of postings, beyond the fixed location words.
 
     One row for each posting about which any of the three is known; ``job_key`` is the key of its
-    address. Each value comes from the best source that has it: the location 'field' of the
-    posting's page, the text of a 'link' to it, or the whole 'page'. ``found_in`` names the best
-    source used.
+    address, and ``country`` a two-letter code. A posting is what a job link leads to, or a page
+    with a location field. Each value comes from the best source that has it: the labelled or
+    JSON-LD 'field' of the posting's page, the text of a 'link' to it, or the prose of a 'page'
+    without a field. ``found_in`` names the best source used.
+
+    Places come from the optional table ``gazetteer``, and from the postings themselves.
     """
-    field = labelled_location("page_lines")
-    is_posting = field.isNotNull() | (date_phrase("page_lines") != "")
+    locality = F.get(F.array_compact(posting_records("json_records")["locality"]), 0)
+    cued = F.concat_ws("|", F.regexp_extract_all("page_lines", F.lit(_PLACE_CUE)))
     extract = {
-        "field": field,
-        "page_lines": F.when(is_posting, F.col("page_lines")),
+        "field": F.coalesce(labelled_location("page_lines"), locality),
+        "prose": F.concat_ws("|", cued, work_mode("page_lines")),
         "links": postings_on_page("url_key"),
     }
-    pages = read_pages(spark, data_dir, "links", "page_lines", extract=extract)
+    pages = read_pages(spark, data_dir, "links", "page_lines", "json_records", extract=extract)
     pages = materialize(pages, "pages")
-    fields = pages.select(host_of("url_key").alias("host"), "field").dropna()
-    places = materialize(learn_places(fields, known_places(spark)), "places")
-
-    links = in_slots(pages, "links").select(url_key("job_url"), "link_text")
-    texts = (
-        pages.selectExpr("url_key AS job_key", "field AS text", "'field' AS source")
-        .union(links.withColumn("source", F.lit("link")))
-        .union(pages.selectExpr("url_key", "page_lines", "'page'"))
-        .dropna()
-        .withColumn("text_id", F.struct("job_key", "source", F.xxhash64("text").alias("digest")))
-    )
-    modes = texts.select("text_id", work_mode(F.col("text")).alias("work_mode")).dropna()
-    findings = find_places(texts, places).unionByName(modes, allowMissingColumns=True)
+    fields = pages.selectExpr("url_key AS job_key", "field AS text", "'field' AS source").dropna()
+    links = in_slots(pages, "links").select(url_key("job_url"), "link_text", F.lit("link"))
+    stated = materialize(fields.union(links).distinct(), "texts")
+    prose = pages.where("field IS NULL").selectExpr("url_key AS job_key", "prose", "'page'")
+    texts = stated.union(prose.join(stated, "job_key", "semi"))
+
+    names = gazetteer_names(GAZETTEER.read_if_present(spark, data_dir))
+    examples = stated.select("text", host_of("job_key"), F.col("source") == "field")
+    learnt = learn_names(examples.toDF("text", "host", "is_field"), index_places(names))
+    findings = lookup(texts, locate(texts, index_places(names.union(learnt))), "text")
+    values = ("city", "country", "work_mode")
+    findings = findings.withColumn("work_mode", work_mode("text")).dropna(how="all", subset=values)
     # The sources' names sort from the most to the least reliable.
-    best = (
-        F.min_by(name, F.when(F.isnotnull(name), F.col("text_id"))).alias(name)
-        for name in ("city", "country", "work_mode")
-    )
-    return findings.groupBy("text_id.job_key").agg(*best, F.min("text_id.source").alias("found_in"))
+    rank = F.struct("source", "text")
+    best = (F.min_by(name, F.when(F.isnotnull(name), rank)).alias(name) for name in values)
+    return findings.groupBy("job_key").agg(*best, F.min("source").alias("found_in"))
 
 
 def _listing_blocks(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
-    """The listings' text blocks, marked by whether they hold a title that listings link to."""
+    """The listings' text blocks, marked as places and as titles that listings link to."""
     pages = _reread_pages(spark, data_dir, search, search.routes, "listing_url", "blocks")
     blocks = materialize(in_slots(pages, "blocks", "url_key"), "blocks")
-    # A job's address has an id in its path, which that of a menu link lacks.
-    linked_titles = search.postings().where(F.col("job_url").rlike(r"[^/]/[^/].*\d"))
-    usage = linked_titles.selectExpr("listing_url AS company", "link_text AS title")
-    short_texts = blocks.where(F.length("text") <= MAX_TITLE_LENGTH).selectExpr("text AS title")
-    standards = learn_standard_titles(materialize(usage, "titles"))
-    titles = match_standard_titles(short_texts, standards).withColumnRenamed("title", "text")
-    marked = lookup(blocks, titles, "text").withColumn("is_title", F.isnotnull("standard_title"))
-    return materialize(marked, "blocks")
+    texts = blocks.where("is_content").select("text").distinct()
+    linked = search.postings().where(has_identifier(url_key("job_url")))
+    usage = materialize(linked.selectExpr("listing_url AS company", "link_text AS title"), "titles")
+
+    places = index_places(gazetteer_names(GAZETTEER.read_if_present(spark, data_dir)))
+    heads = materialize(title_heads(usage.select("title").union(texts), places), "heads")
+    jobs = standard_heads(lookup(usage, heads, "title"))
+    named = place_mentions(texts, places).where("position = 'whole'").select("digest").distinct()
+    kinds = lookup(heads.withColumn("phrase", F.lower("head")), jobs, "phrase")
+    kinds = kinds.join(named, F.sha1("title") == F.col("digest"), "left").select(
+        F.col("title").alias("text"),
+        F.col("is_standard").alias("is_title"),
+        (
+            F.coalesce("digest", labelled_location("title")).isNotNull()
+            | F.isnull("head") & work_mode("title").isNotNull()
+        ).alias("is_place"),
+    )
+    return materialize(lookup(blocks, kinds, "text").fillna(False), "blocks")
 
 
 def _reread_pages(
@@ -152,4 +182,4 @@ def _reread_pages(
     named = rows.select(url_key(address).alias("url_key")).distinct()
     fetch_ids = materialize(search.pages.join(named, "url_key", "semi").select("fetch_id"), "ids")
     fetches = lookup(page_fetches(spark, data_dir), fetch_ids, "fetch_id", "semi")
-    return read_markup(latest_per(fetches, "url_key"), *parts).select("url_key", *parts)
+    return current_pages(fetches, *parts).select("url_key", *parts)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hiretrace.functions.links import postings_on_page
 from hiretrace.functions.urls import url_key
+from hiretrace.operators.joins import lookup
 from hiretrace.operators.pages import Extract, current_pages, cut_down, latest_per, usable_fetches
 from hiretrace.operators.postings import is_network_page, network_page_postings
 from hiretrace.operators.search import NO_EXTRAS, IndexExtras, Search, index_contents
@@ -16,11 +17,20 @@ from hiretrace.sources.scratch import materialize, scratch_path
 from hiretrace.sources.sinks import finish_replacing, write_table
 from hiretrace.sources.tables import FETCH_LOG, ROSTER, read_board_markers
 
+# The session setting that names an output of the job ``parsed_pages`` for other jobs to read.
+PARSED_PAGES = "spark.hiretrace.parsedPages"
+
+
+class StaleParseError(ValueError):
+    """The stored pages that a job was told to use were not made from its fetch log."""
+
 
 def crawl_state(spark: SparkSession, data_dir: str) -> str:
-    """A text that changes whenever the fetch log, which is only ever added to, gains a file."""
-    files, size = Folder(spark, FETCH_LOG.path(data_dir)).usage()
-    return f"{files}-files-{size}-bytes"
+    """A digest of the names, lengths and modification times of the fetch log's files."""
+    files = spark.read.load(FETCH_LOG.path(data_dir), "binaryFile")
+    name = F.substring_index("path", "/", -2)
+    (digest,) = files.agg(F.hex(F.bit_xor(F.xxhash64(name, "length", "modificationTime")))).first()
+    return f"log-{digest}"
 
 
 def page_fetches(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
@@ -33,18 +43,25 @@ def read_pages(
 ) -> DataFrame:
     """The current pages with the given parts, or with the extract of them.
 
-    They come from the data folder's ``parsed_pages`` if that has the parts and was made from the
-    log as it is now. Otherwise the log's HTML is read.
+    They are read from the log's HTML, unless the setting :data:`PARSED_PAGES` names stored pages
+    that have those parts. Stored pages of any other state of the log are refused.
     """
-    parsed = Folder(spark, f"{data_dir}/parsed_pages")
-    if parsed.exists() and (fresh := parsed / f"crawl={crawl_state(spark, data_dir)}").exists():
-        pages = spark.read.parquet(str(fresh))
+    if parsed := spark.conf.get(PARSED_PAGES, None):
+        stored = Folder(spark, parsed) / f"crawl={crawl_state(spark, data_dir)}"
+        if not stored.exists():
+            raise StaleParseError(f"{parsed} was not made from {FETCH_LOG.path(data_dir)} as it is")
+        pages = spark.read.parquet(str(stored))
         if set(parts) <= set(pages.columns):
             wanted = pages.select("url_key", "fetch_id", "fetched_at", *parts)
             return cut_down(wanted, parts, extract)
     return current_pages(page_fetches(spark, data_dir), *parts, extract=extract)
 
 
+def fetches_at(spark: SparkSession, data_dir: str, keys: DataFrame) -> DataFrame:
+    """The usable fetches of only the addresses in a stored table of distinct ``url_key``."""
+    return lookup(page_fetches(spark, data_dir), keys, "url_key", "semi")
+
+
 def open_index(
     spark: SparkSession, data_dir: str, profile: Profile, extras: IndexExtras = NO_EXTRAS
 ) -> tuple[DataFrame, list[str]]:
@@ -61,9 +78,11 @@ def open_search(
     *,
     roster: DataFrame | None = None,
     extras: IndexExtras = NO_EXTRAS,
+    network_root: str | None = None,
 ) -> Search:
     """Index the crawl and find the route of every site on ``roster``, by default the folder's."""
     roster = ROSTER.read(spark, data_dir) if roster is None else roster
+    profile = profile.on_network(network_root or profile.network_root)
     pages, markers = open_index(spark, data_dir, profile, extras)
     return Search.run(roster, pages, markers, profile)
 
@@ -79,10 +98,10 @@ def open_stored_roster(
     return roster_path, ROSTER.read_at(spark, roster_path)
 
 
-def network_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_pages(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """``url_key`` and ``postings`` of the company pages on the network. No other page is read."""
-    fetches = page_fetches(spark, data_dir).where(is_network_page())
-    return network_page_postings(current_pages(fetches, "links"), NETWORK_LINKS)
+    fetches = page_fetches(spark, data_dir).where(is_network_page(root))
+    return network_page_postings(current_pages(fetches, "links"), NETWORK_LINKS, root)
 
 
 def latest_requests(spark: SparkSession, data_dir: str) -> DataFrame:

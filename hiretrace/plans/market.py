@@ -12,6 +12,7 @@ from hiretrace.operators.joins import lookup, lookup_page
 from hiretrace.operators.postings import in_slots
 from hiretrace.operators.search import Search
 from hiretrace.plans.inputs import open_search
+from hiretrace.rules import NETWORK_ROOT
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.tables import read_board_markers
 
@@ -66,12 +67,14 @@ def job_board_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.withColumn("share", F.col("companies") / usage.agg(F.sum("companies")).scalar())
 
 
-def site_network_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_network_overlap(
+    spark: SparkSession, data_dir: str, *, network_root: str = NETWORK_ROOT
+) -> DataFrame:
     """Match each company's own postings with those on the network, by title.
 
     This shows what either source alone would miss.
     """
-    search = open_search(spark, data_dir)
+    search = open_search(spark, data_dir, network_root=network_root)
 
     def titles(postings: DataFrame, page: str, count: str) -> DataFrame:
         counts = postings.groupBy(page, _title_key()).agg(F.count_distinct("job_url").alias(count))
@@ -81,7 +84,7 @@ def site_network_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     network_postings = in_slots(search.network_pages(), "postings", "url_key")
     on_network = lookup_page(
         search.roster.select("row_id", "website"),
-        network_url(network_slug(site_tested())),
+        network_url(network_slug(site_tested()), network_root),
         titles(network_postings, "url_key", "network_jobs"),
         "inner",
     )

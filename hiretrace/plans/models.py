@@ -8,7 +8,7 @@ they remain a fair test.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +20,14 @@ from hiretrace.functions.urls import url_key
 from hiretrace.operators.archive import by_company_and_run, distinct_reports, outcome, sightings
 from hiretrace.operators.classifier import TokenClassifier
 from hiretrace.operators.joins import lookup
-from hiretrace.operators.pages import all_page_versions, is_usable, latest_per
+from hiretrace.operators.pages import all_page_versions
 from hiretrace.operators.similarity import nearest_sets
 from hiretrace.plans.inputs import job_link_texts, read_pages
+from hiretrace.rules import TEST_FROM
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.sinks import is_stored, output_path
 from hiretrace.sources.tables import FETCH_LOG, LINK_LABELS, PAGE_LABELS, RUN_ARCHIVE, Table
 
-TEST_FROM = datetime(2025, 12, 1, tzinfo=UTC)
 # A company with fewer distinct title words says too little to be compared.
 MIN_TITLE_WORDS = 5
 
@@ -64,23 +64,23 @@ def page_kind_classifier(
     test_from: datetime = TEST_FROM,
 ) -> DataFrame:
     """Label every current page as home, careers, listing, posting, disguised error or other."""
+    parts, extract = ("links", "heading", "page_text"), {"tokens": page_tokens()}
 
     def examples() -> DataFrame:
+        # Labels also name fetches that failed or were replaced. No others of those are read.
         labels = _training_labels(spark, data_dir, PAGE_LABELS, "page_kind", test_from)
+        fetches = FETCH_LOG.read(spark, data_dir).select(
+            url_key("url").alias("url_key"),
+            "fetch_id",
+            "fetched_at",
+            F.coalesce("html", F.lit("")).alias("html"),
+        )
+        reviewed = materialize(labels.select("fetch_id").distinct(), "reviewed")
+        fetches = lookup(fetches, reviewed, "fetch_id", "semi")
+        versions = materialize(all_page_versions(fetches, *parts, extract=extract), "versions")
         return lookup(labels, versions, "fetch_id", "inner")
 
-    # Labels also name fetches that failed or were replaced, so one pass describes all of them.
-    fetches = FETCH_LOG.read(spark, data_dir).select(
-        url_key("url").alias("url_key"),
-        "fetch_id",
-        "fetched_at",
-        is_usable().alias("is_usable"),
-        F.coalesce("html", F.lit("")).alias("html"),
-    )
-    extract = {"tokens": page_tokens()}
-    versions = all_page_versions(fetches, "links", "heading", "page_text", extract=extract)
-    versions = materialize(versions, "versions")
-    pages = latest_per(versions.where("is_usable"), "url_key")
+    pages = materialize(read_pages(spark, data_dir, *parts, extract=extract), "pages")
     labelled = _classifier(spark, examples, model_path, train).predict(pages)
     return labelled.selectExpr("fetch_id", "url_key", "label AS predicted_kind", "confidence")
 

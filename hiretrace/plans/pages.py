@@ -16,7 +16,6 @@ from hiretrace.operators.pages import (
     current_pages,
     latest_per,
     read_markup,
-    spread,
 )
 from hiretrace.operators.postings import in_slots
 from hiretrace.plans.inputs import crawl_state, page_fetches, read_pages
@@ -41,9 +40,9 @@ def page_snapshot(spark: SparkSession, data_dir: str, *, output: str | None = No
 def parsed_pages(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Read the HTML of all current pages once, so that a series of other jobs need not.
 
-    With ``parsed_pages`` inside the data folder as ``output``, jobs that want the current pages
-    take them from there for as long as the fetch log is unchanged. The result says how much each
-    stored page holds.
+    Jobs take the current pages from ``output`` if the setting ``spark.hiretrace.parsedPages`` names
+    it, and stop if any file of the log has changed since. The result says how much each stored page
+    holds.
     """
     state = crawl_state(spark, data_dir)
     parts = ("links", "heading", "page_text", "page_lines", "json_records")
@@ -93,7 +92,7 @@ def page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plain_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the page extraction over a third party's dump, which has no statuses or fetch times."""
-    dump = spread(PAGE_DUMP.read(spark, data_dir).where(F.isnotnull("html")))
+    dump = PAGE_DUMP.read(spark, data_dir).where(F.isnotnull("html"))
     url = F.col("url")
     location = first_location("page_text", DATED_REFRESH.location_words)
     return read_markup(dump, "heading", "page_text", "links").select(

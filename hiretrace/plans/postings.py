@@ -13,20 +13,30 @@ from hiretrace.functions.links import first_href, postings_on_page
 from hiretrace.functions.postings import (
     date_phrase,
     days_ago,
+    first_whole_location,
     labelled_location,
     posted_on,
     posting_records,
     title_and_location,
+    without_location,
 )
-from hiretrace.functions.text import empty_to_null
-from hiretrace.functions.urls import resolve, url_key
+from hiretrace.functions.text import empty_to_null, text_key
+from hiretrace.functions.urls import has_identifier, resolve, url_key
 from hiretrace.operators.graphs import chain_members
 from hiretrace.operators.joins import lookup, lookup_page
 from hiretrace.operators.postings import in_slots
 from hiretrace.operators.search import IndexExtras
 from hiretrace.operators.sequences import BlockedWindow
 from hiretrace.plans.inputs import network_pages, open_search, read_pages
-from hiretrace.rules import BROAD_ROUTE, DATED_REFRESH, DEFAULT_RUN_TIME, STRICT_LINKS, Profile
+from hiretrace.rules import (
+    BROAD_ROUTE,
+    DATED_REFRESH,
+    DEFAULT_RUN_TIME,
+    NETWORK_ROOT,
+    STRICT_LINKS,
+    TITLE_LOCATIONS,
+    Profile,
+)
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.tables import ROSTER
 
@@ -68,11 +78,14 @@ def verified_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.credit(postings, "row_id")
 
 
-def network_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_postings(
+    spark: SparkSession, data_dir: str, *, network_root: str = NETWORK_ROOT
+) -> DataFrame:
     """List every posting on each company's page on the professional network."""
     roster = ROSTER.read(spark, data_dir).select("row_id", "website")
-    postings = in_slots(network_pages(spark, data_dir), "postings", "url_key")
-    found = lookup_page(roster, network_url(network_slug(site_tested())), postings, "inner")
+    postings = in_slots(network_pages(spark, data_dir, network_root), "postings", "url_key")
+    address = network_url(network_slug(site_tested()), network_root)
+    found = lookup_page(roster, address, postings, "inner")
     return found.select("row_id", "slot", "job_url", F.col("link_text").alias("title"))
 
 
@@ -132,14 +145,15 @@ def structured_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posting_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one row for each listed posting, with the best that its own page says about it.
+    """Give one row for each listed posting, with the best that its page or its link says about it.
 
-    A job link counts if its page has a posting record, a location field or a posting date, which
-    leaves out menu links that only look like jobs. Each value comes from the record, else from the
-    page's text; the title falls back on the link. ``row_id`` is the first company that lists it.
+    A job link counts if its page has a posting record, a location field or a posting date, if its
+    address has an identifier, or if such a posting has the same title. That leaves out menu links
+    that only look like jobs. Each value comes from the record, else from the page's text, else from
+    the link. ``row_id`` is the first company that lists it; ``fetched_at`` is null without a page.
     """
     facts = {
-        "record": F.get(posting_records("json_records"), 0),
+        "records": posting_records("json_records"),
         # A heading that does not open the page's title is often just the company's name.
         "heading": F.when(F.startswith("page_lines", "heading"), empty_to_null("heading")),
         "field": labelled_location("page_lines"),
@@ -154,17 +168,29 @@ def posting_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(url_key("job_url").alias("url_key"))
         .agg(F.min(F.struct("row_id", "slot", "link_text")).alias("link"))
     )
-    job_pages = search.pages.where("record IS NOT NULL OR field IS NOT NULL OR phrase != ''")
-    link_title, _ = title_and_location("link.link_text")
-    return first_links.join(job_pages, "url_key").select(
+    text = F.col("link.link_text")
+    link_location = first_whole_location(text, TITLE_LOCATIONS)
+    link_title = F.regexp_replace(without_location(text, link_location), r" ?\(\)", "")
+    # A page may also carry the records of related jobs; the link's text tells which is its own.
+    own = F.filter("records", lambda record: F.contains(text_key(text), text_key(record["title"])))
+    record = F.get(F.concat(own, "records"), 0)
+    is_job_page = F.expr("size(records) > 0 OR field IS NOT NULL OR phrase != ''")
+    heading, dated = F.when(is_job_page, F.col("heading")), posted_on(F.col("phrase"), "fetched_at")
+    candidates = first_links.join(search.pages, "url_key", "left").select(
         F.col("url_key").alias("job_key"),
         "link.row_id",
-        F.coalesce("record.title", "heading", link_title).alias("title"),
-        "record.employer",
-        F.coalesce("record.locality", "field").alias("location"),
-        F.coalesce("record.posted_on", posted_on(F.col("phrase"), "fetched_at")).alias("posted_on"),
+        F.coalesce(record["title"], heading, link_title).alias("title"),
+        record["employer"].alias("employer"),
+        F.coalesce(record["locality"], "field", link_location).alias("location"),
+        F.coalesce(record["posted_on"], dated).alias("posted_on"),
         "fetched_at",
+        (is_job_page | has_identifier(F.col("url_key"))).alias("is_certain"),
+        text_key(link_title).alias("wording"),
     )
+    candidates = materialize(candidates, "candidates")
+    job_wordings = candidates.where("is_certain").select("wording").distinct()
+    catalog = lookup(candidates, job_wordings, "wording", "semi")
+    return catalog.drop("is_certain", "wording")
 
 
 def _is_next_page_link(link: Column) -> Column:

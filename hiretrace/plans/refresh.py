@@ -23,11 +23,12 @@ from hiretrace.operators.report import (
     text_cell,
     with_report_cells,
 )
-from hiretrace.operators.search import Search
-from hiretrace.plans.inputs import open_index, open_search, open_stored_roster
+from hiretrace.operators.search import Search, index_pages
+from hiretrace.plans.inputs import fetches_at, open_index, open_search, open_stored_roster
 from hiretrace.rules import DATED_REFRESH, STAGED_REFRESH
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.sinks import write_table
+from hiretrace.sources.tables import read_board_markers
 
 # Every save rewrites the roster, so their number is kept within bounds however many rows wait.
 ROWS_PER_SAVE, FEWEST_SAVES, MOST_SAVES = 10_000_000, 2, 10
@@ -49,17 +50,26 @@ def staged_roster_refresh(
 ) -> DataFrame:
     """Replace the stored roster with a version that shows three live jobs, in unchanged order."""
     path, roster = open_stored_roster(spark, data_dir, roster_path)
-    report = build_report(open_search(spark, data_dir, STAGED_REFRESH, roster=roster))
+    search = open_search(spark, data_dir, STAGED_REFRESH, roster=roster)
+    report = materialize(build_report(search), "report")
     return fixed_layout(write_table(in_rank_order(report), path), STAGED_REFRESH)
 
 
 def trial_roster_refresh(
     spark: SparkSession, data_dir: str, *, roster_path: str | None = None, limit: int = 50
 ) -> DataFrame:
-    """Try the dated refresh on the first ``limit`` companies, and carry all others through."""
+    """Try the dated refresh on the first ``limit`` companies, and carry all others through.
+
+    Only the pages on the way of those companies are read.
+    """
     path, roster = open_stored_roster(spark, data_dir, roster_path)
     in_trial = among_first(roster, limit)
-    search = open_search(spark, data_dir, DATED_REFRESH, roster=roster.where(in_trial))
+    markers = list(read_board_markers(spark, data_dir))
+
+    def pages_at(keys: DataFrame) -> DataFrame:
+        return index_pages(fetches_at(spark, data_dir, keys), markers, DATED_REFRESH)
+
+    search = Search.hop_by_hop(roster.where(in_trial), pages_at, markers, DATED_REFRESH)
     stored = _save_part(search, roster.where(~in_trial), path)
     return fixed_layout(stored, DATED_REFRESH).withColumn("processed", in_trial)
 
@@ -100,6 +110,6 @@ def _instalment_ends(pending: DataFrame) -> list[int]:
 
 def _save_part(search: Search, other_rows: DataFrame, path: str) -> DataFrame:
     """Store the searched rows with their new cells, together with the others as they are."""
-    refreshed = build_report(search).drop(*RUN_COLUMNS)
+    refreshed = materialize(build_report(search).drop(*RUN_COLUMNS), "report")
     roster = refreshed.unionByName(with_report_cells(other_rows, search.profile))
     return write_table(roster.orderBy("row_id"), path)

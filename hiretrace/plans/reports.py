@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hiretrace import rules
 from hiretrace.functions.dates import as_utc
 from hiretrace.operators import long_list
+from hiretrace.operators.methodology import detail_methodology, ranked_methodology
 from hiretrace.operators.report import (
     build_report,
     fixed_layout,
@@ -20,41 +21,15 @@ from hiretrace.operators.report import (
     run_totals,
 )
 from hiretrace.operators.search import Search, index_pages
-from hiretrace.operators.sequences import BlockedWindow
 from hiretrace.plans.inputs import open_search, page_fetches
-from hiretrace.rules import DEFAULT_RUN_TIME, RANKED_HIRING, Profile
+from hiretrace.rules import DEFAULT_RUN_TIME, NETWORK_ROOT, RANKED_HIRING, Profile
 from hiretrace.session import side_by_side
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.sinks import output_path, write_partitions, write_table, write_tables
-from hiretrace.sources.spreadsheet import REPORT_HEADERS, read_report_sheet, write_report_sheet
 from hiretrace.sources.tables import PINNED_NAMES, ROSTER, read_board_markers
 
 BACKFILL_CUT_OFFS = (date(2025, 10, 15), date(2025, 11, 15), date(2025, 12, 15))
 
-_RANKED_METHOD = (
-    "1. Take each company's name and website from the roster",
-    "2. Find its careers page by a link on the home page, or at a usual path",
-    "3. Go on to a hosted job board if the careers page links to one",
-    "4. Keep the first three links there that look like job postings",
-    "5. Split each link's text into title and location, and stamp it with the run's month",
-    "6. Use the company's page on the professional network if its site shows no jobs",
-    "7. Sort the companies by how many jobs they have and how complete these are",
-)
-_DETAIL_METHOD = (
-    "Every company on the roster was looked up in the latest crawl.",
-    "A careers page is the first careers link on the home page, or else a usual path.",
-    "The listing is reached by a call to action or a job board link, if there is one.",
-    "Titles and locations of the first three postings come from their own pages.",
-    "All other cells of the roster are as they were.",
-)
-# The label of each total in the ranked report's summary.
-_TOTAL_LABELS = {
-    "companies": "Total Companies Processed",
-    "with_jobs": "Companies With Jobs",
-    "without_jobs": "Companies Without Jobs",
-    "jobs": "Total Jobs Found",
-}
-
 
 def ranked_hiring_report(
     spark: SparkSession,
@@ -62,6 +37,7 @@ def ranked_hiring_report(
     *,
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    network_root: str = NETWORK_ROOT,
 ) -> DataFrame:
     """Find each company's first three openings and rank companies by how complete these are.
 
@@ -69,38 +45,25 @@ def ranked_hiring_report(
     professional network. ``output`` receives the tables ``Job_List``, which is the whole roster in
     rank order, and ``Methodology``. The two are replaced together.
     """
-    report = _ranked_report(spark, data_dir, RANKED_HIRING, run_time)
-    methodology = _ranked_methodology(run_totals(report, F.col("jobs_found")))
+    report = _stored_report(spark, data_dir, RANKED_HIRING.on_network(network_root), run_time)
+    methodology = ranked_methodology(run_totals(report, F.col("jobs_found")))
     tables = {"Job_List": in_rank_order(report), "Methodology": methodology}
     write_tables(tables, output_path(spark, output))
     return fixed_layout(report, RANKED_HIRING, "report_rank")
 
 
-def run_summary(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Total the ranked report's companies and jobs, and write them below its method in words."""
-    companies = hiring_status(open_search(spark, data_dir))
-    totals = materialize(run_totals(companies, F.col("jobs")), "totals")
-    write_table(_ranked_methodology(totals), f"{output_path(spark, output)}/Methodology")
-    return totals
-
-
-def spreadsheet_report_export(
+def run_summary(
     spark: SparkSession,
     data_dir: str,
     *,
     output: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    network_root: str = NETWORK_ROOT,
 ) -> DataFrame:
-    """Export the ranked report as CSV files for a spreadsheet, and return what the files hold.
-
-    ``line_no`` counts the records across all files, taken in the order of their names.
-    """
-    path = output_path(spark, output)
-    report = _ranked_report(spark, data_dir, RANKED_HIRING, run_time)
-    write_report_sheet(in_rank_order(report), path)
-    across_files = BlockedWindow((), ("file_name", "place_in_file"), F.col("file_name"))
-    records = across_files.row_number(read_report_sheet(spark, path), "line_no")
-    return records.select("line_no", *REPORT_HEADERS)
+    """Total the ranked report's companies and jobs, and write them below its method in words."""
+    companies = hiring_status(open_search(spark, data_dir, network_root=network_root))
+    totals = materialize(run_totals(companies, F.col("jobs")), "totals")
+    write_table(ranked_methodology(totals), f"{output_path(spark, output)}/Methodology")
+    return totals
 
 
 def long_job_list(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -121,9 +84,8 @@ def detail_title_report(
     ``output`` receives the tables ``Data`` and ``Methodology``, which are replaced together.
     """
     path = output_path(spark, output)
-    data = in_rank_order(build_report(open_search(spark, data_dir, rules.DETAIL_TITLE)))
-    methodology = _numbered_lines(spark.range(1, numPartitions=1), _DETAIL_METHOD)
-    write_tables({"Data": data, "Methodology": methodology}, path)
+    data = in_rank_order(_stored_report(spark, data_dir, rules.DETAIL_TITLE))
+    write_tables({"Data": data, "Methodology": detail_methodology(spark)}, path)
     return fixed_layout(spark.read.schema(data.schema).parquet(f"{path}/Data"), rules.DETAIL_TITLE)
 
 
@@ -159,17 +121,27 @@ def pinned_outcome_report(
 
 
 def network_presence_report(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    network_root: str = NETWORK_ROOT,
 ) -> DataFrame:
     """Rank companies by listed jobs, and mark those that have none but are on the network."""
-    return _store_fixed_layout(spark, data_dir, rules.NETWORK_PRESENCE, output)
+    profile = rules.NETWORK_PRESENCE.on_network(network_root)
+    return _store_fixed_layout(spark, data_dir, profile, output)
 
 
 def network_fallback_report(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    network_root: str = NETWORK_ROOT,
 ) -> DataFrame:
     """Rank companies by listed jobs, taken from the network where the site shows none."""
-    return _store_fixed_layout(spark, data_dir, rules.NETWORK_FALLBACK, output)
+    profile = rules.NETWORK_FALLBACK.on_network(network_root)
+    return _store_fixed_layout(spark, data_dir, profile, output)
 
 
 def hiring_rank_backfill(
@@ -178,6 +150,7 @@ def hiring_rank_backfill(
     *,
     output: str | None = None,
     cut_offs: Sequence[date] = BACKFILL_CUT_OFFS,
+    network_root: str = NETWORK_ROOT,
 ) -> DataFrame:
     """Rebuild each company's status and rank as they stood at the start of earlier dates.
 
@@ -191,11 +164,11 @@ def hiring_rank_backfill(
     roster, pins = ROSTER.read(spark, data_dir), PINNED_NAMES.read(spark, data_dir)
     markers = list(read_board_markers(spark, data_dir))
     versions = _pages_by_cut_off(page_fetches(spark, data_dir), markers, days)
-    verdict = ("job_status", "jobs", "report_rank")
+    profile, verdict = RANKED_HIRING.on_network(network_root), ("job_status", "jobs", "report_rank")
 
     def status_on(day: date) -> DataFrame:
         pages = versions.where((F.col("valid_from") <= day) & (F.col("valid_until") > day))
-        status = hiring_status(Search.run(roster, pages, markers, RANKED_HIRING), pins)
+        status = hiring_status(Search.run(roster, pages, markers, profile), pins)
         return status.select("row_id", F.lit(day).alias("as_of"), *verdict)
 
     statuses = reduce(DataFrame.unionByName, side_by_side(spark, status_on, days))
@@ -219,10 +192,11 @@ def _pages_by_cut_off(fetches: DataFrame, markers: list[str], days: list[date])
     return materialize(versions.withColumn("valid_until", valid_until), "pages")
 
 
-def _ranked_report(
+def _stored_report(
     spark: SparkSession, data_dir: str, profile: Profile, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    pins = PINNED_NAMES.read(spark, data_dir)
+    """The report in scratch space, so that sorting does not run its last joins twice."""
+    pins = PINNED_NAMES.read(spark, data_dir) if profile.pins else None
     search = open_search(spark, data_dir, profile)
     return materialize(build_report(search, pins, run_time), "report")
 
@@ -230,7 +204,7 @@ def _ranked_report(
 def _store_fixed_layout(
     spark: SparkSession, data_dir: str, profile: Profile, output: str | None
 ) -> DataFrame:
-    report = fixed_layout(_ranked_report(spark, data_dir, profile), profile, "report_rank")
+    report = fixed_layout(_stored_report(spark, data_dir, profile), profile, "report_rank")
     write_table(in_rank_order(report), output_path(spark, output))
     return report
 
@@ -238,16 +212,6 @@ def _store_fixed_layout(
 def _store_run(
     spark: SparkSession, data_dir: str, profile: Profile, output: str | None, run_id: str
 ) -> DataFrame:
-    report = in_rank_order(build_report(open_search(spark, data_dir, profile)))
+    report = in_rank_order(_stored_report(spark, data_dir, profile))
     stored = write_table(report, f"{output_path(spark, output)}/run_id={run_id}")
     return fixed_layout(stored, profile).select(F.lit(run_id).alias("run_id"), "*")
-
-
-def _ranked_methodology(totals: DataFrame) -> DataFrame:
-    figures = [F.concat(F.lit(f"{label}: "), name) for name, label in _TOTAL_LABELS.items()]
-    return _numbered_lines(totals, [*_RANKED_METHOD, "", "Summary", *figures])
-
-
-def _numbered_lines(single_row: DataFrame, lines: Sequence[Column | str]) -> DataFrame:
-    numbered = single_row.select(F.posexplode(F.array(*map(F.lit, lines))))
-    return numbered.select((F.col("pos") + 1).alias("line_no"), F.col("col").alias("Methodology"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,18 @@ from hiretrace.functions.links import count_of
 from hiretrace.functions.urls import host_of, is_front_page, is_web_address, url_key
 from hiretrace.operators.graphs import chain_ends, component_roots
 from hiretrace.operators.joins import lookup, lookup_page
-from hiretrace.operators.pages import latest_per
+from hiretrace.operators.pages import latest_per, recency
 from hiretrace.operators.report import text_cell
+from hiretrace.operators.search import IndexExtras, Search
 from hiretrace.operators.similarity import one_edit_pairs
-from hiretrace.plans.inputs import latest_requests, network_pages, open_search, page_fetches
+from hiretrace.plans.inputs import (
+    latest_requests,
+    network_pages,
+    open_index,
+    open_search,
+    page_fetches,
+)
+from hiretrace.rules import NETWORK_ROOT, NOT_SPECIFIED, RANKED_HIRING
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.tables import ROSTER
 
@@ -39,7 +49,9 @@ _ISSUES = {
 }
 
 
-def company_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_sites(
+    spark: SparkSession, data_dir: str, *, network_root: str = NETWORK_ROOT
+) -> DataFrame:
     """Clean each company's name and website, and derive its network address and identity keys."""
     slug = network_slug(site_tested())
     return ROSTER.read(spark, data_dir).select(
@@ -48,7 +60,7 @@ def company_sites(spark: SparkSession, data_dir: str) -> DataFrame:
         site_stripped().alias("site_stripped"),
         site_tested().alias("site_tested"),
         slug.alias("network_slug"),
-        network_url(slug).alias("network_url"),
+        network_url(slug, network_root).alias("network_url"),
         site_key().alias("site_key"),
     )
 
@@ -67,15 +79,56 @@ def website_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a working address for each company whose website, as typed, has no page.
 
     The suggestion is the latest usable address of the same site under another scheme, case or
-    'www.'. Putting it on the roster lets the reports find the company without a new crawl.
+    'www.'; one with a query only if there is no other, since that is often a different page.
+    Putting it on the roster lets the reports find the company without a new crawl.
     """
     pages = materialize(latest_per(page_fetches(spark, data_dir).drop("html"), "url_key"), "pages")
     on_web = pages.where(is_web_address(F.col("url_key")))
-    by_site = latest_per(on_web.withColumn("site_key", site_key("url_key")), "site_key")
+    preference = F.struct(~F.col("url_key").contains("?"), recency())
+    best = F.max_by(F.struct("url_key", "fetched_at"), preference).alias("best")
+    by_site = on_web.groupBy(site_key("url_key").alias("site_key")).agg(best)
     roster = ROSTER.read(spark, data_dir).select("row_id", "website", site_key().alias("site_key"))
     unreached = lookup_page(roster, site_tested(), pages, "anti")
     repairs = lookup(unreached, by_site, "site_key", "inner")
-    return repairs.selectExpr("row_id", "website", "url_key AS suggested_website", "fetched_at")
+    return repairs.selectExpr(
+        "row_id", "website", "best.url_key AS suggested_website", "best.fetched_at"
+    )
+
+
+def unlisted_hiring_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the crawled sites that are missing from the roster and would add openings to it.
+
+    Every host with a front page that no company names, with or without 'www.', is searched as the
+    main report would search it. ``heading`` is that of the front page, as a hint of the company's
+    name. ``new_postings`` counts the job addresses that no company on the roster leads to.
+    """
+    front_heading = F.when(is_front_page(F.col("url_key")), F.col("heading"))
+    extras = IndexExtras(parts=("heading",), columns={"front_heading": front_heading})
+    pages, markers = open_index(spark, data_dir, RANKED_HIRING, extras)
+    roster = ROSTER.read(spark, data_dir).select("website")
+
+    fronts = pages.where(is_front_page(F.col("url_key"))).drop("links")
+    hosts = latest_per(fronts.withColumn("site_host", host_of("url_key")), "site_host").select(
+        "site_host",
+        F.col("url_key").alias("website"),
+        F.coalesce("front_heading", F.lit(NOT_SPECIFIED)).alias("heading"),
+        F.regexp_replace("site_host", r"^www\.", "").alias("bare_host"),
+    )
+    named = roster.select(F.substring_index(site_key(), "/", 1).alias("bare_host")).distinct()
+    unlisted = materialize(hosts.dropna().join(named, "bare_host", "anti"), "unlisted")
+
+    both = Search.run(roster.union(unlisted.select("website")), pages, markers, RANKED_HIRING)
+    jobs = both.postings().select("listing_url", url_key("job_url").alias("job_key")).distinct()
+    jobs = materialize(jobs, "jobs")
+    reached = replace(both, roster=roster).companies().select("listing_url").distinct()
+    known = jobs.join(reached, "listing_url", "semi").selectExpr("job_key", "true AS is_known")
+    counts = lookup(jobs, known.distinct(), "job_key").groupBy("listing_url").agg(
+        F.count("*").alias("postings"), F.count_if(F.isnull("is_known")).alias("new_postings")
+    )
+    sites = replace(both, roster=unlisted).companies("site_host", "website", "heading")
+    return lookup(sites, counts.where("new_postings > 0"), "listing_url", "inner").select(
+        "site_host", "website", "heading", "careers_url", "listing_url", "postings", "new_postings"
+    )
 
 
 def company_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +163,9 @@ def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.toDF("name_a", "name_b", "row_id_a", "row_id_b")
 
 
-def network_slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_slug_collisions(
+    spark: SparkSession, data_dir: str, *, network_root: str = NETWORK_ROOT
+) -> DataFrame:
     """Find different sites that map to one network page and would get each other's jobs."""
     slugs = (
         company_sites(spark, data_dir)
@@ -123,7 +178,8 @@ def network_slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("sites > 1")
     )
-    found = lookup_page(slugs, network_url("network_slug"), network_pages(spark, data_dir))
+    pages = network_pages(spark, data_dir, network_root)
+    found = lookup_page(slugs, network_url("network_slug", network_root), pages)
     return found.select(
         *slugs.columns,
         F.isnotnull("postings").alias("has_page"),
@@ -159,13 +215,15 @@ def site_move_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stale_roster_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_roster_jobs(
+    spark: SparkSession, data_dir: str, *, network_root: str = NETWORK_ROOT
+) -> DataFrame:
     """Check the job cells that earlier runs left, and show which would outlive the next report.
 
     A cell's ``state`` is 'listed' if the company's listing still shows it, 'gone' if its last
     request met 404 or 410, 'unlisted' if only its page is left, and otherwise 'unknown'.
     """
-    search = open_search(spark, data_dir)
+    search = open_search(spark, data_dir, network_root=network_root)
     slots = range(1, search.profile.slots + 1)
     old_urls = F.array(*(text_cell(search.roster, f"job{slot}_url") for slot in slots))
     by_site = search.findings().select("site", "listing_url", count_of("jobs").alias("jobs"))

@@ -162,19 +162,9 @@ WEBSITE_REPAIRS = rf"""
         regexp_extract(lower({stripped("url_key")}), '^https?://(www\.)?([^?]*)', 2), '/'
     )
     WHERE {page_key("site_tested")} NOT IN (SELECT url_key FROM current_pages)
-    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY fetched_at DESC, fetch_id) = 1"""
-
-PLACEHOLDER_HOME_PAGES = rf"""
-    WITH {_PAGES}, {SITES}
-    SELECT
-        row_id,
-        fetch_id,
-        count(DISTINCT regexp_replace({host("coalesce(final_url, url)")}, '^www\.', ''))
-            OVER same_body AS sites,
-        min(fetch_id) OVER same_body AS example_fetch_id
-    FROM sites AS companies JOIN current_pages ON url_key = {page_key("site_tested")}
-    WINDOW same_body AS (PARTITION BY html)
-    QUALIFY sites >= 3"""
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY row_id ORDER BY contains(url_key, '?'), fetched_at DESC, fetch_id
+    )"""
 
 COMPANY_CLUSTERS = f"""
     WITH RECURSIVE {SITES},

@@ -14,6 +14,10 @@ from typing import Literal, NamedTuple
 # command line passes the current time instead.
 DEFAULT_RUN_TIME = datetime(2025, 12, 15, tzinfo=UTC)
 
+# Jobs learn only from labels made before this time, so that the later ones remain a fair test.
+TEST_FROM = datetime(2025, 12, 1, tzinfo=UTC)
+
+# The scheme and host of the professional network, unless a job is given another.
 NETWORK_ROOT = "https://www.worknet.example"
 
 # The least time that a crawler should leave between two requests to one host.
@@ -136,6 +140,7 @@ class Profile:
         no_location: what is written where no location is found.
         date_from: what fills a job's date cell; ``None`` if the report has no such cells.
         network_links: which links of the network page stand in where the site shows no jobs.
+        network_root: the scheme and host of the professional network.
         outcomes: the scraping status and rank of each outcome. Without them the report has no
             scraping status, and ranks companies by how complete their jobs are.
         job_status: whether the report has a 'Found' or 'Not Found' column.
@@ -152,6 +157,7 @@ class Profile:
     no_location: str = NOT_DEFINED
     date_from: Literal["run_month", "page", "undefined"] | None = "undefined"
     network_links: LinkRule | None = None
+    network_root: str = NETWORK_ROOT
     outcomes: Outcomes | None = None
     job_status: bool = False
     pins: Literal["unconditional", "all"] | None = None
@@ -166,6 +172,10 @@ class Profile:
         if self.slots < 1:
             raise ValueError("a report needs at least one job slot")
 
+    def on_network(self, root: str) -> Profile:
+        """The same rules for the professional network at another address."""
+        return replace(self, network_root=root)
+
     @property
     def marks_network_presence(self) -> bool:
         """Whether a company without jobs counts as found if it has a network page."""
@@ -269,3 +279,16 @@ NETWORK_PRESENCE = replace(
     network_links=None,
     outcomes=NETWORK_FALLBACK.outcomes._replace(only_on_network=Outcome("Jobs on LinkedIn", 4)),
 )
+
+# The profile of each report but the long job list, which has a search of its own.
+REPORT_PROFILES = {
+    "ranked_hiring_report": RANKED_HIRING,
+    "detail_title_report": DETAIL_TITLE,
+    "seven_slot_run_report": SEVEN_SLOT,
+    "three_slot_run_report": THREE_SLOT,
+    "dated_roster_refresh": DATED_REFRESH,
+    "staged_roster_refresh": STAGED_REFRESH,
+    "pinned_outcome_report": PINNED_OUTCOME,
+    "network_presence_report": NETWORK_PRESENCE,
+    "network_fallback_report": NETWORK_FALLBACK,
+}

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     # A search runs more small stages than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Pages are read by the task that scans them, so even a small log should be split.
+    "spark.sql.files.openCostInBytes": "1m",
     # Rows hold whole pages, of which the default batch of 4096 can exhaust a task's memory.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.session.timeZone": "UTC",

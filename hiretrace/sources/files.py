@@ -39,11 +39,6 @@ class Folder:
         entries = self._file_system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def usage(self) -> tuple[int, int]:
-        """The number of files at or under this location, and their size in bytes."""
-        summary = self._file_system.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
-
     def move_to(self, target: Folder) -> None:
         """Rename the folder. The target must not exist."""
         self._file_system.mkdirs(target.parent._path)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hiretrace.sources.files import Folder
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.sinks import replacing
 
@@ -14,22 +18,18 @@ NAME_HEADERS = ("Company Name", "Company", "Startup")
 WEBSITE_HEADERS = ("Website URL", "Website")
 STATUS_HEADER = "Scraping Status"
 
-# The columns of an exported report, in order, each with its header.
-REPORT_HEADERS = {
+# The usual header of each cell of a report; N stands for a job's number.
+_HEADERS = {
     "company": "Startup",
     "website": "Website URL",
     "job_status": "Job Status",
+    "scraping_status": STATUS_HEADER,
     "careers_url": "Careers Page URL",
     "listing_url": "Job listings page URL",
-} | {
-    f"job{slot}_{field}": header.format(slot)
-    for slot in (1, 2, 3)
-    for field, header in (
-        ("url", "job post{} URL"),
-        ("title", "job post{} title"),
-        ("location", "Job {} Location"),
-        ("date", "Job {} Post Date"),
-    )
+    "job{N}_url": "job post{N} URL",
+    "job{N}_title": "job post{N} title",
+    "job{N}_location": "Job {N} Location",
+    "job{N}_date": "Job {N} Post Date",
 }
 
 # RFC 4180 quoting, with the white space around a cell left alone.
@@ -40,8 +40,22 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# With any other record separator, Spark's CSV writer also rewrites the line breaks inside cells.
-_EXPORT_DIALECT = {**_DIALECT, "lineSep": "\n"}
+
+
+def headers_for(cells: Iterable[str], own: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The header of each of a report's cells: from its ``own`` patterns, else the usual one."""
+    patterns = {**_HEADERS, **(own or {})}
+    return {
+        cell: patterns[re.sub(r"\d+", "{N}", cell)].format(N=re.sub(r"\D", "", cell))
+        for cell in cells
+    }
+
+
+# The columns of the exported main report, in order, each with its header.
+REPORT_HEADERS = headers_for(
+    ["company", "website", "job_status", "careers_url", "listing_url"]
+    + [f"job{slot}_{field}" for slot in (1, 2, 3) for field in ("url", "title", "location", "date")]
+)
 
 
 def read_roster_sheet(spark: SparkSession, path: str) -> DataFrame:
@@ -64,18 +78,39 @@ def read_roster_sheet(spark: SparkSession, path: str) -> DataFrame:
     return materialize(roster.withColumn("row_id", F.monotonically_increasing_id()), "roster")
 
 
-def write_report_sheet(ordered_report: DataFrame, path: str) -> None:
-    """Replace the export at ``path``. In the order of their names, its files keep the row order."""
-    sheet = ordered_report.select(*REPORT_HEADERS).toDF(*REPORT_HEADERS.values())
-    with replacing(sheet.sparkSession, path) as staged:
-        sheet.write.options(**_EXPORT_DIALECT).csv(staged)
+def write_sheet(
+    rows: DataFrame, order: Sequence[str], headers: Mapping[str, str], path: str
+) -> None:
+    """Replace ``path`` by RFC 4180 files that hold the ordered rows in the order of their names.
+
+    ``headers`` maps the columns to write to their headers, with which every file starts. ``rows``
+    is read several times and should be a stored table. The records are written as plain text,
+    because Spark's CSV writer cannot end them in CRLF without changing the line breaks in cells.
+    """
+    header, record = _record(map(F.lit, headers.values())), _record(map(F.col, headers))
+    # The low 33 bits of this id count the rows of a partition, and each partition is one file.
+    starts_file = F.monotonically_increasing_id() % 2**33 == 0
+    lines = rows.orderBy(*order).select(F.concat_ws("\r\n", F.when(starts_file, header), record))
+    if rows.isEmpty():
+        lines = rows.sparkSession.range(1, numPartitions=1).select(header)
+    with replacing(rows.sparkSession, path) as staged:
+        lines.toDF("line").write.option("maxRecordsPerFile", 0).text(staged, lineSep="\r\n")
+        folder = Folder(rows.sparkSession, staged)
+        for name in (name for name in folder.child_names() if name.endswith(".txt")):
+            (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.csv")
 
 
-def read_report_sheet(spark: SparkSession, path: str) -> DataFrame:
+def read_sheet(spark: SparkSession, path: str, cells: Sequence[str]) -> DataFrame:
     """Read an export back; ``file_name`` and then ``place_in_file`` give the records' order."""
-    schema = ", ".join(f"{cell} string" for cell in REPORT_HEADERS)
-    records = spark.read.schema(schema).options(**_EXPORT_DIALECT).csv(path, multiLine=True)
+    reader = spark.read.schema(", ".join(f"{cell} string" for cell in cells))
+    # With LF as the separator, the reader skips the CR after a closing quote and keeps all others.
+    records = reader.options(**_DIALECT).csv(path, multiLine=True, lineSep="\n")
     # A multi-line file is never split, so the generated ids rise from its first record to its last.
     return records.select(
         "*", "_metadata.file_name", F.monotonically_increasing_id().alias("place_in_file")
     )
+
+
+def _record(cells: Iterable[Column]) -> Column:
+    doubled = (F.replace(F.coalesce(cell, F.lit("")), F.lit('"'), F.lit('""')) for cell in cells)
+    return F.concat(F.lit('"'), F.concat_ws('","', *doubled), F.lit('"'))

@@ -58,6 +58,12 @@ class Table:
         table = self.checked(spark.read.parquet(path).columns)
         return spark.read.schema(table.schema).parquet(path)
 
+    def read_if_present(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Read a table that a data folder need not have; without it, there are no rows."""
+        if Folder(spark, self.path(data_dir)).exists():
+            return self.read(spark, data_dir)
+        return spark.createDataFrame([], self.schema).limit(0)
+
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
         """Read the table's files as they arrive, with its declared schema."""
         try:
@@ -145,6 +151,24 @@ PAGE_LABELS = Table(
     {"label_id": "bigint", "fetch_id": "bigint", "page_kind": "string", "labelled_at": "timestamp"},
 )
 
+POSTING_LABELS = Table(
+    "posting_labels",
+    {"link_text": "string", "standard_title": "string", "labelled_at": "timestamp"},
+)
+
+GAZETTEER = Table(
+    "gazetteer",
+    {
+        "place_kind": "string",
+        "place_name": "string",
+        "country": "string",
+        "other_names": "array<string>",
+        "population": "bigint",
+    },
+)
+
+TITLE_GLOSSARY = Table("title_glossary", {"phrase": "string", "standard_title": "string"})
+
 JOB_BOARDS = Table(
     "job_boards",
     {"marker": "string", "board": "string", "in_main_list": "boolean", "in_early_list": "boolean"},

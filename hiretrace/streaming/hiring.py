@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from hiretrace.functions.companies import network_slug, network_url, site_tested
-from hiretrace.functions.urls import url_key
-from hiretrace.operators.discovery import (
-    distinct_sites,
-    find_careers,
-    find_listing,
-    probe_addresses,
-)
-from hiretrace.operators.joins import lookup
+from functools import partial
+from itertools import chain
+
+from pyspark.sql import DataFrame, SparkSession
+
 from hiretrace.operators.pages import LINKS_TYPE, latest_per, usable_fetches
 from hiretrace.operators.report import hiring_status
-from hiretrace.operators.search import Search, index_pages
-from hiretrace.rules import MAIN_ROUTE, RANKED_HIRING
+from hiretrace.operators.search import Search, index_pages, page_keys, route_addresses
+from hiretrace.rules import NETWORK_ROOT, RANKED_HIRING
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.tables import PINNED_NAMES, ROSTER, read_board_markers
 from hiretrace.streaming.runner import FetchStream
@@ -25,25 +18,42 @@ from hiretrace.streaming.state import CorrectedTable, UpsertTable
 
 
 def stream_hiring_status(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    network_root: str = NETWORK_ROOT,
 ) -> DataFrame:
     """Keep every company's job status and rank current while its pages arrive in any order.
 
-    The roster, markers and pins must stay the same for as long as ``output`` is used.
+    The roster, markers, pins and network must stay the same for as long as ``output`` is used.
     """
-    return HiringStatus(spark, data_dir, output).catch_up()
+    return HiringStatus(spark, data_dir, output, network_root).catch_up()
 
 
 class HiringStatus(FetchStream):
-    """Keeps the page index, and searches again for the companies whose pages have changed."""
+    """Keeps the page index, and searches again for the companies whose pages have changed.
+
+    ``interests`` lists the companies whose search has ever asked for each address, so only the
+    first batch reads the roster.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output: str | None = None,
+        network_root: str = NETWORK_ROOT,
+    ):
         super().__init__(spark, data_dir, output)
+        self.profile = RANKED_HIRING.on_network(network_root)
         self.roster = ROSTER.read(spark, data_dir).select(*ROSTER.columns)
         self.pins = PINNED_NAMES.read(spark, data_dir)
         self.markers = list(read_board_markers(spark, data_dir))
         page = f"url_key string, fetch_id bigint, fetched_at timestamp, links {LINKS_TYPE}"
-        self.pages = UpsertTable(spark, f"{self.path}/pages", page, _newest_pages)
+        self.pages = UpsertTable(spark, f"{self.path}/pages", page, "url_key", _newest_pages)
+        interest = f"url_key string, {ROSTER.schema}"
+        self.interests = UpsertTable(spark, f"{self.path}/interests", interest, "url_key", _once)
         status = (
             "row_id bigint, careers_url string, listing_url string, jobs int, job_status string,"
             " report_rank int"
@@ -54,56 +64,31 @@ class HiringStatus(FetchStream):
         return usable_fetches(fetch_log, "html")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.pages.upsert(index_pages(batch, self.markers, RANKED_HIRING), batch_id)
+        arrived = self.pages.upsert(index_pages(batch, self.markers, self.profile), batch_id)
         if self.statuses.has_batches(batch_id):
-            companies = self._affected_by(arrived, batch_id)
-            statuses = self._search_again(materialize(companies, "companies"), batch_id)
+            affected = self.interests.read(batch_id, arrived.select("url_key")).drop("url_key")
+            companies = materialize(affected.distinct(), "companies")
+            pages_at = partial(self.pages.read, batch_id + 1)
+            search = Search.hop_by_hop(companies, pages_at, self.markers, self.profile)
         else:
-            statuses = self._search_all(arrived)
-        self.statuses.upsert(statuses, batch_id)
+            search = self._search_all(arrived)
+        asked = page_keys(*chain(*route_addresses(self.profile)))
+        interests = search.companies(*ROSTER.columns).select(asked, *ROSTER.columns)
+        self.interests.upsert(_once(interests), batch_id)
+        self.statuses.upsert(hiring_status(search, self.pins), batch_id)
 
     def result(self) -> DataFrame:
         if self.statuses.has_batches():
             return self.statuses.read()
-        return self._search_all(self.pages.read())
-
-    def _search_all(self, pages: DataFrame) -> DataFrame:
-        return hiring_status(Search.run(self.roster, pages, self.markers, RANKED_HIRING), self.pins)
-
-    def _affected_by(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """The roster rows whose last search asked for one of the arrived pages."""
-        searched = self.roster.join(self.statuses.read(batch_id), "row_id")
-        addresses = (*_first_addresses(), "careers_url", *_last_addresses())
-        asked = searched.withColumn("site", site_tested()).select("row_id", _page_keys(*addresses))
-        affected = lookup(asked, arrived.select("url_key"), "url_key", "semi")
-        return self.roster.join(affected, "row_id", "semi")
+        return hiring_status(self._search_all(self.pages.read()), self.pins)
 
-    def _search_again(self, companies: DataFrame, batch_id: int) -> DataFrame:
-        """Search hop by hop, each time taking from the index only the pages that the hop names."""
-
-        def pages_for(rows: DataFrame, *addresses: Column | str) -> DataFrame:
-            return self.pages.read(batch_id + 1, rows.select(_page_keys(*addresses)).distinct())
-
-        sites = distinct_sites(companies, MAIN_ROUTE)
-        careers = find_careers(sites, pages_for(sites, *_first_addresses()), MAIN_ROUTE)
-        careers = materialize(careers, "careers")
-        routes = find_listing(careers, pages_for(careers, "careers_url"), MAIN_ROUTE, self.markers)
-        routes = materialize(routes, "routes")
-        search = Search(RANKED_HIRING, companies, pages_for(routes, *_last_addresses()), routes)
-        return hiring_status(search, self.pins)
+    def _search_all(self, pages: DataFrame) -> Search:
+        return Search.run(self.roster, pages, self.markers, self.profile)
 
 
 def _newest_pages(pages: DataFrame) -> DataFrame:
     return latest_per(pages, "url_key")
 
 
-def _first_addresses() -> list[Column | str]:
-    return ["site", *probe_addresses("site", MAIN_ROUTE)]
-
-
-def _last_addresses() -> list[Column | str]:
-    return ["listing_url", network_url(network_slug("site"))]
-
-
-def _page_keys(*addresses: Column | str) -> Column:
-    return F.explode(F.transform(F.array_compact(F.array(*addresses)), url_key)).alias("url_key")
+def _once(interests: DataFrame) -> DataFrame:
+    return interests.select("url_key", *ROSTER.columns).distinct()

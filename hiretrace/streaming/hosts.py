@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hiretrace.functions.companies import site_tested
@@ -12,7 +12,7 @@ from hiretrace.functions.dates import micros, micros_between, time_bucket, utc_d
 from hiretrace.functions.urls import url_key
 from hiretrace.operators.joins import lookup
 from hiretrace.operators.pages import is_answered, is_usable
-from hiretrace.operators.sequences import BLOCK_SPAN, fetch_order
+from hiretrace.operators.sequences import fetch_order
 from hiretrace.rules import POLITE_PAUSE
 from hiretrace.sources.tables import ROSTER
 from hiretrace.streaming.runner import FetchStream, Journal, days_of
@@ -20,7 +20,7 @@ from hiretrace.streaming.state import CorrectedTable
 
 # A window with fewer requests than this says too little about its host to be flagged.
 MIN_WINDOW_FETCHES = 3
-# A longer silence ends a visit. It exceeds BLOCK_SPAN, so a block never holds two visits.
+# A longer silence ends a visit.
 VISIT_GAP = timedelta(minutes=30)
 
 
@@ -88,39 +88,42 @@ class HostErrorWindows(FetchStream):
 
 
 class CrawlVisits(FetchStream):
-    """Keeps a summary of each short block of a host's time, and builds ``visits`` from those.
+    """Adds each batch's requests to the ``visits`` that they lengthen or join.
 
-    A busy host is one endless visit. A new fetch recounts only its own block, and the visit is a
-    sum over blocks, so no task sorts the host's requests as a whole.
+    Visits only ever grow, so a batch needs of the past only the requests within a polite pause of
+    its own, and the visits around their time. A busy host is one endless visit and one row.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output: str | None = None):
         super().__init__(spark, data_dir, output)
-        columns = "hostname string, block bigint, is_answered boolean"
+        columns = "hostname string, tick bigint, is_answered boolean"
         self.journal = Journal(spark, f"{self.path}/journal", columns)
         summary = (
             "hostname string, started_at timestamp, ended_at timestamp, fetches bigint,"
             " answered bigint, hasty bigint"
         )
-        self.blocks = CorrectedTable(
-            spark, f"{self.path}/blocks", f"{summary}, block bigint", ("hostname", "block")
-        )
         self.visits = CorrectedTable(
             spark, f"{self.path}/visits", summary, ("hostname", "started_at")
         )
 
     def prepare(self, fetch_log: DataFrame) -> DataFrame:
-        block = time_bucket("fetched_at", BLOCK_SPAN).alias("block")
-        columns = ("fetch_id", "fetched_at", "hostname", block, is_answered().alias("is_answered"))
+        tick = time_bucket("fetched_at", POLITE_PAUSE).alias("tick")
+        columns = ("fetch_id", "fetched_at", "hostname", tick, is_answered().alias("is_answered"))
         return fetch_log.select(*columns).dropna()
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.journal.record(batch.distinct(), batch_id)
-        fetches = self.journal.around(batch_id, fresh.select("hostname", "block").distinct())
-        self.blocks.upsert(_summarise_blocks(fetches), batch_id)
-        hosts = fresh.select("hostname").distinct()
-        visits = _join_blocks(self.blocks.read(batch_id + 1, hosts))
-        self.visits.correct(visits, self.visits.read(batch_id, hosts), batch_id)
+        ticks = fresh.selectExpr("hostname", "explode(sequence(tick - 1, tick + 1)) AS tick")
+        fetches = self.journal.around(batch_id, ticks.distinct(), (-1, 0, 1))
+        additions = _additions(fetches.withColumn("is_new", F.col("batch") == batch_id))
+        spans = fresh.groupBy("hostname").agg(
+            (F.min("fetched_at") - VISIT_GAP).alias("since"),
+            (F.max("fetched_at") + VISIT_GAP).alias("until"),
+        )
+        stored = self.visits.read(batch_id, spans.select("hostname"))
+        near = stored.join(spans, "hostname").where("ended_at >= since AND started_at <= until")
+        near = near.select(*stored.columns)
+        self.visits.correct(_join_visits(additions.unionByName(near)), near, batch_id)
 
     def result(self) -> DataFrame:
         return self.visits.read()
@@ -153,7 +156,7 @@ class SiteAlerts(FetchStream):
         # A site's last alert before the replay stands in for all of its earlier fetches.
         last = F.max_by(F.struct(*batch.columns), F.struct("fetched_at", "fetch_id")).alias("last")
         last_alerts = stored.where(~is_replayed).groupBy("url_key").agg(last).select("last.*")
-        recent = self.journal.table.read().where(F.col("fetch_day") >= days[0])
+        recent = self.journal.rows(batch_id + 1).where(F.col("fetch_day") >= days[0])
         fetches = lookup(recent, sites, "url_key", "semi").select(*batch.columns)
         changes = _state_changes(fetches.unionByName(last_alerts))
         self.alerts.correct(changes.where(is_replayed), stored.where(is_replayed), batch_id)
@@ -162,38 +165,43 @@ class SiteAlerts(FetchStream):
         return self.alerts.read().withColumnRenamed("fetched_at", "changed_at")
 
 
-def _summarise_blocks(fetches: DataFrame) -> DataFrame:
-    in_block = Window.partitionBy("hostname", "block").orderBy("fetched_at")
-    pause = micros_between(F.lag("fetched_at").over(in_block), "fetched_at")
-    return (
-        fetches.withColumn("is_hasty", pause < micros(POLITE_PAUSE))
-        .groupBy("hostname", "block")
-        .agg(
-            F.min("fetched_at").alias("started_at"),
-            F.max("fetched_at").alias("ended_at"),
-            F.count("*").alias("fetches"),
-            F.count_if("is_answered").alias("answered"),
-            F.count_if("is_hasty").alias("hasty"),
-        )
+def _additions(fetches: DataFrame) -> DataFrame:
+    """What the new fetches add to the visits, for each host and stretch of time.
+
+    A ``tick`` lasts one polite pause, so all its requests but the first are hasty, and that one is
+    judged by the last of the tick before. A burst of any size is therefore summed, not sorted.
+    """
+    roles = fetches.select("*", F.posexplode(F.expr("array(tick, tick + 1)")).alias("later", "at"))
+    is_own, is_new, time = F.col("later") == 0, F.col("is_new"), F.col("fetched_at")
+
+    def calm_requests(counts: Column) -> Column:
+        first, before = F.min(F.when(is_own & counts, time)), F.max(F.when(~is_own & counts, time))
+        has_paused = micros_between(before, first) >= micros(POLITE_PAUSE)
+        return F.coalesce(has_paused, first.isNotNull()).cast("int")
+
+    added = F.count_if(is_own & is_new)
+    ticks = roles.groupBy("hostname", "at").agg(
+        F.min(F.when(is_new, time)).alias("started_at"),
+        F.max(F.when(is_new, time)).alias("ended_at"),
+        added.alias("fetches"),
+        F.count_if(is_own & is_new & F.col("is_answered")).alias("answered"),
+        (added - calm_requests(F.lit(True)) + calm_requests(~is_new)).alias("hasty"),
     )
+    return _summed(ticks.dropna(), time_bucket("started_at", VISIT_GAP))
 
 
-def _join_blocks(blocks: DataFrame) -> DataFrame:
-    in_time = Window.partitionBy("hostname").orderBy("block")
-    pause = F.col("pause")
-    return (
-        blocks.withColumn("pause", micros_between(F.lag("ended_at").over(in_time), "started_at"))
-        .withColumn("visit", F.count_if(pause > micros(VISIT_GAP)).over(in_time))
-        .groupBy("hostname", "visit")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("fetches").alias("fetches"),
-            F.sum("answered").alias("answered"),
-            (F.sum("hasty") + F.count_if(pause < micros(POLITE_PAUSE))).alias("hasty"),
-        )
-        .drop("visit")
-    )
+def _join_visits(pieces: DataFrame) -> DataFrame:
+    in_time = Window.partitionBy("hostname").orderBy("started_at")
+    reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    paused = pieces.withColumn("pause", micros_between(reached, "started_at"))
+    visit = F.count_if(F.col("pause") > micros(VISIT_GAP)).over(in_time)
+    return _summed(paused.withColumn("visit", visit), F.col("visit"))
+
+
+def _summed(pieces: DataFrame, group: Column) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("fetches", "answered", "hasty"))
+    ends = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
+    return pieces.groupBy("hostname", group.alias("group")).agg(*ends, *sums).drop("group")
 
 
 def _state_changes(fetches: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from hiretrace.functions.text import SPACE
 from hiretrace.operators.pages import recency, usable_fetches
 from hiretrace.sources.batches import AppendTable
 from hiretrace.sources.tables import FETCH_LOG
-from hiretrace.streaming.runner import FetchStream, fetch_day, unseen
+from hiretrace.streaming.runner import FetchStream, Journal, fetch_day
 from hiretrace.streaming.state import UpsertTable
 
 
@@ -37,6 +37,7 @@ class FetchIngest(FetchStream):
     def __init__(self, spark: SparkSession, data_dir: str, output: str | None = None):
         super().__init__(spark, data_dir, output)
         schema = f"{FETCH_LOG.schema}, verdict string, fetch_day date"
+        self.journal = Journal(spark, f"{self.path}/journal", "verdict string")
         self.usable = AppendTable(spark, f"{self.path}/usable", schema, ["fetch_day"])
         self.quarantine = AppendTable(spark, f"{self.path}/quarantine", schema)
 
@@ -51,10 +52,12 @@ class FetchIngest(FetchStream):
         return fetch_log.select("*", verdict.alias("verdict"), fetch_day())
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        # Copies have the same verdict, so each table has only itself to check.
+        seen = batch.select("fetch_id", "fetched_at", "verdict").distinct()
+        new_ids = self.journal.record(seen, batch_id).select("fetch_id")
         is_usable = F.col("verdict") == "usable"
         for table, belongs in ((self.usable, is_usable), (self.quarantine, ~is_usable)):
-            fresh = unseen(batch.where(belongs).dropDuplicates(["fetch_id"]), batch_id, table)
+            distinct = batch.where(belongs).dropDuplicates(["fetch_id"])
+            fresh = distinct.join(new_ids, "fetch_id", "semi")
             table.append(fresh.hint("rebalance", "fetch_day"), batch_id)
 
     def result(self) -> DataFrame:
@@ -74,7 +77,7 @@ class PageSnapshot(FetchStream):
             "url_key string, fetch_id bigint, fetched_at timestamp, first_fetched_at timestamp,"
             " html_chars int, html string"
         )
-        self.pages = UpsertTable(spark, f"{self.path}/pages", schema, _newest_pages)
+        self.pages = UpsertTable(spark, f"{self.path}/pages", schema, "url_key", _newest_pages)
 
     def prepare(self, fetch_log: DataFrame) -> DataFrame:
         derived = F.expr("fetched_at AS first_fetched_at"), F.length("html").alias("html_chars")

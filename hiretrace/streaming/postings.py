@@ -4,22 +4,17 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiretrace.functions.dates import micros, micros_between, time_bucket
+from hiretrace.functions.dates import micros, micros_between
 from hiretrace.functions.links import job_keys, postings_on_page
 from hiretrace.functions.postings import title_and_location
 from hiretrace.functions.urls import url_key
 from hiretrace.operators.joins import lookup
-from hiretrace.operators.pages import (
-    all_page_versions,
-    is_usable,
-    read_markup,
-    spread,
-    usable_fetches,
-)
+from hiretrace.operators.pages import all_page_versions, is_usable, read_markup, usable_fetches
 from hiretrace.operators.postings import in_slots
+from hiretrace.operators.sequences import BlockedWindow, fetch_order
 from hiretrace.sources.batches import AppendTable
 from hiretrace.sources.scratch import materialize
 from hiretrace.streaming.runner import FetchStream, Journal, on_days_of
@@ -58,18 +53,20 @@ class NewPostings(FetchStream):
             "job_url string, first_seen timestamp, fetch_id bigint, link_pos int, title string,"
             " location string"
         )
-        self.sightings = UpsertTable(spark, f"{self.path}/first_sightings", schema, _earliest)
+        self.sightings = UpsertTable(
+            spark, f"{self.path}/first_sightings", schema, "job_url", _earliest
+        )
         self.announcements = AppendTable(spark, f"{self.path}/announcements", schema)
 
     def prepare(self, fetch_log: DataFrame) -> DataFrame:
         return usable_fetches(fetch_log, "html")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        pages = read_markup(spread(batch), "links", skip_replaced=["fetch_id"])
+        pages = read_markup(batch, "links", skip_replaced=["fetch_id"])
         links = in_slots(pages, postings_on_page("url_key"), "fetch_id", "fetched_at")
         sightings = links.select("*", F.expr("fetched_at AS first_seen"), *title_and_location())
         earliest = materialize(_earliest(sightings), "sightings")
-        announced = self.announcements.read(self.announcements.batch_ids(before=batch_id))
+        announced = self.sightings.read(batch_id, earliest.select("job_url"))
         self.announcements.append(earliest.join(announced, "job_url", "anti"), batch_id)
         self.sightings.upsert(earliest, batch_id)
 
@@ -96,8 +93,8 @@ class PostingFollowUps(FetchStream):
         fetches = all_page_versions(batch, "links", extract={"job_keys": job_keys()})
         fresh = self.journal.record(materialize(fetches, "fetches"), batch_id)
         links = _job_links(fresh)
-        if earlier := self.journal.table.batch_ids(before=batch_id):
-            recent = self.journal.table.read(earlier).where(on_days_of(fresh, (-1, 0)))
+        if self.journal.has_batches(batch_id):
+            recent = self.journal.rows(batch_id).where(on_days_of(fresh, (-1, 0)))
             requested = fresh.select("url_key").distinct()
             links = links.unionByName(lookup(_job_links(recent), requested, "url_key", "semi"))
         requests = self.journal.around(batch_id, links.select("url_key").distinct(), (-1, 0, 1))
@@ -126,27 +123,18 @@ def _job_links(fetches: DataFrame) -> DataFrame:
 def _with_follow_ups(links: DataFrame, requests: DataFrame) -> DataFrame:
     """Add to each link the ``next`` request for its ``url_key``, other than its own fetch.
 
-    Links and requests are laid on one time line for each address and hour, so a popular address is
-    spread over many tasks and forms no pairs. The first request of each hour also stands at the
-    end of the hour before.
+    Links and requests are laid on one time line for each address, which is cut into ranges. So a
+    popular address is spread over many tasks and forms no pairs.
     """
-    hour = time_bucket("fetched_at", FOLLOW_UP_WITHIN).alias("hour")
     request = F.struct("fetched_at", "fetch_id", "http_status", "batch").alias("request")
-    asked = requests.select("url_key", hour, request)
-    firsts = asked.groupBy("url_key", F.expr("hour - 1 AS hour")).agg(F.min("request"))
-    asked = asked.union(firsts).withColumn("fetched_at", F.col("request.fetched_at"))
-    events = links.select("*", hour).unionByName(asked, allowMissingColumns=True)
-
-    backwards = Window.partitionBy("url_key", "hour").orderBy(
-        F.desc("fetched_at"), F.desc("request")
-    )
-    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
-    is_request = F.isnotnull("request")
-    follow_up = F.expr("if(nearest.fetch_id = fetch_id, second, nearest)")
+    asked = requests.select("url_key", "fetch_id", "fetched_at", request)
+    asked = fetch_order("url_key").neighbours(asked, following={"second": "request"})
+    asked = asked.withColumn("pair", F.struct("request", "second")).drop("request", "second")
+    events = links.unionByName(asked, allowMissingColumns=True)
+    events = events.withColumn("is_request", F.isnotnull("pair"))
+    time_line = BlockedWindow(("url_key",), ("fetched_at", "is_request", "fetch_id"))
+
+    follow_up = F.expr("if(ahead.request.fetch_id = fetch_id, ahead.second, ahead.request)")
     in_time = micros_between("fetched_at", follow_up["fetched_at"]) <= micros(FOLLOW_UP_WITHIN)
-    return (
-        events.withColumn("nearest", F.last("request", ignorenulls=True).over(later))
-        .withColumn("second", F.last(F.when(is_request, F.col("nearest")), True).over(later))
-        .where(~is_request)
-        .select(*links.columns, F.when(in_time, follow_up).alias("next"))
-    )
+    matched = time_line.next_known(events, "ahead", "pair").where("NOT is_request")
+    return matched.select(*links.columns, F.when(in_time, follow_up).alias("next"))

@@ -12,11 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hiretrace.functions.dates import utc_date
 from hiretrace.operators.joins import lookup
-from hiretrace.sources.batches import AppendTable
 from hiretrace.sources.files import Folder
 from hiretrace.sources.scratch import scratch_scope
 from hiretrace.sources.sinks import output_path
 from hiretrace.sources.tables import FETCH_LOG
+from hiretrace.streaming.state import FoldedTable
 
 # Enough to keep a large cluster busy, few enough that a backlog is saved in steps.
 FILES_PER_BATCH = 10_000
@@ -69,19 +69,23 @@ class FetchStream(ABC):
         return self.result()
 
 
-class Journal:
-    """Each distinct fetch once, with the few columns that a job needs to look back at."""
+class Journal(FoldedTable):
+    """Each distinct fetch once, by day, with the few columns that a job needs to look back at."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str):
         schema = f"fetch_id bigint, fetched_at timestamp, {columns}, fetch_day date"
-        self.table = AppendTable(spark, path, schema)
+        super().__init__(spark, path, schema, "fetch_day")
 
     def record(self, fetches: DataFrame, batch_id: int) -> DataFrame:
-        """Store those of the distinct fetches that no earlier batch had, and return them."""
-        fresh = unseen(fetches.withColumn("fetch_day", fetch_day()), batch_id, self.table)
+        """Store those of the distinct fetches that no earlier batch had, and return them.
+
+        Copies of a fetch share its day, so only the days that occur are searched.
+        """
+        fresh = fetches.withColumn("fetch_day", fetch_day())
+        if self.has_batches(batch_id):
+            fresh = fresh.join(self.rows(batch_id).where(on_days_of(fresh)), "fetch_id", "anti")
         # Sorted files let a later read skip the row groups of other days.
-        self.table.append(fresh.sortWithinPartitions("fetch_day"), batch_id)
-        return self.table.read([batch_id])
+        return self.add(fresh.sortWithinPartitions("fetch_day"), batch_id)
 
     def around(
         self, batch_id: int, matching: DataFrame, day_offsets: Iterable[int] = (0,)
@@ -90,10 +94,10 @@ class Journal:
 
         Of earlier batches only those are returned that agree with a row of ``matching``.
         """
-        fresh = self.table.read([batch_id])
-        if not (earlier := self.table.batch_ids(before=batch_id)):
+        fresh = self._changes.read([batch_id])
+        if not self.has_batches(batch_id):
             return fresh
-        nearby = self.table.read(earlier).where(on_days_of(fresh, day_offsets))
+        nearby = self.rows(batch_id).where(on_days_of(fresh, day_offsets))
         return fresh.unionByName(lookup(nearby, matching, matching.columns, "semi"))
 
 
@@ -111,13 +115,3 @@ def on_days_of(fetches: DataFrame, offsets: Iterable[int] = (0,)) -> Column:
     """A filter for the days of the fetches, moved by each offset, that Parquet can apply."""
     days = days_of(fetches)
     return F.col("fetch_day").isin(sorted({day + timedelta(by) for by in offsets for day in days}))
-
-
-def unseen(fetches: DataFrame, batch_id: int, table: AppendTable) -> DataFrame:
-    """The fetches that no earlier batch of the table has.
-
-    Copies of a fetch share its ``fetch_day``, so only the days that occur are searched.
-    """
-    if not (earlier := table.batch_ids(before=batch_id)):
-        return fetches
-    return fetches.join(table.read(earlier).where(on_days_of(fetches)), "fetch_id", "anti")

@@ -1,76 +1,121 @@
-"""Tables that a stream keeps up to date by key, stored as the changes of each micro-batch."""
+"""Tables that a stream keeps, stored as the changes of each micro-batch and folded now and then.
+
+Every eighth batch folds the last eight into one, every sixty-fourth the last sixty-four, and so on.
+A reader therefore opens a number of folders that grows with the logarithm of the stream's age, and
+each row is rewritten as rarely. Folded batches are partitioned, so a small batch reads only the
+parts that it touches. Batches that were folded are no longer read, and their owner may expire them.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiretrace.operators.joins import lookup
 from hiretrace.sources.batches import AppendTable
 
-# An upserted table is folded into one batch once it has this many new ones, and this share as many
-# as were folded before. The share keeps the total cost of folding linear in the table's growth.
-FOLD_EVERY, FOLD_SHARE = 24, 0.25
+FOLD_EVERY = 8
+
+# The partitions of an upserted table, by the hash of a key.
+BUCKETS = 1024
+
+
+class FoldedTable:
+    """Rows that are added batch by batch, and partitioned by one of their columns once folded."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
+        self._changes = AppendTable(spark, f"{path}/changes", schema)
+        self._folded = AppendTable(spark, f"{path}/folded", schema, [partition])
 
+    def has_batches(self, before: int | None = None) -> bool:
+        """Whether anything was added yet."""
+        return any(self._live_batches(0, before))
 
-class UpsertTable:
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows as that batch, unless it is stored already, and return them as stored."""
+        self._changes.append(rows, batch_id)
+        if (first := _fold_start(batch_id)) < batch_id:
+            folded = self._compact(self.rows(batch_id + 1, first)).drop("batch")
+            self._folded.append(folded.hint("rebalance", *self._folded.partition_by), batch_id)
+        return self._changes.read([batch_id])
+
+    def rows(self, before: int | None = None, first: int = 0) -> DataFrame:
+        """What was added before a batch, or ever. A folded row has its fold's last ``batch``."""
+        folded, changes = self._live_batches(first, before)
+        if not folded:
+            return self._changes.read(changes)
+        rows = self._folded.read(folded)
+        return rows.unionByName(self._changes.read(changes)) if changes else rows
+
+    def _compact(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _live_batches(self, first: int, before: int | None) -> tuple[list[int], list[int]]:
+        """The folds and single batches that between them hold each of the wanted batches once."""
+        folds = set(self._folded.batch_ids(before))
+        waiting = sorted(at for at in {*folds, *self._changes.batch_ids(before)} if at >= first)
+        folded, changes = [], []
+        while waiting:
+            if (newest := waiting.pop()) in folds:
+                folded.append(newest)
+                waiting = [at for at in waiting if at < _fold_start(newest)]
+            else:
+                changes.append(newest)
+        return folded, changes
+
+
+class UpsertTable(FoldedTable):
     """One row for each key, kept up to date without rewriting the table for every batch.
 
     An upsert stores only its own rows, at most one for each key. ``combine`` reduces the rows that
     several batches hold for a key to the one that counts; it sees their ``batch`` and must give the
-    same result in whatever grouping it is applied. Folded batches are no longer read, and may be
-    expired by the table's owner.
+    same result in whatever grouping it is applied. ``spread_by`` is the key column that readers
+    look rows up by.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        spread_by: str,
+        combine: Callable[[DataFrame], DataFrame],
     ):
-        self._changes = AppendTable(spark, f"{path}/changes", schema)
-        self._folded = AppendTable(spark, f"{path}/folded", schema)
-        self._combine = combine
-
-    def has_batches(self, before: int | None = None) -> bool:
-        """Whether anything was upserted yet."""
-        return bool(self._changes.batch_ids(before) or self._folded.batch_ids(before))
+        super().__init__(spark, path, f"{schema}, bucket int", "bucket")
+        self._spread_by, self._combine = spread_by, combine
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Merge the rows in as that batch, and return them as stored."""
-        self._changes.append(rows, batch_id)
-        _, unfolded = self._live_batches(batch_id + 1)
-        if unfolded and len(unfolded) >= max(FOLD_EVERY, FOLD_SHARE * unfolded[0]):
-            self._folded.append(self._combined(batch_id + 1, None), batch_id)
-        return self._changes.read([batch_id]).drop("batch")
+        return self.add(rows.withColumn("bucket", self._bucket()), batch_id).drop("batch", "bucket")
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch.
 
-        ``matching`` has some of the key columns and narrows the rows before they are combined.
+        ``matching`` has ``spread_by`` and perhaps other key columns. Only the partitions of its
+        keys are opened, and the rows are narrowed before they are combined.
         """
-        return self._combined(before, matching)
+        rows, sources = self.rows(before), sum(map(len, self._live_batches(0, before)))
+        columns = rows.drop("batch", "bucket").columns
+        if matching is not None and sources:
+            touched = [bucket for (bucket,) in matching.select(self._bucket()).distinct().collect()]
+            is_touched = F.expr(f"bucket IN ({', '.join(map(str, [-1, *touched]))})")
+            rows = lookup(rows.where(is_touched), matching, matching.columns, "semi")
+        return (self._combine(rows) if sources > 1 else rows).select(*columns)
 
-    def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
-        folded = self._folded.batch_ids(before)[-1:]
-        changes = self._changes.batch_ids(before)
-        return folded, [batch_id for batch_id in changes if not folded or batch_id > folded[0]]
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._spread_by), F.lit(BUCKETS)).cast("int")
 
-    def _combined(self, before: int | None, matching: DataFrame | None) -> DataFrame:
-        folded, changes = self._live_batches(before)
-        rows = self._changes.read(changes)
-        columns = rows.drop("batch").columns
-        if folded:
-            rows = rows.unionByName(self._folded.read(folded))
-        if matching is not None:
-            rows = lookup(rows, matching, matching.columns, "semi")
-        return (self._combine(rows) if len(folded + changes) > 1 else rows).select(*columns)
+    def _compact(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows).withColumn("bucket", self._bucket())
 
 
 class CorrectedTable(UpsertTable):
     """An upserted table in which the latest row for a key counts, and rows can be withdrawn."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, f"{schema}, withdrawn boolean", self._latest)
+        super().__init__(spark, path, f"{schema}, withdrawn boolean", keys[0], self._latest)
         self.keys = list(keys)
 
     def correct(self, rows: DataFrame, replaced: DataFrame, batch_id: int) -> None:
@@ -85,12 +130,17 @@ class CorrectedTable(UpsertTable):
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows that stand, now or before a batch."""
-        return _standing(super().read(before, matching)).drop("withdrawn")
+        return super().read(before, matching).where("withdrawn IS NOT TRUE").drop("withdrawn")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
+        # A withdrawal stays, because an older fold may still hold the row that it withdraws.
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "batch").alias("latest"))
-        return _standing(latest.select("latest.*"))
+        return latest.select("latest.*")
 
 
-def _standing(rows: DataFrame) -> DataFrame:
-    return rows.where("withdrawn IS NOT TRUE")
+def _fold_start(batch_id: int) -> int:
+    """The first of the batches that are folded after this one; itself if none are."""
+    span = 1
+    while (batch_id + 1) % (span * FOLD_EVERY) == 0:
+        span *= FOLD_EVERY
+    return batch_id + 1 - span

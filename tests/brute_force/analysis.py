@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
+from types import SimpleNamespace
 
 from tests.brute_force import pages
 from tests.brute_force.search import (
@@ -239,16 +240,14 @@ def paginated_postings(tables):
             yield (row.row_id, slot, page_no, url, *split(text))
 
 
-def posting_catalog(tables):
-    records = {row[0]: row[2:] for row in pages.structured_postings(tables) if row[1] == 1}
-    dates = {row[0]: row[2] for row in pages.posting_dates(tables)}
-    links = firsts((url_key(url), (row.row_id, text)) for row, _, url, text in _postings(tables))
-    for key, (row_id, text) in (link for link in links if link[0] in tables.snapshot):
-        fetch, root = tables.snapshot[key], tables.page(key).root
-        field = leftmost(r"(?m)^Location:\s*([^\n·]+)", "\n".join(root.pieces())).strip() or None
-        heading = next((h1.tight() for h1 in root.find("h1")), "")
-        title = heading if heading and root.pieces()[0].startswith(heading) else split(text)[0]
-        from_page = title, None, field, dates.get(fetch.fetch_id)
-        values = zip(records.get(fetch.fetch_id, from_page), from_page, strict=True)
-        if field or fetch.fetch_id in records or fetch.fetch_id in dates:
-            yield (key, row_id, *(b if a is None else a for a, b in values), fetch.fetched_at)
+def unlisted_hiring_sites(tables):
+    named = {(site_key(row) or "/").split("/")[0] or None for row in tables.roster}
+    known = {url_key(url) for row in tables.roster for url, _ in listed(tables, row)}
+    fronts = (f for key, f in tables.snapshot.items() if re.fullmatch(r"[a-z]+://[^/?]+/", key))
+    for name, fetches in grouped(fronts, lambda fetch: host(fetch.url)).items():
+        row = SimpleNamespace(website=url_key(latest(fetches).url))
+        way, jobs = main_way(tables, row), {url_key(url) for url, _ in listed(tables, row)}
+        if name.removeprefix("www.") not in named and jobs - known:
+            headings = (h1.tight() for h1 in tables.page(row.website).root.find("h1"))
+            site = name, row.website, next(headings, "Not specified")
+            yield (*site, way.careers_url, way.listing_url, len(jobs), len(jobs - known))

@@ -353,6 +353,36 @@ def network_fallback_report(tables):
     return _network_report(tables, fallback_search, False)
 
 
+def report_suite_export(tables):
+    def wide(pages, job, *statuses, slots=3):
+        jobs = [name.replace("#", str(slot + 1)) for slot in range(slots) for name in job]
+        return ["Startup", "Website URL", *pages, *jobs, *statuses]
+
+    pages, status = ["Careers Page URL", "Job listings page URL"], "Scraping Status"
+    job = ["job post# URL", "job post# title", "Job # Location", "Job # Post Date"]
+    undated = ["Careers Page", "Job Listings Page"], ["Job # Title", "Job # URL", job[2]], status
+    dated = [pages[0], "Job Listings Page URL"], ["Job Post # URL", "Job Post # Title", *job[2:]]
+    # Each report's headers, its first written column, and whether it ends in a rank to sort by.
+    layouts = {
+        spreadsheet_report_export: (wide(["Job Status", *pages], job), 1, False),
+        long_job_list: (["Company", "Job Title", "Location", "Job Link", "Source"], 2, False),
+        detail_title_report: (wide(*undated), 1, False),
+        seven_slot_run_report: (wide(*undated, slots=7), 2, False),
+        three_slot_run_report: (wide(*undated), 2, False),
+        dated_roster_refresh: (wide(*dated, status), 1, True),
+        staged_roster_refresh: (wide(pages, job, status), 1, False),
+        pinned_outcome_report: (wide(pages, job, status), 1, True),
+        network_presence_report: (wide(pages, job, "Job Status", status), 1, True),
+        network_fallback_report: (wide(pages, job, "Job Status", status), 1, True),
+    }
+    for report, (headers, first, is_ranked) in layouts.items():
+        name = report.__name__.replace("spreadsheet_report_export", "ranked_hiring_report")
+        rows = sorted(report(tables), key=lambda row: (is_ranked and row[-1], row[:first]))
+        for line_no, row in enumerate(rows, 1):
+            cells = enumerate(zip(headers, row[first:]), 1)
+            yield from ((name, line_no, at, header, cell) for at, (header, cell) in cells if cell)
+
+
 def report_yield_comparison(tables):
     searches = {
         "ranked_hiring_report": main_search,

@@ -19,9 +19,6 @@ def pytest_addoption(parser):
         help="the folder under TEST_DATA_DIR that jobs are compared on, together with odd rows",
     )
     parser.addoption("--seed", type=int, default=1, help="the seed of the random odd rows")
-    parser.addoption(
-        "--well-split", action="store_true", help="read pages as if the log had many splits"
-    )
 
 
 @pytest.fixture(scope="session")
@@ -44,14 +41,6 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(scope="session", autouse=True)
-def page_reading(pytestconfig):
-    with pytest.MonkeyPatch.context() as patch:
-        if pytestconfig.getoption("well_split"):
-            patch.setattr("hiretrace.operators.pages.MIN_SPLITS_PER_CORE", 0)
-        yield
-
-
 @pytest.fixture(scope="session")
 def test_data():
     if "TEST_DATA_DIR" not in os.environ:

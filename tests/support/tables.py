@@ -34,6 +34,10 @@ SCHEMAS = {
     | {"is_job": FLAG, "role_family": TEXT, "labelled_at": INSTANT},
     "page_labels": {"label_id": BIGINT, "fetch_id": BIGINT, "page_kind": TEXT}
     | {"labelled_at": INSTANT},
+    "posting_labels": {"label_id": BIGINT, "link_text": TEXT, "standard_title": TEXT}
+    | {"labelled_at": INSTANT},
+    "gazetteer": {"place_id": BIGINT, "place_kind": TEXT, "place_name": TEXT, "country": TEXT}
+    | {"other_names": pa.list_(TEXT), "population": BIGINT},
     "job_boards": {"marker": TEXT, "board": TEXT, "in_main_list": FLAG, "in_early_list": FLAG},
     "pinned_names": {"name_key": TEXT, "pin_rank": INT, "forced_status": TEXT, "needs_jobs": FLAG},
     "pages": {"page_id": BIGINT, "url": TEXT, "html": TEXT},

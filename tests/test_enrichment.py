@@ -1,52 +1,123 @@
-"""Titles, layouts and places that are learnt from small made-up crawls."""
+"""Titles, layouts and places: on small made-up crawls, and on labels that were not learnt from."""
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
 from hiretrace.plans import enrichment
+from hiretrace.rules import TEST_FROM
+from tests.brute_force.search import main_way
+from tests.brute_force.web import Tables, resolve, url_key
 from tests.support.odd_rows import CAREERS_LINK
 from tests.support.tables import DataFolder, assert_same_rows, at, listing, tuples
 
+CITIES = [
+    ("Atlanta", "US", 500_000),
+    ("Berlin", "DE", 3_600_000),
+    ("Center", "US", 5_000),
+    ("Fleet", "GB", 40_000),
+    ("Leeds", "GB", 800_000),
+    ("London", "CA", 400_000),
+    ("London", "GB", 9_000_000),
+    ("Mobile", "US", 190_000),
+    ("Munich/München", "DE", 1_500_000),
+    ("Ripon", "GB", 17_000),
+    ("Santa Cruz de la Sierra", "BO", 1_800_000),
+    ("Tokyo/東京", "JP", 14_000_000),
+]
+COUNTRIES = {"Canada": "CA", "Georgia": "GE", "Jersey": "JE", "Mexico": "MX", "UK": "GB"}
+
+
+@pytest.fixture
+def folder():
+    tables = DataFolder()
+    for names, country, population in CITIES:
+        name, *others = names.split("/")
+        place = {"place_name": name, "other_names": others, "population": population}
+        tables.add("gazetteer", place_kind="city", country=country, **place)
+    for name, country in COUNTRIES.items():
+        tables.add("gazetteer", place_kind="country", place_name=name, country=country)
+    return tables
+
+
+@pytest.fixture(scope="module")
+def generated(test_data):
+    return Tables(str(test_data / "sf0.01"))
+
+
+def held_out(generated, table):
+    return [label for label in generated.rows(table) if label.labelled_at >= TEST_FROM]
+
+
+def by_key(table):
+    return {row[0]: row for row in tuples(table)}
+
+
+def precision_and_recall(found, wanted):
+    found, wanted = Counter(found), Counter(wanted)
+    return (found & wanted).total() / found.total(), (found & wanted).total() / wanted.total()
+
 
-def test_spellings_of_a_title_come_together(spark, tmp_path):
+def test_spellings_of_a_title_come_together_and_other_jobs_stay_apart(spark, folder, tmp_path):
+    head = "Head of Global Supply Chain Planning"
     expected = {
         "Software Engineer": ("Software Engineer", None, True),
         "Sr. Software Engineer II, Payments": ("Software Engineer", "senior", True),
         "JUNIOR  SOFTWARE ENGINEER (m/f/d)🚀": ("Software Engineer", "junior", True),
         "Berlin Software Engineer": ("Software Engineer", None, True),
-        "Remote - Software Engineer": ("Software Engineer", None, True),
-        "Principal Ingénieur logiciel / Maps": ("Software Engineer", "principal", True),
+        "Remote - Software Engineer Intern": ("Software Engineer", "trainee", True),
+        "Software EngineerLeedsFull-time": ("Software Engineer", None, True),
+        "Principal Développeur logiciel / Maps": ("Software Engineer", "principal", True),
+        "Engenheiro de Software": ("Software Engineer", None, True),
+        head: (head, None, True),
+        f"{head} Berlin": (head, None, True),
         "Engineer": ("Engineer", None, True),
         "Associate Engineer": ("Engineer", "associate", True),
+        "Engineer," + " and more" * 20_000: ("Engineer", None, True),
+        "Civil Engineer": ("Civil Engineer", None, False),
         "Sales Associate": ("Sales Associate", None, True),
         "Trainee Sales Associate III": ("Sales Associate", "trainee", True),
-        "senior lighthouse keeper - Coast": ("Lighthouse Keeper", "senior", False),
-        "Engineer," + " and more" * 20_000: ("Engineer", None, True),
+        "Head of Senior Care": ("Head of Senior Care", None, False),
+        "Mobile Developer - Leeds": ("Mobile Developer", None, False),
         "???": ("???", None, False),
-        "Apply now": ("Apply Now", None, False),
+        "View jobs": ("View jobs", None, False),
+        "VIEW JOBS →": ("View jobs", None, False),
     }
-    folder = DataFolder()
-    for row_id, title in enumerate([*expected, "Apply now", None, "Not specified"]):
+    for row_id, title in enumerate([*expected, "View jobs", None, "Not specified"]):
         folder.report(row_id, at(), ("/job", title))
+    for text, day in [("Engenheiro de Software, Leeds", 0), ("Civil Engineer", 60)] * 2:
+        label = {"standard_title": "Software Engineer", "labelled_at": at(days=day)}
+        folder.add("posting_labels", link_text=text, **label)
+    glossary = {"phrase": ["Développeur logiciel"], "standard_title": ["Software Engineer"]}
+    pq.write_table(pa.table(glossary), tmp_path / "title_glossary.parquet")
     result = tuples(enrichment.canonical_job_titles(spark, folder.write(tmp_path)))
     assert {row[0]: row[1:4] for row in result} == expected
 
 
-def test_postings_without_a_telling_link_are_found(spark, tmp_path):
-    def card(title, rest):
-        return f"<div><h3>{title}</h3>{rest}</div>"
+def test_postings_without_a_telling_link_are_found(spark, folder, tmp_path):
+    def card(title, *fields):
+        return f"<div><h3>{title}</h3>{''.join(f'<p>{field}</p>' for field in fields)}</div>"
 
+    long_title, nested = "Keeper of " + "very " * 20 + "tall lighthouses", "<span>" * 9
     generic = [("See more", href) for href in ("/jobs/7", "/jobs/pastry-chef-8", "/jobs/9")]
     listings = [
         listing(("Senior Night Baker", "/jobs/1"), ("Create a job alert", "/jobs/alerts")),
         listing(("Night Baker, Pune", "/jobs/7"), *generic[:2]),
         listing(*generic, ("Pricing", "/pricing")),
-        "<h1>Night Baker wanted</h1><main>"
-        + card("Night Baker", "<p>Leeds</p><a href=/apply/1>Write to us</a>")
-        + card("Lighthouse Keeper", "")
-        + "</main><footer>Imprint</footer>",
+        "<main>"
+        + card("Welder", "Full-time", "Leeds", f"<a href=/apply/1>{nested}Write to us</a>")
+        + card(long_title, "Part-time", "Little Snoring")
+        + card("Nurse", "Full-time")
+        + f"</main><footer>{nested}{card('Offices', 'Leeds')}{card('Press', 'Berlin')}</footer>",
+        "<main>" + card("Plumber", "Remote"),
+        "<h2>Benefits</h2><main>" + card("Free lunch", "Every day.") + card("Bikes", "For all."),
+        "<h2>Vacancies</h2><ul><li>Roofer<li>Glazier</ul>",
         "",
     ]
-    folder = DataFolder()
     for number, html in enumerate(listings):
         folder.company(None, f"s{number}.example")
         folder.fetch(f"https://s{number}.example", CAREERS_LINK)
@@ -61,38 +132,90 @@ def test_postings_without_a_telling_link_are_found(spark, tmp_path):
             (2, 1, "Miller", "Kochi", "https://s2.example/jobs/7", "job_page"),
             (2, 2, "Pastry Chef", None, "https://s2.example/jobs/pastry-chef-8", "address"),
             (2, 3, None, None, "https://s2.example/jobs/9", None),
-            (3, 1, "Night Baker", "Leeds", "https://s3.example/apply/1", "layout"),
-            (3, 2, "Lighthouse Keeper", None, None, "layout"),
+            (3, 1, "Welder", "Leeds", "https://s3.example/apply/1", "layout"),
+            (3, 2, long_title, "Little Snoring", None, "layout"),
+            (3, 3, "Nurse", None, None, "layout"),
+            (4, 1, "Plumber", "Remote", None, "layout"),
+            (6, 1, "Roofer", None, None, "layout"),
+            (6, 2, "Glazier", None, None, "layout"),
         ],
     )
 
 
-def test_places_are_known_or_learnt(spark, tmp_path):
+def test_places_count_only_where_a_location_can_stand(spark, folder, tmp_path):
     links = {
-        "Night Baker Little Snoring": ("Little Snoring", "United Kingdom", None),
-        "Usability Lead (München, hybrid)": ("Munich", "Germany", "hybrid"),
-        "Baker - Indianapolis": ("Indianapolis", "United States", None),
-        "Baker, London, Canada": ("London", "Canada", None),
-        "Data Analyst 東京": ("Tokyo", "Japan", None),
-        "Onsite Cook, New Zealand": (None, "New Zealand", "on-site"),
+        "Night Baker Little Snoring": ("Little Snoring", "GB", None),
+        "Usability Lead (München, hybrid)": ("Munich", "DE", "hybrid"),
+        "Baker Santa Cruz de la Sierra": ("Santa Cruz de la Sierra", "BO", None),
+        "Baker, London, Canada": ("London", "CA", None),
+        "London Baker": ("London", "GB", None),
+        "Baker - Ripon": ("Ripon", "GB", None),
+        "Data Analyst 東京": ("Tokyo", "JP", None),
+        "Onsite Cook, Mexico": (None, "MX", "on-site"),
+        "Nurse - Newark, New Jersey": ("Newark", "US", None),
+        "Nurse - Atlanta, Georgia": ("Atlanta", "US", None),
+        "Mobile Developer - Fleet - Leeds": ("Leeds", "GB", None),
+        "Mobile Developer - Fleet": None,
+        "Call Center Agent": None,
         "Remote Sensing Engineer for turkey farms": None,
+        "Confectioner": None,
     }
-    folder = DataFolder()
-    folder.fetch(
-        "https://a.example", listing(*((text, f"/jobs/{n}") for n, text in enumerate(links)))
-    )
-    folder.fetch(
-        "https://b.example", "<h1>Paris Desk</h1><b>Location:</b> Little Snoring, UK · Temp"
-    )
-    folder.fetch("https://c.example", "<p>Location: Little Snoring / Remote</p>")
-    folder.fetch("https://d.example", "<p>Posted today</p><p>Join our bakery in São Paulo.</p>")
-    folder.fetch("https://e.example", "<p>Our head office is in Berlin.</p>")
+    site = "https://a.example"
+    folder.fetch(site, listing(*((text, f"/jobs/{n}") for n, text in enumerate(links))))
+    folder.fetch(f"{site}/jobs/14", "<p>Join our bakery in Leeds. Tokyo Cakes is a client.</p>")
+    folder.fetch("https://b.example", "<h1>Berlin Desk</h1><b>Location:</b> Little Snoring, UK")
+    record = '{"@type": "JobPosting", "jobLocation": {"address": {"addressLocality": "Berlin"}}}'
+    folder.fetch("https://c.example", f'<script type="application/ld+json">{record}</script>')
+    folder.fetch("https://d.example", "<p>Our head office is in Berlin.</p>")
     expected = [
-        *((f"https://a.example/jobs/{n}", *p, "link") for n, p in enumerate(links.values()) if p),
-        ("https://b.example/", "Little Snoring", "United Kingdom", None, "field"),
-        ("https://c.example/", "Little Snoring", "United Kingdom", "remote", "field"),
-        ("https://d.example/", "São Paulo", "Brazil", None, "page"),
+        *((f"{site}/jobs/{n}", *place, "link") for n, place in enumerate(links.values()) if place),
+        (f"{site}/jobs/14", "Leeds", "GB", None, "page"),
+        ("https://b.example/", "Little Snoring", "GB", None, "field"),
+        ("https://c.example/", "Berlin", "DE", None, "field"),
     ]
     assert_same_rows(
         tuples(enrichment.free_text_locations(spark, folder.write(tmp_path))), expected
     )
+
+
+def test_titles_agree_with_held_out_labels(spark, generated, record_property):
+    found = by_key(enrichment.canonical_job_titles(spark, generated.data_dir))
+    labels = [x for x in held_out(generated, "posting_labels") if x.link_text in found]
+    titles = [found[x.link_text][1] == x.standard_title for x in labels if x.standard_title]
+    decided = (x for x in labels if x.job_level is not None)
+    levels = [(found[x.link_text][2] or "") == x.job_level for x in decided]
+    shares = sum(titles) / len(titles), sum(levels) / len(levels)
+    record_property("title and level accuracy", (*shares, len(titles)))
+    assert min(shares) >= 0.92
+
+
+def test_locations_agree_with_held_out_labels(spark, generated, record_property):
+    found = by_key(enrichment.free_text_locations(spark, generated.data_dir))
+    pages = {fetch.fetch_id: key for key, fetch in generated.snapshot.items()}
+    labels = [x for x in held_out(generated, "posting_labels") if x.fetch_id in pages]
+    rows = [found.get(url_key(resolve(pages[x.fetch_id], x.href)), [None] * 4) for x in labels]
+    for column, name in enumerate(("city", "country", "work_mode"), 1):
+        pairs = [(row[column], getattr(x, name)) for row, x in zip(rows, labels)]
+        decided = [pair for pair in pairs if pair[1] is not None]
+        sides = ([(n, value) for n, value in enumerate(side) if value] for side in zip(*decided))
+        shares = precision_and_recall(*sides)
+        record_property(f"{name} precision and recall", (*shares, len(decided)))
+        assert min(shares) >= 0.9
+
+
+def test_layouts_agree_with_held_out_labels(spark, generated, record_property):
+    rows = tuples(enrichment.listing_layout_postings(spark, generated.data_dir))
+    listings = {}
+    for company in generated.roster:
+        if page := generated.snapshot.get(url_key(main_way(generated, company).listing_url)):
+            listings[page.fetch_id] = company.row_id
+    found, wanted = [], []
+    for label in held_out(generated, "listing_labels"):
+        if label.postings is not None and label.fetch_id in listings:
+            own = (row for row in rows if row[0] == listings[label.fetch_id])
+            found += [(label.label_id, *(row[2] or "").lower().split()) for row in own]
+            titles = (posting["title"] or "" for posting in label.postings)
+            wanted += [(label.label_id, *title.lower().split()) for title in titles]
+    shares = precision_and_recall(found, wanted)
+    record_property("posting precision and recall", (*shares, len(wanted)))
+    assert min(shares) >= 0.8

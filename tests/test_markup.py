@@ -47,7 +47,7 @@ READERS = (
     markup.page_text,
     markup.json_records,
     lambda html: markup.leading_boxes(html, 10),
-    lambda html: markup.text_blocks(html, 4),
+    markup.text_blocks,
 )
 
 
@@ -85,14 +85,16 @@ def test_an_empty_heading_differs_from_none():
     assert markup.heading("<h2>a</h2>") is None
 
 
-def test_text_blocks_know_their_place():
-    html = "<ul><li><h3>Baker</h3><a href=/1><b>Apply</b></a></li><li>Cook</ul>end"
-    assert markup.text_blocks(html, 3) == [
-        ("Baker", "ul/li/h3", None, 2),
-        ("Apply", "li/a/b", "/1", 2),
-        ("Cook", "ul/li", None, 3),
-        ("end", "", None, 4),
+def test_text_blocks_know_their_place_and_their_card():
+    html = "<ul><li><h3>Baker</h3><a href=/1><i><i><i><i><b>Apply</a><li><h3>Cook</ul><nav><p>Home"
+    blocks = markup.text_blocks(html)
+    assert [(text, *rest) for text, _, *rest in blocks] == [
+        ("Baker", None, True, 2, 2),
+        ("Apply", "/1", True, 1, 1),
+        ("Cook", None, True, 1, 2),
+        ("Home", None, False, 1, 1),
     ]
+    assert blocks[0][1] == blocks[2][1] != blocks[1][1]
 
 
 @settings(max_examples=400, deadline=None, derandomize=True)

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from hiretrace.operators import graphs
 from hiretrace.operators.joins import lookup
 from hiretrace.operators.link_rank import page_rank
-from hiretrace.operators.pages import MIN_SPLITS_PER_CORE, current_pages
+from hiretrace.operators.pages import current_pages
 from hiretrace.operators.reach import explore
-from hiretrace.operators.sequences import BlockedWindow, number_rows
+from hiretrace.operators.sequences import BlockedWindow, in_ranges, number_rows
 from hiretrace.operators.similarity import nearest_sets, one_edit_pairs
 from hiretrace.plans.inputs import page_fetches
 from hiretrace.sources.scratch import materialize
 from tests.brute_force.estimates import best_similarities, exact_page_rank, jaccard
-from tests.support.tables import assert_same_rows, settings, tuples, write_rows
+from tests.support.tables import assert_same_rows, settings, tuples
 
 EDGES = "source bigint, target bigint"
 
@@ -46,17 +46,17 @@ def test_lookup_splits_a_hot_key_even_against_a_grouped_table(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-def test_a_well_split_log_is_read_without_shuffling_html(spark, tables, tmp_path):
-    rows = [vars(row) for row in tables.rows("fetch_log")]
-    files = MIN_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
-    for part in range(files):
-        write_rows(tmp_path / f"fetch_log.parquet/{part}.parquet", "fetch_log", rows[part::files])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
-        pages = current_pages(page_fetches(spark, str(tmp_path)), "page_text")
+def test_pages_are_read_without_shuffling_html(spark, data_dir):
+    pages = current_pages(page_fetches(spark, data_dir), "page_text")
     plan = pages._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("Exchange") < plan.index("MapInArrow")
-    expected = [(key, f.fetch_id, f.fetched_at, page.text) for key, f, page in tables.pages()]
-    assert_same_rows(tuples(pages), expected)
+
+
+def test_a_burst_on_one_key_is_split_over_all_tasks(spark):
+    burst = spark.range(4000).selectExpr("'hot' AS key", "timestamp(0) AS time", "id")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = tuples(in_ranges(burst, "block", *burst.columns).groupBy("block").count())
+    assert max(size for _, size in sizes) < 1500
 
 
 @pytest.mark.parametrize("block_size", [1, 7, 1000])
@@ -72,6 +72,11 @@ def test_blocked_windows_equal_plain_ones(spark, block_size):
     )
     assert_same_rows(tuples(blocked.running_total(shifted, "total", F.col("id"))), tuples(expected))
 
+    sparse = rows.withColumn("value", F.expr("if(id % 41 = 0, id, null)"))
+    ahead = F.first("value", True).over(plain.rowsBetween(0, Window.unboundedFollowing))
+    found = blocked.next_known(sparse, "ahead", "value")
+    assert_same_rows(tuples(found), tuples(sparse.select("*", ahead)))
+
 
 def test_rows_are_numbered_across_ranges(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -104,8 +109,7 @@ def test_components_of_shuffled_chains_and_a_star(spark):
     assert_same_rows(tuples(graphs.component_roots(stored(spark, edges, EDGES))), expected)
 
 
-@pytest.mark.parametrize("local_rows", [3, 1000])
-def test_reach_is_the_same_inside_a_task_and_by_joins(spark, local_rows):
+def test_reach_around_a_hub_and_in_other_zones(spark):
     hub = [(0, 1), (0, 2), (0, 3), (1, 0), (2, 0), (3, 10)]
     around_it = [(4, 5), (5, 0), (5, 6), (7, 3), (7, 8)]
     goals = {2: "b", 3: "a", 6: "c", 11: "d", 20: "e"}
@@ -124,7 +128,6 @@ def test_reach_is_the_same_inside_a_task_and_by_joins(spark, local_rows):
     found = explore(
         stored(spark, starts, "zone string, start bigint, goal string"),
         stored(spark, edges, f"zone string, {EDGES}, goal string"),
-        local_rows,
     )
     assert sorted(tuples(found)) == [(start, *result) for (_, start), result in expected.items()]
 

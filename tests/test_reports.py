@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hiretrace import rules
-from hiretrace.plans import reports
+from hiretrace.plans import exports, reports
 from hiretrace.sources.tables import MissingColumnsError
 from tests.brute_force import search
 from tests.brute_force.web import Tables
@@ -110,6 +110,23 @@ def test_a_run_keeps_the_owners_columns_and_leaves_other_runs(spark, shapes, tmp
     assert (output / "run_id=earlier").exists()
 
 
+def test_repeating_a_run_time_replaces_only_that_run(spark, shapes, tmp_path):
+    output = tmp_path / "out"
+    for companies, day in ((15, 0), (14, 1), (13, 1)):
+        del shapes.tables["roster"][companies:]
+        data_dir = shapes.write(tmp_path / str(companies))
+        reports.seven_slot_run_report(spark, data_dir, output=str(output), run_time=at(days=day))
+    assert [len(read_rows(run)) for run in sorted(output.glob("run_id=*"))] == [15, 13]
+
+
+@pytest.mark.parametrize(("job", "lines"), [("run_summary", 13), ("detail_title_report", 5)])
+def test_the_method_is_stored_in_numbered_lines(spark, shapes, tmp_path, job, lines):
+    getattr(reports, job)(spark, shapes.write(tmp_path), output=str(tmp_path / "out"))
+    stored = read_rows(tmp_path / "out/Methodology")
+    assert [line.line_no for line in stored] == list(range(1, lines + 1))
+    assert stored[0].Methodology and stored[-1].Methodology
+
+
 def test_a_fixed_layout_drops_other_columns_and_puts_pins_first(spark, shapes, tmp_path):
     shapes.add(
         "pinned_names", name_key="dead-home", pin_rank=0, forced_status="Yes", needs_jobs=False
@@ -136,7 +153,7 @@ def test_a_sheet_goes_in_and_ordered_sheets_come_out(spark, shapes, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         output = str(tmp_path / "out")
         result = tuples(
-            reports.spreadsheet_report_export(spark, shapes.write(tmp_path), output=output)
+            exports.spreadsheet_report_export(spark, shapes.write(tmp_path), output=output)
         )
 
     files, records = sorted((tmp_path / "out").glob("*.csv")), []
@@ -146,6 +163,7 @@ def test_a_sheet_goes_in_and_ordered_sheets_come_out(spark, shapes, tmp_path):
         assert header[:3] + header[-1:] == [
             "Startup", "Website URL", "Job Status", "Job 3 Post Date"
         ]
+        assert path.read_bytes().endswith(b'"\r\n')
         records += [tuple(cell or None for cell in row) for row in rows]
     assert len(files) > 1
     assert sorted(result) == [(line_no, *record) for line_no, record in enumerate(records, 1)]

@@ -8,6 +8,7 @@ from hiretrace.plans import archive, inputs, pages, postings, refresh, sheets, s
 from hiretrace.sources.batches import AppendTable
 from hiretrace.sources.files import Folder
 from hiretrace.sources.tables import ROSTER
+from hiretrace.streaming.pages import stream_page_snapshot
 from tests.brute_force import search
 from tests.brute_force.web import Tables
 from tests.support.tables import (
@@ -125,13 +126,41 @@ def test_loading_runs_again_replaces_only_those_runs(spark, tmp_path):
     assert sorted(stored) == [("2025-11-03_00-00-00", "/old/0"), ("2025-11-04_00-00-00", "/new")]
 
 
-def test_parsed_pages_stand_in_for_the_log_until_it_changes(spark, shapes, tmp_path, monkeypatch):
-    data_dir = shapes.write(tmp_path)
-    pages.parsed_pages(spark, data_dir, output=f"{data_dir}/parsed_pages")
-    stop_at_call(monkeypatch, inputs, "current_pages", 1)
-    expected = search.verified_postings(Tables(data_dir))
-    assert_same_rows(tuples(postings.verified_postings(spark, data_dir)), expected)
-
-    shapes.fetch("https://late.example", "<h1>A page that came later</h1>")
-    with pytest.raises(Stopped):
-        pages.page_texts(spark, shapes.write(tmp_path))
+def test_parsed_pages_stand_in_for_the_log_only_on_request_and_while_it_is_unchanged(
+    spark, shapes, tmp_path, monkeypatch
+):
+    page = shapes.fetch("https://late.example", "<h1>Old</h1>")
+    data_dir, parsed = shapes.write(tmp_path), str(tmp_path / "parsed_pages")
+    pages.parsed_pages(spark, data_dir, output=parsed)
+    asking = spark.newSession()
+    asking.conf.set(inputs.PARSED_PAGES, parsed)
+    with monkeypatch.context() as patch:
+        stop_at_call(patch, inputs, "current_pages", 1)
+        expected = search.verified_postings(Tables(data_dir))
+        assert_same_rows(tuples(postings.verified_postings(asking, data_dir)), expected)
+
+    page["html"] = "<h1>New</h1>"
+    assert pages.page_texts(spark, shapes.write(tmp_path)).where("heading = 'New'").count() == 1
+    with pytest.raises(inputs.StaleParseError):
+        pages.page_texts(asking, data_dir)
+
+
+def test_snapshots_and_history_store_the_html(spark, tmp_path):
+    folder = DataFolder()
+    for day, html in enumerate(("first", "first", "second")):
+        folder.fetch("https://a.example", html, when=at(days=day))
+    data_dir = folder.write(tmp_path)
+    for job, table, expected in (
+        (pages.page_snapshot, "", ["second"]),
+        (pages.page_version_history, "", ["first", "second"]),
+        (stream_page_snapshot, "pages/changes", ["second"]),
+    ):
+        job(spark, data_dir, output=str(output := tmp_path / job.__name__))
+        assert sorted(row.html for row in read_rows(output / table)) == expected
+
+
+def test_the_first_row_of_an_empty_roster_is_number_zero(spark, tmp_path):
+    folder = DataFolder()
+    folder.add("roster_sheets", uploaded_at=at(), csv_text="Website\na.example\nb.example")
+    merged = sheets.roster_sheet_upsert(spark, folder.write(tmp_path))
+    assert sorted(row.row_id for row in merged.collect()) == [0, 1]

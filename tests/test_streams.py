@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from hiretrace.cli import all_jobs
 from hiretrace.sources.batches import AppendTable
-from hiretrace.streaming import sql
+from hiretrace.streaming import sql, state
 from hiretrace.streaming.hosts import CrawlVisits, stream_host_error_windows, stream_site_alerts
 from tests.brute_force import pages, search
 from tests.support.tables import (
@@ -75,6 +75,8 @@ def restarted(spark, data_dir, tmp_path_factory, run_ahead):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(AppendTable, "append", append_or_stop)
+        patch.setattr(state, "FOLD_EVERY", 2)
+        patch.setattr(state, "BUCKETS", 4)
         yield run_ahead(feed)
 
 
