@@ -23,24 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hiretrace.llm.arrays import eight_bytes_at, flatten, run_sums, text_slices, unflatten
+from hiretrace.llm.arrays import flatten, run_sums, text_slices, unflatten
 from hiretrace.llm.corpus import text_bytes
+from hiretrace.llm.string_table import KEY_BYTES, build_table, look_up
 
 SLICE_BYTES = 2**20
 
-# A key of the table is three 64-bit words: up to 23 bytes, and their number in the last byte.
-KEY_WORDS = 3
-KEY_BYTES = 8 * KEY_WORDS - 1
-
 # A worker's cache holds so many pre-tokens, each of at most so many bytes.
 CACHE_ENTRIES, CACHED_BYTES = 2**18, 128
 
 # The sample is summarised by so many tasks, each of which reports at most a table's worth.
 SAMPLE_TASKS = 4
 
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-_MULTIPLIERS = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
-
 # Kinds of bytes. _FOREIGN is part of a character beyond ASCII; _UNSURE may start a white space one.
 _LETTER, _DIGIT, _MARK, _APOSTROPHE, _FOREIGN, _UNSURE, _SPACE, _BREAK = range(8)
 
@@ -72,7 +66,7 @@ def count_tokens(
     )
     merged = summaries.toArrow().group_by(["pre_token", "tokens"]).aggregate([("seen", "sum")])
     frequent = merged.sort_by([("seen_sum", "descending")]).slice(0, table_entries)
-    table = _build_table(frequent["pre_token"].combine_chunks(), frequent["tokens"].to_numpy())
+    table = build_table(frequent["pre_token"].combine_chunks(), frequent["tokens"].to_numpy())
 
     return texts.mapInArrow(
         partial(_count_batches, tokenizer=tokenizer, table=context.broadcast(table)),
@@ -180,49 +174,6 @@ def _frequent_pre_tokens(
         yield from pa.table(columns).to_batches()
 
 
-def _keys(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The key of each pre-token, as a column. One that is too long gets a key that no table has."""
-    words = eight_bytes_at(np.pad(data, (0, 8 * KEY_WORDS)))
-    starts, lengths = bounds[:-1], np.minimum(np.diff(bounds), KEY_BYTES + 1)
-    keys = np.empty((KEY_WORDS, len(starts)), np.uint64)
-    for word, first in enumerate(range(0, KEY_BYTES, 8)):
-        used = np.clip(lengths - first, 0, min(8, KEY_BYTES - first))
-        keys[word] = words[starts + first] & _LOW_BYTES[used]
-    keys[-1] |= lengths.astype(np.uint64) << 56
-    return keys
-
-
-def _home_slots(keys: np.ndarray, slots: int) -> np.ndarray:
-    mixed = sum(word * multiplier for word, multiplier in zip(keys, _MULTIPLIERS))
-    return (mixed >> (65 - slots.bit_length())).view(np.int64)
-
-
-def _build_table(pre_tokens: pa.Array, tokens: np.ndarray) -> np.ndarray:
-    """An open-addressing table, at most half full. A row is a key and its count, 0 if vacant."""
-    keys = _keys(*flatten(pre_tokens))
-    table = np.zeros((2 << max(len(tokens) - 1, 0).bit_length(), KEY_WORDS + 1), np.uint64)
-    rows, slots = np.vstack([keys, tokens.astype(np.uint64)]).T, _home_slots(keys, len(table))
-    while len(rows):
-        wanted, first = np.unique(slots, return_index=True)
-        placed = first[table[wanted, -1] == 0]
-        table[slots[placed]] = rows[placed]
-        rows, slots = np.delete(rows, placed, axis=0), (np.delete(slots, placed) + 1) % len(table)
-    return table
-
-
-def _look_up(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The first tier: the count for each key, or 0 if the table lacks it."""
-    counts, pending = np.zeros(keys.shape[1], np.int64), np.arange(keys.shape[1])
-    slots = _home_slots(keys, len(table))
-    while len(pending):
-        *stored, tokens = table.take(slots, axis=0).T
-        is_equal = np.logical_and.reduce([a == b for a, b in zip(stored, keys)])
-        counts[pending] = tokens * is_equal
-        onward = np.flatnonzero(~is_equal & (tokens > 0))
-        pending, keys, slots = pending[onward], keys[:, onward], (slots[onward] + 1) % len(table)
-    return counts
-
-
 def _count_batches(
     batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, table: Broadcast
 ) -> Iterator[pa.RecordBatch]:
@@ -230,9 +181,10 @@ def _count_batches(
         parts, part_offsets = _ordinary_parts(batch["text"], tokenizer.value["specials"])
         data, offsets = flatten(parts)
         bounds = pre_token_bounds(data, offsets)
-        counts = _look_up(table.value, _keys(data, bounds))
+        pre_tokens = unflatten(data, bounds)
+        counts = look_up(table.value, pre_tokens)
         misses = np.flatnonzero(counts == 0)
-        missed = unflatten(data, bounds).take(misses).to_pylist()
+        missed = pre_tokens.take(misses).to_pylist()
         counts[misses] = np.fromiter(map(_worker_counter(tokenizer), missed), np.int64)
         ordinary = run_sums(counts, np.searchsorted(bounds, offsets[part_offsets]))
         yield pa.record_batch(
