@@ -48,6 +48,13 @@ def without_location(text: Column, location: Column) -> Column:
     return F.coalesce(F.btrim(F.replace(text, location), F.lit(_TITLE_SEPARATORS)), text)
 
 
+def split_trailing_location(text: Column, words: Sequence[str]) -> tuple[Column, Column]:
+    """The text less the location words that it ends in, and those, such as 'Pune, India'."""
+    word = f"(?:{any_of(words)})"
+    ending = rf"(?iu)(?<=[^ (,–-])[ (,–-]++({word}(?:[ ,–-]++{word})*+)\)?\z"
+    return F.regexp_replace(text, ending, ""), empty_to_null(F.regexp_extract(text, ending, 1))
+
+
 def title_and_location(link_text: str = "link_text") -> tuple[Column, Column]:
     """The columns ``title`` and ``location`` that the main search splits a link's text into."""
     location = first_location(link_text, TITLE_LOCATIONS)

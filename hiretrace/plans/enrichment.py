@@ -27,7 +27,7 @@ from hiretrace.operators.places import (
 from hiretrace.operators.postings import in_slots
 from hiretrace.operators.search import Search
 from hiretrace.operators.titles import learn_glossary, standard_heads, title_heads
-from hiretrace.plans.inputs import open_search, page_fetches, read_pages
+from hiretrace.plans.inputs import known_places, open_search, page_fetches, read_pages
 from hiretrace.rules import TEST_FROM
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.tables import GAZETTEER, POSTING_LABELS, RUN_ARCHIVE, TITLE_GLOSSARY
@@ -56,9 +56,8 @@ def canonical_job_titles(
     labels = POSTING_LABELS.read_if_present(spark, data_dir).withColumnRenamed("link_text", "title")
     labels = labels.where(F.col("labelled_at") < as_utc(test_from))
 
-    places = index_places(gazetteer_names(GAZETTEER.read_if_present(spark, data_dir)))
     titles = usage.select("title").union(labels.select("title"))
-    heads = materialize(title_heads(titles, places), "heads")
+    heads = materialize(title_heads(titles, known_places(spark, data_dir)), "heads")
     given = TITLE_GLOSSARY.read_if_present(spark, data_dir)
     given = given.groupBy(text_key("phrase").alias("phrase")).agg(F.max("standard_title"))
     jobs = (
@@ -159,7 +158,7 @@ def _listing_blocks(spark: SparkSession, data_dir: str, search: Search) -> DataF
     linked = search.postings().where(has_identifier(url_key("job_url")))
     usage = materialize(linked.selectExpr("listing_url AS company", "link_text AS title"), "titles")
 
-    places = index_places(gazetteer_names(GAZETTEER.read_if_present(spark, data_dir)))
+    places = known_places(spark, data_dir)
     heads = materialize(title_heads(usage.select("title").union(texts), places), "heads")
     jobs = standard_heads(lookup(usage, heads, "title"))
     named = place_mentions(texts, places).where("position = 'whole'").select("digest").distinct()

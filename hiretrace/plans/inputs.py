@@ -9,13 +9,14 @@ from hiretrace.functions.links import postings_on_page
 from hiretrace.functions.urls import url_key
 from hiretrace.operators.joins import lookup
 from hiretrace.operators.pages import Extract, current_pages, cut_down, latest_per, usable_fetches
+from hiretrace.operators.places import gazetteer_names, index_places
 from hiretrace.operators.postings import is_network_page, network_page_postings
 from hiretrace.operators.search import NO_EXTRAS, IndexExtras, Search, index_contents
 from hiretrace.rules import NETWORK_LINKS, RANKED_HIRING, Profile
 from hiretrace.sources.files import Folder
 from hiretrace.sources.scratch import materialize, scratch_path
 from hiretrace.sources.sinks import finish_replacing, write_table
-from hiretrace.sources.tables import FETCH_LOG, ROSTER, read_board_markers
+from hiretrace.sources.tables import FETCH_LOG, GAZETTEER, ROSTER, read_board_markers
 
 # The session setting that names an output of the job ``parsed_pages`` for other jobs to read.
 PARSED_PAGES = "spark.hiretrace.parsedPages"
@@ -104,6 +105,11 @@ def network_pages(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     return network_page_postings(current_pages(fetches, "links"), NETWORK_LINKS, root)
 
 
+def known_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index of the usual regions and of the folder's gazetteer, if it has one."""
+    return index_places(gazetteer_names(GAZETTEER.read_if_present(spark, data_dir)))
+
+
 def latest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest fetch of each ``url_key``, whatever its outcome. The HTML is not read."""
     requests = FETCH_LOG.read(spark, data_dir).select(

@@ -13,12 +13,11 @@ from hiretrace.functions.links import first_href, postings_on_page
 from hiretrace.functions.postings import (
     date_phrase,
     days_ago,
-    first_whole_location,
     labelled_location,
     posted_on,
     posting_records,
+    split_trailing_location,
     title_and_location,
-    without_location,
 )
 from hiretrace.functions.text import empty_to_null, text_key
 from hiretrace.functions.urls import has_identifier, resolve, url_key
@@ -27,7 +26,8 @@ from hiretrace.operators.joins import lookup, lookup_page
 from hiretrace.operators.postings import in_slots
 from hiretrace.operators.search import IndexExtras
 from hiretrace.operators.sequences import BlockedWindow
-from hiretrace.plans.inputs import network_pages, open_search, read_pages
+from hiretrace.operators.titles import title_heads
+from hiretrace.plans.inputs import known_places, network_pages, open_search, read_pages
 from hiretrace.rules import (
     BROAD_ROUTE,
     DATED_REFRESH,
@@ -148,7 +148,7 @@ def posting_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one row for each listed posting, with the best that its page or its link says about it.
 
     A job link counts if its page has a posting record, a location field or a posting date, if its
-    address has an identifier, or if such a posting has the same title. That leaves out menu links
+    address has an identifier, or if such a posting is for the same job. That leaves out menu links
     that only look like jobs. Each value comes from the record, else from the page's text, else from
     the link. ``row_id`` is the first company that lists it; ``fetched_at`` is null without a page.
     """
@@ -169,8 +169,7 @@ def posting_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min(F.struct("row_id", "slot", "link_text")).alias("link"))
     )
     text = F.col("link.link_text")
-    link_location = first_whole_location(text, TITLE_LOCATIONS)
-    link_title = F.regexp_replace(without_location(text, link_location), r" ?\(\)", "")
+    link_title, link_location = split_trailing_location(text, TITLE_LOCATIONS)
     # A page may also carry the records of related jobs; the link's text tells which is its own.
     own = F.filter("records", lambda record: F.contains(text_key(text), text_key(record["title"])))
     record = F.get(F.concat(own, "records"), 0)
@@ -185,12 +184,15 @@ def posting_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(record["posted_on"], dated).alias("posted_on"),
         "fetched_at",
         (is_job_page | has_identifier(F.col("url_key"))).alias("is_certain"),
-        text_key(link_title).alias("wording"),
+        link_title.alias("wording"),
     )
     candidates = materialize(candidates, "candidates")
-    job_wordings = candidates.where("is_certain").select("wording").distinct()
-    catalog = lookup(candidates, job_wordings, "wording", "semi")
-    return catalog.drop("is_certain", "wording")
+    heads = title_heads(candidates.selectExpr("wording AS title"), known_places(spark, data_dir))
+    heads = materialize(heads.selectExpr("title AS wording", "lower(head) AS job"), "heads")
+    candidates = lookup(candidates, heads, "wording")
+    jobs = candidates.where("is_certain").selectExpr("job", "true AS is_known").distinct()
+    catalog = lookup(candidates, jobs, "job").where("is_certain OR is_known")
+    return catalog.drop("is_certain", "is_known", "wording", "job")
 
 
 def _is_next_page_link(link: Column) -> Column:

@@ -8,9 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from hiretrace.plans import enrichment
+from hiretrace.plans import enrichment, postings
 from hiretrace.rules import TEST_FROM
-from tests.brute_force.search import main_way
 from tests.brute_force.web import Tables, resolve, url_key
 from tests.support.odd_rows import CAREERS_LINK
 from tests.support.tables import DataFolder, assert_same_rows, at, listing, tuples
@@ -203,11 +202,12 @@ def test_locations_agree_with_held_out_labels(spark, generated, record_property)
         assert min(shares) >= 0.9
 
 
-def test_layouts_agree_with_held_out_labels(spark, generated, record_property):
+def test_layouts_agree_with_held_out_labels(spark, test_data, record_property):
+    generated = Tables(str(test_data / "sf0.1"))
     rows = tuples(enrichment.listing_layout_postings(spark, generated.data_dir))
     listings = {}
-    for company in generated.roster:
-        if page := generated.snapshot.get(url_key(main_way(generated, company).listing_url)):
+    for company in postings.careers_discovery(spark, generated.data_dir).collect():
+        if page := generated.snapshot.get(url_key(company.listing_url)):
             listings[page.fetch_id] = company.row_id
     found, wanted = [], []
     for label in held_out(generated, "listing_labels"):
@@ -218,4 +218,4 @@ def test_layouts_agree_with_held_out_labels(spark, generated, record_property):
             wanted += [(label.label_id, *title.lower().split()) for title in titles]
     shares = precision_and_recall(found, wanted)
     record_property("posting precision and recall", (*shares, len(wanted)))
-    assert min(shares) >= 0.8
+    assert min(shares) >= 0.9

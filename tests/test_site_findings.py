@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from hiretrace.operators import pages
-from hiretrace.plans import crawl, exports, postings, refresh, reports, roster
+from hiretrace.plans import crawl, exports, models, postings, refresh, reports, roster
 from tests.support.odd_rows import CAREERS_LINK
 from tests.support.tables import DataFolder, assert_same_rows, at, listing, tuples
 
@@ -39,8 +39,8 @@ def test_the_catalog_has_postings_without_a_page_but_no_menu_links(spark, tmp_pa
         folder,
         "a.example",
         ("Night Baker", "/jobs/1"),
-        ("Growth Marketer (Pune)", "/jobs/2"),
-        ("Night Baker - Remote", "/jobs/night-baker"),
+        ("Growth Marketer (Pune, India)", "/jobs/2"),
+        ("Sr. Night Baker - Remote", "/jobs/night-baker"),
         ("Head Miller, Mumbai", "/jobs/miller"),
         ("Create a job alert", "/jobs/alerts"),
         ("Older positions", "/jobs?page=2"),
@@ -53,8 +53,8 @@ def test_the_catalog_has_postings_without_a_page_but_no_menu_links(spark, tmp_pa
         tuples(postings.posting_catalog(spark, folder.write(tmp_path)).drop("row_id")),
         [
             (f"{site}/jobs/1", "Night Baker", "A Ltd", None, date(2025, 10, 1), at()),
-            (f"{site}/jobs/2", "Growth Marketer", None, "Pune", None, None),
-            (f"{site}/jobs/night-baker", "Night Baker", None, "Remote", None, None),
+            (f"{site}/jobs/2", "Growth Marketer", None, "Pune, India", None, None),
+            (f"{site}/jobs/night-baker", "Sr. Night Baker", None, "Remote", None, None),
             (f"{site}/jobs/miller", "Head Miller II", None, "Mumbai", date(2025, 11, 2), at()),
         ],
     )
@@ -134,6 +134,17 @@ def test_a_trial_reads_only_the_pages_on_its_way(spark, tmp_path, pages_read):
     assert pages_read.value == 2 * 5
 
 
+def test_classifying_pages_reads_only_current_and_labelled_ones(spark, tmp_path, pages_read):
+    folder = DataFolder()
+    for day in range(5):
+        home = folder.fetch("https://a.example", CAREERS_LINK, when=at(days=day))
+        error = folder.fetch(f"https://a.example/{day}", "Not found", status=404)
+    for fetch, kind in ((home, "home"), (error, "error")):
+        folder.add("page_labels", fetch_id=fetch["fetch_id"], page_kind=kind, labelled_at=at())
+    assert models.page_kind_classifier(spark, folder.write(tmp_path)).count() == 1
+    assert pages_read.value == 1 + 2
+
+
 def test_fallback_jobs_are_found_on_another_network(spark, tmp_path):
     folder, root = DataFolder(), "https://people.example"
     folder.company("A", "https://a.example")
