@@ -73,7 +73,8 @@ def long_job_list(spark: SparkSession, data_dir: str, *, output: str | None = No
     fetches = page_fetches(spark, data_dir, "http_status").where(long_list.is_plain_success())
     pages = materialize(long_list.index_pages_with_cards(fetches), "pages")
     jobs = long_list.job_rows(long_list.find_listed_jobs(roster, pages, markers))
-    return write_table(jobs.orderBy("row_id", "slot"), output_path(spark, output))
+    ordered = materialize(jobs, "jobs").orderBy("row_id", "slot")
+    return write_table(ordered, output_path(spark, output))
 
 
 def detail_title_report(
