@@ -10,7 +10,8 @@ job does.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hiretrace.functions.text import SPACE
@@ -18,8 +19,8 @@ from hiretrace.operators.joins import lookup
 from hiretrace.sources.scratch import materialize
 
 LARGE_CITY = 100_000
-# An unknown name in a location field is a city if a country follows it, or so many hosts use it.
-MIN_HOSTS = 2
+# An unknown name is a city if so many hosts use it in fields, or at the end of so many titles.
+MIN_HOSTS, MIN_TITLES = 2, 8
 # A name is no place if this share of the texts with it go on to name another, prominent city.
 MAX_CONFLICT_SHARE = 0.15
 
@@ -82,7 +83,10 @@ def segments(texts: DataFrame, *columns: str) -> DataFrame:
 
 
 def gazetteer_names(gazetteer: DataFrame) -> DataFrame:
-    """Each ``name`` of a place or region with its ``country``; for cities ``city`` and ``size``."""
+    """Each ``name`` with its ``country``, and for cities ``city`` and ``size``.
+
+    The English names of all countries and the ``REGIONS`` are known without a gazetteer.
+    """
     spellings = F.array_append(F.coalesce("other_names", F.array()), F.col("place_name"))
     is_city = F.col("place_kind") == "city"
     places = gazetteer.select(
@@ -92,9 +96,7 @@ def gazetteer_names(gazetteer: DataFrame) -> DataFrame:
         # Among namesakes, a country comes before a region.
         F.coalesce(F.when(is_city, F.col("population")), F.lit(1)).alias("size"),
     )
-    listed = ", ".join(f"'{country}', '{names}'" for country, names in REGIONS.items())
-    regions = gazetteer.sparkSession.sql(f"SELECT explode(map({listed})) AS (country, names)")
-    return places.union(regions.selectExpr("explode(split(names, ', '))", "country", "null", "0"))
+    return places.union(_usual_areas(gazetteer.sparkSession))
 
 
 def index_places(names: DataFrame) -> DataFrame:
@@ -124,27 +126,33 @@ def learn_names(texts: DataFrame, places: DataFrame) -> DataFrame:
 
     ``texts`` has each ``text``, its ``host``, and whether it ``is_field`` for a location or else a
     title. A city in a field becomes prominent. An unknown segment is a city if fields on several
-    hosts have it, or if it mostly stands right before one and the same country or region.
+    hosts have it, if it mostly stands right before one and the same country or region, or if many
+    titles end in it and none of them says where the job is in any other way.
     """
-    parts = segments(texts.distinct(), "host", "is_field").withColumn("phrase", _phrase("segment"))
-    in_text = Window.partitionBy("digest", "host", "is_field").orderBy("part")
-    beside = F.lead(F.get("areas", 0)).over(in_text)
-    parts = materialize(lookup(parts, places, "phrase").withColumn("beside", beside), "segments")
-    is_name = F.col("segment").rlike(r"^[\p{Lu}\p{Lo}]")
+    texts = texts.distinct().withColumn("has_mode", work_mode("text").isNotNull())
+    parts = segments(texts, "host", "is_field", "has_mode").withColumn("phrase", _phrase("segment"))
+    text = Window.partitionBy("digest", "host", "is_field")
+    is_located = F.bool_or(F.expr("has_mode OR areas IS NOT NULL")).over(text)
+    context = {
+        "beside": F.lead(F.get("areas", 0)).over(text.orderBy("part")),
+        "is_sole_suffix": (F.col("part") == F.max("part").over(text)) & ~is_located,
+    }
+    parts = materialize(lookup(parts, places, "phrase").withColumns(context), "segments")
+    is_name = F.col("segment").rlike(r"^(?:\p{Lo}|\p{Lu}.*\p{Ll}\z)")
     is_new = is_name & F.expr("areas IS NULL AND (is_field OR part > 0)")
-    by_country = parts.where(is_new).groupBy("phrase", "beside").agg(
+    new = parts.where(is_new).groupBy("phrase").agg(
         F.max("segment").alias("name"),
         F.count("*").alias("uses"),
-        F.count_distinct(F.when(F.col("is_field"), F.col("host"))).alias("hosts"),
-    )
-    new = by_country.groupBy("phrase").agg(
-        F.max("name").alias("name"),
-        F.expr("max(if(beside IS NULL, null, (uses, beside))) AS usual"),
-        F.sum("uses").alias("uses"),
-        F.sum("hosts").alias("hosts"),
+        F.count_distinct("host").alias("hosts"),
+        F.count_if("is_field").alias("fields"),
+        F.every("is_sole_suffix").alias("is_sole_suffix"),
+        F.count("beside").alias("before_area"),
+        F.when(F.min("beside") == F.max("beside"), F.min("beside")).alias("country"),
     )
-    new = new.where(f"hosts >= {MIN_HOSTS} OR 2 * usual.uses > uses").selectExpr(
-        "name", "usual.beside AS country", "name AS city", f"if(hosts > 0, {LARGE_CITY}, 0) AS size"
+    has_country = "country IS NOT NULL AND (fields > 0 OR 2 * before_area > uses)"
+    is_usual = f"fields >= {MIN_HOSTS} OR is_sole_suffix AND uses >= {MIN_TITLES}"
+    new = new.where(f"{has_country} OR hosts >= {MIN_HOSTS} AND ({is_usual})").selectExpr(
+        "name", "country", "name AS city", f"if(fields > 0, {LARGE_CITY}, 0) AS size"
     )
     confirmed = parts.where("is_field AND NOT is_prominent").selectExpr(
         "segment", "cities[0].country", "cities[0].city", str(LARGE_CITY)
@@ -206,5 +214,14 @@ def locate(texts: DataFrame, places: DataFrame) -> DataFrame:
     return named.select("text", "city", "country")
 
 
+def _usual_areas(spark: SparkSession) -> DataFrame:
+    locale = getattr(spark._jvm, "java.util.Locale")
+    english = locale.ENGLISH
+    areas = [(locale("", c).getDisplayCountry(english), c, 1) for c in locale.getISOCountries()]
+    areas += [(name, code, 0) for code, names in REGIONS.items() for name in names.split(", ")]
+    table = spark.createDataFrame(pa.table(list(zip(*areas)), ["name", "country", "size"]))
+    return table.selectExpr("name", "country", "null AS city", "size")
+
+
 def _phrase(name: Column | str) -> Column:
     return F.regexp_replace(F.lower(name), r"[^\p{L}\p{M}\p{N}]+", "")

@@ -28,7 +28,7 @@ CITIES = [
     ("Santa Cruz de la Sierra", "BO", 1_800_000),
     ("Tokyo/東京", "JP", 14_000_000),
 ]
-COUNTRIES = {"Canada": "CA", "Georgia": "GE", "Jersey": "JE", "Mexico": "MX", "UK": "GB"}
+COUNTRIES = {"Deutschland": "DE", "UK": "GB"}
 
 
 @pytest.fixture
@@ -150,7 +150,7 @@ def test_places_count_only_where_a_location_can_stand(spark, folder, tmp_path):
         "London Baker": ("London", "GB", None),
         "Baker - Ripon": ("Ripon", "GB", None),
         "Data Analyst 東京": ("Tokyo", "JP", None),
-        "Onsite Cook, Mexico": (None, "MX", "on-site"),
+        "Onsite Cook, Pastry, Mexico": (None, "MX", "on-site"),
         "Nurse - Newark, New Jersey": ("Newark", "US", None),
         "Nurse - Atlanta, Georgia": ("Atlanta", "US", None),
         "Mobile Developer - Fleet - Leeds": ("Leeds", "GB", None),
@@ -166,7 +166,11 @@ def test_places_count_only_where_a_location_can_stand(spark, folder, tmp_path):
     record = '{"@type": "JobPosting", "jobLocation": {"address": {"addressLocality": "Berlin"}}}'
     folder.fetch("https://c.example", f'<script type="application/ld+json">{record}</script>')
     folder.fetch("https://d.example", "<p>Our head office is in Berlin.</p>")
+    for n in range(8):
+        suffixes = (f"Cook {n} - Houston", "/jobs/1"), (f"Cook {n} - Pastry", "/jobs/2")
+        folder.fetch(f"https://s{n}.example", listing(*suffixes))
     expected = [
+        *((f"https://s{n}.example/jobs/1", "Houston", None, None, "link") for n in range(8)),
         *((f"{site}/jobs/{n}", *place, "link") for n, place in enumerate(links.values()) if place),
         (f"{site}/jobs/14", "Leeds", "GB", None, "page"),
         ("https://b.example/", "Little Snoring", "GB", None, "field"),
