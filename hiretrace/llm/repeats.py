@@ -12,9 +12,10 @@ different surroundings are split into single windows, so no passage can crowd a
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,20 +33,32 @@ from hiretrace.llm.arrays import (
 )
 from hiretrace.llm.corpus import text_bytes
 from hiretrace.llm.excerpts import MARK_FIELDS, Excerpts, Share, removed_ranges
+from hiretrace.llm.frequent import most_frequent
 from hiretrace.operators.joins import lookup
 from hiretrace.sources.scratch import materialize, releasing_shuffles
 
 # So much text is cut into excerpts at a time, and so much text's excerpts make a bucket.
-SLICE_BYTES, BUCKET_BYTES = 2**22, 2**22
+SLICE_BYTES, BUCKET_BYTES = 2**21, 2**21
+
+# A task settles its buckets one after the other, so their number does not affect its memory.
+BUCKETS_PER_TASK, MAX_TASKS = 2, 100_000
+
+# The most routes that a slice is dealt out to. Beyond that its parcels would be too small to
+# compress, so they go to a range of buckets first and are dealt out again from there.
+FAN_OUT = 4096
 
 # A bucket that has gathered so many excerpts drops their copies before it reads on.
-GATHERED_EXCERPTS = 2**19
+GATHERED_EXCERPTS = 2**18
 
 # An anchor is hot if this share of the texts has it in so many distinct excerpts. That decides only
 # where windows meet, never which are removed. The most that is broadcast is ``MAX_HOT_ANCHORS``.
 SAMPLE_SHARE, HOT_EXCERPTS, MAX_HOT_ANCHORS = 0.01, 64, 2**19
 
 _MARKS_SCHEMA = ", ".join(f"{name} bigint" for name in MARK_FIELDS)
+_PARCELS_SCHEMA = "route bigint, content binary, origin binary, marks binary"
+
+# Some excerpts, and marks that are already known and travel with them.
+Load = tuple[Excerpts, np.ndarray]
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 50, passes: int = 2) -> DataFrame:
@@ -65,19 +78,23 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, passes: int = 2) -> Da
         raise ValueError("min_length must be at least 16, and passes at least 1")
     spark, texts = docs.sparkSession, _distinct_texts(docs)
     (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
-    buckets = math.ceil((size or 0) / BUCKET_BYTES / passes)
-    buckets = max(buckets, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    buckets = max(math.ceil((size or 0) / BUCKET_BYTES / passes), cores)
+    tasks = min(max(math.ceil(buckets / BUCKETS_PER_TASK), cores), MAX_TASKS)
     hot_anchors = spark.sparkContext.broadcast(_hot_anchors(texts, min_length))
 
     def find_marks(number: int) -> DataFrame:
-        share = (number, passes)
-        deal = partial(_deal, length=min_length, share=share, buckets=buckets, hot=hot_anchors)
-        parcels = texts.mapInArrow(deal, "bucket int, content binary, origin binary, marks binary")
-        found = parcels.repartitionById(buckets, "bucket").mapInArrow(
-            partial(_settle_bucket, length=min_length, hot=hot_anchors), _MARKS_SCHEMA
-        )
+        rows, read = texts, partial(_cut, length=min_length, share=(number, passes))
+        for width in _route_widths(buckets):
+            deal = partial(_deal, read=read, buckets=buckets, width=width, hot=hot_anchors)
+            # A route to many buckets is shared among as many tasks.
+            lane = F.col("route") * width + F.spark_partition_id() % width
+            parcels = rows.mapInArrow(deal, _PARCELS_SCHEMA)
+            parcels = parcels.repartitionById(tasks, (lane % tasks).cast("int"))
+            rows, read = parcels.sortWithinPartitions("route"), partial(_relayed, length=min_length)
+        settle = partial(_settle_buckets, length=min_length, hot=hot_anchors)
         with releasing_shuffles(spark):
-            return materialize(found, "marks")
+            return materialize(rows.mapInArrow(settle, _MARKS_SCHEMA), "marks")
 
     marks = reduce(DataFrame.union, map(find_marks, range(passes)))
     by_text = marks.groupBy("rank", "variant").agg(
@@ -106,17 +123,25 @@ def _hot_anchors(texts: DataFrame, length: int) -> np.ndarray:
     """The sorted keys of the anchors that too many different excerpts share."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for excerpts in _cut(batches, length, (0, 1)):
+        for excerpts, _ in _cut(batches, length, (0, 1)):
             yield pa.record_batch({"anchor": excerpts.collapse()[0].keys(np.empty(0, np.int64))})
 
     counts = texts.sample(SAMPLE_SHARE, seed=0).mapInArrow(anchors, "anchor bigint")
     hot = counts.groupBy("anchor").count().where(F.col("count") >= HOT_EXCERPTS)
-    hottest = hot.orderBy(F.desc("count"), "anchor").limit(MAX_HOT_ANCHORS)
-    return np.sort(hottest.toArrow()["anchor"].to_numpy())
+    hottest = most_frequent(materialize(hot, "anchors"), F.col("count"), MAX_HOT_ANCHORS)
+    return np.sort(hottest["anchor"].to_numpy())
+
+
+def _route_widths(buckets: int) -> list[int]:
+    """For each shuffle on the way, the number of buckets that one route leads to."""
+    shuffles = max(1, math.ceil(math.log(buckets, FAN_OUT)))
+    fan_out = math.ceil(buckets ** (1 / shuffles))
+    return [fan_out**later for later in reversed(range(shuffles))]
 
 
-def _cut(batches: Iterator[pa.RecordBatch], length: int, share: Share) -> Iterator[Excerpts]:
+def _cut(batches: Iterator[pa.RecordBatch], length: int, share: Share) -> Iterator[Load]:
     """The excerpts of a partition, a bounded number at a time however long a text is."""
+    no_marks = np.empty((len(MARK_FIELDS), 0), np.int64)
     for batch in text_slices(batches, SLICE_BYTES):
         data, offsets = flatten(batch["text"])
         for first in range(0, len(data), 2 * SLICE_BYTES):
@@ -124,27 +149,33 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, share: Share) -> Iterat
             passed = np.maximum(first - offsets[:-1], 0)
             texts = np.column_stack([batch["rank"], batch["variant"], passed])
             bounds = np.clip(offsets - first, 0, len(stretch))
-            yield Excerpts.cut(stretch, bounds, texts, length, share)
+            yield Excerpts.cut(stretch, bounds, texts, length, share), no_marks
 
 
 def _deal(
-    batches: Iterator[pa.RecordBatch], length: int, share: Share, buckets: int, hot: Broadcast
+    batches: Iterator[pa.RecordBatch],
+    read: Callable[[Iterator[pa.RecordBatch]], Iterator[Load]],
+    buckets: int,
+    width: int,
+    hot: Broadcast,
 ) -> Iterator[pa.RecordBatch]:
-    """Parcels of excerpts for the buckets. Marks that are already known travel with them."""
-    for excerpts in _cut(batches, length, share):
-        distinct, marks = excerpts.collapse()
+    """Pack the excerpts that ``read`` finds into parcels, one for each route."""
+    for excerpts, known in read(batches):
+        distinct, settled = excerpts.collapse()
+        marks = [known, settled]
         if (split := distinct.split_hot(hot.value)) is not distinct:
-            distinct, more = split.collapse()
-            marks = np.hstack([marks, more])
+            distinct, settled = split.collapse()
+            marks.append(settled)
         if not len(distinct):
             continue
-        dealt = np.sort(distinct.keys(hot.value) % buckets << 32 | np.arange(len(distinct)))
+        routes = distinct.keys(hot.value) % buckets // width
+        dealt = np.sort(routes << 32 | np.arange(len(distinct)))
         bounds = run_bounds(dealt >> 32)
         parcels = [distinct.take(dealt[a:b] & 0xFFFFFFFF).pack() for a, b in pairwise(bounds)]
-        shares = np.array_split(marks.astype("<i8"), len(parcels), axis=1)
+        shares = np.array_split(np.hstack(marks).astype("<i8"), len(parcels), axis=1)
         yield pa.record_batch(
             {
-                "bucket": pa.array(dealt[bounds[:-1]] >> 32, pa.int32()),
+                "route": dealt[bounds[:-1]] >> 32,
                 "content": [content for content, _ in parcels],
                 "origin": [origin for _, origin in parcels],
                 "marks": [part.tobytes() for part in shares],
@@ -152,27 +183,44 @@ def _deal(
         )
 
 
-def _settle_bucket(
+def _unpacked(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[int, Load]]:
+    """The route and the load of each parcel."""
+    for parcel in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+        marks = np.frombuffer(parcel["marks"], "<i8").reshape(len(MARK_FIELDS), -1)
+        yield parcel["route"], (Excerpts.unpack(length, parcel["content"], parcel["origin"]), marks)
+
+
+def _combined(loads: Iterator[tuple[int, Load]]) -> Iterator[Load]:
+    """Join small loads into ones of about ``GATHERED_EXCERPTS``."""
+    for _, (excerpts, marks) in loads:
+        parts, known, held = [excerpts], [marks], len(excerpts)
+        for _, (excerpts, marks) in loads:
+            parts.append(excerpts)
+            known.append(marks)
+            if (held := held + len(excerpts)) >= GATHERED_EXCERPTS:
+                break
+        yield Excerpts.joined(parts), np.hstack(known)
+
+
+def _relayed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Load]:
+    return _combined(_unpacked(batches, length))
+
+
+def _settle_buckets(
     batches: Iterator[pa.RecordBatch], length: int, hot: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    def rows(marks: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch(dict(zip(MARK_FIELDS, np.hstack(marks))))
-
-    gathered, held, limit = [], 0, GATHERED_EXCERPTS
-    for batch in batches:
-        marks = []
-        for parcel in batch.to_pylist():
-            marks.append(np.frombuffer(parcel["marks"], "<i8").reshape(len(MARK_FIELDS), -1))
-            gathered.append(Excerpts.unpack(length, parcel["content"], parcel["origin"]))
-            held += len(gathered[-1])
-            if held > limit:
-                distinct, settled = Excerpts.joined(gathered).collapse()
-                gathered, held, limit = [distinct], len(distinct), max(limit, 2 * len(distinct))
-                marks.append(settled)
-        yield rows(marks)
-    if gathered:
-        excerpts, gathered = Excerpts.joined(gathered), None
-        yield rows(list(excerpts.repeats(hot.value)))
+    def rows(marks: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch(dict(zip(MARK_FIELDS, marks)))
+
+    for _, bucket in groupby(_unpacked(batches, length), itemgetter(0)):
+        gathered = None
+        for excerpts, known in _combined(bucket):
+            yield rows(known)
+            if gathered:
+                excerpts, settled = Excerpts.joined([gathered, excerpts]).collapse()
+                yield rows(settled)
+            gathered = excerpts
+        yield rows(np.hstack(list(gathered.repeats(hot.value))))
 
 
 def _apply_marks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

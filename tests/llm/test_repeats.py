@@ -102,9 +102,9 @@ def test_odd_rows(spark):
     check(spark, odd_rows())
 
 
-def test_small_slices_full_buckets_and_hot_anchors_change_nothing(spark, monkeypatch):
+def test_small_slices_relays_full_buckets_and_hot_anchors_change_nothing(spark, monkeypatch):
     limits = {"SLICE_BYTES": 700, "GATHERED_EXCERPTS": 50, "SAMPLE_SHARE": 1.0, "HOT_EXCERPTS": 5}
-    for name, value in limits.items():
+    for name, value in (limits | {"BUCKET_BYTES": 300, "FAN_OUT": 4}).items():
         monkeypatch.setattr(repeats, name, value)
     draw, shared = random.Random(0), prose(0, 900)
     rows = [(n, prose(n, 9) + shared[: draw.randrange(90)] + prose(n % 7, 30)) for n in range(60)]
