@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from hiretrace.llm.arrays import ranges
 
@@ -28,7 +29,7 @@ BATCH_TOKENS, RUN_TOKENS = 2048, 16
 STIFFNESS = 8.0
 
 _MULTIPLIER = np.uint64(0x9E3779B185EBCA87)
-_RUNNING_SUM = np.triu(np.ones((BRANCHES, BRANCHES), np.float32))
+_RUNNING_SUM = np.tri(BRANCHES, dtype=np.float32)
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ class Architecture:
 
 
 class MaxEnt:
-    """A model whose token ``i`` lies in ``token_leaves[i]``. Learning changes ``weights``."""
+    """A model whose token ``i`` lies in ``token_leaves[i]``. It copies the ``weights``."""
 
     def __init__(
         self,
@@ -75,7 +76,10 @@ class MaxEnt:
         leaf_mass: np.ndarray,
         weights: np.ndarray,
     ):
-        self.architecture, self.token_leaves, self.weights = architecture, token_leaves, weights
+        self.architecture, self.token_leaves = architecture, token_leaves
+        # Arrow aligns its buffers, so that a row lies in one cache line and not in two.
+        self.weights = np.ndarray(weights.shape, np.float32, pa.allocate_buffer(weights.nbytes))
+        self.weights[:] = weights
         self.visits = np.zeros(len(weights), np.float32)
         self._priors = []
         for level in range(architecture.levels):
@@ -92,7 +96,7 @@ class MaxEnt:
             batch = slice(first, first + BATCH_TOKENS)
             for _, chosen, odds in self._choices(contexts[:, batch], leaves[batch]):
                 cells = np.arange(0, odds.size, BRANCHES) + chosen
-                total[batch] += np.log(odds.take(cells) / np.einsum("nb->n", odds))
+                total[batch] += np.log(odds.take(cells) / (odds @ _RUNNING_SUM[-1]))
         return total
 
     def learn(self, tokens: np.ndarray, offsets: np.ndarray) -> None:
@@ -107,17 +111,17 @@ class MaxEnt:
         order = ranges(starts, np.minimum(len(tokens) - starts, RUN_TOKENS))
         for batch in np.split(order, range(BATCH_TOKENS, len(order), BATCH_TOKENS)):
             for rows, chosen, odds in self._choices(contexts.take(batch, 1), leaves[batch]):
-                running = odds @ _RUNNING_SUM
-                lots = running[:, -1:] * (1 - random.random((len(batch), 1), np.float32))
-                drawn = (running >= lots).argmax(axis=1)
-                earlier = self.visits.take(rows)
+                running = _RUNNING_SUM @ odds.T
+                lots = running[-1] * (1 - random.random(len(batch), np.float32))
+                drawn = (running < lots).sum(axis=0, dtype=np.uint8).astype(np.int64)
+                earlier, cells = self.visits.take(rows), rows << BRANCH_BITS
                 np.add.at(self.visits, rows.ravel(), np.float32(1))
                 steps = 1 / (STIFFNESS + earlier / BRANCHES + self.visits.take(rows) - earlier)
-                np.add.at(weights, (rows * BRANCHES + chosen).ravel(), steps.ravel())
-                np.subtract.at(weights, (rows * BRANCHES + drawn).ravel(), steps.ravel())
+                np.add.at(weights, (cells + chosen).ravel(), steps.ravel())
+                np.subtract.at(weights, (cells + drawn).ravel(), steps.ravel())
 
     def _contexts(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The hash of each feature at each token. The start of a text counts as a token."""
+        """The first-level row of each feature at each token. A text's start counts as a token."""
         features, levels = self.architecture.features, self.architecture.levels
         classes = self.token_leaves[tokens] >> BRANCH_BITS * (levels - 1)
         earlier = [np.stack([tokens, classes]).astype(np.uint64) + 1]
@@ -130,7 +134,8 @@ class MaxEnt:
                 context += earlier[distance][int(feature.of_classes)]
                 context *= _MULTIPLIER
                 context ^= context >> 29
-        return contexts
+        bits = self.architecture.hash_bits
+        return (contexts >> 64 - bits).view(np.int64) | np.arange(len(features))[:, None] << bits
 
     def _choices(
         self, contexts: np.ndarray, leaves: np.ndarray
@@ -140,9 +145,8 @@ class MaxEnt:
         for level, prior in enumerate(self._priors):
             path = leaves >> BRANCH_BITS * (levels - 1 - level)
             node = path >> BRANCH_BITS
-            regions = level * len(contexts) + np.arange(len(contexts))[:, None] << bits
-            hashed = (contexts + node.view(np.uint64)) * _MULTIPLIER >> 64 - bits
-            rows = hashed.view(np.int64) + regions
+            rows = contexts ^ (node.view(np.uint64) * _MULTIPLIER >> 64 - bits).view(np.int64)
+            rows += level * len(contexts) << bits
             logits = self.weights.take(rows[0], axis=0)
             for feature_rows in rows[1:]:
                 logits += self.weights.take(feature_rows, axis=0)
