@@ -33,17 +33,22 @@ from hiretrace.llm.arrays import (
     unflatten,
 )
 from hiretrace.llm.corpus import text_bytes
+from hiretrace.llm.frequent import most_frequent
 from hiretrace.llm.maxent import BRANCHES, Architecture, MaxEnt, assign_leaves
+from hiretrace.llm.string_table import KEY_BYTES, build_table, look_up
 from hiretrace.operators.joins import lookup
 from hiretrace.sources.scratch import materialize, releasing_shuffles
 
-SLICE_BYTES = 2**22
+# So much text is counted at a time, and so much is modelled at a time.
+TALLY_BYTES, SLICE_BYTES = 2**22, 2**19
 
 # A task sends on its token counts when it holds so many.
 TALLY_ROWS = 2**20
 
-# The tasks' updates are averaged in blocks of so many rows of weights.
-BLOCK_ROWS = 2**11
+# The tasks' updates are averaged in blocks of so many rows of weights, and teams of so many tasks.
+BLOCK_ROWS, TEAM_TASKS = 2**11, 1024
+
+_UPDATES_SCHEMA = "block bigint, visits binary, change binary"
 
 
 @dataclass(frozen=True)
@@ -98,7 +103,7 @@ def train_language_model(
     for step in range(steps):
         texts = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step).select(text_bytes())
         learn = partial(_learn, architecture=architecture, vocabulary=vocabulary, weights=weights)
-        updates = texts.mapInArrow(learn, "block int, visits binary, change binary")
+        updates = texts.mapInArrow(learn, _UPDATES_SCHEMA)
         updated = weights.value + _mean_change(updates, architecture.rows)
         weights.unpersist()
         weights = context.broadcast(updated)
@@ -143,42 +148,49 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _vocabulary(counts: DataFrame, mass: int, size: int, architecture: Architecture) -> tuple:
     """The content of :attr:`LanguageModel.vocabulary`; all outcomes together have ``mass``."""
     # Tokens seen once stay outside, so that the model learns where to expect unseen ones.
-    frequent = counts.where("count > 1").orderBy(F.desc("count"), "token").limit(size).toArrow()
-    frequent = frequent.sort_by([("topic", "ascending"), ("count", "descending")])
+    eligible = counts.where(f"count > 1 AND length(token) <= {KEY_BYTES}")
+    frequent = most_frequent(eligible, F.col("count"), size)
+    frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
     token_counts = frequent["count"].to_numpy()
+    by_topic = np.argsort(frequent["topic"].to_numpy(), kind="stable")
     rare_leaf = architecture.leaves // BRANCHES * (BRANCHES - 1)
-    leaves = np.append(assign_leaves(token_counts, rare_leaf), rare_leaf)
+    leaves = np.full(len(frequent) + 1, rare_leaf)
+    leaves[by_topic] = assign_leaves(token_counts[by_topic], rare_leaf)
     masses = np.append(token_counts + 1, mass - (token_counts + 1).sum())
-    tokens = frequent["token"].combine_chunks().cast(pa.large_binary())
+    tokens = build_table(frequent["token"].combine_chunks(), np.arange(len(frequent), 0, -1))
     return tokens, token_counts, leaves, np.bincount(leaves, masses, architecture.leaves)
 
 
 def _mean_change(updates: DataFrame, rows: int) -> np.ndarray:
-    """Average the tasks' changes of each row of weights, by how often each task used the row."""
-
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, visits = {}, {}
-        for update in (row for batch in batches for row in batch.to_struct_array()):
-            block = update["block"].as_py()
-            seen = np.frombuffer(update["visits"].as_buffer(), "<f4").astype(float)[:, None]
-            change = np.frombuffer(update["change"].as_buffer(), "<f2").reshape(-1, BRANCHES)
-            sums[block] = sums.get(block, 0) + seen * change
-            visits[block] = visits.get(block, 0) + seen
-        for block, total in sums.items():
-            mean = total / np.maximum(visits[block], 1)
-            yield pa.record_batch({"block": [block], "change": [mean.astype("<f4").tobytes()]})
-
-    spark = updates.sparkSession
-    tasks = min(math.ceil(rows / BLOCK_ROWS), spark.sparkContext.defaultParallelism)
-    dealt = updates.repartitionById(tasks, "block")
-    means = dealt.mapInArrow(average, "block bigint, change binary")
+    """Average the tasks' changes of the weights: within teams first, then over the teams."""
+    team = F.floor(F.spark_partition_id() / TEAM_TASKS)
+    by_team = updates.withColumn("team", team).repartition("block", "team")
+    by_block = by_team.mapInArrow(_average, _UPDATES_SCHEMA).repartition("block")
     change = np.zeros((rows, BRANCHES), np.float32)
-    with releasing_shuffles(spark):
-        for block, values in means.collect():
-            change[block * BLOCK_ROWS :][:BLOCK_ROWS].flat = np.frombuffer(values, "<f4")
+    with releasing_shuffles(updates.sparkSession):
+        for block, _, values in by_block.mapInArrow(_average, _UPDATES_SCHEMA).collect():
+            change[block * BLOCK_ROWS :][:BLOCK_ROWS].flat = np.frombuffer(values, "<f2")
     return change
 
 
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One update for each block, in which changes of a row count by how often it was used."""
+    sums, visits = {}, {}
+    for update in (row for batch in batches for row in batch.to_struct_array()):
+        block = update["block"].as_py()
+        seen = np.frombuffer(update["visits"].as_buffer(), "<f4").astype(float)[:, None]
+        change = np.frombuffer(update["change"].as_buffer(), "<f2").reshape(-1, BRANCHES)
+        sums[block] = sums.get(block, 0) + seen * change
+        visits[block] = visits.get(block, 0) + seen
+    for block, total in sums.items():
+        yield _update(block, visits[block], total / np.maximum(visits[block], 1))
+
+
+def _update(block: int, visits: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
+    visits, change = visits.astype("<f4").tobytes(), change.astype("<f2").tobytes()
+    return pa.record_batch({"block": [block], "visits": [visits], "change": [change]})
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All tokens of some texts, and each text's offset. The end token is the empty string."""
     words, offsets = split_words(texts)
@@ -187,8 +199,9 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return tokens, offsets + np.arange(len(offsets))
 
 
-def _token_ids(tokens: pa.Array, known: pa.Array) -> np.ndarray:
-    return pc.index_in(tokens, known).fill_null(len(known)).to_numpy()
+def _token_ids(tokens: pa.Array, known: np.ndarray, size: int) -> np.ndarray:
+    """Each token's place in a vocabulary of that size, or the size itself if it has none."""
+    return size - look_up(known, tokens)
 
 
 def _token_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +211,7 @@ def _token_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         return sums.rename_columns(["token", "topic", "count"]).to_batches()
 
     tallies = []
-    for batch in text_slices(batches, SLICE_BYTES):
+    for batch in text_slices(batches, TALLY_BYTES):
         for topic in batch["topic"].unique():
             tokens, _ = _tokens(batch["text"].filter(pc.equal(batch["topic"], topic)))
             distinct, counts = pc.value_counts(tokens).flatten()
@@ -217,21 +230,14 @@ def _learn(
     vocabulary: Broadcast,
     weights: Broadcast,
 ) -> Iterator[pa.RecordBatch]:
-    known, _, leaves, leaf_mass = vocabulary.value
-    model = MaxEnt(architecture, leaves, leaf_mass, weights.value.copy())
+    known, counts, leaves, leaf_mass = vocabulary.value
+    model = MaxEnt(architecture, leaves, leaf_mass, weights.value)
     for batch in text_slices(batches, SLICE_BYTES):
         tokens, offsets = _tokens(batch["text"])
-        model.learn(_token_ids(tokens, known), offsets)
-    change = (model.weights - weights.value).astype("<f2")
+        model.learn(_token_ids(tokens, known, len(counts)), offsets)
     for block in np.unique(np.flatnonzero(model.visits) // BLOCK_ROWS):
         rows = slice(block * BLOCK_ROWS, (block + 1) * BLOCK_ROWS)
-        yield pa.record_batch(
-            {
-                "block": pa.array([block], pa.int32()),
-                "visits": [model.visits[rows].astype("<f4").tobytes()],
-                "change": [change[rows].tobytes()],
-            }
-        )
+        yield _update(block, model.visits[rows], model.weights[rows] - weights.value[rows])
 
 
 def _score(
@@ -249,9 +255,9 @@ def _score(
     log_count, log_mass = np.log10(np.append(counts, 0) + 1), np.log10(leaf_mass[leaves])
     for batch in text_slices(batches, SLICE_BYTES):
         tokens, offsets = _tokens(batch["text"])
-        ids = _token_ids(tokens, known)
+        ids = _token_ids(tokens, known, len(counts))
         log_rest = model.log_probabilities(ids, offsets) / math.log(10) - log_mass[ids]
-        rare = np.flatnonzero(ids == len(known))
+        rare = np.flatnonzero(ids == len(counts))
         rare_tokens = tokens.take(rare).cast(pa.binary())
         yield pa.record_batch(
             {

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from hiretrace.llm import jobs, sql
+from hiretrace.llm.frequent import most_frequent
 from hiretrace.llm.language_model import score_documents, train_language_model
 from hiretrace.llm.maxent import BRANCHES, Architecture, Feature, MaxEnt, assign_leaves
 from tests.llm import brute_force
@@ -73,6 +74,12 @@ def test_only_a_skip_feature_learns_across_a_gap():
     assert chances[0] < 0.06 and chances[1] > 0.6
 
 
+def test_the_most_frequent_rows_never_exceed_their_limit(spark):
+    rows = spark.range(100).selectExpr("greatest(id - 90, 1) AS count")
+    sizes = [len(most_frequent(rows, rows["count"], limit)) for limit in (0, 3, 99, 100)]
+    assert sizes == [0, 3, 8, 100]
+
+
 def test_frequent_tokens_get_leaves_of_their_own():
     leaves = assign_leaves(10**6 // np.arange(1, 5001), 240)
     assert leaves[:20].tolist() == list(range(20)) and set(leaves) == set(range(240))
