@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from hiretrace.llm.arrays import flatten, portions, run_bounds, run_sums, text_slices
 from hiretrace.llm.corpus import text_bytes, text_or_empty
+from hiretrace.llm.frequent import most_frequent
+from hiretrace.sources.scratch import materialize
 
 SLICE_BYTES = 2**20
 
@@ -108,8 +110,9 @@ def filter_urls(
 def train_url_model(labelled: DataFrame, order: int = 6, max_grams: int = 2**19) -> UrlModel | None:
     """Learn from each ``url`` whose ``accepted`` is not null; None unless both kinds occur.
 
-    Grams of up to ``order`` symbols are counted over all of them. The models keep the ``max_grams``
-    most frequent, which bounds the broadcast, and use a shorter context where a gram is not kept.
+    Grams of up to ``order`` symbols are counted over all of them. The models keep the most
+    frequent, up to ``max_grams``, which bounds the broadcast, and use a shorter context where a
+    gram is not kept.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
@@ -120,8 +123,8 @@ def train_url_model(labelled: DataFrame, order: int = 6, max_grams: int = 2**19)
         partial(_gram_tallies, order=order), "gram bigint, rejected bigint, accepted bigint"
     )
     sums = tallies.groupBy("gram").agg(*(F.sum(c).alias(c) for c in ("rejected", "accepted")))
-    kept = sums.orderBy(F.expr("rejected + accepted").desc(), "gram").limit(max_grams)
-    grams, *counts = (column.to_numpy() for column in kept.toArrow().sort_by("gram").columns)
+    kept = most_frequent(materialize(sums, "grams"), F.expr("rejected + accepted"), max_grams)
+    grams, *counts = (column.to_numpy() for column in kept.sort_by("gram").columns)
     if not all(count.any() for count in counts):
         return None
     models = [_markov_tables(grams[count > 0], count[count > 0]) for count in counts]
