@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -33,6 +33,7 @@ _PARTS = pa.schema(
         "conv_id": pa.int64(),
         "first_turn": pa.int64(),
         "n_turns": pa.int64(),
+        "is_whole": pa.bool_(),
         "text": pa.string(),
         "loss_spans": pa.list_(_SPAN),
     }
@@ -47,6 +48,7 @@ _DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_PARTS_OR_DIGESTS = _PARTS.append(pa.field("digest", pa.struct(_DIGESTS)))
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,8 @@ def format_conversations(
 
     A part has ``conv_id``, the number of turns before it as ``first_turn``, its own ``n_turns``,
     its ``text``, and as ``loss_spans`` the ranges of code points to train on. In the order of
-    ``first_turn`` the parts add up to the whole conversation; nearly always there is just one.
+    ``first_turn`` the parts add up to the whole conversation; nearly always there is just one,
+    which ``is_whole``.
 
     Every row is a turn, repeated or not. Turns are ordered by ``turn`` with null last, then by role
     and text. A null role or text is empty, and the rows with a null id are one conversation.
@@ -110,11 +113,14 @@ def read_back(parts: DataFrame, chat_format: ChatFormat = TAGGED_TURNS) -> DataF
 
     For each ``conv_id``: ``n_turns``; ``turns_sha256`` of role, line break, text and line break of
     each turn; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the loss mask; and
-    ``formatted_chars``. SHA-256 cannot be computed in pieces, so a conversation's parts stream
-    through one task, which holds one part at a time.
+    ``formatted_chars``. SHA-256 cannot be computed in pieces, so the parts of a long conversation
+    stream through one task, which holds one at a time. All others are digested where they are.
     """
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
     pattern = re.compile(chat_format.turn_pattern, re.DOTALL)
+    rest = parts.select(*_PARTS.names).mapInArrow(
+        partial(_digest_wholes, pattern=pattern), from_arrow_schema(_PARTS_OR_DIGESTS)
+    )
+    ordered = rest.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
     return ordered.mapInArrow(partial(_digest_parts, pattern=pattern), from_arrow_schema(_DIGESTS))
 
 
@@ -132,28 +138,46 @@ def _render_parts(batches: Iterator[pa.RecordBatch], render: Renderer) -> Iterat
         for count, row in enumerate(rows, start=1):
             role, text = (row[name].decode(errors="replace") for name in ("role", "text"))
             render(Turn(role, text, row["offset"], row["total"]), out)
-        return conv_id, first_turn, count, "".join(out.pieces), out.generated
+        return conv_id, first_turn, count, count == row["total"], "".join(out.pieces), out.generated
 
     parts = groupby(_rows(batches), itemgetter("conv_id", "first_turn"))
     return _batches((rendered(*part, rows) for part, rows in parts), _PARTS)
 
 
+def _digest_wholes(
+    batches: Iterator[pa.RecordBatch], pattern: re.Pattern
+) -> Iterator[pa.RecordBatch]:
+    def reduced(part: dict) -> tuple:
+        if not part["is_whole"]:
+            return *part.values(), None
+        emptied = part | {"text": "", "loss_spans": []}
+        return *emptied.values(), _digest(part["conv_id"], [part], pattern)
+
+    return _batches(map(reduced, _rows(batches)), _PARTS_OR_DIGESTS)
+
+
 def _digest_parts(
     batches: Iterator[pa.RecordBatch], pattern: re.Pattern
 ) -> Iterator[pa.RecordBatch]:
-    def digest(conv_id: int | None, parts: Iterable[dict]) -> tuple:
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for part in parts:
-            formatted_chars += len(part["text"])
-            for role, text in pattern.findall(part["text"]):
-                turns.update(f"{unescape(role)}\n{unescape(text)}\n".encode())
-                n_turns += 1
-            for span in part["loss_spans"]:
-                trained = unescape(part["text"][span["start"] : span["end"]])
-                loss.update(trained.encode())
-                loss_chars += len(trained)
-        return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+    def finished(conv_id: int | None, parts: Iterator[dict]) -> tuple:
+        if (first := next(parts))["is_whole"]:
+            return tuple(first["digest"].values())
+        return _digest(conv_id, chain([first], parts), pattern)
 
     conversations = groupby(_rows(batches), itemgetter("conv_id"))
-    return _batches((digest(conv_id, parts) for conv_id, parts in conversations), _DIGESTS)
+    return _batches((finished(conv_id, parts) for conv_id, parts in conversations), _DIGESTS)
+
+
+def _digest(conv_id: int | None, parts: Iterable[dict], pattern: re.Pattern) -> tuple:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for part in parts:
+        formatted_chars += len(part["text"])
+        for role, text in pattern.findall(part["text"]):
+            turns.update(f"{unescape(role)}\n{unescape(text)}\n".encode())
+            n_turns += 1
+        for span in part["loss_spans"]:
+            trained = unescape(part["text"][span["start"] : span["end"]])
+            loss.update(trained.encode())
+            loss_chars += len(trained)
+    return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
