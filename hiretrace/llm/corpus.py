@@ -24,6 +24,8 @@ CONVERSATIONS = Table(
     "conversations", {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
 )
 
+KEY_TYPE = "struct<doc_id:bigint, text_hash:bigint>"
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -49,14 +51,17 @@ def document_key() -> Column:
     It is a struct of ``doc_id`` and ``text_hash``, so rows that agree in id and text are one
     document. Null fields of structs compare as equal in joins and groupings.
     """
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(text_or_empty()).alias("text_hash")).alias("document")
+    doc_id = F.col("doc_id").cast("bigint")
+    # The cast gives it the type that it has in Parquet, so that joins can reuse a partitioning.
+    key = F.struct(doc_id, F.xxhash64(text_or_empty()))
+    return key.cast(KEY_TYPE).alias("document")
 
 
 def select_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``document`` in ``chosen``."""
-    found = lookup(_keyed(docs), chosen.select("document"), "document", "semi")
-    return found.dropDuplicates(["document"]).select("row.*")
+    # Without repeats no key is hot, so the join can build on the shuffle that dropped them.
+    distinct = _keyed(docs).dropDuplicates(["document"])
+    return chosen.select("document").distinct().join(distinct, "document").select("row.*")
 
 
 def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

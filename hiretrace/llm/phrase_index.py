@@ -32,7 +32,7 @@ from hiretrace.llm.arrays import (
     struct_column,
     text_slices,
 )
-from hiretrace.llm.corpus import document_key, drop_documents, text_bytes
+from hiretrace.llm.corpus import KEY_TYPE, document_key, drop_documents, text_bytes
 from hiretrace.sources.scratch import materialize, scratch_path, scratch_scope
 from hiretrace.sources.sinks import replacing
 
@@ -47,15 +47,13 @@ BLOCK_BYTES = 2**21
 # So many candidate starts are held at a time.
 CANDIDATES = 2**20
 
-_KEY = "struct<doc_id:bigint, text_hash:bigint>"
-
 # ``postings`` holds 32-bit word positions in the segment: those of each term in turn, ascending.
 INDEX_SCHEMA = (
-    f"documents array<{_KEY}>, word_counts array<bigint>,"
+    f"documents array<{KEY_TYPE}>, word_counts array<bigint>,"
     " terms array<binary>, frequencies array<int>, postings binary"
 )
 _MATCHES_SCHEMA = (
-    f"document {_KEY}, n_words bigint,"
+    f"document {KEY_TYPE}, n_words bigint,"
     " matches array<struct<start:bigint, end:bigint, item_id:string>>"
 )
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hiretrace.llm.corpus import document_key, select_documents, text_bytes
+from hiretrace.llm.corpus import KEY_TYPE, document_key, select_documents, text_bytes
 from hiretrace.operators.graphs import component_roots
 from hiretrace.operators.joins import lookup
 from hiretrace.sources.scratch import materialize
@@ -68,7 +68,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of ``docs`` for each group of :func:`near_duplicate_groups`: its representative."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return select_documents(docs, groups.select("representative").distinct().toDF("document"))
+    return select_documents(docs, groups.select("representative").toDF("document"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -77,7 +77,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         raise ValueError("a shingle has at least one word")
     return docs.select(document_key(), text_bytes()).mapInArrow(
         partial(_fingerprint_batches, shingle_words=shingle_words),
-        "document struct<doc_id:bigint, text_hash:bigint>, fingerprint bigint",
+        f"document {KEY_TYPE}, fingerprint bigint",
     )
 
 
