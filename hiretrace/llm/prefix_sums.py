@@ -34,4 +34,5 @@ def with_offsets(
     """Add the columns of :func:`block_offsets`, and as ``offset`` the amount before each row."""
     before = Window.partitionBy("block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     in_block = F.coalesce(F.sum(amount).over(before), F.lit(0))
-    return rows.join(offsets, "block").withColumn("offset", F.col("earlier") + in_block)
+    # With the offsets' own key as ``block``, the window reuses the shuffle of the join.
+    return offsets.join(rows, "block").withColumn("offset", F.col("earlier") + in_block)
