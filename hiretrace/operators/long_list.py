@@ -21,10 +21,11 @@ from hiretrace.functions.links import (
     mentions,
 )
 from hiretrace.functions.text import contains_any
-from hiretrace.functions.urls import resolve
+from hiretrace.functions.urls import resolve, url_key
 from hiretrace.operators.joins import lookup, lookup_page
 from hiretrace.operators.pages import CARD_SLOTS, cards, current_pages
 from hiretrace.operators.postings import in_slots
+from hiretrace.operators.sieve import sieve
 from hiretrace.rules import EARLY_LINKS, LONG_LIST_CAREER_WORDS, NOT_SPECIFIED
 from hiretrace.sources.scratch import materialize
 
@@ -64,14 +65,24 @@ def find_listed_jobs(roster: DataFrame, pages: DataFrame, markers: Sequence[str]
 
     ``jobs`` holds structs of ``title`` and ``job_link``, and is null or empty if there are none.
     """
-    companies = roster.where(F.isnotnull("website")).select("row_id", "company", "website")
     signposts = pages.select("url_key", first_href(_CAREERS_LINK).alias("href"))
-    homes = lookup_page(companies.select("website").distinct(), "website", signposts, "inner")
-    careers = homes.select("website", resolve("website", "href").alias("careers_url"))
-    careers = materialize(careers, "careers")
-    jobs = _jobs_at(careers.select("careers_url").distinct(), pages, markers)
-    by_website = lookup(careers, jobs, "careers_url", "inner")
-    return lookup(companies, by_website, "website").select("row_id", "company", "jobs")
+    return _with_jobs(roster, _careers_urls(roster, signposts), pages, markers)
+
+
+def read_listed_jobs(roster: DataFrame, fetches: DataFrame, markers: Sequence[str]) -> DataFrame:
+    """Like :func:`find_listed_jobs`, but from usable fetches, without an index of all pages.
+
+    One pass reads the links of the home pages, and another the careers pages that they name.
+    """
+
+    def opened(rows: DataFrame, address: str) -> DataFrame:
+        return sieve(fetches, rows.select(url_key(address).alias("url_key")), "url_key")
+
+    signpost = {"href": first_href(_CAREERS_LINK)}
+    homes = current_pages(opened(roster, "website"), "links", extract=signpost)
+    careers = _careers_urls(roster, homes)
+    pages = index_pages_with_cards(opened(careers, "careers_url"))
+    return _with_jobs(roster, careers, pages, markers)
 
 
 def job_rows(companies: DataFrame) -> DataFrame:
@@ -87,6 +98,21 @@ def job_rows(companies: DataFrame) -> DataFrame:
     )
 
 
+def _careers_urls(roster: DataFrame, signposts: DataFrame) -> DataFrame:
+    homes = lookup_page(roster.select("website").distinct(), "website", signposts, "inner")
+    careers = homes.select("website", resolve("website", "href").alias("careers_url"))
+    return materialize(careers, "careers")
+
+
+def _with_jobs(
+    roster: DataFrame, careers: DataFrame, pages: DataFrame, markers: Sequence[str]
+) -> DataFrame:
+    companies = roster.where(F.isnotnull("website")).select("row_id", "company", "website")
+    jobs = _jobs_at(careers.select("careers_url").distinct(), pages, markers)
+    by_website = lookup(careers, jobs, "careers_url", "inner")
+    return lookup(companies, by_website, "website").select("row_id", "company", "jobs")
+
+
 def _jobs_at(addresses: DataFrame, pages: DataFrame, markers: Sequence[str]) -> DataFrame:
     careers_url = F.col("careers_url")
     content = pages.select("url_key", links_passing(job_link(EARLY_LINKS)).alias("links"), "cards")

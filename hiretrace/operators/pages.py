@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -42,6 +42,9 @@ _PARTS = {
 # Columns that are computed from the parts of a page, by name.
 Extract = Mapping[str, Column]
 
+# Gives the current pages of at least the addresses in a stored table of ``url_key``.
+PagesAt = Callable[[DataFrame], DataFrame]
+
 
 def is_answered() -> Column:
     """Whether a fetch ended with a status below 400."""

@@ -7,8 +7,8 @@ distinct sites and listings; roster rows come in again only at the end.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ from hiretrace.operators.discovery import (
     probe_addresses,
 )
 from hiretrace.operators.joins import lookup, lookup_page
-from hiretrace.operators.pages import Extract, current_pages, latest_per
+from hiretrace.operators.pages import Extract, PagesAt, current_pages, latest_per
 from hiretrace.operators.postings import (
     in_slots,
     listing_postings,
@@ -122,13 +122,15 @@ class Search:
     """One profile applied to a roster and a page index, with each stage open to inspection.
 
     ``routes`` has a row for each distinct site, as :func:`find_routes` gives it. It does not depend
-    on the rest of the profile, so profiles with the same route can share it.
+    on the rest of the profile, so profiles with the same route can share it. The jobs' own pages
+    are looked up in ``job_pages`` if they were read separately, and otherwise in the index.
     """
 
     profile: Profile
     roster: DataFrame
     pages: DataFrame
     routes: DataFrame
+    job_pages: DataFrame | None = None
 
     @classmethod
     def run(
@@ -141,11 +143,7 @@ class Search:
 
     @classmethod
     def hop_by_hop(
-        cls,
-        roster: DataFrame,
-        pages_at: Callable[[DataFrame], DataFrame],
-        markers: Sequence[str],
-        profile: Profile,
+        cls, roster: DataFrame, pages_at: PagesAt, markers: Sequence[str], profile: Profile
     ) -> Search:
         """Search for a few companies, with an index of only the pages on their way.
 
@@ -168,6 +166,12 @@ class Search:
             pages = latest_per(pages.unionByName(opened(postings, [F.col("job_url")])), "url_key")
         return cls(profile, roster, pages, routes)
 
+    def with_job_pages(self, pages_at: PagesAt) -> Search:
+        """The search with the facts of only those pages that the listings' postings lead to."""
+        addresses = self._candidates().select(F.explode_outer("postings.job_url").alias("job_url"))
+        keys = materialize(addresses.select(url_key("job_url").alias("url_key")), "keys")
+        return replace(self, job_pages=pages_at(keys))
+
     def companies(self, *columns: Column | str, by_site: DataFrame | None = None) -> DataFrame:
         """The roster's ``columns`` for every row, joined to its site's route or to ``by_site``."""
         rows = self.roster.select(*columns, start_site(self.profile.route).alias("site"))
@@ -175,10 +179,10 @@ class Search:
 
     def listings(self) -> DataFrame:
         """``listing_url`` and all ``postings`` that the profile accepts there."""
-        listings = listing_postings(self.routes, self.pages, self.profile.job_links)
-        if self.profile.job_pages == "after_limit":
-            listings = listings.withColumn("postings", F.slice("postings", 1, self.profile.slots))
-        return with_own_pages(listings, self.pages) if self.profile.job_pages else listings
+        if not self.profile.job_pages:
+            return self._candidates()
+        own_pages = self.pages if self.job_pages is None else self.job_pages
+        return with_own_pages(self._candidates(), own_pages)
 
     def routes_with(self, summary: Column) -> DataFrame:
         """The routes with an expression over their listing's ``postings``; null without a page."""
@@ -220,6 +224,13 @@ class Search:
             changes["jobs"] = F.expr("if(site_jobs > 0, jobs, network_jobs)")
         return found.withColumns(changes).drop("network_jobs")
 
+    def _candidates(self) -> DataFrame:
+        """The listings' ``postings`` before their own pages are looked at."""
+        listings = listing_postings(self.routes, self.pages, self.profile.job_links)
+        if self.profile.job_pages == "after_limit":
+            return listings.withColumn("postings", F.slice("postings", 1, self.profile.slots))
+        return listings
+
     def _site_job(self, posting: Column) -> Column:
         profile, title, location, date = self.profile, posting["link_text"], None, None
         if profile.location_from == "link":

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from hiretrace.functions.links import postings_on_page
 from hiretrace.functions.urls import url_key
-from hiretrace.operators.joins import lookup
 from hiretrace.operators.pages import Extract, current_pages, cut_down, latest_per, usable_fetches
 from hiretrace.operators.places import gazetteer_names, index_places
 from hiretrace.operators.postings import is_network_page, network_page_postings
-from hiretrace.operators.search import NO_EXTRAS, IndexExtras, Search, index_contents
+from hiretrace.operators.search import NO_EXTRAS, IndexExtras, Search, index_contents, page_facts
+from hiretrace.operators.sieve import sieve
 from hiretrace.rules import NETWORK_LINKS, RANKED_HIRING, Profile
 from hiretrace.sources.files import Folder
 from hiretrace.sources.scratch import materialize, scratch_path
@@ -40,27 +40,36 @@ def page_fetches(spark: SparkSession, data_dir: str, *columns: Column | str) ->
 
 
 def read_pages(
-    spark: SparkSession, data_dir: str, *parts: str, extract: Extract | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *parts: str,
+    extract: Extract | None = None,
+    at: DataFrame | None = None,
 ) -> DataFrame:
     """The current pages with the given parts, or with the extract of them.
 
     They are read from the log's HTML, unless the setting :data:`PARSED_PAGES` names stored pages
-    that have those parts. Stored pages of any other state of the log are refused.
+    that have those parts. Stored pages of any other state of the log are refused. With ``at``, a
+    stored table of ``url_key``, hardly any other pages than those are read.
     """
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if at is None else sieve(rows, at, "url_key")
+
     if parsed := spark.conf.get(PARSED_PAGES, None):
         stored = Folder(spark, parsed) / f"crawl={crawl_state(spark, data_dir)}"
         if not stored.exists():
             raise StaleParseError(f"{parsed} was not made from {FETCH_LOG.path(data_dir)} as it is")
         pages = spark.read.parquet(str(stored))
         if set(parts) <= set(pages.columns):
-            wanted = pages.select("url_key", "fetch_id", "fetched_at", *parts)
-            return cut_down(wanted, parts, extract)
-    return current_pages(page_fetches(spark, data_dir), *parts, extract=extract)
+            pages = pages.select("url_key", "fetch_id", "fetched_at", *parts)
+            return cut_down(wanted(pages), parts, extract)
+    return current_pages(wanted(page_fetches(spark, data_dir)), *parts, extract=extract)
 
 
 def fetches_at(spark: SparkSession, data_dir: str, keys: DataFrame) -> DataFrame:
-    """The usable fetches of only the addresses in a stored table of distinct ``url_key``."""
-    return lookup(page_fetches(spark, data_dir), keys, "url_key", "semi")
+    """The usable fetches of the addresses in a stored table of ``url_key``, and of a few others."""
+    return sieve(page_fetches(spark, data_dir), keys, "url_key")
 
 
 def open_index(
@@ -81,11 +90,20 @@ def open_search(
     extras: IndexExtras = NO_EXTRAS,
     network_root: str | None = None,
 ) -> Search:
-    """Index the crawl and find the route of every site on ``roster``, by default the folder's."""
+    """Index the crawl and find the route of every site on ``roster``, by default the folder's.
+
+    Only links are read from every page. A profile that needs the text of a job's own page gets it
+    in a second pass, for the pages that the listings lead to.
+    """
     roster = ROSTER.read(spark, data_dir) if roster is None else roster
     profile = profile.on_network(network_root or profile.network_root)
-    pages, markers = open_index(spark, data_dir, profile, extras)
-    return Search.run(roster, pages, markers, profile)
+    pages, markers = open_index(spark, data_dir, profile.by_links_alone(), extras)
+    search, (parts, facts) = Search.run(roster, pages, markers, profile), page_facts(profile)
+    if not facts:
+        return search
+    return search.with_job_pages(
+        lambda keys: read_pages(spark, data_dir, *sorted(parts), extract=facts, at=keys)
+    )
 
 
 def open_stored_roster(

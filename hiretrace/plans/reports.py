@@ -71,8 +71,7 @@ def long_job_list(spark: SparkSession, data_dir: str, *, output: str | None = No
     roster = ROSTER.read(spark, data_dir)
     markers = list(read_board_markers(spark, data_dir, "early"))
     fetches = page_fetches(spark, data_dir, "http_status").where(long_list.is_plain_success())
-    pages = materialize(long_list.index_pages_with_cards(fetches), "pages")
-    jobs = long_list.job_rows(long_list.find_listed_jobs(roster, pages, markers))
+    jobs = long_list.job_rows(long_list.read_listed_jobs(roster, fetches, markers))
     ordered = materialize(jobs, "jobs").orderBy("row_id", "slot")
     return write_table(ordered, output_path(spark, output))
 

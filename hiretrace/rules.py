@@ -176,6 +176,10 @@ class Profile:
         """The same rules for the professional network at another address."""
         return replace(self, network_root=root)
 
+    def by_links_alone(self) -> Profile:
+        """The same route and job links, without anything that is taken from a job's own page."""
+        return replace(self, title_from="link", location_from=None, date_from=None)
+
     @property
     def marks_network_presence(self) -> bool:
         """Whether a company without jobs counts as found if it has a network page."""
