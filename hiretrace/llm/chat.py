@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hiretrace.llm.arrays import text_slices
 from hiretrace.llm.corpus import text_bytes
-from hiretrace.llm.prefix_sums import block, block_offsets, with_offsets
+from hiretrace.llm.prefix_sums import block, block_offsets, split_crowded, with_offsets
 from hiretrace.llm.templates import Renderer, Rendering, Turn, compile_template, unescape
 
 SLICE_BYTES, OUTPUT_ROWS = 2**22, 128
@@ -87,7 +87,8 @@ def format_conversations(
     which ``is_whole``.
 
     Every row is a turn, repeated or not. Turns are ordered by ``turn`` with null last, then by role
-    and text. A null role or text is empty, and the rows with a null id are one conversation.
+    and text. A null role or text is empty, and the rows with a null id are one conversation. Even
+    rows that agree in every column are spread over the tasks.
     """
     render = compile_template(
         chat_format.template, chat_format.control_strings, chat_format.constants
@@ -95,6 +96,7 @@ def format_conversations(
     part = block(F.col("conv_id").cast("bigint"), F.floor(F.col("turn") / part_turns))
     rows, one = turns.select(part, "turn", text_bytes("role"), text_bytes()), F.lit(1)
     order = (F.asc_nulls_last("turn"), "role", "text")
+    rows = split_crowded(rows, *order)
     # The window leaves each block in one partition and in this order, so the sort costs nothing.
     numbered = with_offsets(rows, block_offsets(rows, one), one, *order)
     numbered = numbered.sortWithinPartitions("block", *order).select(

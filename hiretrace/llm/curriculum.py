@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiretrace.llm.corpus import word_count
-from hiretrace.llm.prefix_sums import block, block_offsets, with_offsets
+from hiretrace.llm.prefix_sums import block, block_offsets, split_crowded, with_offsets
 from hiretrace.sources.scratch import materialize
 
 # A source is cut into so many blocks for each shuffle partition, which spreads it evenly.
@@ -50,21 +50,24 @@ def plan_mix(
     within half a document. Documents are never cut, and the plan does not depend on partitioning.
 
     A null source is one like any other. Sources without a schedule and documents of size 0 or null
-    get no positions. Repeated rows are separate documents, and ids may be null.
+    get no positions. Repeated rows are separate documents, and ids may be null; however many rows
+    share an id, they are spread over the tasks.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block_bits = math.ceil(math.log2(BLOCKS_PER_PARTITION * partitions))
     size = F.greatest(word_count() if size is None else size, F.lit(0)).cast("bigint")
     rows = docs.select(F.struct("*").alias("row"), size.alias("size"))
-    rows = rows.withColumn("lot", F.xxhash64(F.lit(budget.seed), "row.doc_id", "size"))
+    rows = rows.withColumn("lot", F.xxhash64(F.lit(budget.seed), "row.doc_id"))
     rows = rows.select("*", block(F.col("row.source"), F.shiftright("lot", 64 - block_bits)))
+    order = ("lot", "row.doc_id", "size")
+    rows = split_crowded(rows, *order)
 
     offsets = materialize(block_offsets(rows, F.col("size")), "offsets")
     sources = offsets.select("block.group", "total").toDF("source", "source_size")
     demand = source_targets(sources.distinct(), schedules, budget)
     offsets = offsets.join(demand, F.col("block.group").eqNullSafe(F.col("source")))
 
-    placed = with_offsets(rows, offsets, F.col("size"), "lot", "row.doc_id", "size")
+    placed = with_offsets(rows, offsets, F.col("size"), *order)
     epochs = F.array(*(F.lit(epoch) for epoch in range(math.ceil(budget.max_epochs))))
     first_middle = F.col("offset") + F.col("size") / 2
     middles = F.transform(epochs, lambda epoch: first_middle + epoch * F.col("source_size"))

@@ -10,12 +10,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hiretrace.operators.joins import lookup
+from hiretrace.sources.scratch import materialize
+
+# A block of up to so many rows is never worth splitting.
+SMALL_BLOCK = 512
+
 
 def block(group: Column, number: Column) -> Column:
     """The column ``block``. Null is a group and a number like any other, and comes last."""
     return F.struct(group.alias("group"), number.alias("number")).alias("block")
 
 
+def split_crowded(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Cut each block that exceeds one task's share of all rows into even ranges along ``order``.
+
+    A number that is computed from a row cannot part equal rows, such as those with a null id. Here
+    they get a tag that can. Which of them comes first is arbitrary, and all other order is kept.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy("block").count()
+    share = sizes.agg(F.sum("count") / tasks).scalar()
+    crowded = sizes.where(F.col("count") > F.greatest(share, F.lit(SMALL_BLOCK))).select("block")
+    if crowded.isEmpty():
+        return rows
+
+    # Tags and ranges are stored, so that a task that runs again cannot choose others.
+    crowded = materialize(crowded, "crowded")
+    members = lookup(rows, crowded, "block", "semi")
+    tagged = materialize(members.withColumn("tag", F.monotonically_increasing_id()), "tagged")
+    ranged = tagged.repartitionByRange(tasks, "block", *order, "tag")
+    ranged = materialize(ranged.withColumn("range", F.spark_partition_id()).drop("tag"), "ranges")
+    rows = lookup(rows, crowded, "block", "anti").withColumn("range", F.lit(0)).unionByName(ranged)
+    number = F.struct(F.isnull("block.number").alias("is_last"), "block.number", "range")
+    return rows.withColumn("block", block(F.col("block.group"), number)).drop("range")
+
+
 def block_offsets(rows: DataFrame, amount: Column) -> DataFrame:
     """For each ``block``, the amount in ``earlier`` ones of its group, and the ``total`` of all."""
     group = Window.partitionBy("block.group")

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from hashlib import sha256
 
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hiretrace.llm import jobs, sql, templates
 from hiretrace.llm.chat import TAGGED_TURNS, format_conversations, read_back
 from hiretrace.llm.templates import Constant, Loop, TemplateError, Variable
 from tests.llm.support import ODD_TEXTS, frame
-from tests.support.tables import assert_same_rows, run_sql, tuples
+from tests.support.tables import assert_same_rows, run_sql, settings, tuples
 
 TYPES = {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
 
@@ -112,3 +114,18 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
     assert max(part.n_turns for part in parts) == 7
     assert "".join(part.text for part in parts) == whole.text
     assert whole.text.startswith("<chat>\n<turn>assistant<text>text 1</turn>\n")
+
+
+@pytest.mark.parametrize("turn", [3, None])
+def test_turns_with_one_number_are_rendered_by_many_tasks_in_their_order(spark, turn):
+    tied = [(1, turn, "user", f"text {n % 2}") for n in range(3000)]
+    rows = [(1, 0, "system", "first"), (1, 900, "assistant", "later"), *tied]
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {"spark.sql.shuffle.partitions": "16", **unmerged}):
+        formatted = format_conversations(frame(spark, rows, TYPES))
+        parts = sorted(formatted.withColumn("task", F.spark_partition_id()).collect())
+    rows.sort(key=lambda row: (row[1] is None, row[1] or 0, *row[2:]))
+    turns = "".join(f"<turn>{role}<text>{text}</turn>\n" for _, _, role, text in rows)
+    assert "".join(part.text for part in parts) == f"<chat>\n{turns}</chat>"
+    by_task = Counter(part.task for part in parts for _ in range(part.n_turns))
+    assert max(by_task.values()) < len(rows) / 3

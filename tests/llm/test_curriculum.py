@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from hiretrace.llm import jobs
 from hiretrace.llm.curriculum import MixBudget, cycled_schedules, plan_mix, training_order
@@ -73,3 +74,16 @@ def test_a_budget_beyond_the_limits_fills_only_the_scheduled_sources(spark):
 def test_a_negative_weight_is_refused(spark):
     with pytest.raises(Exception, match="not negative"):
         plan_mix(documents(spark, [(1, "a", "en", "web")]), schedules(spark, web=(1, -1)))
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_equal_rows_are_spread_over_tasks_and_each_get_their_own_positions(spark, doc_id):
+    rows = [(key, "a b c", "en", "web") for key in [doc_id] * 3000 + list(range(1000))]
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {"spark.sql.shuffle.partitions": "16", **unmerged}):
+        plan = plan_mix(documents(spark, rows), schedules(spark, web=(1,)))
+        uses = plan.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([tuple(use.row) for use in uses], rows)
+    positions = sorted(position for use in uses for position in use.positions)
+    assert positions == pytest.approx([(n + 0.5) / 6000 for n in range(6000)])
+    assert max(Counter(use.task for use in uses).values()) < len(rows) / 3
