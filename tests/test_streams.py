@@ -12,12 +12,14 @@ from hiretrace.cli import all_jobs
 from hiretrace.sources.batches import AppendTable
 from hiretrace.streaming import sql, state
 from hiretrace.streaming.hosts import CrawlVisits, stream_host_error_windows, stream_site_alerts
+from hiretrace.streaming.postings import NewPostings
 from tests.brute_force import pages, search
 from tests.support.tables import (
     DataFolder,
     Stopped,
     assert_same_rows,
     at,
+    listing,
     read_rows,
     run_sql,
     tuples,
@@ -129,3 +131,36 @@ def test_a_running_stream_joins_two_visits_when_a_late_row_arrives(spark, tmp_pa
             assert [visit.fetches for visit in visits.result().collect()] == expected
     finally:
         query.stop()
+
+
+def test_after_many_batches_a_small_one_opens_only_its_own_part_of_the_state(spark, tmp_path):
+    log, output = DataFolder(), tmp_path / "out"
+
+    def deliver_listing(day, *jobs):
+        page = listing(*(("Senior Data Engineer", f"/jobs/{job}") for job in jobs))
+        deliver(tmp_path, day, [log.fetch("https://a.example/careers", page, when=at(days=day))])
+
+    for day in range(32):
+        deliver_listing(day, day)
+    stream = NewPostings(spark, str(tmp_path), str(output))
+    stream.catch_up(files_per_batch=1)
+
+    # The damage is made up for the test: a batch that opened one of these files would fail.
+    files = list((output / "first_sightings").rglob("*.parquet"))
+    (own,) = (
+        file.parent.name
+        for file in files
+        if "folded" in file.parts and any(row.job_url.endswith("/5") for row in read_rows(file))
+    )
+    others = {file: file.read_bytes() for file in files if file.parent.name != own}
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    deliver_listing(32, 5, 32)
+    stream.start().awaitTermination()
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    expected = [(f"https://a.example/jobs/{day}", at(days=day)) for day in range(33)]
+    assert stream.announcements.batch_ids() == list(range(33))
+    assert_same_rows(tuples(stream.result().select("job_url", "first_seen")), expected)
+    assert_same_rows(tuples(stream.announcements.read().select("job_url", "first_seen")), expected)
