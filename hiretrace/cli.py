@@ -61,6 +61,9 @@ _OPTION_HELP = {
     "run_time": "an ISO time, by default the present",
 }
 
+# How to read the options that are off by default, unless they are text.
+_OPTIONAL_KINDS = {"int | None": int}
+
 
 def jobs_of(*modules: ModuleType) -> Jobs:
     """Every public function of the modules, by name."""
@@ -114,7 +117,7 @@ def _option(parameter: inspect.Parameter) -> dict:
     if isinstance(default, bool):
         return {"default": default, "action": argparse.BooleanOptionalAction}
     example = default[0] if isinstance(default, tuple) else default
-    kind = str if example is None else type(example)
+    kind = _OPTIONAL_KINDS.get(parameter.annotation, str) if example is None else type(example)
     return {
         "default": default,
         "type": kind.fromisoformat if issubclass(kind, date) else kind,

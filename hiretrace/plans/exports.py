@@ -14,13 +14,13 @@ from hiretrace.operators.methodology import detail_methodology, ranked_methodolo
 from hiretrace.operators.report import build_report, fixed_layout, report_columns, run_totals
 from hiretrace.operators.sequences import BlockedWindow
 from hiretrace.operators.suite import Suite
-from hiretrace.plans.inputs import open_search, page_fetches
-from hiretrace.rules import DEFAULT_RUN_TIME, NETWORK_ROOT, REPORT_PROFILES
+from hiretrace.plans.inputs import open_limited_search, page_fetches, read_roster
+from hiretrace.rules import DEFAULT_RUN_TIME, NETWORK_ROOT, RANKED_HIRING, REPORT_PROFILES
 from hiretrace.session import side_by_side
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.sinks import output_path
 from hiretrace.sources.spreadsheet import REPORT_HEADERS, headers_for, read_sheet, write_sheet
-from hiretrace.sources.tables import PINNED_NAMES, ROSTER, read_board_markers
+from hiretrace.sources.tables import PINNED_NAMES, read_board_markers
 
 LONG_LIST = "long_job_list"
 REPORTS = (*REPORT_PROFILES, LONG_LIST)
@@ -62,13 +62,14 @@ def spreadsheet_report_export(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     network_root: str = NETWORK_ROOT,
+    limit: int | None = None,
 ) -> DataFrame:
     """Export the ranked report as CSV files for a spreadsheet, and return what the files hold.
 
     ``line_no`` counts the records across all files, taken in the order of their names.
     """
     path, pins = output_path(spark, output), PINNED_NAMES.read(spark, data_dir)
-    search = open_search(spark, data_dir, network_root=network_root)
+    search = open_limited_search(spark, data_dir, RANKED_HIRING.on_network(network_root), limit)
     report = materialize(build_report(search, pins, run_time), "report")
     write_sheet(report, ("report_rank", "row_id"), REPORT_HEADERS, path)
     return _numbered_records(spark, path, REPORT_HEADERS)
@@ -82,6 +83,7 @@ def report_suite_export(
     run_time: datetime = DEFAULT_RUN_TIME,
     reports: Sequence[str] = REPORTS,
     network_root: str = NETWORK_ROOT,
+    limit: int | None = None,
 ) -> DataFrame:
     """Run several reports over one reading of the crawl, and export each as CSV files.
 
@@ -98,7 +100,7 @@ def report_suite_export(
         if name in reports
     }
     suite = Suite.run(
-        ROSTER.read(spark, data_dir),
+        read_roster(spark, data_dir, limit),
         page_fetches(spark, data_dir, "http_status"),
         list(read_board_markers(spark, data_dir)),
         list(profiles.values()),

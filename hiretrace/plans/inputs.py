@@ -10,6 +10,7 @@ from hiretrace.functions.urls import url_key
 from hiretrace.operators.pages import Extract, current_pages, cut_down, latest_per, usable_fetches
 from hiretrace.operators.places import gazetteer_names, index_places
 from hiretrace.operators.postings import is_network_page, network_page_postings
+from hiretrace.operators.report import among_first
 from hiretrace.operators.search import NO_EXTRAS, IndexExtras, Search, index_contents, page_facts
 from hiretrace.operators.sieve import sieve
 from hiretrace.rules import NETWORK_LINKS, RANKED_HIRING, Profile
@@ -67,9 +68,10 @@ def read_pages(
     return current_pages(wanted(page_fetches(spark, data_dir)), *parts, extract=extract)
 
 
-def fetches_at(spark: SparkSession, data_dir: str, keys: DataFrame) -> DataFrame:
-    """The usable fetches of the addresses in a stored table of ``url_key``, and of a few others."""
-    return sieve(page_fetches(spark, data_dir), keys, "url_key")
+def read_roster(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
+    """The folder's whole roster, or only its first ``limit`` companies."""
+    roster = ROSTER.read(spark, data_dir)
+    return roster if limit is None else roster.where(among_first(roster, limit))
 
 
 def open_index(
@@ -106,6 +108,28 @@ def open_search(
     )
 
 
+def open_short_search(
+    spark: SparkSession, data_dir: str, profile: Profile, roster: DataFrame
+) -> Search:
+    """Search for a few companies, reading only the pages on their way: one pass for each hop."""
+    markers = list(read_board_markers(spark, data_dir))
+    parts, extract = index_contents(markers, profile)
+
+    def pages_at(keys: DataFrame) -> DataFrame:
+        return read_pages(spark, data_dir, *parts, extract=extract, at=keys)
+
+    return Search.hop_by_hop(roster, pages_at, markers, profile)
+
+
+def open_limited_search(
+    spark: SparkSession, data_dir: str, profile: Profile, limit: int | None
+) -> Search:
+    """The search for the folder's first ``limit`` companies, or without a limit for all."""
+    if limit is None:
+        return open_search(spark, data_dir, profile)
+    return open_short_search(spark, data_dir, profile, read_roster(spark, data_dir, limit))
+
+
 def open_stored_roster(
     spark: SparkSession, data_dir: str, roster_path: str | None
 ) -> tuple[str, DataFrame]:

@@ -23,12 +23,11 @@ from hiretrace.operators.report import (
     text_cell,
     with_report_cells,
 )
-from hiretrace.operators.search import Search, index_pages
-from hiretrace.plans.inputs import fetches_at, open_index, open_search, open_stored_roster
+from hiretrace.operators.search import Search
+from hiretrace.plans.inputs import open_index, open_search, open_short_search, open_stored_roster
 from hiretrace.rules import DATED_REFRESH, STAGED_REFRESH
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.sinks import write_table
-from hiretrace.sources.tables import read_board_markers
 
 # Every save rewrites the roster, so their number is kept within bounds however many rows wait.
 ROWS_PER_SAVE, FEWEST_SAVES, MOST_SAVES = 10_000_000, 2, 10
@@ -64,12 +63,7 @@ def trial_roster_refresh(
     """
     path, roster = open_stored_roster(spark, data_dir, roster_path)
     in_trial = among_first(roster, limit)
-    markers = list(read_board_markers(spark, data_dir))
-
-    def pages_at(keys: DataFrame) -> DataFrame:
-        return index_pages(fetches_at(spark, data_dir, keys), markers, DATED_REFRESH)
-
-    search = Search.hop_by_hop(roster.where(in_trial), pages_at, markers, DATED_REFRESH)
+    search = open_short_search(spark, data_dir, DATED_REFRESH, roster.where(in_trial))
     stored = _save_part(search, roster.where(~in_trial), path)
     return fixed_layout(stored, DATED_REFRESH).withColumn("processed", in_trial)
 

@@ -21,7 +21,7 @@ from hiretrace.operators.report import (
     run_totals,
 )
 from hiretrace.operators.search import Search, index_pages
-from hiretrace.plans.inputs import open_search, page_fetches
+from hiretrace.plans.inputs import open_limited_search, page_fetches, read_roster
 from hiretrace.rules import DEFAULT_RUN_TIME, NETWORK_ROOT, RANKED_HIRING, Profile
 from hiretrace.session import side_by_side
 from hiretrace.sources.scratch import materialize
@@ -38,14 +38,17 @@ def ranked_hiring_report(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     network_root: str = NETWORK_ROOT,
+    limit: int | None = None,
 ) -> DataFrame:
     """Find each company's first three openings and rank companies by how complete these are.
 
     Jobs come from the company's site or its hosted board, and only if there are none from the
     professional network. ``output`` receives the tables ``Job_List``, which is the whole roster in
-    rank order, and ``Methodology``. The two are replaced together.
+    rank order, and ``Methodology``. The two are replaced together. With a ``limit``, both are about
+    the roster's first companies alone.
     """
-    report = _stored_report(spark, data_dir, RANKED_HIRING.on_network(network_root), run_time)
+    profile = RANKED_HIRING.on_network(network_root)
+    report = _stored_report(spark, data_dir, profile, run_time, limit)
     methodology = ranked_methodology(run_totals(report, F.col("jobs_found")))
     tables = {"Job_List": in_rank_order(report), "Methodology": methodology}
     write_tables(tables, output_path(spark, output))
@@ -58,17 +61,21 @@ def run_summary(
     *,
     output: str | None = None,
     network_root: str = NETWORK_ROOT,
+    limit: int | None = None,
 ) -> DataFrame:
     """Total the ranked report's companies and jobs, and write them below its method in words."""
-    companies = hiring_status(open_search(spark, data_dir, network_root=network_root))
+    profile = RANKED_HIRING.on_network(network_root)
+    companies = hiring_status(open_limited_search(spark, data_dir, profile, limit))
     totals = materialize(run_totals(companies, F.col("jobs")), "totals")
     write_table(ranked_methodology(totals), f"{output_path(spark, output)}/Methodology")
     return totals
 
 
-def long_job_list(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def long_job_list(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, limit: int | None = None
+) -> DataFrame:
     """List up to three jobs per company, one row each, with a search link where none is found."""
-    roster = ROSTER.read(spark, data_dir)
+    roster = read_roster(spark, data_dir, limit)
     markers = list(read_board_markers(spark, data_dir, "early"))
     fetches = page_fetches(spark, data_dir, "http_status").where(long_list.is_plain_success())
     jobs = long_list.job_rows(long_list.read_listed_jobs(roster, fetches, markers))
@@ -193,11 +200,15 @@ def _pages_by_cut_off(fetches: DataFrame, markers: list[str], days: list[date])
 
 
 def _stored_report(
-    spark: SparkSession, data_dir: str, profile: Profile, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    profile: Profile,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    limit: int | None = None,
 ) -> DataFrame:
     """The report in scratch space, so that sorting does not run its last joins twice."""
     pins = PINNED_NAMES.read(spark, data_dir) if profile.pins else None
-    search = open_search(spark, data_dir, profile)
+    search = open_limited_search(spark, data_dir, profile, limit)
     return materialize(build_report(search, pins, run_time), "report")
 
 

@@ -14,6 +14,8 @@ def parse(*arguments):
 
 def test_keyword_parameters_become_typed_options():
     assert parse("trial_roster_refresh", "in", "--limit", "7").limit == 7
+    assert parse("ranked_hiring_report", "in", "--limit", "7").limit == 7
+    assert parse("ranked_hiring_report", "in").limit is None
     assert parse("hiring_rank_backfill", "in", "--cut-offs", "2025-01-02").cut_offs == [
         date(2025, 1, 2)
     ]

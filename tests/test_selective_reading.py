@@ -75,3 +75,16 @@ def test_pages_that_no_company_leads_to_stay_unread(
     assert_same_rows(tuples(all_jobs()[job](spark, data_dir)), expected)
     own_pages = len(wide_crawl.tables["fetch_log"]) - UNLINKED_PAGES
     assert all(0 < readings[part].value < own_pages for part in parts)
+
+
+@pytest.mark.parametrize("job", ["ranked_hiring_report", "run_summary", "long_job_list"])
+def test_a_limit_gives_the_report_of_the_first_companies_from_their_pages_alone(
+    spark, wide_crawl, readings, tmp_path, job
+):
+    roster = wide_crawl.tables["roster"]
+    roster.reverse()
+    result = all_jobs()[job](spark, wide_crawl.write(tmp_path / "all"), limit=10)
+    del roster[:-10]
+    expected = getattr(search, job)(Tables(wide_crawl.write(tmp_path / "first")))
+    assert_same_rows(tuples(result), expected)
+    assert 0 < readings["links"].value < UNLINKED_PAGES / 5
