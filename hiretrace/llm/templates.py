@@ -6,12 +6,15 @@ A template is literal text with these tags, and has one loop over the messages a
     {% for message in messages %} ... {% endfor %}
     {% if expression %} ... {% elif expression %} ... {% else %} ... {% endif %}
     {% generation %} ... {% endgeneration %}
+    {# a comment #}
+
+A minus just inside a tag, as in ``{%- else -%}``, drops the white space on that side of it.
 
 Expressions are written as in Python, from literals, the template's constants, ``+``, ``%``,
-comparisons, ``in``, ``and``, ``or``, ``not`` and the functions in ``FUNCTIONS``. Inside the loop
-they can also use the names in ``VARIABLES``. Nothing else compiles, and no template text is ever
-executed, so a template from an untrusted source can reach neither files nor objects, and always
-ends.
+comparisons, ``in``, ``and``, ``or``, ``not``, ``a if test else b`` and the ``FUNCTIONS``, spelt
+``trim(text)``, ``text.trim()`` or ``text | trim``. Inside the loop they can also use the names in
+``VARIABLES``. Nothing else compiles, and no template text is ever executed, so a template from an
+untrusted source can reach neither files nor objects, and always ends.
 
 Whatever comes from a message is escaped on output, so that it cannot hold a control string.
 """
@@ -25,7 +28,14 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-FUNCTIONS = {"upper": str.upper, "lower": str.lower, "title": str.title, "trim": str.strip}
+FUNCTIONS = {
+    "upper": str.upper,
+    "lower": str.lower,
+    "title": str.title,
+    "capitalize": str.capitalize,
+    "trim": str.strip,
+    "strip": str.strip,
+}
 
 VARIABLES = {
     "message.role": lambda turn: turn.role,
@@ -54,7 +64,20 @@ _OPERATORS = {
     ast.Or: lambda *values: next((value for value in values if value), values[-1]),
 }
 
-_TAG = re.compile(r"\{\{(.*?)\}\}|\{%(.*?)%\}", re.DOTALL)
+_TRUTH_VALUES = {"true": True, "false": False}
+
+_STRING = r""" '(?:[^'\\]|\\.)*+' | "(?:[^"\\]|\\.)*+" """
+_TAG_START = re.compile(r"\{([{%#])(-?)")
+# A tag's content and end. What looks like the end does not count inside a string.
+_TAG_REST = {
+    kind: re.compile(rf"((?>{unit})*?) (?:-{end}\s*|{end})", re.DOTALL | re.VERBOSE)
+    for kind, unit, end in (
+        ("{", f"{_STRING}|.", r"\}\}"),
+        ("%", f"{_STRING}|.", r"%\}"),
+        ("#", ".", r"\#\}"),
+    )
+}
+_STRING_OR_FILTER = re.compile(rf"{_STRING} | \|\s*(\w+)", re.DOTALL | re.VERBOSE)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
 
@@ -166,7 +189,7 @@ def unescape(text: str) -> str:
 
 def parse(source: str, constants: Mapping[str, object]) -> tuple[Node, ...]:
     """The syntax tree of a template."""
-    tags = _tags(source)
+    tags, constants = _tags(source), {**_TRUTH_VALUES, **constants}
 
     def block(in_loop: bool, *enders: str) -> tuple[tuple[Node, ...], str, str]:
         nodes = []
@@ -210,20 +233,34 @@ def fold(nodes: Sequence[Node]) -> tuple[Node, ...]:
 
 def _tags(source: str) -> Iterator[tuple[str, str]]:
     """The keyword and the rest of each tag. Texts, values and the end get keywords in brackets."""
-    parts = iter(_TAG.split(source))
-    for text in parts:
-        if "{{" in text or "{%" in text:
-            raise TemplateError(f"a tag is not closed in {text!r}")
-        yield "<text>", text
-        value, statement = next(parts, None), next(parts, None)
-        if value is not None:
-            yield "<value>", value
-        elif statement is not None:
-            keyword, rest = re.fullmatch(r"\s*(\w*)(.*)", statement, re.DOTALL).groups()
-            yield keyword, rest
+    at = 0
+    while start := _TAG_START.search(source, at):
+        text, (kind, trims) = source[at : start.start()], start.groups()
+        yield "<text>", text.rstrip() if trims else text
+        if not (rest := _TAG_REST[kind].match(source, start.end())):
+            raise TemplateError(f"the tag at character {start.start()} is not closed")
+        if kind == "{":
+            yield "<value>", rest[1]
+        elif kind == "%":
+            yield re.fullmatch(r"\s*(\w*)(.*)", rest[1], re.DOTALL).groups()
+        at = rest.end()
+    yield "<text>", source[at:]
     yield "<end>", ""
 
 
+def _as_python(expression: str) -> str:
+    """Spell filters as methods, which bind as tightly, and line breaks in strings as escapes."""
+
+    def respelt(match: re.Match) -> str:
+        return f".{match[1]}()" if match[1] else match[0].replace("\n", r"\n").replace("\r", r"\r")
+
+    return f"({_STRING_OR_FILTER.sub(respelt, expression)})"
+
+
+def _choose(test: object, then: object, otherwise: object) -> object:
+    return then if test else otherwise
+
+
 def _parse_expression(source: str, constants: Mapping[str, object], in_loop: bool) -> Expression:
     def call(function: Callable, *arguments: ast.expr) -> Call:
         return Call(function, tuple(map(convert, arguments)))
@@ -241,8 +278,13 @@ def _parse_expression(source: str, constants: Mapping[str, object], in_loop: boo
                 return Variable(f"{owner}.{name}")
             case ast.Tuple(items) | ast.List(items):
                 return call(lambda *values: values, *items)
-            case ast.Call(ast.Name(name), [argument], []) if name in FUNCTIONS:
+            case (
+                ast.Call(ast.Name(name), [argument], [])
+                | ast.Call(ast.Attribute(argument, name), [], [])
+            ) if name in FUNCTIONS:
                 return call(FUNCTIONS[name], argument)
+            case ast.IfExp(test, then, otherwise):
+                return call(_choose, test, then, otherwise)
             case ast.BinOp(a, op, b) | ast.Compare(a, [op], [b]) if type(op) in _OPERATORS:
                 return call(_OPERATORS[type(op)], a, b)
             case ast.UnaryOp(ast.Not(), operand):
@@ -252,8 +294,8 @@ def _parse_expression(source: str, constants: Mapping[str, object], in_loop: boo
         raise TemplateError(f"{ast.unparse(node)} is not allowed here")
 
     try:
-        return convert(ast.parse(f"({source})", mode="eval").body)
-    except SyntaxError as error:
+        return convert(ast.parse(_as_python(source), mode="eval").body)
+    except (SyntaxError, RecursionError) as error:
         raise TemplateError(f"cannot read the expression {source!r}") from error
 
 
@@ -275,8 +317,17 @@ def _summands(expression: Expression) -> list[Expression]:
     return [expression]
 
 
+def _is_text(expression: Expression) -> bool:
+    """Whether an expression is a literal text, or a choice that has one."""
+    if isinstance(expression, Call) and expression.function is _choose:
+        return any(_is_text(part) for arm in expression.arguments[1:] for part in _summands(arm))
+    return isinstance(expression, Constant) and isinstance(expression.value, str)
+
+
 def _simplified(node: Node) -> Sequence[Node]:
     match node:
+        case Call(function, (test, then, otherwise)) if function is _choose:
+            return _simplified(Branch(test, (then,), (otherwise,)))
         case Loop(body) | Generation(body):
             return [type(node)(fold(body))]
         case Branch(test, then, otherwise):
@@ -287,8 +338,7 @@ def _simplified(node: Node) -> Sequence[Node]:
     # A concatenation is written part by part, so that its literal markers escape the escaping.
     expression = _evaluated(node)
     parts = _summands(expression)
-    is_text = any(isinstance(part, Constant) and isinstance(part.value, str) for part in parts)
-    return parts if is_text else [expression]
+    return fold(parts) if len(parts) > 1 and any(map(_is_text, parts)) else [expression]
 
 
 def _evaluator(expression: Expression) -> Callable[[Turn], object]:

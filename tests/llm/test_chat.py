@@ -46,6 +46,27 @@ def test_branches_functions_and_generation_markers():
     )
 
 
+def test_comments_and_trimmed_white_space_leave_no_trace():
+    source = """
+        {#- it's laid out for reading -#}
+        {%- for message in messages -%}
+            {%- if true %} {{ message.role }} {% endif -%}
+            {{- '}} | trim %}\n' -}}
+        {%- endfor -%}
+    """
+    assert render(source, ("user", "")) == (" user }} | trim %}\n", [])
+
+
+def test_a_filter_binds_tighter_than_a_concatenation():
+    body = "{{ ' <s>' + message['role'] | trim | capitalize + message.content.strip() + ' ' }}"
+    assert render(in_loop(body), (" user ", " <s> ")) == (r" <s>User<\s> ", [])
+
+
+def test_a_choice_writes_its_own_markers_but_escapes_those_of_a_message():
+    body = "{{ ('<s>' if loop.first else message.role) + message.content }}"
+    assert render(in_loop(body), ("user", "a"), ("<s>", "<s>")) == (r"<s>a<\s><\s>", [])
+
+
 def test_constants_are_folded_and_dead_branches_dropped():
     body = "{% if style == 'long' %}{{ loop.index }}{% else %}{{ upper(mark) + ':' }} {% endif %}"
     tree = templates.parse(in_loop(body + "{{ message.content }}"), {"style": "short", "mark": "q"})
@@ -61,6 +82,9 @@ def test_constants_are_folded_and_dead_branches_dropped():
         in_loop("{{ 'a' * 999999999999 }}"),
         in_loop("{{ '%999999999999d' % 1 }}"),
         in_loop("{{ [x for x in messages] }}"),
+        in_loop("{{ message.content | format }}"),
+        in_loop("{{ message.content | __class__ }}"),
+        in_loop("{# not closed"),
         in_loop("{{ 1 + }}"),
         in_loop("{{ message.role"),
         in_loop("{% include 'other' %}"),
