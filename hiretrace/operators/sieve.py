@@ -26,6 +26,13 @@ def sieve(rows: DataFrame, keys: DataFrame, key: str, max_blocks: int = MAX_BLOC
     No wanted row is ever lost, and the rows of one key pass or fail together. Null is a key like
     any other. ``keys`` may have repeats; it is read twice and should come from a stored table.
     """
+    return sift(rows, keys, key, max_blocks)[0]
+
+
+def sift(
+    rows: DataFrame, keys: DataFrame, key: str, max_blocks: int = MAX_BLOCKS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass :func:`sieve`, and all others, none of whose keys is in ``keys``."""
     blocks = min(keys.count() * BITS_PER_KEY // BLOCK_BITS + 1, max_blocks)
     key_hash = F.col("_key_hash")
     block = F.pmod(key_hash, F.lit(blocks))
@@ -39,7 +46,8 @@ def sieve(rows: DataFrame, keys: DataFrame, key: str, max_blocks: int = MAX_BLOC
     )
     passes = [block == F.col("_block"), *(_is_set(F.col("_bitmap"), bit) for bit in bits)]
     hashed = rows.withColumn("_key_hash", F.xxhash64(key))
-    return hashed.join(F.broadcast(bitmaps), passes, "semi").drop("_key_hash")
+    passed, others = (hashed.join(F.broadcast(bitmaps), passes, how) for how in ("semi", "anti"))
+    return passed.drop("_key_hash"), others.drop("_key_hash")
 
 
 def _is_set(bitmap: Column, bit: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hiretrace.cli import all_jobs
 from hiretrace.operators import pages
-from hiretrace.operators.sieve import sieve
+from hiretrace.operators.sieve import sieve, sift
 from tests.brute_force import search
 from tests.brute_force.web import Tables
 from tests.support.tables import assert_same_rows, listing, settings, tuples
@@ -56,6 +56,13 @@ def test_a_sieve_without_keys_passes_nothing(spark):
     assert sieve(spark.range(100), spark.range(0), "id").count() == 0
 
 
+@pytest.mark.parametrize("wanted", [0, 10_000])
+def test_sifting_puts_every_row_on_exactly_one_side(spark, wanted):
+    passed, others = map(tuples, sift(spark.range(50_000), spark.range(wanted), "id", max_blocks=1))
+    assert sorted(passed + others) == [(number,) for number in range(50_000)]
+    assert min(others) >= (wanted,)
+
+
 def test_a_sieve_leaves_rows_in_their_partitions(spark):
     rows = spark.range(100, numPartitions=7).withColumn("scanned_by", F.spark_partition_id())
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
