@@ -17,7 +17,7 @@ from hiretrace.llm.curriculum import cycled_schedules, plan_mix, training_order
 from hiretrace.llm.jobs import SCHEDULES, SHARDS
 from hiretrace.llm.phrase_index import drop_contaminated
 from hiretrace.llm.quality import drop_low_quality
-from hiretrace.llm.sharding import assign_shards, in_shard_order
+from hiretrace.llm.sharding import assign_shards, in_shard_order, stored_order
 from hiretrace.llm.simhash import drop_near_duplicates
 from hiretrace.session import build_session
 from hiretrace.sources.scratch import materialize, releasing_shuffles
@@ -46,8 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's ``shard`` and sort by it. Within a shard, rows keep their stored order."""
-    as_stored = (F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
-    return in_shard_order(assign_shards(docs, SHARDS), *as_stored)
+    return in_shard_order(assign_shards(docs, SHARDS), *stored_order())
 
 
 STAGES = [

@@ -60,6 +60,17 @@ def in_shard_order(placed: DataFrame, *order: Column) -> DataFrame:
     return keyed.orderBy("row.shard", "order").select("row.*")
 
 
+def stored_order() -> list[Column]:
+    """Sort keys that put the rows of a scanned table into the order in which Spark wrote them.
+
+    A file's name holds the number of its task and its own number within that task. Both outgrow
+    their padding in a large table, so the names alone would sort ``part-100000`` too early.
+    """
+    name = F.substring_index(F.input_file_name(), "/", -1)
+    task = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("bigint")
+    return [task, F.length(name), name, F.input_file_block_start(), F.monotonically_increasing_id()]
+
+
 def write_shards(placed: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` by a Parquet folder ``shard=N`` for each shard, and return it as stored.
 

@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from hiretrace.llm import jobs
-from hiretrace.llm.sharding import TABLE_SIZE, assign_shards, in_shard_order, lookup_table
+from hiretrace.llm.sharding import (
+    TABLE_SIZE,
+    assign_shards,
+    in_shard_order,
+    lookup_table,
+    stored_order,
+)
 from tests.llm.support import documents, odd_rows, plan_of, stored_rows
 from tests.support.tables import assert_same_rows, read_rows, tuples
 
@@ -48,6 +56,16 @@ def test_odd_rows_are_placed_by_id_or_else_by_text(spark):
     assert ordered == sorted(ordered, key=lambda row: row[1])
 
 
+def test_the_stored_order_holds_where_file_numbers_outgrow_their_padding(spark, tmp_path):
+    files = [(7, 999), (7, 1000), (10_001, 0), (99_999, 0), (100_000, 0)]
+    for at, (task, number) in enumerate(files):
+        rows = pa.table({"doc_id": range(3 * at, 3 * at + 3), "text": ["c", "b", "a"]})
+        pq.write_table(rows, tmp_path / f"part-{task:05}-job-c{number:03}.parquet")
+    placed = assign_shards(spark.read.parquet(str(tmp_path)), 1, 7)
+    ordered = in_shard_order(placed, *stored_order())
+    assert [row.doc_id for row in ordered.collect()] == list(range(15))
+
+
 def test_the_job_stores_every_document_once(spark, corpus_dir, tmp_path):
     listed = jobs.document_shards(spark, corpus_dir, shards=4, output=str(tmp_path / "shards"))
     rows, table = stored_rows(corpus_dir, "documents", "doc_id", "text"), lookup_table(4)
