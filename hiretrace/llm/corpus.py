@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiretrace.operators.joins import lookup
+from hiretrace.operators.sieve import sift
 from hiretrace.sources.tables import Table
 
 DOCUMENTS = Table(
@@ -57,18 +58,35 @@ def document_key() -> Column:
     return key.cast(KEY_TYPE).alias("document")
 
 
-def select_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``document`` in ``chosen``."""
-    # Without repeats no key is hot, so the join can build on the shuffle that dropped them.
-    distinct = _keyed(docs).dropDuplicates(["document"])
-    return chosen.select("document").distinct().join(distinct, "document").select("row.*")
+def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``document`` is not in ``unwanted``.
 
+    ``unwanted`` is read several times and should be a stored table.
+    """
+    suspects, others = _set_apart(docs, unwanted)
+    return others.union(_without(suspects, unwanted)).select("row.*")
+
+
+def drop_copies(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Reduce each ``document`` in ``copies`` to one row of ``docs`` if it ``stays``, else to none.
+
+    ``copies`` is a stored table, and must list every document that has several rows.
+    """
+    suspects, others = _set_apart(docs, copies)
+    single = _without(suspects, copies.where("not stays")).dropDuplicates(["document"])
+    return others.union(single).select("row.*")
 
-def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``document`` is not in ``unwanted``."""
-    return lookup(_keyed(docs), unwanted.select("document"), "document", "anti").select("row.*")
 
+def _set_apart(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``document`` and ``row`` of the rows that may be ``listed``, and of those that cannot be.
 
-def _keyed(docs: DataFrame) -> DataFrame:
+    A Bloom filter on the ids parts them as they are scanned, so only the former need a shuffle.
+    """
     # Inside a struct, the caller's columns cannot clash with any working column.
-    return docs.select(document_key(), F.struct("*").alias("row"))
+    keyed = docs.select(F.col("doc_id").cast("bigint"), document_key(), F.struct("*").alias("row"))
+    suspects, others = sift(keyed, listed.select("document.doc_id"), "doc_id")
+    return suspects.drop("doc_id"), others.drop("doc_id")
+
+
+def _without(keyed: DataFrame, unwanted: DataFrame) -> DataFrame:
+    return lookup(keyed, unwanted.select("document"), "document", "anti")

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hiretrace.llm.corpus import KEY_TYPE, document_key, select_documents, text_bytes
+from hiretrace.llm.corpus import KEY_TYPE, document_key, drop_copies, text_bytes
 from hiretrace.operators.graphs import component_roots
 from hiretrace.operators.joins import lookup
 from hiretrace.sources.scratch import materialize
@@ -37,7 +37,7 @@ BUCKET_SIZE = 64
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` for each row of ``docs``.
+    """``doc_id``, ``fingerprint``, ``component_id`` and the key ``document`` of each row.
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits. ``component_id`` is the
     lowest id that a chain of links reaches, and ``representative`` the key of that document.
@@ -60,6 +60,7 @@ def near_duplicate_groups(
         "fingerprint",
         F.col("representative.doc_id").alias("component_id"),
         "representative",
+        "document",
     )
 
 
@@ -68,7 +69,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of ``docs`` for each group of :func:`near_duplicate_groups`: its representative."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return select_documents(docs, groups.select("representative").toDF("document"))
+    stays = (F.col("document") == F.col("representative")).alias("stays")
+    copies = groups.groupBy("document", stays).count().where("not stays or count > 1")
+    return drop_copies(docs, materialize(copies.drop("count"), "copies"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
