@@ -13,6 +13,7 @@ stratum of any size is spread over all tasks, and the estimates stay in a table.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations_with_replacement, product
@@ -126,7 +127,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _words_in_repeats(F.col("windows")),
     }
-    return parsed.withColumn("windows", _sorted_windows(F.col("words"))).select(
+    parsed = parsed.withColumn("hashes", _window_hashes(F.col("words")))
+    return parsed.withColumn("windows", _suspect_windows(F.col("words"), F.col("hashes"))).select(
         "document", "lang", "source", *(c.cast("bigint").alias(n) for n, c in counts.items())
     )
 
@@ -172,23 +174,43 @@ def _stratum(source: Column, pooled: bool) -> Column:
     return F.struct("lang", source.alias("source"), F.lit(pooled).alias("pooled"))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Each ``window`` of three words and the place ``at`` which it starts, equal ones adjacent."""
-    count = F.size(words) - 2
-    triples = F.arrays_zip(*(F.slice(words, first, count) for first in (1, 2, 3)))
-    placed = F.arrays_zip(triples.alias("window"), F.sequence(F.lit(1), count).alias("at"))
-    return F.when(count > 0, F.sort_array(placed)).otherwise(F.array())
+def _window_hashes(words: Column) -> Column:
+    """For each window of three words, a number with its hash above its place; sorted."""
+
+    def packed(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.hash(word, words[at + 1], words[at + 2]).cast("bigint"), 32) + at
+
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    return F.sort_array(F.transform(first_words, packed))
+
+
+def _suspect_windows(words: Column, hashes: Column) -> Column:
+    """Each ``window`` whose hash occurs twice and the place it starts ``at``, equal ones adjacent.
+
+    Numbers sort much faster than texts, and leave only these few to be compared by their words.
+    """
+
+    def spelt_out(packed: Column) -> Column:
+        at = F.pmod(packed, F.lit(2**32)).cast("int")
+        window = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
+        return F.struct(window.alias("window"), at.alias("at"))
+
+    suspects = F.array_distinct(_equal_neighbours(hashes, lambda packed: F.shiftright(packed, 32)))
+    return F.sort_array(F.transform(suspects, spelt_out))
 
 
 def _words_in_repeats(windows: Column) -> Column:
-    def covered(later: Column) -> Column:
-        starts = (windows[later - 1]["at"], windows[later]["at"])
-        return F.array(*(start + shift for start in starts for shift in range(3)))
-
-    followers = F.sequence(F.lit(1), F.size(windows) - 1)
-    repeats = F.filter(followers, lambda at: windows[at]["window"] == windows[at - 1]["window"])
-    words = F.size(F.array_distinct(F.flatten(F.transform(repeats, covered))))
-    return F.when(F.size(windows) > 1, words).otherwise(0)
+    repeats = _equal_neighbours(windows, lambda window: window["window"])
+    covered = F.transform(repeats, lambda window: F.array(*(window["at"] + n for n in range(3))))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _equal_neighbours(items: Column, key: Callable[[Column], Column]) -> Column:
+    """Both items of every two adjacent ones that have the same key."""
+    followers = F.sequence(F.lit(1), F.size(items) - 1)
+    equal = F.filter(followers, lambda at: key(items[at]) == key(items[at - 1]))
+    pairs = F.transform(equal, lambda at: F.array(items[at - 1], items[at]))
+    return F.when(F.size(items) > 1, F.flatten(pairs)).otherwise(F.array())
 
 
 def _first_estimates(points: DataFrame, rules: QualityRules) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from hiretrace.llm import jobs, quality
 from tests.llm import brute_force
@@ -22,6 +23,15 @@ def test_odd_rows_are_measured_and_small_strata_are_left_alone(spark):
     assert_same_rows(tuples(judged.drop("document")), expected)
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    words = spark.range(400_000).selectExpr("md5(string(id)) AS word")
+    by_hash = words.groupBy(F.expr("hash(word, 'b', 'c')")).agg(F.collect_list("word").alias("all"))
+    one, other, *_ = by_hash.where(F.size("all") > 1).first()["all"]
+    texts = [f"{one} b c {other} b c", f"{one} b c x {other} b c y {one} b c"]
+    measured = quality.text_statistics(documents(spark, list(enumerate(texts))))
+    assert_same_rows(tuples(measured.select("document.doc_id", "n_repeat_words")), [(0, 0), (1, 6)])
+
+
 def test_the_job_agrees_with_the_labels(spark, test_data):
     folder = str(test_data / "sf0.01")
     judged = {row.doc_id: row for row in jobs.quality_verdicts(spark, folder).collect()}
