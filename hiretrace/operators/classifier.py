@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiretrace.sources.scratch import materialize
+from hiretrace.sources.scratch import materialize, scratch_path
 from hiretrace.sources.sinks import replacing
 
 # Tokens are hashed, so the model has this many weights for each class however much it has seen.
@@ -44,7 +44,12 @@ class TokenClassifier:
         learner = LogisticRegression(
             weightCol="count", regParam=1e-3, standardization=False, maxIter=25, tol=1e-4
         )
-        return cls(classes, learner.fit(_with_features(counted.withColumn("label", class_no))))
+        fitted = learner.fit(_with_features(counted.withColumn("label", class_no)))
+        # A fitted model refers to the session through its training summary, and a session that has
+        # observed any metric cannot be sent to tasks. A model that is read back has no summary.
+        path = scratch_path(examples.sparkSession, "model")
+        fitted.save(path)
+        return cls(classes, LogisticRegressionModel.load(path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TokenClassifier:
