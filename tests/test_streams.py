@@ -13,6 +13,7 @@ from hiretrace.sources.batches import AppendTable
 from hiretrace.streaming import sql, state
 from hiretrace.streaming.hosts import CrawlVisits, stream_host_error_windows, stream_site_alerts
 from hiretrace.streaming.postings import NewPostings
+from hiretrace.streaming.state import BUCKETS, FOLD_EVERY
 from tests.brute_force import pages, search
 from tests.support.tables import (
     DataFolder,
@@ -133,6 +134,14 @@ def test_a_running_stream_joins_two_visits_when_a_late_row_arrives(spark, tmp_pa
         query.stop()
 
 
+@pytest.fixture
+def default_state_layout(monkeypatch):
+    """Undo the small folds and few buckets that the restart tests set for the whole module."""
+    monkeypatch.setattr(state, "FOLD_EVERY", FOLD_EVERY)
+    monkeypatch.setattr(state, "BUCKETS", BUCKETS)
+
+
+@pytest.mark.usefixtures("default_state_layout")
 def test_after_many_batches_a_small_one_opens_only_its_own_part_of_the_state(spark, tmp_path):
     log, output = DataFolder(), tmp_path / "out"
 
