@@ -6,9 +6,12 @@ import math
 import re
 import string
 from collections import Counter, defaultdict
+from hashlib import sha256
+from itertools import pairwise, product
 
 import xxhash
 
+ROLES = ("user", "assistant")
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -116,3 +119,102 @@ def contamination(texts, items, window=10, slop=0):
                     if matched == len(phrase) or at + 1 - matched > slop:
                         break
         yield len(found), len(hit), sorted(hit_items)
+
+
+def terms(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
+
+
+def cheapest_edits(rows, rerole=2, delete=3, insert=2, truncated=1):
+    """Cost, audit and result of the best repair of ``(role, text, fault)`` rows.
+
+    Every script is tried; only of those that have written the same initials, the best goes on.
+    """
+
+    def improve(found, initials, *candidate):
+        if re.fullmatch("s?(ua)*u?", initials):
+            found[initials] = min(found.get(initials, candidate), candidate)
+
+    def with_insertions(found):
+        for initials, (cost, audit, turns) in found.items():
+            for roles in (roles for n in range(4) for roles in product(ROLES, repeat=n)):
+                added = [(role, "") for role in roles]
+                longer = initials + "".join(role[0] for role in roles)
+                yield longer, cost + insert * len(roles), audit + "I" * len(roles), turns + added
+
+    found = {"": (0, "", [])}
+    for role, text, fault in rows:
+        before, found = found, {}
+        for initials, cost, audit, turns in with_insertions(before):
+            improve(found, initials, cost + delete, audit + "D", turns)
+            if fault not in ("blank", "duplicate"):
+                cost += truncated * (fault == "truncated")
+                improve(found, initials + (role or "?")[0], cost, audit + "K", [*turns, (role, text)])
+                for new in ROLES:
+                    improve(found, initials + new[0], cost + rerole, audit + "R", [*turns, (new, text)])
+    return min(tuple(way) for got, *way in with_insertions(found) if re.fullmatch("(s?(ua)+)?", got))
+
+
+def repair(rows, **costs):
+    """Counts, cost, audit and digest for the ``(turn, role, text)`` rows of one conversation."""
+    rows = sorted((turn is not None, turn or 0, role or "", text or "") for turn, role, text in rows)
+    numbers, said = {row[1] for row in rows if row[0]}, [row[2:] for row in rows]
+    faults = []
+    for at, (role, text) in enumerate(said):
+        if not words(text):
+            faults.append("blank")
+        elif (role, text) in said[:at]:
+            faults.append("duplicate")
+        else:
+            faults.append(None if words(text)[-1][-1] in ".!?" else "truncated")
+    cost, audit, turns = cheapest_edits([(*row, f) for row, f in zip(said, faults)], **costs)
+    return (
+        min(max(numbers) - min(numbers) + 1 - len(numbers), 2**63 - 1) if numbers else 0,
+        *map(faults.count, ("blank", "duplicate", "truncated")),
+        sum(a[:1] + b[:1] not in ("su", "ua", "au") for (a, _), (b, _) in pairwise(said)),
+        cost,
+        audit,
+        sha256("\n".join(map(":".join, turns)).encode()).hexdigest(),
+    )
+
+
+def without_shared_lines(rows, min_documents=3, min_length=20):
+    """Id, number of lines, dropped line numbers and remaining text of each ``(doc_id, text)``."""
+
+    def key(line):
+        return lower(line.strip(" \t\n\x0b\x0c\r"))
+
+    docs, holders = [(doc_id, (text or "").split("\n")) for doc_id, text in rows], defaultdict(set)
+    for doc_id, lines in docs:
+        for line in lines:
+            holders[key(line)].add(doc_id)
+    keepers = {
+        line: max(ids - {None}, default=None)
+        for line, ids in holders.items()
+        if len(line) >= min_length and len(ids) >= min_documents
+    }
+    for doc_id, lines in docs:
+        goes = [keepers.get(key(line), doc_id) != doc_id for line in lines]
+        kept = "\n".join(line for line, gone in zip(lines, goes) if not gone)
+        yield doc_id, len(lines), tuple(n for n, gone in enumerate(goes) if gone), kept
+
+
+def best_documents(rows, items, count=10, k1_tenths=8, b_percent=90):
+    """Item, rank, document and score, from scoring every ``(doc_id, text)`` for every item."""
+    docs = [(doc_id, Counter(terms(text))) for doc_id, text in rows if terms(text)]
+    holders = Counter(term for _, counts in docs for term in counts)
+    size, length, asked = len(docs), sum(counts.total() for _, counts in docs), defaultdict(set)
+    for item_id, text in items:
+        asked[item_id].update(terms(text))
+    for item_id, wanted in asked.items():
+        scored = []
+        for doc_id, counts in docs:
+            norm = k1_tenths * (100 - b_percent + b_percent * counts.total() * size // length)
+            score = sum(
+                math.floor(1000 * math.log((2 * size + 2) / (2 * holders[term] + 1)))
+                * (10**9 * counts[term] // (1000 * counts[term] + norm))
+                for term in wanted & counts.keys()
+            )
+            scored += [(-score, doc_id is None, doc_id or 0, doc_id)] * (score > 0)
+        best = sorted(scored, key=lambda entry: entry[:3])[:count]
+        yield from ((item_id, rank, entry[3], -entry[0]) for rank, entry in enumerate(best, 1))

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import random
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from hiretrace.sources.scratch import scratch_path
 
 DOCUMENT_TYPES = {
     "doc_id": pa.int64(),
@@ -17,7 +21,8 @@ DOCUMENT_TYPES = {
 # Columns of a caller's own, under names that the operators use for theirs.
 CLASHING = (
     "row document size block offset total slot shard rank variant fingerprint n_words kept x0"
-    " stratum words topic count score position a.b"
+    " stratum words topic count score position part conversation content fault hits high low"
+    " lane term weight a.b"
 ).split()
 
 ODD_TEXTS = (
@@ -58,7 +63,9 @@ def frame(spark, rows, types, clashing=False):
     table = pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types))
     for name in CLASHING if clashing else ():
         table = table.append_column(name, pa.array(["mine"] * len(table), pa.string()))
-    return spark.createDataFrame(table).repartition(2)
+    # A long text would be copied with every step of a plan that held it as a literal.
+    pq.write_table(table, path := urlsplit(scratch_path(spark, "rows")).path)
+    return spark.read.schema(from_arrow_schema(table.schema)).parquet(path).repartition(2)
 
 
 def documents(spark, rows, clashing=False):
