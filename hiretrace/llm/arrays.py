@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import string
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -10,6 +12,9 @@ import pyarrow as pa
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
+# Search terms are runs of ASCII letters and digits and of characters beyond ASCII.
+TERM_SEPARATORS = bytes(set(range(128)) - set((string.ascii_letters + string.digits).encode()))
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of the given lengths start, followed by where the last one ends."""
@@ -85,6 +90,29 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[pa.Ar
     return words, np.searchsorted(starts, offsets)
 
 
+def word_portions(
+    texts: pa.Array, limit: int, separators: bytes = WHITE_SPACE
+) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """:func:`split_words` for about ``limit`` bytes at a time, however long a single text is.
+
+    Every portion has offsets for all texts, and no word is cut in two.
+    """
+    data, offsets = flatten(texts)
+    separator, start = re.compile(b"[%s]|\\Z" % re.escape(separators)), 0
+    while start < len(data):
+        end = min(start + limit, len(data))
+        end = separator.search(data.data, end, offsets[np.searchsorted(offsets, end)]).start()
+        yield split_words(unflatten(data, np.clip(offsets, start, end)), separators)
+        start = end
+
+
+def scrambled(numbers: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers, mixed one to one by the finalizer of SplitMix64."""
+    numbers = (numbers ^ numbers >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    numbers = (numbers ^ numbers >> 27) * np.uint64(0x94D049BB133111EB)
+    return numbers ^ numbers >> 31
+
+
 def list_column(offsets: np.ndarray, values: pa.Array) -> pa.Array:
     """A column with one list for each two neighbouring offsets into ``values``."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

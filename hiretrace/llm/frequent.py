@@ -12,14 +12,20 @@ from pyspark.sql import functions as F
 GRADES_PER_DOUBLING = 32
 
 
-def most_frequent(rows: DataFrame, count: Column, limit: int) -> pa.Table:
-    """The rows from the lowest positive ``count`` on at which there are at most ``limit``.
+def frequency_cut(rows: DataFrame, count: Column, limit: int) -> tuple[Column, int, int]:
+    """A test for the rows from the lowest positive ``count`` on of which there are up to ``limit``.
 
-    Sorting with a limit would send that many rows of every partition to one task. Here a histogram
-    gives the cut-off, so ``rows`` is read twice and should be a stored table.
+    It comes with the number of rows that pass and that fail. Sorting with a limit would send that
+    many rows of every partition to one task; here a histogram gives the cut-off.
     """
     grade = F.floor(F.log2(count) * GRADES_PER_DOUBLING)
     histogram = sorted(rows.groupBy(grade).count().collect(), reverse=True)
     totals = accumulate(size for _, size in histogram)
     too_low = next((low for (low, _), total in zip(histogram, totals) if total > limit), -1)
-    return rows.where(grade > too_low).toArrow()
+    passing = sum(size for low, size in histogram if low > too_low)
+    return grade > too_low, passing, sum(size for _, size in histogram) - passing
+
+
+def most_frequent(rows: DataFrame, count: Column, limit: int) -> pa.Table:
+    """The rows that pass :func:`frequency_cut`. They are read twice and should be stored."""
+    return rows.where(frequency_cut(rows, count, limit)[0]).toArrow()
