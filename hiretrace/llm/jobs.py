@@ -11,8 +11,11 @@ from hiretrace.llm.chat import format_conversations
 from hiretrace.llm.corpus import BENCHMARK, CONVERSATIONS, DOCUMENTS, word_count
 from hiretrace.llm.curriculum import cycled_schedules, plan_mix
 from hiretrace.llm.language_model import score_documents, train_language_model
+from hiretrace.llm.lines import remove_shared_lines
 from hiretrace.llm.phrase_index import build_index, search_index
 from hiretrace.llm.quality import judge_quality
+from hiretrace.llm.ranked_search import build_impact_index, rank_documents
+from hiretrace.llm.repair import repair_conversations
 from hiretrace.llm.repeats import remove_repeats
 from hiretrace.llm.sharding import assign_shards, write_shards
 from hiretrace.llm.simhash import near_duplicate_groups
@@ -143,5 +146,33 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_conversations(CONVERSATIONS.read(spark, data_dir))
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make each conversation alternate between user and assistant, by the cheapest edits."""
+    return repair_conversations(CONVERSATIONS.read(spark, data_dir))
+
+
+def shared_lines(
+    spark: SparkSession, data_dir: str, *, min_documents: int = 3, min_length: int = 20
+) -> DataFrame:
+    """Say how many lines each document loses because many hold them, with a digest of the rest."""
+    return remove_shared_lines(DOCUMENTS.read(spark, data_dir), min_documents, min_length).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped").cast("bigint").alias("n_dropped"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_neighbours(
+    spark: SparkSession, data_dir: str, *, count: int = 10, output: str | None = None
+) -> DataFrame:
+    """Find the documents that best match each benchmark item, also where they reword it.
+
+    The index is stored at ``output``, where other queries can be searched in it later.
+    """
+    index = build_impact_index(DOCUMENTS.read(spark, data_dir), output_path(spark, output))
+    return rank_documents(index, BENCHMARK.read(spark, data_dir), count)
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7).eqNullSafe(2)

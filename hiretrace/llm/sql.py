@@ -102,3 +102,54 @@ URL_RULE_VERDICTS = f"""
     FROM addresses LEFT JOIN rules
         ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
     QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1"""
+
+_LINE_KEY = _lower(r"regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')")
+
+SHARED_LINES = f"""
+    WITH texts AS (
+        SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+    ),
+    lines AS (SELECT doc_id, unnest(lines) AS line, unnest(range(len(lines))) AS number FROM texts),
+    keyed AS (SELECT *, {_LINE_KEY} AS key FROM lines),
+    shared AS (
+        SELECT key, max(doc_id) AS keeper FROM keyed
+        WHERE length(key) >= 20 GROUP BY key HAVING count(DISTINCT doc_id) >= 3
+    ),
+    judged AS (
+        SELECT *, coalesce(doc_id < keeper, false) AS goes FROM keyed LEFT JOIN shared USING (key)
+    )
+    SELECT
+        doc_id,
+        count(*) AS n_lines,
+        count(*) FILTER (goes) AS n_dropped,
+        sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT goes), ''))
+            AS kept_sha256
+    FROM judged GROUP BY doc_id"""
+
+BENCHMARK_NEIGHBOURS = f"""
+    WITH words AS (SELECT doc_id, unnest({_TERMS}) AS term FROM documents),
+    counts AS (SELECT doc_id, term, count(*) AS repeats FROM words GROUP BY ALL),
+    corpus AS (SELECT count(DISTINCT doc_id) AS size, count(*) AS length FROM words),
+    norms AS (
+        SELECT doc_id, 8 * (10 + 90 * count(*) * size // length) AS norm
+        FROM words, corpus GROUP BY doc_id, size, length
+    ),
+    weights AS (
+        SELECT term, floor(1000 * ln((2 * size + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+        FROM counts, corpus GROUP BY term, size
+    ),
+    asked AS (SELECT DISTINCT item_id, unnest({_TERMS}) AS term FROM benchmark),
+    scores AS (
+        SELECT
+            item_id,
+            doc_id,
+            sum(weight * (1000000000 * repeats // (1000 * repeats + norm)))::BIGINT AS score
+        FROM asked JOIN weights USING (term) JOIN counts USING (term) JOIN norms USING (doc_id)
+        GROUP BY ALL
+    )
+    SELECT
+        item_id,
+        (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+        doc_id,
+        score
+    FROM scores WHERE score > 0 QUALIFY rank <= 10"""

@@ -11,8 +11,11 @@ from hiretrace.llm.chat import format_conversations, read_back
 from hiretrace.llm.curriculum import cycled_schedules, plan_mix, training_order
 from hiretrace.llm.jobs import SCHEDULES, URL_RULES
 from hiretrace.llm.language_model import score_documents, train_language_model
+from hiretrace.llm.lines import remove_shared_lines
 from hiretrace.llm.phrase_index import drop_contaminated
 from hiretrace.llm.quality import drop_low_quality
+from hiretrace.llm.ranked_search import build_impact_index, rank_documents
+from hiretrace.llm.repair import repair_conversations, repair_report
 from hiretrace.llm.repeats import remove_repeats
 from hiretrace.llm.sharding import assign_shards, write_shards
 from hiretrace.llm.simhash import drop_near_duplicates
@@ -38,9 +41,13 @@ def judge_urls(docs):
     return filter_urls(docs.selectExpr("doc_id AS page_id", url), URL_RULES)
 
 
-def format_chats(docs):
-    turns = docs.selectExpr("doc_id % 9 AS conv_id", "doc_id AS turn", "source AS role", "text")
-    return read_back(format_conversations(turns))
+def as_turns(docs):
+    return docs.selectExpr("doc_id % 9 AS conv_id", "doc_id AS turn", "source AS role", "text")
+
+
+def search(docs):
+    index = build_impact_index(docs, scratch_path(docs.sparkSession, "index"))
+    return rank_documents(index, docs.withColumnRenamed("doc_id", "item_id"))
 
 
 OPERATORS = {
@@ -51,7 +58,10 @@ OPERATORS = {
     "language_model": lambda docs: score_documents(docs, train_language_model(docs)),
     "contamination": decontaminate,
     "urls": judge_urls,
-    "chats": format_chats,
+    "chats": lambda docs: read_back(format_conversations(as_turns(docs))),
+    "repairs": lambda docs: repair_report(repair_conversations(as_turns(docs), part_turns=4)),
+    "lines": lambda docs: remove_shared_lines(docs, 2, resident_lines=0).drop("dropped"),
+    "search": search,
     "tokens": lambda docs: count_tokens(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"),
     "shards": lambda docs: write_shards(
         assign_shards(docs, 4), scratch_path(docs.sparkSession, "shards")
