@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiretrace.operators.joins import lookup
@@ -31,6 +31,17 @@ KEY_TYPE = "struct<doc_id:bigint, text_hash:bigint>"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A folder's documents, with a null ``lang`` and ``source`` if the table has none."""
+    return with_origin(DOCUMENTS.read(spark, data_dir))
+
+
+def with_origin(docs: DataFrame) -> DataFrame:
+    """Add those of the columns ``lang`` and ``source`` that are missing, as null."""
+    missing = (name for name in ("lang", "source") if name not in docs.columns)
+    return docs.select("*", *(F.lit(None).cast("string").alias(name) for name in missing))
+
+
 def text_or_empty(column: str = "text") -> Column:
     """A text column in which null has become the empty string."""
     return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)

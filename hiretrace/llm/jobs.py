@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiretrace.llm.chat import format_conversations
-from hiretrace.llm.corpus import BENCHMARK, CONVERSATIONS, DOCUMENTS, word_count
+from hiretrace.llm.corpus import BENCHMARK, CONVERSATIONS, DOCUMENTS, read_documents, word_count
 from hiretrace.llm.curriculum import cycled_schedules, plan_mix
 from hiretrace.llm.language_model import score_documents, train_language_model
 from hiretrace.llm.lines import remove_shared_lines
@@ -55,7 +55,7 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The sources get the ``SCHEDULES`` in turn. Documents come in the order of their first use.
     """
-    sizes = DOCUMENTS.read(spark, data_dir).select("doc_id", "source", word_count().alias("words"))
+    sizes = read_documents(spark, data_dir).select("doc_id", "source", word_count().alias("words"))
     sizes = materialize(sizes, "sizes")
     plan = plan_mix(sizes, cycled_schedules(sizes, SCHEDULES), size=F.col("words"))
     taken = (F.col("size") * F.size("positions")).alias("taken")

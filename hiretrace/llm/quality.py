@@ -21,7 +21,7 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from hiretrace.llm.corpus import WORD, document_key, drop_documents, text_or_empty
+from hiretrace.llm.corpus import WORD, document_key, drop_documents, text_or_empty, with_origin
 from hiretrace.operators.joins import lookup
 from hiretrace.sources.scratch import materialize
 
@@ -59,18 +59,22 @@ class QualityRules:
     support: float = 0.6
     # The chance that a document from the stratum's normal distribution is rejected.
     false_rejection: float = 1e-6
-    # No estimate is made from fewer documents than this.
-    min_stratum: int = 30
+    # An estimate from so many documents counts as much as that of the wider stratum around it.
+    half_trust: float = 20.0
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The statistics, ``base_failed``, ``kept`` and the Mahalanobis ``distance`` of each row.
 
-    Estimates use all rows that keep the fixed limits. A source with too few of them is judged by
-    its whole language; if that has too few as well, ``distance`` is null and the row is kept.
+    Estimates use all rows that keep the fixed limits, and each such row gets a distance. That from
+    its source's estimate is shrunk towards that from its language's, and that towards the corpus's,
+    the more so the fewer rows an estimate has. So a small source cannot vouch for its own junk, and
+    no number of rows changes the method.
 
-    A null or blank text has no words and fails the fixed limits. A null language or source is one
-    like any other. Repeated rows each count and each get a result.
+    A null or blank text has no words and fails the fixed limits; a very long one is measured whole.
+    A null or missing language or source is one like any other. Repeated rows each count and each
+    get the same result, and rows that tie for the last places of an estimate share them. Other
+    columns are ignored, and no rows give no rows.
     """
     measured = materialize(text_statistics(docs), "statistics")
     too_short = F.col("n_words") < max(rules.min_words, 1)
@@ -79,17 +83,19 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     features = {f"x{i}": F.when(~base_failed, F.expr(sql)) for i, sql in enumerate(FEATURES)}
     measured = measured.withColumns({"base_failed": base_failed, **features})
 
-    own, language = _stratum(F.col("source"), False), _stratum(F.lit(None).cast("string"), True)
-    strata = F.explode(F.array(own, language)).alias("stratum")
-    estimates = robust_estimates(measured.where("not base_failed").select(strata, *features), rules)
+    strata = [_stratum(names) for names in ((), ("lang",), ("lang", "source"))]
+    points = measured.where("not base_failed").select(F.explode(F.array(*strata)), *features)
+    estimates = robust_estimates(points.withColumnRenamed("col", "stratum"), rules)
 
+    # Distances are blended as logarithms, so that the larger one does not drown the other.
     judged = measured.withColumn("squared", F.lit(None).cast("double"))
-    for stratum in (own, language):
+    own, trust = F.log1p(_squared_distance()), 1 / (1 + (rules.half_trust / F.col("members")) ** 2)
+    blended = F.coalesce(trust * F.col("own") + (1 - trust) * F.log1p("squared"), "own")
+    for stratum in strata:
         judged = lookup(judged.withColumn("stratum", stratum), estimates, "stratum")
-        judged = judged.withColumn("squared", F.coalesce("squared", _squared_distance()))
+        judged = judged.withColumn("own", own).withColumn("squared", F.expm1(blended))
         judged = judged.drop(*estimates.columns)
-    limit = chi_squared_quantile(1 - rules.false_rejection, _SIZE)
-    is_typical = F.coalesce(F.col("squared") <= limit, F.lit(True))
+    is_typical = F.col("squared") <= chi_squared_quantile(1 - rules.false_rejection, _SIZE)
     return judged.select(
         "document.doc_id",
         *STATISTICS,
@@ -109,7 +115,7 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 def text_statistics(docs: DataFrame) -> DataFrame:
     """``document``, ``lang``, ``source`` and the counts that the rules use, without a shuffle."""
     lines = F.filter(F.split(text_or_empty(), "\n"), lambda line: line.rlike(WORD))
-    parsed = docs.select(
+    parsed = with_origin(docs).select(
         document_key(),
         F.col("lang").cast("string"),
         F.col("source").cast("string"),
@@ -134,20 +140,20 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def robust_estimates(points: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The ``centre`` and inverse scatter, ``precision``, of each large enough ``stratum``.
+    """The ``centre`` and inverse scatter, ``precision``, of each ``stratum`` of ``members``.
 
     ``points`` has a column ``x0``, ``x1``, ... for each feature. The search starts from the medians
     and quartiles. Each stratum takes part in the steps only until its determinant stops falling,
     which it must, because the least spreads bound the determinant from below.
     """
     points = materialize(points, "points")
-    active, finished = materialize(_first_estimates(points, rules), "estimates"), []
+    active, finished = materialize(_first_estimates(points), "estimates"), []
     while True:
         progress = Observation()
         stepped = _concentrate(points, active, rules.support)
         stepped = stepped.observe(progress, F.count_if("improved").alias("strata"))
         stepped = materialize(stepped, "estimates")
-        finished.append(stepped.where("not improved").select("stratum", "centre", "precision"))
+        finished.append(stepped.where("not improved").drop("log_det", "improved"))
         if not progress.get["strata"]:
             return reduce(DataFrame.union, finished)
         active = stepped.where("improved").drop("improved")
@@ -170,8 +176,10 @@ def chi_squared_quantile(probability: float, degrees: int) -> float:
     return high
 
 
-def _stratum(source: Column, pooled: bool) -> Column:
-    return F.struct("lang", source.alias("source"), F.lit(pooled).alias("pooled"))
+def _stratum(names: tuple[str, ...]) -> Column:
+    """The rows that agree in some of their language and source."""
+    fields = (F.when(F.lit(name in names), F.col(name)).alias(name) for name in ("lang", "source"))
+    return F.struct(*fields, F.lit(len(names)).alias("depth"))
 
 
 def _window_hashes(words: Column) -> Column:
@@ -213,13 +221,13 @@ def _equal_neighbours(items: Column, key: Callable[[Column], Column]) -> Column:
     return F.when(F.size(items) > 1, F.flatten(pairs)).otherwise(F.array())
 
 
-def _first_estimates(points: DataFrame, rules: QualityRules) -> DataFrame:
+def _first_estimates(points: DataFrame) -> DataFrame:
     # An exact percentile keeps a count for each distinct value, and rounding leaves few of those.
     quartiles = [F.expr(f"percentile(round(x{i}, 2), array(0.25, 0.5, 0.75)) q{i}") for i in _AXES]
-    strata = points.groupBy("stratum").agg(F.count("*").alias("members"), *quartiles)
+    strata = points.groupBy("stratum").agg(*quartiles)
     variances = [f"pow((q{i}[2] - q{i}[0]) / 1.349, 2)" for i in _AXES]
     scatter = _scatter({(i, j): variances[i] if i == j else "0d" for i, j in _AXIS_PAIRS})
-    return strata.where(F.col("members") >= rules.min_stratum).select(
+    return strata.select(
         "stratum",
         F.array(*(F.col(f"q{i}")[1] for i in _AXES)).alias("centre"),
         _inverted(scatter)["precision"].alias("precision"),
@@ -237,9 +245,10 @@ def _concentrate(points: DataFrame, estimates: DataFrame, support: float) -> Dat
 
     stratum = Window.partitionBy("stratum")
     nearer = F.sum("n").over(stratum.orderBy("rank")) - F.col("n")
-    wanted = (support * F.sum("n").over(stratum) - nearer) / F.col("n")
+    bins = bins.withColumn("members", F.sum("n").over(stratum))
+    wanted = (support * F.col("members") - nearer) / F.col("n")
     chosen = bins.withColumn("share", F.least(wanted, F.lit(1.0))).where("share > 0")
-    means = chosen.groupBy("stratum").agg(
+    means = chosen.groupBy("stratum", "members").agg(
         F.max("log_det").alias("old_log_det"),
         *(F.expr(f"sum(share * {m}) / sum(share * n) {m}") for m in moments),
     )
@@ -249,6 +258,7 @@ def _concentrate(points: DataFrame, estimates: DataFrame, support: float) -> Dat
     scatter = _scatter({(i, j): f"{widening}d * (m{i}_{j} - m{i} * m{j})" for i, j in _AXIS_PAIRS})
     return means.withColumn("inverse", _inverted(scatter)).select(
         "stratum",
+        "members",
         F.array(*(f"m{i}" for i in _AXES)).alias("centre"),
         "inverse.*",
         (F.col("inverse.log_det") < F.col("old_log_det") - TOLERANCE).alias("improved"),

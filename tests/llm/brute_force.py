@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import pairwise, product
 
+import numpy as np
 import xxhash
 
 ROLES = ("user", "assistant")
@@ -96,10 +97,6 @@ def without_repeats(docs, length=50):
 
 def contamination(texts, items, window=10, slop=0):
     """The number of words, of hit words and the sorted item ids for each text."""
-
-    def terms(text):
-        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
-
     by_first_word = defaultdict(set)
     for item_id, text in items:
         found = terms(text)
@@ -149,15 +146,23 @@ def cheapest_edits(rows, rerole=2, delete=3, insert=2, truncated=1):
             improve(found, initials, cost + delete, audit + "D", turns)
             if fault not in ("blank", "duplicate"):
                 cost += truncated * (fault == "truncated")
-                improve(found, initials + (role or "?")[0], cost, audit + "K", [*turns, (role, text)])
+                improve(
+                    found, initials + (role or "?")[0], cost, audit + "K", [*turns, (role, text)]
+                )
                 for new in ROLES:
-                    improve(found, initials + new[0], cost + rerole, audit + "R", [*turns, (new, text)])
-    return min(tuple(way) for got, *way in with_insertions(found) if re.fullmatch("(s?(ua)+)?", got))
+                    improve(
+                        found, initials + new[0], cost + rerole, audit + "R", [*turns, (new, text)]
+                    )
+    return min(
+        tuple(way) for got, *way in with_insertions(found) if re.fullmatch("(s?(ua)+)?", got)
+    )
 
 
 def repair(rows, **costs):
     """Counts, cost, audit and digest for the ``(turn, role, text)`` rows of one conversation."""
-    rows = sorted((turn is not None, turn or 0, role or "", text or "") for turn, role, text in rows)
+    rows = sorted(
+        (turn is not None, turn or 0, role or "", text or "") for turn, role, text in rows
+    )
     numbers, said = {row[1] for row in rows if row[0]}, [row[2:] for row in rows]
     faults = []
     for at, (role, text) in enumerate(said):
@@ -218,3 +223,100 @@ def best_documents(rows, items, count=10, k1_tenths=8, b_percent=90):
             scored += [(-score, doc_id is None, doc_id or 0, doc_id)] * (score > 0)
         best = sorted(scored, key=lambda entry: entry[:3])[:count]
         yield from ((item_id, rank, entry[3], -entry[0]) for rank, entry in enumerate(best, 1))
+
+
+def robust_estimate(points, least_spreads, support, widening):
+    """Centre and scatter of one stratum, by concentration steps on all its points in memory."""
+    low, centre, high = np.percentile(points.round(2), (25, 50, 75), axis=0)
+    ridge, log_det = np.diag(np.square(least_spreads)), math.inf
+    scatter = np.diag(((high - low) / 1.349) ** 2) + ridge
+    while True:
+        ranks = np.floor(32 * np.log1p(squared_distances(points, centre, scatter)))
+        nearer, tied = (ranks < ranks[:, None]).sum(axis=1), (ranks == ranks[:, None]).sum(axis=1)
+        shares = np.clip((support * len(points) - nearer) / tied, 0, 1)
+        centre = np.average(points, axis=0, weights=shares)
+        scatter = widening * (
+            shares * (points - centre).T
+        ) @ (points - centre) / shares.sum() + ridge
+        before, log_det = log_det, np.linalg.slogdet(scatter)[1]
+        if log_det >= before - 0.01:
+            return centre, scatter
+
+
+def squared_distances(points, centre, scatter):
+    return ((points - centre) @ np.linalg.inv(scatter) * (points - centre)).sum(axis=1)
+
+
+def quality_distances(rows):
+    """The distance of each ``(text, lang, source)``, all of which keep the fixed limits."""
+
+    def features(text):
+        count, chars, symbols, repeated_lines, repeated_words = statistics(text)
+        lines, capitals = sum(
+            bool(words(line)) for line in text.split("\n")
+        ), sum(map(str.isupper, text))
+        shares = (symbols / chars, capitals / chars, repeated_lines / lines, repeated_words / count)
+        return math.log(count), math.log(chars / count), *np.arcsin(np.sqrt(shares))
+
+    points, blended = np.array([features(row[0]) for row in rows]), np.zeros(len(rows))
+    spreads = (0.5, 0.06, 0.035, 0.05, 0.2, 0.2)
+    # 6.210757 is the 60th percentile of chi-squared with six degrees of freedom.
+    half = 6.210757 / 2
+    widening = 0.6 / (1 - math.exp(-half) * sum(half**n / math.factorial(n) for n in range(4)))
+    for depth in range(3):
+        for stratum in {row[1 : 1 + depth] for row in rows}:
+            own = np.array([row[1 : 1 + depth] == stratum for row in rows])
+            estimate = robust_estimate(points[own], spreads, 0.6, widening)
+            trust = own.sum() ** 2 / (own.sum() ** 2 + 20**2) if depth else 1
+            blended[own] += trust * (
+                np.log1p(squared_distances(points[own], *estimate)) - blended[own]
+            )
+    return np.sqrt(np.expm1(blended))
+
+
+def markov_score(urls, order=6):
+    """A function for the mean logarithm of a text's Witten-Bell chances under a model of ``urls``."""
+
+    def events(url):
+        symbols = ["start"] * order + [*url.encode(), "end"]
+        for at in range(order, len(symbols)):
+            yield [tuple(symbols[at - back : at]) for back in range(order)], symbols[at]
+
+    def chance(contexts, symbol):
+        result = 1 / 257
+        for seen in filter(None, map(followers.get, contexts)):
+            result = (seen[symbol] + len(seen) * result) / (seen.total() + len(seen))
+        return result
+
+    followers = defaultdict(Counter)
+    for contexts, symbol in (event for url in urls for event in events(url)):
+        for context in contexts:
+            followers[context][symbol] += 1
+    return lambda url: np.mean([math.log(chance(*event)) for event in events(url)])
+
+
+def shard_table(shards, size):
+    """Each slot's shard, from every shard's whole list of preferences."""
+    wishes, table = [], [None] * size
+    for shard in range(shards):
+        digest = sha256(f"shard-{shard}".encode()).hexdigest()
+        first, stride = int(digest[:16], 16), int(digest[16:32], 16) % (size - 1) + 1
+        wishes.append(((first % size + stride * np.arange(size)) % size).tolist()[::-1])
+    for turn in range(size):
+        while table[slot := wishes[turn % shards].pop()] is not None:
+            pass
+        table[slot] = turn % shards
+    return table
+
+
+def training_positions(sizes, target, weights, epochs=2):
+    """The times of each use of documents that come in this order, by summing a fine grid."""
+    times = np.linspace(0, 1, 200_001)
+    heights = np.interp((times[1:] + times[:-1]) / 2, np.linspace(0, 1, len(weights)), weights)
+    due, taken = np.append(0, np.cumsum(heights)) * target / heights.sum(), 0
+    positions = [[] for _ in sizes]
+    for at, size in [*enumerate(sizes)] * epochs:
+        if size and taken + size / 2 < target:
+            positions[at].append(np.interp(taken + size / 2, due, times))
+        taken += size
+    return positions

@@ -13,14 +13,39 @@ from tests.llm.support import documents, odd_rows, prose, stored_rows
 from tests.support.tables import assert_same_rows, tuples
 
 
-def test_odd_rows_are_measured_and_small_strata_are_left_alone(spark):
+def test_odd_rows_and_strata_of_any_size_are_judged_as_plain_steps_judge_them(spark):
     rows, expected = odd_rows(), []
+    rows += [(1000 + n, prose(n, 70 + 3 * n), "en", f"web{n % 7 // 6}") for n in range(140)]
+    # A text of symbols in a language of any size, and sources that have nothing else.
+    for size in (1, 2, 29, 30):
+        rows += [(2000, prose(n, 90 + n), f"l{size}", "web") for n in range(1, size)]
+        rows += [(3000, prose(0).replace(" ", "$$$ "), f"l{size}", "web")]
+    rows += [(4000, prose(n).replace(" ", "| "), "en", f"t{n // 30}") for n in range(59)]
     for doc_id, text, *_ in rows:
         counts = brute_force.statistics(text)
-        failed = counts[0] < 50 or 100 * counts[-1] > 50 * counts[0]
-        expected.append((doc_id, *counts, failed, not failed, None))
-    judged = quality.judge_quality(documents(spark, rows, clashing=True))
-    assert_same_rows(tuples(judged.drop("document")), expected)
+        expected.append((doc_id, *counts, counts[0] < 50 or 100 * counts[-1] > 50 * counts[0]))
+    passing = [(row, known) for row, known in zip(rows, expected) if not known[-1]]
+    distances = brute_force.quality_distances([row[1:] for row, _ in passing])
+    verdicts = [
+        (*known, distance**2 <= 38.2583) for (_, known), distance in zip(passing, distances)
+    ]
+
+    judged = quality.judge_quality(documents(spark, rows, clashing=True)).collect()
+    assert_same_rows(
+        [row[:8] for row in judged], verdicts + [(*r, False) for r in expected if r[-1]]
+    )
+    found = sorted(row.distance for row in judged if not row.base_failed)
+    assert found == pytest.approx(sorted(distances), rel=1e-4)
+    assert {(r.doc_id, r.kept) for r in judged if r.doc_id in (2000, 3000, 4000)} == {
+        (2000, True),
+        (3000, False),
+        (4000, True),
+    }
+
+
+def test_language_and_source_may_be_missing(spark):
+    docs = documents(spark, [(1, prose(1)), (2, "short")]).drop("lang", "source")
+    assert tuples(quality.drop_low_quality(docs)) == [(1, prose(1))]
 
 
 def test_windows_that_only_share_a_hash_are_no_repeats(spark):
