@@ -1,13 +1,13 @@
 """Training a maximum-entropy language model on a corpus, and scoring documents with it.
 
 Tokens are words with A to Z in lower case, and an end token after each text. The model
-(:mod:`~hiretrace.llm.maxent`) predicts a token's leaf from its context. A frequent token has a leaf
-to itself; the tokens that share one divide it by their counts plus one. All tokens outside the
-vocabulary, and one that stands for every unseen token, share a class of their own. So the model is
-a proper distribution over the same outcomes as the add-one unigram model that it starts from.
+(:mod:`~hiretrace.llm.maxent`) has no vocabulary: it knows every token by a hash of its bytes, both
+as context and as what is predicted. Tokens with one hash divide its chance by their counts plus
+one, and so do all that were seen at most once, which teaches the model where to expect new ones.
+Without weights it is the add-one unigram model.
 
-Only the vocabulary and the weights, both of a fixed size, are broadcast. The counts of all other
-tokens stay in a table and are joined.
+What is broadcast has a size that the architecture bounds. The exact counts stay in a table and are
+joined, but for a cache of the most frequent tokens that changes no result.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ from hiretrace.llm.arrays import (
 )
 from hiretrace.llm.corpus import text_bytes
 from hiretrace.llm.frequent import most_frequent
-from hiretrace.llm.maxent import BRANCHES, Architecture, MaxEnt, assign_leaves
-from hiretrace.llm.string_table import KEY_BYTES, build_table, look_up
+from hiretrace.llm.maxent import BRANCHES, Architecture, ClassTree, MaxEnt, certainty
+from hiretrace.llm.string_table import KEY_BYTES, build_table, look_up, string_hashes
 from hiretrace.operators.joins import lookup
 from hiretrace.sources.scratch import materialize, releasing_shuffles
 
@@ -45,7 +45,7 @@ TALLY_BYTES, SLICE_BYTES = 2**22, 2**19
 # A task sends on its token counts when it holds so many.
 TALLY_ROWS = 2**20
 
-# The tasks' updates are averaged in blocks of so many rows of weights, and teams of so many tasks.
+# The tasks' updates are combined in blocks of so many rows of weights, and teams of so many tasks.
 BLOCK_ROWS, TEAM_TASKS = 2**11, 1024
 
 _UPDATES_SCHEMA = "block bigint, visits binary, change binary"
@@ -59,28 +59,29 @@ class LanguageModel:
     counts: DataFrame
     total_tokens: int
     distinct_tokens: int
-    # The vocabulary's tokens and counts, the leaf of each and of all others, and each leaf's mass.
-    vocabulary: Broadcast
+    cached_counts: Broadcast
+    tree: Broadcast
+    # The weights, and how often training has used each row of them.
     weights: Broadcast
 
 
 def train_language_model(
     docs: DataFrame,
     architecture: Architecture = Architecture(),
-    vocabulary_size: int = 2**18,
-    steps: int = 2,
+    cached_tokens: int = 2**18,
+    steps: int = 3,
     topic: Column | None = None,
 ) -> LanguageModel:
     """Count all tokens of ``docs``, then learn from every one of them once.
 
     The documents are divided among ``steps``. In each, every task starts from the same weights and
-    follows the gradient on its own documents, and the tasks' updates are averaged (McDonald, Hall
-    and Mann, "Distributed Training Strategies for the Structured Perceptron", 2010). The weights
-    therefore depend a little on how the input is partitioned; the counts do not.
+    follows the gradient on its own documents. The tasks' gradients are then summed and scaled by
+    the use that all of them made of each row, so that many tasks learn about as much as one. The
+    weights still depend on how the input is partitioned; the counts do not.
 
     Tokens are put into classes by frequency within the ``topic``, such as the language, in which
-    they mostly occur. Null is the empty text, and repeated rows each count. Without any row the
-    model knows only the unseen token.
+    they mostly occur. Null is the empty text, repeated rows each count, and other columns are
+    ignored. Without any row the model knows only the unseen token.
     """
     spark, context = docs.sparkSession, docs.sparkSession.sparkContext
     topic = F.lit(0) if topic is None else F.hash(topic)
@@ -96,18 +97,23 @@ def train_language_model(
     with releasing_shuffles(spark):
         counts = materialize(counts, "token-counts")
     total, distinct = sizes.get["total"] or 0, sizes.get["distinct"]
-    vocabulary = _vocabulary(counts, total + distinct + 1, vocabulary_size, architecture)
-    vocabulary = context.broadcast(vocabulary)
+    tree = context.broadcast(tuple(_class_tree(counts, total + distinct + 1, architecture)))
 
-    weights = context.broadcast(np.zeros((architecture.rows, BRANCHES), np.float32))
+    rows = architecture.rows
+    weights = context.broadcast((np.zeros((rows, BRANCHES), np.float32), np.zeros(rows)))
     for step in range(steps):
         texts = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step).select(text_bytes())
-        learn = partial(_learn, architecture=architecture, vocabulary=vocabulary, weights=weights)
-        updates = texts.mapInArrow(learn, _UPDATES_SCHEMA)
-        updated = weights.value + _mean_change(updates, architecture.rows)
+        learn = partial(_learn, architecture=architecture, tree=tree, weights=weights)
+        changes = _joint_change(texts.mapInArrow(learn, _UPDATES_SCHEMA), rows)
+        updated = tuple(old + change for old, change in zip(weights.value, changes))
         weights.unpersist()
         weights = context.broadcast(updated)
-    return LanguageModel(architecture, counts.drop("topic"), total, distinct, vocabulary, weights)
+
+    counts = counts.drop("topic")
+    short = counts.where(f"count > 1 AND length(token) <= {KEY_BYTES}")
+    tokens, numbers = most_frequent(short, F.col("count"), cached_tokens).columns
+    cache = context.broadcast(build_table(tokens.combine_chunks(), numbers.to_numpy()))
+    return LanguageModel(architecture, counts, total, distinct, cache, tree, weights)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -118,11 +124,15 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Null is the empty text, which has the end token alone. Every row gets a result.
     """
     score = partial(
-        _score, architecture=model.architecture, vocabulary=model.vocabulary, weights=model.weights
+        _score,
+        architecture=model.architecture,
+        cached_counts=model.cached_counts,
+        tree=model.tree,
+        weights=model.weights,
     )
     scored = docs.select(F.col("doc_id").cast("bigint"), text_bytes()).mapInArrow(
         score,
-        "doc_id bigint, n_tokens bigint, log_counts double, log_rest double, rare array<binary>",
+        "doc_id bigint, n_tokens bigint, log_counts double, gain double, rare array<binary>",
     )
     scored = scored.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")})
     scored = materialize(scored, "scores")
@@ -134,56 +144,54 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     log_counts = F.col("log_counts") + F.col("log_seen")
     log_mass = math.log10(model.total_tokens + model.distinct_tokens + 1)
-    total = log_counts + F.col("log_rest")
+    base = log_counts - F.col("n_tokens") * log_mass
+    total = base + F.col("gain")
     return joined.select(
         "doc_id",
         "n_tokens",
         F.expr("n_tokens - n_rare + n_seen").alias("n_known"),
-        (log_counts - F.col("n_tokens") * log_mass).alias("base_score"),
+        base.alias("base_score"),
         total.alias("score"),
         F.pow(10, -total / F.col("n_tokens")).alias("perplexity"),
     )
 
 
-def _vocabulary(counts: DataFrame, mass: int, size: int, architecture: Architecture) -> tuple:
-    """The content of :attr:`LanguageModel.vocabulary`; all outcomes together have ``mass``."""
-    # Tokens seen once stay outside, so that the model learns where to expect unseen ones.
-    eligible = counts.where(f"count > 1 AND length(token) <= {KEY_BYTES}")
-    frequent = most_frequent(eligible, F.col("count"), size)
-    frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
-    token_counts = frequent["count"].to_numpy()
-    by_topic = np.argsort(frequent["topic"].to_numpy(), kind="stable")
-    rare_leaf = architecture.leaves // BRANCHES * (BRANCHES - 1)
-    leaves = np.full(len(frequent) + 1, rare_leaf)
-    leaves[by_topic] = assign_leaves(token_counts[by_topic], rare_leaf)
-    masses = np.append(token_counts + 1, mass - (token_counts + 1).sum())
-    tokens = build_table(frequent["token"].combine_chunks(), np.arange(len(frequent), 0, -1))
-    return tokens, token_counts, leaves, np.bincount(leaves, masses, architecture.leaves)
-
-
-def _mean_change(updates: DataFrame, rows: int) -> np.ndarray:
-    """Average the tasks' changes of the weights: within teams first, then over the teams."""
+def _class_tree(counts: DataFrame, mass: int, architecture: Architecture) -> ClassTree:
+    """The classes of the tokens' hashes. All outcomes together have ``mass``."""
+    hashed = F.arrow_udf(lambda tokens: pa.array(_hashed(tokens, architecture), pa.int32()), "int")
+    by_hash = counts.select("*", hashed("token").alias("hash")).groupBy("hash").agg(
+        F.expr("sum(count + 1) AS mass"), F.expr("max((count, topic)).topic AS topic")
+    )
+    known = by_hash.where("mass > 2").toArrow()
+    known = known.sort_by([("topic", "ascending"), ("mass", "descending"), ("hash", "ascending")])
+    hashes, masses = known["hash"].to_numpy(), known["mass"].to_numpy()
+    return ClassTree.build(hashes, masses, mass, 2**architecture.token_bits)
+
+
+def _joint_change(updates: DataFrame, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The change of the weights and the visits of all tasks: within teams first, then over them."""
     team = F.floor(F.spark_partition_id() / TEAM_TASKS)
     by_team = updates.withColumn("team", team).repartition("block", "team")
-    by_block = by_team.mapInArrow(_average, _UPDATES_SCHEMA).repartition("block")
-    change = np.zeros((rows, BRANCHES), np.float32)
+    by_block = by_team.mapInArrow(_combine, _UPDATES_SCHEMA).repartition("block")
+    change, visits = np.zeros((rows, BRANCHES), np.float32), np.zeros(rows)
     with releasing_shuffles(updates.sparkSession):
-        for block, _, values in by_block.mapInArrow(_average, _UPDATES_SCHEMA).collect():
+        for block, seen, values in by_block.mapInArrow(_combine, _UPDATES_SCHEMA).collect():
+            visits[block * BLOCK_ROWS :][:BLOCK_ROWS] = np.frombuffer(seen, "<f4")
             change[block * BLOCK_ROWS :][:BLOCK_ROWS].flat = np.frombuffer(values, "<f2")
-    return change
+    return change, visits
 
 
-def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One update for each block, in which changes of a row count by how often it was used."""
-    sums, visits = {}, {}
+def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One update for each block, as if a single task had seen the gradients of all."""
+    gradients, visits = {}, {}
     for update in (row for batch in batches for row in batch.to_struct_array()):
         block = update["block"].as_py()
         seen = np.frombuffer(update["visits"].as_buffer(), "<f4").astype(float)[:, None]
         change = np.frombuffer(update["change"].as_buffer(), "<f2").reshape(-1, BRANCHES)
-        sums[block] = sums.get(block, 0) + seen * change
+        gradients[block] = gradients.get(block, 0) + certainty(seen) * change
         visits[block] = visits.get(block, 0) + seen
-    for block, total in sums.items():
-        yield _update(block, visits[block], total / np.maximum(visits[block], 1))
+    for block, gradient in gradients.items():
+        yield _update(block, visits[block], gradient / certainty(visits[block]))
 
 
 def _update(block: int, visits: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
@@ -199,9 +207,8 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return tokens, offsets + np.arange(len(offsets))
 
 
-def _token_ids(tokens: pa.Array, known: np.ndarray, size: int) -> np.ndarray:
-    """Each token's place in a vocabulary of that size, or the size itself if it has none."""
-    return size - look_up(known, tokens)
+def _hashed(tokens: pa.Array, architecture: Architecture) -> np.ndarray:
+    return (string_hashes(tokens) >> 64 - architecture.token_bits).view(np.int64)
 
 
 def _token_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,44 +234,42 @@ def _token_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _learn(
     batches: Iterator[pa.RecordBatch],
     architecture: Architecture,
-    vocabulary: Broadcast,
+    tree: Broadcast,
     weights: Broadcast,
 ) -> Iterator[pa.RecordBatch]:
-    known, counts, leaves, leaf_mass = vocabulary.value
-    model = MaxEnt(architecture, leaves, leaf_mass, weights.value)
+    model = MaxEnt(architecture, ClassTree(*tree.value), *weights.value)
     for batch in text_slices(batches, SLICE_BYTES):
         tokens, offsets = _tokens(batch["text"])
-        model.learn(_token_ids(tokens, known, len(counts)), offsets)
+        model.learn(_hashed(tokens, architecture), offsets)
     for block in np.unique(np.flatnonzero(model.visits) // BLOCK_ROWS):
         rows = slice(block * BLOCK_ROWS, (block + 1) * BLOCK_ROWS)
-        yield _update(block, model.visits[rows], model.weights[rows] - weights.value[rows])
+        yield _update(block, model.visits[rows], model.weights[rows] - weights.value[0][rows])
 
 
 def _score(
     batches: Iterator[pa.RecordBatch],
     architecture: Architecture,
-    vocabulary: Broadcast,
+    cached_counts: Broadcast,
+    tree: Broadcast,
     weights: Broadcast,
 ) -> Iterator[pa.RecordBatch]:
-    """A text's score is ``log_rest`` plus the logarithm of count + 1 for each of its tokens.
+    """Each text's ``gain`` over the unigram model, and what it takes to score it by that model.
 
-    ``log_counts`` sums the latter for the vocabulary, and ``rare`` lists the other tokens.
+    ``log_counts`` sums the logarithm of count + 1 for the cached tokens; ``rare`` lists the others.
     """
-    known, counts, leaves, leaf_mass = vocabulary.value
-    model = MaxEnt(architecture, leaves, leaf_mass, weights.value)
-    log_count, log_mass = np.log10(np.append(counts, 0) + 1), np.log10(leaf_mass[leaves])
+    model = MaxEnt(architecture, ClassTree(*tree.value), *weights.value)
     for batch in text_slices(batches, SLICE_BYTES):
         tokens, offsets = _tokens(batch["text"])
-        ids = _token_ids(tokens, known, len(counts))
-        log_rest = model.log_probabilities(ids, offsets) / math.log(10) - log_mass[ids]
-        rare = np.flatnonzero(ids == len(counts))
+        gains = model.log_gains(_hashed(tokens, architecture), offsets)
+        counts = look_up(cached_counts.value, tokens)
+        rare = np.flatnonzero(counts == 0)
         rare_tokens = tokens.take(rare).cast(pa.binary())
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(offsets),
-                "log_counts": run_sums(log_count[ids], offsets),
-                "log_rest": run_sums(log_rest, offsets),
+                "log_counts": run_sums(np.log10(counts + 1), offsets),
+                "gain": run_sums(gains, offsets) / math.log(10),
                 "rare": list_column(np.searchsorted(rare, offsets), rare_tokens),
             }
         )

@@ -1,26 +1,30 @@
-"""The arithmetic of a hashed maximum-entropy language model, on batches of token ids.
-
-The softmax over the vocabulary is factored by classes (Goodman, "Classes for Fast Maximum Entropy
-Training", 2001): a token's class is chosen first, then its subclass, and so on down to a *leaf*,
-each among a few alternatives. Every feature of the context, together with the choices made so far,
-hashes to a row of weights with one column for each alternative (Mikolov et al., "Strategies for
-Training Large Scale Neural Network Language Models", 2011). The rows are added to the logarithms of
-the alternatives' frequencies, so that a model without weights is the unigram model.
+"""The arithmetic of a hashed maximum-entropy language model, on batches of hashed tokens.
+
+The softmax over all tokens is factored by classes (Goodman, "Classes for Fast Maximum Entropy
+Training", 2001): a token's class is chosen first, then its subclass, and so on down to the token
+itself, each among a few alternatives. Every feature of the context, together with the choices made
+so far, hashes to a row of weights with one column for each alternative (Mikolov et al., "Strategies
+for Training Large Scale Neural Network Language Models", 2011). The rows are added to the
+logarithms of the alternatives' frequencies, so that a model without weights is the unigram model.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from hiretrace.llm.arrays import ranges
+from hiretrace.llm.arrays import ranges, run_bounds, run_sums
 
 # The alternatives of each choice. Their weights fill one cache line.
 BRANCHES, BRANCH_BITS = 16, 4
 
+# The first choice, the second and all later ones each have rows of their own.
+TIERS = 3
+
 # The tokens of one gradient step. They come from all over the texts, in short runs.
 BATCH_TOKENS, RUN_TOKENS = 2048, 16
 
@@ -28,6 +32,10 @@ BATCH_TOKENS, RUN_TOKENS = 2048, 16
 # about Newton's step under a normal prior, and never more than the batch's mean gradient.
 STIFFNESS = 8.0
 
+# What a visit adds to that when tasks are combined. It is above 1 / BRANCHES because the features
+# of a token explain the same surprise, and tasks cannot see each other correct for that.
+CURVATURE = 0.08
+
 _MULTIPLIER = np.uint64(0x9E3779B185EBCA87)
 _RUNNING_SUM = np.tri(BRANCHES, dtype=np.float32)
 
@@ -42,7 +50,7 @@ class Feature:
 
 @dataclass(frozen=True)
 class Architecture:
-    """The shape of a model, which alone decides its size."""
+    """The shape of a model, which alone bounds its size."""
 
     features: tuple[Feature, ...] = (
         Feature((1,)),
@@ -50,53 +58,87 @@ class Architecture:
         Feature((2,)),
         Feature((1, 2, 3), of_classes=True),
     )
-    # The number of choices that lead to a leaf.
-    levels: int = 2
-    # Each feature has 2 ** hash_bits rows for each level.
+    # A token is known by so many bits of the hash of its bytes.
+    token_bits: int = 22
+    # Each feature has 2 ** hash_bits rows for each tier.
     hash_bits: int = 14
 
-    @property
-    def leaves(self) -> int:
-        """The number of leaves."""
-        return BRANCHES**self.levels
-
     @property
     def rows(self) -> int:
         """The number of rows of weights."""
-        return self.levels * len(self.features) << self.hash_bits
+        return TIERS * len(self.features) << self.hash_bits
+
+
+class ClassTree(NamedTuple):
+    """Nested classes of about equal mass. A *slot* is ``BRANCHES * class + alternative``.
+
+    Each token has its slot and its outermost class. Each class has its own slot, or -1 for the
+    root, its tier, and the logarithms of the shares of its alternatives.
+    """
+
+    slots: np.ndarray
+    top_classes: np.ndarray
+    parents: np.ndarray
+    tiers: np.ndarray
+    priors: np.ndarray
+
+    @classmethod
+    def build(cls, tokens: np.ndarray, masses: np.ndarray, total: int, size: int) -> ClassTree:
+        """Give each of ``tokens`` a slot, near its neighbours in that order.
+
+        All other numbers below ``size`` share one, which has the rest of the ``total`` mass.
+        """
+        masses = np.append(masses, total - masses.sum()).astype(np.int64)
+        members, classes = np.arange(len(masses)), np.zeros(len(masses), np.int64)
+        slots, parents, shares, top = np.zeros(len(masses), np.int32), [[-1]], [], None
+        while len(members):
+            bounds, own = run_bounds(classes), masses[members]
+            sizes, before = np.diff(bounds), np.cumsum(own) - own
+            firsts, totals = np.repeat(bounds[:-1], sizes), np.repeat(run_sums(own, bounds), sizes)
+            by_mass = BRANCHES * (2 * (before - before[firsts]) + own) // (2 * totals)
+            has_room = np.repeat(sizes <= BRANCHES, sizes)
+            placed = BRANCHES * classes + np.where(has_room, np.arange(len(own)) - firsts, by_mass)
+            slots[members], top = placed, placed if top is None else top
+            cells = placed - BRANCHES * classes[0]
+            shares.append(np.bincount(cells, own / totals, BRANCHES * len(sizes)))
+
+            # A slot with several tokens becomes a class.
+            crowds = np.diff(bounds := run_bounds(placed))
+            shared, members = np.flatnonzero(crowds > 1), members[np.repeat(crowds > 1, crowds)]
+            classes = np.repeat(sum(map(len, parents)) + np.arange(len(shared)), crowds[shared])
+            parents.append(placed[bounds[shared]])
+
+        place = np.full(size, len(tokens))
+        place[tokens] = np.arange(len(tokens))
+        depths = np.repeat(np.arange(len(parents)), [len(level) for level in parents])
+        with np.errstate(divide="ignore"):
+            priors = np.log(np.concatenate(shares)).reshape(-1, BRANCHES).astype(np.float32)
+        tiers, parents = np.minimum(depths, TIERS - 1).astype(np.uint8), np.concatenate(parents)
+        return cls(slots[place], top.astype(np.uint8)[place], parents, tiers, priors)
 
 
 class MaxEnt:
-    """A model whose token ``i`` lies in ``token_leaves[i]``. It copies the ``weights``."""
+    """A model over a tree of classes. It copies the ``weights``, which had so many ``visits``."""
 
     def __init__(
-        self,
-        architecture: Architecture,
-        token_leaves: np.ndarray,
-        leaf_mass: np.ndarray,
-        weights: np.ndarray,
+        self, architecture: Architecture, tree: ClassTree, weights: np.ndarray, visits: np.ndarray
     ):
-        self.architecture, self.token_leaves = architecture, token_leaves
+        self.architecture, self.tree = architecture, tree
         # Arrow aligns its buffers, so that a row lies in one cache line and not in two.
         self.weights = np.ndarray(weights.shape, np.float32, pa.allocate_buffer(weights.nbytes))
         self.weights[:] = weights
+        self._stiffness = (STIFFNESS + visits / BRANCHES).astype(np.float32)
         self.visits = np.zeros(len(weights), np.float32)
-        self._priors = []
-        for level in range(architecture.levels):
-            mass = leaf_mass.reshape(BRANCHES**level, BRANCHES, -1).sum(axis=2)
-            share = mass / np.maximum(mass.sum(axis=1, keepdims=True), 1)
-            prior = np.log(share, out=np.full(share.shape, -np.inf), where=share > 0)
-            self._priors.append(prior.astype(np.float32))
-
-    def log_probabilities(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of the chance of each token's leaf, in texts at ``offsets``."""
-        contexts, leaves = self._contexts(tokens, offsets), self.token_leaves[tokens]
-        total = np.zeros(len(tokens))
+
+    def log_gains(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each token's chance over its unigram chance."""
+        contexts, total = self._contexts(tokens, offsets), np.zeros(len(tokens))
         for first in range(0, len(tokens), BATCH_TOKENS):
-            batch = slice(first, first + BATCH_TOKENS)
-            for _, chosen, odds in self._choices(contexts[:, batch], leaves[batch]):
-                cells = np.arange(0, odds.size, BRANCHES) + chosen
-                total[batch] += np.log(odds.take(cells) / (odds @ _RUNNING_SUM[-1]))
+            batch = np.arange(first, min(first + BATCH_TOKENS, len(tokens)))
+            for at, slots, _, odds in self._choices(contexts, tokens, batch):
+                cells = np.arange(0, odds.size, BRANCHES) + (slots & BRANCHES - 1)
+                chances = odds.take(cells) / (odds @ _RUNNING_SUM[-1])
+                total[at] += np.log(chances) - self.tree.priors.take(slots)
         return total
 
     def learn(self, tokens: np.ndarray, offsets: np.ndarray) -> None:
@@ -104,27 +146,28 @@ class MaxEnt:
 
         The gradient of a choice is the true alternative less the model's distribution. One draw
         stands in for that distribution without bias, so an update touches two weights of a row.
+        ``visits`` counts how often each row has been used since the model was made.
         """
-        contexts, leaves = self._contexts(tokens, offsets), self.token_leaves[tokens]
+        contexts = self._contexts(tokens, offsets)
         random, weights = np.random.default_rng(len(tokens)), self.weights.ravel()
         starts = random.permutation(np.arange(0, len(tokens), RUN_TOKENS))
         order = ranges(starts, np.minimum(len(tokens) - starts, RUN_TOKENS))
         for batch in np.split(order, range(BATCH_TOKENS, len(order), BATCH_TOKENS)):
-            for rows, chosen, odds in self._choices(contexts.take(batch, 1), leaves[batch]):
+            for _, slots, rows, odds in self._choices(contexts, tokens, batch):
                 running = _RUNNING_SUM @ odds.T
-                lots = running[-1] * (1 - random.random(len(batch), np.float32))
+                lots = running[-1] * (1 - random.random(len(slots), np.float32))
                 drawn = (running < lots).sum(axis=0, dtype=np.uint8).astype(np.int64)
                 earlier, cells = self.visits.take(rows), rows << BRANCH_BITS
                 np.add.at(self.visits, rows.ravel(), np.float32(1))
-                steps = 1 / (STIFFNESS + earlier / BRANCHES + self.visits.take(rows) - earlier)
-                np.add.at(weights, (cells + chosen).ravel(), steps.ravel())
+                now = self.visits.take(rows) - earlier
+                steps = 1 / (self._stiffness.take(rows) + earlier / BRANCHES + now)
+                np.add.at(weights, (cells + (slots & BRANCHES - 1)).ravel(), steps.ravel())
                 np.subtract.at(weights, (cells + drawn).ravel(), steps.ravel())
 
     def _contexts(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The first-level row of each feature at each token. A text's start counts as a token."""
-        features, levels = self.architecture.features, self.architecture.levels
-        classes = self.token_leaves[tokens] >> BRANCH_BITS * (levels - 1)
-        earlier = [np.stack([tokens, classes]).astype(np.uint64) + 1]
+        """The root's row of each feature at each token. A text's start counts as a token."""
+        features = self.architecture.features
+        earlier = [np.stack([tokens, self.tree.top_classes[tokens]]).astype(np.uint64) + 1]
         for _ in range(max(max(feature.distances) for feature in features)):
             earlier.append(np.roll(earlier[-1], 1, axis=1))
             earlier[-1][:, offsets[:-1]] = 0
@@ -138,29 +181,29 @@ class MaxEnt:
         return (contexts >> 64 - bits).view(np.int64) | np.arange(len(features))[:, None] << bits
 
     def _choices(
-        self, contexts: np.ndarray, leaves: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each level: the rows of weights used, the true alternative, and the odds of all."""
-        levels, bits = self.architecture.levels, self.architecture.hash_bits
-        for level, prior in enumerate(self._priors):
-            path = leaves >> BRANCH_BITS * (levels - 1 - level)
-            node = path >> BRANCH_BITS
-            rows = contexts ^ (node.view(np.uint64) * _MULTIPLIER >> 64 - bits).view(np.int64)
-            rows += level * len(contexts) << bits
+        self, contexts: np.ndarray, tokens: np.ndarray, at: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """From some tokens up to the root: their places and slots, the rows used, and all odds."""
+        bits, slots = self.architecture.hash_bits, self.tree.slots[tokens[at]].astype(np.int64)
+        while len(at):
+            classes = slots >> BRANCH_BITS
+            rows = contexts.take(at, axis=1)
+            rows ^= (classes.view(np.uint64) * _MULTIPLIER >> 64 - bits).view(np.int64)
+            rows += self.tree.tiers.take(classes) * np.int64(len(contexts) << bits)
             logits = self.weights.take(rows[0], axis=0)
             for feature_rows in rows[1:]:
                 logits += self.weights.take(feature_rows, axis=0)
             np.clip(logits, -30, 30, out=logits)
-            logits += prior.take(node, axis=0)
-            yield rows, path & BRANCHES - 1, np.exp(logits, out=logits)
-
-
-def assign_leaves(counts: np.ndarray, leaves: int) -> np.ndarray:
-    """Cut a sequence of tokens into leaves of equal count, but for those that one token fills."""
-    descending = np.sort(counts)[::-1]
-    rest = np.cumsum(descending[::-1])[::-1][:leaves]
-    fair = rest / (leaves - np.arange(len(rest)))
-    capacity = fair[fair >= descending[:leaves]][0] if len(counts) > leaves else 1
-    sizes = np.minimum(counts, capacity)
-    middles = np.cumsum(sizes) - sizes / 2
-    return (middles * leaves / max(sizes.sum(), 1)).astype(np.int64)
+            logits += self.tree.priors.take(classes, axis=0)
+            yield at, slots, rows, np.exp(logits, out=logits)
+            inner = np.flatnonzero(classes)
+            at, slots = at[inner], self.tree.parents.take(classes[inner])
+
+
+def certainty(visits: np.ndarray) -> np.ndarray:
+    """How much gradient it takes to move a row that was used so often by one unit.
+
+    A task's change times this is the gradient that it saw. The sum of those, divided by this for
+    the visits of all tasks, is about the change that a single task would have made.
+    """
+    return STIFFNESS + visits * CURVATURE

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh64_intdigest
 
-from hiretrace.llm.arrays import eight_bytes_at, flatten
+from hiretrace.llm.arrays import eight_bytes_at, flatten, scrambled
 
 # A key is three 64-bit words: up to 23 bytes, and their number in the last byte.
 KEY_WORDS = 3
@@ -49,6 +50,16 @@ def look_up(table: np.ndarray, strings: pa.Array) -> np.ndarray:
     return values
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of all bytes of each string, however long."""
+    hashes = np.zeros(len(strings), np.uint64)
+    for word in _keys(strings):
+        hashes = scrambled(hashes + word)
+    long = np.flatnonzero(np.diff(flatten(strings)[1]) > KEY_BYTES)
+    hashes[long] = [xxh64_intdigest(string) for string in strings.take(long).to_pylist()]
+    return hashes
+
+
 def _keys(strings: pa.Array) -> list[np.ndarray]:
     """The words of each string's key. A string that is too long gets a key that no table has."""
     data, offsets = flatten(strings)

@@ -10,17 +10,18 @@ import pytest
 from hiretrace.llm import jobs, sql
 from hiretrace.llm.frequent import most_frequent
 from hiretrace.llm.language_model import score_documents, train_language_model
-from hiretrace.llm.maxent import BRANCHES, Architecture, Feature, MaxEnt, assign_leaves
+from hiretrace.llm.maxent import BRANCHES, Architecture, ClassTree, Feature, MaxEnt
 from tests.llm import brute_force
 from tests.llm.support import documents, odd_rows, prose
 from tests.support.tables import assert_same_rows, run_sql, tuples
 
 
 def new_model(tokens, **shape):
+    """A model of so many equally frequent tokens."""
     architecture = Architecture(hash_bits=12, **shape)
-    leaves = assign_leaves(np.ones(tokens), architecture.leaves)
-    mass = np.bincount(leaves, minlength=architecture.leaves)
-    return MaxEnt(architecture, leaves, mass, np.zeros((architecture.rows, BRANCHES), np.float32))
+    tree = ClassTree.build(np.arange(tokens - 1), np.ones(tokens - 1), tokens, tokens)
+    weights = np.zeros((architecture.rows, BRANCHES), np.float32)
+    return MaxEnt(architecture, tree, weights, np.zeros(architecture.rows))
 
 
 def test_the_job_counts_exactly_and_beats_the_unigram_model_on_held_out_text(spark, test_data):
@@ -34,10 +35,10 @@ def test_the_job_counts_exactly_and_beats_the_unigram_model_on_held_out_text(spa
     assert gain / sum(row.n_tokens for row in held_out) > 0.2
 
 
-def test_without_training_steps_the_model_is_the_unigram_model_even_beyond_its_vocabulary(spark):
+def test_without_training_steps_the_model_is_the_unigram_model_even_beyond_its_cache(spark):
     rows = odd_rows()
     scored = [*rows, (7000, "never seen " + prose(7))]
-    model = train_language_model(documents(spark, rows, clashing=True), vocabulary_size=20, steps=0)
+    model = train_language_model(documents(spark, rows, clashing=True), cached_tokens=20, steps=0)
     scores = score_documents(documents(spark, scored, clashing=True), model).collect()
     expected = brute_force.unigram_scores([row[1] for row in rows], [row[1] for row in scored])
     assert_same_rows(
@@ -53,15 +54,66 @@ def test_a_model_of_nothing_scores_every_text(spark):
     assert tuple(row) == (1, 3, 0, 0.0, 0.0, 1.0)
 
 
-@pytest.mark.parametrize("levels", [2, 3])
-def test_the_next_tokens_have_a_total_probability_of_one(levels):
-    model, draw = new_model(100, levels=levels), np.random.default_rng(0)
+@pytest.mark.parametrize("size", [100, 5000])
+def test_the_next_tokens_have_a_total_probability_of_one(size):
+    model, draw = new_model(size), np.random.default_rng(0)
     model.learn(draw.integers(0, 10, 20_000) ** 2, np.array([0, 20_000]))
-    texts = np.array([[4, 9, 16, token] for token in range(100)])
-    chances = np.exp(model.log_probabilities(texts.ravel(), np.arange(0, 401, 4)))
+    texts = np.array([[4, 9, 16, token] for token in range(size)])
+    chances = np.exp(model.log_gains(texts.ravel(), np.arange(size + 1) * 4)) / size
     assert chances[3::4].sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_scores_equal_a_plain_walk_through_the_classes():
+    def row_of(number, feature, history, group):
+        context = 0
+        for token in (history[-back] if back <= len(history) else -1 for back in feature.distances):
+            is_class = feature.of_classes and token >= 0
+            context = (
+                context + 1 + (int(tree.top_classes[token]) if is_class else token)
+            ) * odd % 2**64
+            context ^= context >> 29
+        table = int(tree.tiers[group]) * len(features) + number
+        return (table << 12) + ((context ^ group * odd % 2**64) >> 52)
+
+    def gain(history, token):
+        total, slot = 0, int(tree.slots[token])
+        while slot >= 0:
+            group, choice = divmod(slot, BRANCHES)
+            logits = sum(model.weights[row_of(*one, history, group)] for one in enumerate(features))
+            total += logits[choice] - np.logaddexp.reduce(logits + tree.priors[group])
+            slot = int(tree.parents[group])
+        return total
+
+    model, odd = new_model(700), 0x9E3779B185EBCA87
+    tree, features = model.tree, model.architecture.features
+    tokens = np.random.default_rng(1).integers(0, 26, 9000) ** 2
+    model.learn(tokens, np.arange(0, 9001, 30))
+    texts = tokens[:90].reshape(3, 30).tolist()
+    expected = [gain(text[:at], token) for text in texts for at, token in enumerate(text)]
+    assert model.log_gains(tokens[:90], np.arange(0, 91, 30)) == pytest.approx(expected, abs=1e-4)
+
+
+def test_context_tells_long_words_apart_among_a_quarter_of_a_million_tied_ones(spark):
+    one, other = "государственный", "международный"
+    rows = [(n, f"red {one} blue {other}") for n in range(200)]
+    rows += [(n, " ".join(f"w{n // 2}x{k}" for k in range(1000))) for n in range(526)]
+    model = train_language_model(documents(spark, rows))
+    asked = [f"red {one}", f"red {other}", f"red {one} blue {other}", f"red {one} blue {one}"]
+    scores = sorted(score_documents(documents(spark, list(enumerate(asked))), model).collect())
+    assert scores[0].score > scores[1].score + 0.5 and scores[2].score > scores[3].score + 0.5
+    assert len(np.unique(ClassTree(*model.tree.value).slots)) > 250_000
+
+
+def test_many_tasks_learn_about_as_much_as_one(spark, test_data):
+    docs, gains = spark.read.parquet(str(test_data / "sf0.01/documents.parquet")), []
+    for tasks in (1, 32):
+        training = docs.where("doc_id % 7 != 2").repartition(tasks)
+        model = train_language_model(training, topic=docs["lang"])
+        scores = score_documents(docs.where("doc_id % 7 = 2"), model).collect()
+        gains.append(sum(row.score - row.base_score for row in scores))
+    assert gains[1] == pytest.approx(gains[0], rel=0.1)
+
+
 def test_only_a_skip_feature_learns_across_a_gap():
     draw = random.Random(0)
     firsts = [draw.randrange(20) for _ in range(60_000)]
@@ -70,7 +122,7 @@ def test_only_a_skip_feature_learns_across_a_gap():
     for distance in (1, 2):
         model = new_model(60, features=(Feature((distance,)),))
         model.learn(tokens[:-300], offsets[:-100])
-        chances.append(np.exp(model.log_probabilities(tokens[-300:], offsets[:101])[2::3].mean()))
+        chances.append(np.exp(model.log_gains(tokens[-300:], offsets[:101])[2::3].mean()) / 60)
     assert chances[0] < 0.06 and chances[1] > 0.6
 
 
@@ -80,6 +132,8 @@ def test_the_most_frequent_rows_never_exceed_their_limit(spark):
     assert sizes == [0, 3, 8, 100]
 
 
-def test_frequent_tokens_get_leaves_of_their_own():
-    leaves = assign_leaves(10**6 // np.arange(1, 5001), 240)
-    assert leaves[:20].tolist() == list(range(20)) and set(leaves) == set(range(240))
+def test_every_token_has_its_own_slot_and_frequent_ones_lie_near_the_root():
+    masses = 10**6 // np.arange(1, 5001)
+    tree = ClassTree.build(np.arange(5000), masses, masses.sum() + 9, 6000)
+    assert len(set(tree.slots[:5000])) == 5000 and len(set(tree.slots[5000:])) == 1
+    assert tree.tiers[tree.slots[[0, 9, 4999]] // BRANCHES].tolist() == [0, 1, 2]
