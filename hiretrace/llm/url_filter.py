@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from hiretrace.llm.arrays import flatten, portions, run_bounds, run_sums, text_slices
 from hiretrace.llm.corpus import text_bytes, text_or_empty
-from hiretrace.llm.frequent import most_frequent
-from hiretrace.sources.scratch import materialize
 
 SLICE_BYTES = 2**20
 
@@ -34,6 +32,9 @@ MAX_ORDER = 63 // SYMBOL_BITS
 # One labelled URL in so many is kept from the models, to calibrate them.
 CALIBRATION_FOLDS = 5
 
+# A model learns from so many URLs. A long one counts once for every so many bytes.
+MAX_EXAMPLES, EXAMPLE_BYTES = 20_000, 128
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -74,17 +75,21 @@ class UrlModel:
 
 
 def filter_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], min_acceptance: float = 0.5
+    pages: DataFrame,
+    rules: Sequence[UrlRule],
+    min_acceptance: float = 0.5,
+    max_examples: int = MAX_EXAMPLES,
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``score`` and ``acceptance`` by row.
 
     The longest rule that fits gives the verdict, a blocking one among equals. Without one, ``rule``
     is null and the URL is blocked if its ``acceptance`` is below the limit. If the rules accept no
     URL or reject none, there is nothing to learn from: the score is null and the others are
-    allowed.
+    allowed. ``max_examples`` bounds the labelled rows that each model is fitted on.
 
     A URL that is null or has no ``://`` has an empty host and path, and goes to the model. Repeated
-    rows each count in training and each get a result.
+    rows each count in training and each get a result. A URL of any length is scored whole, other
+    columns are ignored, and no rows give no rows.
     """
     address = "://([^/?#]*)([^?#]*)"
     host = F.regexp_extract(text_or_empty("url"), address, 1)
@@ -96,7 +101,7 @@ def filter_urls(
     )
     ruled = parsed.withColumn("fit", _longest_rule(rules))
     labelled = ruled.select("url", (F.col("fit.verdict") == "allow").alias("accepted"))
-    if model := train_url_model(labelled):
+    if model := train_url_model(labelled, max_examples=max_examples):
         scored = ruled.withColumn("score", model.score("url"))
         scored = scored.withColumn("acceptance", model.acceptance(F.col("score")))
     else:
@@ -107,24 +112,31 @@ def filter_urls(
     return scored.select("page_id", "host", "path", "fit.rule", verdict, "score", "acceptance")
 
 
-def train_url_model(labelled: DataFrame, order: int = 6, max_grams: int = 2**19) -> UrlModel | None:
+def train_url_model(
+    labelled: DataFrame, order: int = 6, max_examples: int = MAX_EXAMPLES
+) -> UrlModel | None:
     """Learn from each ``url`` whose ``accepted`` is not null; None unless both kinds occur.
 
-    Grams of up to ``order`` symbols are counted over all of them. The models keep the most
-    frequent, up to ``max_grams``, which bounds the broadcast, and use a shorter context where a
-    gram is not kept.
+    Each kind's model has every gram of up to ``order`` symbols in its URLs. Of more than
+    ``max_examples``, a repeatable sample of about that many is taken, which bounds the broadcast.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
     examples = labelled.select(text_bytes("url").alias("text"), "accepted").dropna()
     is_held_out = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
 
-    tallies = examples.where(~is_held_out).mapInArrow(
+    training = examples.where(~is_held_out)
+    size = F.sum(F.floor(F.length("text") / EXAMPLE_BYTES) + 1)
+    sizes = dict(training.groupBy("accepted").agg(size).collect())
+    if len(sizes) < 2:
+        return None
+    own_size = F.when(F.col("accepted"), sizes[True]).otherwise(sizes[False])
+    sample = training.where(F.pmod(F.xxhash64("text", "accepted"), own_size) < max_examples)
+    tallies = sample.mapInArrow(
         partial(_gram_tallies, order=order), "gram bigint, rejected bigint, accepted bigint"
     )
     sums = tallies.groupBy("gram").agg(*(F.sum(c).alias(c) for c in ("rejected", "accepted")))
-    kept = most_frequent(materialize(sums, "grams"), F.expr("rejected + accepted"), max_grams)
-    grams, *counts = (column.to_numpy() for column in kept.sort_by("gram").columns)
+    grams, *counts = (column.to_numpy() for column in sums.toArrow().sort_by("gram").columns)
     if not all(count.any() for count in counts):
         return None
     models = [_markov_tables(grams[count > 0], count[count > 0]) for count in counts]
