@@ -2,7 +2,7 @@
 
 The index is partitioned by document: each row is a segment of a few megabytes of text with its own
 terms and their postings, the positions at which they occur. So the postings of a frequent term are
-spread over all segments, and neither building nor searching the index shuffles any of them.
+spread over all segments, and building the index shuffles none of them.
 
 A phrase is searched from its rarest term. That term's postings, less its offset in the phrase, are
 the candidate starts, and the postings of ever more frequent terms are intersected with them.
@@ -10,20 +10,18 @@ the candidate starts, and the postings of ever more frequent terms are intersect
 
 from __future__ import annotations
 
-import math
-import string
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiretrace.llm.arrays import (
+    TERM_SEPARATORS,
     list_column,
     offsets_of,
     portions,
@@ -33,16 +31,14 @@ from hiretrace.llm.arrays import (
     text_slices,
 )
 from hiretrace.llm.corpus import KEY_TYPE, document_key, drop_documents, text_bytes
-from hiretrace.sources.scratch import materialize, scratch_path, scratch_scope
+from hiretrace.llm.query_blocks import BROADCAST_BYTES, with_every_block
+from hiretrace.sources.scratch import scratch_path, scratch_scope
 from hiretrace.sources.sinks import replacing
 
-# Words are runs of ASCII letters and digits and of characters beyond ASCII.
-SEPARATORS = bytes(set(range(128)) - set((string.ascii_letters + string.digits).encode()))
-
 SEGMENT_BYTES = 2**22
 
-# The benchmark is broadcast in blocks of about this much text, with one pass over the index each.
-BLOCK_BYTES = 2**21
+# The executors pack the benchmark's windows in blocks of about this much text.
+BLOCK_BYTES = 2**19
 
 # So many candidate starts are held at a time.
 CANDIDATES = 2**20
@@ -52,6 +48,8 @@ INDEX_SCHEMA = (
     f"documents array<{KEY_TYPE}>, word_counts array<bigint>,"
     " terms array<binary>, frequencies array<int>, postings binary"
 )
+# ``windows`` holds the 32-bit fields of :class:`_Phrases`, row by row.
+_BLOCK_SCHEMA = "block bigint, vocabulary array<binary>, item_ids array<string>, windows binary"
 _MATCHES_SCHEMA = (
     f"document {KEY_TYPE}, n_words bigint,"
     " matches array<struct<start:bigint, end:bigint, item_id:string>>"
@@ -59,10 +57,8 @@ _MATCHES_SCHEMA = (
 
 
 class _Phrases(NamedTuple):
-    """The windows of a block of the benchmark. Rows of ``words`` hold indices into ``terms``."""
+    """The windows of a block of the benchmark, as indices into its items and its vocabulary."""
 
-    terms: pa.Array
-    item_ids: pa.Array
     items: np.ndarray
     lengths: np.ndarray
     words: np.ndarray
@@ -91,6 +87,7 @@ def search_index(
     window: int = 10,
     slop: int = 0,
     block_bytes: int = BLOCK_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Where the windows of the benchmark's items occur, for every indexed document.
 
@@ -100,26 +97,28 @@ def search_index(
     ``end`` that each ``item_id`` covers, ``n_hit`` the number of covered words among all
     ``n_words``, and ``item_ids`` the items in their order as strings.
 
-    Null and blank texts have no words, in documents and in items. Rows that agree in id and text
-    are one document. Items with the same id are one item, and a null id reads as the empty string.
+    Null and blank texts have no words, in documents and in items, and very long ones are searched
+    whole. Rows that agree in id and text are one document. Items with the same id are one item, and
+    a null id reads as the empty string. Other columns are ignored. Without items nothing matches,
+    and without documents there are no rows.
+
+    The index is scanned once. ``broadcast_bytes`` decides only how the benchmark gets to it.
     """
     if window < 1 or slop < 0:
         raise ValueError("window must be positive and slop not negative")
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     items = benchmark.select(item_id, text_bytes())
-    (size,) = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()
-    blocks = max(1, math.ceil((size or 0) / block_bytes))
-
-    def search_block(number: int) -> DataFrame:
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        phrases = tuple(_phrases(block.distinct().toArrow(), window))
-        shared = index.sparkSession.sparkContext.broadcast(phrases)
-        found = index.mapInArrow(partial(_search, phrases=shared, slop=slop), _MATCHES_SCHEMA)
-        stored = materialize(found.where("size(matches) > 0") if number else found, "matches")
-        shared.unpersist()
-        return stored
-
-    found = reduce(DataFrame.union, map(search_block, range(blocks)))
+    size = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()[0] or 0
+    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(size // block_bytes + 1))
+    # The first block reports every document, so an empty item makes sure that there is one.
+    blank = index.sparkSession.range(1, numPartitions=1).selectExpr("''", "binary('')", "id")
+    blocks = items.withColumn("block", number).union(blank).distinct().groupBy("block")
+    blocks = blocks.applyInArrow(lambda items: _packed_block(items, window), _BLOCK_SCHEMA)
+
+    # At most every second byte starts a word, and its window is packed as 32-bit numbers.
+    packed_size, spread = 2 * (window + 4) * size, F.hash("documents")
+    pairs = with_every_block(index, spread, blocks, packed_size, broadcast_bytes)
+    found = pairs.mapInArrow(partial(_search, window=window, slop=slop), _MATCHES_SCHEMA)
     matches = F.sort_array(F.array_distinct(F.flatten(F.collect_set("matches"))))
     return (
         found.groupBy("document", "n_words")
@@ -157,70 +156,75 @@ def _covered_words(matches: str) -> Column:
     """)
 
 
-def _segments(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
-    def cell(values: pa.Array) -> pa.Array:
-        return list_column([0, len(values)], values)
+def _cell(values: pa.Array) -> pa.Array:
+    return list_column([0, len(values)], values)
 
+
+def _segments(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, segment_bytes):
-        words, offsets = split_words(batch["text"], SEPARATORS)
+        words, offsets = split_words(batch["text"], TERM_SEPARATORS)
         encoded = words.dictionary_encode()
         terms = encoded.indices.to_numpy().astype(np.int64)
         postings = np.sort(terms << 32 | np.arange(len(terms))).astype("<u4")
         yield pa.record_batch(
             {
-                "documents": cell(batch["document"]),
-                "word_counts": cell(pa.array(np.diff(offsets))),
-                "terms": cell(encoded.dictionary.cast(pa.binary())),
-                "frequencies": cell(pa.array(np.bincount(terms), pa.int32())),
+                "documents": _cell(batch["document"]),
+                "word_counts": _cell(pa.array(np.diff(offsets))),
+                "terms": _cell(encoded.dictionary.cast(pa.binary())),
+                "frequencies": _cell(pa.array(np.bincount(terms), pa.int32())),
                 "postings": pa.array([postings.tobytes()]),
             }
         )
 
 
-def _phrases(items: pa.Table, window: int) -> _Phrases:
+def _packed_block(items: pa.Table, window: int) -> pa.Table:
     """The distinct windows of each item. A short one is filled up by repeating its last word."""
-    words, offsets = split_words(items["text"].combine_chunks(), SEPARATORS)
+    words, offsets = split_words(items["text"].combine_chunks(), TERM_SEPARATORS)
     encoded, sizes = words.dictionary_encode(), np.diff(offsets)
     windows = np.maximum(sizes - window + 1, sizes > 0)
     owners = np.repeat(np.arange(len(items)), windows)
     lengths = np.minimum(sizes, window)[owners]
     places = ranges(offsets[:-1], windows)[:, None] + _word_offsets(lengths, window)
     rows = np.column_stack([owners, lengths, encoded.indices.to_numpy()[places]])
-    rows = np.unique(rows.astype(np.int32), axis=0)
-    item_ids = items["item_id"].combine_chunks()
-    return _Phrases(encoded.dictionary, item_ids, rows[:, 0], rows[:, 1], rows[:, 2:])
+    return pa.table(
+        {
+            "block": items["block"][:1],
+            "vocabulary": _cell(encoded.dictionary.cast(pa.binary())),
+            "item_ids": _cell(items["item_id"].combine_chunks()),
+            "windows": [np.unique(rows.astype("<i4"), axis=0).tobytes()],
+        }
+    )
 
 
 def _word_offsets(lengths: np.ndarray, window: int) -> np.ndarray:
     return np.minimum(np.arange(window), lengths[:, None] - 1)
 
 
-def _search(
-    batches: Iterator[pa.RecordBatch], phrases: Broadcast, slop: int
-) -> Iterator[pa.RecordBatch]:
-    wanted = _Phrases(*phrases.value)
-    for batch in batches:
-        for segment in batch.to_struct_array():
-            word_counts = segment["word_counts"].values
-            bounds = offsets_of(word_counts.to_numpy())
-            postings = _Postings(segment, wanted.terms)
-            spans = [_merged(*found) for found in _occurrences(postings, wanted, bounds, slop)]
-            items, starts, ends = _merged(*np.hstack([np.empty((3, 0), np.int64), *spans]))
-            order = np.argsort(starts, kind="stable")
-            firsts = np.searchsorted(starts[order], bounds)
-            words_before = np.repeat(bounds[:-1], np.diff(firsts))
-            matches = struct_column(
-                start=starts[order] - words_before,
-                end=ends[order] - words_before,
-                item_id=wanted.item_ids.take(items[order]),
-            )
-            yield pa.record_batch(
-                {
-                    "document": segment["documents"].values,
-                    "n_words": word_counts,
-                    "matches": list_column(firsts, matches),
-                }
-            )
+def _search(batches: Iterator[pa.RecordBatch], window: int, slop: int) -> Iterator[pa.RecordBatch]:
+    for pair in (pair for batch in batches for pair in batch.to_struct_array()):
+        rows = np.frombuffer(pair["windows"].as_buffer(), "<i4").reshape(-1, window + 2)
+        wanted = _Phrases(rows[:, 0], rows[:, 1], rows[:, 2:])
+        word_counts = pair["word_counts"].values
+        bounds = offsets_of(word_counts.to_numpy())
+        postings = _Postings(pair, pair["vocabulary"].values)
+        spans = [_merged(*found) for found in _occurrences(postings, wanted, bounds, slop)]
+        items, starts, ends = _merged(*np.hstack([np.empty((3, 0), np.int64), *spans]))
+        order = np.argsort(starts, kind="stable")
+        firsts = np.searchsorted(starts[order], bounds)
+        words_before = np.repeat(bounds[:-1], np.diff(firsts))
+        matches = struct_column(
+            start=starts[order] - words_before,
+            end=ends[order] - words_before,
+            item_id=pair["item_ids"].values.take(items[order]),
+        )
+        found = pa.record_batch(
+            {
+                "document": pair["documents"].values,
+                "n_words": word_counts,
+                "matches": list_column(firsts, matches),
+            }
+        )
+        yield found.filter(np.diff(firsts) > 0) if pair["block"].as_py() else found
 
 
 class _Postings:

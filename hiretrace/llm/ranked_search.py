@@ -2,8 +2,8 @@
 
 The index is partitioned by document, so the list of a frequent term is spread over all segments and
 building it shuffles nothing. Impacts and weights come from the counts of the whole corpus, which
-makes the best documents of the corpus the best of their segments too. The executors pack the queries
-into blocks, and one scan of the index searches every segment for every block
+makes the best documents of the corpus the best of their segments too. The executors pack the
+queries into blocks, and one scan of the index searches every segment for every block
 (:mod:`~hiretrace.llm.impact_lists`).
 """
 
@@ -28,6 +28,7 @@ from hiretrace.llm.impact_lists import (
     build_segment,
     term_counts,
 )
+from hiretrace.llm.query_blocks import BROADCAST_BYTES, with_every_block
 from hiretrace.operators.joins import lookup
 from hiretrace.operators.sieve import sieve
 from hiretrace.sources.scratch import materialize
@@ -35,8 +36,8 @@ from hiretrace.sources.sinks import replacing
 
 SEGMENT_BYTES = 2**23
 
-# A block has about so many bytes of queries, and blocks are broadcast up to so many in all.
-BLOCK_BYTES, BROADCAST_BYTES = 2**20, 2**25
+# A block has about so many bytes of queries.
+BLOCK_BYTES = 2**20
 
 # What a query's term takes in a block beside its letters.
 _TERM_BYTES = 40
@@ -92,8 +93,8 @@ def rank_documents(
     """For the ``text`` of each ``item_id``, the ``count`` best documents with a score above 0.
 
     Each has its ``rank`` from 1, its ``doc_id`` and its exact ``score``, in which every term of the
-    query counts once. Equal scores go to the lower id, and to a null id last. Rows with one item id,
-    null included, are one query with the terms of them all; a query without a known term finds
+    query counts once. Equal scores go to the lower id, and to a null id last. Rows with one item
+    id, null included, are one query with the terms of them all; a query without a known term finds
     nothing. Other columns are ignored.
 
     Queries of up to ``broadcast_bytes`` go to the tasks that scan the index. More of them meet the
@@ -107,18 +108,14 @@ def rank_documents(
     block = F.pmod(F.xxhash64("item_id"), F.lit(size // BLOCK_BYTES + 1)).alias("block")
     blocks = items.groupBy(block).agg(F.expr("sort_array(collect_list((item_id, terms))) queries"))
 
-    # Every segment is in one lane, and every lane gets all blocks.
-    is_small = size <= broadcast_bytes
-    lanes = 1 if is_small else int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    segments = index.segments.withColumn("lane", F.pmod(F.hash("doc_ids", "norms"), F.lit(lanes)))
-    pairs = segments.join(blocks.hint("broadcast" if is_small else "merge"), "lane")
+    spread = F.hash("doc_ids", "norms")
+    pairs = with_every_block(index.segments, spread, blocks, size, broadcast_bytes)
     schema = f"item_id {dict(queries.dtypes)['item_id']}, doc_id bigint, score bigint"
     found = pairs.mapInArrow(partial(_search, count=count), schema)
 
     best_first = Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
-    ranked = found.select("item_id", F.row_number().over(best_first).alias("rank"), "doc_id", "score")
-    return ranked.where(F.col("rank") <= count)
+    rank = F.row_number().over(best_first).alias("rank")
+    return found.select("item_id", rank, "doc_id", "score").where(F.col("rank") <= count)
 
 
 def _weighted_terms(index: ImpactIndex, queries: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from hiretrace.llm import jobs, phrase_index, sql
 from hiretrace.llm.phrase_index import build_index, drop_contaminated, open_index, search_index
 from tests.llm import brute_force
-from tests.llm.support import ODD_TEXTS, documents, frame, odd_rows, prose
+from tests.llm.support import ODD_TEXTS, documents, frame, odd_rows, plan_of, prose
 from tests.support.tables import assert_same_rows, run_sql, tuples
 
 
@@ -54,6 +54,15 @@ def test_few_distinct_words_in_many_segments_and_blocks(spark, tmp_path, monkeyp
     check(found, rows, items, window=4, slop=slop)
 
 
+def test_a_benchmark_beyond_the_broadcast_bound_takes_one_scan_and_no_broadcast(spark, tmp_path):
+    rows, items = [(n, prose(n)) for n in range(60)], [(n, prose(n, 15)) for n in range(0, 400, 3)]
+    index = build_index(documents(spark, rows), str(tmp_path / "index"), segment_bytes=9000)
+    found = search_index(index, benchmark(spark, items), block_bytes=1000, broadcast_bytes=0)
+    assert plan_of(found).count("FileScan parquet [documents") == 1
+    assert "Broadcast" not in plan_of(found)
+    check(found, rows, items)
+
+
 def test_matches_count_words_from_the_start_of_their_document(spark, tmp_path):
     docs = documents(spark, [(n, "x " * n + "alpha y beta") for n in range(4)])
     index = build_index(docs, str(tmp_path / "index"))
