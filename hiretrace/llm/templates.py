@@ -16,7 +16,8 @@ comparisons, ``in``, ``and``, ``or``, ``not``, ``a if test else b`` and the ``FU
 ``VARIABLES``. Nothing else compiles, and no template text is ever executed, so a template from an
 untrusted source can reach neither files nor objects, and always ends.
 
-Whatever comes from a message is escaped on output, so that it cannot hold a control string.
+Whatever comes from a message is escaped on output, so that it can neither hold a control string nor
+make one together with what stands next to it.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ import operator
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 FUNCTIONS = {
@@ -78,7 +81,9 @@ _TAG_REST = {
     )
 }
 _STRING_OR_FILTER = re.compile(rf"{_STRING} | \|\s*(\w+)", re.DOTALL | re.VERBOSE)
-_ESCAPED = re.compile(r"\\(.)", re.DOTALL)
+# An escape that stands for nothing.
+_FENCE = "\\~"
+_ESCAPED = re.compile(r"\\(?:~|(.))", re.DOTALL)
 
 
 class TemplateError(ValueError):
@@ -174,12 +179,23 @@ def compile_template(
 
 
 def escaper(control_strings: Sequence[str]) -> Callable[[str], str]:
-    """A function that doubles backslashes and puts one after the start of each control string."""
-    if any(len(control) < 2 or "\\" in control for control in control_strings):
-        raise TemplateError("a control string has at least two characters and no backslash")
+    """A function that doubles backslashes and puts one after the start of each control string.
+
+    An end of the text that could make a control string with its neighbour is fenced off.
+    """
+    if any(len(control) < 2 or set(control) & set(_FENCE) for control in control_strings):
+        raise TemplateError("a control string has two or more characters, and no backslash or ~")
     starts = (f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in control_strings)
     pattern = re.compile("|".join([r"\\", *starts]))
-    return lambda text: pattern.sub(r"\g<0>\\", text)
+    cuts = [(whole[:at], whole[at:]) for whole in control_strings for at in range(1, len(whole))]
+    heads, tails = tuple(head for head, _ in cuts), tuple(tail for _, tail in cuts)
+    middles = {tail[:end] for tail in tails for end in range(1, len(tail))}
+
+    def escape(text: str) -> str:
+        before = _FENCE * (text.startswith(tails) or text in middles)
+        return before + pattern.sub(r"\g<0>\\", text) + _FENCE * text.endswith(heads)
+
+    return escape
 
 
 def unescape(text: str) -> str:
@@ -318,9 +334,12 @@ def _summands(expression: Expression) -> list[Expression]:
 
 
 def _is_text(expression: Expression) -> bool:
-    """Whether an expression is a literal text, or a choice that has one."""
-    if isinstance(expression, Call) and expression.function is _choose:
-        return any(_is_text(part) for arm in expression.arguments[1:] for part in _summands(arm))
+    """Whether an expression is a literal text, or a sum, choice or function of one."""
+    match expression:
+        case Call(function, (_, *arms)) if function is _choose:
+            return any(map(_is_text, arms))
+        case Call(function, arguments) if function in (operator.add, *FUNCTIONS.values()):
+            return any(map(_is_text, arguments))
     return isinstance(expression, Constant) and isinstance(expression.value, str)
 
 
@@ -348,9 +367,40 @@ def _evaluator(expression: Expression) -> Callable[[Turn], object]:
         case Variable(name):
             return VARIABLES[name]
     function, arguments = expression.function, [_evaluator(a) for a in expression.arguments]
+    if function is _choose:
+        test, then, otherwise = arguments
+        return lambda turn: then(turn) if test(turn) else otherwise(turn)
+    if function is _OPERATORS[ast.And]:
+        return reduce(lambda first, rest: lambda turn: first(turn) and rest(turn), arguments)
+    if function is _OPERATORS[ast.Or]:
+        return reduce(lambda first, rest: lambda turn: first(turn) or rest(turn), arguments)
     return lambda turn: function(*[argument(turn) for argument in arguments])
 
 
+def _stretches(expression: Expression) -> Callable[[Turn], list[tuple[str, bool]]]:
+    """An expression's text in stretches, each with whether the template itself spells it out."""
+    if not _is_text(expression):
+        value = _evaluator(expression)
+        return lambda turn: [(str(value(turn)), False)]
+    if isinstance(expression, Constant):
+        return lambda turn: [(expression.value, True)]
+    function, parts = expression.function, [_stretches(a) for a in expression.arguments]
+    if function is operator.add:
+        return lambda turn: parts[0](turn) + parts[1](turn)
+    if function is _choose:
+        holds = _evaluator(expression.arguments[0])
+        return lambda turn: parts[1 if holds(turn) else 2](turn)
+
+    def filtered(turn: Turn) -> list[tuple[str, bool]]:
+        texts, origins = zip(*parts[0](turn))
+        # A stretch ends where the function puts a letter that is appended to it.
+        ends = [len(function(prefix + "x")) - 1 for prefix in accumulate(texts)]
+        whole = function("".join(texts))
+        return [(whole[start:end], own) for start, end, own in zip([0, *ends], ends, origins)]
+
+    return filtered
+
+
 def _renderer(
     nodes: Sequence[Node], escape: Callable[[str], str], marked: bool = False
 ) -> Renderer:
@@ -368,8 +418,10 @@ def _step(node: Node, escape: Callable[[str], str], marked: bool) -> Renderer:
         case Constant(text):
             return lambda turn, out: out.write(text)
         case Variable() | Call():
-            value = _evaluator(node)
-            return lambda turn, out: out.write(escape(str(value(turn))))
+            stretches = _stretches(node)
+            return lambda turn, out: out.write(
+                "".join([text if is_own else escape(text) for text, is_own in stretches(turn)])
+            )
         case Branch(test, then, otherwise):
             holds = _evaluator(test)
             yes, no = _renderer(then, escape, marked), _renderer(otherwise, escape, marked)

@@ -153,3 +153,40 @@ def test_turns_with_one_number_are_rendered_by_many_tasks_in_their_order(spark,
     assert "".join(part.text for part in parts) == f"<chat>\n{turns}</chat>"
     by_task = Counter(part.task for part in parts for _ in range(part.n_turns))
     assert max(by_task.values()) < len(rows) / 3
+
+
+def test_a_filter_on_a_concatenation_keeps_the_templates_own_markers():
+    body = "{{ (' <S>' + message.role + '<S>' + message.content) | lower | trim }}"
+    assert render(in_loop(body), ("İ<S>", " A ")) == (f"<s>{'İ'.lower()}<\\s><s> a", [])
+
+
+def test_a_guard_keeps_what_follows_from_being_evaluated():
+    body = (
+        "{{ loop.index0 and 5 % loop.index0 }}{{ loop.first or 7 % loop.index0 }}"
+        "{{ (9 % loop.index0 if loop.index0 else 1) + 1 }};"
+    )
+    assert render(in_loop(body), *[("user", "")] * 3)[0] == "0True2;001;112;"
+
+
+FORGERIES = st.text("<s>\\~ S", max_size=4)
+TEMPLATE_PARTS = st.sampled_from(
+    [
+        *("<", "s", ">", "<s", "s>", "<s>"),
+        *("{{ message.role }}", "{{ message.content | lower }}", "{{ '<' + message.role + '>' }}"),
+        "{{ (message.role + 's' + message.content) | trim }}",
+        "{% generation %}{{ message.content + message.role }}{% endgeneration %}",
+    ]
+)
+
+
+@given(st.lists(TEMPLATE_PARTS, max_size=6), st.lists(st.tuples(FORGERIES, FORGERIES), max_size=3))
+def test_no_message_adds_a_control_string_to_any_template(parts, messages):
+    source = in_loop("".join(parts))
+    own, _ = render(source, *[("", "")] * len(messages))
+    assert render(source, *messages)[0].count("<s>") <= own.count("<s>")
+
+
+@given(st.lists(FORGERIES))
+def test_escaped_neighbours_make_no_control_string_and_are_read_back(texts):
+    joined = "".join(map(templates.escaper(["<s>"]), texts))
+    assert "<s>" not in joined and templates.unescape(joined) == "".join(texts)
