@@ -14,10 +14,13 @@ import math
 from collections.abc import Iterator
 from itertools import count, cycle, islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiretrace.llm.corpus import text_or_empty
+from hiretrace.llm.prefix_sums import block, block_offsets, with_offsets
+from hiretrace.sources.scratch import materialize
 from hiretrace.sources.sinks import replacing
 
 TABLE_SIZE = 65_537
@@ -41,7 +44,8 @@ def assign_shards(docs: DataFrame, shards: int, table_size: int = TABLE_SIZE) ->
     """Every row of ``docs`` with its ``shard``, which replaces any column of that name.
 
     The place depends on ``doc_id`` alone, so it survives edits of the text, and repeated rows lie
-    together. Rows with a null id are placed by their text. Nothing is shuffled.
+    together. Rows with a null id are placed by their text, of any length, with null as the empty
+    one. Nothing is shuffled, and no rows give no rows.
     """
     # As one literal, the table reaches the plan without any Python on the executors.
     owners = F.lit(",".join(map(str, lookup_table(shards, table_size))))
@@ -54,32 +58,38 @@ def assign_shards(docs: DataFrame, shards: int, table_size: int = TABLE_SIZE) ->
     return rows.join(F.broadcast(table), "slot").select("row.*", F.col("owner").alias("shard"))
 
 
-def in_shard_order(placed: DataFrame, *order: Column) -> DataFrame:
-    """Range-sort placed rows by ``shard``, then by ``order``; a large shard spans several tasks."""
-    keyed = placed.select(F.struct("*").alias("row"), F.struct(*order).alias("order"))
-    return keyed.orderBy("row.shard", "order").select("row.*")
+def with_stored_positions(docs: DataFrame) -> DataFrame:
+    """Number the rows from 0 in the order in which Spark wrote them, as the column ``position``.
 
-
-def stored_order() -> list[Column]:
-    """Sort keys that put the rows of a scanned table into the order in which Spark wrote them.
-
-    A file's name holds the number of its task and its own number within that task. Both outgrow
-    their padding in a large table, so the names alone would sort ``part-100000`` too early.
+    Only the number of rows in each file is shuffled. A table that is not read from files is written
+    first. A file's name holds the number of its task and its own number within that task. Both
+    outgrow their padding in a large table, so the names alone would sort ``part-100000`` too early.
     """
-    name = F.substring_index(F.input_file_name(), "/", -1)
+    try:
+        origin = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_stored_positions(materialize(docs, "ordered"))
+    rows = docs.drop("position").select(F.struct("*"), origin["file_path"], origin["row_index"])
+    rows = rows.toDF("row", "file", "at")
+    name = F.substring_index("file", "/", -1)
     task = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("bigint")
-    return [task, F.length(name), name, F.input_file_block_start(), F.monotonically_increasing_id()]
+    files = rows.groupBy("file").agg((F.max("at") + 1).alias("size"))
+    files, size = materialize(files.select("*", block(F.lit(0), task)), "files"), F.col("size")
+    starts = with_offsets(files, block_offsets(files, size), size, F.length(name), "file")
+    # There is a row for each file, as in the list that Spark itself keeps for the scan.
+    placed = rows.join(F.broadcast(starts.select("file", "offset")), "file")
+    return placed.select("row.*", F.expr("offset + at AS position"))
 
 
-def write_shards(placed: DataFrame, path: str) -> DataFrame:
+def write_shards(placed: DataFrame, path: str, order: str | None = None) -> DataFrame:
     """Replace ``path`` by a Parquet folder ``shard=N`` for each shard, and return it as stored.
 
-    Adaptive execution sizes the files, so a shard of any size is written by as many tasks as
-    needed.
+    A shard of any size is written by as many tasks as needed. With the column ``order``, its rows
+    rise in that column within each file and from one file to the next.
     """
+    arranged = placed.orderBy("shard", order) if order else placed.hint("rebalance", "shard")
     with replacing(placed.sparkSession, path) as staged:
-        writer = placed.hint("rebalance", "shard").write
-        writer.parquet(staged, partitionBy="shard", compression="zstd")
+        arranged.write.parquet(staged, partitionBy="shard", compression="zstd")
     return placed.sparkSession.read.schema(placed.schema).parquet(path)
 
 

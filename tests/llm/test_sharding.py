@@ -8,16 +8,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from hiretrace.llm import jobs
-from hiretrace.llm.sharding import (
-    TABLE_SIZE,
-    assign_shards,
-    in_shard_order,
-    lookup_table,
-    stored_order,
-)
+from hiretrace.llm.sharding import TABLE_SIZE, assign_shards, lookup_table, with_stored_positions
+from tests.llm.brute_force import shard_table
 from tests.llm.support import documents, odd_rows, plan_of, stored_rows
 from tests.support.tables import assert_same_rows, read_rows, tuples
 
@@ -45,15 +39,14 @@ def test_an_impossible_table_is_refused(shards, size):
 
 
 def test_odd_rows_are_placed_by_id_or_else_by_text(spark):
-    rows, table = [*odd_rows(), (None, None)], lookup_table(5, 101)
+    rows, table = [*odd_rows(), (None, None)], shard_table(5, 101)
     docs = documents(spark, rows, clashing=True)
     placed = assign_shards(docs, 5, 101)
     assert sorted(placed.columns) == sorted(docs.columns)
     assert "BroadcastHashJoin" in plan_of(placed)
-    ordered = tuples(in_shard_order(placed, F.col("text")).select("doc_id", "shard"))
     keys = [(row[1] or "") if row[0] is None else str(row[0]) for row in rows]
-    assert_same_rows(ordered, [(row[0], shard_of(key, table)) for row, key in zip(rows, keys)])
-    assert ordered == sorted(ordered, key=lambda row: row[1])
+    expected = [(row[0], shard_of(key, table)) for row, key in zip(rows, keys)]
+    assert_same_rows(tuples(placed.select("doc_id", "shard")), expected)
 
 
 def test_the_stored_order_holds_where_file_numbers_outgrow_their_padding(spark, tmp_path):
@@ -61,14 +54,14 @@ def test_the_stored_order_holds_where_file_numbers_outgrow_their_padding(spark,
     for at, (task, number) in enumerate(files):
         rows = pa.table({"doc_id": range(3 * at, 3 * at + 3), "text": ["c", "b", "a"]})
         pq.write_table(rows, tmp_path / f"part-{task:05}-job-c{number:03}.parquet")
-    placed = assign_shards(spark.read.parquet(str(tmp_path)), 1, 7)
-    ordered = in_shard_order(placed, *stored_order())
-    assert [row.doc_id for row in ordered.collect()] == list(range(15))
+    for docs in (spark.read.parquet(str(tmp_path)), spark.range(15).toDF("doc_id")):
+        numbered = with_stored_positions(docs).select("doc_id", "position")
+        assert_same_rows(tuples(numbered), [(number, number) for number in range(15)])
 
 
 def test_the_job_stores_every_document_once(spark, corpus_dir, tmp_path):
     listed = jobs.document_shards(spark, corpus_dir, shards=4, output=str(tmp_path / "shards"))
-    rows, table = stored_rows(corpus_dir, "documents", "doc_id", "text"), lookup_table(4)
+    rows, table = stored_rows(corpus_dir, "documents", "doc_id", "text"), shard_table(4, TABLE_SIZE)
     expected = [(doc_id, shard_of(str(doc_id), table), text) for doc_id, text in rows]
     stored = [(row.doc_id, row.shard, row.text) for row in read_rows(tmp_path / "shards")]
     assert_same_rows(stored, expected)
