@@ -88,7 +88,8 @@ def format_conversations(
 
     Every row is a turn, repeated or not. Turns are ordered by ``turn`` with null last, then by role
     and text. A null role or text is empty, and the rows with a null id are one conversation. Even
-    rows that agree in every column are spread over the tasks.
+    rows that agree in every column are spread over the tasks. Other columns are ignored, and no
+    rows give no rows.
     """
     render = compile_template(
         chat_format.template, chat_format.control_strings, chat_format.constants

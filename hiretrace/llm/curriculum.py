@@ -51,7 +51,9 @@ def plan_mix(
 
     A null source is one like any other. Sources without a schedule and documents of size 0 or null
     get no positions. Repeated rows are separate documents, and ids may be null; however many rows
-    share an id, they are spread over the tasks.
+    share an id, they are spread over the tasks, and such ties are laid out from the smallest up. A
+    very long document is used whole or not at all. ``row`` holds all columns, whatever their names,
+    and no rows give no rows.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block_bits = math.ceil(math.log2(BLOCKS_PER_PARTITION * partitions))

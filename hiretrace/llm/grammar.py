@@ -5,9 +5,9 @@ one grammar in which every rule is a pair of symbols. A symbol's *transfer matri
 reading it from each state into each state, and a rule's matrix is the min-plus product of those of
 its halves. So a stretch that many sequences share is solved once.
 
-An entry of a matrix is ``cost * states + rank``. The rank orders the paths that leave one state, and
-settles ties without spelling any path out. A path is kept as a rope: a rule stores only the state
-between its halves, which points to one entry of each half.
+An entry of a matrix is ``cost * states + rank``. The rank orders the paths that leave one state,
+and settles ties without spelling any path out. A path is kept as a rope: a rule stores only the
+state between its halves, which points to one entry of each half.
 """
 
 from __future__ import annotations

@@ -47,8 +47,8 @@ _SHARD_TYPE = f"struct<level_words:array<bigint>, {', '.join(f'{n}:binary' for n
 class LineTable:
     """The lines of at least ``min_length`` code points that occur in two or more documents.
 
-    ``shards`` has each ``shard`` number with its ``arrays``. The ``resident`` ones are numbered from
-    0, and the ``remote`` ones after them; a shard without lines has no row.
+    ``shards`` has each ``shard`` number with its ``arrays``. The ``resident`` ones are numbered
+    from 0, and the ``remote`` ones after them; a shard without lines has no row.
     """
 
     shards: DataFrame
@@ -66,9 +66,10 @@ def remove_shared_lines(
     """Drop each line that ``min_documents`` hold from all of them but the one with the largest id.
 
     Texts are cut at line feeds. Lines are compared without the ASCII white space around them and
-    with A to Z in lower case, by a 128-bit hash; those under ``min_length`` code points always stay.
-    Each row gives its ``doc_id``, its ``n_lines``, the numbers from 0 of the ``dropped`` ones, and
-    the ``text`` of the others. ``resident_lines`` bounds the broadcast and changes no result.
+    with A to Z in lower case, by a 128-bit hash; those under ``min_length`` code points always
+    stay. Each row gives its ``doc_id``, its ``n_lines``, the numbers from 0 of the ``dropped``
+    ones, and the ``text`` of the others. ``resident_lines`` bounds the broadcast and changes no
+    result.
 
     A null or empty text is one empty line, and a text that loses every line is empty. Rows with one
     id count as one document and keep or lose a line together, so a repeated row makes no line more

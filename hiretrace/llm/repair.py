@@ -10,8 +10,8 @@ whole conversation, although no task ever holds it.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import groupby
 from operator import itemgetter
 
@@ -97,8 +97,8 @@ def repair_report(parts: DataFrame, expected: DataFrame | None = None) -> DataFr
     """
     lines = F.transform("turns", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
     rows = parts.withColumn("text", F.concat_ws("\n", lines))
-    columns = ("conv_id", *COUNTS, "audit")
-    report = rows.where("n_parts = 1").select(*columns, F.sha2("text", 256).alias("repaired_sha256"))
+    columns, digest = ("conv_id", *COUNTS, "audit"), F.sha2("text", 256).alias("repaired_sha256")
+    report = rows.where("n_parts = 1").select(*columns, digest)
     long = rows.where("n_parts > 1").select(*columns, "part", F.col("text").cast("binary"))
     long = long.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     report = report.union(long.mapInArrow(_digest_parts, report.schema))
@@ -107,7 +107,7 @@ def repair_report(parts: DataFrame, expected: DataFrame | None = None) -> DataFr
 
     key = F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("conversation")
     known = report.select(key, *report.columns[1:])
-    nothing = dict.fromkeys(COUNTS, 0) | {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    nothing = {"audit": "", "repaired_sha256": sha256().hexdigest()} | dict.fromkeys(COUNTS, 0)
     report = expected.select(key).distinct().join(known, "conversation", "full").fillna(nothing)
     return report.select("conversation.conv_id", *known.columns[1:])
 
@@ -206,7 +206,7 @@ def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     schema = pa.schema(schema | dict.fromkeys(("audit", "repaired_sha256"), pa.string()))
     rows = (row for batch in text_slices(batches, SLICE_BYTES) for row in batch.to_pylist())
     for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-        totals, audits, digest, separator = dict.fromkeys(COUNTS, 0), [], hashlib.sha256(), b""
+        totals, audits, digest, separator = dict.fromkeys(COUNTS, 0), [], sha256(), b""
         for part in parts:
             totals = {name: min(total + part[name], _LARGEST) for name, total in totals.items()}
             audits.append(part["audit"])

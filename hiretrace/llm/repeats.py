@@ -69,20 +69,19 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, passes: int = 2) -> Da
     within one document stay too. ``kept`` is binary, because a range can end inside a character.
 
     The buckets are worked off in ``passes``: each reads the texts once more, and divides the disk
-    that the shuffle needs, which in a single pass is about 2.5 times the size of the texts. A
-    corpus so large that its excerpts need several shuffles gets that many passes for each.
+    that the shuffle needs, which in a single pass is about 2.5 times the size of the texts. A pass
+    over more than ``FAN_OUT`` buckets relays its excerpts through a second shuffle of that size.
 
     Null is the empty text. Rows that agree in id and text are one document. Different texts with
-    one id take nothing from each other, and a null id comes after all others.
+    one id take nothing from each other, and a null id comes after all others. A very long text is
+    searched whole, other columns are ignored, and no rows give no rows.
     """
     if min_length < 16 or passes < 1:
         raise ValueError("min_length must be at least 16, and passes at least 1")
     spark, texts = docs.sparkSession, _distinct_texts(docs)
     (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
     cores = spark.sparkContext.defaultParallelism
-    all_buckets = (size or 1) / BUCKET_BYTES
-    passes *= len(_route_widths(math.ceil(all_buckets / passes)))
-    buckets = max(math.ceil(all_buckets / passes), cores)
+    buckets = max(math.ceil((size or 1) / BUCKET_BYTES / passes), cores)
     tasks = min(max(math.ceil(buckets / BUCKETS_PER_TASK), cores), MAX_TASKS)
     hot_anchors = spark.sparkContext.broadcast(_hot_anchors(texts, min_length))
 

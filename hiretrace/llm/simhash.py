@@ -9,7 +9,8 @@ of each pair is verified. No link is lost, and copies of one fingerprint are com
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import combinations, islice, repeat
 
@@ -33,6 +34,9 @@ KEY_BLOCKS = 3
 # Pairs are formed only in buckets up to this size. A larger one is split again on its free bits.
 BUCKET_SIZE = 64
 
+# A megabyte of text and the rest of its last word.
+_PORTION = re.compile(rb".{1,1048576}+\S*+", re.DOTALL)
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
@@ -43,7 +47,8 @@ def near_duplicate_groups(
     lowest id that a chain of links reaches, and ``representative`` the key of that document.
 
     Null and blank texts have the fingerprint 0, which is linked like any other. Repeated rows each
-    get a result. A null id is never the lowest unless its component has no other.
+    get a result. A null id is never the lowest unless its component has no other. A very long text
+    is hashed in portions, other columns are ignored, and no rows give no rows.
     """
     fingerprinted = materialize(fingerprints(docs, shingle_words), "fingerprints")
     lowest = F.min_by("document", F.struct(F.isnull("document.doc_id"), "document"))
@@ -145,10 +150,20 @@ def _fingerprint_batches(
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     """The bits that are set in more than half of the shingles' hashes, as a signed number."""
-    words = text.lower().split()
-    shifted = (islice(words, shift, None) for shift in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), "<u8")
-    bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
-    majority = bits.sum(axis=0, dtype=np.uint32) > len(hashes) // 2
-    return int(np.packbits(majority, bitorder="little").view("<i8")[0])
+    votes, voters = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), "<u8")
+        bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
+        votes, voters = votes + bits.sum(axis=0, dtype=np.uint32), voters + len(hashes)
+    return int(np.packbits(votes > voters // 2, bitorder="little").view("<i8")[0])
+
+
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
+    """The shingles of one portion of a text after the other. Fewer words than ``size`` make one."""
+    words, is_short = [], True
+    for portion in _PORTION.finditer(text):
+        words = words[max(len(words) - size + 1, 0) :] + portion[0].lower().split()
+        is_short &= len(words) < size
+        yield map(b" ".join, zip(*(islice(words, shift, None) for shift in range(size))))
+    if is_short and words:
+        yield [b" ".join(words)]

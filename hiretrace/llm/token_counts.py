@@ -52,7 +52,8 @@ def count_tokens(
     decides what is fast, never what a count is.
 
     Nothing is added to a text or cut from it, and a special token's string in it counts as that
-    token. Null is the empty text. Every row gets a result, whatever its id.
+    token. Null is the empty text. Every row gets a result, whatever its id. Other columns are
+    ignored, and no rows give no rows.
     """
     definition, specials = _read_tokenizer(tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes())

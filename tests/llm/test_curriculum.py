@@ -7,6 +7,7 @@ from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest, xxh64_intdigest
 
 from hiretrace.llm import jobs
 from hiretrace.llm.curriculum import MixBudget, cycled_schedules, plan_mix, training_order
@@ -20,6 +21,12 @@ def schedules(spark, **weights):
     return spark.createDataFrame(rows, "source string, weights array<double>")
 
 
+def lot(doc_id):
+    """Spark's hash of the seed 0 and an id."""
+    digest = xxh64_digest(doc_id.to_bytes(8, "little"), xxh64_intdigest(bytes(4), 42))
+    return int.from_bytes(digest, signed=True)
+
+
 def expected_targets(rows):
     sizes = Counter()
     for text, source in rows:
@@ -36,7 +43,10 @@ def test_the_job_meets_its_targets_however_it_is_partitioned(spark, corpus_dir):
         assert row.taken in (0, row.size, 2 * row.size)
         assert row.source_size == sizes[row.source]
         assert row.target == pytest.approx(targets[row.source])
-    for source, rows in by_source.items():
+    for (source, rows), weights in zip(sorted(by_source.items()), cycle(jobs.SCHEDULES)):
+        rows.sort(key=lambda row: lot(row.doc_id))
+        expected = brute_force.training_positions([r.size for r in rows], targets[source], weights)
+        assert [row.positions for row in rows] == [pytest.approx(p, abs=1e-5) for p in expected]
         miss = sum(row.taken for row in rows) - targets[source]
         assert abs(miss) <= max(row.size for row in rows) / 2
     with settings(spark, {"spark.sql.shuffle.partitions": "13"}):

@@ -67,7 +67,9 @@ def test_without_documents_or_queries_nothing_is_found(spark, tmp_path):
 def test_stopping_early_gives_what_reading_everything_gives(monkeypatch, seed):
     draw = random.Random(seed)
     segment = lists_of([prose(draw.randrange(60), draw.randrange(1, 30), 12) for _ in range(150)])
-    lists = segment.find(pa.array({term.encode() for term in brute_force.terms(prose(seed, 4, 14))}))
+    lists = segment.find(
+        pa.array({term.encode() for term in brute_force.terms(prose(seed, 4, 14))})
+    )
     asked = lists, np.array([draw.choice((1, 1, 900)) for _ in lists]), draw.choice((1, 3, 200))
     monkeypatch.setattr(impact_lists, "FIRST_DEPTH", 150)
     everything = segment.best(*asked)

@@ -62,7 +62,9 @@ def test_alternating_conversations_share_a_few_rules():
     assert len(rules) == 11
 
 
-@pytest.mark.parametrize("costs", [EditCosts(), EditCosts(rerole=5, delete=9, insert=1, truncated=4)])
+@pytest.mark.parametrize(
+    "costs", [EditCosts(), EditCosts(rerole=5, delete=9, insert=1, truncated=4)]
+)
 def test_every_short_conversation_gets_the_first_of_its_cheapest_audits(monkeypatch, costs):
     monkeypatch.setattr(turn_edits, "GRAMMAR_SYMBOLS", 900)
     texts = ["".join(some) for size in range(4) for some in product("suaxSUAX-", repeat=size)]

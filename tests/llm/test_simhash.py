@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
+import tracemalloc
 from itertools import combinations
 
 import pytest
 
-from hiretrace.llm import jobs
+from hiretrace.llm import jobs, simhash
 from hiretrace.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 from tests.llm import brute_force
 from tests.llm.support import documents, odd_rows, prose, stored_rows
@@ -54,3 +56,21 @@ def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(tuples(kept.select("doc_id", "text")), [copies[0], *others[1:4]])
+
+
+@pytest.mark.parametrize("size", [1, 3, 5])
+def test_hashing_in_portions_changes_no_fingerprint(monkeypatch, size):
+    monkeypatch.setattr(simhash, "_PORTION", re.compile(rb".{1,4}\S*", re.DOTALL))
+    for text in (prose(1), "one        two", "a b c d", " " * 9):
+        assert simhash._fingerprint(
+            text.encode(), size
+        ) % 2**64 == brute_force.fingerprint(text, size)
+
+
+def test_a_text_of_twenty_megabytes_takes_little_memory():
+    text = b"extraordinarily uncharacteristic counterrevolutionaries " * 360_000
+    tracemalloc.start()
+    simhash._fingerprint(text, 3)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 30 * 2**20
