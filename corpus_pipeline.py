@@ -2,51 +2,68 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its
 result is stored as Parquet before the next one starts. All but the last return their input's
-columns. Null, empty and repeated values are treated as the operator that a stage calls describes.
+columns, whatever their names. Texts of any length are taken whole, and no rows give no rows. The
+output has a folder ``shard=N`` for each shard, with its rows in the order of their ``position``.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hiretrace.llm.corpus import BENCHMARK, DOCUMENTS
+from hiretrace.llm.corpus import BENCHMARK, read_documents
 from hiretrace.llm.curriculum import cycled_schedules, plan_mix, training_order
 from hiretrace.llm.jobs import SCHEDULES, SHARDS
 from hiretrace.llm.phrase_index import drop_contaminated
 from hiretrace.llm.quality import drop_low_quality
-from hiretrace.llm.sharding import assign_shards, in_shard_order, stored_order
+from hiretrace.llm.sharding import assign_shards, with_stored_positions, write_shards
 from hiretrace.llm.simhash import drop_near_duplicates
 from hiretrace.session import build_session
 from hiretrace.sources.scratch import materialize, releasing_shuffles
-from hiretrace.sources.sinks import write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive, or outliers in their language and source."""
+    """Drop documents that are short, repetitive, or outliers in their language and source.
+
+    Null and empty texts are short. A null language or source is one of its own, and repeated rows
+    stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near duplicates."""
+    """Keep the document with the lowest id of each group of near duplicates.
+
+    Null and empty texts are one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts match nothing, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, BENCHMARK.read(spark, sf_dir), window=10)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give a row for each time that the curriculum uses a document, in training order."""
+    """Give a row for each time that the curriculum uses a document, in training order.
+
+    Null and empty texts are not used, a null source is one of its own, and repeated rows are
+    separate documents. Uses that are due at the same time come by source and then by id.
+    """
     return training_order(plan_mix(docs, cycled_schedules(docs, SCHEDULES))).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and sort by it. Within a shard, rows keep their stored order."""
-    return in_shard_order(assign_shards(docs, SHARDS), *stored_order())
+    """Add each row's ``position`` in the stored training order, and its ``shard``.
+
+    They replace any columns of those names. Every row stays, and gets a position of its own.
+    """
+    return assign_shards(with_stored_positions(docs), SHARDS)
 
 
 STAGES = [
@@ -60,20 +77,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages in turn to the folder's documents."""
-    docs = DOCUMENTS.read(spark, sf_dir)
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         with releasing_shuffles(spark):
             docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
     parser.add_argument("data_dir", help="the folder that holds documents and benchmark")
     parser.add_argument("output", help="where the sharded documents are stored")
-    options = parser.parse_args()
-    write_table(run(build_session("corpus pipeline"), options.data_dir), options.output)
+    options = parser.parse_args(argv)
+    placed = run(build_session("corpus pipeline"), options.data_dir)
+    write_shards(placed, options.output, order="position")
 
 
 if __name__ == "__main__":
