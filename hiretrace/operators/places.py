@@ -1,38 +1,17 @@
-"""Cities, countries and work modes in short texts such as job titles and location fields.
-
-Many towns are named like ordinary words, so a name counts only where a location can stand. A text
-is cut into *segments* at punctuation, work modes and types of employment, and a name must be a
-whole segment, or its start or end. At a start or end it must also be *prominent*: a country, a
-region, a large city, or one that postings give as their location. The longest name wins. Finally a
-name is no place if it often stands beside another city, as that of a team or the first word of a
-job does.
-"""
+"""The names of cities, regions and countries, and the place that some of them together mean."""
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiretrace.functions.text import SPACE
-from hiretrace.operators.joins import lookup
+from hiretrace.functions.wording import as_written, phrase_key, words_of
 from hiretrace.sources.scratch import materialize
 
 LARGE_CITY = 100_000
-# An unknown name is a city if so many hosts use it in fields, or at the end of so many titles.
-MIN_HOSTS, MIN_TITLES = 2, 8
-# A name is no place if this share of the texts with it go on to name another, prominent city.
-MAX_CONFLICT_SHARE = 0.15
-
-# The wording of each work mode. Of several in one text, the first mode here counts.
-WORK_MODES = {
-    "hybrid": "hybrid(?! (?:cloud|vehicle|app))",
-    "remote": "remote(?! (?:sensing|control|access))|work from home|home office|télétravail",
-    "on-site": "on[- ]?site|in[- ]office|vor ort",
-}
-EMPLOYMENT_TYPES = "(?:full|part)[- ]?time|(?:contract|internship)(?! (?:manager|coordinator))"
 
-# The regions that addresses name in place of their country, by its ISO code.
+# The regions that addresses name in place of their country, and their postal codes, by ISO code.
 REGIONS = {
     "US": "Alabama, Alaska, Arizona, Arkansas, California, Colorado, Connecticut, Delaware,"
     " Florida, Georgia, Hawaii, Idaho, Illinois, Indiana, Iowa, Kansas, Kentucky, Louisiana, Maine,"
@@ -45,68 +24,42 @@ REGIONS = {
     "AU": "New South Wales, Queensland, South Australia, Tasmania, Victoria, Western Australia",
     "GB": "England, Northern Ireland, Scotland, Wales",
 }
+REGION_CODES = {
+    "US": "AK AL AR AZ CA CO CT DC DE FL GA HI IA ID IL IN KS KY LA MA MD ME MI MN MO MS MT NC ND"
+    " NE NH NJ NM NV NY OH OK OR PA RI SC SD TN TX UT VA VT WA WI WV WY",
+    "CA": "AB BC MB NB NL NS ON PE QC SK",
+    "AU": "ACT NSW QLD SA TAS VIC WA",
+}
+SHORT_COUNTRY_NAMES = {"UAE": "AE", "UK": "GB", "USA": "US"}
 
-# Where the texts of neighbouring elements were joined without a space, a capital starts a word.
-_JOINT = r"(?-i:(?<=\p{Ll})(?=\p{Lu}))"
-_START, _END = rf"(?:(?<!\p{{L}})|{_JOINT})", rf"(?:(?!\p{{L}})|{_JOINT})"
-_SEPARATOR = (
-    rf"(?iu)[,;:|()\[\]·•]| [-–—/] |{_START}(?:{'|'.join(WORK_MODES.values())}){_END}"
-    rf"|{_START}(?:{EMPLOYMENT_TYPES}){_END}"
-)
-
-
-def work_mode(text: Column | str) -> Column:
-    """'hybrid', 'remote' or 'on-site' if the text says so, else null."""
-    patterns = {mode: wording.replace(" (", f"{SPACE}+(") for mode, wording in WORK_MODES.items()}
-    tests = (
-        F.when(F.regexp_like(text, F.lit(f"(?iu){_START}(?:{pattern}){_END}")), mode)
-        for mode, pattern in patterns.items()
-    )
-    return F.coalesce(*tests)
-
-
-def is_employment_type(text: Column) -> Column:
-    """Whether a text says no more than 'Full-time' or the like."""
-    return text.rlike(rf"(?iu)^(?:{EMPLOYMENT_TYPES}|permanent|temporary|freelance)\z")
-
-
-def segments(texts: DataFrame, *columns: str) -> DataFrame:
-    """The ``digest`` of each ``text`` with each ``segment``, its number ``part`` and its ``words``.
+# What stands in for the population of an area. Among namesakes, a country comes before a region.
+_COUNTRY, _REGION = 1, 0
 
-    The words keep the spaces before them. The digest stands in for a text that may be very long.
-    """
-    pieces = F.split(F.regexp_replace("text", f"{SPACE}+", " "), _SEPARATOR)
-    worded = F.filter(F.transform(pieces, lambda piece: F.trim(piece)), lambda s: s.rlike(r"\p{L}"))
-    digest = F.sha1("text").alias("digest")
-    parts = texts.select(*columns, digest, F.posexplode_outer(worded).alias("part", "segment"))
-    return parts.dropna(subset="part").withColumn("words", F.split("segment", f"(?= )|{_JOINT}"))
 
+def index_places(gazetteer: DataFrame) -> DataFrame:
+    """For each ``phrase``: its ``cities``, largest first, and the countries of its ``areas``.
 
-def gazetteer_names(gazetteer: DataFrame) -> DataFrame:
-    """Each ``name`` with its ``country``, and for cities ``city`` and ``size``.
-
-    The English names of all countries and the ``REGIONS`` are known without a gazetteer.
+    Its ``kind`` is 'city', 'town', 'country' or 'region'. A postal or ISO code keeps its capitals,
+    and is a 'state' if some region has it and else a 'code'. ``length`` counts the name's words.
+    Countries, regions and codes are known also with an empty gazetteer.
     """
     spellings = F.array_append(F.coalesce("other_names", F.array()), F.col("place_name"))
     is_city = F.col("place_kind") == "city"
-    places = gazetteer.select(
+    names = gazetteer.select(
         F.explode(F.array_compact(spellings)).alias("name"),
         "country",
         F.when(is_city, F.col("place_name")).alias("city"),
-        # Among namesakes, a country comes before a region.
-        F.coalesce(F.when(is_city, F.col("population")), F.lit(1)).alias("size"),
-    )
-    return places.union(_usual_areas(gazetteer.sparkSession))
+        F.coalesce(F.when(is_city, F.col("population")), F.lit(_COUNTRY)).alias("size"),
+        F.lit(False).alias("is_code"),
+    ).union(_usual_areas(gazetteer.sparkSession))
 
-
-def index_places(names: DataFrame) -> DataFrame:
-    """For each ``phrase``: its ``cities``, largest first, and the countries of its ``areas``."""
-    in_country = names.groupBy(_phrase("name").alias("phrase"), "country", F.isnull("city")).agg(
+    phrase = F.when(F.col("is_code"), F.col("name")).otherwise(phrase_key("name")).alias("phrase")
+    in_country = names.groupBy(phrase, "is_code", "country", F.isnull("city")).agg(
         F.max(F.struct("size", "city", "country")).alias("place"),
-        F.max(F.size(F.split("name", f" |{_JOINT}"))).alias("length"),
+        F.max(F.size(words_of("name"))).alias("length"),
     )
     # A name has at most two entries for each country.
-    ranked = in_country.groupBy("phrase").agg(
+    ranked = in_country.groupBy("phrase", "is_code").agg(
         F.sort_array(F.collect_list("place"), asc=False).alias("places"),
         F.max("length").alias("length"),
     )
@@ -116,112 +69,54 @@ def index_places(names: DataFrame) -> DataFrame:
         "length",
         "filter(places, place -> place.city IS NULL).country AS areas",
         f"filter(places, place -> isnotnull(place.city) AND ({large} OR size(areas) = 0)) cities",
-        f"{large} OR size(areas) > 0 AS is_prominent",
+        f"""CASE
+            WHEN is_code THEN if(array_min(places.size) = {_REGION}, 'state', 'code')
+            WHEN size(cities) > 0 THEN if({large}, 'city', 'town')
+            ELSE if(places[0].size = {_REGION}, 'region', 'country')
+        END AS kind""",
     )
     return materialize(indexed.where("phrase != ''"), "places")
 
 
-def learn_names(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """Rows like those of :func:`gazetteer_names` for the cities that postings themselves name.
+def place_of(names: Column) -> Column:
+    """The ``city``, whether it ``is_listed``, and the ``country`` that a text's place words mean.
 
-    ``texts`` has each ``text``, its ``host``, and whether it ``is_field`` for a location or else a
-    title. A city in a field becomes prominent. An unknown segment is a city if fields on several
-    hosts have it, if it mostly stands right before one and the same country or region, or if many
-    titles end in it and none of them says where the job is in any other way.
+    Each of ``names`` has the ``kind``, ``cities`` and ``areas`` of its phrase. The first listed
+    city counts, else the first run of words that no list has. A country or region that is named
+    beats that of the city, and chooses among its namesakes. After a city that it does not fit, a
+    code is read as that of a region.
     """
-    texts = texts.distinct().withColumn("has_mode", work_mode("text").isNotNull())
-    parts = segments(texts, "host", "is_field", "has_mode").withColumn("phrase", _phrase("segment"))
-    text = Window.partitionBy("digest", "host", "is_field")
-    is_located = F.bool_or(F.expr("has_mode OR areas IS NOT NULL")).over(text)
-    context = {
-        "beside": F.lead(F.get("areas", 0)).over(text.orderBy("part")),
-        "is_sole_suffix": (F.col("part") == F.max("part").over(text)) & ~is_located,
-    }
-    parts = materialize(lookup(parts, places, "phrase").withColumns(context), "segments")
-    is_name = F.col("segment").rlike(r"^(?:\p{Lo}|\p{Lu}.*\p{Ll}\z)")
-    is_new = is_name & F.expr("areas IS NULL AND (is_field OR part > 0)")
-    new = parts.where(is_new).groupBy("phrase").agg(
-        F.max("segment").alias("name"),
-        F.count("*").alias("uses"),
-        F.count_distinct("host").alias("hosts"),
-        F.count_if("is_field").alias("fields"),
-        F.every("is_sole_suffix").alias("is_sole_suffix"),
-        F.count("beside").alias("before_area"),
-        F.when(F.min("beside") == F.max("beside"), F.min("beside")).alias("country"),
-    )
-    has_country = "country IS NOT NULL AND (fields > 0 OR 2 * before_area > uses)"
-    is_usual = f"fields >= {MIN_HOSTS} OR is_sole_suffix AND uses >= {MIN_TITLES}"
-    new = new.where(f"{has_country} OR hosts >= {MIN_HOSTS} AND ({is_usual})").selectExpr(
-        "name", "country", "name AS city", f"if(fields > 0, {LARGE_CITY}, 0) AS size"
-    )
-    confirmed = parts.where("is_field AND NOT is_prominent").selectExpr(
-        "segment", "cities[0].country", "cities[0].city", str(LARGE_CITY)
-    )
-    return new.union(confirmed.distinct())
 
-
-def place_mentions(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """The places that each distinct ``text`` names, with their ``cities`` and ``areas``.
-
-    A mention is the first or last ``length`` words of a segment, given by ``digest`` and ``part``;
-    its ``position`` is 'start', 'end' or 'whole'. ``places`` comes from :func:`index_places`.
-    """
-    lengths = sorted(length for (length,) in places.select("length").distinct().collect())
-    edges = F.expr(f"""
-        array_append(
-            flatten(transform(filter(array({", ".join(map(str, lengths))}), n -> n < size(words)),
-                n -> array(('start', n, slice(words, 1, n)), ('end', n, slice(words, -n, n)))))
-            ::array<struct<position:string, length:int, name:array<string>>>,
-            ('whole' AS position, size(words) AS length, words AS name))""")
-    names = segments(texts).select("digest", "part", F.inline(edges))
-    names = names.withColumn("phrase", _phrase(F.concat_ws("", "name"))).drop("name")
-    found = lookup(names, places.drop("length"), "phrase", "inner")
-
-    in_segment = Window.partitionBy("digest", "part")
-    longest = F.max("length").over(Window.partitionBy("digest", "part", "position"))
-    is_whole = F.col("position") == "whole"
-    is_best = is_whole | ~F.bool_or(is_whole).over(in_segment) & (F.col("length") == longest)
-    # A title begins with its job, even if a small town has the same name.
-    found = found.where("is_prominent OR position = 'whole' AND part > 0").repartition("digest")
-    found = found.withColumn("is_best", is_best).where("is_best")
-    found = found.withColumn("order", F.expr("2 * part + int(position = 'end')"))
-
-    last_city = F.max(F.when(F.expr("is_prominent AND size(cities) > 0"), F.col("order")))
-    conflicts = (last_city.over(Window.partitionBy("digest")) > F.col("order")).eqNullSafe(True)
-    found = materialize(found.withColumn("conflicts", conflicts), "mentions")
-    doubtful = found.where("NOT is_prominent OR position = 'start'").groupBy("phrase", "position")
-    refuted = doubtful.agg(F.avg(F.col("conflicts").cast("int")).alias("share"))
-    refuted = refuted.where(F.col("share") > MAX_CONFLICT_SHARE)
-    return lookup(found, refuted, ["phrase", "position"], "anti")
-
-
-def locate(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """Each distinct ``text`` that names a place, with its first ``city`` and its ``country``.
-
-    A country or region that is named beats that of the city, and chooses among its namesakes.
-    """
-    distinct = texts.select("text").distinct()
-    mentions = F.sort_array(F.collect_list(F.struct("order", "cities", "areas"))).alias("mentions")
-    located = place_mentions(distinct, places).groupBy("digest").agg(mentions).selectExpr(
-        "digest",
-        "get(filter(mentions, mention -> size(mention.cities) > 0), 0) AS town",
-        "flatten(filter(mentions, mention -> NOT mention.order <=> town.order).areas) AS stated",
-        "get(filter(town.cities, place -> array_contains(stated, place.country)), 0) AS fitting",
-        "coalesce(fitting.city, town.cities[0].city) AS city",
-        "coalesce(fitting.country, get(stated, 0), town.cities[0].country) AS country",
-    )
-    named = distinct.withColumn("digest", F.sha1("text")).join(located, "digest")
-    return named.select("text", "city", "country")
+    def resolved(names: Column) -> Column:
+        listed = F.get(F.filter(names, lambda name: F.size(name["cities"]) > 0), 0)
+        unknown = F.filter(names, lambda name: name["kind"] == "word")
+        first_run = F.filter(unknown, lambda name: name["part"] == F.get(unknown, 0)["part"])
+        others = F.filter(names, lambda n: ~n.eqNullSafe(listed) & (F.size(n["areas"]) > 0))
+        stated, area = F.flatten(others["areas"]), F.get(others, 0)
+        fitting = F.filter(listed["cities"], lambda city: F.array_contains(stated, city["country"]))
+        chosen = F.get(F.concat(fitting, listed["cities"]), 0)
+        city = F.coalesce(chosen["city"], as_written(first_run))
+        regions = F.array_except(area["areas"], F.array(area["word"]))
+        country = F.coalesce(
+            F.get(fitting, 0)["country"],
+            F.when(city.isNotNull() & (area["kind"] == "state"), F.get(regions, 0)),
+            F.get(stated, 0),
+            chosen["country"],
+        )
+        is_listed = listed.isNotNull().alias("is_listed")
+        return F.struct(city.alias("city"), is_listed, country.alias("country"))
+
+    # The one-element array binds the names, so that they are computed only once.
+    return F.transform(F.array(names), resolved)[0]
 
 
 def _usual_areas(spark: SparkSession) -> DataFrame:
     locale = getattr(spark._jvm, "java.util.Locale")
-    english = locale.ENGLISH
-    areas = [(locale("", c).getDisplayCountry(english), c, 1) for c in locale.getISOCountries()]
-    areas += [(name, code, 0) for code, names in REGIONS.items() for name in names.split(", ")]
-    table = spark.createDataFrame(pa.table(list(zip(*areas)), ["name", "country", "size"]))
-    return table.selectExpr("name", "country", "null AS city", "size")
-
-
-def _phrase(name: Column | str) -> Column:
-    return F.regexp_replace(F.lower(name), r"[^\p{L}\p{M}\p{N}]+", "")
+    english, codes = locale.ENGLISH, list(locale.getISOCountries())
+    countries = {locale("", code).getDisplayCountry(english): code for code in codes}
+    areas = [(*named, _COUNTRY, False) for named in (countries | SHORT_COUNTRY_NAMES).items()]
+    areas += [(code, code, _COUNTRY, True) for code in codes]
+    areas += [(n, code, _REGION, False) for code, ns in REGIONS.items() for n in ns.split(", ")]
+    areas += [(n, code, _REGION, True) for code, ns in REGION_CODES.items() for n in ns.split()]
+    table = pa.table(list(zip(*areas)), ["name", "country", "size", "is_code"])
+    return spark.createDataFrame(table).selectExpr("name", "country", "null", "size", "is_code")

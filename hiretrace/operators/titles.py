@@ -1,8 +1,8 @@
-"""Standard job titles: what is left of a title without its level, team and place.
+"""From the job that a text names to its standard title.
 
-That rest is the title's *head*: 'Data Engineer' in 'Berlin Sr. Data Engineer II, Payments'. Nothing
-else is ever cut off, so a civil engineer is not an engineer. Titles with the same head are one job,
-and a glossary joins the heads that are translations or abbreviations of each other.
+The tagger finds the job: 'Data Engineer' in 'Berlin Sr. Data Engineer II, Payments'. Nothing is cut
+off it, so a civil engineer is not an engineer. Here inverted jobs are turned round, abbreviations
+are spelt out, and a glossary joins the jobs that are translations of each other.
 """
 
 from __future__ import annotations
@@ -10,79 +10,89 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiretrace.functions.text import any_of, empty_to_null
+from hiretrace.functions.text import empty_to_null, text_key
 from hiretrace.operators.joins import lookup
-from hiretrace.operators.places import place_mentions, segments
 from hiretrace.sources.scratch import materialize
 
-# So many companies make a head standard, and so many labels make an entry of the glossary.
-MIN_COMPANIES, MIN_LABELS = 2, 2
+# So many labels make an entry of the glossary.
+MIN_LABELS = 2
 
-# The words for each level. Of several in one title, the first level here counts.
-LEVEL_WORDS = {
-    "principal": ("principal", "distinguished"),
-    "senior": ("senior", "sr", "snr"),
-    "associate": ("associate",),
-    "junior": ("junior", "jr"),
-    "trainee": ("trainee", "intern", "apprentice", "graduate"),
-}
-# At the end, as in 'Sales Associate', these name the job and not its level.
-_ALSO_JOBS = ("principal", "associate", "graduate")
 
-_LEVELS = [word for words in LEVEL_WORDS.values() for word in words]
-_BEFORE = rf"(?:(?:{any_of(_LEVELS)})\.? )*+"
-_AFTER = rf"(?:(?:^| )(?:{any_of(w for w in _LEVELS if w not in _ALSO_JOBS)}|I{{1,3}}|IV)\.?)*"
-# The groups are the level words before the head, the head, and the level words and grades after it.
-_AROUND_HEAD = rf"(?iu)^({_BEFORE})(.*?)({_AFTER})\z"
-_DECORATION = r"^[^\p{L}\p{N}.]++|(?<=[\p{L}\p{M}\p{N}+#])[^\p{L}\p{M}\p{N}+#]++\z"
+def standard_titles(meanings: DataFrame, labels: DataFrame, glossary: DataFrame) -> DataFrame:
+    """Each tagged ``text`` with its ``canonical_title``, its ``level`` and ``is_standard``.
 
-
-def title_heads(titles: DataFrame, places: DataFrame) -> DataFrame:
-    """Each distinct ``title`` with its ``head`` and its ``level``, both null if it has none."""
-    texts = materialize(titles.select(F.col("title").alias("text")).dropna().distinct(), "titles")
-    cuts = place_mentions(texts, places).groupBy("digest", "part").agg(
-        F.expr("max(if(position = 'end', 0, length)) AS leading"),
-        F.expr("max(if(position = 'end', length, 0)) AS trailing"),
-    )
-    kept = F.expr("slice(words, leading + 1, greatest(size(words) - leading - trailing, 0))")
-    parts = segments(texts).join(cuts, ["digest", "part"], "left").fillna(0)
-    parts = parts.withColumn("rest", F.regexp_replace(F.concat_ws("", kept), _DECORATION, ""))
-
-    head = empty_to_null(F.regexp_extract("rest", _AROUND_HEAD, 2))
-    around = F.regexp_replace("rest", _AROUND_HEAD, "$1 $3")
-    levels = (
-        F.when(F.bool_or(around.rlike(rf"(?i)\b(?:{any_of(words)})\b")), level)
-        for level, words in LEVEL_WORDS.items()
+    The title is that of the job's ``phrase`` in the ``glossary``, else the one that most ``labels``
+    give that job, else its usual spelling. It is null for a text that names no job, and standard if
+    some label has it. ``meanings`` must cover the labels' texts.
+    """
+    jobs = _turned_round(meanings).withColumn("phrase", F.lower("job"))
+    jobs = materialize(jobs.select("text", "level", "job", "phrase"), "jobs")
+    labels = labels.selectExpr("link_text AS text", "standard_title")
+    labels = labels.dropna(subset="standard_title")
+    given = glossary.groupBy(text_key("phrase").alias("phrase"))
+    given = given.agg(F.max("standard_title").alias("given"))
+    entries = (
+        _spellings(jobs)
+        .join(given, "phrase", "left")
+        .join(_learn_glossary(lookup(labels, jobs, "text", "inner")), "phrase", "left")
+        .select("phrase", empty_to_null(F.coalesce("given", "learnt", "spelling")).alias("entry"))
     )
-    found = parts.groupBy("digest").agg(
-        F.min_by(head, F.when(head.isNotNull(), F.col("part"))).alias("head"),
-        F.coalesce(*levels).alias("level"),
+    standards = labels.groupBy(text_key("standard_title").alias("key"))
+    standards = standards.agg(F.mode("standard_title", deterministic=True).alias("standard"))
+    entries = entries.join(standards, text_key("entry") == F.col("key"), "left")
+    return lookup(jobs, entries, "phrase").select(
+        "text",
+        F.coalesce("standard", "entry").alias("canonical_title"),
+        "level",
+        F.isnotnull("standard").alias("is_standard"),
     )
-    named = texts.select(F.col("text").alias("title"), F.sha1("text").alias("digest"))
-    return named.join(found, "digest", "left").drop("digest")
 
 
-def standard_heads(usage: DataFrame) -> DataFrame:
-    """Each lower-cased head as ``phrase``, with its usual ``spelling`` and ``is_standard``.
+def _turned_round(meanings: DataFrame) -> DataFrame:
+    """Read 'Engineer, Civil' as 'Civil Engineer', but leave a team out as in 'Engineer, Payments'.
 
-    ``usage`` has a ``title``, its ``head`` and the ``company`` that uses it in each row. A standard
-    head also occurs in differently worded titles, as a job does and a text like 'Apply now' does
-    not.
+    What follows the comma belongs to the job if the two are a job elsewhere. It also does if it
+    follows no other job, while the word before it ends the names of others.
     """
-    wording = F.regexp_replace(F.lower("title"), r"[^\p{L}\p{N}]", "")
-    is_common = F.count_distinct("company") >= MIN_COMPANIES
-    return usage.dropna(subset="head").groupBy(F.lower("head").alias("phrase")).agg(
-        F.mode("head", deterministic=True).alias("spelling"),
-        (is_common & (F.min(wording) < F.max(wording))).alias("is_standard"),
+    has_comma = F.expr("""
+        array_contains(transform(words, (w, at) ->
+            w.tag = 'team' AND trim(w.gap) = ',' AND get(words, at - 1).tag = 'job'), true)""")
+    inverted = F.when(has_comma & ~F.col("job").contains(" "), F.concat_ws(" ", "team", "job"))
+    rows = meanings.withColumns(
+        {
+            "inverted": inverted,
+            "whole": F.lower(inverted),
+            "head": F.lower("job"),
+            "aside": F.lower("team"),
+        }
+    )
+    compounds = rows.where("head LIKE '% %'").select("head").distinct()
+    wholes = compounds.selectExpr("head AS whole", "true AS is_job")
+    heads = compounds.selectExpr("substring_index(head, ' ', -1) AS head", "true AS is_general")
+    teams = rows.groupBy("aside").agg((F.min("head") < F.max("head")).alias("is_team"))
+    rows = lookup(lookup(lookup(rows, wholes, "whole"), heads.distinct(), "head"), teams, "aside")
+    turned = F.expr("if(is_job OR is_general AND NOT is_team, inverted, NULL)")
+    return rows.withColumn("job", F.coalesce(turned, "job"))
+
+
+def _spellings(jobs: DataFrame) -> DataFrame:
+    """The usual ``spelling`` of each ``phrase``; initials are spelt out if one job has them."""
+    in_mixed_case = F.expr("if(job NOT IN (phrase, upper(job)), job, NULL)")
+    spelling = F.coalesce(*(F.mode(way, deterministic=True) for way in (in_mixed_case, "job")))
+    spelt = jobs.dropna(subset="phrase").groupBy("phrase").agg(spelling.alias("spelling"))
+    initials = F.regexp_replace("phrase", r"(\S)\S* ?", "$1").alias("phrase")
+    long_forms = spelt.where("phrase LIKE '% %'").groupBy(initials)
+    long_forms = long_forms.agg(F.expr("if(count(*) = 1, max(spelling), NULL) AS long_form"))
+    return spelt.join(long_forms, "phrase", "left").selectExpr(
+        "phrase", "coalesce(if(spelling = upper(spelling), long_form, NULL), spelling) AS spelling"
     )
 
 
-def learn_glossary(labels: DataFrame, heads: DataFrame) -> DataFrame:
-    """The ``standard_title`` that most labels give each ``phrase``; empty for what is no job."""
-    judged = lookup(labels.dropna(subset="standard_title"), heads, "title", "inner")
-    votes = judged.groupBy(F.lower("head").alias("phrase"), "standard_title").count()
+def _learn_glossary(judged: DataFrame) -> DataFrame:
+    """The standard title, ``learnt``, that most labels give each ``phrase``; empty for no job."""
+    votes = judged.groupBy("phrase", "standard_title").count()
     winners = votes.groupBy("phrase").agg(
         F.max(F.struct("count", "standard_title")).alias("best"), F.sum("count").alias("labels")
     )
     agreed = winners.where(f"best.count >= {MIN_LABELS} AND 2 * best.count > labels")
-    return agreed.select("phrase", "best.standard_title")
+    return agreed.selectExpr("phrase", "best.standard_title AS learnt")

@@ -153,7 +153,25 @@ PAGE_LABELS = Table(
 
 POSTING_LABELS = Table(
     "posting_labels",
-    {"link_text": "string", "standard_title": "string", "labelled_at": "timestamp"},
+    {
+        "link_text": "string",
+        "standard_title": "string",
+        "job_level": "string",
+        "city": "string",
+        "country": "string",
+        "work_mode": "string",
+        "labelled_at": "timestamp",
+    },
+)
+
+LISTING_LABELS = Table(
+    "listing_labels",
+    {
+        "label_id": "bigint",
+        "fetch_id": "bigint",
+        "postings": "array<struct<title:string, job_location:string, href:string>>",
+        "labelled_at": "timestamp",
+    },
 )
 
 GAZETTEER = Table(

@@ -13,10 +13,12 @@ from urllib.parse import urlsplit
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 TEXT, INT, BIGINT, FLAG = pa.string(), pa.int32(), pa.int64(), pa.bool_()
 INSTANT = pa.timestamp("us", "UTC")
 JOB = pa.struct(dict.fromkeys(("url", "title", "job_location", "post_date"), TEXT))
+LISTED = pa.struct(dict.fromkeys(("title", "job_location", "href"), TEXT))
 JOB_CELLS = [f"job{n}_{field}" for n in (1, 2, 3) for field in ("url", "title", "location", "date")]
 SCHEMAS = {
     "roster": {"row_id": BIGINT}
@@ -35,6 +37,9 @@ SCHEMAS = {
     "page_labels": {"label_id": BIGINT, "fetch_id": BIGINT, "page_kind": TEXT}
     | {"labelled_at": INSTANT},
     "posting_labels": {"label_id": BIGINT, "link_text": TEXT, "standard_title": TEXT}
+    | dict.fromkeys(("job_level", "city", "country", "work_mode"), TEXT)
+    | {"labelled_at": INSTANT},
+    "listing_labels": {"label_id": BIGINT, "fetch_id": BIGINT, "postings": pa.list_(LISTED)}
     | {"labelled_at": INSTANT},
     "gazetteer": {"place_id": BIGINT, "place_kind": TEXT, "place_name": TEXT, "country": TEXT}
     | {"other_names": pa.list_(TEXT), "population": BIGINT},
@@ -136,6 +141,28 @@ def evaluate(spark, expression, *columns):
     return [row[0] for row in spark.createDataFrame(table).select(expression).collect()]
 
 
+def written_frames(monkeypatch):
+    """A list that gains every DataFrame that is written as Parquet from now on."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        frames.append(writer._df)
+        return write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return frames
+
+
+def plan_paths(frame):
+    """Each step of a DataFrame's physical plan, followed by all steps above it."""
+    root = frame._jdf.queryExecution().executedPlan()
+    pending = [[root.initialPlan() if root.nodeName() == "AdaptiveSparkPlan" else root]]
+    while pending:
+        yield (path := pending.pop())
+        children = path[0].children()
+        pending += ([children.apply(at), *path] for at in range(children.size()))
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 
