@@ -18,8 +18,7 @@ from __future__ import annotations
 import json
 import re
 import sys
-import zlib
-from collections import Counter, defaultdict
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -49,7 +48,6 @@ _TEMPLATE = re.compile(rf"<template{_NAME_END}", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 _FINISHED_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)", _FLAGS)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_FRAME = frozenset("title h1 nav aside footer select".split())
 
 # Content that cannot close the element around it: text, comments and plain inline elements.
 _INLINE = "|".join(
@@ -87,9 +85,14 @@ class _Outline(NamedTuple):
     elements: list[_Element]
 
 
+def page_pieces(html: str) -> list[str]:
+    """The pieces of the whole page."""
+    return outline(html).pieces if _TEMPLATE.search(html) else _pieces(html)
+
+
 def page_text(html: str, separator: str = " ") -> str:
     """The pieces of the whole page, joined."""
-    return separator.join(_outline(html).pieces if _TEMPLATE.search(html) else _pieces(html))
+    return separator.join(page_pieces(html))
 
 
 def heading(html: str) -> str | None:
@@ -101,49 +104,23 @@ def links(html: str) -> list[tuple[int, str, str, str]]:
     """Position from 1, href, tight text and spaced text of each ``a`` that has an href."""
     found = []
     for attributes, pieces in _elements_named(html, "a"):
-        if (href := _attribute(attributes, "href")) is not None:
+        if (href := attribute(attributes, "href")) is not None:
             found.append((len(found) + 1, href, "".join(pieces), " ".join(pieces)))
     return found
 
 
 def leading_boxes(html: str, count: int) -> list[str]:
     """The tight texts of the first ``count`` ``li`` or ``div`` elements, nested ones included."""
-    pieces, _, elements = _outline(html)
+    pieces, _, elements = outline(html)
     boxes = [element for element in elements if element.name in ("li", "div")]
     return ["".join(pieces[box.start : box.end]) for box in boxes[:count]]
 
 
-def text_blocks(html: str) -> list[tuple[str, int, str | None, bool, int, int]]:
-    """Each piece with its place in the layout, and with the *card* that it opens.
-
-    Its place is a hash of the names of all elements around it, the href of a link among them, and
-    whether none of them belongs to the page's frame. Its card is the outermost repeated element
-    that starts with it, else the innermost that holds more. Of that the number of pieces is given,
-    and of *twins*: the siblings, itself included, whose first piece has the same place.
-    """
-    pieces, owners, elements = _outline(html)
-    places = {None: (0, None, True)}
-    for element in elements:
-        path, href, is_content = places[element.parent]
-        places[element] = (
-            zlib.crc32(f"/{element.name}".encode(), path),
-            _attribute(element.attributes, "href") if element.name == "a" else href,
-            is_content and element.name not in _FRAME,
-        )
-    sizes = {e: (len(pieces) if e.end is None else e.end) - e.start for e in elements}
-    shapes = {e: (e.parent, places[owners[e.start]][0]) for e in elements if sizes[e]}
-    twins, cards = Counter(shapes.values()), [(1, 1)] * len(pieces)
-    for element, shape in shapes.items():
-        if cards[element.start][1] == 1 and max(sizes[element], twins[shape]) > 1:
-            cards[element.start] = sizes[element], twins[shape]
-    return [(piece, *places[owner], *card) for piece, owner, card in zip(pieces, owners, cards)]
-
-
 def json_records(html: str) -> list[str]:
     """Each object in the page's valid JSON-LD scripts, as JSON text of its own."""
     records = []
     for attributes, content in _SCRIPTS.findall(html) if "json" in html else ():
-        if content and _attribute(attributes, "type") == "application/ld+json":
+        if content and attribute(attributes, "type") == "application/ld+json":
             try:
                 value = json.loads(content, parse_float=_number, parse_int=_number)
                 items = value if isinstance(value, list) else [value]
@@ -171,11 +148,12 @@ def _elements_named(html: str, name: str) -> list[tuple[str, list[str]]]:
         matches = [match for match in _NEXT_ELEMENT[name].findall(html) if match[0]]
         if all([end_tag for _, _, _, end_tag in matches]):
             return [(attributes, _pieces(content)) for _, attributes, content, _ in matches]
-    pieces, _, elements = _outline(html)
+    pieces, _, elements = outline(html)
     return [(e.attributes, pieces[e.start : e.end]) for e in elements if e.name == name]
 
 
-def _outline(html: str) -> _Outline:
+def outline(html: str) -> _Outline:
+    """The pieces and elements of a page, with the nesting that the rules above give them."""
     pieces, owners, elements, stack = [], [], [], [None]
     open_depths = defaultdict(list)
 
@@ -213,7 +191,7 @@ def _pieces(html: str) -> list[str]:
     return [piece for text in texts if (piece := (_decode(text) if "&" in text else text).strip())]
 
 
-def _attribute(attributes: str, wanted: str) -> str | None:
+def attribute(attributes: str, wanted: str) -> str | None:
     """The decoded value of the first attribute of that name; empty if it has no value."""
     for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(attributes):
         if name.lower() == wanted:

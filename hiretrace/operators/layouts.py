@@ -1,127 +1,272 @@
 """Postings that a listing shows without a link of their own, or behind a text like 'Apply now'.
 
-All functions take the text blocks of listing pages, as ``markup.text_blocks`` describes them, with
-their page's ``url_key`` and their ``slot`` in it. ``is_title`` marks known job titles, and
-``is_place`` texts that name a place or a work mode.
+:mod:`~hiretrace.functions.records` turns each page into groups of records with aligned columns.
+Here the tagger reads every distinct cell, the columns of a group vote on which holds the title and
+which the location, and a model judges whether the group lists postings, rather than people, perks
+or a menu. Like the tagger, that model starts from given weights and learns from labelled pages.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiretrace.functions.postings import labelled_location
-from hiretrace.functions.text import empty_to_null, matches_of, text_key
-from hiretrace.functions.urls import host_of, resolve, url_key
+from hiretrace.functions.text import contains_any, text_key
+from hiretrace.functions.urls import has_identifier, host_of, resolve, url_key
+from hiretrace.functions.wording import OCCUPATIONS, first_meaning, is_one_of
+from hiretrace.operators.crf import Labeller
 from hiretrace.operators.joins import lookup
-from hiretrace.operators.places import is_employment_type
+from hiretrace.operators.tagging import MAX_EXAMPLES, tag_texts
+from hiretrace.rules import JOB_HREF_WORDS
 from hiretrace.sources.scratch import materialize
 
-# A site's repeated cards are postings if this share of them show a sign of it, or if the heading
-# above them announces some.
-MIN_POSTING_SHARE = 0.5
-ANNOUNCEMENT = r"(?iu)\b(?:jobs|openings|positions|roles|vacancies)\b"
 # A link text is generic if this many of the pages with it, and this share of them, use it for
 # several different addresses.
 MIN_GENERIC_PAGES, MIN_GENERIC_SHARE = 2, 1 / 3
 
+# How tables head their columns, and what a heading announces. The first topic that fits counts.
+TITLE_HEADERS = "(?:job )?title|job|position|role|vacancy|opening|stelle|poste|puesto"
+LOCATION_HEADERS = "(?:job )?locations?|city|office|place|where|(?:stand)?ort|lieu|ubicación"
+HEADING_TOPICS = {
+    "perks": "why|perks|benefits|values|we offer|vorteile|avantages",
+    "jobs": "jobs|join|hiring|openings|positions|roles|vacancies|stellen\\w*|emplois?|postes",
+    "people": "team|people|leadership|founders|colleagues|meet|testimonials|équipe",
+}
+
+# The starting logarithm of the odds that a group lists postings is the sum over its traits.
+_CARD_TRAITS = (
+    {"headed": 4, "known": 3, "occupations": 1, "some": -2, "none": -3},
+    {"with facts": 1.5, "bare": 0},
+    {"cards": 0, "lines": -1.5, "single": -1.5},
+)
+_LINK_TRAITS = (
+    {"numbered": 1, "unnumbered": -1},
+    {"job address": 0.5, "other address": -2},
+    {"to a posting": 3.5, "to another page": -1, "to no page": 0},
+)
+_FURTHER_WEIGHTS = {"about jobs": 2.5, "about perks": -3.5, "about people": -3.5, "names first": -8}
+
+_GROUP = ["fetch_id", "group_no"]
+_LEADS_TO_LIST = r"(?iu)^\d+\z|\b(?:all|jobs|roles|positions|openings|vacancies|careers)\b"
+
+
+def read_cells(pages: DataFrame, known_titles: DataFrame, places: DataFrame) -> DataFrame:
+    """A stored row for each cell of the ``record_groups`` of some pages, with what its text is.
+
+    ``known_titles`` has the ``text`` of postings that are beyond doubt.
+    """
+    groups = pages.select("*", F.posexplode("record_groups").alias("group_no", "g"))
+    records = groups.select(*_GROUP, "url_key", "g.heading", "g.is_link", F.inline("g.records"))
+    records = records.withColumn("job_url", resolve("url_key", "href"))
+    cells = records.select("*", F.inline("cells")).drop("cells")
+    is_sentence = F.col("text").rlike(r"\p{L}{4}[.!?]\z|(?: \p{Ll}+)[.!?]\z|。\z")
+    cells = materialize(cells.withColumn("is_sentence", is_sentence), "cells")
+
+    texts = cells.where("is_link OR NOT is_sentence").select("text", host_of("url_key"))
+    texts = texts.union(known_titles.selectExpr("text", "NULL")).toDF("text", "host")
+    meanings = tag_texts(texts.withColumn("context", F.lit("title")), places)
+    meanings = meanings.withColumn("job", F.lower("job"))
+    known = meanings.join(known_titles, "text", "semi").selectExpr("job", "true AS is_listed_job")
+    only_names = "forall(words, w -> w.kind IN ('city', 'town', 'region', 'country', 'state'))"
+    is_known = F.expr("job IS NOT NULL AND (is_listed_job OR level IS NOT NULL)").eqNullSafe(True)
+    is_located = "job IS NULL AND coalesce(city, country, work_mode) IS NOT NULL"
+    is_place, head = F.expr(f"{is_located} OR {only_names}"), F.substring_index("job", " ", -1)
+    kinds = lookup(meanings, known.distinct(), "job").select(
+        "text",
+        is_known.alias("is_known"),
+        (is_known | is_one_of(head, OCCUPATIONS)).alias("is_occupation"),
+        F.isnotnull("job").alias("has_job"),
+        (is_place & ~is_known | labelled_location("text").isNotNull()).alias("is_place"),
+        F.expr("job IS NULL AND exists(words, w -> w.kind IN ('notice', 'term')) AS is_terms"),
+    )
+    return materialize(lookup(cells, kinds, "text").fillna(False), "cells")
+
 
-def unlinked_postings(blocks: DataFrame) -> DataFrame:
-    """The postings whose title is no link: ``slot``, ``title``, ``location`` and ``job_url``.
+def titled_records(cells: DataFrame) -> DataFrame:
+    """The records that have a title, with their ``location`` and their group's ``features``.
 
-    They are the cards that a site repeats, if these tend to have a known title, a place or a type
-    of employment. A card that stands alone needs a place or a type, and either a known title or the
-    layout of repeated postings elsewhere.
+    A record ``is_named`` if the text of one of its links has the title.
     """
-    cards = materialize(_cards(blocks), "cards")
-    layout = ["host", "path", "heading"]
-    is_likely = F.avg(F.expr("int(is_title OR has_facts)")) >= MIN_POSTING_SHARE
-    is_announced = F.bool_or(F.col("heading").rlike(ANNOUNCEMENT))
-    layouts = cards.where("twins > 1").groupBy(*layout).agg(
-        (is_likely | is_announced).alias("is_listing"),
-        F.mode("place_at", deterministic=True).alias("usual_place_at"),
+    group = Window.partitionBy(*_GROUP)
+    record, column = (Window.partitionBy(*_GROUP, name) for name in ("start", "field"))
+    heads_title, heads_place = (is_one_of("text", h) for h in (TITLE_HEADERS, LOCATION_HEADERS))
+    is_first = F.col("start") == F.min("start").over(group)
+    # Some tables have no header cells, and show their headers in the first row.
+    is_only_header = F.bool_or(heads_title).over(record)
+    is_only_header &= F.count_if(heads_title).over(group) == 1
+    may_be_title = "NOT (is_place OR is_terms OR is_sentence OR in_list AND position > start)"
+    rows = (
+        cells.where("NOT is_link")
+        .repartition(*_GROUP)
+        .withColumn("is_header", F.col("is_header") | is_first & is_only_header)
+        .withColumn("is_titled", F.bool_or(F.col("is_header") & heads_title).over(column))
+        .withColumn("is_placed", F.bool_or(F.col("is_header") & heads_place).over(column))
+        .where("NOT is_header")
+        .withColumn("may_be_title", F.expr(may_be_title))
+    )
+
+    def share(test: str) -> Column:
+        return F.avg(F.expr(f"int({test})")).over(column)
+
+    is_person = r"position = start AND NOT is_known AND text RLIKE r'^(?:\p{Lu}[\p{Ll}.]+ ?){2,3}$'"
+    as_title = F.struct(
+        "is_titled",
+        share("may_be_title AND is_occupation").alias("occupations"),
+        share("may_be_title AND is_known").alias("known"),
+        share("may_be_title AND has_job").alias("possible"),
+        (-F.avg(F.expr("position - start")).over(column)).alias("earliness"),
+        "field",
+    )
+    as_place = F.struct("is_placed", share("is_place").alias("places"), "field")
+    rows = rows.withColumns({"as_title": as_title, "as_place": as_place})
+    rows = rows.withColumns(
+        {
+            "people": share(is_person),
+            "titles": F.max("as_title").over(group),
+            "places": F.max("as_place").over(group),
+            "has_facts": F.bool_or(F.expr("is_place OR is_terms OR is_placed")).over(group),
+            "is_single": F.min("start").over(group) == F.max("start").over(group),
+            "has_fields": F.bool_or(F.expr("position > start")).over(group),
+        }
     )
-    layouts = layouts.where("is_listing")
-    familiar = layouts.selectExpr("path", "true AS is_familiar").distinct()
-    postings = lookup(lookup(cards, layouts, layout), familiar, "path").where(
-        "if(twins > 1, is_listing, has_facts AND (is_title OR is_familiar))"
+    names_first = F.bool_or(F.expr("people > 0.5 AND field != titles.field")).over(group)
+    in_place_column = "field = places.field AND (places.is_placed OR places.places > 0)"
+    is_location = f"is_place OR {in_place_column} AND NOT (is_terms OR is_sentence OR in_link)"
+    about = ("start", "end", "href", "job_url", "heading", "titles", "has_facts", "is_single")
+    records = (
+        rows.withColumn("names_first", names_first)
+        .groupBy(*_GROUP, *about, "has_fields", "names_first")
+        .agg(
+            F.expr("min(if(field = titles.field AND may_be_title, (position, text), NULL)) AS top"),
+            F.expr(f"""
+                min_by(text, (NOT is_place, field != places.field, position))
+                FILTER (WHERE field != titles.field AND ({is_location})) AS location"""),
+            F.expr("collect_list(lower(text)) FILTER (WHERE in_link) AS link_texts"),
+        )
     )
-    # A name that no gazetteer has is a location if it stands where the other cards have theirs.
-    location = F.expr("try_element_at(fields, coalesce(place_at, usual_place_at))")
-    return postings.select(
-        "url_key",
-        "slot",
-        F.col("text").alias("title"),
-        F.coalesce(labelled_location(location), location).alias("location"),
-        resolve("url_key", "href").alias("job_url"),
+    traits = F.expr("""
+        concat_ws(', ', CASE
+                WHEN titles.is_titled THEN 'headed'
+                WHEN titles.known >= 0.5 THEN 'known'
+                WHEN titles.occupations > 0.5 THEN 'occupations'
+                ELSE if(titles.occupations > 0, 'some', 'none')
+            END,
+            if(has_facts, 'with facts', 'bare'),
+            if(is_single, 'single', if(has_fields, 'cards', 'lines')))""")
+    people = F.expr("if(names_first AND NOT titles.is_titled, 'names first', NULL)")
+    features = F.array(traits, _topic(), people, F.concat(F.lit("=under "), text_key("heading")))
+    location = F.coalesce(labelled_location("location"), F.btrim("location", F.lit(" -–—·•|,")))
+    # A lone record that does not begin with its title is a section of the page.
+    is_record = "top.position = start OR top IS NOT NULL AND (titles.is_titled OR NOT is_single)"
+    return records.where(is_record).select(
+        *_GROUP,
+        *about[:4],
+        "top.position",
+        F.col("top.text").alias("title"),
+        location.alias("location"),
+        F.expr("exists(link_texts, text -> contains(text, lower(top.text))) AS is_named"),
+        F.expr("has_fields AND (has_facts OR NOT is_single) AS is_card"),
+        F.array_compact(features).alias("features"),
     )
 
 
-def generic_links(blocks: DataFrame) -> DataFrame:
-    """``slot`` and ``job_url`` of each address that its page links to under generic texts only."""
-    links = (
-        blocks.where("is_content AND href IS NOT NULL")
-        .select("*", resolve("url_key", "href").alias("job_url"), text_key("text").alias("wording"))
-        .withColumn("job_key", url_key("job_url"))
+def generic_links(cells: DataFrame) -> DataFrame:
+    """The first link to each address that its page links to only under texts that name no job."""
+    links = cells.where("is_link AND job_url IS NOT NULL").withColumns(
+        {"wording": text_key("text"), "job_key": url_key("job_url")}
     )
     is_repeated = F.col("addresses") > 1
     is_generic = (F.count_if(is_repeated) >= MIN_GENERIC_PAGES) & (
         F.avg(is_repeated.cast("int")) >= MIN_GENERIC_SHARE
     )
     generic_texts = (
-        links.where("NOT is_title")
-        .groupBy("wording", "url_key")
+        links.where("NOT is_occupation")
+        .groupBy("wording", "fetch_id")
         .agg(F.count_distinct("job_key").alias("addresses"))
         .groupBy("wording")
         .agg(is_generic.alias("is_generic"))
         .where("is_generic")
     )
+    first = F.min(F.struct("position", "group_no", "href", "job_url", "heading", "wording"))
     return (
-        lookup(links, generic_texts, "wording")
-        .groupBy("url_key", "job_key")
-        .agg(
-            F.expr("every(is_generic IS TRUE) AS untitled"), F.expr("min((slot, job_url)) AS first")
-        )
-        .where("untitled AND job_key != url_key")
-        .select("url_key", "first.*")
+        lookup(links.where("job_key != url_key"), generic_texts, "wording")
+        .groupBy("fetch_id", "job_key")
+        .agg(F.expr("every(is_generic IS TRUE OR NOT has_job) AS untitled"), first.alias("first"))
+        .where(F.col("untitled") & ~F.col("first.wording").rlike(_LEADS_TO_LIST))
+        .select("fetch_id", "first.*")
     )
 
 
-def title_in_address(address: Column | str) -> Column:
-    """The words of an address's last segment, such as 'Head Chef' in '/jobs/head-chef-17'."""
-    segment = F.regexp_extract(address, r"/([^/?#]*-[^/?#]*)/?(?:[?#]|\z)", 1)
-    return empty_to_null(F.initcap(F.array_join(matches_of(segment, r"(?U)\b\p{L}+\b"), " ")))
-
-
-def _cards(blocks: DataFrame) -> DataFrame:
-    """Each text that could be a card's title, with its ``heading`` and what the card holds."""
-    in_page = Window.partitionBy("url_key").orderBy("slot")
-    earlier = in_page.rowsBetween(Window.unboundedPreceding, -1)
-    text, end = F.col("text"), F.expr("slot + card_size")
-    is_type = is_employment_type(text)
-    is_label = F.isnull("href") & ~text.rlike(r"[.!?。]\z")
-    is_candidate = is_label & F.expr("is_content AND (is_title OR NOT is_place)") & ~is_type
-
-    # Lines that repeat inside a card are its fields, not cards of their own.
-    is_record = is_candidate & F.expr("card_size > 1 AND (twins > 1 OR is_title)")
-    is_field = (F.max(F.when(is_record, end)).over(earlier) > F.col("slot")).eqNullSafe(True)
-    is_heading = is_label & F.expr("twins = 1 AND NOT is_field")
-    heading = F.coalesce(F.last(F.when(is_heading, text), True).over(earlier), F.lit(""))
-    opens = is_candidate & F.expr("card_size > 1 OR twins > 1 AND NOT is_field")
-    card = F.struct("slot", "text", "path", "heading", "twins", "is_title", end.alias("end"))
-    inside = (
-        blocks.withColumn("is_field", is_field)
-        .withColumn("heading", heading)
-        .withColumn("card", F.last(F.when(opens, card), True).over(in_page))
-        .where("slot < card.end")
-        .withColumn("at", F.expr("nullif(slot - card.slot, 0)"))
+def with_link_features(links: DataFrame) -> DataFrame:
+    """Add ``features`` to :func:`generic_links` that know whether their page ``is_posting``."""
+    is_job_address = contains_any(F.lower("job_url"), (*JOB_HREF_WORDS, "career", "vacanc", "role"))
+    traits = F.concat_ws(
+        ", ",
+        F.when(has_identifier(url_key("job_url")), "numbered").otherwise("unnumbered"),
+        F.when(is_job_address, "job address").otherwise("other address"),
+        F.expr("decode(is_posting, true, 'to a posting', false, 'to another page', 'to no page')"),
     )
-    field = F.when(F.expr("at > 0 AND href IS NULL") & ~is_type, F.struct("at", "text"))
-    cards = inside.groupBy("url_key", "card").agg(
-        F.map_from_entries(F.collect_list(field)).alias("fields"),
-        F.expr("min(if(is_place AND href IS NULL, at, null)) AS place_at"),
-        F.bool_or(is_type).alias("has_type"),
-        F.expr("min_by(href, if(href IS NULL, null, slot)) AS href"),
+    # Menu links stand under a listing's heading too, so that heading proves nothing.
+    topic = F.nullif(_topic(), F.lit("about jobs"))
+    features = F.array_compact(F.array(traits, topic, F.concat(F.lit("="), "wording")))
+    return links.withColumn("features", features).drop("heading", "wording")
+
+
+def judge_postings(
+    candidates: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
+    """The titled records and generic links that are postings which no link text names.
+
+    ``labels`` are rows of ``listing_labels``. A group is an example of postings if a label has at
+    least half of its records. Where records overlap, the smallest card counts, and the lines and
+    links inside it are its fields. ``candidates`` is read twice and should be a stored table.
+    """
+    model = _starting_model()
+
+    def sequence(*hints: Column) -> Column:
+        flags = F.lit(model.bits(*model.tags)).alias("possible"), F.lit(False).alias("joined")
+        return F.array(F.struct("features", *flags, *hints)).alias("sequence")
+
+    def is_listed(posting: Column) -> Column:
+        has_title = text_key(posting["title"]) == text_key("title")
+        return (has_title | (posting["href"] == F.col("href"))).eqNullSafe(True)
+
+    labelled = candidates.where("is_named IS NOT TRUE").join(labels.dropna(), "fetch_id")
+    groups = labelled.groupBy("label_id", *_GROUP, "features")
+    groups = groups.agg(F.avg(F.exists("postings", is_listed).cast("int")).alias("share"))
+    fitting = F.when(F.col("share") >= 0.5, model.bits("posting")).otherwise(model.bits("other"))
+    model = model.trained(groups.select(sequence(fitting.alias("fitting"))), max_examples)
+
+    page, is_record = Window.partitionBy("fetch_id"), F.isnotnull("title")
+    rivals = Window.partitionBy("fetch_id", "position", F.when(~is_record, F.col("job_url")))
+    smallest_card = rivals.orderBy(F.desc("is_card"), F.expr("end - start"), "group_no")
+    reading = page.orderBy(F.coalesce("start", "position"), F.desc("is_card"), "group_no")
+    card_end = F.max(F.when(F.col("is_card"), F.col("end"))).over(reading)
+    same_address = Window.partitionBy("fetch_id", url_key("job_url"))
+    return (
+        candidates.where(model.best_tags(sequence())[0] == "posting")
+        .repartition("fetch_id")
+        .withColumn("choice", F.row_number().over(smallest_card))
+        .where("choice = 1")
+        .withColumns({"card_end": card_end, "has_record": F.bool_or(is_record).over(same_address)})
+        .where("is_card OR (position < card_end) IS NOT TRUE")
+        .where(F.when(is_record, ~F.col("is_named")).otherwise(~F.col("has_record")))
+        .select(candidates.columns)
     )
-    has_facts = F.expr("has_type OR place_at IS NOT NULL").alias("has_facts")
-    return cards.select("*", "card.*", has_facts, host_of("url_key").alias("host")).drop("card")
+
+
+def _topic() -> Column:
+    return F.concat(F.lit("about "), first_meaning("heading", HEADING_TOPICS))
+
+
+def _starting_model() -> Labeller:
+    """Each combination of traits has a weight of its own, so labels move only what they show."""
+    weights = dict(_FURTHER_WEIGHTS)
+    for traits in (_CARD_TRAITS, _LINK_TRAITS):
+        for chosen in map(dict, product(*(trait.items() for trait in traits))):
+            weights[", ".join(chosen)] = sum(chosen.values())
+    by_tag = {feature: {"posting": weight} for feature, weight in weights.items()}
+    return Labeller.starting_from(("other", "posting"), by_tag)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
-from hiretrace.functions import markup
+from hiretrace.functions import markup, records
 from hiretrace.functions.urls import url_key
 
 # The readers are sent along with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(markup)
+cloudpickle.register_pickle_by_value(records)
 
 # A card is one of a page's first ten boxes that has more than ten characters; three are kept.
 CARD_BOXES, CARD_MIN_LENGTH, CARD_SLOTS = 10, 11, 3
@@ -31,11 +32,8 @@ _PARTS = {
     "page_lines": ("string", partial(markup.page_text, separator="\n")),
     "heading": ("string", markup.heading),
     "boxes": ("array<string>", partial(markup.leading_boxes, count=CARD_BOXES)),
-    "blocks": (
-        "array<struct<text:string, path:bigint, href:string, is_content:boolean,"
-        " card_size:int, twins:int>>",
-        markup.text_blocks,
-    ),
+    "pieces": ("array<string>", markup.page_pieces),
+    "record_groups": (records.GROUPS_TYPE, records.record_groups),
     "json_records": ("array<string>", markup.json_records),
 }
 

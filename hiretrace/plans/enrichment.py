@@ -1,184 +1,254 @@
-"""Jobs that get more out of the postings than the fixed rules do, by learning from the crawl."""
+"""Jobs that get more out of the postings than the fixed rules do, by learning from the crawl.
+
+Labels and the gazetteer are optional. Labels from ``test_from`` on are never read, so they remain a
+fair test, and a model is fitted on at most ``max_examples`` distinct ones.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiretrace.functions.dates import as_utc
 from hiretrace.functions.links import postings_on_page
-from hiretrace.functions.postings import labelled_location, page_title, posting_records
-from hiretrace.functions.text import empty_to_null, text_key
+from hiretrace.functions.postings import (
+    date_phrase,
+    labelled_location,
+    page_title,
+    title_and_location,
+)
+from hiretrace.functions.text import empty_to_null, is_blank, text_key
 from hiretrace.functions.urls import has_identifier, host_of, url_key
+from hiretrace.functions.wording import WORK_MODES
+from hiretrace.operators import layouts
 from hiretrace.operators.archive import distinct_reports, sightings
 from hiretrace.operators.joins import lookup, lookup_page
-from hiretrace.operators.layouts import generic_links, title_in_address, unlinked_postings
 from hiretrace.operators.pages import current_pages
-from hiretrace.operators.places import (
-    gazetteer_names,
-    index_places,
-    learn_names,
-    locate,
-    place_mentions,
-    work_mode,
-)
+from hiretrace.operators.paging import credit_in_order, is_next_page_link, visited_pages
 from hiretrace.operators.postings import in_slots
-from hiretrace.operators.search import Search
-from hiretrace.operators.titles import learn_glossary, standard_heads, title_heads
+from hiretrace.operators.search import IndexExtras
+from hiretrace.operators.sieve import sieve
+from hiretrace.operators.site_templates import page_signature, with_own_pieces
+from hiretrace.operators.tagging import MAX_EXAMPLES, tag_texts
+from hiretrace.operators.titles import standard_titles
 from hiretrace.plans.inputs import known_places, open_search, page_fetches, read_pages
 from hiretrace.rules import TEST_FROM
 from hiretrace.sources.scratch import materialize
-from hiretrace.sources.tables import GAZETTEER, POSTING_LABELS, RUN_ARCHIVE, TITLE_GLOSSARY
+from hiretrace.sources.tables import (
+    LISTING_LABELS,
+    POSTING_LABELS,
+    RUN_ARCHIVE,
+    TITLE_GLOSSARY,
+    Table,
+)
 
-# In prose, a place is expected only in what follows such a word.
-_PLACE_CUE = r"\b(?:in|near) ([\p{Lu}\p{Lo}][^.!?\n]*+)"
+# A sentence is read only if it has a work mode, or a name after a word such as 'in'.
+_STATEMENT = rf"\b(?:[Ii]n|near) [\p{{Lu}}\p{{Lo}}]|(?iu:{'|'.join(WORK_MODES.values())})"
 
 
 def canonical_job_titles(
-    spark: SparkSession, data_dir: str, *, test_from: datetime = TEST_FROM
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    test_from: datetime = TEST_FROM,
+    max_examples: int = MAX_EXAMPLES,
 ) -> DataFrame:
     """Group the many spellings of a job title, across levels, teams, places and languages.
 
-    One row for each distinct ``title`` on the listings and in the archive, with its
-    ``canonical_title``, its ``level`` if it names one, and the ``companies`` that use it.
-    ``is_standard`` is false for a text that stands alone or is no job.
+    One row for each distinct ``title`` on the listings and in the archive, with the ``companies``
+    that use it. ``canonical_title`` is the job that it names and ``level`` its level, each null
+    without one. ``is_standard`` says whether a label has that very job. Titles that differ only in
+    case or spacing get the same answer.
 
     Translations and abbreviations come from the optional table ``title_glossary``, else from the
-    ``posting_labels`` before ``test_from``. Places come from the optional ``gazetteer``.
+    ``posting_labels``. A listed title is read from its whole link text, because the search cuts
+    location words even out of the middle of other words.
     """
     search = open_search(spark, data_dir)
-    listed = search.postings().selectExpr("listing_url", "link_text AS title")
+    listed = search.postings().select("listing_url", title_and_location()[0], "link_text")
     archived = sightings(distinct_reports(RUN_ARCHIVE.read(spark, data_dir)))
-    usage = search.credit(listed, "row_id").union(archived.select("row_id", "title").dropna())
-    usage = materialize(usage.toDF("company", "title").distinct(), "titles")
-    labels = POSTING_LABELS.read_if_present(spark, data_dir).withColumnRenamed("link_text", "title")
-    labels = labels.where(F.col("labelled_at") < as_utc(test_from))
-
-    titles = usage.select("title").union(labels.select("title"))
-    heads = materialize(title_heads(titles, known_places(spark, data_dir)), "heads")
-    given = TITLE_GLOSSARY.read_if_present(spark, data_dir)
-    given = given.groupBy(text_key("phrase").alias("phrase")).agg(F.max("standard_title"))
-    jobs = (
-        standard_heads(lookup(usage, heads, "title"))
-        .join(given.toDF("phrase", "given"), "phrase", "left")
-        .join(learn_glossary(labels, heads), "phrase", "left")
-        .withColumn("entry", F.coalesce("given", "standard_title"))
-    )
-    spellings = usage.groupBy("title").agg(F.count("*").alias("companies")).join(heads, "title")
-    return lookup(spellings.withColumn("phrase", F.lower("head")), jobs, "phrase").select(
-        "title",
-        F.coalesce(empty_to_null("entry"), "spelling", "title").alias("canonical_title"),
-        "level",
-        F.expr("coalesce(entry != '', is_standard, false)").alias("is_standard"),
-        "companies",
-    )
-
+    usage = search.credit(listed, "row_id").union(archived.select("row_id", "title", "title"))
+    usage = usage.toDF("row_id", "title", "text").where(~is_blank("title")).distinct()
+    usage = materialize(usage.withColumn("key", text_key("title")), "titles")
+
+    labels = _earlier(spark, data_dir, POSTING_LABELS, test_from)
+    texts = usage.selectExpr("text", "'title' AS context", "string(row_id) AS host")
+    meanings = tag_texts(texts, known_places(spark, data_dir), labels, max_examples)
+    titles = standard_titles(meanings, labels, TITLE_GLOSSARY.read_if_present(spark, data_dir))
+    reading = F.struct("canonical_title", "level", "is_standard").alias("reading")
+    votes = lookup(usage, titles, "text").groupBy("key", reading).count()
+    readings = votes.groupBy("key").agg(F.max(F.struct("count", "reading")).alias("best"))
+    spellings = usage.groupBy("title", "key").agg(F.count_distinct("row_id").alias("companies"))
+    return spellings.join(readings, "key").select("title", "best.reading.*", "companies")
+
+
+def job_link_words(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    test_from: datetime = TEST_FROM,
+    max_examples: int = MAX_EXAMPLES,
+) -> DataFrame:
+    """Tag each word of every job link's text as job, level, team, place, mode or noise.
 
-def listing_layout_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    This shows how titles and locations are read, and is the only table that has the teams. A
+    ``word`` may be a stock phrase or a whole name, and ``word_no`` counts from 1.
+    """
+    extract = {"texts": F.array_distinct(postings_on_page("url_key")["link_text"])}
+    texts = read_pages(spark, data_dir, "links", extract=extract).select(
+        F.explode_outer("texts").alias("text"),
+        F.lit("title").alias("context"),
+        host_of("url_key").alias("host"),
+    )
+    texts = materialize(texts.distinct(), "texts")
+    labels = _earlier(spark, data_dir, POSTING_LABELS, test_from)
+    meanings = tag_texts(texts, known_places(spark, data_dir), labels, max_examples)
+    words = in_slots(meanings.join(texts.select("text").distinct(), "text"), "words", "text")
+    return words.selectExpr("text AS link_text", "slot AS word_no", "word", "tag")
+
+
+def listing_layout_postings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    test_from: datetime = TEST_FROM,
+    max_examples: int = MAX_EXAMPLES,
+) -> DataFrame:
     """Extract the postings on each company's listing that have no link or only a generic one.
 
-    One row for each roster row and such posting: ``slot`` in page order, ``title``, ``location``,
-    ``job_url`` if there is one, and ``title_from``. That is 'layout' for a title on the listing,
-    'job_page' for the heading of the linked page, 'address' for the words of the link's address,
-    and null if none of them gives a title.
+    One row for each roster row and such posting, on any page of its listing: ``slot`` in reading
+    order, ``title``, ``location``, and its first link as ``job_url``. Title and location are copied
+    from the listing, else from the posting's own page; ``title_from`` is 'listing', 'page' or null.
+    Which records are postings is learnt from the ``listing_labels``.
     """
-    search = open_search(spark, data_dir)
-    blocks = _listing_blocks(spark, data_dir, search)
-    unlinked = unlinked_postings(blocks).withColumn("title_from", F.lit("layout"))
-    generic = materialize(generic_links(blocks), "generic")
-    job_pages = _reread_pages(spark, data_dir, search, generic, "job_url", "heading", "page_lines")
-    titles = {
-        "job_page": empty_to_null(F.regexp_replace(page_title(), r"\s*#\d+\z", "")),
-        "address": title_in_address("job_url"),
-    }
-    sources = (F.when(title.isNotNull(), source) for source, title in titles.items())
-    linked = lookup_page(generic, "job_url", job_pages).select(
-        *generic.columns,
-        F.coalesce(*titles.values()).alias("title"),
-        labelled_location("page_lines").alias("location"),
-        F.coalesce(*sources).alias("title_from"),
-    )
+    search = open_search(spark, data_dir, extras=IndexExtras(links=[is_next_page_link]))
+    visited = materialize(visited_pages(search).select("start", "page_no", "fetch_id"), "visited")
+    labels = _earlier(spark, data_dir, LISTING_LABELS, test_from)
+    wanted = visited.select("fetch_id").union(labels.select("fetch_id"))
+    fetches = sieve(page_fetches(spark, data_dir), wanted, "fetch_id")
+    pages = current_pages(fetches, "record_groups", keys=("fetch_id",))
+    pages = pages.join(wanted.distinct(), "fetch_id", "semi")
 
-    # A title followed by a generic link is found in both ways; the earlier, the title, counts.
-    identity = F.coalesce("job_url", F.col("slot").cast("string"))
-    first = F.min(F.struct("slot", "title", "location", "job_url", "title_from")).alias("first")
-    postings = unlinked.unionByName(linked).groupBy("url_key", identity).agg(first)
-    numbered = postings.select("url_key", "first.*").withColumn(
-        "slot", F.row_number().over(Window.partitionBy("url_key").orderBy("slot"))
+    linked = search.postings().where(has_identifier(url_key("job_url")))
+    known_titles = materialize(linked.selectExpr("link_text AS text").distinct(), "titles")
+    cells = layouts.read_cells(pages, known_titles, known_places(spark, data_dir))
+    records = materialize(layouts.titled_records(cells), "records")
+    links = materialize(layouts.generic_links(cells), "links")
+
+    addresses = records.where("NOT is_named").select("job_url").union(links.select("job_url"))
+    job_pages = _job_pages(spark, data_dir, addresses.select(url_key("job_url").alias("url_key")))
+    links = layouts.with_link_features(lookup_page(links, "job_url", job_pages))
+    candidates = lookup_page(records, "job_url", job_pages).unionByName(links, True)
+    postings = layouts.judge_postings(materialize(candidates, "candidates"), labels, max_examples)
+    postings = postings.selectExpr(
+        "fetch_id",
+        "position",
+        "coalesce(title, page_title) AS title",
+        "coalesce(location, page_location) AS location",
+        "job_url",
+        "nvl2(title, 'listing', nvl2(page_title, 'page', NULL)) AS title_from",
     )
-    companies = search.companies("row_id").select("row_id", "listing_url")
-    return lookup_page(companies, "listing_url", numbered, "inner").drop("listing_url")
 
-
-def free_text_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    # A linked posting that several pages of a listing show counts where it comes first.
+    shown = ("title", "location", "job_url", "title_from")
+    identity = F.coalesce(url_key("job_url"), F.concat_ws(" ", "page_no", "position"))
+    firsts = lookup(visited, postings, "fetch_id", "inner").groupBy("start", identity, *shown[:2])
+    firsts = firsts.agg(F.min(F.struct("page_no", "position", *shown)).alias("first"))
+    firsts = firsts.select("start", "first.*")
+    return credit_in_order(search, firsts, ("position", "job_url"), *shown)
+
+
+def free_text_locations(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    test_from: datetime = TEST_FROM,
+    max_examples: int = MAX_EXAMPLES,
+) -> DataFrame:
     """Recognise the city, country and work mode of postings, beyond the fixed location words.
 
-    One row for each posting about which any of the three is known; ``job_key`` is the key of its
-    address, and ``country`` a two-letter code. A posting is what a job link leads to, or a page
-    with a location field. Each value comes from the best source that has it: the labelled or
-    JSON-LD 'field' of the posting's page, the text of a 'link' to it, or the prose of a 'page'
-    without a field. ``found_in`` names the best source used.
+    One row for each address that a job link leads to; ``job_key`` is its key, and ``country`` a
+    two-letter code. Each value comes from the text of a link, else from the location field of the
+    posting's page, else from that page's own sentences, and is null if none gives it. What a site
+    repeats on most of its pages, such as the address in its footer, is not read. ``found_in`` is
+    'link', 'page', 'both' or null.
 
-    Places come from the optional table ``gazetteer``, and from the postings themselves.
+    Places come from the ``gazetteer``, and from postings where several hosts agree on them.
     """
-    locality = F.get(F.array_compact(posting_records("json_records")["locality"]), 0)
-    cued = F.concat_ws("|", F.regexp_extract_all("page_lines", F.lit(_PLACE_CUE)))
     extract = {
-        "field": F.coalesce(labelled_location("page_lines"), locality),
-        "prose": F.concat_ws("|", cued, work_mode("page_lines")),
         "links": postings_on_page("url_key"),
+        "field": labelled_location(F.array_join("pieces", "\n")),
+        "signature": page_signature(),
+        "pieces": F.array_union(_byline(), F.filter("pieces", lambda p: p.rlike(_STATEMENT))),
     }
-    pages = read_pages(spark, data_dir, "links", "page_lines", "json_records", extract=extract)
+    pages = read_pages(spark, data_dir, "links", "heading", "pieces", extract=extract)
     pages = materialize(pages, "pages")
-    fields = pages.selectExpr("url_key AS job_key", "field AS text", "'field' AS source").dropna()
-    links = in_slots(pages, "links").select(url_key("job_url"), "link_text", F.lit("link"))
-    stated = materialize(fields.union(links).distinct(), "texts")
-    prose = pages.where("field IS NULL").selectExpr("url_key AS job_key", "prose", "'page'")
-    texts = stated.union(prose.join(stated, "job_key", "semi"))
-
-    names = gazetteer_names(GAZETTEER.read_if_present(spark, data_dir))
-    examples = stated.select("text", host_of("job_key"), F.col("source") == "field")
-    learnt = learn_names(examples.toDF("text", "host", "is_field"), index_places(names))
-    findings = lookup(texts, locate(texts, index_places(names.union(learnt))), "text")
-    values = ("city", "country", "work_mode")
-    findings = findings.withColumn("work_mode", work_mode("text")).dropna(how="all", subset=values)
-    # The sources' names sort from the most to the least reliable.
-    rank = F.struct("source", "text")
-    best = (F.min_by(name, F.when(F.isnotnull(name), rank)).alias(name) for name in values)
-    return findings.groupBy("job_key").agg(*best, F.min("source").alias("found_in"))
-
-
-def _listing_blocks(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
-    """The listings' text blocks, marked as places and as titles that listings link to."""
-    pages = _reread_pages(spark, data_dir, search, search.routes, "listing_url", "blocks")
-    blocks = materialize(in_slots(pages, "blocks", "url_key"), "blocks")
-    texts = blocks.where("is_content").select("text").distinct()
-    linked = search.postings().where(has_identifier(url_key("job_url")))
-    usage = materialize(linked.selectExpr("listing_url AS company", "link_text AS title"), "titles")
-
-    places = known_places(spark, data_dir)
-    heads = materialize(title_heads(usage.select("title").union(texts), places), "heads")
-    jobs = standard_heads(lookup(usage, heads, "title"))
-    named = place_mentions(texts, places).where("position = 'whole'").select("digest").distinct()
-    kinds = lookup(heads.withColumn("phrase", F.lower("head")), jobs, "phrase")
-    kinds = kinds.join(named, F.sha1("title") == F.col("digest"), "left").select(
-        F.col("title").alias("text"),
-        F.col("is_standard").alias("is_title"),
-        (
-            F.coalesce("digest", labelled_location("title")).isNotNull()
-            | F.isnull("head") & work_mode("title").isNotNull()
-        ).alias("is_place"),
-    )
-    return materialize(lookup(blocks, kinds, "text").fillna(False), "blocks")
+    links = in_slots(pages, "links").select(url_key("job_url"), "link_text", F.lit("title"))
+    links = materialize(links.toDF("job_key", "text", "context").distinct(), "links")
 
+    own = with_own_pieces(pages).withColumnRenamed("url_key", "job_key")
+    own = own.join(links.select("job_key").distinct(), "job_key", "semi")
+    sentences = F.flatten(F.transform("own_pieces", lambda piece: F.split(piece, r"(?<=[.!?])\s+")))
+    sentences = F.filter(sentences, lambda s: s.rlike(_STATEMENT) | ~s.rlike(r"[.!?]\z"))
+    stated = own.select("job_key", F.posexplode(F.array_prepend(sentences, F.col("field"))))
+    stated = stated.selectExpr("job_key", "col", "if(pos = 0, 'field', 'prose')").dropna()
+    texts = materialize(links.union(stated).withColumn("host", host_of("job_key")), "texts")
 
-def _reread_pages(
-    spark: SparkSession, data_dir: str, search: Search, rows: DataFrame, address: str, *parts: str
-) -> DataFrame:
-    """Go back to the log for parts that the index lacks, but only for the pages that rows name."""
-    named = rows.select(url_key(address).alias("url_key")).distinct()
-    fetch_ids = materialize(search.pages.join(named, "url_key", "semi").select("fetch_id"), "ids")
-    fetches = lookup(page_fetches(spark, data_dir), fetch_ids, "fetch_id", "semi")
-    return current_pages(fetches, *parts).select("url_key", *parts)
+    labels = _earlier(spark, data_dir, POSTING_LABELS, test_from)
+    meanings = tag_texts(texts, known_places(spark, data_dir), labels, max_examples)
+    return _best_locations(lookup(texts, _with_usual_countries(meanings), ["text", "context"]))
+
+
+def _earlier(spark: SparkSession, data_dir: str, labels: Table, test_from: datetime) -> DataFrame:
+    return labels.read_if_present(spark, data_dir).where(F.col("labelled_at") < as_utc(test_from))
+
+
+def _job_pages(spark: SparkSession, data_dir: str, keys: DataFrame) -> DataFrame:
+    """The title and location on the pages at some keys, and whether each ``is_posting``."""
+    location = labelled_location("page_lines")
+    extract = {
+        "page_title": empty_to_null(F.regexp_replace(page_title(), r"\s*#\d+\z", "")),
+        "page_location": location,
+        "is_posting": location.isNotNull() | (date_phrase("page_lines") != ""),
+    }
+    pages = read_pages(spark, data_dir, "heading", "page_lines", extract=extract, at=keys)
+    return materialize(pages.select("url_key", *extract), "job_pages")
+
+
+def _byline() -> Column:
+    """The two ``pieces`` right below a page's ``heading``, as far as they are no sentences."""
+    at = F.nullifzero(F.array_position("pieces", F.col("heading"))).cast("int")
+    below = F.coalesce(F.slice("pieces", at + 1, 2), F.array())
+    is_prose = F.get(below, 0).rlike(r"[.!?]\z")
+    return F.filter(below, lambda piece: ~(is_prose | piece.rlike(r"[.!?]\z")))
+
+
+def _with_usual_countries(meanings: DataFrame) -> DataFrame:
+    """Give a city that no gazetteer has the one country that other texts name with it."""
+    unlisted = meanings.where("city IS NOT NULL AND NOT is_listed").groupBy("city")
+    usual = unlisted.agg(F.expr("if(min(country) = max(country), min(country), NULL) AS usual"))
+    return lookup(meanings, usual, "city").withColumn("country", F.coalesce("country", "usual"))
+
+
+def _best_locations(findings: DataFrame) -> DataFrame:
+    """For each ``job_key``, each value from the most reliable of its texts that has one."""
+    names = ("city", "country", "work_mode")
+    source = F.array_position(F.lit(["title", "field", "prose"]), F.col("context")).alias("source")
+    order = source, F.isnull("city").alias("lacks_city"), "text"
+    best = findings.groupBy("job_key").agg(
+        F.bool_or(F.col("context") == "field").alias("has_field"),
+        *(F.min(F.when(F.isnotnull(name), F.struct(*order, name))).alias(name) for name in names),
+    )
+    # Where a page has a location field, the places in its prose are those of something else.
+    best = best.withColumns(
+        {name: F.expr(f"if(has_field AND {name}.source = 3, NULL, {name})") for name in names[:2]}
+    )
+    sources = ", ".join(f"{name}.source" for name in names)
+    found_in = f"""CASE
+        WHEN greatest({sources}) = 1 THEN 'link'
+        WHEN least({sources}) = 1 THEN 'both'
+        WHEN least({sources}) > 1 THEN 'page'
+    END AS found_in"""
+    return best.selectExpr("job_key", *(f"{name}.{name}" for name in names), found_in)

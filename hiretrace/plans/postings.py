@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiretrace.functions.companies import network_slug, network_url, site_tested
 from hiretrace.functions.dates import as_utc
-from hiretrace.functions.links import first_href, postings_on_page
+from hiretrace.functions.links import postings_on_page
 from hiretrace.functions.postings import (
     date_phrase,
     days_ago,
@@ -20,13 +20,12 @@ from hiretrace.functions.postings import (
     title_and_location,
 )
 from hiretrace.functions.text import empty_to_null, text_key
-from hiretrace.functions.urls import has_identifier, resolve, url_key
-from hiretrace.operators.graphs import chain_members
+from hiretrace.functions.urls import has_identifier, url_key
 from hiretrace.operators.joins import lookup, lookup_page
+from hiretrace.operators.paging import credit_in_order, is_next_page_link, visited_pages
 from hiretrace.operators.postings import in_slots
 from hiretrace.operators.search import IndexExtras
-from hiretrace.operators.sequences import BlockedWindow
-from hiretrace.operators.titles import title_heads
+from hiretrace.operators.tagging import tag_texts
 from hiretrace.plans.inputs import known_places, network_pages, open_search, read_pages
 from hiretrace.rules import (
     BROAD_ROUTE,
@@ -40,10 +39,6 @@ from hiretrace.rules import (
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.tables import ROSTER
 
-# The lower-cased texts of a link to a listing's next page.
-NEXT_PAGE_TEXTS = ("next", "next page")
-_PAGES_PER_BLOCK = 1000
-
 
 def careers_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each company's careers and listing page by link text, two paths and board links."""
@@ -91,30 +86,13 @@ def network_postings(
 
 def paginated_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each listing's next-page links to the end, and list the postings of all its pages."""
-    search = open_search(spark, data_dir, extras=IndexExtras(links=[_is_next_page_link]))
-    page_keys = search.pages.select("url_key")
-    first_pages = search.routes.select(url_key("listing_url").alias("start")).dropna().distinct()
-    next_page = url_key(resolve("url_key", first_href(_is_next_page_link)))
-    turns = search.pages.select(F.col("url_key").alias("source"), next_page.alias("target"))
-    turns = materialize(lookup(turns, page_keys.toDF("target"), "target", "semi"), "turns")
-
-    visited = chain_members(first_pages, turns).withColumnRenamed("node", "url_key")
-    sightings = lookup(visited, search.pages, "url_key", "inner").select(
-        "start", (F.col("steps") + 1).alias("page_no"), F.inline(postings_on_page("url_key"))
-    )
+    search = open_search(spark, data_dir, extras=IndexExtras(links=[is_next_page_link]))
+    pages = visited_pages(search)
+    sightings = pages.select("start", "page_no", F.inline(postings_on_page("url_key")))
     first = F.min(F.struct("page_no", "link_pos", "link_text")).alias("first")
     postings = sightings.groupBy("start", "job_url").agg(first).select("*", "first.*").drop("first")
-    block = F.floor(F.col("page_no") / _PAGES_PER_BLOCK)
-    in_listing = BlockedWindow(("start",), ("page_no", "link_pos"), block)
-    by_listing = in_listing.row_number(postings, "slot").select(
-        F.col("start").alias("url_key"),
-        F.col("slot").cast("int"),
-        "page_no",
-        "job_url",
-        *title_and_location(),
-    )
-    companies = search.companies("row_id").select("row_id", "listing_url")
-    return lookup_page(companies, "listing_url", by_listing, "inner").drop("listing_url")
+    shown = ("page_no", "job_url", *title_and_location())
+    return credit_in_order(search, postings, ("link_pos",), *shown)
 
 
 def posting_dates(
@@ -187,13 +165,10 @@ def posting_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         link_title.alias("wording"),
     )
     candidates = materialize(candidates, "candidates")
-    heads = title_heads(candidates.selectExpr("wording AS title"), known_places(spark, data_dir))
-    heads = materialize(heads.selectExpr("title AS wording", "lower(head) AS job"), "heads")
-    candidates = lookup(candidates, heads, "wording")
+    texts = candidates.selectExpr("wording AS text", "'title' AS context", "string(row_id) AS host")
+    meanings = tag_texts(texts, known_places(spark, data_dir))
+    named = meanings.selectExpr("text AS wording", "lower(job) AS job")
+    candidates = lookup(candidates, named, "wording")
     jobs = candidates.where("is_certain").selectExpr("job", "true AS is_known").distinct()
     catalog = lookup(candidates, jobs, "job").where("is_certain OR is_known")
     return catalog.drop("is_certain", "is_known", "wording", "job")
-
-
-def _is_next_page_link(link: Column) -> Column:
-    return F.lower(link["text_spaced"]).isin(*NEXT_PAGE_TEXTS)

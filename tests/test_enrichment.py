@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import permutations
+from operator import itemgetter
+from statistics import mean
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from hiretrace.plans import enrichment, postings
+from hiretrace.plans import enrichment
 from hiretrace.rules import TEST_FROM
-from tests.brute_force.web import Tables, resolve, url_key
+from tests.brute_force.search import job_links, main_way, split
+from tests.brute_force.web import Tables, grouped, resolve, url_key
 from tests.support.odd_rows import CAREERS_LINK
 from tests.support.tables import DataFolder, assert_same_rows, at, listing, tuples
 
@@ -61,48 +65,88 @@ def precision_and_recall(found, wanted):
     return (found & wanted).total() / found.total(), (found & wanted).total() / wanted.total()
 
 
-def test_spellings_of_a_title_come_together_and_other_jobs_stay_apart(spark, folder, tmp_path):
+def with_labels(folder, generated, *tables):
+    """Add generated labels, which know nothing of the test's own texts, and their places."""
+    for table in tables:
+        folder.tables[table] += map(vars, generated.rows(table))
+
+
+LABELS = pytest.mark.parametrize(
+    "extra", [(), ("posting_labels", "gazetteer")], ids=["without labels", "with labels"]
+)
+
+
+@LABELS
+def test_spellings_of_a_title_come_together_and_other_jobs_stay_apart(
+    spark, folder, generated, tmp_path, extra
+):
     head = "Head of Global Supply Chain Planning"
     expected = {
-        "Software Engineer": ("Software Engineer", None, True),
-        "Sr. Software Engineer II, Payments": ("Software Engineer", "senior", True),
-        "JUNIOR  SOFTWARE ENGINEER (m/f/d)🚀": ("Software Engineer", "junior", True),
-        "Berlin Software Engineer": ("Software Engineer", None, True),
-        "Remote - Software Engineer Intern": ("Software Engineer", "trainee", True),
-        "Software EngineerLeedsFull-time": ("Software Engineer", None, True),
-        "Principal Développeur logiciel / Maps": ("Software Engineer", "principal", True),
-        "Engenheiro de Software": ("Software Engineer", None, True),
-        head: (head, None, True),
-        f"{head} Berlin": (head, None, True),
-        "Engineer": ("Engineer", None, True),
-        "Associate Engineer": ("Engineer", "associate", True),
-        "Engineer," + " and more" * 20_000: ("Engineer", None, True),
-        "Civil Engineer": ("Civil Engineer", None, False),
-        "Sales Associate": ("Sales Associate", None, True),
-        "Trainee Sales Associate III": ("Sales Associate", "trainee", True),
-        "Head of Senior Care": ("Head of Senior Care", None, False),
-        "Mobile Developer - Leeds": ("Mobile Developer", None, False),
-        "???": ("???", None, False),
-        "View jobs": ("View jobs", None, False),
-        "VIEW JOBS →": ("View jobs", None, False),
+        "Software Engineer": ("Software Engineer", None),
+        "Sr. Software Engineer II, Payments": ("Software Engineer", "senior"),
+        "JUNIOR  SOFTWARE ENGINEER (m/f/d)🚀": ("Software Engineer", "junior"),
+        "Berlin Software Engineer": ("Software Engineer", None),
+        "Remote - Software Engineer Intern": ("Software Engineer", "trainee"),
+        "Software EngineerLeedsFull-time": ("Software Engineer", None),
+        "Principal Développeur logiciel / Maps": ("Software Engineer", "principal"),
+        "Engenheiro de Software": ("Software Engineer", None),
+        "Staff Software Engineer": ("Software Engineer", None),
+        "Lead Software Engineer 2": ("Software Engineer", None),
+        "Contract Software Engineer at Acme": ("Software Engineer", None),
+        "Payments | Leeds | Software Engineer (Senior)": ("Software Engineer", "senior"),
+        head: (head, None),
+        f"{head} Berlin": (head, None),
+        "Engineer": ("Engineer", None),
+        "Associate Engineer, Payments": ("Engineer", "associate"),
+        "Engineer," + " and more" * 20_000: ("Engineer", None),
+        "Civil Engineer": ("Civil Engineer", None),
+        "Engineer, Civil": ("Civil Engineer", None),
+        "Engineer, Sound": ("Sound Engineer", None),
+        "Urgent: Nurse": ("Nurse", None),
+        "New! Welder needed": ("Welder", None),
+        "Engineering - QA Tester": ("QA Tester", None),
+        "Logistics and Supply: Dispatcher": ("Dispatcher", None),
+        "Contract Administrator": ("Contract Administrator", None),
+        "Guinea Pig Keeper": ("Guinea Pig Keeper", None),
+        "Pig Keeper": ("Pig Keeper", None),
+        "Lead Generation Specialist": ("Lead Generation Specialist", None),
+        "Junior LGS": ("Lead Generation Specialist", "junior"),
+        "Sales Associate": ("Sales Associate", None),
+        "Trainee Sales Associate III": ("Sales Associate", "trainee"),
+        "Head of Senior Care": ("Head of Senior Care", None),
+        "Mobile Developer - Leeds": ("Mobile Developer", None),
+        "Senior iOS/.NET Developer": ("iOS/.NET Developer", "senior"),
+        "???": (None, None),
+        "View jobs": (None, None),
+        "VIEW JOBS →": (None, None),
     }
     for row_id, title in enumerate([*expected, "View jobs", None, "Not specified"]):
         folder.report(row_id, at(), ("/job", title))
     for text, day in [("Engenheiro de Software, Leeds", 0), ("Civil Engineer", 60)] * 2:
         label = {"standard_title": "Software Engineer", "labelled_at": at(days=day)}
         folder.add("posting_labels", link_text=text, **label)
+    with_labels(folder, generated, *extra)
     glossary = {"phrase": ["Développeur logiciel"], "standard_title": ["Software Engineer"]}
     pq.write_table(pa.table(glossary), tmp_path / "title_glossary.parquet")
     result = tuples(enrichment.canonical_job_titles(spark, folder.write(tmp_path)))
-    assert {row[0]: row[1:4] for row in result} == expected
+    assert [(row[0][:60], *row[1:3]) for row in result if row[1:3] != expected[row[0]]] == []
+    assert len(result) == len(expected)
+    labels = (row for row in folder.tables["posting_labels"] if row["labelled_at"] < TEST_FROM)
+    standards = {label["standard_title"] for label in labels} - {None}
+    assert all(row[3:] == (row[1] in standards, 1 + (row[0] == "View jobs")) for row in result)
 
 
 def test_postings_without_a_telling_link_are_found(spark, folder, tmp_path):
     def card(title, *fields):
         return f"<div><h3>{title}</h3>{''.join(f'<p>{field}</p>' for field in fields)}</div>"
 
+    def table(header, *rows):
+        lines = ("".join(f"<td>{cell}</td>" for cell in row) for row in rows)
+        return "<table>" + "".join(f"<tr>{line}</tr>" for line in (header, *lines)) + "</table>"
+
     long_title, nested = "Keeper of " + "very " * 20 + "tall lighthouses", "<span>" * 9
     generic = [("See more", href) for href in ("/jobs/7", "/jobs/pastry-chef-8", "/jobs/9")]
+    header = "<th>Team</th><th>Location</th><th>Title</th>"
     listings = [
         listing(("Senior Night Baker", "/jobs/1"), ("Create a job alert", "/jobs/alerts")),
         listing(("Night Baker, Pune", "/jobs/7"), *generic[:2]),
@@ -113,113 +157,180 @@ def test_postings_without_a_telling_link_are_found(spark, folder, tmp_path):
         + card("Nurse", "Full-time")
         + f"</main><footer>{nested}{card('Offices', 'Leeds')}{card('Press', 'Berlin')}</footer>",
         "<main>" + card("Plumber", "Remote"),
-        "<h2>Benefits</h2><main>" + card("Free lunch", "Every day.") + card("Bikes", "For all."),
-        "<h2>Vacancies</h2><ul><li>Roofer<li>Glazier</ul>",
+        "<h2>Why our jobs are great</h2>" + card("Free lunch", "Daily") + card("Gym pass", "Leeds"),
+        "<h2>Vacancies</h2><ul><li>Roofer<li>Glazier</ul><a href='?page=2'>Next</a>",
         "",
+        "<h2>Meet the team</h2>" + card("Ana Silva", "Berlin") + card("Tom Baker", "Leeds"),
+        "<h2>Us</h2>" + card("Ana Silva", "Night Baker", "Leeds") + card("Jo Wu", "Cook", "Leeds"),
+        "<h2>Unsere Angebote</h2>" + card("Electrician", "Wire it.") + card("Cook", "Feed us."),
+        table(header, ("Yard", "Nether Wallop", "Deckhand"), ("", "Leeds", "Sommelier")),
+        table("<td>Position</td><td>City</td>", ("Barista", "Leeds")),
+        "<h2>Kom bij ons</h2>" + card("Kok", "Leeds") + card("Arts", "Berlin"),
     ]
     for number, html in enumerate(listings):
         folder.company(None, f"s{number}.example")
         folder.fetch(f"https://s{number}.example", CAREERS_LINK)
         folder.fetch(f"https://s{number}.example/careers", html)
+    folder.fetch("https://s6.example/careers?page=2", "<h2>Vacancies</h2><ul><li>Tiler</ul>")
     folder.fetch(
         "https://s2.example/jobs/7", "<h1>Miller <small>#7</small></h1>Location: Kochi · Temp"
     )
-    assert_same_rows(
-        tuples(enrichment.listing_layout_postings(spark, folder.write(tmp_path))),
-        [
-            (1, 1, "Pastry Chef", None, "https://s1.example/jobs/pastry-chef-8", "address"),
-            (2, 1, "Miller", "Kochi", "https://s2.example/jobs/7", "job_page"),
-            (2, 2, "Pastry Chef", None, "https://s2.example/jobs/pastry-chef-8", "address"),
-            (2, 3, None, None, "https://s2.example/jobs/9", None),
-            (3, 1, "Welder", "Leeds", "https://s3.example/apply/1", "layout"),
-            (3, 2, long_title, "Little Snoring", None, "layout"),
-            (3, 3, "Nurse", None, None, "layout"),
-            (4, 1, "Plumber", "Remote", None, "layout"),
-            (6, 1, "Roofer", None, None, "layout"),
-            (6, 2, "Glazier", None, None, "layout"),
-        ],
-    )
+    # Only labels can tell that the cards under this heading are postings.
+    for number in range(8):
+        html = "<h2>Kom bij ons</h2>" + card("Slagerij", "Leeds") + card("Bediening", "Berlin")
+        page = folder.fetch(f"https://other.example/{number}", html)
+        listed = [{"title": "slagerij"}, {"title": "Bediening"}]
+        folder.add("listing_labels", fetch_id=page["fetch_id"], postings=listed, labelled_at=at())
+    assert sorted(tuples(enrichment.listing_layout_postings(spark, folder.write(tmp_path)))) == [
+        (1, 1, None, None, "https://s1.example/jobs/pastry-chef-8", None),
+        (2, 1, "Miller", "Kochi", "https://s2.example/jobs/7", "page"),
+        (2, 2, None, None, "https://s2.example/jobs/pastry-chef-8", None),
+        (2, 3, None, None, "https://s2.example/jobs/9", None),
+        (3, 1, "Welder", "Leeds", "https://s3.example/apply/1", "listing"),
+        (3, 2, long_title, "Little Snoring", None, "listing"),
+        (3, 3, "Nurse", None, None, "listing"),
+        (4, 1, "Plumber", "Remote", None, "listing"),
+        (6, 1, "Roofer", None, None, "listing"),
+        (6, 2, "Glazier", None, None, "listing"),
+        (6, 3, "Tiler", None, None, "listing"),
+        (10, 1, "Electrician", None, None, "listing"),
+        (10, 2, "Cook", None, None, "listing"),
+        (11, 1, "Deckhand", "Nether Wallop", None, "listing"),
+        (11, 2, "Sommelier", "Leeds", None, "listing"),
+        (12, 1, "Barista", "Leeds", None, "listing"),
+        (13, 1, "Kok", "Leeds", None, "listing"),
+        (13, 2, "Arts", "Berlin", None, "listing"),
+    ]
 
 
-def test_places_count_only_where_a_location_can_stand(spark, folder, tmp_path):
+@LABELS
+def test_places_count_only_where_a_location_can_stand(spark, folder, generated, tmp_path, extra):
+    nothing = (None, None, None)
     links = {
         "Night Baker Little Snoring": ("Little Snoring", "GB", None),
         "Usability Lead (München, hybrid)": ("Munich", "DE", "hybrid"),
         "Baker Santa Cruz de la Sierra": ("Santa Cruz de la Sierra", "BO", None),
         "Baker, London, Canada": ("London", "CA", None),
+        "Baker - London, ON": ("London", "CA", None),
+        "Baker - Berlin, DE": ("Berlin", "DE", None),
+        "Welder - Boise, ID": ("Boise", "US", None),
+        "Manager, IT": nothing,
         "London Baker": ("London", "GB", None),
         "Baker - Ripon": ("Ripon", "GB", None),
         "Data Analyst 東京": ("Tokyo", "JP", None),
         "Onsite Cook, Pastry, Mexico": (None, "MX", "on-site"),
+        "Accountant, Payroll, Germany": (None, "DE", None),
         "Nurse - Newark, New Jersey": ("Newark", "US", None),
         "Nurse - Atlanta, Georgia": ("Atlanta", "US", None),
         "Mobile Developer - Fleet - Leeds": ("Leeds", "GB", None),
-        "Mobile Developer - Fleet": None,
-        "Call Center Agent": None,
-        "Remote Sensing Engineer for turkey farms": None,
-        "Confectioner": None,
+        "Mobile Developer - Fleet": nothing,
+        "Call Center Agent": nothing,
+        "Turkey Farm Worker": nothing,
+        "Remote Sensing Engineer for turkey farms": nothing,
+        "Cook (no remote work)": nothing,
+        "Cook, non-remote, Leeds": ("Leeds", "GB", None),
+        "Cook - on-site, not hybrid or remote": (None, None, "on-site"),
+    }
+    pages = {
+        "<p>Join our bakery in Leeds. Tokyo Cakes is a client.": ("Leeds", "GB", None),
+        "<p>This role is on-site. Remote work is not possible.": (None, None, "on-site"),
+        "<p>We deliver to remote villages in hybrid vans.": nothing,
+        "<h1>Cook</h1><p>Munich · Remote</p><p>Feed us.</p>": ("Munich", "DE", "remote"),
+        "<b>Location:</b> Little Snoring, UK<p>We sell in Tokyo.": ("Little Snoring", "GB", None),
+        "Location: Multiple Locations": nothing,
     }
-    site = "https://a.example"
-    folder.fetch(site, listing(*((text, f"/jobs/{n}") for n, text in enumerate(links))))
-    folder.fetch(f"{site}/jobs/14", "<p>Join our bakery in Leeds. Tokyo Cakes is a client.</p>")
-    folder.fetch("https://b.example", "<h1>Berlin Desk</h1><b>Location:</b> Little Snoring, UK")
-    record = '{"@type": "JobPosting", "jobLocation": {"address": {"addressLocality": "Berlin"}}}'
-    folder.fetch("https://c.example", f'<script type="application/ld+json">{record}</script>')
+    site, footer = "https://a.example", "<footer>Made in Berlin</footer>"
+    texts = [*links, *["Confectioner"] * len(pages)]
+    folder.fetch(site, listing(*((text, f"/jobs/{n}") for n, text in enumerate(texts))) + footer)
+    for n, html in enumerate(pages, len(links)):
+        folder.fetch(f"{site}/jobs/{n}", html + footer)
+    folder.fetch("https://b.example", listing(("Remote Cook", "/jobs/1")))
+    folder.fetch(
+        "https://b.example/jobs/1", "<h1>Berlin Desk</h1>Location: Little Snoring (Hybrid)"
+    )
     folder.fetch("https://d.example", "<p>Our head office is in Berlin.</p>")
     for n in range(8):
         suffixes = (f"Cook {n} - Houston", "/jobs/1"), (f"Cook {n} - Pastry", "/jobs/2")
         folder.fetch(f"https://s{n}.example", listing(*suffixes))
-    expected = [
+    with_labels(folder, generated, *extra)
+    found = [(*place, "link") for place in links.values()] + [(*p, "page") for p in pages.values()]
+    expected = {
         *((f"https://s{n}.example/jobs/1", "Houston", None, None, "link") for n in range(8)),
-        *((f"{site}/jobs/{n}", *place, "link") for n, place in enumerate(links.values()) if place),
-        (f"{site}/jobs/14", "Leeds", "GB", None, "page"),
-        ("https://b.example/", "Little Snoring", "GB", None, "field"),
-        ("https://c.example/", "Berlin", "DE", None, "field"),
-    ]
-    assert_same_rows(
-        tuples(enrichment.free_text_locations(spark, folder.write(tmp_path))), expected
-    )
+        *((f"https://s{n}.example/jobs/2", *nothing, None) for n in range(8)),
+        *((f"{site}/jobs/{n}", *f[:3], f[3] if any(f[:3]) else None) for n, f in enumerate(found)),
+        ("https://b.example/jobs/1", "Little Snoring", "GB", "remote", "both"),
+    }
+    result = tuples(enrichment.free_text_locations(spark, folder.write(tmp_path)))
+    assert [row for row in result if row not in expected] == []
+    assert_same_rows(result, expected)
+
 
+def test_words_are_tagged_in_any_order(spark, folder, tmp_path):
+    parts = {"Pastry Chef": "job", "Junior": "level", "Events": "team", "Leeds": "place"}
+    parts |= {"Hybrid": "mode", "Urgent": "noise"}
+    texts = [" | ".join(order) for order in permutations(parts)][::7]
+    folder.fetch("https://a.example", listing(*((text, "/jobs/1") for text in texts)))
+    result = tuples(enrichment.job_link_words(spark, folder.write(tmp_path)))
+    tags = {word: tag for part, tag in parts.items() for word in part.split()}
+    numbered = ((text, *at) for text in texts for at in enumerate(text.replace("|", "").split(), 1))
+    assert_same_rows(result, [(*row, tags[row[2]]) for row in numbered])
 
-def test_titles_agree_with_held_out_labels(spark, generated, record_property):
+
+def test_titles_agree_with_held_out_labels(spark, generated, record_testsuite_property):
     found = by_key(enrichment.canonical_job_titles(spark, generated.data_dir))
-    labels = [x for x in held_out(generated, "posting_labels") if x.link_text in found]
-    titles = [found[x.link_text][1] == x.standard_title for x in labels if x.standard_title]
-    decided = (x for x in labels if x.job_level is not None)
-    levels = [(found[x.link_text][2] or "") == x.job_level for x in decided]
-    shares = sum(titles) / len(titles), sum(levels) / len(levels)
-    record_property("title and level accuracy", (*shares, len(titles)))
-    assert min(shares) >= 0.92
+    seen = {x.standard_title for x in generated.rows("posting_labels") if x.labelled_at < TEST_FROM}
+    labels = (x for x in held_out(generated, "posting_labels") if x.link_text)
+    pairs = [(x, row) for x in labels if (row := found.get(split(x.link_text)[0]))]
+    titles = [(x.standard_title, row[1] or "") for x, row in pairs if x.standard_title]
+    shares = (
+        mean(wanted.lower() == title.lower() for wanted, title in titles),
+        mean((row[2] or "") == x.job_level for x, row in pairs if x.job_level is not None),
+        mean(wanted.lower() == title.lower() for wanted, title in titles if wanted not in seen),
+    )
+    record_testsuite_property("title, level and unseen title accuracy", (*shares, len(titles)))
+    assert min(shares[:2]) >= 0.92 and shares[2] >= 0.8
 
 
-def test_locations_agree_with_held_out_labels(spark, generated, record_property):
+def test_locations_agree_with_held_out_labels(spark, generated, record_testsuite_property):
     found = by_key(enrichment.free_text_locations(spark, generated.data_dir))
-    pages = {fetch.fetch_id: key for key, fetch in generated.snapshot.items()}
-    labels = [x for x in held_out(generated, "posting_labels") if x.fetch_id in pages]
-    rows = [found.get(url_key(resolve(pages[x.fetch_id], x.href)), [None] * 4) for x in labels]
+    links = (link for key, _, page in generated.pages() for link in job_links(page.links, key))
+    assert found.keys() == {url_key(url) for url, _ in links}
+    pages = {fetch.fetch_id: url_key(fetch.url) for fetch in generated.fetches}
+    labels = (x for x in held_out(generated, "posting_labels") if x.fetch_id in pages)
+    rows = [(found.get(url_key(resolve(pages[x.fetch_id], x.href))), x) for x in labels]
     for column, name in enumerate(("city", "country", "work_mode"), 1):
-        pairs = [(row[column], getattr(x, name)) for row, x in zip(rows, labels)]
+        pairs = [(row[column] or "", getattr(x, name)) for row, x in rows if row]
         decided = [pair for pair in pairs if pair[1] is not None]
         sides = ([(n, value) for n, value in enumerate(side) if value] for side in zip(*decided))
-        shares = precision_and_recall(*sides)
-        record_property(f"{name} precision and recall", (*shares, len(decided)))
+        left_empty = mean(not value for value, wanted in decided if not wanted)
+        shares = (*precision_and_recall(*sides), left_empty)
+        record_testsuite_property(f"{name} precision, recall and empties", (*shares, len(decided)))
         assert min(shares) >= 0.9
 
 
-def test_layouts_agree_with_held_out_labels(spark, test_data, record_property):
+def test_layouts_agree_with_held_out_labels(spark, test_data, record_testsuite_property):
+    def key(*texts):
+        return tuple("".join((text or "").lower().split()) for text in texts)
+
     generated = Tables(str(test_data / "sf0.1"))
-    rows = tuples(enrichment.listing_layout_postings(spark, generated.data_dir))
+    rows = grouped(
+        tuples(enrichment.listing_layout_postings(spark, generated.data_dir)), itemgetter(0)
+    )
     listings = {}
-    for company in postings.careers_discovery(spark, generated.data_dir).collect():
-        if page := generated.snapshot.get(url_key(company.listing_url)):
-            listings[page.fetch_id] = company.row_id
+    for company in generated.roster:
+        address = url_key(main_way(generated, company).listing_url)
+        is_paged = any(a.spaced.lower() in ("next", "next page") for a in generated.links(address))
+        if address in generated.snapshot and not is_paged:
+            listings[generated.snapshot[address].fetch_id] = address, rows.get(company.row_id, [])
     found, wanted = [], []
     for label in held_out(generated, "listing_labels"):
         if label.postings is not None and label.fetch_id in listings:
-            own = (row for row in rows if row[0] == listings[label.fetch_id])
-            found += [(label.label_id, *(row[2] or "").lower().split()) for row in own]
-            titles = (posting["title"] or "" for posting in label.postings)
-            wanted += [(label.label_id, *title.lower().split()) for title in titles]
-    shares = precision_and_recall(found, wanted)
-    record_property("posting precision and recall", (*shares, len(wanted)))
+            address, own = listings[label.fetch_id]
+            found += [(label.label_id, url_key(row[4]), *key(*row[2:4])) for row in own]
+            for title, location, href in map(dict.values, label.postings):
+                target = href and url_key(resolve(address, href))
+                wanted.append((label.label_id, target, *key(title, location)))
+    shares = precision_and_recall(*([row[:3] for row in side] for side in (found, wanted)))
+    shares += (precision_and_recall(found, wanted)[1] / shares[1],)
+    record_testsuite_property("posting precision, recall and locations", (*shares, len(wanted)))
     assert min(shares) >= 0.9

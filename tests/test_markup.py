@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hiretrace.functions import markup
+from hiretrace.functions import markup, records
 from tests.brute_force.web import Document
 
 TOKENS = (
@@ -47,7 +47,7 @@ READERS = (
     markup.page_text,
     markup.json_records,
     lambda html: markup.leading_boxes(html, 10),
-    markup.text_blocks,
+    records.record_groups,
 )
 
 
@@ -85,18 +85,6 @@ def test_an_empty_heading_differs_from_none():
     assert markup.heading("<h2>a</h2>") is None
 
 
-def test_text_blocks_know_their_place_and_their_card():
-    html = "<ul><li><h3>Baker</h3><a href=/1><i><i><i><i><b>Apply</a><li><h3>Cook</ul><nav><p>Home"
-    blocks = markup.text_blocks(html)
-    assert [(text, *rest) for text, _, *rest in blocks] == [
-        ("Baker", None, True, 2, 2),
-        ("Apply", "/1", True, 1, 1),
-        ("Cook", None, True, 1, 2),
-        ("Home", None, False, 1, 1),
-    ]
-    assert blocks[0][1] == blocks[2][1] != blocks[1][1]
-
-
 @settings(max_examples=400, deadline=None, derandomize=True)
 @given(soups(*TOKENS))
 def test_agrees_with_a_tree_built_by_the_standard_parser(html):
