@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiretrace.functions.urls import url_key
+from hiretrace.sources.buckets import is_bucketed
+from hiretrace.sources.scratch import materialize
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
@@ -26,7 +28,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "
 def lookup_page(
     rows: DataFrame, address: Column | str, pages: DataFrame, how: str = "left"
 ) -> DataFrame:
-    """Attach the columns of the page that each row's address names, in place of a live request."""
+    """Attach the columns of the page that each row's address names, in place of a live request.
+
+    Bucketed pages stay where they are, and each distinct address goes to its bucket once. Only the
+    pages that are found there meet the rows, in a join that can split a page that many ask for.
+    """
     asked = rows.withColumn("_page_key", url_key(address))
     stored = pages.withColumnRenamed("url_key", "_page_key")
+    if is_bucketed(pages, "url_key"):
+        asked = materialize(asked, "asked")
+        stored = stored.join(asked.select("_page_key").distinct(), "_page_key", "semi")
     return lookup(asked, stored, "_page_key", how).drop("_page_key")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hiretrace.operators.report import in_rank_order, run_totals
+
 _RANKED_METHOD = (
     "1. Take each company's name and website from the roster",
     "2. Find its careers page by a link on the home page, or at a usual path",
@@ -38,6 +40,12 @@ def ranked_methodology(totals: DataFrame) -> DataFrame:
     return _numbered_lines(totals, [*_RANKED_METHOD, "", "Summary", *figures])
 
 
+def ranked_tables(report: DataFrame) -> dict[str, DataFrame]:
+    """The two tables that a stored ranked report is written as, by name."""
+    methodology = ranked_methodology(run_totals(report, F.col("jobs_found")))
+    return {"Job_List": in_rank_order(report), "Methodology": methodology}
+
+
 def detail_methodology(spark: SparkSession) -> DataFrame:
     """The method of the report that takes titles from the jobs' own pages."""
     return _numbered_lines(spark.range(1, numPartitions=1), _DETAIL_METHOD)

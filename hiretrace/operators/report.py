@@ -162,7 +162,7 @@ def in_rank_order(report: DataFrame) -> DataFrame:
 
     A profile that does not rank gives every row the same rank, which leaves the roster's order.
     """
-    return report.orderBy("report_rank", "row_id").drop(*RUN_COLUMNS)
+    return report.orderBy(F.asc_nulls_last("report_rank"), "row_id").drop(*RUN_COLUMNS)
 
 
 def run_totals(companies: DataFrame, jobs: Column) -> DataFrame:

@@ -123,7 +123,8 @@ class Search:
 
     ``routes`` has a row for each distinct site, as :func:`find_routes` gives it. It does not depend
     on the rest of the profile, so profiles with the same route can share it. The jobs' own pages
-    are looked up in ``job_pages`` if they were read separately, and otherwise in the index.
+    are looked up in ``job_pages`` if they were read separately, for the stored ``candidates``, and
+    otherwise in the index.
     """
 
     profile: Profile
@@ -131,6 +132,7 @@ class Search:
     pages: DataFrame
     routes: DataFrame
     job_pages: DataFrame | None = None
+    candidates: DataFrame | None = None
 
     @classmethod
     def run(
@@ -168,9 +170,10 @@ class Search:
 
     def with_job_pages(self, pages_at: PagesAt) -> Search:
         """The search with the facts of only those pages that the listings' postings lead to."""
-        addresses = self._candidates().select(F.explode_outer("postings.job_url").alias("job_url"))
-        keys = materialize(addresses.select(url_key("job_url").alias("url_key")), "keys")
-        return replace(self, job_pages=pages_at(keys))
+        candidates = materialize(self._candidates(), "candidates")
+        addresses = candidates.select(F.explode("postings.job_url").alias("job_url"))
+        keys = addresses.select(url_key("job_url").alias("url_key"))
+        return replace(self, job_pages=pages_at(keys), candidates=candidates)
 
     def companies(self, *columns: Column | str, by_site: DataFrame | None = None) -> DataFrame:
         """The roster's ``columns`` for every row, joined to its site's route or to ``by_site``."""
@@ -226,6 +229,8 @@ class Search:
 
     def _candidates(self) -> DataFrame:
         """The listings' ``postings`` before their own pages are looked at."""
+        if self.candidates is not None:
+            return self.candidates
         listings = listing_postings(self.routes, self.pages, self.profile.job_links)
         if self.profile.job_pages == "after_limit":
             return listings.withColumn("postings", F.slice("postings", 1, self.profile.slots))

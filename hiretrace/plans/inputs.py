@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from hiretrace.functions.links import postings_on_page
 from hiretrace.functions.urls import url_key
 from hiretrace.operators.pages import Extract, current_pages, cut_down, latest_per, usable_fetches
-from hiretrace.operators.places import gazetteer_names, index_places
+from hiretrace.operators.places import index_places
 from hiretrace.operators.postings import is_network_page, network_page_postings
 from hiretrace.operators.report import among_first
 from hiretrace.operators.search import NO_EXTRAS, IndexExtras, Search, index_contents, page_facts
 from hiretrace.operators.sieve import sieve
 from hiretrace.rules import NETWORK_LINKS, RANKED_HIRING, Profile
+from hiretrace.sources.buckets import is_bucketed, read_buckets, write_buckets
 from hiretrace.sources.files import Folder
 from hiretrace.sources.scratch import materialize, scratch_path
-from hiretrace.sources.sinks import finish_replacing, write_table
+from hiretrace.sources.sinks import finish_replacing, replacing, write_table
 from hiretrace.sources.tables import FETCH_LOG, GAZETTEER, ROSTER, read_board_markers
 
 # The session setting that names an output of the job ``parsed_pages`` for other jobs to read.
@@ -40,6 +41,30 @@ def page_fetches(spark: SparkSession, data_dir: str, *columns: Column | str) ->
     return usable_fetches(FETCH_LOG.read(spark, data_dir), *columns, "html")
 
 
+def store_parsed_pages(
+    spark: SparkSession, data_dir: str, path: str, buckets: int | None = None
+) -> None:
+    """Replace ``path`` by the parts of all current pages, by default in a bucket for each task."""
+    state = crawl_state(spark, data_dir)
+    parts = ("links", "heading", "page_text", "page_lines", "json_records")
+    pages = current_pages(page_fetches(spark, data_dir), *parts)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with replacing(spark, path) as staged:
+        write_buckets(pages, f"{staged}/crawl={state}", "url_key", buckets)
+
+
+def open_parsed_pages(
+    spark: SparkSession, data_dir: str, path: str, rebuild: bool = False
+) -> DataFrame:
+    """The stored pages. Those of another state of the log are refused, or else made anew."""
+    stored = Folder(spark, path) / f"crawl={crawl_state(spark, data_dir)}"
+    if rebuild and not stored.exists():
+        store_parsed_pages(spark, data_dir, path)
+    if not stored.exists():
+        raise StaleParseError(f"{path} was not made from {FETCH_LOG.path(data_dir)} as it is")
+    return read_buckets(spark, str(stored), "url_key")
+
+
 def read_pages(
     spark: SparkSession,
     data_dir: str,
@@ -58,10 +83,7 @@ def read_pages(
         return rows if at is None else sieve(rows, at, "url_key")
 
     if parsed := spark.conf.get(PARSED_PAGES, None):
-        stored = Folder(spark, parsed) / f"crawl={crawl_state(spark, data_dir)}"
-        if not stored.exists():
-            raise StaleParseError(f"{parsed} was not made from {FETCH_LOG.path(data_dir)} as it is")
-        pages = spark.read.parquet(str(stored))
+        pages = open_parsed_pages(spark, data_dir, parsed)
         if set(parts) <= set(pages.columns):
             pages = pages.select("url_key", "fetch_id", "fetched_at", *parts)
             return cut_down(wanted(pages), parts, extract)
@@ -80,7 +102,8 @@ def open_index(
     """The page index for a profile, and the board markers that it was made with."""
     markers = list(read_board_markers(spark, data_dir))
     parts, extract = index_contents(markers, profile, extras)
-    return materialize(read_pages(spark, data_dir, *parts, extract=extract), "pages"), markers
+    pages = read_pages(spark, data_dir, *parts, extract=extract)
+    return pages if is_bucketed(pages, "url_key") else materialize(pages, "pages"), markers
 
 
 def open_search(
@@ -149,7 +172,7 @@ def network_pages(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
 
 def known_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index of the usual regions and of the folder's gazetteer, if it has one."""
-    return index_places(gazetteer_names(GAZETTEER.read_if_present(spark, data_dir)))
+    return index_places(GAZETTEER.read_if_present(spark, data_dir))
 
 
 def latest_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,18 +10,12 @@ from hiretrace.functions.postings import date_token, first_location
 from hiretrace.functions.urls import host_of, is_web_address, resolve
 from hiretrace.operators.history import page_versions, posting_spells
 from hiretrace.operators.joins import lookup_page
-from hiretrace.operators.pages import (
-    all_page_versions,
-    cards,
-    current_pages,
-    latest_per,
-    read_markup,
-)
+from hiretrace.operators.pages import all_page_versions, cards, latest_per, read_markup
 from hiretrace.operators.postings import in_slots
-from hiretrace.plans.inputs import crawl_state, page_fetches, read_pages
+from hiretrace.plans.inputs import open_parsed_pages, page_fetches, read_pages, store_parsed_pages
 from hiretrace.rules import DATED_REFRESH, NOT_SPECIFIED
 from hiretrace.sources.scratch import materialize
-from hiretrace.sources.sinks import output_path, write_table, write_tables
+from hiretrace.sources.sinks import output_path, write_table
 from hiretrace.sources.tables import PAGE_DUMP
 
 
@@ -37,18 +31,18 @@ def page_snapshot(spark: SparkSession, data_dir: str, *, output: str | None = No
     return stored.select("url_key", "fetch_id", "url", "fetched_at", "http_status", "html_chars")
 
 
-def parsed_pages(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def parsed_pages(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Read the HTML of all current pages once, so that a series of other jobs need not.
 
     Jobs take the current pages from ``output`` if the setting ``spark.hiretrace.parsedPages`` names
-    it, and stop if any file of the log has changed since. The result says how much each stored page
-    holds.
+    it, and stop if any file of the log has changed since. The pages are stored in ``buckets`` by
+    their address, so no hop of a search shuffles them. The result says how much each one holds.
     """
-    state = crawl_state(spark, data_dir)
-    parts = ("links", "heading", "page_text", "page_lines", "json_records")
-    pages, path = current_pages(page_fetches(spark, data_dir), *parts), output_path(spark, output)
-    write_tables({f"crawl={state}": pages}, path)
-    return spark.read.parquet(path).select(
+    path = output_path(spark, output)
+    store_parsed_pages(spark, data_dir, path, buckets)
+    return open_parsed_pages(spark, data_dir, path).select(
         "url_key",
         "fetch_id",
         F.size("links").alias("links"),

@@ -25,7 +25,7 @@ from hiretrace.operators.report import (
 )
 from hiretrace.operators.search import Search
 from hiretrace.plans.inputs import open_index, open_search, open_short_search, open_stored_roster
-from hiretrace.rules import DATED_REFRESH, STAGED_REFRESH
+from hiretrace.rules import DATED_REFRESH, STAGED_REFRESH, Profile
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.sinks import write_table
 
@@ -34,23 +34,27 @@ ROWS_PER_SAVE, FEWEST_SAVES, MOST_SAVES = 10_000_000, 2, 10
 
 
 def dated_roster_refresh(
-    spark: SparkSession, data_dir: str, *, roster_path: str | None = None
+    spark: SparkSession, data_dir: str, *, roster_path: str | None = None, limit: int | None = None
 ) -> DataFrame:
-    """Update the stored roster with three live jobs and their date tokens, sorted by outcome."""
+    """Update the stored roster with three live jobs and their date tokens, sorted by outcome.
+
+    With a ``limit``, only the first companies are updated, and the others follow as they are.
+    """
     path, roster = open_stored_roster(spark, data_dir, roster_path)
-    search = open_search(spark, data_dir, DATED_REFRESH, roster=roster)
-    report = materialize(build_report(search), "report")
+    report = _refreshed(spark, data_dir, roster, DATED_REFRESH, limit)
     write_table(in_rank_order(report), path)
     return fixed_layout(report, DATED_REFRESH, "report_rank")
 
 
 def staged_roster_refresh(
-    spark: SparkSession, data_dir: str, *, roster_path: str | None = None
+    spark: SparkSession, data_dir: str, *, roster_path: str | None = None, limit: int | None = None
 ) -> DataFrame:
-    """Replace the stored roster with a version that shows three live jobs, in unchanged order."""
+    """Replace the stored roster with a version that shows three live jobs, in unchanged order.
+
+    With a ``limit``, only the first companies are updated, and the others follow as they are.
+    """
     path, roster = open_stored_roster(spark, data_dir, roster_path)
-    search = open_search(spark, data_dir, STAGED_REFRESH, roster=roster)
-    report = materialize(build_report(search), "report")
+    report = _refreshed(spark, data_dir, roster, STAGED_REFRESH, limit)
     return fixed_layout(write_table(in_rank_order(report), path), STAGED_REFRESH)
 
 
@@ -88,6 +92,20 @@ def resumed_roster_refresh(
     return fixed_layout(roster, STAGED_REFRESH).join(flags, "row_id", "left").fillna(False)
 
 
+def _refreshed(
+    spark: SparkSession, data_dir: str, roster: DataFrame, profile: Profile, limit: int | None
+) -> DataFrame:
+    """The report on a roster, in which the rows beyond the limit are unchanged and have no rank."""
+    if limit is None:
+        report = build_report(open_search(spark, data_dir, profile, roster=roster))
+    else:
+        is_due = among_first(roster, limit)
+        report = build_report(open_short_search(spark, data_dir, profile, roster.where(is_due)))
+        others = with_report_cells(roster.where(~is_due), profile)
+        report = report.unionByName(others, allowMissingColumns=True)
+    return materialize(report, "report")
+
+
 def _lacks_status(roster: DataFrame) -> Column:
     return is_blank(text_cell(roster, status_column(roster)))
 

@@ -1,4 +1,7 @@
-"""The hiring reports: the same search under different rules, layouts and ways of storing them."""
+"""The hiring reports: the same search under different rules, layouts and ways of storing them.
+
+With a ``limit``, a report covers only the roster's first companies and reads only their pages.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,8 @@ from pyspark.sql import functions as F
 from hiretrace import rules
 from hiretrace.functions.dates import as_utc
 from hiretrace.operators import long_list
-from hiretrace.operators.methodology import detail_methodology, ranked_methodology
+from hiretrace.operators.methodology import detail_methodology, ranked_methodology, ranked_tables
+from hiretrace.operators.pages import cut_down
 from hiretrace.operators.report import (
     build_report,
     fixed_layout,
@@ -20,8 +24,8 @@ from hiretrace.operators.report import (
     in_rank_order,
     run_totals,
 )
-from hiretrace.operators.search import Search, index_pages
-from hiretrace.plans.inputs import open_limited_search, page_fetches, read_roster
+from hiretrace.operators.search import Search, index_contents, index_pages
+from hiretrace.plans.inputs import open_limited_search, open_parsed_pages, page_fetches, read_roster
 from hiretrace.rules import DEFAULT_RUN_TIME, NETWORK_ROOT, RANKED_HIRING, Profile
 from hiretrace.session import side_by_side
 from hiretrace.sources.scratch import materialize
@@ -49,9 +53,7 @@ def ranked_hiring_report(
     """
     profile = RANKED_HIRING.on_network(network_root)
     report = _stored_report(spark, data_dir, profile, run_time, limit)
-    methodology = ranked_methodology(run_totals(report, F.col("jobs_found")))
-    tables = {"Job_List": in_rank_order(report), "Methodology": methodology}
-    write_tables(tables, output_path(spark, output))
+    write_tables(ranked_tables(report), output_path(spark, output))
     return fixed_layout(report, RANKED_HIRING, "report_rank")
 
 
@@ -84,14 +86,14 @@ def long_job_list(
 
 
 def detail_title_report(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, limit: int | None = None
 ) -> DataFrame:
     """Report up to three jobs per company, with title and location from each job's own page.
 
     ``output`` receives the tables ``Data`` and ``Methodology``, which are replaced together.
     """
     path = output_path(spark, output)
-    data = in_rank_order(_stored_report(spark, data_dir, rules.DETAIL_TITLE))
+    data = in_rank_order(_stored_report(spark, data_dir, rules.DETAIL_TITLE, limit=limit))
     write_tables({"Data": data, "Methodology": detail_methodology(spark)}, path)
     return fixed_layout(spark.read.schema(data.schema).parquet(f"{path}/Data"), rules.DETAIL_TITLE)
 
@@ -102,10 +104,11 @@ def seven_slot_run_report(
     *,
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    limit: int | None = None,
 ) -> DataFrame:
     """Report up to seven live jobs per company, and keep the report under its run's timestamp."""
     run_id = f"{as_utc(run_time):%Y-%m-%d_%H-%M-%S}"
-    return _store_run(spark, data_dir, rules.SEVEN_SLOT, output, run_id)
+    return _store_run(spark, data_dir, rules.SEVEN_SLOT, output, run_id, limit)
 
 
 def three_slot_run_report(
@@ -114,17 +117,18 @@ def three_slot_run_report(
     *,
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    limit: int | None = None,
 ) -> DataFrame:
     """Report up to three live jobs per company, and keep the report under its run's timestamp."""
     run_id = f"{as_utc(run_time):%Y%m%d_%H%M%S}"
-    return _store_run(spark, data_dir, rules.THREE_SLOT, output, run_id)
+    return _store_run(spark, data_dir, rules.THREE_SLOT, output, run_id, limit)
 
 
 def pinned_outcome_report(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, limit: int | None = None
 ) -> DataFrame:
     """Rank companies by how far the search for live jobs got, with pinned names first."""
-    return _store_fixed_layout(spark, data_dir, rules.PINNED_OUTCOME, output)
+    return _store_fixed_layout(spark, data_dir, rules.PINNED_OUTCOME, output, limit)
 
 
 def network_presence_report(
@@ -133,10 +137,11 @@ def network_presence_report(
     *,
     output: str | None = None,
     network_root: str = NETWORK_ROOT,
+    limit: int | None = None,
 ) -> DataFrame:
     """Rank companies by listed jobs, and mark those that have none but are on the network."""
     profile = rules.NETWORK_PRESENCE.on_network(network_root)
-    return _store_fixed_layout(spark, data_dir, profile, output)
+    return _store_fixed_layout(spark, data_dir, profile, output, limit)
 
 
 def network_fallback_report(
@@ -145,10 +150,31 @@ def network_fallback_report(
     *,
     output: str | None = None,
     network_root: str = NETWORK_ROOT,
+    limit: int | None = None,
 ) -> DataFrame:
     """Rank companies by listed jobs, taken from the network where the site shows none."""
     profile = rules.NETWORK_FALLBACK.on_network(network_root)
-    return _store_fixed_layout(spark, data_dir, profile, output)
+    return _store_fixed_layout(spark, data_dir, profile, output, limit)
+
+
+def indexed_hiring_status(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    index_path: str | None = None,
+    network_root: str = NETWORK_ROOT,
+) -> DataFrame:
+    """Give each company its pages, status and rank from a stored index of the crawl.
+
+    The index at ``index_path`` is that of ``parsed_pages``, and is built first if it is missing or
+    the log has changed. No hop shuffles it, so the next roster costs little more than its own size.
+    """
+    profile = RANKED_HIRING.on_network(network_root)
+    markers = list(read_board_markers(spark, data_dir))
+    index = open_parsed_pages(spark, data_dir, output_path(spark, index_path), rebuild=True)
+    pages = cut_down(index.select("url_key", "links"), *index_contents(markers, profile))
+    search = Search.run(ROSTER.read(spark, data_dir), pages, markers, profile)
+    return hiring_status(search, PINNED_NAMES.read(spark, data_dir))
 
 
 def hiring_rank_backfill(
@@ -213,16 +239,22 @@ def _stored_report(
 
 
 def _store_fixed_layout(
-    spark: SparkSession, data_dir: str, profile: Profile, output: str | None
+    spark: SparkSession, data_dir: str, profile: Profile, output: str | None, limit: int | None
 ) -> DataFrame:
-    report = fixed_layout(_stored_report(spark, data_dir, profile), profile, "report_rank")
+    report = _stored_report(spark, data_dir, profile, limit=limit)
+    report = fixed_layout(report, profile, "report_rank")
     write_table(in_rank_order(report), output_path(spark, output))
     return report
 
 
 def _store_run(
-    spark: SparkSession, data_dir: str, profile: Profile, output: str | None, run_id: str
+    spark: SparkSession,
+    data_dir: str,
+    profile: Profile,
+    output: str | None,
+    run_id: str,
+    limit: int | None,
 ) -> DataFrame:
-    report = in_rank_order(_stored_report(spark, data_dir, profile))
+    report = in_rank_order(_stored_report(spark, data_dir, profile, limit=limit))
     stored = write_table(report, f"{output_path(spark, output)}/run_id={run_id}")
     return fixed_layout(stored, profile).select(F.lit(run_id).alias("run_id"), "*")

@@ -24,6 +24,11 @@ class Folder:
         """The last part of the path."""
         return self._file_system.makeQualified(self._path).getName()
 
+    @property
+    def uri(self) -> str:
+        """The whole path with its file system, also if it was given as a relative one."""
+        return self._file_system.makeQualified(self._path).toString()
+
     @property
     def parent(self) -> Folder:
         """The folder that holds this one."""

@@ -240,6 +240,9 @@ def stream_hiring_status(tables):
         yield row.row_id, way.careers_url, way.listing_url, len(jobs), status, rank
 
 
+indexed_hiring_status = stream_hiring_status
+
+
 def run_summary(tables):
     counts = [len(jobs) for _, _, jobs in searched(tables, main_search)]
     yield len(counts), len(counts) - counts.count(0), counts.count(0), sum(counts)
