@@ -17,6 +17,7 @@ from hiretrace.operators.link_rank import page_rank
 from hiretrace.operators.pages import current_pages, is_answered
 from hiretrace.operators.reach import explore
 from hiretrace.operators.sequences import fetch_order, in_ranges
+from hiretrace.operators.sieve import sieve
 from hiretrace.plans.inputs import open_search, page_fetches, read_pages
 from hiretrace.plans.roster import company_clusters
 from hiretrace.rules import DEFAULT_RUN_TIME, NETWORK_ROOT, POLITE_PAUSE
@@ -208,7 +209,7 @@ def placeholder_home_pages(spark: SparkSession, data_dir: str, *, min_sites: int
         "body": F.sha2(text, 256),
         "targets": F.filter(targets, lambda target: host_of(target) == host_of("url_key")),
     }
-    fetches = lookup(fetches, keys, "url_key", "semi")
+    fetches = sieve(fetches, keys, "url_key")
     homes = materialize(current_pages(fetches, "links", "page_text", extract=extract), "homes")
 
     crawled = page_fetches(spark, data_dir).select(F.col("url_key").alias("target")).distinct()

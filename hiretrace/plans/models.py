@@ -21,6 +21,7 @@ from hiretrace.operators.archive import by_company_and_run, distinct_reports, ou
 from hiretrace.operators.classifier import TokenClassifier
 from hiretrace.operators.joins import lookup
 from hiretrace.operators.pages import all_page_versions
+from hiretrace.operators.sieve import sieve
 from hiretrace.operators.similarity import nearest_sets
 from hiretrace.plans.inputs import job_link_texts, read_pages
 from hiretrace.rules import TEST_FROM
@@ -67,7 +68,7 @@ def page_kind_classifier(
     parts, extract = ("links", "heading", "page_text"), {"tokens": page_tokens()}
 
     def examples() -> DataFrame:
-        # Labels also name fetches that failed or were replaced. No others of those are read.
+        # Labels also name fetches that failed or were replaced. Few others of those are read.
         labels = _training_labels(spark, data_dir, PAGE_LABELS, "page_kind", test_from)
         fetches = FETCH_LOG.read(spark, data_dir).select(
             url_key("url").alias("url_key"),
@@ -76,7 +77,7 @@ def page_kind_classifier(
             F.coalesce("html", F.lit("")).alias("html"),
         )
         reviewed = materialize(labels.select("fetch_id").distinct(), "reviewed")
-        fetches = lookup(fetches, reviewed, "fetch_id", "semi")
+        fetches = sieve(fetches, reviewed, "fetch_id")
         versions = materialize(all_page_versions(fetches, *parts, extract=extract), "versions")
         return lookup(labels, versions, "fetch_id", "inner")
 

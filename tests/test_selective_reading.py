@@ -12,7 +12,14 @@ from hiretrace.operators import pages
 from hiretrace.operators.sieve import sieve, sift
 from tests.brute_force import search
 from tests.brute_force.web import Tables
-from tests.support.tables import assert_same_rows, listing, settings, tuples
+from tests.support.tables import (
+    assert_same_rows,
+    listing,
+    plan_paths,
+    settings,
+    tuples,
+    written_frames,
+)
 
 UNLINKED_PAGES = 500
 
@@ -84,7 +91,16 @@ def test_pages_that_no_company_leads_to_stay_unread(
     assert all(0 < readings[part].value < own_pages for part in parts)
 
 
-@pytest.mark.parametrize("job", ["ranked_hiring_report", "run_summary", "long_job_list"])
+@pytest.mark.parametrize(
+    "job",
+    [
+        "ranked_hiring_report",
+        "run_summary",
+        "long_job_list",
+        "seven_slot_run_report",
+        "network_presence_report",
+    ],
+)
 def test_a_limit_gives_the_report_of_the_first_companies_from_their_pages_alone(
     spark, wide_crawl, readings, tmp_path, job
 ):
@@ -95,3 +111,29 @@ def test_a_limit_gives_the_report_of_the_first_companies_from_their_pages_alone(
     expected = getattr(search, job)(Tables(wide_crawl.write(tmp_path / "first")))
     assert_same_rows(tuples(result), expected)
     assert 0 < readings["links"].value < UNLINKED_PAGES / 5
+
+
+def test_a_limited_refresh_carries_the_other_companies_through(spark, shapes, tmp_path):
+    data_dir = shapes.write(tmp_path)
+    refreshed = list(search.dated_roster_refresh(Tables(data_dir)))
+    others = [(*row[:3], *[None] * len(row[3:])) for row in refreshed[6:]]
+    result = all_jobs()["dated_roster_refresh"](spark, data_dir, limit=6)
+    assert_same_rows(tuples(result), refreshed[:6] + others)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "listing_layout_postings",
+        "placeholder_home_pages",
+        "page_kind_classifier",
+        "url_parameter_rules",
+    ],
+)
+def test_no_shuffle_carries_html(spark, shapes, tmp_path, monkeypatch, job):
+    frames = written_frames(monkeypatch)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        frames.append(all_jobs()[job](spark, shapes.write(tmp_path)))
+        steps = [path[0] for frame in frames for path in plan_paths(frame)]
+    shuffled = [step.schema().catalogString() for step in steps if step.nodeName() == "Exchange"]
+    assert shuffled and not [columns for columns in shuffled if "html" in columns]
