@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hiretrace.functions.companies import (
     name_key,
+    network_prefix,
     network_slug,
     network_url,
     site_key,
@@ -19,7 +21,8 @@ from hiretrace.functions.links import count_of
 from hiretrace.functions.urls import host_of, is_front_page, is_web_address, url_key
 from hiretrace.operators.graphs import chain_ends, component_roots
 from hiretrace.operators.joins import lookup, lookup_page
-from hiretrace.operators.pages import latest_per, recency
+from hiretrace.operators.linkage import link_profiles
+from hiretrace.operators.pages import current_pages, latest_per, recency
 from hiretrace.operators.report import text_cell
 from hiretrace.operators.search import IndexExtras, Search
 from hiretrace.operators.similarity import one_edit_pairs
@@ -187,6 +190,30 @@ def network_slug_collisions(
     )
 
 
+def network_profile_matches(
+    spark: SparkSession, data_dir: str, *, network_root: str = NETWORK_ROOT, min_score: float = 0.5
+) -> DataFrame:
+    """Give each company its own page on the professional network, or none.
+
+    The reports guess that page from the first label of the website, which credits everyone behind
+    an 'app.' host with the same jobs. Here names and addresses are weighed together, and a page
+    goes to the rows of one company at most. ``match_score`` is the chance that the match is right.
+    """
+    form = rf"^{re.escape(network_prefix(network_root))}([^/?]+)/jobs/\z"
+    slug, name = F.regexp_extract("url_key", form, 1), F.coalesce("heading", F.lit(NOT_SPECIFIED))
+    pages = current_pages(page_fetches(spark, data_dir).where(slug != ""), "heading")
+    profiles = pages.select("url_key", F.lower(slug), F.lower(name))
+    profiles = profiles.toDF("profile_key", "slug", "name")
+
+    keys = ("cluster_id", "name_key", "site_key")
+    rows = company_sites(spark, data_dir).join(company_clusters(spark, data_dir), "row_id")
+    record = F.to_json(F.struct(*keys)).alias("record")
+    rows = materialize(rows.select("row_id", record, *keys), "companies")
+    records = materialize(rows.drop("row_id").distinct(), "records")
+    matches = link_profiles(records, materialize(profiles, "profiles"), min_score)
+    return lookup(rows, matches, "record").select("row_id", "profile_key", "match_score")
+
+
 def site_move_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow redirects between hosts to where each company's site lives now.
 
