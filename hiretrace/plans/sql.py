@@ -430,3 +430,50 @@ POSTING_SURVIVAL = f"""
         product(1 - closed / at_risk) OVER (PARTITION BY sector ORDER BY duration_days) AS survival
     FROM risks
     WHERE closed > 0"""
+
+URL_PARAMETER_RULES = rf"""
+    WITH {FETCHES},
+    addresses AS (
+        SELECT
+            {host("url_key")} AS page_host,
+            split_part(url_key, '?', 1) AS base,
+            list_filter(
+                list_append(
+                    string_split(regexp_extract(url_key, '(?s)\?(.*)', 1), '&'),
+                    regexp_extract(url, '(?s)#.+')
+                ),
+                lambda given: given != ''
+            ) AS parameters,
+            list_transform(
+                parameters, lambda given: if(given LIKE '#%', '#', split_part(given, '=', 1))
+            ) AS names,
+            html
+        FROM fetches WHERE {USABLE}
+        QUALIFY row_number() OVER (
+            PARTITION BY base, parameters ORDER BY fetched_at DESC, fetch_id
+        ) = 1
+    ),
+    rules AS (SELECT DISTINCT page_host, unnest(names) AS parameter FROM addresses),
+    alike AS (
+        SELECT
+            page_host,
+            parameter,
+            count(*) AS members,
+            count(*) FILTER (list_contains(names, parameter)) AS holders,
+            count(DISTINCT html) AS bodies
+        FROM rules JOIN addresses USING (page_host)
+        GROUP BY
+            page_host,
+            parameter,
+            base,
+            list_filter(parameters, lambda given, place: names[place] != parameter)
+    )
+    SELECT
+        page_host,
+        parameter,
+        sum(holders)::BIGINT AS addresses,
+        count(*) FILTER (members > 1) AS support,
+        count(*) FILTER (members > 1 AND bodies = 1) AS agreeing,
+        agreeing / nullif(support, 0) AS confidence,
+        coalesce(confidence >= 0.95, false) AS droppable
+    FROM alike GROUP BY page_host, parameter"""

@@ -6,7 +6,7 @@ import pytest
 
 from hiretrace.cli import all_jobs
 from hiretrace.plans import sql
-from tests.brute_force import analysis, pages, search, sheets
+from tests.brute_force import analysis, pages, search, sheets, sites
 from tests.support.tables import assert_same_rows, run_sql, tuples
 
 JOBS = {name: job for name, job in all_jobs().items() if not name.startswith("stream_")}
@@ -14,7 +14,7 @@ STATEMENTS = {name: getattr(sql, name.upper()) for name in JOBS if hasattr(sql,
 STATEMENTS["posting_registry_merge"] = sql.POSTING_REGISTRY
 BRUTE_FORCE = {
     name: getattr(module, name)
-    for module in (pages, search, analysis, sheets)
+    for module in (pages, search, analysis, sheets, sites)
     for name in JOBS
     if hasattr(module, name)
 }
