@@ -23,7 +23,9 @@ from hiretrace.plans import (
     refresh,
     reports,
     roster,
+    runs,
     sheets,
+    sites,
 )
 from hiretrace.session import build_session
 from hiretrace.sources.sinks import write_table
@@ -38,7 +40,9 @@ _JOB_MODULES = (
     reports,
     exports,
     refresh,
+    runs,
     pages,
+    sites,
     postings,
     sheets,
     roster,
@@ -57,12 +61,15 @@ _JOB_MODULES = (
 _OPTION_HELP = {
     "output": "where the job stores its tables; without it the run is a dry one",
     "roster_path": "the Parquet roster to change; without it a scratch copy is changed",
+    "sheet_path": "the CSV file or folder to refresh; without it a scratch sheet is made",
+    "archive_path": "the Parquet archive to add the run to; by default it lies in the output",
+    "index_path": "where the index of the crawl is kept; without it the index is not kept",
     "model_path": "where the model is stored",
     "run_time": "an ISO time, by default the present",
 }
 
 # How to read the options that are off by default, unless they are text.
-_OPTIONAL_KINDS = {"int | None": int}
+_OPTIONAL_KINDS = {"int | None": int, "datetime | None": datetime}
 
 
 def jobs_of(*modules: ModuleType) -> Jobs:

@@ -23,6 +23,11 @@ def is_readable(csv_text: Column) -> Column:
     return csv_text.rlike(rf"^{_BYTE_ORDER_MARK}?+(?:{_RECORD}\r?\n)*+{_RECORD}\z")
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open."""
+    return line.rlike(rf'^(?:{_FIELD},)*+"{_INSIDE}\z')
+
+
 def split_records(csv_text: Column) -> Column:
     """The text of each record of a readable file; lines without any character are skipped."""
     content = F.regexp_replace(csv_text, f"^{_BYTE_ORDER_MARK}", "")

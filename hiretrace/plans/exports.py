@@ -19,13 +19,20 @@ from hiretrace.rules import DEFAULT_RUN_TIME, NETWORK_ROOT, RANKED_HIRING, REPOR
 from hiretrace.session import side_by_side
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.sinks import output_path
-from hiretrace.sources.spreadsheet import REPORT_HEADERS, headers_for, read_sheet, write_sheet
+from hiretrace.sources.spreadsheet import (
+    DATED_HEADERS,
+    REPORT_HEADERS,
+    UNDATED_HEADERS,
+    headers_for,
+    read_sheet,
+    write_sheet,
+)
 from hiretrace.sources.tables import PINNED_NAMES, read_board_markers
 
 LONG_LIST = "long_job_list"
 REPORTS = (*REPORT_PROFILES, LONG_LIST)
 
-# The headers that differ from the main report's; N stands for a job's number.
+# The headers that differ from the main report's.
 _LONG_LIST_HEADERS = {
     "company": "Company",
     "title": "Job Title",
@@ -33,21 +40,11 @@ _LONG_LIST_HEADERS = {
     "job_link": "Job Link",
     "source": "Source",
 }
-_UNDATED_HEADERS = {
-    "careers_url": "Careers Page",
-    "listing_url": "Job Listings Page",
-    "job{N}_title": "Job {N} Title",
-    "job{N}_url": "Job {N} URL",
-}
 _OWN_HEADERS = {
-    "detail_title_report": _UNDATED_HEADERS,
-    "seven_slot_run_report": _UNDATED_HEADERS,
-    "three_slot_run_report": _UNDATED_HEADERS,
-    "dated_roster_refresh": {
-        "listing_url": "Job Listings Page URL",
-        "job{N}_url": "Job Post {N} URL",
-        "job{N}_title": "Job Post {N} Title",
-    },
+    "detail_title_report": UNDATED_HEADERS,
+    "seven_slot_run_report": UNDATED_HEADERS,
+    "three_slot_run_report": UNDATED_HEADERS,
+    "dated_roster_refresh": DATED_HEADERS,
 }
 _METHODOLOGIES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "ranked_hiring_report": lambda rows: ranked_methodology(run_totals(rows, F.col("jobs_found"))),

@@ -8,6 +8,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hiretrace.functions.text import empty_to_null
+from hiretrace.sources.csv_scan import MalformedSheetError, scan_csv
 from hiretrace.sources.files import Folder
 from hiretrace.sources.scratch import materialize
 from hiretrace.sources.sinks import replacing
@@ -32,6 +34,21 @@ _HEADERS = {
     "job{N}_date": "Job {N} Post Date",
 }
 
+# Where the reports without dates and the dated refresh differ from those.
+UNDATED_HEADERS = {
+    "careers_url": "Careers Page",
+    "listing_url": "Job Listings Page",
+    "job{N}_title": "Job {N} Title",
+    "job{N}_url": "Job {N} URL",
+}
+DATED_HEADERS = {
+    "listing_url": "Job Listings Page URL",
+    "job{N}_url": "Job Post {N} URL",
+    "job{N}_title": "Job Post {N} Title",
+}
+
+_OTHER = "column_"
+
 # RFC 4180 quoting, with the white space around a cell left alone.
 _DIALECT = {
     "header": True,
@@ -58,24 +75,35 @@ REPORT_HEADERS = headers_for(
 )
 
 
-def read_roster_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a company sheet as a roster whose ``row_id`` follows the order of its lines.
+def open_sheet(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, str]]:
+    """Read a company sheet as a roster, and give the header of each of its columns in their order.
 
-    Columns under a report header become the report's cells; all others keep their header.
+    ``row_id`` counts the records from 1. The first column under a header of any report becomes that
+    report's cell, and all others are named by their place. An empty cell is null.
     """
-    sheet = spark.read.options(**_DIALECT).csv(path, multiLine=True)
-    headers = sheet.columns
+    headers, records = scan_csv(spark, path)
     name = next((header for header in NAME_HEADERS if header in headers), None)
-    website_headers = (*WEBSITE_HEADERS, *headers[1:2])
-    website = next((header for header in website_headers if header in headers), None)
+    website = next((h for h in (*WEBSITE_HEADERS, *headers[1:2]) if h in headers), None)
     if website is None:
-        raise ValueError(f"{path} has no website column")
-    names = {header: cell for cell, header in REPORT_HEADERS.items() if header not in NAME_HEADERS}
-    names |= {name: "company", website: "website"}
-    roster = sheet.toDF(*(names.get(header, header) for header in headers))
-    if "company" not in roster.columns:
-        roster = roster.withColumn("company", F.lit(None).cast("string"))
-    return materialize(roster.withColumn("row_id", F.monotonically_increasing_id()), "roster")
+        raise MalformedSheetError(f"{path} has no website column")
+    columns = {}
+    for at, header in enumerate(headers, 1):
+        cell = {name: "company", website: "website"}.get(header) or _cell_under(header)
+        columns[cell if cell and cell not in columns else f"{_OTHER}{at}"] = header
+    cells = (empty_to_null(F.get("fields", at)).alias(column) for at, column in enumerate(columns))
+    nameless = [] if "company" in columns else [F.lit(None).cast("string").alias("company")]
+    roster = records.select(*cells, *nameless, F.col("record_no").alias("row_id"))
+    return materialize(roster, "roster"), columns
+
+
+def read_roster_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`open_sheet`, with the owner's own columns under their headers where those are free."""
+    roster, headers = open_sheet(spark, path)
+    for column, header in headers.items():
+        taken = ("", *map(str.lower, roster.columns))
+        if column.startswith(_OTHER) and header.lower() not in taken:
+            roster = roster.withColumnRenamed(column, header)
+    return roster
 
 
 def write_sheet(
@@ -111,6 +139,16 @@ def read_sheet(spark: SparkSession, path: str, cells: Sequence[str]) -> DataFram
     )
 
 
+def _cell_under(header: str) -> str | None:
+    """The cell, other than name and website, that some report has under this header."""
+    if STATUS_HEADER.lower() in header.lower():
+        return "scraping_status"
+    shape, number = re.sub("[1-9][0-9]*", "{N}", header), re.sub("[^0-9]", "", header)
+    patterns = (item for own in (_HEADERS, UNDATED_HEADERS, DATED_HEADERS) for item in own.items())
+    cells = (cell.format(N=number) for cell, pattern in patterns if pattern == shape)
+    return next((cell for cell in cells if cell not in ("company", "website")), None)
+
+
 def _record(cells: Iterable[Column]) -> Column:
     doubled = (F.replace(F.coalesce(cell, F.lit("")), F.lit('"'), F.lit('""')) for cell in cells)
     return F.concat(F.lit('"'), F.concat_ws('","', *doubled), F.lit('"'))

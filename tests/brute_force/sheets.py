@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import csv
 import io
+from copy import copy
+from datetime import UTC, datetime
 from types import SimpleNamespace
 
-from tests.brute_force.search import site_key
+from tests.brute_force.search import main_search, main_verdict, searched, site_key
+from tests.brute_force.web import grouped
 
 END_MARK = "\n\N{END OF TEXT}"
 
@@ -67,3 +70,18 @@ def roster_sheet_upsert(tables):
     next_id = tables.roster[-1].row_id + 1 if tables.roster else 0
     new = (values for key, values in winners.items() if key not in known)
     yield from ((row_id, *values, "inserted") for row_id, values in enumerate(new, next_id))
+
+
+def archived_report_run(tables, run_at=datetime(2025, 12, 15, tzinfo=UTC)):
+    merged, names = copy(tables), ("row_id", "company", "website", "change")
+    merged.roster = [
+        SimpleNamespace(**dict(zip(names, row))) for row in roster_sheet_upsert(tables)
+    ]
+    earlier = (report for report in tables.rows("run_archive") if report.run_at < run_at)
+    earlier = grouped(sorted(earlier, key=lambda report: report.run_at), lambda r: r.row_id)
+    for row, way, jobs in searched(merged, main_search):
+        rank, status = main_verdict(merged, row, way, jobs)
+        last = earlier.get(row.row_id, [SimpleNamespace(run_at=None, jobs=None)])[-1]
+        new, old = {job[0] for job in jobs}, {job["url"] for job in last.jobs or [] if job} - {None}
+        changes = last.run_at, len(new - old), len(old - new)
+        yield row.row_id, row.change, status, rank, len(jobs), *changes
