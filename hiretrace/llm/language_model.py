@@ -40,10 +40,10 @@ from hiretrace.operators.joins import lookup
 from hiretrace.sources.scratch import materialize, releasing_shuffles
 
 # So much text is counted at a time, and so much is modelled at a time.
-TALLY_BYTES, SLICE_BYTES = 2**22, 2**19
+TALLY_BYTES, SLICE_BYTES = 2**21, 2**19
 
 # A task sends on its token counts when it holds so many.
-TALLY_ROWS = 2**20
+TALLY_ROWS = 2**18
 
 # The tasks' updates are combined in blocks of so many rows of weights, and teams of so many tasks.
 BLOCK_ROWS, TEAM_TASKS = 2**11, 1024
@@ -231,13 +231,19 @@ def _token_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from combined(tallies)
 
 
+def _open_model(architecture: Architecture, tree: Broadcast, weights: Broadcast) -> MaxEnt:
+    # A worker that has counted tokens before would keep Arrow's freed memory beside the model.
+    pa.default_memory_pool().release_unused()
+    return MaxEnt(architecture, ClassTree(*tree.value), *weights.value)
+
+
 def _learn(
     batches: Iterator[pa.RecordBatch],
     architecture: Architecture,
     tree: Broadcast,
     weights: Broadcast,
 ) -> Iterator[pa.RecordBatch]:
-    model = MaxEnt(architecture, ClassTree(*tree.value), *weights.value)
+    model = _open_model(architecture, tree, weights)
     for batch in text_slices(batches, SLICE_BYTES):
         tokens, offsets = _tokens(batch["text"])
         model.learn(_hashed(tokens, architecture), offsets)
@@ -257,7 +263,7 @@ def _score(
 
     ``log_counts`` sums the logarithm of count + 1 for the cached tokens; ``rare`` lists the others.
     """
-    model = MaxEnt(architecture, ClassTree(*tree.value), *weights.value)
+    model = _open_model(architecture, tree, weights)
     for batch in text_slices(batches, SLICE_BYTES):
         tokens, offsets = _tokens(batch["text"])
         gains = model.log_gains(_hashed(tokens, architecture), offsets)
