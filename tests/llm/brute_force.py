@@ -275,7 +275,7 @@ def quality_distances(rows):
 
 
 def markov_score(urls, order=6):
-    """A function for the mean logarithm of a text's Witten-Bell chances under a model of ``urls``."""
+    """A function for the mean logarithm of a text's Witten-Bell chances, learnt from ``urls``."""
 
     def events(url):
         symbols = ["start"] * order + [*url.encode(), "end"]
