@@ -24,12 +24,14 @@ def write_buckets(table: DataFrame, path: str, key: str, buckets: int) -> None:
     with _catalog_entry(table.sparkSession) as name:
         folder = Folder(table.sparkSession, path) / f"{_PREFIX}{buckets}"
         writer.saveAsTable(name, "parquet", path=folder.uri, compression="zstd")
+    # Empty buckets get no file, so the columns are kept on their own.
+    table.limit(0).write.parquet(f"{path}/columns")
 
 
 def read_buckets(spark: SparkSession, path: str, key: str) -> DataFrame:
     """Open a table that :func:`write_buckets` has written."""
-    (folder,) = (Folder(spark, path) / name for name in Folder(spark, path).child_names())
-    columns = spark.read.parquet(str(folder)).schema.toDDL()
+    root, columns = Folder(spark, path), spark.read.parquet(f"{path}/columns").schema.toDDL()
+    (folder,) = (root / name for name in root.child_names() if name.startswith(_PREFIX))
     location = folder.uri.replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_entry(spark) as name:
         spark.sql(
