@@ -168,17 +168,32 @@ class Excerpts:
 
 
 def removed_ranges(size: int, marks: np.ndarray, length: int) -> np.ndarray:
-    """The rows start and end of a text's repeated runs, from its marks' start, count and echo."""
-    start, count, echo = marks
-    windows, echoes = ranges(start, count), np.repeat(echo, count)
-    is_repeat = np.zeros(size, bool)
-    is_repeat[windows[echoes == 0]] = True
-    while (is_new := is_repeat[windows + echoes] & ~is_repeat[windows]).any():
-        is_repeat[windows[is_new]] = True
-    starts = np.flatnonzero(is_repeat)
+    """The rows start and end of a text's repeated runs, from its marks' start, count and echo.
+
+    Beside the marks, this takes a flag for each byte of the text and a fixed amount of memory.
+    """
+    is_repeat, is_echo = np.zeros(size + 2, bool), marks[2] != 0
+    flags, echoes, settled = is_repeat[1:], marks[:, is_echo], 0
+    for windows, _ in _marked_windows(marks[:, ~is_echo]):
+        flags[windows] = True
+    while settled < (settled := np.count_nonzero(flags)):
+        for windows, echo in _marked_windows(echoes):
+            flags[windows[flags[windows + echo]]] = True
+    edges = np.flatnonzero(is_repeat[:-1] != flags)
+    starts, ends = edges[::2], edges[1::2] + length - 1
     is_bound = np.ones(len(starts) + 1, bool)
-    is_bound[1:-1] = np.diff(starts) > length
-    return np.stack([starts[is_bound[:-1]], starts[is_bound[1:]] + length])
+    is_bound[1:-1] = starts[1:] > ends[:-1]
+    return np.stack([starts[is_bound[:-1]], ends[is_bound[1:]]])
+
+
+def _marked_windows(marks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The position and echo of the marks' windows, a bounded number at a time."""
+    start, count, echo = marks
+    bounds = offsets_of(count)
+    for first in range(0, bounds[-1], WINDOWS_AT_ONCE):
+        numbers = np.arange(first, min(first + WINDOWS_AT_ONCE, bounds[-1]))
+        mark = np.searchsorted(bounds, numbers, side="right") - 1
+        yield start[mark] + numbers - bounds[mark], echo[mark]
 
 
 def _reach(length: int) -> int:

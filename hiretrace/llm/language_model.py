@@ -13,6 +13,7 @@ joined, but for a cache of the most frequent tokens that changes no result.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,8 +26,10 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hiretrace.llm.arrays import (
+    WHITE_SPACE,
     flatten,
     list_column,
+    offsets_of,
     run_sums,
     split_words,
     text_slices,
@@ -39,7 +42,8 @@ from hiretrace.llm.string_table import KEY_BYTES, build_table, look_up, string_h
 from hiretrace.operators.joins import lookup
 from hiretrace.sources.scratch import materialize, releasing_shuffles
 
-# So much text is counted at a time, and so much is modelled at a time.
+# So much text is counted at a time, and so much is modelled at a time. Beyond twice that, a single
+# text is cut between two words.
 TALLY_BYTES, SLICE_BYTES = 2**21, 2**19
 
 # A task sends on its token counts when it holds so many.
@@ -49,6 +53,7 @@ TALLY_ROWS = 2**18
 BLOCK_ROWS, TEAM_TASKS = 2**11, 1024
 
 _UPDATES_SCHEMA = "block bigint, visits binary, change binary"
+_WORD_END = re.compile(b"[%s]|\\Z" % re.escape(WHITE_SPACE))
 
 
 @dataclass(frozen=True)
@@ -121,7 +126,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the decimal logarithm of the text's probability, ``base_score`` the same under the
     add-one unigram model, and ``n_known`` the number of its tokens that were seen in training.
-    Null is the empty text, which has the end token alone. Every row gets a result.
+    Null is the empty text, which has the end token alone. A very long text is scored whole, in
+    portions that pass their context on. Every row gets a result.
     """
     score = partial(
         _score,
@@ -199,12 +205,38 @@ def _update(block: int, visits: np.ndarray, change: np.ndarray) -> pa.RecordBatc
     return pa.record_batch({"block": [block], "visits": [visits], "change": [change]})
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All tokens of some texts, and each text's offset. The end token is the empty string."""
-    words, offsets = split_words(texts)
-    data, bounds = flatten(words)
-    tokens = unflatten(data, np.insert(bounds, offsets[1:], bounds[offsets[1:]]))
-    return tokens, offsets + np.arange(len(offsets))
+def _tokens(texts: pa.Array, limit: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The tokens of some texts in portions, each with the offsets of all the texts in it.
+
+    The end token is the empty string. A portion ends with the word at twice ``limit`` bytes.
+    """
+    (data, borders), start, ended = flatten(texts), 0, 0
+    while ended < len(texts):
+        end = min(start + 2 * limit, len(data))
+        end = _WORD_END.search(data.data, end, borders[np.searchsorted(borders, end)]).start()
+        words, offsets = split_words(unflatten(data, np.clip(borders, start, end)))
+        ends = offsets[ended + 1 : np.searchsorted(borders, end, side="right")]
+        letters, bounds = flatten(words)
+        ends_before = np.clip(np.arange(len(offsets)) - ended, 0, len(ends))
+        yield unflatten(letters, np.insert(bounds, ends, bounds[ends])), offsets + ends_before
+        start, ended = end, ended + len(ends)
+
+
+def _passages(
+    texts: pa.Array, architecture: Architecture
+) -> Iterator[tuple[pa.Array, np.ndarray, tuple[np.ndarray, np.ndarray, int]]]:
+    """Each portion of :func:`_tokens`, and the arguments with which the model takes it.
+
+    Where a text goes on from the portion before, its last tokens there come first, as context.
+    """
+    context = np.empty(0, np.int64)
+    for tokens, offsets in _tokens(texts, SLICE_BYTES):
+        if len(tokens):
+            hashed = np.concatenate([context, _hashed(tokens, architecture)])
+            starts = np.append(0, np.unique(offsets)[1:] + len(context))
+            yield tokens, offsets, (hashed, starts, len(context))
+            is_open = tokens[-1].as_buffer().size > 0
+            context = hashed[starts[-2 if is_open else -1] :][-architecture.reach :]
 
 
 def _hashed(tokens: pa.Array, architecture: Architecture) -> np.ndarray:
@@ -220,13 +252,14 @@ def _token_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     tallies = []
     for batch in text_slices(batches, TALLY_BYTES):
         for topic in batch["topic"].unique():
-            tokens, _ = _tokens(batch["text"].filter(pc.equal(batch["topic"], topic)))
-            distinct, counts = pc.value_counts(tokens).flatten()
-            distinct, topics = distinct.cast(pa.binary()), pa.repeat(topic, len(counts))
-            tallies.append(pa.table({"token": distinct, "topic": topics, "count": counts}))
-        if sum(map(len, tallies)) > TALLY_ROWS:
-            yield from combined(tallies)
-            tallies = []
+            texts = batch["text"].filter(pc.equal(batch["topic"], topic))
+            for tokens, _ in _tokens(texts, TALLY_BYTES):
+                distinct, counts = pc.value_counts(tokens).flatten()
+                distinct, topics = distinct.cast(pa.binary()), pa.repeat(topic, len(counts))
+                tallies.append(pa.table({"token": distinct, "topic": topics, "count": counts}))
+                if sum(map(len, tallies)) > TALLY_ROWS:
+                    yield from combined(tallies)
+                    tallies = []
     if tallies:
         yield from combined(tallies)
 
@@ -245,8 +278,8 @@ def _learn(
 ) -> Iterator[pa.RecordBatch]:
     model = _open_model(architecture, tree, weights)
     for batch in text_slices(batches, SLICE_BYTES):
-        tokens, offsets = _tokens(batch["text"])
-        model.learn(_hashed(tokens, architecture), offsets)
+        for _, _, passage in _passages(batch["text"], architecture):
+            model.learn(*passage)
     for block in np.unique(np.flatnonzero(model.visits) // BLOCK_ROWS):
         rows = slice(block * BLOCK_ROWS, (block + 1) * BLOCK_ROWS)
         yield _update(block, model.visits[rows], model.weights[rows] - weights.value[0][rows])
@@ -265,17 +298,21 @@ def _score(
     """
     model = _open_model(architecture, tree, weights)
     for batch in text_slices(batches, SLICE_BYTES):
-        tokens, offsets = _tokens(batch["text"])
-        gains = model.log_gains(_hashed(tokens, architecture), offsets)
-        counts = look_up(cached_counts.value, tokens)
-        rare = np.flatnonzero(counts == 0)
-        rare_tokens = tokens.take(rare).cast(pa.binary())
+        sums, rare_tokens = 0, []
+        for tokens, offsets, passage in _passages(batch["text"], architecture):
+            counts = look_up(cached_counts.value, tokens)
+            rare = np.flatnonzero(counts == 0)
+            rare_tokens.append(tokens.take(rare).cast(pa.binary()))
+            logs = np.log10(counts + 1), model.log_gains(*passage)
+            sizes = np.diff([offsets, np.searchsorted(rare, offsets)])
+            sums = sums + np.stack([*sizes, *(run_sums(values, offsets) for values in logs)])
+        n_tokens, n_rare = sums[:2].astype(np.int64)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "n_tokens": np.diff(offsets),
-                "log_counts": run_sums(np.log10(counts + 1), offsets),
-                "gain": run_sums(gains, offsets) / math.log(10),
-                "rare": list_column(np.searchsorted(rare, offsets), rare_tokens),
+                "n_tokens": n_tokens,
+                "log_counts": sums[2],
+                "gain": sums[3] / math.log(10),
+                "rare": list_column(offsets_of(n_rare), pa.concat_arrays(rare_tokens)),
             }
         )

@@ -68,6 +68,11 @@ class Architecture:
         """The number of rows of weights."""
         return TIERS * len(self.features) << self.hash_bits
 
+    @property
+    def reach(self) -> int:
+        """How many tokens back the features look."""
+        return max(max(feature.distances) for feature in self.features)
+
 
 class ClassTree(NamedTuple):
     """Nested classes of about equal mass. A *slot* is ``BRANCHES * class + alternative``.
@@ -130,18 +135,21 @@ class MaxEnt:
         self._stiffness = (STIFFNESS + visits / BRANCHES).astype(np.float32)
         self.visits = np.zeros(len(weights), np.float32)
 
-    def log_gains(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each token's chance over its unigram chance."""
+    def log_gains(self, tokens: np.ndarray, offsets: np.ndarray, given: int = 0) -> np.ndarray:
+        """The natural logarithm of each token's chance over its unigram chance.
+
+        The first ``given`` tokens are only context, here and in :meth:`learn`.
+        """
         contexts, total = self._contexts(tokens, offsets), np.zeros(len(tokens))
-        for first in range(0, len(tokens), BATCH_TOKENS):
+        for first in range(given, len(tokens), BATCH_TOKENS):
             batch = np.arange(first, min(first + BATCH_TOKENS, len(tokens)))
             for at, slots, _, odds in self._choices(contexts, tokens, batch):
                 cells = np.arange(0, odds.size, BRANCHES) + (slots & BRANCHES - 1)
                 chances = odds.take(cells) / (odds @ _RUNNING_SUM[-1])
                 total[at] += np.log(chances) - self.tree.priors.take(slots)
-        return total
+        return total[given:]
 
-    def learn(self, tokens: np.ndarray, offsets: np.ndarray) -> None:
+    def learn(self, tokens: np.ndarray, offsets: np.ndarray, given: int = 0) -> None:
         """Follow the gradient of the log-likelihood once over the tokens, in shuffled batches.
 
         The gradient of a choice is the true alternative less the model's distribution. One draw
@@ -150,7 +158,7 @@ class MaxEnt:
         """
         contexts = self._contexts(tokens, offsets)
         random, weights = np.random.default_rng(len(tokens)), self.weights.ravel()
-        starts = random.permutation(np.arange(0, len(tokens), RUN_TOKENS))
+        starts = random.permutation(np.arange(given, len(tokens), RUN_TOKENS))
         order = ranges(starts, np.minimum(len(tokens) - starts, RUN_TOKENS))
         for batch in np.split(order, range(BATCH_TOKENS, len(order), BATCH_TOKENS)):
             for _, slots, rows, odds in self._choices(contexts, tokens, batch):
@@ -168,7 +176,7 @@ class MaxEnt:
         """The root's row of each feature at each token. A text's start counts as a token."""
         features = self.architecture.features
         earlier = [np.stack([tokens, self.tree.top_classes[tokens]]).astype(np.uint64) + 1]
-        for _ in range(max(max(feature.distances) for feature in features)):
+        for _ in range(self.architecture.reach):
             earlier.append(np.roll(earlier[-1], 1, axis=1))
             earlier[-1][:, offsets[:-1]] = 0
         contexts = np.zeros((len(features), len(tokens)), np.uint64)
