@@ -65,8 +65,12 @@ def find_listed_jobs(roster: DataFrame, pages: DataFrame, markers: Sequence[str]
 
     ``jobs`` holds structs of ``title`` and ``job_link``, and is null or empty if there are none.
     """
-    signposts = pages.select("url_key", first_href(_CAREERS_LINK).alias("href"))
-    return _with_jobs(roster, _careers_urls(roster, signposts), pages, markers)
+    return _with_jobs(roster, find_careers_urls(roster, pages), pages, markers)
+
+
+def find_careers_urls(roster: DataFrame, pages: DataFrame) -> DataFrame:
+    """A stored table of each ``website`` that has a page, with the ``careers_url`` it links to."""
+    return _careers_urls(roster, pages.select("url_key", first_href(_CAREERS_LINK).alias("href")))
 
 
 def read_listed_jobs(roster: DataFrame, fetches: DataFrame, markers: Sequence[str]) -> DataFrame:

@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiretrace.operators import long_list
-from hiretrace.operators.discovery import distinct_sites, find_routes
+from hiretrace.operators.discovery import distinct_sites, find_careers, find_listing, find_routes
 from hiretrace.operators.pages import current_pages, latest_per
-from hiretrace.operators.search import Search, followed_links, page_facts
+from hiretrace.operators.postings import in_slots, listing_postings
+from hiretrace.operators.search import (
+    Search,
+    followed_links,
+    page_facts,
+    page_keys,
+    route_addresses,
+)
+from hiretrace.operators.sieve import sieve
 from hiretrace.rules import Profile, Route
 from hiretrace.session import side_by_side
 from hiretrace.sources.scratch import materialize
 
+_VERSION_KEYS = ("url_key", "is_plain")
+
 
 @dataclass(frozen=True, eq=False)
 class Suite:
@@ -40,23 +51,55 @@ class Suite:
         profiles: Sequence[Profile],
     ) -> Suite:
         """Index usable fetches that have their ``http_status``, and follow each distinct route."""
-        parts, extract = long_list.index_contents(followed_links(markers, *profiles))
-        for number, profile in enumerate(profiles):
-            needed, facts = page_facts(profile)
-            parts |= needed
-            extract |= {f"{name}_{number}": fact for name, fact in facts.items()}
-        fetches = fetches.withColumn("is_plain", long_list.is_plain_success()).drop("http_status")
-        keys = ("url_key", "is_plain")
-        versions = current_pages(fetches, *sorted(parts), extract=extract, keys=keys)
-        versions = materialize(versions, "versions")
-        pages = materialize(latest_per(versions.drop("cards", "is_plain"), "url_key"), "pages")
-
-        def follow(route: Route) -> tuple[Route, DataFrame]:
-            routes = find_routes(distinct_sites(roster, route), pages, route, markers)
-            return route, materialize(routes, "routes")
-
-        routes = side_by_side(roster.sparkSession, follow, {profile.route for profile in profiles})
-        return cls(roster, profiles, versions, pages, dict(routes))
+        versions, pages = _stored(_versions(fetches, markers, profiles))
+        routes = _by_route(
+            roster, profiles, lambda r: find_routes(distinct_sites(roster, r), pages, r, markers)
+        )
+        return cls(roster, profiles, versions, pages, routes)
+
+    @classmethod
+    def hop_by_hop(
+        cls,
+        roster: DataFrame,
+        fetches: DataFrame,
+        markers: Sequence[str],
+        profiles: Sequence[Profile],
+    ) -> Suite:
+        """Like :meth:`run` for a few companies, with an index of only the pages on their way.
+
+        All searches take each hop together, so the log is scanned at most four times.
+        """
+
+        def widened(known: DataFrame | None, *asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+            keys = materialize(reduce(DataFrame.union, asked).distinct(), "keys")
+            found = _versions(sieve(fetches, keys, "url_key"), markers, profiles)
+            if known is not None:
+                found = latest_per(known.unionByName(found), *_VERSION_KEYS)
+            return _stored(found)
+
+        def opened(rows: Mapping[Route, DataFrame], hop: int) -> list[DataFrame]:
+            return [rows[p.route].select(page_keys(*route_addresses(p)[hop])) for p in profiles]
+
+        sites = {profile.route: distinct_sites(roster, profile.route) for profile in profiles}
+        as_typed = roster.select(page_keys(F.col("website")))
+        versions, pages = widened(None, as_typed, *opened(sites, 0))
+        careers = _by_route(roster, profiles, lambda r: find_careers(sites[r], pages, r))
+
+        listed = long_list.find_careers_urls(roster, versions.where("is_plain"))
+        listed = listed.select(page_keys(F.col("careers_url")))
+        versions, pages = widened(versions, listed, *opened(careers, 1))
+        routes = _by_route(roster, profiles, lambda r: find_listing(careers[r], pages, r, markers))
+
+        if profiles:
+            versions, pages = widened(versions, *opened(routes, 2))
+        job_pages = [
+            in_slots(listing_postings(routes[route], pages, rule), "postings")
+            for route, rule in {(p.route, p.job_links) for p in profiles if p.job_pages}
+        ]
+        if job_pages:
+            asked = (postings.select(page_keys(F.col("job_url"))) for postings in job_pages)
+            versions, pages = widened(versions, *asked)
+        return cls(roster, profiles, versions, pages, routes)
 
     def search(self, profile: Profile) -> Search:
         """The search by one of the profiles."""
@@ -68,3 +111,31 @@ class Suite:
     def listed_jobs(self, markers: Sequence[str]) -> DataFrame:
         """What the search behind the long job list finds, given its own board markers."""
         return long_list.find_listed_jobs(self.roster, self.versions.where("is_plain"), markers)
+
+
+def _versions(fetches: DataFrame, markers: Sequence[str], profiles: Sequence[Profile]) -> DataFrame:
+    """The two versions of each address, with the facts of each profile under its number."""
+    parts, extract = long_list.index_contents(followed_links(markers, *profiles))
+    for number, profile in enumerate(profiles):
+        needed, facts = page_facts(profile)
+        parts |= needed
+        extract |= {f"{name}_{number}": fact for name, fact in facts.items()}
+    fetches = fetches.withColumn("is_plain", long_list.is_plain_success()).drop("http_status")
+    return current_pages(fetches, *sorted(parts), extract=extract, keys=_VERSION_KEYS)
+
+
+def _stored(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The versions and the pages that they make, as stored tables."""
+    versions = materialize(versions, "versions")
+    return versions, materialize(latest_per(versions.drop("cards", "is_plain"), "url_key"), "pages")
+
+
+def _by_route(
+    roster: DataFrame, profiles: Sequence[Profile], follow: Callable[[Route], DataFrame]
+) -> dict[Route, DataFrame]:
+    """Store what ``follow`` gives for each distinct route, several at a time."""
+
+    def stored(route: Route) -> tuple[Route, DataFrame]:
+        return route, materialize(follow(route), "routes")
+
+    return dict(side_by_side(roster.sparkSession, stored, {profile.route for profile in profiles}))

@@ -86,7 +86,8 @@ def report_suite_export(
 
     Each replaces the folder of its name under ``output``; a report's method in words goes beside
     it, to ``<name>_Methodology``. The roster is only read. The result has a row for each cell in
-    the reports' files that is not empty.
+    the reports' files that is not empty. With a ``limit``, hardly any other pages are read than
+    those that the roster's first companies lead to.
     """
     if not reports or not set(reports) <= set(REPORTS):
         raise ValueError(f"choose reports among {', '.join(REPORTS)}")
@@ -96,7 +97,8 @@ def report_suite_export(
         for name, profile in REPORT_PROFILES.items()
         if name in reports
     }
-    suite = Suite.run(
+    search_all = Suite.run if limit is None else Suite.hop_by_hop
+    suite = search_all(
         read_roster(spark, data_dir, limit),
         page_fetches(spark, data_dir, "http_status"),
         list(read_board_markers(spark, data_dir)),

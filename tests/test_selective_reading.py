@@ -99,6 +99,7 @@ def test_pages_that_no_company_leads_to_stay_unread(
         "long_job_list",
         "seven_slot_run_report",
         "network_presence_report",
+        "report_suite_export",
     ],
 )
 def test_a_limit_gives_the_report_of_the_first_companies_from_their_pages_alone(
