@@ -19,6 +19,7 @@ import json
 import re
 import sys
 from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -152,8 +153,12 @@ def _elements_named(html: str, name: str) -> list[tuple[str, list[str]]]:
     return [(e.attributes, pieces[e.start : e.end]) for e in elements if e.name == name]
 
 
-def outline(html: str) -> _Outline:
-    """The pieces and elements of a page, with the nesting that the rules above give them."""
+def outline(html: str, implied_ends: Mapping[str, tuple[str, ...]] | None = None) -> _Outline:
+    """The pieces and elements of a page, with the nesting that the rules above give them.
+
+    ``implied_ends`` gives for some start tags their container, followed by the elements that they
+    end if those are open in the same container.
+    """
     pieces, owners, elements, stack = [], [], [], [None]
     open_depths = defaultdict(list)
 
@@ -166,6 +171,11 @@ def outline(html: str) -> _Outline:
     def list_opened_below(depth):
         return any(found > depth for found in open_depths["ul"][-1:] + open_depths["ol"][-1:])
 
+    def close_within(container, *names):
+        floor = max(open_depths[container][-1:], default=0)
+        depths = (depth for name in names for depth in open_depths[name][-1:] if depth > floor)
+        close_from(min(depths, default=len(stack)))
+
     tokens = [*_TAGS.split(html), None, None]
     for text, tag, attributes in zip(tokens[::3], tokens[1::3], tokens[2::3], strict=True):
         if text and not open_depths["template"] and (piece := _decode(text).strip()):
@@ -177,6 +187,8 @@ def outline(html: str) -> _Outline:
             if depths := open_depths[name[1:]]:
                 close_from(depths[-1])
             continue
+        if implied_ends and name in implied_ends:
+            close_within(*implied_ends[name])
         depths = open_depths[name]
         if depths and (name == "a" or (name == "li" and not list_opened_below(depths[-1]))):
             close_from(depths[-1])

@@ -70,6 +70,18 @@ def labelled_location(page_lines: Column | str) -> Column:
     return empty_to_null(strip(F.regexp_extract(page_lines, pattern, 1)))
 
 
+def location_fields(page_lines: Column | str) -> Column:
+    """The values of all location fields of a page that is known to be a posting's.
+
+    Beyond :func:`labelled_location`, these are fields for the city, and those whose label has a
+    line to itself in place of a colon. On other pages such a line would mostly head a column.
+    """
+    labels = any_of((*_LOCATION_LABELS, "City", "Work location"))
+    label = rf"(?:{labels}){SPACE}*[:：]{SPACE}*|(?:(?:job |work )?location|city)\n(?![:：])"
+    values = F.regexp_extract_all(page_lines, F.lit(rf"(?imu)^(?:{label})([^\n·•|]+)"))
+    return F.array_remove(F.transform(values, lambda value: strip(value)), "")
+
+
 def page_title() -> Column:
     """The job that a page with a ``heading`` and ``page_lines`` is about.
 

@@ -21,7 +21,8 @@ from hiretrace.functions.markup import attribute, outline
 GROUPS_TYPE = (
     "array<struct<heading:string, is_link:boolean, records:array<struct<"
     "start:int, end:int, href:string, is_header:boolean, cells:array<struct<"
-    "field:int, position:int, text:string, in_link:boolean, in_list:boolean>>>>>>"
+    "field:int, position:int, text:string, in_link:boolean, in_list:boolean>>>>,"
+    " section:string>>"
 )
 
 # A record's fields are its first so many pieces of text. What follows is its description.
@@ -32,6 +33,15 @@ _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6", "caption", "summary", "dt")
 _EMPHASIS = frozenset("text b i u em strong mark".split())
 _LISTS = frozenset("ul ol table tbody".split())
 
+# The end tags that HTML lets a page leave out. Without them, siblings would seem to be nested.
+_IMPLIED_ENDS = {
+    **dict.fromkeys(("dt", "dd"), ("dl", "dt", "dd")),
+    **dict.fromkeys(("td", "th"), ("table", "td", "th")),
+    "tr": ("table", "tr"),
+    "tbody": ("table", "thead", "tbody", "tr"),
+    **dict.fromkeys((*_HEADINGS[:6], "p", "div", "section", "ul", "ol", "dl"), ("table", "p")),
+}
+
 
 @dataclass(slots=True, eq=False)
 class _Node:
@@ -85,8 +95,12 @@ class _Group:
 
 
 def record_groups(html: str) -> list[tuple]:
-    """The groups outside a page's menus and footer, and each link there as a group of its own."""
-    pieces, owners, elements = outline(html)
+    """The groups outside a page's menus and footer, and each link there as a group of its own.
+
+    A group's ``heading`` is the last one before it, and its ``section`` the next higher heading
+    above that, unless this is the ``h1`` that stands above everything.
+    """
+    pieces, owners, elements = outline(html, _IMPLIED_ENDS)
     links, headings, framed = {None: None}, {None: None}, {None: False}
     for element in elements:
         is_link = element.name == "a" and attribute(element.attributes, "href") is not None
@@ -96,9 +110,11 @@ def record_groups(html: str) -> list[tuple]:
     anchors = [e for e in elements if links[e] is e and not framed[e]]
     titles = [e for e in elements if headings[e] is e]
 
-    def heading_before(start: int) -> str:
-        at = bisect_left(titles, start, key=lambda title: title.start)
-        return " ".join(pieces[titles[at - 1].start : titles[at - 1].end][:FIELDS]) if at else ""
+    headed = [("", ""), *_with_sections(titles, pieces)]
+
+    def under_heading(records: list[tuple], is_link: bool) -> tuple:
+        heading, section = headed[bisect_left(titles, records[0][0], key=lambda title: title.start)]
+        return heading, is_link, records, section
 
     def described(record: _Node, leaves: list[tuple[int, _Node, bool]]) -> tuple:
         at = bisect_left(anchors, record.start, key=lambda anchor: anchor.start)
@@ -113,17 +129,28 @@ def record_groups(html: str) -> list[tuple]:
         return record.start, record.end, href, is_header, cells
 
     found = [
-        (heading_before(group.records[0][0].start), False, [described(*r) for r in group.records])
+        under_heading([described(*record) for record in group.records], False)
         for group in _groups(_tree(pieces, owners, elements))
     ]
     for anchor in anchors:
         inside = pieces[anchor.start : anchor.end]
         cell = (0, anchor.start, " ".join(inside), True, False)
         record = anchor.start, anchor.start + len(inside), attribute(anchor.attributes, "href")
-        found.append((heading_before(anchor.start), True, [(*record, False, [cell])]))
+        found.append(under_heading([(*record, False, [cell])], True))
     return found
 
 
+def _with_sections(titles: list, pieces: list[str]) -> Iterator[tuple[str, str]]:
+    """The text of each heading, and that of the heading whose section it is in."""
+    above = {0: ""}
+    for title in titles:
+        rank, text = _HEADINGS.index(title.name), " ".join(pieces[title.start : title.end][:FIELDS])
+        above = {higher: name for higher, name in above.items() if higher < max(rank, 1)}
+        yield text, above[max(above)]
+        if rank:
+            above[rank] = text
+
+
 def _tree(pieces: list[str], owners: list, elements: list) -> _Node:
     """The page without its frame and its empty elements. An only child is one with its parent."""
     below, later_cells = defaultdict(list), Counter()

@@ -21,18 +21,50 @@ LEVELS = {
     "junior": "junior|jr|jnr",
     "trainee": "trainee|intern|apprentice|graduate",
 }
+_AT_HOME = "remote(?:ly)?|work(?:ing)? from home|wfh|home ?office|home[- ]based|télétravail"
+_AT_WORK = "on[- ]?site|in[- ]office|office[- ]based|in[- ]person|vor ort"
+_SOME_DAYS = "(?:[1-4](?:-[2-4])?|one|two|three|four) days?"
 WORK_MODES = {
-    "hybrid": "hybrid",
-    "remote": "remote(?:ly)?|work(?:ing)? from home|wfh|home ?office|télétravail",
-    "on-site": "on[- ]?site|in[- ]office|in[- ]person|vor ort",
+    # Either of the other two modes is hybrid work if it holds for only a part of the week.
+    "hybrid": f"hybrid|part(?:ly|ially) (?:{_AT_HOME}|{_AT_WORK})"
+    f"|(?:{_AT_HOME}|{_AT_WORK}) (?:up to )?{_SOME_DAYS} (?:a|per) week"
+    f"|{_SOME_DAYS}(?: (?:a|per) week)? (?:{_AT_HOME}|{_AT_WORK}|from home|in the office)",
+    "remote": _AT_HOME,
+    "on-site": _AT_WORK,
 }
 WORK_NOUNS = "work|working|roles?|positions?|jobs?|options?|first|only|friendly|based|possible"
 
+# Short forms in the names of jobs, and those that have this meaning only as a name's last word.
+ABBREVIATIONS = {
+    "acct": "Account",
+    "asst": "Assistant",
+    "ceo": "Chief Executive Officer",
+    "cfo": "Chief Financial Officer",
+    "coo": "Chief Operating Officer",
+    "coord": "Coordinator",
+    "cto": "Chief Technology Officer",
+    "dir": "Director",
+    "engr": "Engineer",
+    "exec": "Executive",
+    "mgr": "Manager",
+    "mktg": "Marketing",
+    "supv": "Supervisor",
+    "vp": "Vice President",
+}
+CLOSING_ABBREVIATIONS = {
+    "acct": "Accountant",
+    "admin": "Administrator",
+    "dev": "Developer",
+    "eng": "Engineer",
+    "rep": "Representative",
+    "tech": "Technician",
+}
+
 # The nouns for workers that have none of the usual endings, and those endings.
 OCCUPATIONS = (
-    "aide|analyst|architect|associate|barista|ceo|cfo|chef|chief|clerk|coach|cook|counsel|cto"
-    "|executive|expert|guard|guide|hand|head|host|lead|mechanic|midwife|nanny|nurse|operative"
-    "|paralegal|paramedic|pilot|rep|representative|surgeon|vet"
+    "aide|analyst|architect|associate|asst|barista|ceo|cfo|chef|chief|clerk|coach|coo|cook|counsel"
+    "|cto|engr|executive|expert|guard|guide|hand|head|host|lead|mechanic|mgr|midwife|nanny|nurse"
+    "|operative|paralegal|paramedic|pilot|rep|representative|surgeon|vet|vp"
     r"|\p{L}{2,}(?:[eo]r|erin|eur|eure|euse|trice|ist|[ae]nt(?<!ment)|ian|man|smith|kraft)"
 )
 
@@ -43,6 +75,32 @@ VAGUE_PLACES = (
     "|tb[acd]|unknown|various|worldwide|africa|americas?|apac|asia|emea|europe"
 )
 
+# What can follow the name of a place and leave it a place, as in 'UK only'.
+PLACE_TAILS = "area|based|metro|offices?|only|region"
+
+# A place that follows one of these, as in 'customers in Spain', is not where the job is.
+OTHER_PARTIES = (
+    "born|clients|customers|established|founded|head office|headquarter(?:ed|s)|investors|partners"
+    "|sells?|sold|started|suppliers|users"
+)
+
+# What a title may say about the contract, the pay and the number of openings.
+EMPLOYMENT_TYPES = "(?:full|part)[- ]?time|fixed[- ]term|ftc|vollzeit|teilzeit"
+_AMOUNT = r"\d[\d.,]{0,11}+k?"
+_TERMS = (
+    rf"(?:{EMPLOYMENT_TYPES}|\d\d?[- ](?:week|month|year)s?)(?: contract(?! \p{{L}}))?"
+    r"|(?:maternity|paternity|parental|holiday)(?: leave)? cover"
+    r"|(?:day|night|early|late|evening|weekend|1st|2nd|3rd) shifts?(?! \p{L})"
+    rf"|(?:\p{{Sc}} ?{_AMOUNT}(?: ?(?:[-–]|to) ?\p{{Sc}}?{_AMOUNT})?"
+    rf"|{_AMOUNT} ?(?:\p{{Sc}}|eur|gbp|usd))(?: ?(?:/ ?|per |an? )\p{{L}}{{1,5}})?"
+    r"|\d\d? ?x|x ?\d\d?(?! \p{L})"
+)
+# The words that lead up to the job in a title that is a sentence.
+_LEAD_IN = (
+    "(?:(?:we are|we['’]re) )?(?:hiring|seeking|(?:looking|searching) for|become"
+    "|(?:join|join us|join (?:our|the) team|work) as) (?:an?|our(?: next| new| first)?)"
+)
+
 _MODE = f"(?:{'|'.join(WORK_MODES.values())})(?:[- ](?:{WORK_NOUNS}))?"
 _NOT = r"no|non|not|never|neither|without|cannot|\p{L}+n['’]t|keine?|nicht|sans|pas"
 _AFTER_NOT = "an?|as|be|de|for|to|fully|currently|able|eligible|open|available|offer|allow|do|work"
@@ -51,12 +109,14 @@ _NEGATED_MODE = (
     rf"(?:{_NOT})(?: (?:{_AFTER_NOT}|done|{_ON_OFFER})){{0,4}}[- ]?{_MODE}(?:(?: n?or |/){_MODE})?"
     rf"|{_MODE}(?: (?:is|are|will|ist|currently)){{0,2}}:? (?:(?:{_NOT})(?: be| currently)?"
     rf"(?: (?:{_ON_OFFER})|(?![- ]?\p{{L}}))|unavailable|impossible)"
+    rf"|{_MODE} (?:(?:is|are) (?:not|never)|(?:is|are|wo|ca)n['’]t|will not|cannot)"
 )
 
 # The kinds of stock words. A word is of the first kind that it fits.
 KINDS = {
-    "word": "remote (?:sensing|control|access|desktop)|hybrid (?:cloud|vehicle|app|powertrain)s?",
-    "notice": rf"{_NEGATED_MODE}|(?:full|part)[- ]?time|urgent(?:ly)?|now hiring|immediate start"
+    "word": "remote (?:sensing|control|access|desktop)|hybrid (?:cloud|vehicle|app|powertrain)s?"
+    "|home[- ]based care",
+    "notice": rf"{_NEGATED_MODE}|{_TERMS}|{_LEAD_IN}|urgent(?:ly)?|now hiring|immediate start"
     r"|wanted|needed|featured|[mfwh]/[mfw](?:/[dx])?|all genders|\d{3,}",
     "mode": _MODE,
     # Levels that can also end the name of a job, and ranks that are none of the five levels.
@@ -67,7 +127,7 @@ KINDS = {
     # Notices and terms of employment that can also begin the name of a job.
     "badge": "new|hot",
     "term": "contract|internship|permanent|temporary|temp|freelance|seasonal|hiring|job|career",
-    "cue": "(?:based |located )?(?:in|near|at)",
+    "cue": "(?:based |located )?(?:in|within|near|at)|greater",
     "connector": "of|and|&|or|for|to|with|on|from|de|für",
     "filler": "an?|the|this|our|your|we|us|you|is|are|all|more|now|here|view|see|read|learn|click"
     "|apply|details|jobs|careers|roles?|positions?|openings?|vacanc(?:y|ies)",
@@ -114,6 +174,30 @@ def first_meaning(text: Column | str, meanings: Mapping[str, str]) -> Column:
     return F.coalesce(*(F.when(F.regexp_like(text, p), name) for name, p in patterns.items()))
 
 
+def spelt_out(job: Column | str) -> Column:
+    """The name of a job without the usual abbreviations. 'Head of Tech' is no technician."""
+    words = F.split(job, " ")
+
+    def long_form(word: Column, short_forms: Mapping[str, str]) -> Column:
+        table = F.create_map(*(F.lit(text) for entry in short_forms.items() for text in entry))
+        return F.try_element_at(table, F.lower(F.rtrim(word, F.lit("."))))
+
+    def in_full(word: Column, at: Column) -> Column:
+        is_last = (at > 0) & (at == F.size(words) - 1)
+        closes = is_last & ~is_one_of(F.get(words, at - 1), KINDS["connector"])
+        as_last = F.when(closes, long_form(word, CLOSING_ABBREVIATIONS))
+        return F.coalesce(as_last, long_form(word, ABBREVIATIONS), word)
+
+    return F.array_join(F.transform(words, in_full), " ")
+
+
+def job_key(job: Column | str) -> Column:
+    """A key that ignores case, spacing, hyphens, '&' for 'and' and a plural; C# is still not C."""
+    plural = rf"(?:^|(?<= ))({OCCUPATIONS})s\z"
+    singular = F.regexp_replace(F.replace(F.lower(job), F.lit("&"), F.lit("and")), plural, "$1")
+    return F.regexp_replace(singular, r"[^\p{L}\p{M}\p{N}+#]+", "")
+
+
 def phrase_key(name: Column | str) -> Column:
     """A key under which names that differ only in case, spacing and punctuation are equal."""
     spelt_out = F.replace(F.lower(name), F.lit("&"), F.lit("and"))

@@ -14,9 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiretrace.functions.postings import labelled_location
-from hiretrace.functions.text import contains_any, text_key
+from hiretrace.functions.text import SPACE, contains_any, text_key
 from hiretrace.functions.urls import has_identifier, host_of, resolve, url_key
-from hiretrace.functions.wording import OCCUPATIONS, first_meaning, is_one_of
+from hiretrace.functions.wording import (
+    EMPLOYMENT_TYPES,
+    OCCUPATIONS,
+    first_meaning,
+    is_one_of,
+    joins_words,
+)
 from hiretrace.operators.crf import Labeller
 from hiretrace.operators.joins import lookup
 from hiretrace.operators.tagging import MAX_EXAMPLES, tag_texts
@@ -33,8 +39,15 @@ LOCATION_HEADERS = "(?:job )?locations?|city|office|place|where|(?:stand)?ort|li
 HEADING_TOPICS = {
     "perks": "why|perks|benefits|values|we offer|vorteile|avantages",
     "jobs": "jobs|join|hiring|openings|positions|roles|vacancies|stellen\\w*|emplois?|postes",
-    "people": "team|people|leadership|founders|colleagues|meet|testimonials|équipe",
+    "people": "team|people|leadership|founders|colleagues|meet|testimonials|équipe"
+    "|(?<!job )board|advisors|investors",
+    "news": "news|blog|press releases|articles|stories|awards",
 }
+# These announce postings whatever else a heading says, and also for the headings below it.
+VACANCY_HEADINGS = (
+    "(?:open|current|available|latest) (?:jobs|roles|positions|opportunities)|openings|vacancies"
+    "|offene stellen|stellenangebote|offres d['’]emploi|ofertas de empleo|vacantes|vacatures|vagas"
+)
 
 # The starting logarithm of the odds that a group lists postings is the sum over its traits.
 _CARD_TRAITS = (
@@ -47,9 +60,17 @@ _LINK_TRAITS = (
     {"job address": 0.5, "other address": -2},
     {"to a posting": 3.5, "to another page": -1, "to no page": 0},
 )
-_FURTHER_WEIGHTS = {"about jobs": 2.5, "about perks": -3.5, "about people": -3.5, "names first": -8}
+_FURTHER_WEIGHTS = {
+    "about jobs": 2.5,
+    "about perks": -3.5,
+    "about people": -3.5,
+    "about news": -3.5,
+    "with employment types": 2,
+    "names first": -8,
+}
 
 _GROUP = ["fetch_id", "group_no"]
+_SEPARATORS = " -–—·•|,"
 _LEADS_TO_LIST = r"(?iu)^\d+\z|\b(?:all|jobs|roles|positions|openings|vacancies|careers)\b"
 
 
@@ -59,7 +80,8 @@ def read_cells(pages: DataFrame, known_titles: DataFrame, places: DataFrame) ->
     ``known_titles`` has the ``text`` of postings that are beyond doubt.
     """
     groups = pages.select("*", F.posexplode("record_groups").alias("group_no", "g"))
-    records = groups.select(*_GROUP, "url_key", "g.heading", "g.is_link", F.inline("g.records"))
+    groups = groups.select(*_GROUP, "url_key", "g.*").withColumn("topic", _topic()).drop("section")
+    records = groups.select("*", F.inline("records")).drop("records")
     records = records.withColumn("job_url", resolve("url_key", "href"))
     cells = records.select("*", F.inline("cells")).drop("cells")
     is_sentence = F.col("text").rlike(r"\p{L}{4}[.!?]\z|(?: \p{Ll}+)[.!?]\z|。\z")
@@ -81,6 +103,7 @@ def read_cells(pages: DataFrame, known_titles: DataFrame, places: DataFrame) ->
         F.isnotnull("job").alias("has_job"),
         (is_place & ~is_known | labelled_location("text").isNotNull()).alias("is_place"),
         F.expr("job IS NULL AND exists(words, w -> w.kind IN ('notice', 'term')) AS is_terms"),
+        _title_and_place().alias("line"),
     )
     return materialize(lookup(cells, kinds, "text").fillna(False), "cells")
 
@@ -88,7 +111,8 @@ def read_cells(pages: DataFrame, known_titles: DataFrame, places: DataFrame) ->
 def titled_records(cells: DataFrame) -> DataFrame:
     """The records that have a title, with their ``location`` and their group's ``features``.
 
-    A record ``is_named`` if the text of one of its links has the title.
+    A record ``is_named`` if the text of one of its links has the title. A record of one line, such
+    as 'Welder - Leeds', is cut into its title and its location.
     """
     group = Window.partitionBy(*_GROUP)
     record, column = (Window.partitionBy(*_GROUP, name) for name in ("start", "field"))
@@ -128,6 +152,7 @@ def titled_records(cells: DataFrame) -> DataFrame:
             "titles": F.max("as_title").over(group),
             "places": F.max("as_place").over(group),
             "has_facts": F.bool_or(F.expr("is_place OR is_terms OR is_placed")).over(group),
+            "has_types": F.bool_or(is_one_of("text", EMPLOYMENT_TYPES)).over(group),
             "is_single": F.min("start").over(group) == F.max("start").over(group),
             "has_fields": F.bool_or(F.expr("position > start")).over(group),
         }
@@ -138,9 +163,11 @@ def titled_records(cells: DataFrame) -> DataFrame:
     about = ("start", "end", "href", "job_url", "heading", "titles", "has_facts", "is_single")
     records = (
         rows.withColumn("names_first", names_first)
-        .groupBy(*_GROUP, *about, "has_fields", "names_first")
+        .groupBy(*_GROUP, *about, "topic", "has_fields", "has_types", "names_first")
         .agg(
-            F.expr("min(if(field = titles.field AND may_be_title, (position, text), NULL)) AS top"),
+            F.expr("""
+                min((position, text, line))
+                FILTER (WHERE field = titles.field AND may_be_title) AS top"""),
             F.expr(f"""
                 min_by(text, (NOT is_place, field != places.field, position))
                 FILTER (WHERE field != titles.field AND ({is_location})) AS location"""),
@@ -157,16 +184,19 @@ def titled_records(cells: DataFrame) -> DataFrame:
             if(has_facts, 'with facts', 'bare'),
             if(is_single, 'single', if(has_fields, 'cards', 'lines')))""")
     people = F.expr("if(names_first AND NOT titles.is_titled, 'names first', NULL)")
-    features = F.array(traits, _topic(), people, F.concat(F.lit("=under "), text_key("heading")))
-    location = F.coalesce(labelled_location("location"), F.btrim("location", F.lit(" -–—·•|,")))
+    types = F.when(F.col("has_types"), "with employment types")
+    wording = F.concat(F.lit("=under "), text_key("heading"))
+    features = F.array(traits, "topic", people, types, wording)
+    line = F.when(~F.col("has_fields"), F.col("top.line"))
+    location = F.coalesce(labelled_location("location"), F.btrim("location", F.lit(_SEPARATORS)))
     # A lone record that does not begin with its title is a section of the page.
     is_record = "top.position = start OR top IS NOT NULL AND (titles.is_titled OR NOT is_single)"
     return records.where(is_record).select(
         *_GROUP,
         *about[:4],
         "top.position",
-        F.col("top.text").alias("title"),
-        location.alias("location"),
+        F.coalesce(line["title"], "top.text").alias("title"),
+        F.coalesce(line["location"], location).alias("location"),
         F.expr("exists(link_texts, text -> contains(text, lower(top.text))) AS is_named"),
         F.expr("has_fields AND (has_facts OR NOT is_single) AS is_card"),
         F.array_compact(features).alias("features"),
@@ -190,7 +220,7 @@ def generic_links(cells: DataFrame) -> DataFrame:
         .agg(is_generic.alias("is_generic"))
         .where("is_generic")
     )
-    first = F.min(F.struct("position", "group_no", "href", "job_url", "heading", "wording"))
+    first = F.min(F.struct("position", "group_no", "href", "job_url", "topic", "wording"))
     return (
         lookup(links.where("job_key != url_key"), generic_texts, "wording")
         .groupBy("fetch_id", "job_key")
@@ -210,9 +240,9 @@ def with_link_features(links: DataFrame) -> DataFrame:
         F.expr("decode(is_posting, true, 'to a posting', false, 'to another page', 'to no page')"),
     )
     # Menu links stand under a listing's heading too, so that heading proves nothing.
-    topic = F.nullif(_topic(), F.lit("about jobs"))
+    topic = F.nullif("topic", F.lit("about jobs"))
     features = F.array_compact(F.array(traits, topic, F.concat(F.lit("="), "wording")))
-    return links.withColumn("features", features).drop("heading", "wording")
+    return links.withColumn("features", features).drop("topic", "wording")
 
 
 def judge_postings(
@@ -259,7 +289,34 @@ def judge_postings(
 
 
 def _topic() -> Column:
-    return F.concat(F.lit("about "), first_meaning("heading", HEADING_TOPICS))
+    """What a group is about. In a section of vacancies, a heading like 'Care team' sorts them."""
+    vacancies, perks = {"jobs": VACANCY_HEADINGS}, {"perks": HEADING_TOPICS["perks"]}
+    topic = F.coalesce(
+        first_meaning("heading", vacancies | perks),
+        first_meaning("section", vacancies),
+        first_meaning("heading", HEADING_TOPICS),
+    )
+    return F.concat(F.lit("about "), topic)
+
+
+def _title_and_place() -> Column:
+    """The ``title`` and ``location`` of a tagged text that sets a place off after its job."""
+
+    def last_of(*tags: str) -> Column:
+        return F.array_max(F.transform("words", lambda w, at: F.when(w["tag"].isin(*tags), at)))
+
+    def opens_location(word: Column, at: Column) -> Column:
+        is_set_off = word["tag"].isin("place", "mode") & ~joins_words(word["gap"])
+        return F.when(is_set_off & (at > last_of("job", "level", "team")), at)
+
+    first = F.array_min(F.transform("words", opens_location))
+    before = F.transform(F.slice("words", 1, first), lambda w: F.concat(w["gap"], w["word"]))
+    title = F.concat(F.array_join(before, ""), F.get("words", first)["gap"])
+    rest = F.substr(F.regexp_replace("text", f"{SPACE}+", " "), F.length(title) + 1)
+    # The location ends with its field, or with a bracket that was opened before it.
+    location = F.regexp_replace(rest, r"^([^(]*)\).*| [-–—·•|] .*", "$1").alias("location")
+    title = F.rtrim(title, F.lit(f"{_SEPARATORS}(/")).alias("title")
+    return F.when(first.isNotNull(), F.struct(title, location))
 
 
 def _starting_model() -> Labeller:

@@ -64,7 +64,7 @@ _STARTING_WEIGHTS = {
     "prose mode before break|filler": {"mode": 6},
     "mode of work": {"mode": 6},
     # Places. A name that is joined to the word before it first makes up for that move's weight.
-    "title name before break|filler": {"place": 5},
+    "title name before break|filler|tail": {"place": 5},
     "title name before title": {"place": 3},
     "title name before noun": {"place": 1},
     "title name|town before word|bound": {"place": -4},
@@ -74,6 +74,8 @@ _STARTING_WEIGHTS = {
     "title town after word|other|filler": {"place": 1},
     "title name after connector": {"place": -2},
     "title|prose name|town after cue": {"place": 9},
+    "title tail": {"noise": 4},
+    "prose name before tail": {"place": 9},
     "city|country|region confirmed": {"place": 2},
     "town confirmed": {"place": 4},
     "word confirmed": {"place": 13},

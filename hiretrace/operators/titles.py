@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiretrace.functions.text import empty_to_null, text_key
+from hiretrace.functions.wording import job_key, spelt_out
 from hiretrace.operators.joins import lookup
 from hiretrace.sources.scratch import materialize
 
@@ -25,11 +26,11 @@ def standard_titles(meanings: DataFrame, labels: DataFrame, glossary: DataFrame)
     give that job, else its usual spelling. It is null for a text that names no job, and standard if
     some label has it. ``meanings`` must cover the labels' texts.
     """
-    jobs = _turned_round(meanings).withColumn("phrase", F.lower("job"))
-    jobs = materialize(jobs.select("text", "level", "job", "phrase"), "jobs")
+    jobs = _turned_round(meanings.withColumn("job", spelt_out("job")))
+    jobs = materialize(jobs.select("text", "level", "job", job_key("job").alias("phrase")), "jobs")
     labels = labels.selectExpr("link_text AS text", "standard_title")
     labels = labels.dropna(subset="standard_title")
-    given = glossary.groupBy(text_key("phrase").alias("phrase"))
+    given = glossary.groupBy(job_key(spelt_out(text_key("phrase"))).alias("phrase"))
     given = given.agg(F.max("standard_title").alias("given"))
     entries = (
         _spellings(jobs)
@@ -56,7 +57,8 @@ def _turned_round(meanings: DataFrame) -> DataFrame:
     """
     has_comma = F.expr("""
         array_contains(transform(words, (w, at) ->
-            w.tag = 'team' AND trim(w.gap) = ',' AND get(words, at - 1).tag = 'job'), true)""")
+            w.tag = 'team' AND trim(w.gap) = ',' AND get(words, at - 1).tag IN ('job', 'level')
+        ), true)""")
     inverted = F.when(has_comma & ~F.col("job").contains(" "), F.concat_ws(" ", "team", "job"))
     rows = meanings.withColumns(
         {
@@ -77,11 +79,11 @@ def _turned_round(meanings: DataFrame) -> DataFrame:
 
 def _spellings(jobs: DataFrame) -> DataFrame:
     """The usual ``spelling`` of each ``phrase``; initials are spelt out if one job has them."""
-    in_mixed_case = F.expr("if(job NOT IN (phrase, upper(job)), job, NULL)")
+    in_mixed_case = F.expr("if(job NOT IN (lower(job), upper(job)), job, NULL)")
     spelling = F.coalesce(*(F.mode(way, deterministic=True) for way in (in_mixed_case, "job")))
     spelt = jobs.dropna(subset="phrase").groupBy("phrase").agg(spelling.alias("spelling"))
-    initials = F.regexp_replace("phrase", r"(\S)\S* ?", "$1").alias("phrase")
-    long_forms = spelt.where("phrase LIKE '% %'").groupBy(initials)
+    initials = F.regexp_replace(F.lower("spelling"), r"(\S)\S* ?", "$1").alias("phrase")
+    long_forms = spelt.where("spelling LIKE '% %'").groupBy(initials)
     long_forms = long_forms.agg(F.expr("if(count(*) = 1, max(spelling), NULL) AS long_form"))
     return spelt.join(long_forms, "phrase", "left").selectExpr(
         "phrase", "coalesce(if(spelling = upper(spelling), long_form, NULL), spelling) AS spelling"

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from hiretrace.functions.wording import (
     OCCUPATIONS,
+    OTHER_PARTIES,
+    PLACE_TAILS,
     VAGUE_PLACES,
     WORK_NOUNS,
     as_written,
@@ -35,6 +37,7 @@ MIN_TITLES = 8
 
 _NAMES = "('city', 'country', 'region')"
 _PLAIN = "('word', 'town')"
+_IN_JOBS = "('word', 'town', 'level', 'rank', 'lead')"
 
 _USAGE = {
     "uses": "count(*)",
@@ -69,7 +72,7 @@ _LOOK = f"""
     CASE
         WHEN NOT joined THEN 'break'
         WHEN kind IN ('level', 'rank', 'lead') THEN if(closes, 'noun', 'title')
-        WHEN kind NOT IN {_PLAIN} THEN if(kind = 'filler', kind, 'break')
+        WHEN kind NOT IN {_PLAIN} THEN if(kind IN ('filler', 'tail'), kind, 'break')
         WHEN can_open THEN if(closes, 'noun', 'title')
         ELSE if(uses > 2, 'bound', 'word')
     END"""
@@ -95,7 +98,7 @@ def describe_tokens(texts: DataFrame, places: DataFrame) -> DataFrame:
     ``first_host`` and ``last_host`` that use it. ``places`` comes from ``index_places``. A feature
     that starts with '=' is the token's own phrase.
     """
-    tokens = materialize(_in_context(_tokens(texts, places)), "tokens")
+    tokens = materialize(_in_context(_with_tails(_tokens(texts, places))), "tokens")
     usage = tokens.where("context != 'prose'").groupBy("phrase")
     usage = usage.agg(*(F.expr(sql).alias(name) for name, sql in _USAGE.items()))
     in_text = Window.partitionBy("digest").orderBy("at")
@@ -142,14 +145,26 @@ def _tokens(texts: DataFrame, places: DataFrame) -> DataFrame:
     return kept.withColumn("kind", F.coalesce(*kinds)).drop("taken", "more", "as_code")
 
 
+def _with_tails(tokens: DataFrame) -> DataFrame:
+    """Make the last word of 'Leeds office' a 'tail', unless it goes on as 'Office Manager' does."""
+    in_text = Window.partitionBy("digest").orderBy("at")
+    follows_name = F.col("joined") & F.lag(F.expr(f"kind IN {_NAMES}")).over(in_text)
+    goes_on = F.lead(F.expr(f"joined AND kind IN {_IN_JOBS}"), default=False).over(in_text)
+    ends_place = follows_name & (~goes_on | (F.col("phrase") == "based"))
+    is_tail = ends_place & is_one_of("word", PLACE_TAILS)
+    return tokens.withColumn("kind", F.when(is_tail, "tail").otherwise(F.col("kind")))
+
+
 def _in_context(tokens: DataFrame) -> DataFrame:
     """Add what a token's own text shows about it."""
     text = Window.partitionBy("digest")
     in_text, part = text.orderBy("at"), Window.partitionBy("digest", "part")
     neighbour = F.struct("kind", "joined", "gap", F.col("cities.country").alias("countries"))
     worded_part = F.expr("if(kind = 'word', part, NULL)")
+    before_cue = F.concat_ws(" ", *(F.lag("word", back).over(in_text) for back in (4, 3, 2)))
     placed = tokens.withColumns(
         {
+            "is_of_others": before_cue.rlike(rf"(?iu)\b(?:{OTHER_PARTIES})(?: is| are)?\z"),
             "previous": F.lag(neighbour).over(in_text),
             "next": F.lead(neighbour).over(in_text),
             "last_part": F.max("part").over(text),
@@ -159,9 +174,15 @@ def _in_context(tokens: DataFrame) -> DataFrame:
         }
     ).withColumn("ends_address", F.expr("next.kind IN ('state', 'region') AND next.gap LIKE ',%'"))
     is_capitalised = F.col("word").rlike(r"^[\p{Lu}\p{Lo}]")
+    behind = F.expr("""
+        CASE
+            WHEN NOT joined THEN 'break'
+            WHEN previous.kind = 'cue' AND context = 'prose' AND is_of_others THEN 'other'
+            ELSE previous.kind
+        END""")
     described = placed.withColumns(
         {
-            "behind": F.expr("if(joined, previous.kind, 'break')"),
+            "behind": behind,
             "closes": F.expr(f"(next.joined AND next.kind IN {_PLAIN}) IS NOT TRUE"),
             "in_main_part": F.col("has_one_part") | F.bool_or(F.expr("kind = 'level'")).over(part),
             "in_address": F.bool_or("ends_address").over(part),
@@ -175,10 +196,11 @@ def _in_context(tokens: DataFrame) -> DataFrame:
             WHEN kind IN ('state', 'code') THEN CASE
                 WHEN context = 'field' OR closes AND (
                     previous.kind = 'mode' OR arrays_overlap(previous.countries, areas)
-                    OR kind = 'state' AND gap LIKE ',%'
+                    OR kind = 'state' AND gap LIKE ',%' OR word = 'US'
                 ) THEN 'code in its place'
             END
-            WHEN kind = 'mode' AND word RLIKE '(?i)(?:{WORK_NOUNS}|ly|home)$' THEN 'mode of work'
+            WHEN kind = 'mode' AND word RLIKE '(?i)(?:{WORK_NOUNS}|ly|home)$| days? '
+                THEN 'mode of work'
             WHEN kind != 'word' OR NOT could_be_name THEN NULL
             WHEN context = 'field' THEN 'name in a field'
             WHEN in_address THEN if(ends_address, 'end of an address', 'in an address')

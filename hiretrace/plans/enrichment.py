@@ -16,6 +16,7 @@ from hiretrace.functions.links import postings_on_page
 from hiretrace.functions.postings import (
     date_phrase,
     labelled_location,
+    location_fields,
     page_title,
     title_and_location,
 )
@@ -44,8 +45,11 @@ from hiretrace.sources.tables import (
     Table,
 )
 
-# A sentence is read only if it has a work mode, or a name after a word such as 'in'.
-_STATEMENT = rf"\b(?:[Ii]n|near) [\p{{Lu}}\p{{Lo}}]|(?iu:{'|'.join(WORK_MODES.values())})"
+# A sentence is read only if it has a work mode, or a name beside a word such as 'in' or 'office'.
+_STATEMENT = (
+    r"\b(?:[Ii]n|within|near) [\p{Lu}\p{Lo}]|\p{Lu}\p{Ll}++[- ](?:office|based)"
+    f"|(?iu:{'|'.join(WORK_MODES.values())})"
+)
 
 
 def canonical_job_titles(
@@ -172,14 +176,14 @@ def free_text_locations(
     One row for each address that a job link leads to; ``job_key`` is its key, and ``country`` a
     two-letter code. Each value comes from the text of a link, else from the location field of the
     posting's page, else from that page's own sentences, and is null if none gives it. What a site
-    repeats on most of its pages, such as the address in its footer, is not read. ``found_in`` is
-    'link', 'page', 'both' or null.
+    repeats on most of its pages, such as the address in its footer, is not read, nor is the place
+    of its customers or headquarters. ``found_in`` is 'link', 'page', 'both' or null.
 
     Places come from the ``gazetteer``, and from postings where several hosts agree on them.
     """
     extract = {
         "links": postings_on_page("url_key"),
-        "field": labelled_location(F.array_join("pieces", "\n")),
+        "fields": location_fields(F.array_join("pieces", "\n")),
         "signature": page_signature(),
         "pieces": F.array_union(_byline(), F.filter("pieces", lambda p: p.rlike(_STATEMENT))),
     }
@@ -190,9 +194,12 @@ def free_text_locations(
 
     own = with_own_pieces(pages).withColumnRenamed("url_key", "job_key")
     own = own.join(links.select("job_key").distinct(), "job_key", "semi")
+    own = lookup(own.withColumn("site", host_of("job_key")), _site_fields(pages), "site")
+    # A posting at the company's own address has that field twice.
+    field = F.expr("coalesce(get(filter(fields, f -> NOT f <=> site_field), 0), get(fields, 1))")
     sentences = F.flatten(F.transform("own_pieces", lambda piece: F.split(piece, r"(?<=[.!?])\s+")))
     sentences = F.filter(sentences, lambda s: s.rlike(_STATEMENT) | ~s.rlike(r"[.!?]\z"))
-    stated = own.select("job_key", F.posexplode(F.array_prepend(sentences, F.col("field"))))
+    stated = own.select("job_key", F.posexplode(F.array_prepend(sentences, field)))
     stated = stated.selectExpr("job_key", "col", "if(pos = 0, 'field', 'prose')").dropna()
     texts = materialize(links.union(stated).withColumn("host", host_of("job_key")), "texts")
 
@@ -217,6 +224,13 @@ def _job_pages(spark: SparkSession, data_dir: str, keys: DataFrame) -> DataFrame
     return materialize(pages.select("url_key", *extract), "job_pages")
 
 
+def _site_fields(pages: DataFrame) -> DataFrame:
+    """For each ``site`` whose home page has one location field, that ``site_field``."""
+    is_home = F.col("url_key").rlike(r"^https?://[^/?]+/?\z")
+    homes = pages.where(is_home & (F.size("fields") == 1)).groupBy(host_of("url_key").alias("site"))
+    return homes.agg(F.max(F.get("fields", 0)).alias("site_field"))
+
+
 def _byline() -> Column:
     """The two ``pieces`` right below a page's ``heading``, as far as they are no sentences."""
     at = F.nullifzero(F.array_position("pieces", F.col("heading"))).cast("int")

@@ -116,6 +116,30 @@ def test_spellings_of_a_title_come_together_and_other_jobs_stay_apart(
         "Head of Senior Care": ("Head of Senior Care", None),
         "Mobile Developer - Leeds": ("Mobile Developer", None),
         "Senior iOS/.NET Developer": ("iOS/.NET Developer", "senior"),
+        "Crane Driver - £14/hour": ("Crane Driver", None),
+        "Crane Driver, $60k - $75k per year": ("Crane Driver", None),
+        "Crane Driver (Maternity Cover)": ("Crane Driver", None),
+        "Crane Driver - 12 month FTC": ("Crane Driver", None),
+        "Fixed-term Crane Driver": ("Crane Driver", None),
+        "2 x Crane Drivers": ("Crane Driver", None),
+        "Join us as a Crane Driver": ("Crane Driver", None),
+        "We're hiring a Senior Crane Driver!": ("Crane Driver", "senior"),
+        "Night Shift Supervisor": ("Night Shift Supervisor", None),
+        "Sr Acct Mgr": ("Account Manager", "senior"),
+        "Asst. Store Manager": ("Assistant Store Manager", None),
+        "Software Eng.": ("Software Engineer", None),
+        "VP of Sales": ("Vice President of Sales", None),
+        "Head of Tech": ("Head of Tech", None),
+        "Full Stack Developer": ("Full Stack Developer", None),
+        "Full-stack Developer": ("Full Stack Developer", None),
+        "Junior Fullstack Developer": ("Full Stack Developer", "junior"),
+        "C Developer": ("C Developer", None),
+        "C# Developer": ("C# Developer", None),
+        "Engineer II, Civil": ("Civil Engineer", None),
+        "Berlin-based Welder": ("Welder", None),
+        "Front Office Manager": ("Front Office Manager", None),
+        "berlin area manager": ("Area Manager", None),
+        "Area Manager": ("Area Manager", None),
         "???": (None, None),
         "View jobs": (None, None),
         "VIEW JOBS →": (None, None),
@@ -166,6 +190,15 @@ def test_postings_without_a_telling_link_are_found(spark, folder, tmp_path):
         table(header, ("Yard", "Nether Wallop", "Deckhand"), ("", "Leeds", "Sommelier")),
         table("<td>Position</td><td>City</td>", ("Barista", "Leeds")),
         "<h2>Kom bij ons</h2>" + card("Kok", "Leeds") + card("Arts", "Berlin"),
+        "<h2>Current opportunities</h2><dl><dt>Joiner<dd>Berlin<dt>Nurse<dd>Leeds</dl>",
+        "<h2>Open roles</h2><ul><li>Joiner - Berlin - Full-time<li>Nurse (Leeds, UK)<li>Cook</ul>",
+        "<h2>Open roles</h2><h3>Workshop</h3><ul><li>Joiner<li>Fitter</ul>"
+        "<h3>Care team</h3><ul><li>Nurse<li>Doctor</ul>"
+        "<h3>Benefits</h3><ul><li>Free water<li>Own computer</ul>",
+        "<h2>Our team</h2>" + card("Joiner", "Leeds", "Full-time") + card("Cook", "Part-time"),
+        "<h2>Why wait? Open positions</h2>" + card("Joiner", "Leeds") + card("Cook", "Berlin"),
+        "<h2>News</h2>" + card("Award winner", "Leeds") + card("Our new center", "Berlin"),
+        "<h2>Board</h2>" + card("Chief Officer", "Ana Silva") + card("Director", "Tom Jones"),
     ]
     for number, html in enumerate(listings):
         folder.company(None, f"s{number}.example")
@@ -200,6 +233,19 @@ def test_postings_without_a_telling_link_are_found(spark, folder, tmp_path):
         (12, 1, "Barista", "Leeds", None, "listing"),
         (13, 1, "Kok", "Leeds", None, "listing"),
         (13, 2, "Arts", "Berlin", None, "listing"),
+        (14, 1, "Joiner", "Berlin", None, "listing"),
+        (14, 2, "Nurse", "Leeds", None, "listing"),
+        (15, 1, "Joiner", "Berlin", None, "listing"),
+        (15, 2, "Nurse", "Leeds, UK", None, "listing"),
+        (15, 3, "Cook", None, None, "listing"),
+        (16, 1, "Joiner", None, None, "listing"),
+        (16, 2, "Fitter", None, None, "listing"),
+        (16, 3, "Nurse", None, None, "listing"),
+        (16, 4, "Doctor", None, None, "listing"),
+        (17, 1, "Joiner", "Leeds", None, "listing"),
+        (17, 2, "Cook", None, None, "listing"),
+        (18, 1, "Joiner", "Leeds", None, "listing"),
+        (18, 2, "Cook", "Berlin", None, "listing"),
     ]
 
 
@@ -230,8 +276,25 @@ def test_places_count_only_where_a_location_can_stand(spark, folder, generated,
         "Cook (no remote work)": nothing,
         "Cook, non-remote, Leeds": ("Leeds", "GB", None),
         "Cook - on-site, not hybrid or remote": (None, None, "on-site"),
+        "Cook (US)": (None, "US", None),
+        "Cook - Remote, UK only": (None, "GB", "remote"),
+        "Cook - Berlin-based": ("Berlin", "DE", None),
+        "Cook - Greater London Area": ("London", "GB", None),
+        "Clerk - office-based, Leeds": ("Leeds", "GB", "on-site"),
+        "Clerk - Home-based": (None, None, "remote"),
+        "Clerk (3 days in office)": (None, None, "hybrid"),
+        "Clerk - partly remote": (None, None, "hybrid"),
+        "Home-based Care Nurse": nothing,
     }
     pages = {
+        "<p>Remote working isn't something we offer.": nothing,
+        "<p>You can work from home two days a week if you like.": (None, None, "hybrid"),
+        "<p>The role is based at our Leeds office.": ("Leeds", "GB", None),
+        "<p>Our customers in Mexico love us.": nothing,
+        "<p>Founded in Munich, we now hire in Leeds.": ("Leeds", "GB", None),
+        "<p>This role is remote within Canada.": (None, "CA", "remote"),
+        "<dl><dt>Location<dd>Leeds<dt>Work mode<dd>Remote</dl>": ("Leeds", "GB", "remote"),
+        "<p>City: Ripon": ("Ripon", "GB", None),
         "<p>Join our bakery in Leeds. Tokyo Cakes is a client.": ("Leeds", "GB", None),
         "<p>This role is on-site. Remote work is not possible.": (None, None, "on-site"),
         "<p>We deliver to remote villages in hybrid vans.": nothing,
@@ -248,6 +311,12 @@ def test_places_count_only_where_a_location_can_stand(spark, folder, generated,
     folder.fetch(
         "https://b.example/jobs/1", "<h1>Berlin Desk</h1>Location: Little Snoring (Hybrid)"
     )
+    address, own_fields = "<footer>Location: Munich</footer>", ("", "Leeds", "Munich")
+    home = listing(*(("Confectioner", f"/jobs/{n}") for n in range(len(own_fields))))
+    folder.fetch("https://c.example", home + address)
+    for n, city in enumerate(own_fields):
+        field = city and f"<p>Location: {city}</p>"
+        folder.fetch(f"https://c.example/jobs/{n}", f"<p>Bake {n} cakes.</p>{field}{address}")
     folder.fetch("https://d.example", "<p>Our head office is in Berlin.</p>")
     for n in range(8):
         suffixes = (f"Cook {n} - Houston", "/jobs/1"), (f"Cook {n} - Pastry", "/jobs/2")
@@ -259,6 +328,9 @@ def test_places_count_only_where_a_location_can_stand(spark, folder, generated,
         *((f"https://s{n}.example/jobs/2", *nothing, None) for n in range(8)),
         *((f"{site}/jobs/{n}", *f[:3], f[3] if any(f[:3]) else None) for n, f in enumerate(found)),
         ("https://b.example/jobs/1", "Little Snoring", "GB", "remote", "both"),
+        ("https://c.example/jobs/0", *nothing, None),
+        ("https://c.example/jobs/1", "Leeds", "GB", None, "page"),
+        ("https://c.example/jobs/2", "Munich", "DE", None, "page"),
     }
     result = tuples(enrichment.free_text_locations(spark, folder.write(tmp_path)))
     assert [row for row in result if row not in expected] == []

@@ -12,7 +12,7 @@ from hiretrace.functions.records import record_groups
 def largest_group(html):
     """Heading, header flags and columns of the group with the most cells among those of several."""
     groups = [group for group in record_groups(html) if len(group[2]) > 1]
-    heading, _, records = max(groups, key=lambda group: sum(len(record[4]) for record in group[2]))
+    heading, _, records, _ = max(groups, key=lambda group: sum(len(row[4]) for row in group[2]))
     rows = [{cell[0]: cell[2] for cell in record[4]} for record in records]
     columns = {tuple(row.get(column) for row in rows) for column in set().union(*rows)}
     return heading, [record[3] for record in records], columns
@@ -58,12 +58,34 @@ def test_records_need_no_element_of_their_own():
     assert largest_group(html)[2] == {("Welder", "Cook"), ("Leeds", "York")}
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<dl><dt>Welder<dd>Leeds<dt>Cook<dd>York</dl>",
+        "<table><tr><td>Welder<td>Leeds<tr><td>Cook<td>York</table>",
+        "<table><tr><td><table><tr><td>Welder<td>Leeds<tr><td>Cook<td>York</table></table>",
+        "<h3>Welder</h3><p>Leeds<h3>Cook</h3><p>York",
+    ],
+    ids=["definitions", "table", "table in a table", "paragraphs"],
+)
+def test_end_tags_that_may_be_left_out_are_not_needed(html):
+    assert largest_group(html)[2] == {("Welder", "Cook"), ("Leeds", "York")}
+
+
+def test_a_group_knows_the_section_of_its_heading():
+    headings = [("h1", "Acme"), ("h2", "Jobs"), ("h3", "Yard"), ("h3", "Care"), ("h2", "News")]
+    html = "".join(f"<{tag}>{text}</{tag}><a href=/1>More</a>" for tag, text in headings)
+    sections = {group[0]: group[3] for group in record_groups(html) if group[1]}
+    assert sections == {"Acme": "", "Jobs": "", "Yard": "Jobs", "Care": "Jobs", "News": ""}
+
+
 def test_links_are_listed_but_menus_and_footers_are_left_out():
     menu = "<nav><ul><li><a href=/a>A</a><li><a href=/b>B</a></ul></nav>"
     groups = record_groups(
         f"{menu}<h1>Jobs</h1><a href=/1><b>See</b>more</a><footer><li>C</footer>"
     )
-    assert groups[-1] == ("Jobs", True, [(3, 5, "/1", False, [(0, 3, "See more", True, False)])])
+    link = (3, 5, "/1", False, [(0, 3, "See more", True, False)])
+    assert groups[-1] == ("Jobs", True, [link], "")
     assert {record[:2] for group in groups for record in group[2]} == {(3, 5)}
 
 
