@@ -280,9 +280,11 @@ def _learn(
     for batch in text_slices(batches, SLICE_BYTES):
         for _, _, passage in _passages(batch["text"], architecture):
             model.learn(*passage)
-    for block in np.unique(np.flatnonzero(model.visits) // BLOCK_ROWS):
+    change, visits = model.weights, model.visits
+    change -= weights.value[0]
+    for block in np.unique(np.flatnonzero(visits) // BLOCK_ROWS):
         rows = slice(block * BLOCK_ROWS, (block + 1) * BLOCK_ROWS)
-        yield _update(block, model.visits[rows], model.weights[rows] - weights.value[0][rows])
+        yield _update(block, visits[rows], change[rows])
 
 
 def _score(

@@ -6,16 +6,18 @@ itself, each among a few alternatives. Every feature of the context, together wi
 so far, hashes to a row of weights with one column for each alternative (Mikolov et al., "Strategies
 for Training Large Scale Neural Network Language Models", 2011). The rows are added to the
 logarithms of the alternatives' frequencies, so that a model without weights is the unigram model.
+
+A task holds the exponential of each weight, so that the odds of a choice are a plain product.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from hiretrace.llm.arrays import ranges, run_bounds, run_sums
 
@@ -28,6 +30,9 @@ TIERS = 3
 # The tokens of one gradient step. They come from all over the texts, in short runs.
 BATCH_TOKENS, RUN_TOKENS = 2048, 16
 
+# So many tokens are scored at a time, which changes no score.
+SCORING_TOKENS = 4096
+
 # A row's step size is 1 / (STIFFNESS + visits so far / BRANCHES + visits in this batch). That is
 # about Newton's step under a normal prior, and never more than the batch's mean gradient.
 STIFFNESS = 8.0
@@ -36,6 +41,9 @@ STIFFNESS = 8.0
 # of a token explain the same surprise, and tasks cannot see each other correct for that.
 CURVATURE = 0.08
 
+# The features of a choice share this bound on their weights, so that its odds fit in 32 bits.
+MAX_LOGIT = 40.0
+
 _MULTIPLIER = np.uint64(0x9E3779B185EBCA87)
 _RUNNING_SUM = np.tri(BRANCHES, dtype=np.float32)
 
@@ -78,14 +86,14 @@ class ClassTree(NamedTuple):
     """Nested classes of about equal mass. A *slot* is ``BRANCHES * class + alternative``.
 
     Each token has its slot and its outermost class. Each class has its own slot, or -1 for the
-    root, its tier, and the logarithms of the shares of its alternatives.
+    root, its tier, and the shares of its alternatives.
     """
 
     slots: np.ndarray
     top_classes: np.ndarray
     parents: np.ndarray
     tiers: np.ndarray
-    priors: np.ndarray
+    shares: np.ndarray
 
     @classmethod
     def build(cls, tokens: np.ndarray, masses: np.ndarray, total: int, size: int) -> ClassTree:
@@ -116,10 +124,9 @@ class ClassTree(NamedTuple):
         place = np.full(size, len(tokens))
         place[tokens] = np.arange(len(tokens))
         depths = np.repeat(np.arange(len(parents)), [len(level) for level in parents])
-        with np.errstate(divide="ignore"):
-            priors = np.log(np.concatenate(shares)).reshape(-1, BRANCHES).astype(np.float32)
+        shares = np.concatenate(shares).reshape(-1, BRANCHES).astype(np.float32)
         tiers, parents = np.minimum(depths, TIERS - 1).astype(np.uint8), np.concatenate(parents)
-        return cls(slots[place], top.astype(np.uint8)[place], parents, tiers, priors)
+        return cls(slots[place], top.astype(np.uint8)[place], parents, tiers, shares)
 
 
 class MaxEnt:
@@ -129,11 +136,20 @@ class MaxEnt:
         self, architecture: Architecture, tree: ClassTree, weights: np.ndarray, visits: np.ndarray
     ):
         self.architecture, self.tree = architecture, tree
-        # Arrow aligns its buffers, so that a row lies in one cache line and not in two.
-        self.weights = np.ndarray(weights.shape, np.float32, pa.allocate_buffer(weights.nbytes))
-        self.weights[:] = weights
-        self._stiffness = (STIFFNESS + visits / BRANCHES).astype(np.float32)
-        self.visits = np.zeros(len(weights), np.float32)
+        bound, self._factors = MAX_LOGIT / len(architecture.features), _aligned_rows(len(weights))
+        np.exp(np.clip(weights, -bound, bound, out=self._factors), out=self._factors)
+        self._first_slots = BRANCHES * np.searchsorted(tree.tiers, range(TIERS))
+        self._earlier_visits, self._all_visits = visits, visits.astype(float)
+
+    @property
+    def visits(self) -> np.ndarray:
+        """How often learning has used each row since the model was made."""
+        return self._all_visits - self._earlier_visits
+
+    @property
+    def weights(self) -> np.ndarray:
+        """A copy of the weights as they are now."""
+        return np.log(self._factors)
 
     def log_gains(self, tokens: np.ndarray, offsets: np.ndarray, given: int = 0) -> np.ndarray:
         """The natural logarithm of each token's chance over its unigram chance.
@@ -141,12 +157,12 @@ class MaxEnt:
         The first ``given`` tokens are only context, here and in :meth:`learn`.
         """
         contexts, total = self._contexts(tokens, offsets), np.zeros(len(tokens))
-        for first in range(given, len(tokens), BATCH_TOKENS):
-            batch = np.arange(first, min(first + BATCH_TOKENS, len(tokens)))
-            for at, slots, _, odds in self._choices(contexts, tokens, batch):
-                cells = np.arange(0, odds.size, BRANCHES) + (slots & BRANCHES - 1)
-                chances = odds.take(cells) / (odds @ _RUNNING_SUM[-1])
-                total[at] += np.log(chances) - self.tree.priors.take(slots)
+        order = np.arange(given, len(tokens))
+        for at, slots, _, factors in self._choices(contexts, tokens, order, SCORING_TOKENS):
+            cells = np.arange(0, factors.size, BRANCHES) + (slots & BRANCHES - 1)
+            shares = self.tree.shares.take(slots >> BRANCH_BITS, axis=0)
+            shares *= factors
+            total[at] += np.log(factors.take(cells) / (shares @ _RUNNING_SUM[-1]))
         return total[given:]
 
     def learn(self, tokens: np.ndarray, offsets: np.ndarray, given: int = 0) -> None:
@@ -154,23 +170,28 @@ class MaxEnt:
 
         The gradient of a choice is the true alternative less the model's distribution. One draw
         stands in for that distribution without bias, so an update touches two weights of a row.
-        ``visits`` counts how often each row has been used since the model was made.
         """
         contexts = self._contexts(tokens, offsets)
-        random, weights = np.random.default_rng(len(tokens)), self.weights.ravel()
+        random, factors = np.random.default_rng(len(tokens)), self._factors.ravel()
         starts = random.permutation(np.arange(given, len(tokens), RUN_TOKENS))
         order = ranges(starts, np.minimum(len(tokens) - starts, RUN_TOKENS))
-        for batch in np.split(order, range(BATCH_TOKENS, len(order), BATCH_TOKENS)):
-            for _, slots, rows, odds in self._choices(contexts, tokens, batch):
-                running = _RUNNING_SUM @ odds.T
-                lots = running[-1] * (1 - random.random(len(slots), np.float32))
-                drawn = (running < lots).sum(axis=0, dtype=np.uint8).astype(np.int64)
-                earlier, cells = self.visits.take(rows), rows << BRANCH_BITS
-                np.add.at(self.visits, rows.ravel(), np.float32(1))
-                now = self.visits.take(rows) - earlier
-                steps = 1 / (self._stiffness.take(rows) + earlier / BRANCHES + now)
-                np.add.at(weights, (cells + (slots & BRANCHES - 1)).ravel(), steps.ravel())
-                np.subtract.at(weights, (cells + drawn).ravel(), steps.ravel())
+        for _, slots, rows, odds in self._choices(contexts, tokens, order, BATCH_TOKENS):
+            odds *= self.tree.shares.take(slots >> BRANCH_BITS, axis=0)
+            running = _RUNNING_SUM @ odds.T
+            lots = running[-1] * (1 - random.random(len(slots), np.float32))
+            drawn = (running < lots).view(np.uint8).sum(axis=0, dtype=np.uint8).astype(np.int64)
+            growth, cells = self._visit(rows.ravel()), rows << BRANCH_BITS
+            np.multiply.at(factors, (cells + (slots & BRANCHES - 1)).ravel(), growth)
+            np.divide.at(factors, (cells + drawn).ravel(), growth)
+
+    def _visit(self, rows: np.ndarray) -> np.ndarray:
+        """Count a use of each row, and give the exponential of its step size."""
+        earlier = self._all_visits.take(rows, mode="clip")
+        np.add.at(self._all_visits, rows, 1.0)
+        earlier *= 1 / BRANCHES - 1
+        earlier += self._all_visits.take(rows, mode="clip")
+        # The logarithm of 1 + 1 / (n - 1/2) is 1 / n, to about a thousandth of it.
+        return 1 + 1 / (earlier.astype(np.float32) + (STIFFNESS - 0.5))
 
     def _contexts(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The root's row of each feature at each token. A text's start counts as a token."""
@@ -189,23 +210,33 @@ class MaxEnt:
         return (contexts >> 64 - bits).view(np.int64) | np.arange(len(features))[:, None] << bits
 
     def _choices(
-        self, contexts: np.ndarray, tokens: np.ndarray, at: np.ndarray
+        self, contexts: np.ndarray, tokens: np.ndarray, order: np.ndarray, batch: int
     ) -> Iterator[tuple[np.ndarray, ...]]:
-        """From some tokens up to the root: their places and slots, the rows used, and all odds."""
-        bits, slots = self.architecture.hash_bits, self.tree.slots[tokens[at]].astype(np.int64)
-        while len(at):
-            classes = slots >> BRANCH_BITS
-            rows = contexts.take(at, axis=1)
-            rows ^= (classes.view(np.uint64) * _MULTIPLIER >> 64 - bits).view(np.int64)
-            rows += self.tree.tiers.take(classes) * np.int64(len(contexts) << bits)
-            logits = self.weights.take(rows[0], axis=0)
-            for feature_rows in rows[1:]:
-                logits += self.weights.take(feature_rows, axis=0)
-            np.clip(logits, -30, 30, out=logits)
-            logits += self.tree.priors.take(classes, axis=0)
-            yield at, slots, rows, np.exp(logits, out=logits)
-            inner = np.flatnonzero(classes)
-            at, slots = at[inner], self.tree.parents.take(classes[inner])
+        """From some tokens up to the root, in batches: places, slots, rows, and their product.
+
+        Tiers share no rows. So all batches pass one tier before the next, which stays in the cache.
+        No index is out of range; 'clip' is only the fastest way to take rows.
+        """
+        bits, slots = self.architecture.hash_bits, self.tree.slots[tokens[order]].astype(np.int64)
+        for tier, first in product(reversed(range(TIERS)), range(0, len(order), batch)):
+            places, reached = order[first : first + batch], slots[first : first + batch]
+            while len(pending := (reached >= self._first_slots[tier]).nonzero()[0]):
+                at, chosen = places.take(pending), reached.take(pending)
+                classes, rows = chosen >> BRANCH_BITS, contexts.take(at, axis=1, mode="clip")
+                rows ^= (classes.view(np.uint64) * _MULTIPLIER >> 64 - bits).view(np.int64)
+                rows += tier * len(contexts) << bits
+                factors = self._factors.take(rows[0], axis=0, mode="clip")
+                for feature_rows in rows[1:]:
+                    factors *= self._factors.take(feature_rows, axis=0, mode="clip")
+                yield at, chosen, rows, factors
+                reached[pending] = self.tree.parents.take(classes)
+
+
+def _aligned_rows(count: int) -> np.ndarray:
+    """Room for so many rows, each in one cache line. Numpy puts large arrays on huge pages."""
+    room = np.empty((count + 1) * BRANCHES, np.float32)
+    first = -room.ctypes.data // room.itemsize % BRANCHES
+    return room[first:][: count * BRANCHES].reshape(count, BRANCHES)
 
 
 def certainty(visits: np.ndarray) -> np.ndarray:

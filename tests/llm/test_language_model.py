@@ -63,6 +63,15 @@ def test_the_next_tokens_have_a_total_probability_of_one(size):
     assert chances[3::4].sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_extreme_weights_give_finite_scores():
+    shape = new_model(700)
+    weights = np.random.default_rng(2).choice([-500, 500], shape.weights.shape).astype(np.float32)
+    model = MaxEnt(shape.architecture, shape.tree, weights, shape.visits)
+    text = np.arange(700), np.array([0, 700])
+    model.learn(*text)
+    assert np.isfinite(model.log_gains(*text)).all() and np.isfinite(model.weights).all()
+
+
 def test_scores_equal_a_plain_walk_through_the_classes():
     def row_of(number, feature, history, group):
         context = 0
@@ -79,8 +88,8 @@ def test_scores_equal_a_plain_walk_through_the_classes():
         total, slot = 0, int(tree.slots[token])
         while slot >= 0:
             group, choice = divmod(slot, BRANCHES)
-            logits = sum(model.weights[row_of(*one, history, group)] for one in enumerate(features))
-            total += logits[choice] - np.logaddexp.reduce(logits + tree.priors[group])
+            logits = sum(weights[row_of(*one, history, group)] for one in enumerate(features))
+            total += logits[choice] - np.log(np.exp(logits) @ tree.shares[group])
             slot = int(tree.parents[group])
         return total
 
@@ -88,7 +97,7 @@ def test_scores_equal_a_plain_walk_through_the_classes():
     tree, features = model.tree, model.architecture.features
     tokens = np.random.default_rng(1).integers(0, 26, 9000) ** 2
     model.learn(tokens, np.arange(0, 9001, 30))
-    texts = tokens[:90].reshape(3, 30).tolist()
+    weights, texts = model.weights, tokens[:90].reshape(3, 30).tolist()
     expected = [gain(text[:at], token) for text in texts for at, token in enumerate(text)]
     assert model.log_gains(tokens[:90], np.arange(0, 91, 30)) == pytest.approx(expected, abs=1e-4)
 
