@@ -29,6 +29,7 @@ from hiretrace.llm.arrays import (
     split_words,
     struct_column,
     text_slices,
+    word_portions,
 )
 from hiretrace.llm.corpus import KEY_TYPE, document_key, drop_documents, text_bytes
 from hiretrace.llm.query_blocks import BROADCAST_BYTES, with_every_block
@@ -65,7 +66,10 @@ class _Phrases(NamedTuple):
 
 
 def build_index(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
-    """Index every word of ``docs``, with A to Z in lower case, and store the index at ``path``."""
+    """Index every word of ``docs``, with A to Z in lower case, and store the index at ``path``.
+
+    A very long text is cut into words and sorted in portions, and its postings stay in one segment.
+    """
     segments = docs.select(document_key(), text_bytes()).mapInArrow(
         partial(_segments, segment_bytes=segment_bytes), INDEX_SCHEMA
     )
@@ -162,21 +166,41 @@ def _cell(values: pa.Array) -> pa.Array:
 
 def _segments(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, segment_bytes):
-        words, offsets = split_words(batch["text"], TERM_SEPARATORS)
-        encoded = words.dictionary_encode()
-        terms = encoded.indices.to_numpy().astype(np.int64)
-        postings = np.sort(terms << 32 | np.arange(len(terms))).astype("<u4")
+        word_counts, chunks = np.zeros(len(batch), np.int64), []
+        for words, offsets in word_portions(batch["text"], segment_bytes, TERM_SEPARATORS):
+            word_counts += np.diff(offsets)
+            chunks.append(words.dictionary_encode())
+        terms, frequencies, postings = _inverted(chunks)
         yield pa.record_batch(
             {
                 "documents": _cell(batch["document"]),
-                "word_counts": _cell(pa.array(np.diff(offsets))),
-                "terms": _cell(encoded.dictionary.cast(pa.binary())),
-                "frequencies": _cell(pa.array(np.bincount(terms), pa.int32())),
+                "word_counts": _cell(pa.array(word_counts)),
+                "terms": _cell(terms.cast(pa.binary())),
+                "frequencies": _cell(pa.array(frequencies, pa.int32())),
                 "postings": pa.array([postings.tobytes()]),
             }
         )
 
 
+def _inverted(chunks: list[pa.DictionaryArray]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The terms, frequencies and postings of consecutive runs of words, sorted one at a time."""
+    vocabularies = [chunk.dictionary for chunk in chunks]
+    merged = pa.chunked_array(vocabularies, pa.large_binary()).combine_chunks().dictionary_encode()
+    numbers = np.split(merged.indices.to_numpy(), np.cumsum([len(v) for v in vocabularies]))
+    counts = [np.bincount(chunk.indices.to_numpy()) for chunk in chunks]
+    frequencies = np.zeros(len(merged.dictionary), np.int64)
+    for terms, own in zip(numbers, counts):
+        frequencies[terms] += own
+
+    cursors, postings, first = offsets_of(frequencies), np.empty(frequencies.sum(), "<u4"), 0
+    for chunk, terms, own in zip(chunks, numbers, counts):
+        keys = chunk.indices.to_numpy().astype(np.int64) << 32 | first + np.arange(len(chunk))
+        postings[ranges(cursors[terms], own)] = np.sort(keys)
+        cursors[terms] += own
+        first += len(chunk)
+    return merged.dictionary, frequencies, postings
+
+
 def _packed_block(items: pa.Table, window: int) -> pa.Table:
     """The distinct windows of each item. A short one is filled up by repeating its last word."""
     words, offsets = split_words(items["text"].combine_chunks(), TERM_SEPARATORS)

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hiretrace.llm import language_model
+from hiretrace.llm import language_model, phrase_index
 from hiretrace.llm.excerpts import removed_ranges
 from hiretrace.llm.maxent import BRANCHES, Architecture, ClassTree, MaxEnt
 
@@ -58,6 +58,30 @@ def test_the_tokens_of_a_long_text_are_never_held_at_once():
     assert count == LONG // 4 + 1 and peak < 2 * LONG
 
 
+def segments(texts, segment_bytes):
+    batch = pa.record_batch({"document": range(len(texts)), "text": pa.array(texts, pa.binary())})
+    return list(phrase_index._segments(iter([batch]), segment_bytes))
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.text("aB é,", max_size=40), min_size=1, max_size=5), st.integers(1, 30))
+def test_a_text_has_the_same_postings_wherever_it_is_cut(texts, segment_bytes):
+    for segment in pa.Table.from_batches(segments(texts, segment_bytes)).to_pylist():
+        own = [texts[n].encode().lower().replace(b",", b" ").split() for n in segment["documents"]]
+        words = [word for text in own for word in text]
+        places = [[at for at, word in enumerate(words) if word == t] for t in segment["terms"]]
+        assert sorted(segment["terms"]) == sorted(set(words))
+        assert segment["word_counts"] == [len(text) for text in own]
+        assert segment["frequencies"] == [len(some) for some in places]
+        assert np.frombuffer(segment["postings"], "<u4").tolist() == sum(places, [])
+
+
+def test_the_words_of_a_long_text_are_never_sorted_at_once():
+    texts = [b"one two " * (LONG // 8)]
+    (segment,), peak = with_peak_bytes(lambda: segments(texts, phrase_index.SEGMENT_BYTES))
+    assert segment["frequencies"].to_pylist() == [[LONG // 8] * 2] and peak < 4 * LONG
+
+
 def test_the_repeats_of_a_long_text_are_never_held_one_by_one():
     half = LONG // 2
     # The first half is a repeat but for its start, and the second half echoes the first.
