@@ -68,6 +68,13 @@ OCCUPATIONS = (
     r"|\p{L}{2,}(?:[eo]r|erin|eur|eure|euse|trice|ist|[ae]nt(?<!ment)|ian|man|smith|kraft)"
 )
 
+# The nouns that name a part of a careers site, as in 'Job alerts' and 'Life at Acme'.
+SITE_PAGES = (
+    "alerts?|benefits|blog|community|cookies|culture|cv|faqs?|life|log ?in|newsletter|notice"
+    "|opportunities|page|perks|policy|pool|privacy|process|questions|results|resume|search|sitemap"
+    "|statement|stories|terms|tips|values"
+)
+
 # What a location field says in place of a name.
 VAGUE_PLACES = (
     "any|anywhere|area|branch|campus|flexible|global|greater|head|headquarters|home|hq|locations?"
@@ -114,8 +121,10 @@ _NEGATED_MODE = (
 
 # The kinds of stock words. A word is of the first kind that it fits.
 KINDS = {
-    "word": "remote (?:sensing|control|access|desktop)|hybrid (?:cloud|vehicle|app|powertrain)s?"
-    "|home[- ]based care",
+    # Fields of work whose names begin like a work mode or a level.
+    "word": "remote (?:sensing|control|access|desktop)|home[- ]based care"
+    "|hybrid (?:cloud|vehicle|app|powertrain|seed|engine)s?|senior (?:living|housing|citizens?)"
+    "|junior (?:high|school)|graduate (?:school|admissions|studies)",
     "notice": rf"{_NEGATED_MODE}|{_TERMS}|{_LEAD_IN}|urgent(?:ly)?|now hiring|immediate start"
     r"|wanted|needed|featured|[mfwh]/[mfw](?:/[dx])?|all genders|\d{3,}",
     "mode": _MODE,

@@ -38,6 +38,7 @@ _STARTING_WEIGHTS = {
     # Which words are the job.
     "first part": {"job": 0.3},
     "occupation": {"job": 2.5, "place": -3},
+    "site page": {"job": -8, "team": -8},
     "word main": {"job": 1},
     "word aside": {"job": -1},
     "word refuted": {"job": -1, "place": -8},
@@ -85,6 +86,7 @@ _STARTING_WEIGHTS = {
     "country|region bound": {"place": -5},
     "title|prose code": {"place": -6},
     "code in its place": {"place": 12},
+    "in one country": {"place": 12},
     "in an address": {"place": 6},
     "end of an address": {"place": 11.5},
     "field name|town": {"place": 9},

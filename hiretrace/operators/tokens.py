@@ -4,7 +4,8 @@ A token is a word, a stock phrase or the longest name of a place. A text's ``con
 for a job title or link text, 'field' for a location field, and 'prose' for a sentence. Punctuation
 cuts it into *parts*. Many towns are named like ordinary words, and teams like jobs, so each phrase
 is judged by its use in all distinct texts: whether it opens or closes a part, whether it makes up a
-title's main part, and whether it stands in location fields or beside another city.
+title's main part, and whether it stands in location fields or beside another city. A name that no
+list has is a town if several hosts write it before one country, since a team goes with many.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from hiretrace.functions.wording import (
     OCCUPATIONS,
     OTHER_PARTIES,
     PLACE_TAILS,
+    SITE_PAGES,
     VAGUE_PLACES,
     WORK_NOUNS,
     as_written,
@@ -86,6 +88,9 @@ _FEATURES = f"""
         END),
         if(context = 'title', concat(kind, ' ', evidence), NULL),
         clue,
+        if(is_town AND kind != 'word', 'code in its place', NULL),
+        if(is_town AND kind = 'word' AND clue IS NULL AND NOT can_lead, 'in one country', NULL),
+        if(names_site_page, 'site page', NULL),
         if(context = 'title' AND part = 0, 'first part', NULL),
         if(context = 'title' AND kind IN ('word', 'town', 'city'), concat('=', phrase), NULL)
     ))"""
@@ -98,11 +103,12 @@ def describe_tokens(texts: DataFrame, places: DataFrame) -> DataFrame:
     ``first_host`` and ``last_host`` that use it. ``places`` comes from ``index_places``. A feature
     that starts with '=' is the token's own phrase.
     """
-    tokens = materialize(_in_context(_with_tails(_tokens(texts, places))), "tokens")
+    tokens = _with_addresses(_in_context(_with_tails(_tokens(texts, places))))
+    tokens = materialize(_with_site_pages(tokens), "tokens")
     usage = tokens.where("context != 'prose'").groupBy("phrase")
     usage = usage.agg(*(F.expr(sql).alias(name) for name, sql in _USAGE.items()))
     in_text = Window.partitionBy("digest").orderBy("at")
-    described = lookup(tokens, usage, "phrase").withColumns(
+    described = lookup(lookup(tokens, usage, "phrase"), _towns(tokens), "address").withColumns(
         {
             "evidence": F.expr(_EVIDENCE),
             "ahead": F.lead(F.expr(_LOOK), default="break").over(in_text),
@@ -126,10 +132,14 @@ def _tokens(texts: DataFrame, places: DataFrame) -> DataFrame:
         .withColumn("onward", F.collect_list("written").over(in_part.rowsBetween(0, longest - 1)))
     )
     runs = F.transform("onward", lambda _, more: as_written(F.slice("onward", 1, more + 1)))
-    runs = words.select(
-        *about, "at", "part", "joined", "written.gap", F.posexplode(runs).alias("more", "word")
-    )
-    may_be_code = F.expr("NOT joined AND (at > 0 OR context = 'field') AND word RLIKE '^[A-Z]+$'")
+    # A code opens a part, or closes one right after a name, as in 'Austin TX'.
+    after_name = F.lag("written.word").over(in_part).rlike(r"^\p{Lu}\p{Ll}")
+    closes = F.coalesce(F.lead("written.word").over(in_part).rlike(r"^\d+$"), F.lit(True))
+    is_late = F.expr("at > int(joined) OR context = 'field'")
+    words = words.withColumn("fits_code", is_late & (~F.col("joined") | after_name & closes))
+    layout = ("at", "part", "joined", "fits_code", "written.gap")
+    runs = words.select(*about, *layout, F.posexplode(runs).alias("more", "word"))
+    may_be_code = F.expr("fits_code AND word RLIKE '^[A-Z]+$'")
     keys = F.array_compact(F.array(phrase_key("word"), F.when(may_be_code, F.col("word"))))
     runs = runs.select("*", F.posexplode(keys).alias("as_code", "phrase"))
 
@@ -142,7 +152,7 @@ def _tokens(texts: DataFrame, places: DataFrame) -> DataFrame:
     earlier = longest_first.rowsBetween(Window.unboundedPreceding, -1)
     taken = F.max(F.expr("at + more")).over(earlier)
     kept = found.withColumn("taken", taken).where("taken IS NULL OR taken < at")
-    return kept.withColumn("kind", F.coalesce(*kinds)).drop("taken", "more", "as_code")
+    return kept.withColumn("kind", F.coalesce(*kinds)).drop("taken", "more", "as_code", "fits_code")
 
 
 def _with_tails(tokens: DataFrame) -> DataFrame:
@@ -195,8 +205,8 @@ def _in_context(tokens: DataFrame) -> DataFrame:
         CASE
             WHEN kind IN ('state', 'code') THEN CASE
                 WHEN context = 'field' OR closes AND (
-                    previous.kind = 'mode' OR arrays_overlap(previous.countries, areas)
-                    OR kind = 'state' AND gap LIKE ',%' OR word = 'US'
+                    arrays_overlap(previous.countries, areas) OR word = 'US'
+                    OR previous.kind = 'mode' AND NOT joined OR kind = 'state' AND gap LIKE ',%'
                 ) THEN 'code in its place'
             END
             WHEN kind = 'mode' AND word RLIKE '(?i)(?:{WORK_NOUNS}|ly|home)$| days? '
@@ -208,3 +218,47 @@ def _in_context(tokens: DataFrame) -> DataFrame:
     is_occupation = F.expr("kind = 'word' AND closes") & is_one_of("word", OCCUPATIONS)
     described = described.withColumns({"clue": clue, "is_occupation": is_occupation})
     return described.drop(*(set(placed.columns) - set(tokens.columns)), "in_address")
+
+
+def _with_addresses(tokens: DataFrame) -> DataFrame:
+    """Mark the parts that are an unknown name before a country, a region or a region's code.
+
+    Their tokens get a hash of the name as ``address``, and the ``address_country``. A name in a row
+    of commas, as in 'Accountant, Payroll, Germany', is no address unless a region follows.
+    """
+    text, part = Window.partitionBy("digest"), Window.partitionBy("digest", "part")
+    area = F.expr("""
+        CASE
+            WHEN kind = 'state' THEN get(array_except(areas, array(word)), 0)
+            WHEN kind IN ('country', 'region') AND gap LIKE ',%' THEN get(areas, 0)
+        END""")
+    is_name = "kind = 'word' AND could_be_name AND follows_job OR kind = 'state' AND joined"
+    is_set_off = "NOT joined AND at > 0 AND gap NOT LIKE ',%' OR kind = 'word' AND clue IS NOT NULL"
+    job_part = F.min(F.expr("if(is_occupation, part, NULL)")).over(text)
+    marked = tokens.withColumns(
+        {
+            "address_country": F.lead(area).over(text.orderBy("at")),
+            "follows_job": F.coalesce(job_part < F.col("part"), F.expr("context = 'field'")),
+        }
+    )
+    country = F.min_by("address_country", F.when(F.isnotnull("address_country"), F.col("at")))
+    is_address = F.every(F.expr(is_name)).over(part) & F.bool_or(F.expr(is_set_off)).over(part)
+    marked = marked.withColumn("address_country", F.when(is_address, country.over(part)))
+    name = F.bit_xor(F.expr("if(kind = 'word', xxhash64(phrase), 0)")).over(part)
+    return marked.withColumn("address", F.when(F.isnotnull("address_country"), name))
+
+
+def _towns(tokens: DataFrame) -> DataFrame:
+    """Whether each ``address`` ``is_town``: several hosts use it, and all in one country."""
+    is_town = "min(address_country) = max(address_country) AND min(first_host) < max(last_host)"
+    return tokens.dropna(subset="address").groupBy("address").agg(F.expr(is_town).alias("is_town"))
+
+
+def _with_site_pages(tokens: DataFrame) -> DataFrame:
+    """Add whether a title ``names_site_page``: it has such a noun, and no worker or level."""
+    text = Window.partitionBy("digest")
+    first_part = F.min(F.expr("if(kind = 'word', part, NULL)")).over(text)
+    page_part = F.min(F.when(F.col("closes") & is_one_of("word", SITE_PAGES), F.col("part")))
+    names_worker = F.expr("is_occupation OR kind IN ('level', 'rank', 'lead')")
+    is_page = (page_part.over(text) == first_part) & ~F.bool_or(names_worker).over(text)
+    return tokens.withColumn("names_site_page", is_page & (F.col("context") == "title"))

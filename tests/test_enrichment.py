@@ -140,6 +140,16 @@ def test_spellings_of_a_title_come_together_and_other_jobs_stay_apart(
         "Front Office Manager": ("Front Office Manager", None),
         "berlin area manager": ("Area Manager", None),
         "Area Manager": ("Area Manager", None),
+        "Senior Living Nurse": ("Senior Living Nurse", None),
+        "Junior High Teacher": ("Junior High Teacher", None),
+        "Senior Executive PA": ("Executive PA", "senior"),
+        "Benefits Analyst": ("Benefits Analyst", None),
+        "Privacy - Counsel": ("Counsel", None),
+        "Head of Culture": ("Head of Culture", None),
+        "Life at Acme": (None, None),
+        "Job alerts": (None, None),
+        "Join our Talent Community": (None, None),
+        "Our hiring process": (None, None),
         "???": (None, None),
         "View jobs": (None, None),
         "VIEW JOBS →": (None, None),
@@ -285,6 +295,11 @@ def test_places_count_only_where_a_location_can_stand(spark, folder, generated,
         "Clerk (3 days in office)": (None, None, "hybrid"),
         "Clerk - partly remote": (None, None, "hybrid"),
         "Home-based Care Nurse": nothing,
+        "Hybrid Seed Agronomist": nothing,
+        "Baker - London ON": ("London", "CA", None),
+        "Baker - Atlanta GA 30301": ("Atlanta", "US", None),
+        "Baker - Remote US": (None, "US", "remote"),
+        "Nurse - Cardiac OR": nothing,
     }
     pages = {
         "<p>Remote working isn't something we offer.": nothing,
@@ -337,6 +352,29 @@ def test_places_count_only_where_a_location_can_stand(spark, folder, generated,
     assert_same_rows(result, expected)
 
 
+def test_a_town_that_no_list_has_needs_several_hosts_and_one_country(spark, folder, tmp_path):
+    links = {
+        "Cook - Toronto, Canada": ("Toronto", "CA"),
+        "Welder (Toronto, Canada)": ("Toronto", "CA"),
+        "Cook - Thunder Bay, Canada": ("Thunder Bay", "CA"),
+        "Nurse | Thunder Bay, Ontario": ("Thunder Bay", "CA"),
+        "Cook - Austin TX": ("Austin", "US"),
+        "Nurse - Austin, TX": ("Austin", "US"),
+        "Clerk - Billing, Germany": (None, "DE"),
+        "Analyst - Billing, Canada": (None, "CA"),
+        "Clerk, Payroll, Germany": (None, "DE"),
+        "Analyst, Payroll, Germany": (None, "DE"),
+        "Clerk - Treasury, Germany": (None, "DE"),
+        "Urgent: Crane Driver, Canada": (None, "CA"),
+        "Yard - Crane Driver, Canada": (None, "CA"),
+    }
+    for number, text in enumerate(links):
+        folder.fetch(f"https://s{number}.example", listing((text, "/jobs/1")))
+    found = by_key(enrichment.free_text_locations(spark, folder.write(tmp_path)))
+    places = (found[f"https://s{number}.example/jobs/1"][1:3] for number in range(len(links)))
+    assert dict(zip(links, places)) == links
+
+
 def test_words_are_tagged_in_any_order(spark, folder, tmp_path):
     parts = {"Pastry Chef": "job", "Junior": "level", "Events": "team", "Leeds": "place"}
     parts |= {"Hybrid": "mode", "Urgent": "noise"}
