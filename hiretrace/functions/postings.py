@@ -76,7 +76,7 @@ def location_fields(page_lines: Column | str) -> Column:
     Beyond :func:`labelled_location`, these are fields for the city, and those whose label has a
     line to itself in place of a colon. On other pages such a line would mostly head a column.
     """
-    labels = any_of((*_LOCATION_LABELS, "City", "Work location"))
+    labels = any_of((*_LOCATION_LABELS, "City", "Work location", "Place of work", "Arbeitsort"))
     label = rf"(?:{labels}){SPACE}*[:：]{SPACE}*|(?:(?:job |work )?location|city)\n(?![:：])"
     values = F.regexp_extract_all(page_lines, F.lit(rf"(?imu)^(?:{label})([^\n·•|]+)"))
     return F.array_remove(F.transform(values, lambda value: strip(value)), "")

@@ -68,12 +68,13 @@ OCCUPATIONS = (
     r"|\p{L}{2,}(?:[eo]r|erin|eur|eure|euse|trice|ist|[ae]nt(?<!ment)|ian|man|smith|kraft)"
 )
 
-# The nouns that name a part of a careers site, as in 'Job alerts' and 'Life at Acme'.
+# The words that name a part of a careers site, as in 'Job alerts' and 'About us'.
 SITE_PAGES = (
     "alerts?|benefits|blog|community|cookies|culture|cv|faqs?|life|log ?in|newsletter|notice"
     "|opportunities|page|perks|policy|pool|privacy|process|questions|results|resume|search|sitemap"
-    "|statement|stories|terms|tips|values"
+    "|statement|stories|terms|tips|values|about|application|back|contact|sign"
 )
+QUESTION_WORDS = "how|what|where|who|why"
 
 # What a location field says in place of a name.
 VAGUE_PLACES = (
@@ -101,6 +102,13 @@ _TERMS = (
     rf"|(?:\p{{Sc}} ?{_AMOUNT}(?: ?(?:[-–]|to) ?\p{{Sc}}?{_AMOUNT})?"
     rf"|{_AMOUNT} ?(?:\p{{Sc}}|eur|gbp|usd))(?: ?(?:/ ?|per |an? )\p{{L}}{{1,5}})?"
     r"|\d\d? ?x|x ?\d\d?(?! \p{L})"
+    r"|[01][.,]\d\d? ?fte|\d\d?(?:[.,-]\d\d?)? ?(?:hours|hrs|h)(?: ?/ ?| per | a )w(?:ee)?k"
+)
+# What a title may say about the posting itself and about who can apply.
+GENDER_NOTES = "[mfwh]/[mfw](?:/[dx])?|all genders"
+_REMARKS = (
+    rf"{GENDER_NOTES}|(?:req|ref|job id)[-:# ]{{0,3}}\p{{L}}{{0,3}}\d{{2,}}|\d{{3,}}"
+    r"|posted (?:today|yesterday|\d\d?\+? \p{L}{3,6} ago)|\p{L}{4,10}-speaking|new grad"
 )
 # The words that lead up to the job in a title that is a sentence.
 _LEAD_IN = (
@@ -110,6 +118,8 @@ _LEAD_IN = (
 
 _MODE = f"(?:{'|'.join(WORK_MODES.values())})(?:[- ](?:{WORK_NOUNS}))?"
 _NOT = r"no|non|not|never|neither|without|cannot|\p{L}+n['’]t|keine?|nicht|sans|pas"
+# The end of a clause's words so far, if a negation in them still holds for the next one.
+OPEN_NEGATION = rf"(?iu)\b(?:{_NOT}|unable)(?: (?!(?:and|but|just|only|so)\b)\S++){{0,3}}\z"
 _AFTER_NOT = "an?|as|be|de|for|to|fully|currently|able|eligible|open|available|offer|allow|do|work"
 _ON_OFFER = "possible|available|offered|allowed|permitted|supported|considered|an option|möglich"
 _NEGATED_MODE = (
@@ -125,8 +135,8 @@ KINDS = {
     "word": "remote (?:sensing|control|access|desktop)|home[- ]based care"
     "|hybrid (?:cloud|vehicle|app|powertrain|seed|engine)s?|senior (?:living|housing|citizens?)"
     "|junior (?:high|school)|graduate (?:school|admissions|studies)",
-    "notice": rf"{_NEGATED_MODE}|{_TERMS}|{_LEAD_IN}|urgent(?:ly)?|now hiring|immediate start"
-    r"|wanted|needed|featured|[mfwh]/[mfw](?:/[dx])?|all genders|\d{3,}",
+    "notice": rf"{_NEGATED_MODE}|{_TERMS}|{_LEAD_IN}|{_REMARKS}|urgent(?:ly)?|now hiring"
+    "|immediate start|wanted|needed|featured",
     "mode": _MODE,
     # Levels that can also end the name of a job, and ranks that are none of the five levels.
     "rank": "principal|associate|graduate",

@@ -18,6 +18,7 @@ from hiretrace.functions.text import SPACE, contains_any, text_key
 from hiretrace.functions.urls import has_identifier, host_of, resolve, url_key
 from hiretrace.functions.wording import (
     EMPLOYMENT_TYPES,
+    GENDER_NOTES,
     OCCUPATIONS,
     first_meaning,
     is_one_of,
@@ -38,10 +39,12 @@ TITLE_HEADERS = "(?:job )?title|job|position|role|vacancy|opening|stelle|poste|p
 LOCATION_HEADERS = "(?:job )?locations?|city|office|place|where|(?:stand)?ort|lieu|ubicación"
 HEADING_TOPICS = {
     "perks": "why|perks|benefits|values|we offer|vorteile|avantages",
-    "jobs": "jobs|join|hiring|openings|positions|roles|vacancies|stellen\\w*|emplois?|postes",
+    "jobs": "jobs|join|hiring|openings|positions|roles|vacancies|stellen\\w*|emplois?|postes"
+    "|wir suchen|nous recrutons|trabaja con nosotros",
     "people": "team|people|leadership|founders|colleagues|meet|testimonials|équipe"
     "|(?<!job )board|advisors|investors",
     "news": "news|blog|press releases|articles|stories|awards",
+    "business": "our (?:services|products|customers|clients|partners|projects)",
 }
 # These announce postings whatever else a heading says, and also for the headings below it.
 VACANCY_HEADINGS = (
@@ -65,6 +68,7 @@ _FURTHER_WEIGHTS = {
     "about perks": -3.5,
     "about people": -3.5,
     "about news": -3.5,
+    "about business": -3.5,
     "with employment types": 2,
     "names first": -8,
 }
@@ -95,11 +99,15 @@ def read_cells(pages: DataFrame, known_titles: DataFrame, places: DataFrame) ->
     only_names = "forall(words, w -> w.kind IN ('city', 'town', 'region', 'country', 'state'))"
     is_known = F.expr("job IS NOT NULL AND (is_listed_job OR level IS NOT NULL)").eqNullSafe(True)
     is_located = "job IS NULL AND coalesce(city, country, work_mode) IS NOT NULL"
-    is_place, head = F.expr(f"{is_located} OR {only_names}"), F.substring_index("job", " ", -1)
+    # Only a job is offered to all genders.
+    is_known |= F.isnotnull("job") & F.exists("words", lambda w: is_one_of(w["word"], GENDER_NOTES))
+    is_place = F.expr(f"{is_located} OR {only_names}")
+    # The worker is named last, or before the field as in 'Head of Sales'.
+    names_worker = F.col("job").rlike(rf"(?iu)(?:^| )(?:{OCCUPATIONS})(?:\z| (?:of|de) )")
     kinds = lookup(meanings, known.distinct(), "job").select(
         "text",
         is_known.alias("is_known"),
-        (is_known | is_one_of(head, OCCUPATIONS)).alias("is_occupation"),
+        (is_known | names_worker).alias("is_occupation"),
         F.isnotnull("job").alias("has_job"),
         (is_place & ~is_known | labelled_location("text").isNotNull()).alias("is_place"),
         F.expr("job IS NULL AND exists(words, w -> w.kind IN ('notice', 'term')) AS is_terms"),

@@ -84,12 +84,17 @@ def place_of(names: Column) -> Column:
     Each of ``names`` has the ``kind``, ``cities`` and ``areas`` of its phrase. The first listed
     city counts, else the first run of words that no list has. A country or region that is named
     beats that of the city, and chooses among its namesakes. After a city that it does not fit, a
-    code is read as that of a region.
+    code is read as that of a region. A region before such a code is a city, as in 'New York, NY'.
     """
 
     def resolved(names: Column) -> Column:
+        def is_unlisted_city(name: Column, at: Column) -> Column:
+            code = F.get(names, at + 1)
+            has_state = (code["kind"] == "state") & ~F.array_contains(name["areas"], code["word"])
+            return (name["kind"] == "word") | (name["kind"] == "region") & has_state
+
         listed = F.get(F.filter(names, lambda name: F.size(name["cities"]) > 0), 0)
-        unknown = F.filter(names, lambda name: name["kind"] == "word")
+        unknown = F.filter(names, is_unlisted_city)
         first_run = F.filter(unknown, lambda name: name["part"] == F.get(unknown, 0)["part"])
         others = F.filter(names, lambda n: ~n.eqNullSafe(listed) & (F.size(n["areas"]) > 0))
         stated, area = F.flatten(others["areas"]), F.get(others, 0)

@@ -64,6 +64,7 @@ _STARTING_WEIGHTS = {
     "prose mode": {"mode": -3},
     "prose mode before break|filler": {"mode": 6},
     "mode of work": {"mode": 6},
+    "negated": {"mode": -14, "place": -14},
     # Places. A name that is joined to the word before it first makes up for that move's weight.
     "title name before break|filler|tail": {"place": 5},
     "title name before title": {"place": 3},

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from hiretrace.functions.wording import (
     OCCUPATIONS,
+    OPEN_NEGATION,
     OTHER_PARTIES,
     PLACE_TAILS,
+    QUESTION_WORDS,
     SITE_PAGES,
     VAGUE_PLACES,
     WORK_NOUNS,
@@ -90,6 +92,7 @@ _FEATURES = f"""
         clue,
         if(is_town AND kind != 'word', 'code in its place', NULL),
         if(is_town AND kind = 'word' AND clue IS NULL AND NOT can_lead, 'in one country', NULL),
+        if(is_negated, 'negated', NULL),
         if(names_site_page, 'site page', NULL),
         if(context = 'title' AND part = 0, 'first part', NULL),
         if(context = 'title' AND kind IN ('word', 'town', 'city'), concat('=', phrase), NULL)
@@ -104,7 +107,7 @@ def describe_tokens(texts: DataFrame, places: DataFrame) -> DataFrame:
     that starts with '=' is the token's own phrase.
     """
     tokens = _with_addresses(_in_context(_with_tails(_tokens(texts, places))))
-    tokens = materialize(_with_site_pages(tokens), "tokens")
+    tokens = materialize(_with_site_pages(_with_negations(tokens)), "tokens")
     usage = tokens.where("context != 'prose'").groupBy("phrase")
     usage = usage.agg(*(F.expr(sql).alias(name) for name, sql in _USAGE.items()))
     in_text = Window.partitionBy("digest").orderBy("at")
@@ -254,11 +257,20 @@ def _towns(tokens: DataFrame) -> DataFrame:
     return tokens.dropna(subset="address").groupBy("address").agg(F.expr(is_town).alias("is_town"))
 
 
+def _with_negations(tokens: DataFrame) -> DataFrame:
+    """Add whether a sentence's token ``is_negated``, as in 'We do not support remote work'."""
+    in_part = Window.partitionBy("digest", "part").orderBy("at")
+    before = F.concat_ws(" ", *(F.lag("word", back).over(in_part) for back in (4, 3, 2, 1)))
+    is_negated = (F.col("context") == "prose") & before.rlike(OPEN_NEGATION)
+    return tokens.withColumn("is_negated", is_negated)
+
+
 def _with_site_pages(tokens: DataFrame) -> DataFrame:
-    """Add whether a title ``names_site_page``: it has such a noun, and no worker or level."""
+    """Add whether a title ``names_site_page``: by a word or a question, with no worker or level."""
     text = Window.partitionBy("digest")
     first_part = F.min(F.expr("if(kind = 'word', part, NULL)")).over(text)
-    page_part = F.min(F.when(F.col("closes") & is_one_of("word", SITE_PAGES), F.col("part")))
+    asks = (F.col("at") == 0) & is_one_of("word", QUESTION_WORDS)
+    page_part = F.min(F.when(asks | F.col("closes") & is_one_of("word", SITE_PAGES), F.col("part")))
     names_worker = F.expr("is_occupation OR kind IN ('level', 'rank', 'lead')")
     is_page = (page_part.over(text) == first_part) & ~F.bool_or(names_worker).over(text)
     return tokens.withColumn("names_site_page", is_page & (F.col("context") == "title"))

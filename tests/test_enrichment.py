@@ -146,6 +146,14 @@ def test_spellings_of_a_title_come_together_and_other_jobs_stay_apart(
         "Benefits Analyst": ("Benefits Analyst", None),
         "Privacy - Counsel": ("Counsel", None),
         "Head of Culture": ("Head of Culture", None),
+        "Crane Driver REQ-1234": ("Crane Driver", None),
+        "Crane Driver 0.8 FTE": ("Crane Driver", None),
+        "Crane Driver 20 hrs/week": ("Crane Driver", None),
+        "Crane Driver Posted 3 days ago": ("Crane Driver", None),
+        "German-speaking Crane Driver": ("Crane Driver", None),
+        "Contact Center Agent": ("Contact Center Agent", None),
+        "About us": (None, None),
+        "Why work here": (None, None),
         "Life at Acme": (None, None),
         "Job alerts": (None, None),
         "Join our Talent Community": (None, None),
@@ -209,6 +217,9 @@ def test_postings_without_a_telling_link_are_found(spark, folder, tmp_path):
         "<h2>Why wait? Open positions</h2>" + card("Joiner", "Leeds") + card("Cook", "Berlin"),
         "<h2>News</h2>" + card("Award winner", "Leeds") + card("Our new center", "Berlin"),
         "<h2>Board</h2>" + card("Chief Officer", "Ana Silva") + card("Director", "Tom Jones"),
+        "<h2>Our products</h2>" + card("Water heater", "Leeds") + card("Air filter", "Berlin"),
+        "<h2>Grow</h2>" + card("Head of Sales", "Leeds") + card("Director of Finance", "Berlin"),
+        "<h2>Für dich</h2>" + card("Koch (m/w/d)", "Leeds") + card("Arzt (m/w/d)", "Berlin"),
     ]
     for number, html in enumerate(listings):
         folder.company(None, f"s{number}.example")
@@ -256,6 +267,10 @@ def test_postings_without_a_telling_link_are_found(spark, folder, tmp_path):
         (17, 2, "Cook", None, None, "listing"),
         (18, 1, "Joiner", "Leeds", None, "listing"),
         (18, 2, "Cook", "Berlin", None, "listing"),
+        (22, 1, "Head of Sales", "Leeds", None, "listing"),
+        (22, 2, "Director of Finance", "Berlin", None, "listing"),
+        (23, 1, "Koch (m/w/d)", "Leeds", None, "listing"),
+        (23, 2, "Arzt (m/w/d)", "Berlin", None, "listing"),
     ]
 
 
@@ -300,11 +315,20 @@ def test_places_count_only_where_a_location_can_stand(spark, folder, generated,
         "Baker - Atlanta GA 30301": ("Atlanta", "US", None),
         "Baker - Remote US": (None, "US", "remote"),
         "Nurse - Cardiac OR": nothing,
+        "Nurse - New York, NY": ("New York", "US", None),
+        "Nurse - Ontario, CA": (None, "CA", None),
     }
     pages = {
         "<p>Remote working isn't something we offer.": nothing,
         "<p>You can work from home two days a week if you like.": (None, None, "hybrid"),
         "<p>The role is based at our Leeds office.": ("Leeds", "GB", None),
+        "<p>We are unable to offer remote work.": nothing,
+        "<p>Sadly we do not support remote working.": nothing,
+        "<p>This role cannot be performed remotely.": nothing,
+        "<p>This role is not based in Leeds.": nothing,
+        "<p>No experience is needed for this remote role.": (None, None, "remote"),
+        "<p>You will not travel but work on-site.": (None, None, "on-site"),
+        "<p>Place of work: Leeds": ("Leeds", "GB", None),
         "<p>Our customers in Mexico love us.": nothing,
         "<p>Founded in Munich, we now hire in Leeds.": ("Leeds", "GB", None),
         "<p>This role is remote within Canada.": (None, "CA", "remote"),
