@@ -24,6 +24,8 @@ def one_edit_pairs(names: DataFrame) -> DataFrame:
     filed under each way of cutting one character out of it. Two names meet only if they agree
     around the cut, or if one is what is left of the other, so the joins yield nothing but results.
     """
+    # Spark takes the cuts to be as small as the compressed names, and would broadcast them all.
+    names = names.hint("merge")
     cuts = names.selectExpr("id", "name", "explode(sequence(1, length(name))) AS at").selectExpr(
         "id", "at", "xxhash64(overlay(name, '', at, 1)) AS rest"
     )

@@ -154,6 +154,13 @@ def test_one_edit_pairs_are_exactly_those_at_distance_one(spark):
     assert_same_rows(tuples(pairs.select("name_a", "name_b")), expected)
 
 
+def test_one_edit_pairs_broadcast_neither_names_nor_their_cuts(spark):
+    names = stored(spark, enumerate(["millwork", "millworks", "mellwork"]), "id int, name string")
+    pairs = one_edit_pairs(names)
+    assert sorted(pair[2:] for pair in pairs.collect()) == [(0, 1), (2, 0)]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_nearest_sets_when_a_third_are_equal(spark):
     draw = random.Random(2)
     sets = {n: set(range(8) if n % 3 == 0 else draw.sample(range(60), 10)) for n in range(600)}
