@@ -4,6 +4,8 @@ Starts and edges belong to a ``zone``, and a path uses only the edges of its sta
 are searched together, by one join for each level, so neither a zone's size nor a path's length has
 a limit. Nearest goals come from one search backwards from all goals. A zone's hub, such as a
 board's front page, is searched from once; a start that reaches it counts only what lies outside.
+A level shuffles only the edges and visits of its own nodes, so one long path does not move the
+whole graph again for each of its steps.
 """
 
 from __future__ import annotations
@@ -14,8 +16,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hiretrace.operators.joins import lookup
+from hiretrace.operators.sieve import sieve
 from hiretrace.sources.scratch import materialize, scratch_path
 
+# The nodes of a level are broadcast as they are up to this number, and beyond it as a sieve.
+MAX_BROADCAST_NODES = 500_000
+
 
 def explore(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``start``: the nodes ``reached``, itself included, and its ``nearest`` goal.
@@ -77,13 +83,29 @@ def _search_by_levels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     key, level = F.struct(*visit).alias("visit"), seeds.toDF(*visit, "goal")
     schema = level.withColumn("steps", F.lit(0)).schema
     for steps in count():
-        written = Observation()
-        level.observe(written, F.count("*").alias("nodes")).write.parquet(f"{path}/steps={steps}")
+        frontier, size = _written(level, f"{path}/steps={steps}")
         seen = spark.read.schema(schema).parquet(path)
-        if not written.get["nodes"]:
+        if not size:
             return seen
-        frontier = seen.where(F.col("steps") == steps)
-        onward = lookup(frontier, edges, ["zone", "way", "node"], "inner")
-        arrivals = onward.withColumn("node", F.col("target")).groupBy(key).agg(F.min("goal"))
-        level = arrivals.join(seen.select(key), "visit", "anti").toDF("visit", "goal")
-        level = level.select("visit.*", "goal")
+        leaving = _at_nodes(edges, frontier, size)
+        onward = lookup(frontier, leaving, ["zone", "way", "node"], "inner")
+        arrivals = onward.withColumn("node", F.col("target")).groupBy(*visit)
+        arrivals = arrivals.agg(F.min("goal").alias("goal"))
+        arrivals, size = _written(arrivals, scratch_path(spark, "arrivals"))
+        known = _at_nodes(seen, arrivals, size).select(key)
+        level = arrivals.select(key, "goal").join(known, "visit", "anti").select("visit.*", "goal")
+
+
+def _written(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """The rows as a stored table, and their number."""
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), written.get["rows"]
+
+
+def _at_nodes(rows: DataFrame, level: DataFrame, size: int) -> DataFrame:
+    """The rows whose ``node`` is in a level of ``size`` rows, and few others, without a shuffle."""
+    nodes = level.select("node")
+    if size > MAX_BROADCAST_NODES:
+        return sieve(rows, nodes, "node").hint("merge")
+    return rows.join(F.broadcast(nodes), "node", "semi").hint("merge")
