@@ -60,12 +60,16 @@ def index_pages_with_cards(
     return current_pages(fetches, *sorted(parts), extract=extract, keys=keys)
 
 
-def find_listed_jobs(roster: DataFrame, pages: DataFrame, markers: Sequence[str]) -> DataFrame:
+def find_listed_jobs(
+    roster: DataFrame, pages: DataFrame, markers: Sequence[str], careers: DataFrame | None = None
+) -> DataFrame:
     """``row_id``, ``company`` and ``jobs`` for every roster row that has a website.
 
     ``jobs`` holds structs of ``title`` and ``job_link``, and is null or empty if there are none.
+    Given the ``careers`` of :func:`find_careers_urls`, ``pages`` need not have the home pages.
     """
-    return _with_jobs(roster, find_careers_urls(roster, pages), pages, markers)
+    careers = find_careers_urls(roster, pages) if careers is None else careers
+    return _with_jobs(roster, careers, pages, markers)
 
 
 def find_careers_urls(roster: DataFrame, pages: DataFrame) -> DataFrame:

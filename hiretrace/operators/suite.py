@@ -1,18 +1,24 @@
-"""Several searches over one reading of the crawl."""
+"""Several searches that take each hop through the crawl together.
+
+A hop reads only the pages that some search opens there, and of those only what is used there: no
+text of a home page, and no links of a job's own page. The log is scanned once for each of the four.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hiretrace.functions.links import LinkTest, careers_link, job_link, links_passing
 from hiretrace.operators import long_list
-from hiretrace.operators.discovery import distinct_sites, find_careers, find_listing, find_routes
-from hiretrace.operators.pages import current_pages, latest_per
-from hiretrace.operators.postings import in_slots, listing_postings
+from hiretrace.operators.discovery import distinct_sites, find_careers, find_listing
+from hiretrace.operators.pages import Extract, current_pages, latest_per
+from hiretrace.operators.postings import in_slots, listing_postings, with_own_pages
 from hiretrace.operators.search import (
     Search,
     followed_links,
@@ -21,26 +27,40 @@ from hiretrace.operators.search import (
     route_addresses,
 )
 from hiretrace.operators.sieve import sieve
-from hiretrace.rules import Profile, Route
+from hiretrace.rules import LinkRule, Profile, Route
 from hiretrace.session import side_by_side
 from hiretrace.sources.scratch import materialize
 
-_VERSION_KEYS = ("url_key", "is_plain")
+
+class _Choice(NamedTuple):
+    """What decides the postings of a listing whose own pages are opened."""
+
+    route: Route
+    rule: LinkRule
+    limit: int | None
+
+    @classmethod
+    def of(cls, profile: Profile) -> _Choice:
+        limit = profile.slots if profile.job_pages == "after_limit" else None
+        return cls(profile.route, profile.job_links, limit)
 
 
 @dataclass(frozen=True, eq=False)
 class Suite:
-    """A page index that serves some profiles and the long job list, and the routes of each.
+    """What some profiles and the long job list find on their way, as stored tables.
 
-    ``versions`` has each address's latest plain success and its latest other usable fetch, because
-    the long job list accepts only the former. ``pages`` has the later of the two.
+    ``pages`` has the listings and the pages on the network. ``live`` has the listings' postings
+    whose own page is usable, with the facts of each profile under its number. ``careers`` and
+    ``careers_pages`` are those of the long job list, which accepts only plain successes.
     """
 
     roster: DataFrame
     profiles: Sequence[Profile]
-    versions: DataFrame
-    pages: DataFrame
+    careers: DataFrame
+    careers_pages: DataFrame
     routes: Mapping[Route, DataFrame]
+    pages: DataFrame
+    live: Mapping[_Choice, DataFrame]
 
     @classmethod
     def run(
@@ -50,92 +70,102 @@ class Suite:
         markers: Sequence[str],
         profiles: Sequence[Profile],
     ) -> Suite:
-        """Index usable fetches that have their ``http_status``, and follow each distinct route."""
-        versions, pages = _stored(_versions(fetches, markers, profiles))
-        routes = _by_route(
-            roster, profiles, lambda r: find_routes(distinct_sites(roster, r), pages, r, markers)
-        )
-        return cls(roster, profiles, versions, pages, routes)
-
-    @classmethod
-    def hop_by_hop(
-        cls,
-        roster: DataFrame,
-        fetches: DataFrame,
-        markers: Sequence[str],
-        profiles: Sequence[Profile],
-    ) -> Suite:
-        """Like :meth:`run` for a few companies, with an index of only the pages on their way.
-
-        All searches take each hop together, so the log is scanned at most four times.
-        """
-
-        def widened(known: DataFrame | None, *asked: DataFrame) -> tuple[DataFrame, DataFrame]:
-            keys = materialize(reduce(DataFrame.union, asked).distinct(), "keys")
-            found = _versions(sieve(fetches, keys, "url_key"), markers, profiles)
-            if known is not None:
-                found = latest_per(known.unionByName(found), *_VERSION_KEYS)
-            return _stored(found)
+        """Follow each distinct route through usable fetches that have their ``http_status``."""
 
         def opened(rows: Mapping[Route, DataFrame], hop: int) -> list[DataFrame]:
-            return [rows[p.route].select(page_keys(*route_addresses(p)[hop])) for p in profiles]
+            distinct = {(p.route, p.network_root): p for p in profiles}.values()
+            return [rows[p.route].select(page_keys(*route_addresses(p)[hop])) for p in distinct]
 
+        spark = roster.sparkSession
         sites = {profile.route: distinct_sites(roster, profile.route) for profile in profiles}
         as_typed = roster.select(page_keys(F.col("website")))
-        versions, pages = widened(None, as_typed, *opened(sites, 0))
-        careers = _by_route(roster, profiles, lambda r: find_careers(sites[r], pages, r))
-
-        listed = long_list.find_careers_urls(roster, versions.where("is_plain"))
-        listed = listed.select(page_keys(F.col("careers_url")))
-        versions, pages = widened(versions, listed, *opened(careers, 1))
-        routes = _by_route(roster, profiles, lambda r: find_listing(careers[r], pages, r, markers))
+        _, extract = long_list.index_contents([careers_link(route) for route in sites])
+        homes = _fetches_at(fetches, as_typed, *opened(sites, 0))
+        plain, pages = _versions(homes, {"links"}, {"links": extract["links"]})
+        careers = _stored(spark, "careers", sites, lambda r: find_careers(sites[r], pages, r))
+        listed = long_list.find_careers_urls(roster, plain)
+
+        asked = listed.select(page_keys(F.col("careers_url"))), *opened(careers, 1)
+        contents = long_list.index_contents(followed_links(markers, *profiles))
+        plain, pages = _versions(_fetches_at(fetches, *asked), *contents)
+        routes = _stored(
+            spark, "routes", sites, lambda r: find_listing(careers[r], pages, r, markers)
+        )
 
         if profiles:
-            versions, pages = widened(versions, *opened(routes, 2))
-        job_pages = [
-            in_slots(listing_postings(routes[route], pages, rule), "postings")
-            for route, rule in {(p.route, p.job_links) for p in profiles if p.job_pages}
-        ]
-        if job_pages:
-            asked = (postings.select(page_keys(F.col("job_url"))) for postings in job_pages)
-            versions, pages = widened(versions, *asked)
-        return cls(roster, profiles, versions, pages, routes)
+            listings = _fetches_at(fetches, *opened(routes, 2))
+            extract = {"links": links_passing(*_job_links(profiles))}
+            pages = materialize(current_pages(listings, "links", extract=extract), "pages")
+        live = _live_postings(fetches, routes, pages, profiles)
+        return cls(roster, profiles, listed, plain, routes, pages, live)
 
     def search(self, profile: Profile) -> Search:
         """The search by one of the profiles."""
-        number, (_, facts) = self.profiles.index(profile), page_facts(profile)
-        own_facts = (F.col(f"{name}_{number}").alias(name) for name in facts)
-        pages = self.pages.select("url_key", "fetch_id", "fetched_at", "links", *own_facts)
-        return Search(profile, self.roster, pages, self.routes[profile.route])
+        number, (_, facts), live = self.profiles.index(profile), page_facts(profile), None
+        if profile.job_pages:
+            fields = ["p.job_url", "p.link_text", *(f"p.{f}_{number} AS {f}" for f in facts)]
+            own = F.expr(f"transform(postings, p -> struct({', '.join(fields)}))")
+            live = self.live[_Choice.of(profile)].withColumn("postings", own)
+        return Search(profile, self.roster, self.pages, self.routes[profile.route], accepted=live)
 
     def listed_jobs(self, markers: Sequence[str]) -> DataFrame:
         """What the search behind the long job list finds, given its own board markers."""
-        return long_list.find_listed_jobs(self.roster, self.versions.where("is_plain"), markers)
+        return long_list.find_listed_jobs(self.roster, self.careers_pages, markers, self.careers)
 
 
-def _versions(fetches: DataFrame, markers: Sequence[str], profiles: Sequence[Profile]) -> DataFrame:
-    """The two versions of each address, with the facts of each profile under its number."""
-    parts, extract = long_list.index_contents(followed_links(markers, *profiles))
-    for number, profile in enumerate(profiles):
-        needed, facts = page_facts(profile)
-        parts |= needed
-        extract |= {f"{name}_{number}": fact for name, fact in facts.items()}
-    fetches = fetches.withColumn("is_plain", long_list.is_plain_success()).drop("http_status")
-    return current_pages(fetches, *sorted(parts), extract=extract, keys=_VERSION_KEYS)
+def _fetches_at(fetches: DataFrame, *asked: DataFrame) -> DataFrame:
+    """The fetches of each ``url_key`` that is asked for, and hardly any others."""
+    return sieve(fetches, materialize(reduce(DataFrame.union, asked).distinct(), "keys"), "url_key")
 
 
-def _stored(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The versions and the pages that they make, as stored tables."""
-    versions = materialize(versions, "versions")
-    return versions, materialize(latest_per(versions.drop("cards", "is_plain"), "url_key"), "pages")
-
+def _job_links(profiles: Sequence[Profile]) -> list[LinkTest]:
+    rules = (rule for p in profiles for rule in (p.job_links, p.network_links) if rule)
+    return [job_link(rule) for rule in dict.fromkeys(rules)]
 
-def _by_route(
-    roster: DataFrame, profiles: Sequence[Profile], follow: Callable[[Route], DataFrame]
-) -> dict[Route, DataFrame]:
-    """Store what ``follow`` gives for each distinct route, several at a time."""
 
-    def stored(route: Route) -> tuple[Route, DataFrame]:
-        return route, materialize(follow(route), "routes")
-
-    return dict(side_by_side(roster.sparkSession, stored, {profile.route for profile in profiles}))
+def _versions(fetches: DataFrame, parts: set[str], extract: Extract) -> tuple[DataFrame, DataFrame]:
+    """Each address's latest plain success and its latest usable fetch, from stored tables."""
+    fetches = fetches.withColumn("is_plain", long_list.is_plain_success()).drop("http_status")
+    versions = current_pages(fetches, *sorted(parts), extract=extract, keys=("url_key", "is_plain"))
+    versions = materialize(versions, "versions")
+    pages = latest_per(versions.drop("cards", "is_plain"), "url_key")
+    return versions.where("is_plain"), materialize(pages, "pages")
+
+
+def _live_postings(
+    fetches: DataFrame,
+    routes: Mapping[Route, DataFrame],
+    pages: DataFrame,
+    profiles: Sequence[Profile],
+) -> dict[_Choice, DataFrame]:
+    """Open the postings' own pages, once for all profiles that choose the same postings."""
+
+    def chosen(choice: _Choice) -> DataFrame:
+        listings = candidates[choice.route, choice.rule]
+        if choice.limit:
+            listings = listings.withColumn("postings", F.slice("postings", 1, choice.limit))
+        return listings
+
+    spark, choices = pages.sparkSession, {_Choice.of(p) for p in profiles if p.job_pages}
+    if not choices:
+        return {}
+    ways = {(choice.route, choice.rule) for choice in choices}
+    candidates = _stored(
+        spark, "candidates", ways, lambda way: listing_postings(routes[way[0]], pages, way[1])
+    )
+    parts, facts = set(), {}
+    for number, profile in enumerate(profiles):
+        needed, own = page_facts(profile)
+        parts |= needed
+        facts |= {f"{name}_{number}": fact for name, fact in own.items()}
+    postings = (in_slots(listings, "postings") for listings in candidates.values())
+    fetches = _fetches_at(fetches, *(rows.select(page_keys(F.col("job_url"))) for rows in postings))
+    job_pages = materialize(current_pages(fetches, *sorted(parts), extract=facts), "job_pages")
+    return _stored(spark, "live", choices, lambda c: with_own_pages(chosen(c), job_pages, facts))
+
+
+def _stored[K](
+    spark: SparkSession, name: str, keys: Iterable[K], table: Callable[[K], DataFrame]
+) -> dict[K, DataFrame]:
+    """Store the table of each key, several at a time."""
+    return dict(side_by_side(spark, lambda key: (key, materialize(table(key), name)), keys))

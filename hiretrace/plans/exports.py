@@ -82,12 +82,12 @@ def report_suite_export(
     network_root: str = NETWORK_ROOT,
     limit: int | None = None,
 ) -> DataFrame:
-    """Run several reports over one reading of the crawl, and export each as CSV files.
+    """Run several reports together over one crawl, and export each as CSV files.
 
     Each replaces the folder of its name under ``output``; a report's method in words goes beside
     it, to ``<name>_Methodology``. The roster is only read. The result has a row for each cell in
-    the reports' files that is not empty. With a ``limit``, hardly any other pages are read than
-    those that the roster's first companies lead to.
+    the reports' files that is not empty. Hardly any other pages are read than those that the
+    companies lead to: all on the roster, or with a ``limit`` the first ones.
     """
     if not reports or not set(reports) <= set(REPORTS):
         raise ValueError(f"choose reports among {', '.join(REPORTS)}")
@@ -97,8 +97,7 @@ def report_suite_export(
         for name, profile in REPORT_PROFILES.items()
         if name in reports
     }
-    search_all = Suite.run if limit is None else Suite.hop_by_hop
-    suite = search_all(
+    suite = Suite.run(
         read_roster(spark, data_dir, limit),
         page_fetches(spark, data_dir, "http_status"),
         list(read_board_markers(spark, data_dir)),
@@ -131,9 +130,15 @@ def _headers(report: str) -> Mapping[str, str]:
 
 
 def _numbered_records(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
-    across_files = BlockedWindow((), ("file_name", "place_in_file"), F.col("file_name"))
-    records = across_files.row_number(read_sheet(spark, path, list(headers)), "line_no")
-    return records.select("line_no", *headers)
+    """A sheet's records with their ``line_no``. Only one row for each file is shuffled."""
+    records = materialize(read_sheet(spark, path, list(headers)), "records")
+    files = records.groupBy("file_name").agg(
+        F.count("*").alias("records"), F.max("place_in_file").alias("last_place")
+    )
+    by_name = BlockedWindow((), ("file_name",), F.col("file_name"))
+    files = by_name.running_total(files, "last_line", F.col("records"))
+    line_no = F.expr("last_line - (last_place - place_in_file) AS line_no")
+    return records.join(F.broadcast(files), "file_name").select(line_no, *headers)
 
 
 def _cells(report: str, records: DataFrame, headers: Mapping[str, str]) -> DataFrame:

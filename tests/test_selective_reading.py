@@ -114,6 +114,16 @@ def test_a_limit_gives_the_report_of_the_first_companies_from_their_pages_alone(
     assert 0 < readings["links"].value < UNLINKED_PAGES / 5
 
 
+def test_the_whole_suite_leaves_pages_that_no_company_leads_to_unread(
+    spark, wide_crawl, readings, tmp_path
+):
+    data_dir = wide_crawl.write(tmp_path)
+    cells = all_jobs()["report_suite_export"](spark, data_dir)
+    assert_same_rows(tuples(cells), search.report_suite_export(Tables(data_dir)))
+    parts = ("links", "boxes", "heading", "page_text")
+    assert all(0 < readings[part].value < UNLINKED_PAGES / 5 for part in parts)
+
+
 def test_a_limited_refresh_carries_the_other_companies_through(spark, shapes, tmp_path):
     data_dir = shapes.write(tmp_path)
     refreshed = list(search.dated_roster_refresh(Tables(data_dir)))
