@@ -32,6 +32,8 @@ WORK_MODES = {
     "remote": _AT_HOME,
     "on-site": _AT_WORK,
 }
+# Every wording of a work mode has one of these in it.
+WORK_MODE_STEMS = ("hybrid", "remote", "home", "wfh", "travail", "site", "office", "person", " ort")
 WORK_NOUNS = "work|working|roles?|positions?|jobs?|options?|first|only|friendly|based|possible"
 
 # Short forms in the names of jobs, and those that have this meaning only as a name's last word.

@@ -191,18 +191,22 @@ def _examples(labelled: DataFrame, model: Labeller) -> DataFrame:
         )
 
     def hinted(token: Column, word: Column) -> Column:
+        return token.withField("fitting", fitting(word).bitwiseAND(token["possible"]))
+
+    def as_learnt(token: Column) -> Column:
         def is_learnt(feature: Column) -> Column:
             return (feature != "first part") & (F.col("with_phrases") | ~feature.startswith("="))
 
-        token = token.withField("features", F.filter(token["features"], is_learnt))
-        return token.withField("fitting", fitting(word).bitwiseAND(token["possible"]))
+        return token.withField("features", F.filter(token["features"], is_learnt))
 
     is_short = F.size("sequence") <= MAX_EXAMPLE_TOKENS
     usable = labelled.where(is_short & text_key("text").contains(text_key("standard_title")))
+    # The one-element array keeps Spark from working out the hints again for each later step.
+    hints = F.explode(F.array(F.zip_with("sequence", "words", hinted))).alias("hints")
+    examples = usable.select("standard_title", hints).where("array_min(hints.fitting) > 0")
     copies = F.expr("explode(if(standard_title = '', array(true), array(true, false)))")
-    sequence = F.zip_with("sequence", "words", hinted).alias("sequence")
-    examples = usable.withColumn("with_phrases", copies).select(sequence)
-    return examples.where("array_min(sequence.fitting) > 0")
+    sequence = F.transform("hints", as_learnt).alias("sequence")
+    return examples.withColumn("with_phrases", copies).select(sequence)
 
 
 def _meanings(tagged: DataFrame) -> DataFrame:

@@ -20,9 +20,9 @@ from hiretrace.functions.postings import (
     page_title,
     title_and_location,
 )
-from hiretrace.functions.text import empty_to_null, is_blank, text_key
+from hiretrace.functions.text import empty_to_null, is_blank, may_contain, text_key
 from hiretrace.functions.urls import has_identifier, host_of, url_key
-from hiretrace.functions.wording import WORK_MODES
+from hiretrace.functions.wording import WORK_MODE_STEMS, WORK_MODES
 from hiretrace.operators import layouts
 from hiretrace.operators.archive import distinct_reports, sightings
 from hiretrace.operators.joins import lookup, lookup_page
@@ -46,10 +46,8 @@ from hiretrace.sources.tables import (
 )
 
 # A sentence is read only if it has a work mode, or a name beside a word such as 'in' or 'office'.
-_STATEMENT = (
-    r"\b(?:[Ii]n|within|near) [\p{Lu}\p{Lo}]|\p{Lu}\p{Ll}++[- ](?:office|based)"
-    f"|(?iu:{'|'.join(WORK_MODES.values())})"
-)
+_NAME_AFTER_CUE = r" (?=[\p{Lu}\p{Lo}])(?<=\b(?:[Ii]n|within|near) )"
+_OFFICE_OR_MODE = r"\p{Lu}\p{Ll}++[- ](?:office|based)" + f"|(?iu:{'|'.join(WORK_MODES.values())})"
 
 
 def canonical_job_titles(
@@ -185,7 +183,7 @@ def free_text_locations(
         "links": postings_on_page("url_key"),
         "fields": location_fields(F.array_join("pieces", "\n")),
         "signature": page_signature(),
-        "pieces": F.array_union(_byline(), F.filter("pieces", lambda p: p.rlike(_STATEMENT))),
+        "pieces": F.array_union(_byline(), F.filter("pieces", _is_statement)),
     }
     pages = read_pages(spark, data_dir, "links", "heading", "pieces", extract=extract)
     pages = materialize(pages, "pages")
@@ -198,7 +196,7 @@ def free_text_locations(
     # A posting at the company's own address has that field twice.
     field = F.expr("coalesce(get(filter(fields, f -> NOT f <=> site_field), 0), get(fields, 1))")
     sentences = F.flatten(F.transform("own_pieces", lambda piece: F.split(piece, r"(?<=[.!?])\s+")))
-    sentences = F.filter(sentences, lambda s: s.rlike(_STATEMENT) | ~s.rlike(r"[.!?]\z"))
+    sentences = F.filter(sentences, lambda s: _is_statement(s) | ~s.rlike(r"[.!?]\z"))
     stated = own.select("job_key", F.posexplode(F.array_prepend(sentences, field)))
     stated = stated.selectExpr("job_key", "col", "if(pos = 0, 'field', 'prose')").dropna()
     texts = materialize(links.union(stated).withColumn("host", host_of("job_key")), "texts")
@@ -231,6 +229,12 @@ def _site_fields(pages: DataFrame) -> DataFrame:
     return homes.agg(F.max(F.get("fields", 0)).alias("site_field"))
 
 
+def _is_statement(text: Column) -> Column:
+    """Whether a text may state a place or a work mode. Few texts meet the slow pattern."""
+    has_stem = may_contain(text, ("based", "office", *WORK_MODE_STEMS))
+    return text.rlike(_NAME_AFTER_CUE) | has_stem & text.rlike(_OFFICE_OR_MODE)
+
+
 def _byline() -> Column:
     """The two ``pieces`` right below a page's ``heading``, as far as they are no sentences."""
     at = F.nullifzero(F.array_position("pieces", F.col("heading"))).cast("int")
