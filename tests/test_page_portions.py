@@ -35,6 +35,7 @@ def read_batch(spark, monkeypatch):
     "parts",
     [
         ("links", "heading", "page_text", "page_lines", "json_records"),
+        ("boxes", "links"),
     ],
 )
 def test_reading_a_batch_takes_far_less_memory_than_the_batch(read_batch, parts):
