@@ -36,6 +36,7 @@ def read_batch(spark, monkeypatch):
     [
         ("links", "heading", "page_text", "page_lines", "json_records"),
         ("boxes", "links"),
+        ("page_text",),
     ],
 )
 def test_reading_a_batch_takes_far_less_memory_than_the_batch(read_batch, parts):
