@@ -49,3 +49,9 @@ def test_reading_a_batch_takes_far_less_memory_than_the_batch(read_batch, parts)
         tracemalloc.stop()
     assert pages == 2000
     assert peak < 10 * PORTION_BYTES < pages * len(PAGE) / 4
+
+
+def test_pages_larger_than_a_portion_are_read_whole_and_one_at_a_time(read_batch):
+    text = "word " * PORTION_BYTES + "Remote"
+    batches = read_batch([(str(n), n, 1, text) for n in range(3)], "page_text")
+    assert [batch["page_text"].to_pylist() for batch in batches] == [[text]] * 3
