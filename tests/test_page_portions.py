@@ -37,6 +37,7 @@ def read_batch(spark, monkeypatch):
         ("links", "heading", "page_text", "page_lines", "json_records"),
         ("boxes", "links"),
         ("page_text",),
+        ("links",),
     ],
 )
 def test_reading_a_batch_takes_far_less_memory_than_the_batch(read_batch, parts):
