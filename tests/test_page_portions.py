@@ -38,6 +38,7 @@ def read_batch(spark, monkeypatch):
         ("boxes", "links"),
         ("page_text",),
         ("links",),
+        ("heading", "links"),
     ],
 )
 def test_reading_a_batch_takes_far_less_memory_than_the_batch(read_batch, parts):
