@@ -57,3 +57,11 @@ def test_pages_larger_than_a_portion_are_read_whole_and_one_at_a_time(read_batch
     text = "word " * PORTION_BYTES + "Remote"
     batches = read_batch([(str(n), n, 1, text) for n in range(3)], "page_text")
     assert [batch["page_text"].to_pylist() for batch in batches] == [[text]] * 3
+
+
+def test_a_fetch_is_skipped_whichever_portion_holds_its_replacement(read_batch):
+    keys = [None, *map(str, range(99))]
+    rows = [(keys[n % 100], n, 1 if n < 100 else 2, PAGE) for n in range(300)]
+    batches = list(read_batch(rows, "links"))
+    assert len(batches) > 1
+    assert pa.Table.from_batches(batches)["fetch_id"].to_pylist() == list(range(100, 200))
