@@ -92,7 +92,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     own, trust = F.log1p(_squared_distance()), 1 / (1 + (rules.half_trust / F.col("members")) ** 2)
     blended = F.coalesce(trust * F.col("own") + (1 - trust) * F.log1p("squared"), "own")
     for stratum in strata:
-        judged = lookup(judged.withColumn("stratum", stratum), estimates, "stratum")
+        # Failed rows need no estimate, and a constant key would make this a nested loop join.
+        judged = judged.withColumn("stratum", F.when(~F.col("base_failed"), stratum))
+        judged = lookup(judged, estimates, "stratum")
         judged = judged.withColumn("own", own).withColumn("squared", F.expm1(blended))
         judged = judged.drop(*estimates.columns)
     is_typical = F.col("squared") <= chi_squared_quantile(1 - rules.false_rejection, _SIZE)
