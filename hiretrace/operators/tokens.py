@@ -22,7 +22,6 @@ from hiretrace.functions.wording import (
     SITE_PAGES,
     VAGUE_PLACES,
     WORK_NOUNS,
-    as_written,
     is_one_of,
     joins_words,
     kind_of,
@@ -43,6 +42,9 @@ _NAMES = "('city', 'country', 'region')"
 _PLAIN = "('word', 'town')"
 _IN_JOBS = "('word', 'town', 'level', 'rank', 'lead')"
 
+# Parts rise along a text, so the one sort by this order serves its parts' windows too.
+_READING_ORDER = ("part", "at")
+
 _USAGE = {
     "uses": "count(*)",
     "can_open": f"avg(int(behind IN ('break', 'level') AND context = 'title')) >= {MIN_SHARE}",
@@ -110,7 +112,7 @@ def describe_tokens(texts: DataFrame, places: DataFrame) -> DataFrame:
     tokens = materialize(_with_site_pages(_with_negations(tokens)), "tokens")
     usage = tokens.where("context != 'prose'").groupBy("phrase")
     usage = usage.agg(*(F.expr(sql).alias(name) for name, sql in _USAGE.items()))
-    in_text = Window.partitionBy("digest").orderBy("at")
+    in_text = Window.partitionBy("digest").orderBy(*_READING_ORDER)
     described = lookup(lookup(tokens, usage, "phrase"), _towns(tokens), "address").withColumns(
         {
             "evidence": F.expr(_EVIDENCE),
@@ -127,21 +129,23 @@ def _tokens(texts: DataFrame, places: DataFrame) -> DataFrame:
     about = ("digest", "context", "first_host", "last_host")
     in_text = Window.partitionBy("digest").orderBy("at")
     in_part = Window.partitionBy("digest", "part").orderBy("at")
+    spaced = F.concat("written.gap", "written.word")
     words = (
         texts.select(*about, F.posexplode_outer(words_of("text")).alias("at", "written"))
         .dropna(subset="at")
         .withColumn("joined", (F.col("at") > 0) & joins_words("written.gap"))
         .withColumn("part", F.count_if(~F.col("joined")).over(in_text) - 1)
-        .withColumn("onward", F.collect_list("written").over(in_part.rowsBetween(0, longest - 1)))
+        .withColumn("onward", F.collect_list(spaced).over(in_part.rowsBetween(0, longest - 1)))
     )
-    runs = F.transform("onward", lambda _, more: as_written(F.slice("onward", 1, more + 1)))
     # A code opens a part, or closes one right after a name, as in 'Austin TX'.
     after_name = F.lag("written.word").over(in_part).rlike(r"^\p{Lu}\p{Ll}")
     closes = F.coalesce(F.lead("written.word").over(in_part).rlike(r"^\d+$"), F.lit(True))
     is_late = F.expr("at > int(joined) OR context = 'field'")
     words = words.withColumn("fits_code", is_late & (~F.col("joined") | after_name & closes))
     layout = ("at", "part", "joined", "fits_code", "written.gap")
-    runs = words.select(*about, *layout, F.posexplode(runs).alias("more", "word"))
+    runs = words.withColumn("more", F.expr("explode(sequence(0, size(onward) - 1))"))
+    run = F.expr("concat_ws('', written.word, slice(onward, 2, more)) AS word")
+    runs = runs.select(*about, *layout, "more", run)
     may_be_code = F.expr("fits_code AND word RLIKE '^[A-Z]+$'")
     keys = F.array_compact(F.array(phrase_key("word"), F.when(may_be_code, F.col("word"))))
     runs = runs.select("*", F.posexplode(keys).alias("as_code", "phrase"))
@@ -151,7 +155,7 @@ def _tokens(texts: DataFrame, places: DataFrame) -> DataFrame:
     is_bare = F.expr("more + as_code = 0")
     found = lookup(runs, places.drop("length"), "phrase").where(is_name | is_bare)
     kinds = F.when(is_bare, kind_of("word")), F.when(is_name, F.col("kind")), F.lit("word")
-    longest_first = Window.partitionBy("digest").orderBy("at", F.desc("more"), F.desc("as_code"))
+    longest_first = in_text.orderBy(*_READING_ORDER, F.desc("more"), F.desc("as_code"))
     earlier = longest_first.rowsBetween(Window.unboundedPreceding, -1)
     taken = F.max(F.expr("at + more")).over(earlier)
     kept = found.withColumn("taken", taken).where("taken IS NULL OR taken < at")
@@ -160,7 +164,7 @@ def _tokens(texts: DataFrame, places: DataFrame) -> DataFrame:
 
 def _with_tails(tokens: DataFrame) -> DataFrame:
     """Make the last word of 'Leeds office' a 'tail', unless it goes on as 'Office Manager' does."""
-    in_text = Window.partitionBy("digest").orderBy("at")
+    in_text = Window.partitionBy("digest").orderBy(*_READING_ORDER)
     follows_name = F.col("joined") & F.lag(F.expr(f"kind IN {_NAMES}")).over(in_text)
     goes_on = F.lead(F.expr(f"joined AND kind IN {_IN_JOBS}"), default=False).over(in_text)
     ends_place = follows_name & (~goes_on | (F.col("phrase") == "based"))
@@ -171,13 +175,14 @@ def _with_tails(tokens: DataFrame) -> DataFrame:
 def _in_context(tokens: DataFrame) -> DataFrame:
     """Add what a token's own text shows about it."""
     text = Window.partitionBy("digest")
-    in_text, part = text.orderBy("at"), Window.partitionBy("digest", "part")
+    in_text, part = text.orderBy(*_READING_ORDER), Window.partitionBy("digest", "part")
     neighbour = F.struct("kind", "joined", "gap", F.col("cities.country").alias("countries"))
     worded_part = F.expr("if(kind = 'word', part, NULL)")
     before_cue = F.concat_ws(" ", *(F.lag("word", back).over(in_text) for back in (4, 3, 2)))
+    names_others = before_cue.rlike(rf"(?iu)\b(?:{OTHER_PARTIES})(?: is| are)?\z")
     placed = tokens.withColumns(
         {
-            "is_of_others": before_cue.rlike(rf"(?iu)\b(?:{OTHER_PARTIES})(?: is| are)?\z"),
+            "is_of_others": (F.col("context") == "prose") & names_others,
             "previous": F.lag(neighbour).over(in_text),
             "next": F.lead(neighbour).over(in_text),
             "last_part": F.max("part").over(text),
@@ -190,7 +195,7 @@ def _in_context(tokens: DataFrame) -> DataFrame:
     behind = F.expr("""
         CASE
             WHEN NOT joined THEN 'break'
-            WHEN previous.kind = 'cue' AND context = 'prose' AND is_of_others THEN 'other'
+            WHEN previous.kind = 'cue' AND is_of_others THEN 'other'
             ELSE previous.kind
         END""")
     described = placed.withColumns(
@@ -240,7 +245,7 @@ def _with_addresses(tokens: DataFrame) -> DataFrame:
     job_part = F.min(F.expr("if(is_occupation, part, NULL)")).over(text)
     marked = tokens.withColumns(
         {
-            "address_country": F.lead(area).over(text.orderBy("at")),
+            "address_country": F.lead(area).over(text.orderBy(*_READING_ORDER)),
             "follows_job": F.coalesce(job_part < F.col("part"), F.expr("context = 'field'")),
         }
     )
