@@ -65,3 +65,19 @@ def test_a_fetch_is_skipped_whichever_portion_holds_its_replacement(read_batch):
     batches = list(read_batch(rows, "links"))
     assert len(batches) > 1
     assert pa.Table.from_batches(batches)["fetch_id"].to_pylist() == list(range(100, 200))
+
+
+@pytest.mark.parametrize("headings", [2000, 8000])
+def test_headings_left_open_take_memory_in_proportion_to_the_page(read_batch, headings):
+    # Broken markup made up for the test: each heading lies inside all earlier ones.
+    page = "<h1>Job " * headings + '<a href="/jobs/1">Baker'
+    batches = read_batch([("home", 1, 1, page)], "heading", "links")
+    tracemalloc.start()
+    try:
+        (batch,) = batches
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert batch["heading"].to_pylist() == ["Job" * headings + "Baker"]
+    assert [link["href"] for link in batch["links"][0].as_py()] == ["/jobs/1"]
+    assert peak < 100 * len(page)
